@@ -16,6 +16,11 @@ def micros(value: datetime | timedelta) -> int:
     return value // MICROSECOND
 
 
+def resolve_time(bound: datetime | timedelta, now: datetime) -> datetime:
+    """An instant as it is; a duration as the instant that long before ``now``."""
+    return now - bound if isinstance(bound, timedelta) else bound
+
+
 def instant(value: datetime) -> Column:
     """A timestamp literal. An instant without a zone is UTC."""
     return F.timestamp_micros(F.lit(micros(value)))

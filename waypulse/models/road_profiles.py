@@ -30,13 +30,13 @@ def road_profiles(traffic: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
     """Add each profile's k-means ``cluster_id``; clusters are numbered from the slowest to the fastest."""
     profiles = materialize(profiles)
-    roads = profiles.count()
-    if roads == 0:
+    roads, distinct_profiles = profiles.agg(F.count("*"), F.count_distinct(*PERIODS)).first()
+    if distinct_profiles < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=PERIODS, outputCol="features").transform(profiles)
     # The starting centres depend on how rows are laid out, so the layout is made to depend on the data alone.
     laid_out = vectors.repartition(math.ceil(roads / _ROADS_PER_PARTITION), "road_id").sortWithinPartitions("road_id")
-    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3).fit(laid_out)
+    model = KMeans(k=min(clusters, distinct_profiles), seed=seed, maxIter=30, tol=1e-3).fit(laid_out)
     slowest_first = sorted(enumerate(model.clusterCenters()), key=lambda numbered: numbered[1].sum())
     cluster_id = F.array_position(F.lit([number for number, _ in slowest_first]), F.col("prediction")) - 1
     return model.transform(vectors).select(*profiles.columns, cluster_id.cast("int").alias("cluster_id"))

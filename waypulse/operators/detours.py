@@ -10,7 +10,6 @@ from waypulse.functions.time import instant
 from waypulse.operators.congestion import speed_share, with_weather, with_weather_kind
 from waypulse.operators.keyed import first_per_key, last_per_key
 from waypulse.operators.routing import TRIP, cheapest_paths, measure_segments
-from waypulse.operators.skew import salted_join
 from waypulse.operators.spatial import segments_near
 from waypulse.workspace import materialize, run_together
 

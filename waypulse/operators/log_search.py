@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from waypulse.functions.json import is_json_object, json_string, with_json
 from waypulse.functions.labels import ERROR_LEVELS, SCHEDULER_JOB, label, label_columns, sorted_labels
 from waypulse.functions.text import matches_whole, null_if_empty
-from waypulse.functions.time import instant, utc_day
+from waypulse.functions.time import instant, resolve_time, utc_day
 from waypulse.operators.keyed import top_per_key
 
 MAX_LOOKBACK = timedelta(days=30)
@@ -60,11 +60,10 @@ def logs_in_range(
 
     Either bound is an instant, or a duration before ``as_of``. The range ends at ``as_of`` by default.
     """
-    first, last = (
-        instant(as_of - bound if isinstance(bound, timedelta) else bound)
-        for bound in (max_lookback if start is None else start, as_of if end is None else end)
-    )
-    return entries.where((F.col("ts") >= F.greatest(first, instant(as_of - max_lookback))) & (F.col("ts") < last))
+    earliest = instant(as_of - max_lookback)
+    first = earliest if start is None else F.greatest(earliest, instant(resolve_time(start, as_of)))
+    last = instant(as_of if end is None else resolve_time(end, as_of))
+    return entries.where((F.col("ts") >= first) & (F.col("ts") < last))
 
 
 def latest_per_job(entries: DataFrame, n: int = 500) -> DataFrame:
@@ -130,9 +129,11 @@ def frequent_errors(entries: DataFrame, share: float = 0.02, tolerance: float =
         (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"),
     )
     tracked = math.ceil(3.5 / tolerance)
-    shards = messages.groupBy("shard").agg(
-        F.expr(f"approx_top_k_accumulate(message, {tracked}) AS sketch"), F.count("*").alias("total")
+    sketched = messages.groupBy("shard").agg(F.expr(f"approx_top_k(message, {tracked}, {tracked}) AS frequent"))
+    return (
+        sketched.select(F.inline("frequent").alias("message", "estimate"))
+        .groupBy("message")
+        .agg(F.sum("estimate").alias("estimate"))
+        .withColumn("total", errors.agg(F.count("*")).scalar())
+        .where(F.col("estimate") >= (share - tolerance) * F.col("total"))
     )
-    merged = shards.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
-    listed = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (message, estimate)", "total")
-    return listed.where(F.col("estimate") >= (share - tolerance) * F.col("total"))

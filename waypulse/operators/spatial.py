@@ -112,7 +112,8 @@ def _with_distance(pairs: DataFrame) -> DataFrame:
     A segment that crosses the meridian opposite the place shows at both edges of that plane, so it
     is measured from each of its ends.
     """
-    east_scale = F.cos(F.radians("lat"))
+    # In floating point the cosine at a pole is not quite 0.
+    east_scale = F.when(F.abs("lat") < 90, F.cos(F.radians("lat"))).otherwise(0.0)
     plane = pairs.withColumns(
         {
             "ax": longitude_difference(F.col("a_lon"), F.col("lon")) * east_scale,

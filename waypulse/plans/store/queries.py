@@ -14,7 +14,7 @@ from waypulse.operators.congestion import speed_over_time
 from waypulse.operators.quality import RULES, audit_table, find_orphans
 from waypulse.plans.defaults import AS_OF
 from waypulse.sources import exports
-from waypulse.sources.database import configured_database
+from waypulse.sources.database import configured_database, is_configured, trial_database
 from waypulse.sources.datasets import read_table, read_tables
 from waypulse.sources.schemas import STORED_TABLES, TABLES
 from waypulse.sources.store import Store
@@ -68,8 +68,9 @@ def sql_console_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored tables into the configured database, and count the rows inserted, skipped and refused."""
-    return sync_database(configured_database(spark), data_dir, scratch_folder(spark, "database-sync"))
+    """Load the stored tables into the configured database, or a trial one, and count what became of the rows."""
+    database = configured_database(spark) if is_configured(spark) else trial_database(spark)
+    return sync_database(database, data_dir, scratch_folder(spark, "database-sync"))
 
 
 def store_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,16 +54,25 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, **self.options, **options)
 
 
+def is_configured(spark: SparkSession) -> bool:
+    """Whether the session's settings name a database."""
+    return spark.conf.get(f"{SETTINGS_PREFIX}url", None) is not None
+
+
 def configured_database(spark: SparkSession) -> Database:
-    """The database that the settings ``spark.waypulse.jdbc.<option>`` describe: ``url``, ``schema``, ``user``...
-
-    Without a ``url``, a local session gets a new in-memory Derby database to try things out on.
-    Only its own JVM can see that one, so a cluster must name a real database.
-    """
-    settings = spark.conf.getAll.items()
-    options = {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
-    if "url" not in options:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        options["url"] = f"jdbc:derby:memory:{unique_name('store')};create=true"
+    """The database that the settings ``spark.waypulse.jdbc.<option>`` describe: ``url``, ``schema``, ``user``..."""
+    if not is_configured(spark):
+        raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+    options = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
     return Database(spark, options.pop("url"), options.pop("schema", Database.schema), options)
+
+
+def trial_database(spark: SparkSession) -> Database:
+    """A new in-memory Derby database inside the session's JVM. No other process sees it, so it is for local mode."""
+    if not runs_in_one_process(spark):
+        raise ValueError(f"executors cannot reach an in-memory database; set {SETTINGS_PREFIX}url")
+    return Database(spark, f"jdbc:derby:memory:{unique_name('store')};create=true")

@@ -48,7 +48,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist."""
     system, location = _locate(spark, target)
     if system.exists(location):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} exists already")
     system.mkdirs(location.getParent())
     if not system.rename(_locate(spark, source)[1], location):
         raise OSError(f"cannot rename {source} to {target}")
@@ -68,7 +68,7 @@ def staging(spark: SparkSession, parent: str) -> Iterator[str]:
 def publish(spark: SparkSession, target: str, write: Callable[[str], object]) -> None:
     """Let ``write`` fill a hidden folder, then rename it to the new ``target``: readers see all or nothing."""
     if exists(spark, target):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} exists already")
     with staging(spark, qualified(spark, target).rpartition("/")[0]) as staged:
         write(staged)
         move(spark, staged, target)

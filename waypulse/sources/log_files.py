@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.sources import folders
+from waypulse.sources.datasets import empty_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ORIGIN = ["job", "component"]
@@ -33,7 +34,10 @@ def write_text_logs(records: DataFrame, path: str) -> None:
 
 def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
     """``(job, component, line)`` for every line that :func:`write_text_logs` wrote at or below ``path``."""
-    lines = spark.read.schema("value string, job string, component string").format("text").load(path)
+    schema = "value string, job string, component string"
+    lines = spark.read.schema(schema).format("text").load(path)
+    if not lines.inputFiles():
+        lines = empty_table(spark, schema)
     origin = [F.coalesce(F.url_decode(name), F.lit("")).alias(name) for name in _ORIGIN]
     return lines.select(*origin, F.col("value").alias("line"))
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waypulse.jobs.fetching import Fetcher
 from waypulse.jobs.roads import load_roads
 from waypulse.jobs.traffic import load_polls
+from waypulse.operators.answers import answers_for_polls
 from waypulse.operators.messages import POLL_TOPIC, ROAD_TOPIC, decode_polls
 from waypulse.sources.datasets import read_table
+from waypulse.sources.providers import Connection
 from waypulse.sources.store import Store
 from waypulse.streaming.runner import start_stream
 from waypulse.workspace import materialize
@@ -30,21 +33,17 @@ def ingest_traffic(messages: DataFrame, store: Store, answers: Answers, every: s
 
     def handle(batch: DataFrame, load: str) -> None:
         polls = materialize(decode_polls(batch))
-        load_polls(store, polls, answers(polls), load)
+        load_polls(store, polls, answers_for_polls(answers(polls), polls), load)
 
     return start_stream(messages.where(F.col("topic") == POLL_TOPIC), handle, store.location, "traffic", every)
 
 
 def recorded_answers(data_dir: str) -> Answers:
-    """Answer each batch from the ``provider_responses`` that have landed in a data folder by then.
+    """Answer each batch from the ``provider_responses`` that have landed in a data folder by then."""
+    return lambda polls: read_table(polls.sparkSession, data_dir, "provider_responses")
 
-    The batch's range of poll ids reaches the scan, and only the routes of its roads go further.
-    """
 
-    def answers(polls: DataFrame) -> DataFrame:
-        responses = read_table(polls.sparkSession, data_dir, "provider_responses")
-        first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
-        per_poll = responses.where(F.col("kind").isin("flow", "weather") & F.col("poll_id").between(first, last))
-        return per_poll.unionByName(responses.where(F.col("kind") == "route").join(polls, "road_id", "left_semi"))
-
-    return answers
+def live_answers(store: Store, connection: Connection) -> Answers:
+    """Answer each batch by calling the providers. Answers land in the store first, so a replay asks nothing twice."""
+    fetcher = Fetcher(store.spark, store.location, connection)
+    return lambda polls: fetcher.fetch_for_polls(polls, store.roads.read())
