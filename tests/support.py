@@ -115,11 +115,11 @@ def failing_append(table: str, after_writing: bool = False) -> Iterator[None]:
     """Expect the block to be stopped at its write to ``table``: just before it, or just after."""
     append = Table.append
 
-    def stop(self: Table, *args: object) -> str:
+    def stop(self: Table, *args: object, **options: object) -> str:
         if not self.path.endswith(f"/{table}.parquet"):
-            return append(self, *args)
+            return append(self, *args, **options)
         if after_writing:
-            append(self, *args)
+            append(self, *args, **options)
         raise OSError("stopped for the test")
 
     with mock.patch.object(Table, "append", stop), pytest.raises(Exception, match="stopped for the test"):

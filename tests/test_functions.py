@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of, values_of
 from waypulse.functions import geo, text, time
-from waypulse.functions.json import is_json_object, json_boolean, json_integer, json_number, json_string, with_json
+from waypulse.functions.json import is_json_object, with_json, with_numeric_record, with_record
 from waypulse.functions.labels import label, label_text, sorted_labels
 
 
@@ -40,11 +40,26 @@ def test_json_fields_are_read_only_as_their_own_type(spark):
         "null": (None, None, None, None),
         "[7]": (None, None, None, None),
     }
-    values = frame(spark, "value string", [(value,) for value in expected])
-    parsed = with_json(values, "document", F.format_string('{"a": %s}', "value"))
-    readers = [json_string, json_integer, json_number, json_boolean]
-    read = parsed.select("value", *(reader("document", "$.a").alias(reader.__name__) for reader in readers))
-    assert {row[0]: row[1:] for row in rows_of(read)} == expected
+    texts = [(value, f'{{"s": {value}, "i": {value}, "d": {value}, "b": {value}}}') for value in expected]
+    parsed = with_json(frame(spark, "value string, text string", texts), "document", "text")
+    read = with_record(parsed, "record", "document", "s string, i bigint, d double, b boolean")
+    assert {row[0]: row[1:] for row in rows_of(read.select("value", "record.*"))} == expected
+
+
+def test_the_fast_reader_agrees_with_the_strict_one_on_damaged_texts(spark):
+    generator = random.Random(6)
+    clean = '{"a": {"n": 12, "on": true}, "x": "y", "list": [{"d": 1.5}, {"d": 2}]}'
+    damage = ["", ".0", "e1", '"', "'", ",", "}", "]", "{", "[", "null", "NaN", "0", "9" * 12, '"7"', "[1]", "{}", " "]
+    texts = [clean, None, "", "null", "{}", f"[{clean}]", f"{clean},{clean}", f"{clean}]}}"]
+    for _ in range(5000):
+        start = generator.randrange(len(clean) + 1)
+        texts.append(clean[:start] + generator.choice(damage) + clean[start + generator.choice([0, 1, 2, 3, 4, 10]) :])
+
+    schema = "a struct<n: int, on: boolean>, list array<struct<d: double>>"
+    fast = with_numeric_record(frame(spark, "text string", [(text,) for text in texts]), "fast", "text", schema)
+    both = with_record(with_json(fast, "strict", "text"), "strict", "strict", schema)
+    assert both.where("strict IS NOT NULL").count() > 300
+    assert both.where("fast IS DISTINCT FROM strict").collect() == []
 
 
 def test_plain_decimal_is_the_shortest_text_without_an_exponent(spark):
@@ -67,7 +82,7 @@ def test_a_whole_match_allows_no_final_line_end(spark):
 def test_a_final_line_end_adds_no_line(spark):
     contents = ["a\r\n\nb\n", "a\rb", "\n", "a\n\n", "", None]
     expected = [["a", "", "b"], ["a\rb"], [""], ["a", ""], None, None]
-    assert evaluate(spark, "string", contents, text.split_lines("x", r"\r?\n")) == expected
+    assert evaluate(spark, "string", contents, text.split_lines("x")) == expected
 
 
 def test_calendar_fields_are_utc(spark):
@@ -97,9 +112,8 @@ def test_geodesic_matches_known_distances_in_both_directions(spark):
     ]
     pairs = frame(spark, "lat double, lon double, to_lat double, to_lon double, expected double", known)
     points = pairs.withColumns({"a": geo.earth_point("lat", "lon"), "b": geo.earth_point("to_lat", "to_lon")})
-    a, b = F.col("a"), F.col("b")
-    measured = points.select("expected", geo.geodesic_m(a, b).alias("there"), geo.geodesic_m(b, a).alias("back"))
-    for expected, there, back in rows_of(measured):
+    measured = points.withColumns({"there": geo.geodesic_m("a", "b"), "back": geo.geodesic_m("b", "a")})
+    for expected, there, back in rows_of(measured, "expected", "there", "back"):
         assert there == pytest.approx(expected, abs=0.001)
         assert back == pytest.approx(there, abs=1e-6)
 

@@ -18,10 +18,11 @@ from waypulse.operators.quality import RULES, audit_table, check_columns, find_o
 from waypulse.plans.store.queries import store_bootstrap_job, store_database_sync
 from waypulse.sources import exports, folders
 from waypulse.sources.database import configured_database, trial_database
-from waypulse.sources.datasets import read_table
+from waypulse.sources.datasets import read_table, stream_table
 from waypulse.sources.schemas import STORED_TABLES, TABLES
 from waypulse.sources.store import Quarantine, Store
 from waypulse.sources.tables import KeyedTable, Table
+from waypulse.streaming.runner import start_stream
 from waypulse.workspace import scratch_folder, shared_folder, unique_name
 
 AWKWARD_TEXTS = ['a,"b"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", " outer\t", "#hash", "é🚗", "null", '""', " "]
@@ -40,7 +41,7 @@ def test_a_named_load_is_written_once_and_a_failed_one_leaves_nothing(spark, out
     table.append_missing(spark.range(3), ["id"])
     table.append(spark.range(0))
     assert values_of(table.read(), "id") == [0, 1, 2]
-    assert table.highest("id") == 2
+    assert table.highest_id() == 2
     assert sorted(path.name for path in Path(output).iterdir()) == table.loads()
 
 
@@ -53,6 +54,43 @@ def test_the_newest_row_of_a_key_is_current(spark, output):
     assert rows_of(table.lookup(frame(spark, schema, [(at(days=1), 5), (at(days=2), 5)]))) == [(at(days=1), 1)]
 
 
+def test_a_keyed_table_is_read_from_its_last_snapshot(spark, output):
+    schema = "key int, value int"
+    table = KeyedTable(Table(spark, output, schema), ["key"], snapshot_every=2)
+    for turn, key in enumerate([1, 2, 3, 2, 4]):
+        table.upsert(frame(spark, schema, [(key, turn)]), f"batch-{turn}")
+    assert rows_of(table.read()) == [(1, 0), (2, 3), (3, 2), (4, 4)]
+    assert all("batch-4" in path for path in table.read().inputFiles())
+
+
+def test_a_span_lists_only_the_loads_that_have_its_days(spark, output):
+    table = Table(spark, output, "at timestamp", "at")
+    for load, days in {"early": [0, 1], "wide": [-9, 9], "late": [2, 3]}.items():
+        table.append(frame(spark, "at timestamp", [(at(days=day),) for day in days]), load)
+    chosen = table.read((at(days=2), at(days=9, microseconds=-1)))
+    assert values_of(chosen, "at") == [at(days=2), at(days=3)]
+    assert not any("early" in path for path in chosen.inputFiles())
+
+
+def test_a_table_may_be_partitioned_by_its_own_columns(spark, small_data_dir, inputs, output):
+    responses = read_table(spark, small_data_dir, "provider_responses")
+    responses.write.partitionBy("kind").parquet(f"{inputs}/provider_responses.parquet")
+    assert rows_of(read_table(spark, inputs, "provider_responses")) == rows_of(responses)
+    copy = Table(spark, output, TABLES["provider_responses"])
+    start_stream(stream_table(spark, inputs, "provider_responses"), copy.append, output, "copy").awaitTermination()
+    assert rows_of(copy.read()) == rows_of(responses)
+
+
+def test_jobs_and_the_console_share_a_bootstrapped_store(spark, inputs, output):
+    schema = unique_name("roads_traffic")
+    land(inputs, "roads", [road(70)])
+    bootstrap_store(spark, output, inputs, schema)
+    store = Store(spark, output)
+    store.roads.append(frame(spark, "roads", [road(0, "New")]), number_by=["road_name"])
+    assert values_of(store.roads.read(), "road_id") == [70, 71]
+    assert values_of(run_sql(spark, "SELECT road_id FROM roads", schema), "road_id") == [70, 71]
+
+
 def test_scratch_space_is_shared_and_never_local_on_a_cluster(spark):
     assert scratch_folder(spark, "test").startswith(shared_folder(spark))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

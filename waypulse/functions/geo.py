@@ -1,7 +1,5 @@
 """Distances and positions on the Earth. Angles are degrees and lengths are metres."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,21 +35,23 @@ def earth_point(lat: Column | str, lon: Column | str) -> Column:
 
 def chord_m(a: Column, b: Column) -> Column:
     """The straight line between two earth points, which no path over the surface can beat."""
-    return F.hypot(F.hypot(a["x"] - b["x"], a["y"] - b["y"]), a["z"] - b["z"])
+    x, y, z = (a[axis] - b[axis] for axis in "xyz")
+    return F.sqrt(x * x + y * y + z * z)
 
 
-def short_geodesic_m(a: Column, b: Column) -> Column:
-    """The geodesic between two earth points that are at most some kilometres apart.
+def chord_of_arc_m(arc_m: Column) -> Column:
+    """The chord under a geodesic of at most some kilometres.
 
-    It needs no iteration and no special case at the poles or the 180th meridian.
+    Comparing chords needs no iteration, and no special case at the poles or the 180th meridian.
     """
-    return 2 * MEAN_RADIUS_M * F.asin(F.least(chord_m(a, b) / (2 * MEAN_RADIUS_M), F.lit(1.0)))
+    return 2 * MEAN_RADIUS_M * F.sin(arc_m / (2 * MEAN_RADIUS_M))
 
 
-def geodesic_m(a: Column, b: Column) -> Column:
-    """The geodesic between two earth points; only nearly antipodal ones are approximate (0.5 %)."""
-    chord = chord_m(a, b)
-    return F.when(chord <= _SHORT_ARC_M, short_geodesic_m(a, b)).when(chord > _SHORT_ARC_M, _vincenty_m(a, b))
+def geodesic_m(a: str, b: str) -> Column:
+    """The geodesic between two columns of earth points; only nearly antipodal ones are approximate (1 %)."""
+    chord = chord_m(F.col(a), F.col(b))
+    short_arc = 2 * MEAN_RADIUS_M * F.asin(chord / (2 * MEAN_RADIUS_M))
+    return F.when(chord > _SHORT_ARC_M, F.expr(_vincenty_m(a, b))).otherwise(short_arc)
 
 
 def longitude_difference(lon: Column, origin: Column) -> Column:
@@ -70,67 +70,47 @@ def map_link(lat: Column | str, lon: Column | str, prefix: str = MAP_LINK_PREFIX
     return F.concat(F.lit(prefix), coordinate_text(lat, lon))
 
 
-def _let(body: Callable[[Column], Column], **values: Column) -> Column:
-    """Evaluate ``values`` once and hand them to ``body`` as the fields of a struct."""
-    return F.transform(F.array(F.struct(*(value.alias(name) for name, value in values.items()))), body)[0]
-
-
-def _vincenty_m(a: Column, b: Column) -> Column:
-    """Vincenty's inverse solution (1975), with a fixed number of iterations."""
-
-    def solve(ends: Column) -> Column:
-        def refine(arc: Column, _: Column) -> Column:
-            return _auxiliary_arc(ends, arc["longitude"])
+def _let(name: str, body: str, **fields: str) -> str:
+    """SQL that evaluates ``fields`` once, and then ``body``, which knows them as the struct ``name``."""
+    struct = ", ".join(f"'{field}', {value}" for field, value in fields.items())
+    return f"transform(array(named_struct({struct})), {name} -> {body})[0]"
 
-        zero = F.lit(0.0)
-        first_guess = F.struct(ends["longitude"], zero.alias("sigma"), zero.alias("cos2_azimuth"), zero.alias("cos_mid"))
-        return F.aggregate(F.array_repeat(zero, _LONG_ARC_ITERATIONS), first_guess, refine, _arc_length_m)
 
-    return _let(
-        solve,
-        sin_a=a["z"] / POLAR_RADIUS_M,
-        cos_a=F.hypot(a["x"], a["y"]) / EQUATORIAL_RADIUS_M,
-        sin_b=b["z"] / POLAR_RADIUS_M,
-        cos_b=F.hypot(b["x"], b["y"]) / EQUATORIAL_RADIUS_M,
-        longitude=F.atan2(a["x"] * b["y"] - a["y"] * b["x"], a["x"] * b["x"] + a["y"] * b["y"]),
+def _vincenty_m(a: str, b: str) -> str:
+    """SQL for Vincenty's inverse solution (1975), in his notation, with a fixed number of iterations."""
+    f = f"{FLATTENING}D"
+    next_guess = _let(
+        "t",
+        f"""named_struct(
+            'lambda', u.L + (1 - t.C) * {f} * s.sin_alpha
+                * (s.sigma + t.C * sin(s.sigma) * (t.cos_2m + t.C * cos(s.sigma) * (2 * t.cos_2m * t.cos_2m - 1))),
+            'sigma', s.sigma, 'sin_alpha', s.sin_alpha, 'cos_2m', t.cos_2m)""",
+        cos_2m="cos(s.sigma) - coalesce(try_divide(2 * u.sin1 * u.sin2, 1 - pow(s.sin_alpha, 2)), 0)",
+        C=f"{f} / 16 * (1 - pow(s.sin_alpha, 2)) * (4 + {f} * (1 + 3 * pow(s.sin_alpha, 2)))",
     )
-
-
-def _auxiliary_arc(ends: Column, longitude: Column) -> Column:
-    """The great circle between two reduced latitudes, and a better longitude difference for it."""
-    sines, cosines = ends["sin_a"] * ends["sin_b"], ends["cos_a"] * ends["cos_b"]
-    east = ends["cos_b"] * F.sin(longitude)
-    north = ends["cos_a"] * ends["sin_b"] - ends["sin_a"] * ends["cos_b"] * F.cos(longitude)
-
-    def describe(arc: Column) -> Column:
-        sigma, sin_azimuth = arc["sigma"], arc["sin_azimuth"]
-        cos2_azimuth = 1 - sin_azimuth**2
-        cos_mid = F.cos(sigma) - F.coalesce(F.try_divide(2 * sines, cos2_azimuth), F.lit(0.0))
-        c = FLATTENING / 16 * cos2_azimuth * (4 + FLATTENING * (4 - 3 * cos2_azimuth))
-        series = sigma + c * F.sin(sigma) * (cos_mid + c * F.cos(sigma) * (2 * cos_mid**2 - 1))
-        return F.struct(
-            (ends["longitude"] + (1 - c) * FLATTENING * sin_azimuth * series).alias("longitude"),
-            sigma.alias("sigma"),
-            cos2_azimuth.alias("cos2_azimuth"),
-            cos_mid.alias("cos_mid"),
-        )
-
+    heading = "u.cos2 * sin(g.lambda), u.cos1 * u.sin2 - u.sin1 * u.cos2 * cos(g.lambda)"
+    refine = _let(
+        "s",
+        next_guess,
+        sigma=f"atan2(hypot({heading}), u.sin1 * u.sin2 + u.cos1 * u.cos2 * cos(g.lambda))",
+        sin_alpha=f"u.cos1 * sin(atan2({heading}))",
+    )
+    k = f"(1 - 2 / (1 + sqrt(1 + (1 - pow(g.sin_alpha, 2)) * {ECCENTRICITY_SQUARED / (1 - ECCENTRICITY_SQUARED)}D)))"
+    length = _let(
+        "t",
+        f"""{POLAR_RADIUS_M}D * t.A * (g.sigma - t.B * sin(g.sigma) * (g.cos_2m + t.B / 4 * (
+            cos(g.sigma) * (2 * pow(g.cos_2m, 2) - 1)
+            - t.B / 6 * g.cos_2m * (4 * pow(sin(g.sigma), 2) - 3) * (4 * pow(g.cos_2m, 2) - 3))))""",
+        A=f"(1 + pow({k}, 2) / 4) / (1 - {k})",
+        B=f"{k} * (1 - 3 * pow({k}, 2) / 8)",
+    )
+    first_guess = "named_struct('lambda', u.L, 'sigma', 0D, 'sin_alpha', 0D, 'cos_2m', 0D)"
     return _let(
-        describe,
-        sigma=F.atan2(F.hypot(east, north), sines + cosines * F.cos(longitude)),
-        sin_azimuth=ends["cos_a"] * F.sin(F.atan2(east, north)),
+        "u",
+        f"aggregate(sequence(1, {_LONG_ARC_ITERATIONS}), {first_guess}, (g, _) -> {refine}, g -> {length})",
+        sin1=f"{a}.z / {POLAR_RADIUS_M}D",
+        cos1=f"hypot({a}.x, {a}.y) / {EQUATORIAL_RADIUS_M}D",
+        sin2=f"{b}.z / {POLAR_RADIUS_M}D",
+        cos2=f"hypot({b}.x, {b}.y) / {EQUATORIAL_RADIUS_M}D",
+        L=f"atan2({a}.x * {b}.y - {a}.y * {b}.x, {a}.x * {b}.x + {a}.y * {b}.y)",
     )
-
-
-def _arc_length_m(arc: Column) -> Column:
-    sigma, cos_mid = arc["sigma"], arc["cos_mid"]
-
-    def length(terms: Column) -> Column:
-        k = terms["k"]
-        b = k * (1 - 3 / 8 * k**2)
-        third = b / 6 * cos_mid * (4 * F.sin(sigma) ** 2 - 3) * (4 * cos_mid**2 - 3)
-        shortening = b * F.sin(sigma) * (cos_mid + b / 4 * (F.cos(sigma) * (2 * cos_mid**2 - 1) - third))
-        return POLAR_RADIUS_M * (1 + k**2 / 4) / (1 - k) * (sigma - shortening)
-
-    stretch = F.sqrt(1 + arc["cos2_azimuth"] * (ECCENTRICITY_SQUARED / (1 - ECCENTRICITY_SQUARED)))
-    return _let(length, k=(stretch - 1) / (stretch + 1))

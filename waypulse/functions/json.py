@@ -1,60 +1,79 @@
 """Strict reading of untrusted JSON.
 
-``from_json`` accepts text after the document, turns numbers into strings and loses a whole array
-to one bad element. These helpers parse to ``VARIANT`` instead, which keeps each value's JSON type.
+On its own, ``from_json`` accepts text after the document, turns numbers into strings and loses a
+whole array to one bad element. These helpers rely on ``VARIANT``, which keeps each value's JSON type.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-_END_MARK = "end-of-document-5f1c9e07"
+_END_MARK = "end_of_document_5f1c9e07"
+_STANDARD_JSON_ONLY = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+)
+# The first letters of the variant types that may be read as each declared type.
+_ACCEPTED_TYPES = {
+    "string": "'STR'",
+    "boolean": "'BOO'",
+    "int": "'BIG'",
+    "bigint": "'BIG'",
+    "double": "'BIG', 'DEC', 'DOU'",
+}
 
 
-def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add the column ``name``: ``text`` as a variant, or null unless all of it is one JSON value.
+def once(expression: str) -> Column:
+    """An SQL expression behind a generator, so that Catalyst does not copy it into every later filter."""
+    return F.expr(f"explode(array({expression}))")
 
-    Spark's parser stops after the first value, so the text is parsed inside an array whose second
-    element must turn out to be an end mark. The parse sits in a generator because Catalyst would
-    otherwise copy it into every later filter.
-    """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    document = F.expr(f"if(try_variant_get({name}, '$[1]', 'string') = '{_END_MARK}', variant_get({name}, '$[0]'), NULL)")
-    return rows.withColumn(name, F.explode(F.array(framed))).withColumn(name, document)
 
+def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the column ``name``: the SQL expression ``text`` as a variant, or null unless all of it is one JSON value.
 
-def json_field(document: Column | str, path: str, schema: str = "variant") -> Column:
-    """The value at ``path`` cast to ``schema``; any part that does not fit is null."""
-    return F.try_variant_get(document, path, schema)
+    Spark's parser stops after the first value, so the text is parsed inside an array whose second
+    element must turn out to be an end mark.
+    """
+    framed = once(f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""")
+    document = f"if(try_variant_get({name}, '$[1]', 'string') = '{_END_MARK}', variant_get({name}, '$[0]'), NULL)"
+    return rows.withColumn(name, framed).withColumn(name, F.expr(document))
 
 
-def json_items(document: Column | str, path: str = "$") -> Column:
-    """The elements of the array at ``path`` as variants; null if there is no array."""
-    return json_field(document, path, "array<variant>")
+def with_record(rows: DataFrame, name: str, document: str, schema: str) -> DataFrame:
+    """Add the column ``name``: the variant ``document`` as a struct, or null unless it is a JSON object.
 
+    A field is null unless its JSON type is the one that ``schema`` declares: ``"7"`` and ``7.0`` are no int.
+    """
+    declared = StructType.fromDDL(schema)
+    fields = rows.withColumn(name, once(f"try_cast({document} AS {_with_variant_leaves(declared)})"))
+    return fields.withColumn(name, once(_checked(name, declared)))
 
-def is_json_object(document: Column | str) -> Column:
-    """Whether the value is a JSON object; false for null."""
-    return json_field(document, "$", "struct<_: variant>").isNotNull()
 
+def with_numeric_record(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
+    """:func:`with_json` and :func:`with_record` in one, twice as fast, for a schema without strings.
 
-def json_string(document: Column | str, path: str) -> Column:
-    """The JSON string at ``path``; null for any other type."""
-    return _typed(document, path, "^STRING", "string")
+    ``from_json`` is strict about numbers and booleans, so only the texts it finds fault with are parsed again.
+    """
+    framed = f"""concat('{{"documents":[', {text}, '],"{_END_MARK}":true}}')"""
+    frame = f"documents array<struct<{schema}>>, {_END_MARK} boolean, misfit string"
+    fits = f"_fast.misfit IS NULL AND _fast.{_END_MARK} AND size(_fast.documents) = 1"
+    tried = rows.withColumn("_fast", once(f"from_json({framed}, '{frame}', {_STANDARD_JSON_ONLY})"))
+    retried = with_record(with_json(tried, name, f"if({fits}, NULL, {text})"), name, name, schema)
+    return retried.withColumn(name, F.expr(f"if({fits}, _fast.documents[0], {name})")).drop("_fast")
 
 
-def json_integer(document: Column | str, path: str, schema: str = "bigint") -> Column:
-    """The JSON integer at ``path``; null for other types and for values beyond ``schema``."""
-    return _typed(document, path, "^BIGINT", schema)
+def json_field(document: Column | str, path: str, schema: str = "variant") -> Column:
+    """The value at ``path`` cast to ``schema``; any part that cannot be cast is null."""
+    return F.try_variant_get(document, path, schema)
 
 
-def json_number(document: Column | str, path: str, schema: str = "double") -> Column:
-    """The JSON number at ``path``; null for any other type."""
-    return _typed(document, path, "^(DECIMAL|BIGINT|DOUBLE)", schema)
+def is_json_object(document: Column | str) -> Column:
+    """Whether the value is a JSON object; false for null."""
+    return json_field(document, "$", "struct<_: variant>").isNotNull()
 
 
-def json_boolean(document: Column | str, path: str) -> Column:
-    """The JSON boolean at ``path``; null for any other type."""
-    return _typed(document, path, "^BOOLEAN", "boolean")
+def json_string(document: str, path: str) -> Column:
+    """The JSON string at ``path``; null for any other type."""
+    return F.when(F.schema_of_variant(json_field(document, path)) == "STRING", json_field(document, path, "string"))
 
 
 def to_json_with_nulls(value: Column) -> Column:
@@ -62,6 +81,20 @@ def to_json_with_nulls(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def _typed(document: Column | str, path: str, type_pattern: str, schema: str) -> Column:
-    json_type = F.schema_of_variant(json_field(document, path))
-    return F.when(json_type.rlike(type_pattern), json_field(document, path, schema))
+def _with_variant_leaves(declared: DataType) -> str:
+    if isinstance(declared, StructType):
+        return f"struct<{', '.join(f'`{field.name}`: {_with_variant_leaves(field.dataType)}' for field in declared)}>"
+    if isinstance(declared, ArrayType):
+        return f"array<{_with_variant_leaves(declared.elementType)}>"
+    return "variant"
+
+
+def _checked(value: str, declared: DataType) -> str:
+    """SQL that casts each variant leaf of ``value`` to its declared type, if it has that type."""
+    if isinstance(declared, StructType):
+        fields = (f"'{field.name}', {_checked(f'{value}.`{field.name}`', field.dataType)}" for field in declared)
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    if isinstance(declared, ArrayType):
+        return f"transform({value}, element -> {_checked('element', declared.elementType)})"
+    target = declared.simpleString()
+    return f"if(left(schema_of_variant({value}), 3) IN ({_ACCEPTED_TYPES[target]}), try_cast({value} AS {target}), NULL)"

@@ -22,6 +22,11 @@ def sorted_labels(labels: Column | str = "labels") -> Column:
     return F.sort_array(F.map_entries(F.map_filter(labels, lambda _, value: value != "")))
 
 
+def label_set(pairs: Column | str) -> Column:
+    """:func:`label_text` of the non-empty ones among ``(key, value)`` pairs in any order."""
+    return label_text(F.sort_array(F.filter(pairs, lambda pair: pair["value"] != "")))
+
+
 def label_text(pairs: Column | str) -> Column:
     """Sorted label pairs as ``name=value,name=value``; empty text for none."""
     return F.concat_ws(",", F.transform(pairs, lambda pair: F.concat_ws("=", pair["key"], pair["value"])))

@@ -1,5 +1,7 @@
 """Text expressions with exact rules for white space, numbers and line ends."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,7 +37,10 @@ def plain_decimal(number: Column | str) -> Column:
     return F.call_function("format_number", number, F.lit(_PLAIN_FORMAT))
 
 
-def split_lines(text: Column | str, line_end: str) -> Column:
-    """The lines of ``text``, given the pattern of a line end. A final line end adds no line."""
-    without_last_end = F.regexp_replace(text, rf"(?:{line_end})\z", "")
-    return F.when(F.octet_length(text) > 0, F.split(without_last_end, line_end))
+def split_lines(text: Column | str, other_line_ends: Sequence[str] = ("\r\n",)) -> Column:
+    """The lines of ``text``, which end at a line feed or one of ``other_line_ends``. A final end adds no line."""
+    unified = text
+    for line_end in other_line_ends:
+        unified = F.replace(unified, F.lit(line_end), F.lit("\n"))
+    without_last_end = F.when(F.endswith(unified, F.lit("\n")), F.left(unified, F.length(unified) - 1)).otherwise(unified)
+    return F.when(F.octet_length(text) > 0, F.split(without_last_end, "\n"))

@@ -4,8 +4,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,18 +29,19 @@ def bootstrap_store(spark: SparkSession, location: str, data_dir: str | None = N
     """Create the schema and its three tables at ``location`` where absent, filling new ones from ``data_dir``.
 
     A table enters the catalog only once its rows are in place, so a stop never leaves a half-filled
-    table that the next run would take for finished.
+    table that the next run would take for finished. The ingest jobs can use ``location`` as their store.
     """
 
     def create(name: str) -> None:
         if spark.catalog.tableExists(_quoted(schema, name)):
             return
         path = table_path(location, name)
-        if data_dir and not folders.exists(spark, path):
+        if data_dir and folders.exists(spark, table_path(data_dir, name)) and not folders.exists(spark, path):
             folders.publish(spark, path, read_table(spark, data_dir, name).write.parquet)
         folders.make(spark, path)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_quoted(schema, name)} ({_column_definitions(name)}) USING parquet LOCATION :path",
+            f"CREATE TABLE IF NOT EXISTS {_quoted(schema, name)} ({_column_definitions(name)})"
+            " USING parquet OPTIONS (recursiveFileLookup true) LOCATION :path",
             {"path": folders.qualified(spark, path)},
         )
 

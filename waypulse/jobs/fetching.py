@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.functions.json import is_json_object, with_json
-from waypulse.operators.answers import HTTP_OK
+from waypulse.operators.answers import HTTP_OK, answers_for_polls
 from waypulse.operators.discovery import valid_runs
 from waypulse.operators.keyed import assign_ids
 from waypulse.operators.messages import decode_polls
@@ -12,7 +12,7 @@ from waypulse.operators.readings import MAX_WEATHER_ATTEMPTS
 from waypulse.operators.redaction import masked_url
 from waypulse.operators.requests import jittered_points, map_requests, point_requests, route_requests
 from waypulse.operators.routes import sampling_points
-from waypulse.sources.datasets import read_tables, table_path
+from waypulse.sources.datasets import empty_table, read_tables, table_path
 from waypulse.sources.providers import Connection, request_key
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.tables import Table
@@ -38,28 +38,30 @@ class Fetcher:
 
         Each attempt is written before the next begins, so no later step can repeat a call.
         """
-        all_columns = self.responses.read().select(*_REQUEST).limit(0)
+        all_columns = empty_table(requests.sparkSession, self.responses.schema).select(*_REQUEST)
         complete = all_columns.unionByName(requests, allowMissingColumns=True)
         keyed = materialize(complete.select(*_REQUEST, request_key().alias("request_key")))
+        # This range reaches the scan, which can then skip the files of most earlier requests.
+        might_match = F.col("request_key").between(*keyed.agg(F.min("request_key"), F.max("request_key")).first())
         for attempt in range(1, max_attempts + 1):
-            past_this = self.responses.read().where(F.col("is_final") | (F.col("attempt") >= attempt))
+            past_this = self.responses.read().where(might_match & (F.col("is_final") | (F.col("attempt") >= attempt)))
             due = self._within_quota(keyed.join(past_this, "request_key", "left_anti"))
-            calls = assign_ids(due, "call_id", ["request_key"], self.responses.highest("call_id"))
+            calls = assign_ids(due, "call_id", ["request_key"], self.responses.highest_id())
             answers = self._connection(calls.withColumn("attempt", F.lit(attempt)))
-            judged = with_json(answers, "answer", F.when(F.col("status") == HTTP_OK, F.col("body"))).withColumns(
+            landed = with_json(answers, "answer", f"if(status = {HTTP_OK}, body, NULL)").withColumns(
                 {
                     "is_final": is_json_object("answer") | F.lit(attempt == max_attempts),
                     "url": F.coalesce(masked_url("url"), F.lit("")),
                     "fetched_at": F.coalesce("fetched_at", F.current_timestamp()),
                 }
             )
-            self.responses.append(judged)
+            self.responses.append(landed)
 
     def fetch_for_polls(self, polls: DataFrame, roads: DataFrame) -> DataFrame:
         """Fetch the routes that polled roads still lack, then each poll's weather and flow; returns all responses."""
-        polled = roads.join(polls, "road_id", "left_semi")
+        polled = roads.join(polls.select("road_id").distinct(), "road_id", "left_semi")
         self.fetch(route_requests(polled))
-        points = jittered_points(polls, sampling_points(polled, self.responses.read()))
+        points = jittered_points(polls, sampling_points(polled, answers_for_polls(self.responses.read(), polls)))
         requests = materialize(point_requests(points, ("query_lat", "query_lon")))
         self.fetch(requests.where(F.col("kind") == "weather").drop("point_idx"))
         # A speed is only good for the moment of its poll, so a failed flow call is not repeated.

@@ -1,5 +1,6 @@
 """Training the traffic models on the past, and scoring the readings since with the saved copies."""
 
+import json
 import logging
 from datetime import datetime
 from types import ModuleType
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waypulse.functions.time import instant
 from waypulse.models import congestion_class, speed_forecast
+from waypulse.sources import folders
 from waypulse.sources.datasets import read_tables
 from waypulse.workspace import materialize
 
@@ -16,13 +18,13 @@ log = logging.getLogger(__name__)
 
 
 def learn_congestion_class(spark: SparkSession, data_dir: str, model_path: str, score_from: datetime) -> DataFrame:
-    """Save a model of the congestion class at the new ``model_path``; return its predictions and log its accuracy."""
+    """Save a model of the congestion class, and its accuracy, at the new ``model_path``; return its predictions."""
     readings = congestion_class.labelled_readings(*read_tables(spark, data_dir, "traffic_data", "weather_data"))
     return _train_and_score(congestion_class, readings, model_path, score_from)
 
 
 def learn_speed(spark: SparkSession, data_dir: str, model_path: str, score_from: datetime) -> DataFrame:
-    """Save a model of the next speed at the new ``model_path``; return its forecasts and log its error."""
+    """Save a model of the next speed, and its error, at the new ``model_path``; return its forecasts."""
     inputs = speed_forecast.forecast_inputs(*read_tables(spark, data_dir, "traffic_data", "weather_data"))
     return _train_and_score(speed_forecast, materialize(inputs), model_path, score_from)
 
@@ -31,5 +33,7 @@ def _train_and_score(model: ModuleType, readings: DataFrame, path: str, score_fr
     is_past = F.col("recorded_at") < instant(score_from)
     model.train(readings.where(is_past), path)
     scored = materialize(model.score(readings.where(~is_past), path))
-    log.info("model at %s, on readings from %s: %s", path, score_from, model.evaluate(scored).first().asDict())
+    quality = json.dumps(model.evaluate(scored).first().asDict())
+    folders.write_text(readings.sparkSession, f"{path}/quality.json", quality)
+    log.info("model at %s, on the readings from %s: %s", path, score_from, quality)
     return scored

@@ -37,7 +37,7 @@ def file_logs(spark: SparkSession, data_dir: str, output: str) -> str:
     ledger.append_missing(records, ["record_id"])
     text_logs = f"{output}/logs"
     for load in sorted(set(ledger.loads()) - set(folders.children(spark, text_logs, "load="))):
-        assigned = records.join(ledger.read_load(load), "record_id", "left_semi")
+        assigned = records.join(ledger.read_loads([load]), "record_id", "left_semi")
         write_text_logs(format_records(assigned), f"{text_logs}/{load}")
     return text_logs
 

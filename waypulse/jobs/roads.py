@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.operators.discovery import read_map_answers, roads_from_answers
-from waypulse.operators.keyed import assign_ids
 from waypulse.operators.loading import new_roads
 from waypulse.operators.messages import (
     ROAD_TOPIC,
@@ -59,12 +58,11 @@ def load_roads(
 ) -> DataFrame:
     """Store the new names in road messages, the first by ``order`` winning, and return the decoded items."""
     items = materialize(decode_road_messages(messages))
-
-    def insert() -> None:
-        fresh = new_roads(items, store.roads.read(), order)
-        store.roads.append(assign_ids(fresh, "road_id", order, store.roads.highest("road_id")), load)
-
-    run_together(store.spark, insert, lambda: store.quarantine.add(refused_roads(items), load))
+    run_together(
+        store.spark,
+        lambda: store.roads.append(new_roads(items, store.roads.read(), order), load, number_by=order),
+        lambda: store.quarantine.add(refused_roads(items), load),
+    )
     return items
 
 

@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypulse.operators.keyed import assign_ids
-from waypulse.operators.loading import attach_weather_id, overlong_weather, resolve_weather, triage_traffic
+from waypulse.operators.loading import attach_weather_id, overlong_weather, resolve_weather, skipped_samples
 from waypulse.operators.messages import decode_polls
 from waypulse.operators.quality import as_rejects
 from waypulse.operators.readings import POINT
 from waypulse.operators.sampling import accepted_samples, refused_samples, sample_polls
-from waypulse.sources.datasets import read_table, read_tables, table_path
+from waypulse.sources.datasets import read_tables, table_path
+from waypulse.sources.schemas import TRAFFIC_KEY, WEATHER_KEY, WEATHER_VALUES
 from waypulse.sources.store import Quarantine, Store
 from waypulse.sources.tables import Span, Table, time_span
-from waypulse.workspace import materialize, run_together
+from waypulse.workspace import cached, materialize, run_together
 
 
 def sample_traffic(spark: SparkSession, data_dir: str, output: str) -> Table:
     """Write the samples of all polls to ``traffic_samples``, and quarantine the polls and points that failed."""
     messages, roads, responses = read_tables(spark, data_dir, "topic_messages", "roads", "provider_responses")
-    attempted = materialize(sample_polls(decode_polls(messages), roads, responses))
-    samples = accepted_samples(attempted)
-    table = Table(spark, table_path(output, "traffic_samples"), samples.schema.toNullable().toDDL())
-    run_together(
-        spark,
-        lambda: Quarantine(spark, output).add(refused_samples(attempted)),
-        lambda: table.append_missing(samples, POINT),
-    )
+    with cached(sample_polls(decode_polls(messages), roads, responses)) as attempted:
+        samples = accepted_samples(attempted)
+        table = Table(spark, table_path(output, "traffic_samples"), samples.schema.toNullable().toDDL())
+        run_together(
+            spark,
+            lambda: table.append_missing(samples, POINT),
+            lambda: Quarantine(spark, output).add(refused_samples(attempted)),
+        )
     return table
 
 
 def load_weather(store: Store, samples: DataFrame) -> DataFrame:
     """Store only the weather of ``samples``, and return the weather row, old or new, of each of their keys."""
-    samples = materialize(samples)
+    samples = materialize(samples.select(*POINT, *WEATHER_KEY, *WEATHER_VALUES))
     weather, _ = run_together(
         store.spark,
         lambda: _insert_weather(store, samples, time_span(samples, "recorded_at"), None),
@@ -41,7 +41,7 @@ def load_weather(store: Store, samples: DataFrame) -> DataFrame:
 
 
 def load_polls(store: Store, polls: DataFrame, responses: DataFrame, load: str | None = None) -> DataFrame:
-    """Sample ``polls`` and store their weather and traffic; returns the samples with their ``verdict``.
+    """Sample ``polls`` and store their weather and traffic; returns each road's ``sampled`` and ``skipped`` rows.
 
     Traffic is written last, so none of its rows ever points to missing weather. Each write skips
     the keys that its table holds, which lets a rerun finish whatever a stop left undone. The stored
@@ -52,30 +52,28 @@ def load_polls(store: Store, polls: DataFrame, responses: DataFrame, load: str |
     samples = accepted_samples(attempted)
     span = time_span(samples, "recorded_at")
 
-    def judge() -> DataFrame:
-        judged = materialize(triage_traffic(samples, roads, store.traffic.read(span)))
-        conflicts = as_rejects(judged.where(~F.col("verdict").isin("insert", "loaded")), "traffic", POINT, "verdict")
+    def set_aside() -> DataFrame:
+        skipped = materialize(skipped_samples(samples, roads, store.traffic.read(span)))
+        conflicts = as_rejects(skipped.where(F.col("verdict") != "loaded"), "traffic", POINT, "verdict")
         store.quarantine.add(refused_samples(attempted).union(_refused_weather(samples)).union(conflicts), load)
-        return judged
+        return skipped
+
+    weather, skipped = run_together(store.spark, lambda: _insert_weather(store, samples, span, load), set_aside)
+    store.traffic.append(attach_weather_id(samples.join(skipped, POINT, "left_anti"), weather), load, number_by=TRAFFIC_KEY)
 
-    weather, judged = run_together(store.spark, lambda: _insert_weather(store, samples, span, load), judge)
-    linked = attach_weather_id(judged.where(F.col("verdict") == "insert"), weather)
-    highest_id = store.traffic.highest("traffic_id")
-    store.traffic.append(assign_ids(linked, "traffic_id", ["recorded_at", "road_id"], highest_id), load)
-    return judged
+    counted = samples.selectExpr("road_id", "1 AS sampled", "0 AS skipped").union(skipped.selectExpr("road_id", "0", "1"))
+    return counted.groupBy("road_id").agg(F.sum("sampled").alias("sampled"), F.sum("skipped").alias("skipped"))
 
 
 def backfill_traffic(store: Store, data_dir: str) -> DataFrame:
     """Load all polls of a data folder in one batch, and report per stored road what became of their samples."""
-    polls = decode_polls(read_table(store.spark, data_dir, "topic_messages"))
-    judged = load_polls(store, polls, read_table(store.spark, data_dir, "provider_responses"))
-    this_load = judged.groupBy("road_id").agg(
-        F.count("*").alias("sampled"),
-        F.count_if(F.col("verdict") == "insert").alias("inserted"),
-        F.count_if(F.col("verdict") != "insert").alias("skipped"),
+    messages, responses = read_tables(store.spark, data_dir, "topic_messages", "provider_responses")
+    this_load = load_polls(store, decode_polls(messages), responses)
+    stored = store.traffic.read().groupBy("road_id").agg(
+        F.count("*").alias("total_rows"), F.max("recorded_at").alias("latest_at")
     )
-    stored = store.traffic.read().groupBy("road_id").agg(F.count("*").alias("total_rows"), F.max("recorded_at").alias("latest_at"))
-    return store.roads.read().select("road_id").join(this_load, "road_id", "left").join(stored, "road_id", "left").fillna(0)
+    report = store.roads.read().join(this_load, "road_id", "left").join(stored, "road_id", "left")
+    return report.selectExpr("road_id", "sampled", "sampled - skipped AS inserted", "skipped", "total_rows", "latest_at").fillna(0)
 
 
 def _insert_weather(store: Store, samples: DataFrame, span: Span, load: str | None) -> DataFrame:

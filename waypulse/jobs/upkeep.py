@@ -5,6 +5,7 @@ import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waypulse.functions.time import utc_day
 from waypulse.operators.congestion import with_weather
@@ -14,6 +15,7 @@ from waypulse.sources import folders
 from waypulse.sources.datasets import empty_table, read_table
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.store import Store
+from waypulse.sources.tables import time_span
 from waypulse.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -67,8 +69,9 @@ def archive_readings(traffic: DataFrame, weather: DataFrame, archive: str) -> No
     finds the days that did appear and adds the others.
     """
     spark = traffic.sparkSession
-    dated = traffic.withColumn("day", utc_day("recorded_at"))
-    fresh = with_weather(dated.join(read_archive(spark, archive), "traffic_id", "left_anti"), weather)
+    first, last = time_span(traffic, "recorded_at")
+    archived = read_archive(spark, archive).where(F.col("day").between(first.date(), last.date()))
+    fresh = with_weather(traffic.join(archived, "traffic_id", "left_anti"), weather).withColumn("day", utc_day("recorded_at"))
     load = f"load={uuid.uuid4().hex}"
     with folders.staging(spark, archive) as staged:
         fresh.hint("rebalance", "day").write.partitionBy("day").parquet(staged)

@@ -35,10 +35,11 @@ def news_briefs(hits: DataFrame, articles: DataFrame, sentences: int = 2) -> Dat
     background = (F.coalesce("corpus_count", F.lit(0)) + 1) / (corpus_words + 1)
 
     best = materialize(_best_hits(hits, terms, corpus, background))
-    chosen_terms = salted_join(terms.join(best, "link", "left_semi"), corpus, ["word"], ["link"])
+    chosen = best.select("link").distinct()
+    chosen_terms = salted_join(terms.join(chosen, "link"), corpus, ["word"], ["link"])
     share = F.col("count") / F.sum("count").over(Window.partitionBy("link"))
     weights = chosen_terms.select("link", "word", (share * F.log(share / background)).alias("weight"))
-    summaries = _summaries(articles.join(best, "link", "left_semi"), weights, sentences)
+    summaries = _summaries(articles.join(chosen, "link"), weights, sentences)
     return salted_join(best, summaries, ["link"], ["call_id"], "left").select(
         "call_id", "subject", "hit_no", "title", "link", "relevance", F.coalesce("summary", F.lit(NO_CONTENT)).alias("summary")
     )
@@ -60,7 +61,7 @@ def _best_hits(hits: DataFrame, terms: DataFrame, corpus: DataFrame, background:
     scored = counted.groupBy(*hits.columns, F.isnull("article_words").alias("is_unread")).agg(
         F.coalesce(F.round(F.sum(likelihood), 9), F.lit(0.0)).alias("relevance")
     )
-    return first_per_key(scored, ["call_id"], ["is_unread", -F.col("relevance"), "hit_no"])
+    return first_per_key(scored, ["call_id"], ["is_unread", "-relevance", "hit_no"])
 
 
 def _summaries(articles: DataFrame, weights: DataFrame, sentences: int) -> DataFrame:

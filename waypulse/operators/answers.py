@@ -25,7 +25,8 @@ def answers_for_polls(responses: DataFrame, polls: DataFrame) -> DataFrame:
     """Narrow all responses down for a batch of polls: to its range of poll ids, at the scan, and to its roads."""
     first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
     per_poll = responses.where(F.col("kind").isin("flow", "weather") & F.col("poll_id").between(first, last))
-    return per_poll.unionByName(responses.where(F.col("kind") == "route").join(polls, "road_id", "left_semi"))
+    routes = responses.where(F.col("kind") == "route").join(polls.select("road_id").distinct(), "road_id", "left_semi")
+    return per_poll.unionByName(routes)
 
 
 def _successes(responses: DataFrame, kind: str) -> DataFrame:

@@ -7,6 +7,7 @@ from waypulse.functions.time import utc_day
 from waypulse.operators.answers import CALL_ORDER, HTTP_OK, HTTP_RATE_LIMITED
 from waypulse.operators.readings import with_weather_report
 from waypulse.operators.runs import collapse_runs
+from waypulse.workspace import materialize
 
 # The kinds of call that count against a quota, and whose quota that is.
 API_OF_KIND = {"route": "traffic", "flow": "traffic", "weather": "weather"}
@@ -27,7 +28,7 @@ def api_calls(responses: DataFrame) -> DataFrame:
         .otherwise("failure")
     )
     api = F.coalesce(*(F.when(kind == name, owner) for name, owner in API_OF_KIND.items()))
-    return with_weather_report(_metered(responses)).select(
+    return with_weather_report(responses.where(kind.isin(*API_OF_KIND))).select(
         *CALL_ORDER, utc_day("fetched_at").alias("day"), api.alias("api"), "kind", "status", outcome.alias("outcome")
     )
 
@@ -75,11 +76,9 @@ def with_failure_streak(totals: DataFrame, calls: DataFrame) -> DataFrame:
 
 def daily_status(responses: DataFrame) -> DataFrame:
     """Calls, successes, failure streak and down flag of each api, for every day through the one after the last call."""
-    calls = api_calls(responses).distinct()
+    calls = materialize(api_calls(responses).drop("status").distinct())
     status = with_failure_streak(combine_totals(call_totals(calls)), calls)
-    days = _metered(responses).agg(
-        F.sequence(utc_day(F.min("fetched_at")), F.date_add(utc_day(F.max("fetched_at")), 1)).alias("days")
-    )
+    days = calls.agg(F.sequence(F.min("day"), F.date_add(F.max("day"), 1)).alias("days"))
     calendar = days.select(F.explode("days").alias("day")).withColumn(
         "api", F.explode(F.lit(sorted(set(API_OF_KIND.values()))))
     )
@@ -98,9 +97,5 @@ def outage_periods(responses: DataFrame, least_failures: int = FAILURES_UNTIL_DO
     )
 
 
-def _metered(responses: DataFrame) -> DataFrame:
-    return responses.where(F.col("kind").isin(*API_OF_KIND))
-
-
 def _position() -> Column:
     return F.struct(*CALL_ORDER)

@@ -27,6 +27,11 @@ def speed_share() -> Column:
     return F.when(speed.isNotNull() & (free > 0), share).cast("decimal(16, 15)")
 
 
+def is_blocked() -> Column:
+    """Whether a reading is severe or reports a closure; never null."""
+    return F.col("traffic_condition").eqNullSafe("Severe") | F.col("road_closure").eqNullSafe(True)
+
+
 def with_weather(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the values of each reading's weather row, and whether it has one in ``has_weather``."""
     linked = weather.select(F.col("weather_id").alias("_link"), *WEATHER_VALUES)

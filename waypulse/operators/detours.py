@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from waypulse.functions.geo import chord_m, earth_point
 from waypulse.functions.time import instant
-from waypulse.operators.congestion import speed_share, with_weather, with_weather_kind
+from waypulse.operators.congestion import is_blocked, speed_share, with_weather, with_weather_kind
 from waypulse.operators.keyed import first_per_key, last_per_key
 from waypulse.operators.routing import TRIP, cheapest_paths, measure_segments
+from waypulse.operators.skew import salted_join
 from waypulse.operators.spatial import segments_near
 from waypulse.workspace import materialize, run_together
 
@@ -34,11 +35,10 @@ def predict_segment_costs(
     region = _cell("latitude", "longitude", _REGION_DEGREES).alias("region")
     present = last_per_key(reports.select(region, "weather", "recorded_at"), ["region"], ["recorded_at", "weather"])
 
-    is_blocked = F.when((F.col("traffic_condition") == "Severe") | F.col("road_closure"), 1).otherwise(0)
     history = materialize(
         with_weather_kind(with_weather(traffic.where(known & speed_share().isNotNull()), weather))
         .groupBy("weather", _cell("latitude", "longitude", _AREA_DEGREES).alias("area"))
-        .agg(F.count("*").alias("readings"), F.sum(speed_share()).alias("speed"), F.sum(is_blocked).alias("risk"))
+        .agg(F.count("*").alias("readings"), F.sum(speed_share()).alias("speed"), F.count_if(is_blocked()).alias("risk"))
     )
     usual = history.groupBy("weather").agg(
         *((F.sum(name).cast("double") / F.sum("readings")).alias(f"usual_{name}") for name in ("speed", "risk"))
@@ -65,7 +65,8 @@ def snap_to_network(trips: DataFrame, segments: DataFrame, radius_m: float) -> D
     )
     distance = chord_m(F.col("place"), F.col("candidate"))
     located = near.withColumns({"place": earth_point("lat", "lon"), "candidate": earth_point("node_lat", "node_lon")})
-    nearest = materialize(first_per_key(located, ["lat", "lon"], [distance, "node"]))
+    measured = located.select(*near.columns, distance.alias("distance"))
+    nearest = materialize(first_per_key(measured, ["lat", "lon"], ["distance", "node"]))
     for end in ("start", "end"):
         lat, lon = f"{end}_lat", f"{end}_lon"
         nodes = nearest.selectExpr(f"lat AS {lat}", f"lon AS {lon}", f"node AS {end}_node", "node_lat", "node_lon")
@@ -95,7 +96,7 @@ def recommend_routes(
     )
 
     def routes(cost: str, other: str) -> DataFrame:
-        return materialize(_with_total(cheapest_paths(trips, rated, max_effort_m, cost), rated, other))
+        return materialize(_with_total(materialize(cheapest_paths(trips, rated, max_effort_m, cost)), rated, other))
 
     easiest, shortest = run_together(spark, lambda: routes("effort_m", "length_m"), lambda: routes("length_m", "effort_m"))
     compared = trips.join(easiest.withColumnsRenamed({"cost": "effort_m", "total": "route_m"}), TRIP, "left").join(
@@ -131,7 +132,7 @@ def _with_total(paths: DataFrame, segments: DataFrame, measure: str) -> DataFram
         "least(node, get(path, position + 1)) AS low_node",
         "greatest(node, get(path, position + 1)) AS high_node",
     )
-    totals = hops.join(by_hop, hop, "left").groupBy(*TRIP).agg(
+    totals = salted_join(hops, by_hop, hop, TRIP, "left").groupBy(*TRIP).agg(
         F.max("found").alias("found"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total"),
         F.max(F.when(F.isnotnull("found"), F.col("weather"))).alias("weather"),

@@ -55,7 +55,7 @@ def read_map_answers(runs: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("answer").isNull(), "unreadable_answer")
     )
     evidence = F.when(~valid, F.to_json(F.struct("latitude", "longitude"))).when(F.isnull("answer"), F.col("body"))
-    return with_json(answered, "answer", F.when(valid, F.col("body"))).select(
+    return with_json(answered, "answer", "if(status = 'valid', body, NULL)").select(
         "run_id",
         "requested_at",
         refusal.alias("refusal"),

@@ -1,6 +1,6 @@
 """Choosing and numbering rows by key, without sending a hot key's rows to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,14 +10,14 @@ from waypulse.workspace import shuffle_partitions
 _RANKING_SHARDS = 256
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The row of each key that sorts first by ``order``. Each task sends on one row per key."""
-    return _one_per_key(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that sorts first by the SQL expressions ``order``. Each task sends on one row per key."""
+    return _one_per_key(rows, keys, order, "min_by")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The row of each key that sorts last by ``order``. Each task sends on one row per key."""
-    return _one_per_key(rows, keys, order, F.max_by)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that sorts last by the SQL expressions ``order``. Each task sends on one row per key."""
+    return _one_per_key(rows, keys, order, "max_by")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
@@ -46,8 +46,7 @@ def assign_ids(rows: DataFrame, id_column: str, key: Sequence[str], above: int)
     return dealt.withColumn(id_column, turn * lanes + F.col("_lane") + (above + 1)).drop("_lane")
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose: Callable[[Column, Column], Column]
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
+    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    chosen = F.expr(f"{choose}(struct({values}), struct({', '.join(order)})) AS _row")
+    return rows.groupBy(*keys).agg(chosen).select(*keys, "_row.*")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from waypulse.operators.keyed import first_per_key
 from waypulse.operators.quality import RULES, check_columns
-from waypulse.operators.readings import FLOW_VALUES
+from waypulse.operators.readings import FLOW_VALUES, POINT
+from waypulse.operators.skew import salted_join
 from waypulse.sources.schemas import ROAD_COORDINATES, TRAFFIC_KEY, WEATHER_KEY, WEATHER_VALUES
 
 _READING = ["latitude", "longitude", *FLOW_VALUES]
@@ -27,13 +28,15 @@ def resolve_weather(samples: DataFrame, stored: DataFrame) -> DataFrame:
     breaks a column rule supply nothing.
     """
     valid = check_columns(samples, RULES["weather_data"]).where(F.isnull("violation"))
-    offered = first_per_key(valid.select(*WEATHER_KEY, "poll_id", *WEATHER_VALUES), WEATHER_KEY, ["poll_id"])
-    kept = stored.groupBy(*WEATHER_KEY).agg(F.min(F.struct("weather_id", *WEATHER_VALUES)).alias("stored"))
-    weather = F.coalesce("stored", F.struct(_weather_id().alias("weather_id"), *WEATHER_VALUES))
-    return (
-        offered.join(kept, WEATHER_KEY, "left")
-        .select(*WEATHER_KEY, weather.alias("weather"), F.isnull("stored").alias("is_new"))
-        .select(*WEATHER_KEY, "weather.*", "is_new")
+    rivals = valid.select(*WEATHER_KEY, "poll_id", *WEATHER_VALUES).unionByName(stored, allowMissingColumns=True)
+    # A stored row has no poll, and null sorts first.
+    winner = F.min(F.struct("poll_id", "weather_id", *WEATHER_VALUES)).alias("winner")
+    resolved = rivals.groupBy(*WEATHER_KEY).agg(winner, F.count("poll_id").alias("offers")).where("offers > 0")
+    return resolved.select(
+        *WEATHER_KEY,
+        F.coalesce("winner.weather_id", _new_weather_id()).alias("weather_id"),
+        *(f"winner.{name}" for name in WEATHER_VALUES),
+        F.isnull("winner.weather_id").alias("is_new"),
     )
 
 
@@ -42,38 +45,42 @@ def overlong_weather(samples: DataFrame) -> DataFrame:
     return check_columns(samples, RULES["weather_data"]).where(F.isnotnull("violation"))
 
 
-def triage_traffic(samples: DataFrame, roads: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each sample's ``verdict``: ``insert``, ``loaded`` if this very reading is stored, or a refusal.
+def skipped_samples(samples: DataFrame, roads: DataFrame, stored: DataFrame) -> DataFrame:
+    """The key and reading of each sample that must not become a traffic row, with the ``verdict``.
 
-    The refusals are a broken column rule, ``unknown_road``, ``duplicate_key`` where an earlier poll
-    has the same road and time, and ``key_exists`` where the store has another reading for them.
+    That is a broken column rule, ``unknown_road``, ``duplicate_key`` where an earlier poll has the
+    same road and time, ``loaded`` where this very reading is stored, or ``key_exists`` where another is.
     """
-    checked = check_columns(samples, RULES["traffic_data"])
+    checked = check_columns(samples, RULES["traffic_data"]).select(*POINT, *TRAFFIC_KEY, *_READING, "violation")
     claims = checked.where(F.isnull("violation")).select(*TRAFFIC_KEY, "poll_id")
     occupied = stored.select(*TRAFFIC_KEY, F.xxhash64(*_READING).alias("reading"))
     contested = (
         claims.unionByName(occupied, allowMissingColumns=True)
         .groupBy(*TRAFFIC_KEY)
-        .agg(F.min("poll_id").alias("first_poll"), F.min("reading").alias("stored_reading"), F.count("*").alias("rivals"))
+        .agg(F.min("poll_id").alias("first_poll"), F.min("reading").alias("stored"), F.count("*").alias("rivals"))
         .where(F.isnotnull("first_poll") & (F.col("rivals") > 1))
     )
     verdict = (
         F.when(F.isnotnull("violation"), F.col("violation"))
         .when(F.isnotnull("road_id") & F.isnull("has_road"), "unknown_road")
         .when(F.col("poll_id") != F.col("first_poll"), "duplicate_key")
-        .when(F.isnull("stored_reading"), "insert")
-        .when(F.col("stored_reading") == F.xxhash64(*_READING), "loaded")
-        .otherwise("key_exists")
+        .when(F.col("stored") == F.xxhash64(*_READING), "loaded")
+        .when(F.isnotnull("stored"), "key_exists")
     )
     linked = checked.join(roads.select("road_id", F.lit(True).alias("has_road")), "road_id", "left")
-    return linked.join(contested, TRAFFIC_KEY, "left").select(*samples.columns, verdict.alias("verdict"))
+    compared = salted_join(linked, contested, TRAFFIC_KEY, ["poll_id"], "left", keys_from=samples)
+    return compared.select(*POINT, *TRAFFIC_KEY, *_READING, verdict.alias("verdict")).where(F.isnotnull("verdict"))
 
 
-def attach_weather_id(samples: DataFrame, weather: DataFrame) -> DataFrame:
-    """Link each sample to the weather row of its position and time, unless its own weather was refused."""
-    checked = check_columns(samples, RULES["weather_data"])
-    linked = checked.join(weather.select(*WEATHER_KEY, "weather_id"), WEATHER_KEY, "left")
-    return linked.select(*samples.columns, F.when(F.isnull("violation"), F.col("weather_id")).alias("weather_id"))
+def attach_weather_id(samples: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Link each sample to its row of :func:`resolve_weather`, unless its own weather was refused.
+
+    A new row's id follows from its key, so only the few rows that were stored before are joined.
+    """
+    reused = resolved.where("NOT is_new").select(*WEATHER_KEY, "weather_id")
+    linked = check_columns(samples, RULES["weather_data"]).join(reused, WEATHER_KEY, "left")
+    weather_id = F.when(F.isnull("violation"), F.coalesce("weather_id", _new_weather_id()))
+    return linked.select(*samples.columns, weather_id.alias("weather_id"))
 
 
 def cascade_delete(roads: DataFrame, traffic: DataFrame, retired: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +89,7 @@ def cascade_delete(roads: DataFrame, traffic: DataFrame, retired: DataFrame) ->
     return roads.join(removed, "road_id", "left_anti"), traffic.join(removed, "road_id", "left_anti")
 
 
-def _weather_id() -> Column:
+def _new_weather_id() -> Column:
     """A name-based UUID of the weather key, so that a replay arrives at the same id."""
     digest = F.md5(F.concat_ws("/", "latitude", "longitude", F.unix_micros("recorded_at")))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    return F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})", "$1-$2-3$3-8$4-")

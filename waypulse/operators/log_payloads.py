@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.functions.json import is_json_object, json_field, json_integer, json_number, json_string, with_json
+from waypulse.functions.json import json_field, json_string, with_json, with_record
 from waypulse.functions.labels import label_text, sorted_labels
 from waypulse.functions.text import matches_whole, strip
 from waypulse.functions.time import epoch_nanos, micros
 from waypulse.operators.quality import as_rejects
 
 STREAMS = "array<struct<stream: map<string, string>, values: array<array<string>>>>"
+EVENT_NUMBERS = "user_id bigint, product_id bigint, amount double"
 MAX_ENTRY_AGE = timedelta(hours=168)
 MESSAGE_SEPARATOR = " - "
 
@@ -82,7 +83,8 @@ def viewer_entries(payloads: DataFrame) -> DataFrame:
 
 def nested_events(entries: DataFrame) -> DataFrame:
     """The business events that viewer entries carry as a JSON object at the end of their message."""
-    events = with_json(entries, "event", F.try_element_at(_message_pieces(), F.lit(-1))).where(is_json_object("event"))
+    parsed = with_json(entries.withColumn("pieces", _message_pieces()), "event", "try_element_at(pieces, -1)")
+    events = with_record(parsed, "numbers", "event", EVENT_NUMBERS).where(F.isnotnull("numbers"))
 
     def text(document: str, name: str, default: str) -> Column:
         return F.coalesce(json_field(document, f"$.{name}", "string"), F.lit(default)).alias(name)
@@ -91,9 +93,7 @@ def nested_events(entries: DataFrame) -> DataFrame:
         *ENTRY_POSITION,
         "log_id",
         text("document", "level", "UNKNOWN"),
-        json_integer("event", "$.user_id").alias("user_id"),
-        json_integer("event", "$.product_id").alias("product_id"),
-        json_number("event", "$.amount").alias("amount"),
+        "numbers.*",
         text("event", "status", "N/A"),
         text("event", "random_string", "N/A"),
     )

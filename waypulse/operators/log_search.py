@@ -1,6 +1,5 @@
 """Finding, listing and profiling the entries of the log store."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -8,19 +7,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.functions.json import is_json_object, json_string, with_json
+from waypulse.functions.json import json_string, with_json, with_record
 from waypulse.functions.labels import ERROR_LEVELS, SCHEDULER_JOB, label, label_columns, sorted_labels
 from waypulse.functions.text import matches_whole, null_if_empty
 from waypulse.functions.time import instant, resolve_time, utc_day
 from waypulse.operators.keyed import top_per_key
+from waypulse.operators.skew import frequent_values
 
 MAX_LOOKBACK = timedelta(days=30)
+APPLICATION_LINE = "stage string, level string, message string, timestamp string"
 
-# Column, and the field of an application's JSON line that it shows.
-_LINE_FIELDS = {"stage": "stage", "level": "level", "message": "message", "time_text": "timestamp"}
 # 2 ** 14 registers give a standard error of 0.8 percent.
 _CARDINALITY_PRECISION = 14
-_SKETCH_SHARDS = 256
 
 
 @dataclass(frozen=True)
@@ -88,11 +86,9 @@ def label_values(entries: DataFrame) -> DataFrame:
 
 def with_line_fields(entries: DataFrame) -> DataFrame:
     """Replace ``line`` by ``is_json`` and the string fields that an application writes into it."""
-    return with_json(entries, "document", "line").select(
-        *(name for name in entries.columns if name != "line"),
-        is_json_object("document").alias("is_json"),
-        *(json_string("document", f"$.{source}").alias(name) for name, source in _LINE_FIELDS.items()),
-    )
+    parsed = with_record(with_json(entries, "fields", "line"), "fields", "fields", APPLICATION_LINE)
+    expanded = parsed.select(*entries.columns, F.isnotnull("fields").alias("is_json"), "fields.*")
+    return expanded.drop("line").withColumnRenamed("timestamp", "time_text")
 
 
 def fields_table(entries: DataFrame, job: str | None = None, component: str | None = None) -> DataFrame:
@@ -121,19 +117,10 @@ def frequent_errors(entries: DataFrame, share: float = 0.02, tolerance: float =
     """The error messages that make up at least ``share`` of all, with an ``estimate`` of their count.
 
     Estimates are off by at most ``tolerance`` of the exact ``total``, so a message up to twice that
-    below ``share`` may be listed too. Only fixed-size frequent-items sketches are shuffled.
+    below ``share`` may be listed too.
     """
     errors = entries.where(label("level").isin(ERROR_LEVELS) | label("log_level").isin(ERROR_LEVELS))
-    messages = with_json(errors, "document", "line").select(
-        F.coalesce(json_string("document", "$.message"), "line").alias("message"),
-        (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"),
-    )
-    tracked = math.ceil(3.5 / tolerance)
-    sketched = messages.groupBy("shard").agg(F.expr(f"approx_top_k(message, {tracked}, {tracked}) AS frequent"))
-    return (
-        sketched.select(F.inline("frequent").alias("message", "estimate"))
-        .groupBy("message")
-        .agg(F.sum("estimate").alias("estimate"))
-        .withColumn("total", errors.agg(F.count("*")).scalar())
-        .where(F.col("estimate") >= (share - tolerance) * F.col("total"))
-    )
+    message = F.coalesce(json_string("document", "$.message"), "line")
+    frequent = frequent_values(with_json(errors, "document", "line"), message, tolerance).toDF("message", "estimate")
+    with_total = frequent.withColumn("total", errors.agg(F.count("*")).scalar())
+    return with_total.where(F.col("estimate") >= (share - tolerance) * F.col("total"))

@@ -5,14 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.functions.json import is_json_object, json_integer, json_items, json_number, json_string, with_json
+from waypulse.functions.json import is_json_object, json_field, with_json, with_record
 from waypulse.functions.time import instant
 from waypulse.operators.quality import MAX_NAME_LENGTH, as_rejects
 from waypulse.sources.schemas import ROAD_COORDINATES
 
 ROAD_TOPIC = "road-topic"
 POLL_TOPIC = "traffic-topic"
-ROAD_MESSAGE = "array<struct<name: string, start_lat: double, start_lon: double, end_lat: double, end_lon: double>>"
+ROAD_ITEM = "name string, start_lat double, start_lon double, end_lat double, end_lon double"
+POLL = "road_id bigint"
 
 
 def encode_road_messages(roads: DataFrame, topic: str = ROAD_TOPIC) -> DataFrame:
@@ -24,7 +25,7 @@ def encode_road_messages(roads: DataFrame, topic: str = ROAD_TOPIC) -> DataFrame
 
 def published_roads(messages: DataFrame) -> DataFrame:
     """The roads of each run, read back from the messages that :func:`encode_road_messages` made."""
-    roads = F.inline(F.from_json("payload", ROAD_MESSAGE)).alias("road_name", *ROAD_COORDINATES)
+    roads = F.inline(F.from_json("payload", f"array<struct<{ROAD_ITEM}>>")).alias("road_name", *ROAD_COORDINATES)
     return messages.select(F.col("message_key").alias("run_id"), roads)
 
 
@@ -36,8 +37,9 @@ def decode_road_messages(messages: DataFrame, topic: str = ROAD_TOPIC) -> DataFr
     ``status`` is ``ok``; elsewhere ``payload`` holds the refused text.
     """
     delivered = messages.where(F.col("topic") == topic).drop("topic", "topic_partition", "topic_offset").distinct()
+    lone_object = F.when(is_json_object("document"), F.array("document"))
     listed = with_json(delivered, "document", "payload").withColumn(
-        "items", F.when(is_json_object("document"), F.array("document")).otherwise(json_items("document"))
+        "items", lone_object.otherwise(json_field("document", "$", "array<variant>"))
     )
     header = [name for name in delivered.columns if name != "payload"]
     items = (
@@ -45,8 +47,7 @@ def decode_road_messages(messages: DataFrame, topic: str = ROAD_TOPIC) -> DataFr
         .select(*header, F.when(F.isnull("items"), F.col("payload")).alias("payload"), "items")
         .select(*header, "payload", F.posexplode_outer("items").alias("position", "item"))
     )
-    fields = {"road_name": json_string("item", "$.name")}
-    fields.update({name: json_number("item", f"$.{name}") for name in ROAD_COORDINATES})
+    fields = {"road_name": F.col("road.name"), **{name: F.col(f"road.{name}") for name in ROAD_COORDINATES}}
     status = (
         F.when(F.isnull("position"), "unreadable")
         .when(F.isnull("road_name"), "no_name")
@@ -55,7 +56,8 @@ def decode_road_messages(messages: DataFrame, topic: str = ROAD_TOPIC) -> DataFr
         .otherwise("ok")
     )
     return (
-        items.withColumns(fields)
+        with_record(items, "road", "item", ROAD_ITEM)
+        .withColumns(fields)
         .withColumn("status", status)
         .selectExpr(
             *header,
@@ -110,8 +112,7 @@ def encode_polls(roads: DataFrame, sent_at: datetime | Column, topic: str = POLL
 def decode_polls(messages: DataFrame, topic: str = POLL_TOPIC) -> DataFrame:
     """``(poll_id, sent_at, payload, road_id)`` per distinct message; ``road_id`` is null if unreadable."""
     polls = messages.where(F.col("topic") == topic).selectExpr("message_id AS poll_id", "sent_at", "payload").distinct()
-    decoded = with_json(polls, "document", "payload").withColumn("road_id", json_integer("document", "$.road_id"))
-    return decoded.drop("document")
+    return with_record(with_json(polls, "poll", "payload"), "poll", "poll", POLL).select(*polls.columns, "poll.road_id")
 
 
 def poll_status() -> Column:

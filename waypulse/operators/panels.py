@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypulse.functions.labels import ERROR_LEVELS, SCHEDULER_JOB, label_columns, label_text, sorted_labels
+from waypulse.functions.labels import ERROR_LEVELS, SCHEDULER_JOB, label_columns, label_set
 from waypulse.functions.text import matches_whole
 from waypulse.functions.time import ceil_time, instant
 from waypulse.operators.keyed import top_per_key
@@ -57,7 +57,7 @@ def log_facts(entries: DataFrame) -> DataFrame:
     return entries.select(
         "ts",
         *label_columns(*STAGE, "level", "dag_id", "task_id", "log_level"),
-        label_text(sorted_labels()).alias("label_set"),
+        F.map_entries("labels").alias("label_pairs"),
         line.rlike("(?i)error|critical").alias("mentions_error"),
         (line.contains("ERROR") | line.contains("CRITICAL")).alias("shouts_error"),
         F.lit(1).alias("entries"),
@@ -92,8 +92,8 @@ def stage_activity_share(facts: DataFrame, steps: Steps) -> DataFrame:
 
 def errors_by_stream(facts: DataFrame, steps: Steps = Steps(), jobs: str = INGEST_JOBS) -> DataFrame:
     """Per full label set and step, the lines of matching jobs that hold ERROR or CRITICAL."""
-    errors = having_labels(facts.where("shouts_error"), ["component", "stage"])
-    return count_over_time(errors.where(matches_whole(F.col("job"), jobs)), ["label_set"], steps)
+    errors = having_labels(facts.where("shouts_error"), ["component", "stage"]).where(matches_whole(F.col("job"), jobs))
+    return count_over_time(errors.withColumn("label_set", label_set("label_pairs")), ["label_set"], steps)
 
 
 def stream_error_gauge(facts: DataFrame, steps: Steps, jobs: str = INGEST_JOBS) -> DataFrame:
@@ -169,7 +169,12 @@ def errors_by_task(facts: DataFrame, steps: Steps = QUARTER_HOURS) -> DataFrame:
 
 def top_log_streams(facts: DataFrame, steps: Steps = QUARTER_HOURS, n: int = 10, by: str = "label_set") -> DataFrame:
     """Each job's ``n`` busiest label sets, or values of the label ``by``, chosen anew at every step."""
-    series = count_over_time(having_labels(facts, ["job"]), ["job", by], steps)
+    facts = having_labels(facts, ["job"])
+    if by == "label_set":
+        # Spelling out a label set is the costly part, so equal entries are merged before it.
+        merged = roll_up(facts.select("ts", "job", "label_pairs", "entries"), steps.slice)
+        facts = merged.withColumn("label_set", label_set("label_pairs"))
+    series = count_over_time(facts, ["job", by], steps)
     ranked = top_per_key(series, ["job", "step_ts"], [F.desc("entries"), by], n, "place")
     return ranked.select("job", "step_ts", "place", by, "entries")
 

@@ -3,29 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.functions.json import (
-    is_json_object,
-    json_boolean,
-    json_field,
-    json_integer,
-    json_number,
-    json_string,
-    with_json,
-)
+from waypulse.functions.json import is_json_object, with_json, with_numeric_record, with_record
 from waypulse.operators.answers import CALL_ORDER, HTTP_OK
 from waypulse.operators.keyed import first_per_key
 
 POINT = ["poll_id", "point_idx"]
 MAX_WEATHER_ATTEMPTS = 3
 
-# Column, and the field of the flow answer that it is read from.
-_FLOW_INTEGERS = {
-    "current_speed": "currentSpeed",
-    "free_flow_speed": "freeFlowSpeed",
-    "current_travel_time": "currentTravelTime",
-    "free_flow_travel_time": "freeFlowTravelTime",
-}
-FLOW_VALUES = [*_FLOW_INTEGERS, "road_closure"]
+FLOW_ANSWER = """
+    flowSegmentData struct<
+        currentSpeed: int, freeFlowSpeed: int, currentTravelTime: int, freeFlowTravelTime: int, roadClosure: boolean
+    >"""
+# The columns that the fields of a flow answer become, in the same order.
+FLOW_VALUES = ["current_speed", "free_flow_speed", "current_travel_time", "free_flow_travel_time", "road_closure"]
+
+WEATHER_ANSWER = "current struct<condition: struct<text: string>, temp_c: double, humidity: double>"
 
 # Congestion classes, best first, and the least share of the free-flow speed that each but the last needs.
 CONGESTION_CLASSES = ["Free Flow", "Moderate", "Heavy", "Severe"]
@@ -52,12 +44,12 @@ def read_flow(answers: DataFrame) -> DataFrame:
     The reading is null unless the status is ok.
     """
     others = [name for name in answers.columns if name not in ("call_id", "succeeded", "body")]
-    parsed = with_json(answers, "answer", F.when(F.col("succeeded"), F.col("body")))
-    values = {name: json_integer("flow", f"$.{source}", "int") for name, source in _FLOW_INTEGERS.items()}
-    values["road_closure"] = F.coalesce(json_boolean("flow", "$.roadClosure"), F.lit(False))
+    parsed = with_numeric_record(answers, "answer", "if(succeeded, body, NULL)", FLOW_ANSWER)
+    kept = [*others, "call_id", "succeeded"]
     classified = (
-        parsed.withColumn("flow", json_field("answer", "$.flowSegmentData"))
-        .withColumns(values)
+        parsed.select(*kept, "answer.flowSegmentData.*")
+        .toDF(*kept, *FLOW_VALUES)
+        .fillna({"road_closure": False})
         .withColumn("traffic_condition", congestion_class(F.col("current_speed"), F.col("free_flow_speed")))
     )
     return classified.selectExpr(
@@ -71,8 +63,8 @@ def read_flow(answers: DataFrame) -> DataFrame:
 
 def with_weather_report(calls: DataFrame) -> DataFrame:
     """Add ``report``, the parsed body of a weather call, and ``is_good``: status 200 and a JSON object."""
-    answered = (F.col("kind") == "weather") & (F.col("status") == HTTP_OK)
-    return with_json(calls, "report", F.when(answered, F.col("body"))).withColumn("is_good", is_json_object("report"))
+    parsed = with_json(calls, "report", f"if(kind = 'weather' AND status = {HTTP_OK}, body, NULL)")
+    return parsed.withColumn("is_good", is_json_object("report"))
 
 
 def poll_weather(responses: DataFrame) -> DataFrame:
@@ -80,12 +72,13 @@ def poll_weather(responses: DataFrame) -> DataFrame:
     calls = responses.where(
         (F.col("kind") == "weather") & F.isnotnull("poll_id") & F.col("attempt").between(1, MAX_WEATHER_ATTEMPTS)
     )
+    reports = with_record(with_weather_report(calls), "report", "report", WEATHER_ANSWER)
     weather = F.struct(
         "attempt",
         "call_id",
-        F.coalesce(json_string("report", "$.current.condition.text"), F.lit("Unknown")).alias("weather_conditions"),
-        F.coalesce(json_number("report", "$.current.temp_c"), F.lit(0.0)).alias("temperature"),
-        F.coalesce(json_number("report", "$.current.humidity"), F.lit(0.0)).alias("humidity"),
+        F.coalesce("report.current.condition.text", F.lit("Unknown")).alias("weather_conditions"),
+        F.coalesce("report.current.temp_c", F.lit(0.0)).alias("temperature"),
+        F.coalesce("report.current.humidity", F.lit(0.0)).alias("humidity"),
     )
-    first_good = F.min(F.when(F.col("is_good"), weather)).alias("weather")
-    return with_weather_report(calls).groupBy("poll_id").agg(first_good).select("poll_id", "weather.*").drop("call_id")
+    first_good = F.min(F.when(F.isnotnull("report"), weather)).alias("weather")
+    return reports.groupBy("poll_id").agg(first_good).select("poll_id", "weather.*").drop("call_id")

@@ -1,10 +1,14 @@
 """Masking the providers' access keys, in request addresses and wherever they leaked into logs."""
 
 import re
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypulse.workspace import materialize
+
 MASK = "****"
 # Keys of up to this many characters in all are searched for with one pattern; more take a join.
 MAX_PATTERN_CHARACTERS = 20_000
@@ -47,10 +51,10 @@ def scrub_leaks(entries: DataFrame, keys: DataFrame, max_pattern_characters: int
     Keys are masked from left to right, the longest winning at one position. A short list of keys
     becomes one pattern, and the logs are only scanned. A list of any other size is joined to them.
     """
+    keys = materialize(keys)
     sizes = keys.agg(F.sum(F.length("key")).alias("total"), F.collect_set(F.length("key")).alias("lengths")).first()
     if (sizes.total or 0) <= max_pattern_characters:
-        longest_first = sorted((row.key for row in keys.collect()), key=len, reverse=True)
-        pattern = F.lit("|".join(map(re.escape, longest_first)) or "(?!)")
+        pattern = F.lit(_longest_match_pattern(sorted(row.key for row in keys.collect())) or "(?!)")
         leaking = entries.where(F.regexp_like("line", pattern))
     else:
         pattern = F.col("pattern")
@@ -62,6 +66,14 @@ def scrub_leaks(entries: DataFrame, keys: DataFrame, max_pattern_characters: int
     )
 
 
+def _longest_match_pattern(keys: list[str]) -> str:
+    """A pattern for the longest of the sorted ``keys``. It branches like a trie, so more keys barely slow it."""
+    prefix = commonprefix(keys)
+    rests = [key[len(prefix) :] for key in keys]
+    branches = [_longest_match_pattern(list(group)) for first, group in groupby(rests, lambda rest: rest[:1]) if first]
+    return re.escape(prefix) + (f"(?:{'|'.join(branches)}){'?' if '' in rests else ''}" if branches else "")
+
+
 def _patterns_by_join(entries: DataFrame, keys: DataFrame, lengths: list[int]) -> DataFrame:
     """Per leaking entry, a pattern of just its own keys, found by looking up every piece of a key's length."""
     sized = entries.select("entry_id", "line", F.explode(F.lit(lengths)).alias("length"))

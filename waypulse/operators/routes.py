@@ -3,10 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypulse.functions.geo import earth_point, geodesic_m, short_geodesic_m
-from waypulse.functions.json import is_json_object, json_field, json_items, json_number, with_json
+from waypulse.functions.geo import chord_m, chord_of_arc_m, earth_point, geodesic_m
+from waypulse.functions.json import with_numeric_record
 from waypulse.operators.answers import newest_answers
 
+ROUTE_ANSWER = """
+    routes array<struct<legs: array<struct<
+        summary: struct<lengthInMeters: double>, points: array<struct<latitude: double, longitude: double>>
+    >>>>"""
+
 # A route is sampled about ten times, but at steps of no less than 250 m and no more than 2 km.
 SAMPLES_PER_ROUTE = 10
 MIN_INTERVAL_M = 250.0
@@ -18,66 +23,63 @@ def sampling_interval(length_m: Column) -> Column:
     return F.least(F.greatest(length_m / SAMPLES_PER_ROUTE, F.lit(MIN_INTERVAL_M)), F.lit(MAX_INTERVAL_M))
 
 
-def extract_routes(roads: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add to each road the first leg of its newest route answer: ``points``, ``length_m``, ``interval_m``.
+def read_routes(responses: DataFrame) -> DataFrame:
+    """The first leg of each road's newest route answer: ``points``, ``length_m`` and ``interval_m``.
 
-    ``status`` is ok, no_points, or, with the three columns null, no_answer or no_route.
+    ``status`` is ok, no_points, or no_route, for which the three columns are null.
     """
-
-    def position(point: Column) -> Column:
-        return F.struct(*(json_number(point, f"$.{axis}").alias(axis) for axis in ("latitude", "longitude")))
-
-    answered = roads.join(newest_answers(responses, "route", "road_id"), "road_id", "left")
-    legs = with_json(answered, "answer", "body").withColumn("leg", json_field("answer", "$.routes[0].legs[0]"))
-    route = F.struct(
-        F.coalesce(F.transform(json_items("leg", "$.points"), position), F.array()).alias("points"),
-        F.coalesce(json_number("leg", "$.summary.lengthInMeters", "bigint"), F.lit(0)).alias("length_m"),
-    )
-    usable = F.filter(
-        F.when(is_json_object("leg"), F.array(route)),
-        lambda leg: F.forall(leg["points"], lambda point: (point["latitude"] + point["longitude"]).isNotNull()),
+    answers = with_numeric_record(newest_answers(responses, "route", "road_id"), "answer", "body", ROUTE_ANSWER)
+    legs = answers.selectExpr(
+        "road_id",
+        """explode_outer(filter(
+            array(get(get(answer.routes, 0).legs, 0)),
+            leg -> exists(leg.points, p -> p.latitude IS NULL OR p.longitude IS NULL) IS NOT TRUE
+        )) AS leg""",
     )
-    status = (
-        F.when(F.isnull("call_id"), "no_answer")
-        .when(F.isnull("points"), "no_route")
-        .when(F.size("points") == 0, "no_points")
-        .otherwise("ok")
-    )
-    interval = F.when(F.isnotnull("points"), sampling_interval(F.col("length_m")))
-    return legs.select(*roads.columns, "call_id", F.inline_outer(usable)).select(
-        *roads.columns, status.alias("status"), "points", "length_m", interval.alias("interval_m")
+    routes = legs.selectExpr(
+        "road_id",
+        "CASE WHEN leg IS NULL THEN 'no_route' WHEN size(leg.points) > 0 THEN 'ok' ELSE 'no_points' END AS status",
+        "if(leg IS NULL, NULL, coalesce(leg.points, array())) AS points",
+        "if(leg IS NULL, NULL, coalesce(try_cast(leg.summary.lengthInMeters AS bigint), 0)) AS length_m",
     )
+    return routes.withColumn("interval_m", F.when(F.isnotnull("length_m"), sampling_interval(F.col("length_m"))))
+
+
+def extract_routes(roads: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every road's route ``status``, which is no_answer if it has none, ``point_count``, length and interval."""
+    routes = read_routes(responses).withColumn("point_count", F.array_size("points"))
+    described = roads.join(routes, "road_id", "left").fillna({"status": "no_answer"})
+    return described.select("road_id", "status", "point_count", "length_m", "interval_m")
 
 
 def thin_routes(routes: DataFrame) -> DataFrame:
     """Replace each route's ``points`` by one row per point worth sampling.
 
     The first point is kept, and then each one that lies ``interval_m`` or more, as the crow flies,
-    from the last one kept. Since every choice depends on the one before, this is a fold over the
-    route. A route without points keeps one row, with a null ``point_idx``.
+    from the last one kept. Since every choice depends on the one before, this is a fold over the route.
     """
 
     def locate(point: Column, index: Column) -> Column:
-        lat, lon = point["latitude"], point["longitude"]
-        return F.struct(
-            index.alias("point_idx"), lat.alias("latitude"), lon.alias("longitude"), earth_point(lat, lon).alias("at")
-        )
+        position = earth_point(point["latitude"], point["longitude"])
+        return F.struct(index.alias("point_idx"), point.alias("degrees"), position.alias("at"))
 
     def keep_if_far(kept: Column, point: Column) -> Column:
-        far = short_geodesic_m(F.element_at(kept, -1)["at"], point["at"]) >= F.col("interval_m")
+        far = chord_m(F.element_at(kept, -1)["at"], point["at"]) >= F.col("least_chord_m")
         return F.when(far, F.concat(kept, F.array(point))).otherwise(kept)
 
     others = [name for name in routes.columns if name != "points"]
-    located = routes.withColumn("points", F.transform("points", locate))
+    located = routes.withColumns(
+        {"points": F.transform("points", locate), "least_chord_m": chord_of_arc_m(F.col("interval_m"))}
+    )
     kept = F.aggregate("points", F.slice("points", 1, 1), keep_if_far)
-    return located.select(*others, F.posexplode_outer(kept).alias("position", "point")).selectExpr(
-        *others, "point.point_idx", "position + 1 AS sample_no", "point.latitude", "point.longitude"
+    return located.select(*others, F.posexplode(kept).alias("position", "point")).selectExpr(
+        *others, "point.point_idx", "position + 1 AS sample_no", "point.degrees.*"
     )
 
 
 def sampling_points(roads: DataFrame, responses: DataFrame) -> DataFrame:
     """``(road_id, point_idx, sample_no, latitude, longitude, interval_m)`` for the roads with a route."""
-    points = thin_routes(extract_routes(roads.select("road_id"), responses)).where(F.isnotnull("point_idx"))
+    points = thin_routes(read_routes(responses)).join(roads.select("road_id"), "road_id")
     return points.select("road_id", "point_idx", "sample_no", "latitude", "longitude", "interval_m")
 
 
@@ -88,5 +90,5 @@ def point_distances(routes: DataFrame) -> DataFrame:
         "road_id", "point_idx", earth_point("point.latitude", "point.longitude").alias("here")
     )
     steps = points.withColumn("before", F.lag("here").over(along_route)).where(F.col("point_idx") > 0)
-    measured = steps.select("road_id", "point_idx", geodesic_m(F.col("before"), F.col("here")).alias("distance_m"))
+    measured = steps.select("road_id", "point_idx", geodesic_m("before", "here").alias("distance_m"))
     return measured.withColumn("along_m", F.sum("distance_m").over(along_route))

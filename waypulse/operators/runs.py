@@ -6,10 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypulse.functions.time import micros
+from waypulse.functions.time import floor_time, micros
 
 Measures = Mapping[str, Callable[[str], Column]]
 
+# Many short slices spread more evenly over the tasks than one per partition.
+_LONGEST_SLICE = timedelta(hours=1)
+
 
 def collapse_runs(
     events: DataFrame,
@@ -26,7 +29,7 @@ def collapse_runs(
     the keys, ``state``, ``first_id``, ``started_at``, ``ended_at``, ``next_at`` (the start of the
     key's next run) and the ``measures``: column names with an associative aggregate for each.
 
-    The ordered events are cut into slices of even size, whatever their keys. Runs are found inside
+    The ordered events are cut into slices of bounded size, whatever their keys. Runs are found inside
     each slice, and only a key's first and last run of each slice meet again to be stitched.
     """
     pieces = events.repartitionByRange(*keys, time_column, id_column).select(
@@ -37,11 +40,11 @@ def collapse_runs(
         F.col(time_column).alias("started_at"),
         F.col(time_column).alias("ended_at"),
         F.lit(None).cast("timestamp").alias("next_at"),
-        F.spark_partition_id().alias("_slice"),
+        F.xxhash64(F.spark_partition_id(), floor_time(time_column, _LONGEST_SLICE)).alias("_slice"),
     )
     within_slices = _merge_neighbours(pieces, keys, state, measures, max_gap)
     at_edge = F.col("_opens_slice") | F.col("next_at").isNull()
-    regrouped = within_slices.withColumn("_slice", F.when(at_edge, -1).otherwise(F.col("_slice")))
+    regrouped = within_slices.withColumn("_slice", F.when(~at_edge, F.col("_slice")))
     return _merge_neighbours(regrouped, keys, state, measures, max_gap).drop("_slice", "_opens_slice")
 
 

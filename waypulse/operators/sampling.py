@@ -7,7 +7,7 @@ from waypulse.functions.geo import map_link
 from waypulse.operators.messages import poll_status
 from waypulse.operators.quality import as_rejects
 from waypulse.operators.readings import FLOW_VALUES, POINT, first_flow_answers, poll_weather, read_flow
-from waypulse.operators.routes import extract_routes, thin_routes
+from waypulse.operators.routes import read_routes, thin_routes
 from waypulse.operators.skew import salted_join
 from waypulse.sources.schemas import WEATHER_VALUES
 
@@ -36,16 +36,16 @@ def sample_polls(polls: DataFrame, roads: DataFrame, responses: DataFrame) -> Da
     A route is thinned once per road, weather is attached once per poll, and only the flow answers
     of planned points are parsed.
     """
-    stops = thin_routes(extract_routes(roads.select("road_id", "road_name"), responses)).select(
+    points = thin_routes(read_routes(responses)).select(
         "road_id",
-        "road_name",
         "point_idx",
         map_link("latitude", "longitude").alias("mapurl"),
         F.round("latitude", COORDINATE_DECIMALS).alias("latitude"),
         F.round("longitude", COORDINATE_DECIMALS).alias("longitude"),
     )
+    stops = roads.select("road_id", "road_name").join(points, "road_id", "left")
     with_weather = polls.join(poll_weather(responses).drop("attempt"), "poll_id", "left")
-    planned = salted_join(with_weather, stops, ["road_id"], ["poll_id"], "left")
+    planned = salted_join(with_weather, stops, ["road_id"], ["poll_id"], "left", keys_from=polls)
     return read_flow(planned.join(first_flow_answers(responses), POINT, "left")).withColumns(
         {
             "status": poll_status().when(F.isnull("point_idx"), "no_route").otherwise(F.col("status")),

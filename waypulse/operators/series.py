@@ -36,6 +36,11 @@ class Steps:
         """The last step."""
         return self.end and EPOCH + (micros(self.end) // micros(self.step)) * self.step
 
+    @property
+    def slice(self) -> timedelta:
+        """The length of the longest slices of time that no window cuts."""
+        return math.gcd(micros(self.step), micros(self.window)) * MICROSECOND
+
     def array(self) -> Column:
         """All steps, as an array of timestamps."""
         if not (self.start and self.end and self.first <= self.last):
@@ -48,27 +53,24 @@ def count_over_time(
 ) -> DataFrame:
     """Sum the ``counts`` of events, timed by ``ts``, per series and ``step_ts``. Empty windows give no row.
 
-    Events are first summed in the longest slices that no window cuts, and only those sums are
-    repeated for overlapping windows.
+    Events are first summed in slices of time, and only those sums are repeated for overlapping windows.
     """
     totals = [F.sum(name).alias(name) for name in counts]
     if steps.start:
         events = events.where(F.col("ts") > instant(steps.first - steps.window))
     if steps.end:
         events = events.where(F.col("ts") <= instant(steps.last))
-    step, window = micros(steps.step), micros(steps.window)
-    width = math.gcd(step, window)
-    slices = events.groupBy(*by, ceil_time("ts", width * MICROSECOND).alias("step_ts")).agg(*totals)
-    if step == window:
+    slices = events.groupBy(*by, ceil_time("ts", steps.slice).alias("step_ts")).agg(*totals)
+    if steps.step == steps.window:
         return slices
 
     first = F.unix_micros(ceil_time("step_ts", steps.step))
-    last = F.unix_micros("step_ts") + (window - width)
+    last = F.unix_micros("step_ts") + micros(steps.window - steps.slice)
     if steps.start:
         first = F.greatest(first, F.lit(micros(steps.first)))
     if steps.end:
         last = F.least(last, F.lit(micros(steps.last)))
-    covering = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
+    covering = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(micros(steps.step)))))
     return slices.withColumn("step", covering).groupBy(*by, F.timestamp_micros("step").alias("step_ts")).agg(*totals)
 
 

@@ -1,21 +1,37 @@
-"""A join that splits hot keys.
+"""Finding hot keys, and a join that splits them.
 
 Adaptive execution splits the hot partitions of a join between two plain tables by itself. It cannot
 when one side is an aggregate on the join key, and it does not notice a join that multiplies rows.
 Those joins go through :func:`salted_join`.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from waypulse.workspace import shuffle_partitions
+from waypulse.workspace import input_bytes, shuffle_partitions
 
 ROWS_PER_SALT = 10_000
-# This bounds the broadcast list. A key that is not on it holds under a thousandth of the rows.
+# At most this many keys are salted. Any other holds no more than about a thousandth of the rows.
 HOT_KEYS = 1000
 
+_SKETCH_SHARDS = 256
+_BYTES_PER_ROW = 200
+
+
+def frequent_values(rows: DataFrame, value: Column, tolerance: float) -> DataFrame:
+    """``(value, estimate)`` for at least the values in more than ``tolerance`` of the rows, and off by no more.
+
+    This is one pass that shuffles only fixed-size frequent-items sketches, however many values there are.
+    """
+    tracked = math.ceil(3.5 / tolerance)
+    sharded = rows.select(value.alias("value"), (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"))
+    sketched = sharded.groupBy("shard").agg(F.expr(f"approx_top_k(value, {tracked}, {tracked}) AS frequent"))
+    listed = sketched.selectExpr("inline(frequent) AS (value, estimate)")
+    return listed.groupBy("value").agg(F.sum("estimate").alias("estimate"))
+
 
 def salted_join(
     rows: DataFrame,
@@ -24,30 +40,33 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """The same rows as ``rows.join(lookup, keys, how)``, for an inner or left join.
 
     The rows of each busy key, null included, are spread over salts by a hash of ``spread_by``, and
-    only that key's part of ``lookup`` is repeated for them. Finding the busy keys reads the key
-    columns of ``rows`` a second time.
+    only that key's part of ``lookup`` is repeated for them. The busy keys are found at once, by a
+    job over the key columns of ``rows``, or of ``keys_from`` if that has the same keys for less work.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    key_hash = F.xxhash64(*keys)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * shuffle_partitions(rows)))
-    hot = F.broadcast(
-        rows.groupBy(key_hash.alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_key")
-        .limit(HOT_KEYS)
-        .select("_key", salts.alias("_salts"))
-    )
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_salts = side.withColumn("_key", key_hash).join(hot, "_key", "left")
-        return with_salts.selectExpr(*side.columns, f"{salt} AS _salt")
-
-    spread = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
-    repeated = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = _hot_keys(rows if keys_from is None else keys_from, F.expr(key_hash), rows_per_salt)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    most_salts = 8 * shuffle_partitions(rows)
+    salts_of = {f"{key}L": min(math.ceil(count / rows_per_salt), most_salts) for key, count in hot}
+    table = ", ".join(f"{key}, {salts}" for key, salts in salts_of.items())
+    salts = f"if({key_hash} IN ({', '.join(salts_of)}), map({table})[{key_hash}], 1)"
+    spread = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
+    repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: Column, least_rows: int) -> list[Row]:
+    """The busiest keys with their counts. An input of about one salt's size, as in a micro-batch, is not searched."""
+    if input_bytes(rows) <= least_rows * _BYTES_PER_ROW:
+        return []
+    counted = frequent_values(rows, key, 1 / HOT_KEYS)
+    return counted.where(F.col("estimate") > least_rows).orderBy(F.desc("estimate")).take(HOT_KEYS)

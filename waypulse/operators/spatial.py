@@ -1,11 +1,13 @@
 """Searching a stored map: which road ways pass near which places."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.functions.geo import METRES_PER_DEGREE, longitude_difference
+from waypulse.functions.json import once
 from waypulse.operators.discovery import merge_roads, name_ways, road_ways, way_endpoints
 from waypulse.operators.skew import salted_join
+from waypulse.workspace import materialize
 
 PLACE = ["lat", "lon", "radius_m"]
 
@@ -31,8 +33,8 @@ def way_segments(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 def segments_near(places: DataFrame, segments: DataFrame) -> DataFrame:
     """Pair each place ``(lat, lon, radius_m)`` with the segments within its radius, adding ``distance_m``.
 
-    Places and segments meet by an equi-join on the grid cells they cover, so a pair that shares
-    several cells appears several times.
+    Distance is measured in a flat plane around the place. Places and segments meet by an equi-join
+    on the grid cells they cover, so a pair appears once per shared cell; its least distance counts.
     """
     reach = F.least(F.col("radius_m") / METRES_PER_DEGREE, F.lit(360.0)) + _ROUNDING_MARGIN
     grid = F.coalesce(*(F.when(reach <= _CELLS_PER_RADIUS * size, size) for size in _GRIDS), F.lit(_GRIDS[-1]))
@@ -40,15 +42,29 @@ def segments_near(places: DataFrame, segments: DataFrame) -> DataFrame:
     place_boxes = searching.selectExpr(
         *places.columns,
         "grid",
+        # In floating point the cosine at a pole is not quite 0.
+        "if(abs(lat) < 90, cos(radians(lat)), 0) AS east_scale",
         "lat - reach AS south",
         "lat + reach AS north",
         "lon - least(reach / cos(radians(lat)), 180) AS west",
         "lon + least(reach / cos(radians(lat)), 180) AS east",
     )
-    grids_in_use = searching.agg(F.collect_set("grid")).scalar()
-    segment_boxes = _segment_boxes(segments.withColumn("grid", F.explode(grids_in_use)))
-    pairs = salted_join(_cells(place_boxes), _cells(segment_boxes), _CELL, PLACE, rows_per_salt=_PLACES_PER_SALT)
-    return _with_distance(pairs.drop(*_CELL)).where(F.col("distance_m") <= F.col("radius_m"))
+    place_cells = materialize(_cells(place_boxes, "lon", "place_x"))
+    grids_in_use = place_cells.agg(F.collect_set("grid")).scalar()
+    segment_cells = _cells(_segment_boxes(segments.withColumn("grid", F.explode(grids_in_use))), "a_lon", "segment_x")
+
+    pairs = salted_join(place_cells, segment_cells, _CELL, PLACE, rows_per_salt=_PLACES_PER_SALT).selectExpr(
+        "*",
+        "(segment_x - place_x) * east_scale AS x",
+        "a_lat - lat AS y",
+        "d_lon * east_scale AS dx",
+        "least(1, greatest(0, try_divide(-(x * dx + y * d_lat), dx * dx + d_lat * d_lat))) AS along",
+        "x + along * dx AS nearest_x",
+        "y + along * d_lat AS nearest_y",
+        f"sqrt(nearest_x * nearest_x + nearest_y * nearest_y) * {METRES_PER_DEGREE}D AS distance_m",
+    )
+    measured = pairs.select(*places.columns, *segments.columns, once("distance_m").alias("distance_m"))
+    return measured.where(F.col("distance_m") <= F.col("radius_m"))
 
 
 def ways_within_radius(runs: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -81,7 +97,7 @@ def _segment_boxes(segments: DataFrame) -> DataFrame:
     )
     pieces = spans.withColumn("pieces", F.expr("greatest(1, ceil(greatest(abs(d_lat), abs(d_lon)) / grid))"))
     return pieces.withColumn("piece", F.expr("explode(sequence(1, pieces))")).selectExpr(
-        *segments.columns,
+        *spans.columns,
         "a_lat + (d_lat * piece - greatest(d_lat, 0)) / pieces AS south",
         "a_lat + (d_lat * piece - least(d_lat, 0)) / pieces AS north",
         "a_lon + (d_lon * piece - greatest(d_lon, 0)) / pieces AS west",
@@ -89,46 +105,17 @@ def _segment_boxes(segments: DataFrame) -> DataFrame:
     )
 
 
-def _cells(boxes: DataFrame) -> DataFrame:
+def _cells(boxes: DataFrame, lon: str, shifted_lon: str) -> DataFrame:
     """One row per box and cell that it touches.
 
-    A row of cells has fewer columns the nearer it is to a pole, and wraps around at the 180th meridian.
+    A row of cells has fewer columns the nearer it is to a pole, and wraps around the globe. ``lon``
+    is shifted by the same whole turns as the cell, so that longitudes in one cell simply subtract.
     """
     cell_rows = "sequence(floor(greatest(south, -90) / grid), floor(least(north, 90) / grid))"
-    width = "greatest(1, floor(360 / grid * cos(radians((cell_row + 0.5D) * grid))))"
-    first, last = "floor(west / 360 * width)", "floor(east / 360 * width)"
     return (
         boxes.withColumn("cell_row", F.explode(F.expr(cell_rows)))
-        .withColumn("width", F.expr(width))
-        .withColumn("cell_column", F.explode(F.expr(f"sequence({first}, least({last}, {first} + width - 1))")))
-        .withColumn("cell_column", F.pmod("cell_column", "width"))
-        .drop("south", "north", "west", "east", "width")
-    )
-
-
-def _with_distance(pairs: DataFrame) -> DataFrame:
-    """Add the distance from the place to the segment, in a flat plane around the place.
-
-    A segment that crosses the meridian opposite the place shows at both edges of that plane, so it
-    is measured from each of its ends.
-    """
-    # In floating point the cosine at a pole is not quite 0.
-    east_scale = F.when(F.abs("lat") < 90, F.cos(F.radians("lat"))).otherwise(0.0)
-    plane = pairs.withColumns(
-        {
-            "ax": longitude_difference(F.col("a_lon"), F.col("lon")) * east_scale,
-            "bx": longitude_difference(F.col("b_lon"), F.col("lon")) * east_scale,
-            "dx": longitude_difference(F.col("b_lon"), F.col("a_lon")) * east_scale,
-            "ay": F.col("a_lat") - F.col("lat"),
-            "by": F.col("b_lat") - F.col("lat"),
-            "dy": F.col("b_lat") - F.col("a_lat"),
-        }
+        .withColumn("width", F.expr("greatest(1, floor(360 / grid * cos(radians((cell_row + 0.5D) * grid))))"))
+        .withColumn("unwrapped", F.expr("explode(sequence(floor(west / 360 * width), floor(east / 360 * width)))"))
+        .selectExpr("*", "pmod(unwrapped, width) AS cell_column", f"{lon} - 360 * floor(unwrapped / width) AS {shifted_lon}")
+        .drop("south", "north", "west", "east", "width", "unwrapped")
     )
-    degrees = F.least(_distance_from_origin("ax", "ay", "dx", "dy"), _distance_from_origin("bx", "by", "-dx", "-dy"))
-    return plane.select(*pairs.columns, (degrees * METRES_PER_DEGREE).alias("distance_m"))
-
-
-def _distance_from_origin(x: str, y: str, dx: str, dy: str) -> Column:
-    """The distance from (0, 0) to the segment that starts at ``(x, y)`` and spans ``(dx, dy)``."""
-    along = f"least(1, greatest(0, try_divide(-({x} * {dx} + {y} * {dy}), {dx} * {dx} + {dy} * {dy})))"
-    return F.expr(f"sqrt(pow({x} + {along} * {dx}, 2) + pow({y} + {along} * {dy}, 2))")

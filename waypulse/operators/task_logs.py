@@ -21,9 +21,10 @@ ENTRY_COLUMNS = ["file_path", "line_no", *TASK, "attempt", "ts", "log_level", "m
 
 def with_task_labels(files: DataFrame) -> DataFrame:
     """Add the workflow, run, task and attempt that a file's path names; all null for any other path."""
-    parts = {name: F.regexp_extract("file_path", PATH_PATTERN, i) for i, name in enumerate([*TASK, "attempt"], 1)}
-    labelled = files.withColumns({name: null_if_empty(part) for name, part in parts.items()})
-    return labelled.withColumn("attempt", F.col("attempt").try_cast("int"))
+    *names, attempt = (F.regexp_extract("file_path", PATH_PATTERN, group) for group in range(1, 5))
+    labels = F.struct(*map(null_if_empty, names), null_if_empty(attempt).try_cast("int"))
+    # As a generator, the patterns run once per file and not again for each of its lines.
+    return files.select("*", F.inline(F.array(labels)).alias(*TASK, "attempt"))
 
 
 def parse_task_logs(files: DataFrame) -> DataFrame:
@@ -34,11 +35,12 @@ def parse_task_logs(files: DataFrame) -> DataFrame:
     """
     labelled = with_task_labels(files.where(F.col("file_path").endswith(".log")))
     file_columns = ["file_path", *TASK, "attempt", "modified_at"]
-    lines = labelled.select(*file_columns, F.posexplode(split_lines("content", r"\r?\n")).alias("position", "line"))
+    lines = labelled.select(*file_columns, F.posexplode(split_lines("content")).alias("position", "line"))
+    time = null_if_empty(F.regexp_extract("header", TIME_PATTERN, 1))
     return lines.withColumn("header", F.regexp_extract("line", HEADER_PATTERN, 0)).select(
         *file_columns,
         (F.col("position") + 1).alias("line_no"),
-        F.coalesce(F.regexp_extract("header", TIME_PATTERN, 1).try_cast("timestamp"), "modified_at").alias("ts"),
+        F.coalesce(time.try_cast("timestamp"), "modified_at").alias("ts"),
         F.expr("if(header = '', NULL, substring_index(substring_index(header, ' ', -3), ' ', 1)) AS log_level"),
         F.expr("substring(line, length(header) + 1) AS message"),
     )
@@ -89,7 +91,7 @@ def search_lines(files: DataFrame, text: str, endings: Sequence[str] = ()) -> Da
     wanted = files.where(F.col("content").contains(text))
     if endings:
         wanted = wanted.where(reduce(or_, (F.lower("file_path").endswith(ending.lower()) for ending in endings)))
-    lines = wanted.select("file_path", F.posexplode(split_lines("content", r"\r\n|\r|\n")).alias("position", "line"))
+    lines = wanted.select("file_path", F.posexplode(split_lines("content", ["\r\n", "\r"])).alias("position", "line"))
     return lines.where(F.col("line").contains(text)).select(
         "file_path", (F.col("position") + 1).alias("line_no"), strip("line").alias("line")
     )

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waypulse.jobs.roads import publish_polls
 from waypulse.jobs.traffic import backfill_traffic, load_weather, sample_traffic
@@ -39,9 +38,7 @@ def topic_tail_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 def route_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each road's route length and sampling interval, or say why it has no usable route."""
-    return _routes(spark, data_dir).select(
-        "road_id", "status", F.array_size("points").alias("point_count"), "length_m", "interval_m"
-    )
+    return routes.extract_routes(*read_tables(spark, data_dir, "roads", "provider_responses"))
 
 
 def route_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +48,8 @@ def route_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_point_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the metres between consecutive route points, and along each route."""
-    return routes.point_distances(_routes(spark, data_dir))
+    roads, responses = read_tables(spark, data_dir, "roads", "provider_responses")
+    return routes.point_distances(routes.read_routes(responses)).join(roads.select("road_id"), "road_id")
 
 
 def flow_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +90,6 @@ def traffic_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_weather(store.traffic.added(), store.weather.read()).drop("load", "has_weather")
 
 
-def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    roads, responses = read_tables(spark, data_dir, "roads", "provider_responses")
-    return routes.extract_routes(roads.select("road_id"), responses)
-
-
 def _attempted_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, roads, responses = read_tables(spark, data_dir, "topic_messages", "roads", "provider_responses")
     return sampling.sample_polls(decode_polls(messages), roads, responses)

@@ -1,9 +1,23 @@
-"""Input tables. A data folder holds each table as a Parquet file or folder ``<name>.parquet``."""
+"""Input tables. A data folder holds each table as a Parquet file or folder ``<name>.parquet``.
+
+A table may be partitioned by its own columns. That pays for ``provider_responses``, by ``kind``:
+most jobs read one kind at a time.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from waypulse.sources import folders
 from waypulse.sources.schemas import TABLES
 
+# By default, a stream skips a new file that is dated over a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+# Tables whose rows compress so well, and take so long to parse, that their bytes understate their work.
+_DOCUMENT_TABLES = ["log_records", "log_payloads", "task_log_files"]
+_WORTH_SPREADING_BYTES = 1024 * 1024
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -12,12 +26,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows. Catalyst knows it is empty, and drops the joins and unions with it."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS nothing) WHERE false")
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read all Parquet files at or below ``path`` with a declared schema."""
+    declared = StructType.fromDDL(schema)
+    if _is_partitioned(spark, path, declared):
+        return spark.read.schema(schema).parquet(path).select(*declared.names)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
+    return _spread_documents(read_parquet(spark, table_path(data_dir, name), TABLES[name]), data_dir, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -27,10 +49,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    # Spark would skip a new file that is dated over a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    declared = StructType.fromDDL(TABLES[name])
+    reader = spark.readStream.schema(declared).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    if _is_partitioned(spark, table_path(data_dir, name), declared):
+        rows = reader.parquet(table_path(data_dir, name)).select(*declared.names)
+    else:
+        # A file stream refuses the path of a single file, but takes a pattern that matches only it.
+        rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)
+    return _spread_documents(rows, data_dir, name)
+
+
+def _is_partitioned(spark: SparkSession, path: str, declared: StructType) -> bool:
+    return bool(folders.children(spark, path, tuple(f"{column}=" for column in declared.names)))
+
+
+def _spread_documents(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal a table of documents out to all cores if its scan would leave most idle; a larger one needs no shuffle."""
+    if name not in _DOCUMENT_TABLES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = folders.size_up_to(rows.sparkSession, table_path(data_dir, name), cores)
+    if size is None or not _WORTH_SPREADING_BYTES < size < cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, rows.columns[0])

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,15 +29,36 @@ def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def children(spark: SparkSession, path: str, prefix: str | tuple[str, ...]) -> list[str]:
     """The sorted names inside ``path`` that start with ``prefix``; none if it is absent."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, a long listing crosses into Python in one call.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = (child.rpartition("/")[2] for child in joined.split("\n"))
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, which must not exist."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def size_up_to(spark: SparkSession, path: str, max_files: int) -> int | None:
+    """The bytes at or below ``path``; None, without listing the rest, if it holds over ``max_files`` files."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return 0
+    files, sizes = system.listFiles(location, True), []
+    while files.hasNext() and len(sizes) <= max_files:
+        sizes.append(files.next().getLen())
+    return sum(sizes) if len(sizes) <= max_files else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute location with its scheme."""
     system, location = _locate(spark, path)

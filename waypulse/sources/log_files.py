@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.sources import folders
-from waypulse.sources.datasets import empty_table
+from waypulse.sources.datasets import ANY_FILE_AGE, empty_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ORIGIN = ["job", "component"]
@@ -18,7 +18,7 @@ def read_log_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataF
 
 def stream_log_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Each ``.log`` file below ``root`` as it appears. A file is read once, so it must be finished by then."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", "36500d")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_log_files(reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.log"), root)
@@ -35,9 +35,7 @@ def write_text_logs(records: DataFrame, path: str) -> None:
 def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
     """``(job, component, line)`` for every line that :func:`write_text_logs` wrote at or below ``path``."""
     schema = "value string, job string, component string"
-    lines = spark.read.schema(schema).format("text").load(path)
-    if not lines.inputFiles():
-        lines = empty_table(spark, schema)
+    lines = spark.read.load(path, "text", schema) if folders.exists(spark, path) else empty_table(spark, schema)
     origin = [F.coalesce(F.url_decode(name), F.lit("")).alias(name) for name in _ORIGIN]
     return lines.select(*origin, F.col("value").alias("line"))
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waypulse.functions.time import EPOCH, MICROSECOND, instant, utc_day
-from waypulse.operators.keyed import last_per_key
+from waypulse.operators.keyed import assign_ids, last_per_key
 from waypulse.sources import folders
-from waypulse.sources.datasets import empty_table
+from waypulse.sources.datasets import empty_table, read_parquet
 
 Span = tuple[datetime, datetime]
 
@@ -29,13 +29,18 @@ def time_span(rows: DataFrame, column: Column | str) -> Span:
     return EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND
 
 
+def within(rows: DataFrame, column: str, span: Span | None) -> DataFrame:
+    """The rows whose time lies in ``span``, both ends included; all rows without a span."""
+    return rows.where(F.col(column).between(instant(span[0]), instant(span[1]))) if span else rows
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table that grows by all-or-nothing loads, each a folder ``load=<number>-<name>``.
+    """A table that grows by all-or-nothing loads, each a folder ``load=<number>~<name>``.
 
-    With a ``time_column``, loads are split into one folder per UTC day, so that a job reads only
-    the days it works on. ``base`` is an existing Parquet table whose rows count as this table's
-    first; it is neither copied nor changed.
+    With a ``time_column``, a load has a folder per UTC day and its name ends in ``~<first>~<last>``
+    day, so that a job lists and reads only the days it works on. ``base`` is an existing Parquet
+    table whose rows count as this table's first; it is neither copied nor changed.
     """
 
     spark: SparkSession
@@ -53,92 +58,116 @@ class Table:
         """Create the table if it is absent."""
         folders.make(self.spark, self.path)
 
-    def loads(self) -> list[str]:
-        """The folder names of the finished loads, oldest first."""
-        return folders.children(self.spark, self.path, "load=")
+    def loads(self, span: Span | None = None) -> list[str]:
+        """The folder names of the loads, oldest first; with ``span``, of those that have days in it."""
+        names = folders.children(self.spark, self.path, "load=")
+        if span is None:
+            return names
+        first, last = (moment.date().isoformat() for moment in span)
+        return [name for name in names if name.split("~")[-2] <= last and first <= name.split("~")[-1]]
 
     def read(self, span: Span | None = None) -> DataFrame:
-        """All rows, or those whose time lies in ``span``, both ends included."""
-        return self._within(self.initial(), span).unionByName(self.added(span).drop("load"))
+        """All rows, or those whose time lies in ``span``."""
+        return within(self.initial(), self.time_column, span).unionByName(self.added(span).drop("load"))
 
     def initial(self) -> DataFrame:
-        """The rows that the table started out with."""
-        return self._files(self.base) if self.base else empty_table(self.spark, self.schema)
+        """The rows that came by no load: those of the base, and of files directly in the table's folder."""
+        own_files = f"{self.path}/part-*" if folders.children(self.spark, self.path, "part-") else None
+        rows = empty_table(self.spark, self.schema)
+        for path in filter(None, [self.base, own_files]):
+            rows = rows.union(read_parquet(self.spark, path, self.schema))
+        return rows
 
     def added(self, span: Span | None = None) -> DataFrame:
         """The rows that loads added, with a column ``load`` that sorts in the order of loading."""
-        if not self.loads():
+        return self.read_loads(self.loads(span), span)
+
+    def read_loads(self, names: Sequence[str], span: Span | None = None) -> DataFrame:
+        """Like :meth:`added`, for some of the :meth:`loads`."""
+        if not names:
             return empty_table(self.spark, f"{self.schema}, load string")
-        rows = self.spark.read.schema(f"{self.schema}, load string, utc_day date").parquet(self.path)
+        reader = self.spark.read.schema(f"{self.schema}, load string, utc_day date").option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
         if span:
-            rows = self._within(rows.where(F.col("utc_day").between(span[0].date(), span[1].date())), span)
-        return rows.drop("utc_day")
-
-    def read_load(self, folder: str) -> DataFrame:
-        """The rows of one of :meth:`loads`."""
-        return self._files(f"{self.path}/{folder}")
-
-    def highest(self, id_column: str) -> int:
-        """The greatest id, at least 0. Ids rise from load to load, so older loads are not read."""
-        newest_first = [f"{self.path}/{folder}" for folder in reversed(self.loads())]
-        for path in filter(None, [*newest_first, self.base]):
-            found = self._files(path).agg(F.max(id_column)).first()[0]
-            if found is not None:
-                return max(found, 0)
-        return 0
-
-    def append(self, rows: DataFrame, load: str | None = None) -> str:
-        """Add ``rows`` as one load and return its folder name. A named load that has finished is not repeated."""
-        finished = {folder.partition("-")[2]: folder for folder in self.loads()}
-        if load in finished:
-            return finished[load]
-        rows = rows.select(*self.columns)
-        if self.time_column:
-            # Rebalancing merges small days into few files and splits a hot day over many tasks.
-            by_day = rows.withColumn("utc_day", utc_day(self.time_column)).hint("rebalance", "utc_day")
-            writer = by_day.write.partitionBy("utc_day")
-        else:
-            writer = rows.write
-        folder = f"load={len(finished):09d}-{load or uuid.uuid4().hex}"
-        folders.publish(self.spark, f"{self.path}/{folder}", writer.parquet)
-        return folder
+            rows = rows.where(F.col("utc_day").between(span[0].date(), span[1].date()))
+        return within(rows, self.time_column, span).drop("utc_day")
+
+    def append(self, rows: DataFrame, load: str | None = None, number_by: Sequence[str] = ()) -> list[str]:
+        """Add ``rows`` as one load, unless a ``load`` of this name exists; returns its folder, none if empty.
+
+        With ``number_by``, a unique key of the rows, the table's first column is filled with new ids.
+        """
+        loads = self.loads()
+        if finished := [name for name in loads if name.split("~")[1] == load]:
+            return finished
+        if number_by:
+            rows = assign_ids(rows, self.columns[0], number_by, self.highest_id())
+        with folders.staging(self.spark, self.path) as staged:
+            days = self._write(rows.select(*self.columns), staged)
+            if not days and read_parquet(self.spark, staged, self.schema).isEmpty():
+                return []
+            folder = "~".join([f"load={len(loads):09d}", load or uuid.uuid4().hex, *days[:1], *days[-1:]])
+            folders.move(self.spark, staged, f"{self.path}/{folder}")
+        return [folder]
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose key the table lacks."""
-        self.append(rows.join(self.read(), list(keys), "left_anti") if self.base or self.loads() else rows)
+        self.append(rows.join(self.read(), list(keys), "left_anti"))
 
-    def _files(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+    def highest_id(self) -> int:
+        """The greatest id in the first column, at least 0. Ids rise from load to load, so only the last is read."""
+        newest = self.loads()[-1:]
+        rows = self.read_loads(newest) if newest else self.initial()
+        return max(rows.agg(F.max(self.columns[0])).first()[0] or 0, 0)
 
-    def _within(self, rows: DataFrame, span: Span | None) -> DataFrame:
-        return rows.where(F.col(self.time_column).between(instant(span[0]), instant(span[1]))) if span else rows
+    def _write(self, rows: DataFrame, path: str) -> list[str]:
+        """Write one load's files, and return the days that it is split into."""
+        if not self.time_column:
+            rows.write.parquet(path)
+            return []
+        # Ranges of time give each task an even share, however hot a day, and only few days to write.
+        ranges = rows.repartitionByRange(self.time_column, self.columns[0])
+        ranges.withColumn("utc_day", utc_day(self.time_column)).write.partitionBy("utc_day").parquet(path)
+        return [name.partition("=")[2] for name in folders.children(self.spark, path, "utc_day=")]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key. An upsert writes only the changed rows; the newest wins."""
+    """A table with one current row per key. An upsert writes only the changed rows; the newest wins.
+
+    To keep reading cheap, a table that is not split by day is written out whole at every
+    ``snapshot_every``-th load, after which the earlier loads are no longer read.
+    """
 
     changes: Table
     keys: Sequence[str]
+    snapshot_every: int = 50
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(self.changes.added())
+    def read(self, span: Span | None = None) -> DataFrame:
+        """The current row of every key, or of those whose time lies in ``span``."""
+        return self._current(span, lambda versions: versions)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``. A table split by day is read on their days only."""
+        """The current rows of the distinct keys in ``wanted``. A table split by day is read on their days only."""
         by_day = self.changes.time_column and self.changes.loads()
         span = time_span(wanted, self.changes.time_column) if by_day else None
-        return self._newest(self.changes.added(span).join(wanted, list(self.keys), "left_semi"))
+        return self._current(span, lambda versions: versions.join(wanted, list(self.keys), "left_semi"))
 
     def upsert(self, rows: DataFrame, load: str) -> DataFrame:
-        """Make ``rows``, one per key, the current ones, unless ``load`` has finished; returns what it wrote."""
-        return self.changes.read_load(self.changes.append(rows, load))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        if len(self.changes.loads()) > 1:
-            versions = last_per_key(versions, self.keys, ["load"])
-        return versions.select(*self.changes.columns)
+        """Make ``rows``, one per key, the current ones, unless ``load`` exists; returns what that load holds."""
+        rows = rows.select(*self.changes.columns)
+        if not self.changes.time_column and len(self._live_loads()) == self.snapshot_every:
+            rows = rows.unionByName(self.read().join(rows, list(self.keys), "left_anti"))
+        return self.changes.read_loads(self.changes.append(rows, load))
+
+    def _live_loads(self, span: Span | None = None) -> list[str]:
+        loads = self.changes.loads(span)
+        return loads if self.changes.time_column else loads[(len(loads) - 1) // self.snapshot_every * self.snapshot_every :]
+
+    def _current(self, span: Span | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        loads = self._live_loads(span)
+        versions = narrow(self.changes.read_loads(loads, span))
+        return (last_per_key(versions, self.keys, ["load"]) if len(loads) > 1 else versions).select(*self.changes.columns)
 
 
 @dataclass(frozen=True)

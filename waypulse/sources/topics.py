@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from waypulse.operators.keyed import assign_ids
 from waypulse.sources.datasets import table_path
 from waypulse.sources.schemas import TABLES
-from waypulse.sources.tables import Table
+from waypulse.sources.tables import Table, time_span, within
+from waypulse.workspace import materialize
 
 # A Kafka record's id is its offset followed by its partition, which gets this many bits.
 _PARTITION_BITS = 16
@@ -29,8 +30,10 @@ class Outbox:
 
     def publish(self, messages: DataFrame) -> None:
         """Publish ``(topic, message_key, sent_at, payload)`` rows, except those published before."""
-        fresh = messages.join(self._table.read(), ["topic", "message_key", "sent_at"], "left_anti")
-        numbered = assign_ids(fresh, "message_id", ["sent_at", "message_key"], self._table.highest("message_id"))
+        messages = materialize(messages)
+        published = within(self._table.read(), "sent_at", time_span(messages, "sent_at") if self._table.loads() else None)
+        fresh = messages.join(published, ["topic", "message_key", "sent_at"], "left_anti")
+        numbered = assign_ids(fresh, "message_id", ["sent_at", "message_key"], self._table.highest_id())
         partition = F.pmod("message_key", self._partitions).cast("int")
         self._table.append(numbered.withColumns({"topic_partition": partition, "topic_offset": F.col("message_id")}))
 

@@ -37,8 +37,8 @@ def track_api_status(responses: DataFrame, location: str, every: str | None = No
     def handle(batch: DataFrame, load: str) -> None:
         calls = materialize(batch.distinct())
         span = time_span(calls, "fetched_at")
-        folder = ledger.append(calls.join(ledger.read(span), "call_id", "left_anti"), load)
-        gained = materialize(combine_totals(call_totals(ledger.read_load(folder))))
+        landed = ledger.append(calls.join(ledger.read(span), "call_id", "left_anti"), load)
+        gained = materialize(combine_totals(call_totals(ledger.read_loads(landed))))
         totals = combine_totals(gained.union(status.lookup(gained).select(*gained.columns)))
         status.upsert(with_failure_streak(totals, ledger.read(_whole_days(span))), load)
 

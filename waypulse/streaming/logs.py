@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.functions.labels import ERROR_LEVELS, label, label_columns
 from waypulse.functions.time import epoch_nanos, from_epoch_nanos, micros
-from waypulse.operators.keyed import assign_ids
 from waypulse.operators.log_payloads import (
     ENTRY_IDENTITY,
     ENTRY_POSITION,
@@ -67,7 +66,7 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
         faulty = as_rejects(pairs.where(F.isnotnull("fault")), "log_push", ENTRY_POSITION, "fault", "evidence")
         run_together(
             spark,
-            lambda: accepted.append(assign_ids(admitted, "entry_id", ENTRY_IDENTITY, accepted.highest("entry_id")), load),
+            lambda: accepted.append(admitted, load, number_by=ENTRY_IDENTITY),
             lambda: deliveries.append(entries, load),
             lambda: Quarantine(spark, location).add(faulty.union(too_old), load),
         )
@@ -85,15 +84,14 @@ def ingest_task_logs(files: DataFrame, location: str, every: str | None = None)
     entries = task_entry_table(files.sparkSession, location)
 
     def handle(batch: DataFrame, load: str) -> None:
-        numbered = assign_ids(parse_task_logs(batch), "entry_id", ["file_path", "line_no"], entries.highest("entry_id"))
-        entries.append(as_log_entries(numbered), load)
+        entries.append(as_log_entries(parse_task_logs(batch)), load, number_by=["file_path", "line_no"])
 
     return start_stream(files, handle, location, "task_logs", every)
 
 
 def metrics_table(spark: SparkSession, location: str) -> KeyedTable:
     """The lines and errors of each stage in the five minutes up to each whole minute."""
-    return KeyedTable(Table(spark, table_path(location, "log_metrics"), _METRICS), [*STAGE, "step_ts"])
+    return KeyedTable(Table(spark, table_path(location, "log_metrics"), _METRICS, "step_ts"), [*STAGE, "step_ts"])
 
 
 def track_log_metrics(
@@ -124,9 +122,7 @@ def track_log_metrics(
 
     def handle(changed: DataFrame, load: str) -> None:
         # Spark saves a batch's state only if all its rows are read, also when the upsert is a replay.
-        changed = materialize(changed)
-        if not changed.isEmpty():
-            metrics.upsert(changed, load)
+        metrics.upsert(materialize(changed), load)
 
     return start_stream(counts, handle, location, "log_metrics", every, "update")
 

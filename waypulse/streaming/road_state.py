@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.functions.time import floor_time
-from waypulse.operators.congestion import at_known_spots, with_weather
+from waypulse.operators.congestion import at_known_spots, is_blocked, with_weather
 from waypulse.sources.datasets import read_table, table_path
 from waypulse.sources.schemas import SPOT
 from waypulse.sources.tables import KeyedTable, Table
@@ -59,23 +59,22 @@ def raise_alerts(traffic: DataFrame, data_dir: str, location: str, every: str |
     in a table, of which a batch reads only its own days, and not in state that would grow for ever.
     """
     spark = traffic.sparkSession
-    windows = KeyedTable(Table(spark, table_path(location, "road_windows"), _WINDOW_COUNTS, "window_ts"), _ROAD_WINDOW)
-    alerts = _alert_table(spark, location)
+    history = Table(spark, table_path(location, "road_windows"), f"{_WINDOW_COUNTS}, was_raised boolean", "window_ts")
+    windows, alerts = KeyedTable(history, _ROAD_WINDOW), _alert_table(spark, location)
+    is_raised = (F.col("readings") >= READINGS_FOR_ALERT) & (2 * F.col("bad") > F.col("readings"))
 
     def handle(batch: DataFrame, load: str) -> None:
-        gained = materialize(_combine_counts(batch))
-        counts = windows.upsert(_combine_counts(gained.unionByName(windows.lookup(gained))), load)
-        is_raised = (F.col("readings") >= READINGS_FOR_ALERT) & (2 * F.col("bad") > F.col("readings"))
-        before = alerts.lookup(counts).select(*_ROAD_WINDOW, F.col("is_raised").alias("was_raised"))
-        changed = counts.withColumn("is_raised", is_raised).join(before, _ROAD_WINDOW, "left").where("is_raised OR was_raised")
+        gained = materialize(_combine_counts(batch.withColumn("was_raised", F.lit(False))))
+        before = windows.lookup(gained).withColumn("was_raised", is_raised)
+        counts = windows.upsert(_combine_counts(gained.unionByName(before)), load)
+        changed = counts.withColumn("is_raised", is_raised).where("is_raised OR was_raised")
         alerts.upsert(changed.join(read_table(spark, data_dir, "roads"), "road_id"), load)
 
-    is_bad = (F.col("traffic_condition") == "Severe") | F.col("road_closure")
     readings = traffic.where(F.isnotnull("road_id")).select(
         "road_id",
         floor_time("recorded_at", ALERT_WINDOW).alias("window_ts"),
         F.lit(1).alias("readings"),
-        F.when(is_bad, 1).otherwise(0).alias("bad"),
+        is_blocked().cast("int").alias("bad"),
         F.col("current_speed").alias("min_speed"),
     )
     return start_stream(readings, handle, location, "congestion_alerts", every)
@@ -88,5 +87,8 @@ def _alert_table(spark: SparkSession, location: str) -> KeyedTable:
 
 def _combine_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_ROAD_WINDOW).agg(
-        F.sum("readings").alias("readings"), F.sum("bad").alias("bad"), F.min("min_speed").alias("min_speed")
+        F.sum("readings").alias("readings"),
+        F.sum("bad").alias("bad"),
+        F.min("min_speed").alias("min_speed"),
+        F.bool_or("was_raised").alias("was_raised"),
     )

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,8 +50,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the actions of a block. What a lost one held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of everything that ``rows`` is computed from."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions into which the session shuffles."""
+    """The number of partitions into which the session shuffles, before adaptive execution merges small ones."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
