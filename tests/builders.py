@@ -11,7 +11,12 @@ _ids = itertools.count(1)
 
 def road(road_id: int, name: str | None = None, created_at: datetime | None = NOON) -> dict:
     ends = {"start_lat": 0.0, "start_lon": 0.0, "end_lat": 0.006, "end_lon": 0.0}
-    return {"road_id": road_id, "road_name": f"Road {road_id}" if name is None else name, **ends, "created_at": created_at}
+    return {
+        "road_id": road_id,
+        "road_name": f"Road {road_id}" if name is None else name,
+        **ends,
+        "created_at": created_at,
+    }
 
 
 def road_item(name: object, start_lat: object = 1.0) -> dict:
@@ -57,7 +62,9 @@ def weather(poll_id: int, text: object = "Sunny", **columns: object) -> dict:
     return response("weather", weather_body(text), poll_id=poll_id, **columns)
 
 
-def reading(traffic_id: int, recorded_at: datetime = NOON, condition: str | None = "Moderate", **columns: object) -> dict:
+def reading(
+    traffic_id: int, recorded_at: datetime = NOON, condition: str | None = "Moderate", **columns: object
+) -> dict:
     defaults = {"road_id": 1, "latitude": 0.0, "longitude": 0.0, "current_speed": 30, "free_flow_speed": 50}
     return {**defaults, "traffic_id": traffic_id, "recorded_at": recorded_at, "traffic_condition": condition, **columns}
 

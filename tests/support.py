@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from itertools import takewhile
 from pathlib import Path
 from unittest import mock
 
@@ -110,6 +111,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the final physical plan of every action in it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return map(executions.apply, reversed(range(executions.size())))
+
+    last_before = next((execution.executionId() for execution in newest_first()), -1)
+    plans = []
+    yield plans
+    since = takewhile(lambda execution: execution.executionId() > last_before, newest_first())
+    plans.extend(reversed([execution.physicalPlanDescription() for execution in since]))
+
+
 @contextmanager
 def failing_append(table: str, after_writing: bool = False) -> Iterator[None]:
     """Expect the block to be stopped at its write to ``table``: just before it, or just after."""

@@ -36,7 +36,10 @@ def test_a_bound_is_a_time_or_a_duration():
 
 
 def test_from_a_coordinate_to_exported_traffic(spark, run, inputs, output, capsys):
-    elements = [{"type": "node", "id": 1, "lat": 0, "lon": 0}, {"type": "way", "nodes": [1], "tags": {"highway": "", "ref": "9"}}]
+    elements = [
+        {"type": "node", "id": 1, "lat": 0, "lon": 0},
+        {"type": "way", "nodes": [1], "tags": {"highway": "", "ref": "9"}},
+    ]
     land(inputs, "discovery_runs", [(1, at())])
     land(inputs, "provider_responses", [response("map", {"elements": elements}, run_id=1)])
     store = f"{output}/store"
@@ -50,7 +53,9 @@ def test_from_a_coordinate_to_exported_traffic(spark, run, inputs, output, capsy
     assert run(f"health --data {store} --as-of 2025-04-13T12:10") == 0
     assert run(f"health --data {store}") == 1
     assert run(f"export traffic_data --data {store} --output {output}/export --file-format json") == 0
-    [record] = [json.loads(line) for path in Path(output).glob("export/part-*") for line in path.read_text().splitlines()]
+    [record] = [
+        json.loads(line) for path in Path(output).glob("export/part-*") for line in path.read_text().splitlines()
+    ]
     assert (record["road_name"], record["traffic_condition"]) == ("Highway 9", "Severe")
     assert run(f"query congestion_by_weather --data {store}") == 0
     assert "sunny" in capsys.readouterr().out
@@ -68,7 +73,11 @@ def test_sql_texts_run_in_order_and_a_faulty_one_is_an_error(run, output, capsys
 
 
 def test_log_search_takes_a_relative_range(spark, run, inputs, output):
-    land(inputs, "log_entries", [log_entry(at(hours=-2), "a=1"), log_entry(at(minutes=-5), "a=2"), log_entry(job="other")])
+    land(
+        inputs,
+        "log_entries",
+        [log_entry(at(hours=-2), "a=1"), log_entry(at(minutes=-5), "a=2"), log_entry(job="other")],
+    )
     options = "--labels job=road_ingest --label-patterns stage=l.+ --contains a= --start 1h --as-of 2025-04-13T12:01"
     assert run(f"search-logs --data {inputs} {options} --output {output}") == 0
     assert values_of(spark.read.parquet(output), "line") == ["a=2"]
@@ -82,6 +91,14 @@ def test_tail_from_the_latest_skips_only_what_existed_at_the_first_start(run, in
     assert "102" in shown and "101" not in shown
 
 
+def test_a_query_takes_its_own_parameters(spark, run, inputs, output, capsys):
+    land(inputs, "log_entries", [log_entry(at(seconds=second)) for second in range(5)])
+    assert run(f"query latest_logs --data {inputs} --output {output} --parameters n=2") == 0
+    assert values_of(spark.read.parquet(output), "recency") == [1, 2]
+    assert run(f"query latest_logs --data {inputs} --parameters job=x") == 2
+    assert "no parameter job" in capsys.readouterr().err
+
+
 def test_an_existing_output_is_never_replaced(run, inputs, capsys):
     land(inputs, "roads", [road(1)])
     land(inputs, "traffic_data", [reading(1)])
@@ -109,7 +126,7 @@ def test_an_existing_output_is_never_replaced(run, inputs, capsys):
         "ingest-pushes --output {output}",
         "ingest-task-logs --output {output}",
         "track-log-metrics --output {output}",
-        "query road_freshness --output {output} --file-format csv --as-of 2025-04-01",
+        "query road_freshness --output {output} --file-format csv --parameters as_of=2025-04-01",
     ],
 )
 def test_command_writes_to_the_given_location(run, small_data_dir, output, line):

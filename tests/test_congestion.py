@@ -46,7 +46,9 @@ def test_an_anomaly_is_strictly_below_half_the_exact_median(spark):
 def test_the_longest_gap_is_found_within_a_second_a_day_and_across_days(spark):
     seconds = {1: [0.1, 0.9], 2: [0.0], 3: [0.1, 0.9, 3.8, 4.0], 4: [-200_000.5, -5.0, 0.0]}
     readings = [reading(0, at(seconds=second), road_id=road_id) for road_id in seconds for second in seconds[road_id]]
-    report = road_freshness(frame(spark, "roads", map(road, range(1, 6))), frame(spark, "traffic_data", readings), at(seconds=1201))
+    report = road_freshness(
+        frame(spark, "roads", map(road, range(1, 6))), frame(spark, "traffic_data", readings), at(seconds=1201)
+    )
     assert rows_of(report, "road_id", "readings", "longest_gap_s", "is_stale") == [
         (1, 2, 0, True),
         (2, 1, None, True),

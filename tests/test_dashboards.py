@@ -30,7 +30,9 @@ def consume(spark, inputs, output):
 def test_windows_exclude_their_start_and_include_their_end(spark, step_minutes, window_minutes):
     generator = random.Random(4)
     times = [at(minutes=generator.randrange(-20, 80), microseconds=generator.choice([-1, 0, 1])) for _ in range(150)]
-    steps = Steps(at(seconds=-30), at(minutes=60, seconds=30), timedelta(minutes=step_minutes), timedelta(minutes=window_minutes))
+    steps = Steps(
+        at(seconds=-30), at(minutes=60, seconds=30), timedelta(minutes=step_minutes), timedelta(minutes=window_minutes)
+    )
     step_times = [at(minutes=minute) for minute in range(0, 61, step_minutes)]
     expected = Counter(step for step in step_times for time in times if step - steps.window < time <= step)
     events = frame(spark, "ts timestamp, entries int", [(time, 1) for time in times])
@@ -61,7 +63,8 @@ def test_the_three_meanings_of_error_stay_apart(spark):
 
 
 def test_error_rate_turns_red_at_exactly_55_percent_and_idle_stages_are_listed(spark):
-    entries = [log_entry(level="ERROR")] * 11 + [log_entry(level="INFO")] * 9 + [log_entry(at(hours=-1), level="INFO")] * 5
+    entries = [log_entry(level="ERROR")] * 11 + [log_entry(level="INFO")] * 9
+    entries += [log_entry(at(hours=-1), level="INFO")] * 5
     logged = facts(spark, [*entries, log_entry(at(days=-9), stage="idle")])
     summary = panels.error_rate_summary(logged, Steps(at(hours=-1), at()))
     assert rows_of(summary, "stage", "log_type", "start_value", "end_value", "change_pct", "band") == [

@@ -76,7 +76,8 @@ def test_strip_removes_only_ascii_white_space(spark):
 
 
 def test_a_whole_match_allows_no_final_line_end(spark):
-    assert evaluate(spark, "string", ["ab", "ab\n", "xab"], text.matches_whole(F.col("x"), "a|ab")) == [True, False, False]
+    matches = text.matches_whole(F.col("x"), "a|ab")
+    assert evaluate(spark, "string", ["ab", "ab\n", "xab"], matches) == [True, False, False]
 
 
 def test_a_final_line_end_adds_no_line(spark):
@@ -87,7 +88,10 @@ def test_a_final_line_end_adds_no_line(spark):
 
 def test_calendar_fields_are_utc(spark):
     # The first lies in the hour that the session's own zone skips for summer time.
-    moments = [datetime(2025, 3, 9, 2, 30, 0, 999999, timezone.utc), datetime(1969, 12, 31, 23, 59, 59, 5, timezone.utc)]
+    moments = [
+        datetime(2025, 3, 9, 2, 30, 0, 999999, timezone.utc),
+        datetime(1969, 12, 31, 23, 59, 59, 5, timezone.utc),
+    ]
     assert evaluate(spark, "timestamp", moments, time.utc_text("x")) == ["2025-03-09 02:30:00", "1969-12-31 23:59:59"]
     assert evaluate(spark, "timestamp", moments, time.utc_day("x")) == [date(2025, 3, 9), date(1969, 12, 31)]
     assert evaluate(spark, "timestamp", moments, time.utc_hour("x")) == [2, 23]
@@ -119,6 +123,8 @@ def test_geodesic_matches_known_distances_in_both_directions(spark):
 
 
 def test_label_set_is_sorted_by_name_and_skips_empty_values(spark):
-    entries = frame(spark, "labels map<string, string>", [({"b": "2", "a-x": "0", "a": "1", "c": "", "d": None},), ({},)])
+    entries = frame(
+        spark, "labels map<string, string>", [({"b": "2", "a-x": "0", "a": "1", "c": "", "d": None},), ({},)]
+    )
     described = entries.select(label_text(sorted_labels()).alias("label_set"), label("d").alias("d"))
     assert rows_of(described) == [("", ""), ("a=1,a-x=0,b=2", "")]

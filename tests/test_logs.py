@@ -31,7 +31,13 @@ from waypulse.plans.sql import load_sql
 from waypulse.sources.datasets import stream_table
 from waypulse.sources.log_files import read_log_folder, read_text_logs, stream_log_folder
 from waypulse.sources.store import Quarantine
-from waypulse.streaming.logs import ingest_pushes, ingest_task_logs, pushed_entry_table, read_deliveries, task_entry_table
+from waypulse.streaming.logs import (
+    ingest_pushes,
+    ingest_task_logs,
+    pushed_entry_table,
+    read_deliveries,
+    task_entry_table,
+)
 
 TASK_PATH = "dag_id=d/run_id=manual 12:00+05:30 100%/task_id=t/map_index=3/attempt=2.log"
 
@@ -49,7 +55,9 @@ def push(payload_id, labels, *pairs, received_at=at()):
 
 
 def answer(job, *lines):
-    return 1, "query", job, at(), json.dumps({"data": {"result": [{}, {"values": [["1", as_text(line)] for line in lines]}]}})
+    return 1, "query", job, at(), json.dumps(
+        {"data": {"result": [{}, {"values": [["1", as_text(line)] for line in lines]}]}}
+    )
 
 
 def test_shipping_sends_each_record_once_and_keeps_a_null_message(spark, inputs, output):
@@ -59,10 +67,25 @@ def test_shipping_sends_each_record_once_and_keeps_a_null_message(spark, inputs,
     [(time, line)] = stream["values"]
     assert sorted(stream["stream"]) == ["component", "job", "level", "service_name", "stage"]
     assert time == nanos(at(microseconds=7999))
-    assert json.loads(line) == {"level": "NOTICE", "message": None, "timestamp": "2025-04-13 12:00:00", "stage": "unknown"}
-
-    land(inputs, "log_records", [record(2, ' a - "é"\r\nb'), record(3, None), record(4, "x - ERROR - y", "trace"), record(5, "")])
-    assert values_of(shipped_entries(ship_logs(spark, inputs, output).read()), "message") == [None, "", "None", 'a - "é"', "y"]
+    assert json.loads(line) == {
+        "level": "NOTICE",
+        "message": None,
+        "timestamp": "2025-04-13 12:00:00",
+        "stage": "unknown",
+    }
+
+    land(
+        inputs,
+        "log_records",
+        [record(2, ' a - "é"\r\nb'), record(3, None), record(4, "x - ERROR - y", "trace"), record(5, "")],
+    )
+    assert values_of(shipped_entries(ship_logs(spark, inputs, output).read()), "message") == [
+        None,
+        "",
+        "None",
+        'a - "é"',
+        "y",
+    ]
 
 
 def test_a_busy_label_set_is_packed_into_many_small_payloads(spark):
@@ -72,7 +95,11 @@ def test_a_busy_label_set_is_packed_into_many_small_payloads(spark):
 
 
 def test_text_logs_get_every_line_once_across_stops_and_reruns(spark, inputs, output):
-    land(inputs, "log_records", [record(1, "a\r\n\nb\ré", job="a/b é+%"), record(2, None, job=""), record(3, "n", job="007")])
+    land(
+        inputs,
+        "log_records",
+        [record(1, "a\r\n\nb\ré", job="a/b é+%"), record(2, None, job=""), record(3, "n", job="007")],
+    )
     text_logs = Path(file_logs(spark, inputs, output))
     # As after a stop between the ledger and the text files.
     next(text_logs.glob("load=*")).rename(text_logs / "_unfinished")
@@ -88,7 +115,7 @@ def test_text_logs_get_every_line_once_across_stops_and_reruns(spark, inputs, ou
     ]
 
 
-def test_pushes_are_stored_once_and_judged_by_their_first_arrival(spark, inputs, output):
+def test_pushes_are_stored_once_and_aged_by_their_first_arrival(spark, inputs, output):
     def consume():
         ingest_pushes(stream_table(spark, inputs, "log_payloads"), output).awaitTermination()
 
@@ -130,7 +157,12 @@ def test_task_log_lines_fall_back_to_their_text_and_the_time_of_the_file(spark):
         "[2025-04-12T15:55:36.766+0530] {t} Info - mixed case",
         "",
     ]
-    files = [(TASK_PATH, at(), "\r\n".join(lines) + "\n"), ("x.LOG", at(), "a"), ("empty.log", at(), ""), ("null.log", at())]
+    files = [
+        (TASK_PATH, at(), "\r\n".join(lines) + "\n"),
+        ("x.LOG", at(), "a"),
+        ("empty.log", at(), ""),
+        ("null.log", at()),
+    ]
     entries = parse_task_logs(frame(spark, "task_log_files", files))
     assert rows_of(entries, "line_no", "ts", "log_level", "message") == [
         (1, datetime(2025, 4, 12, 10, 25, 36, 766000, timezone.utc), "INFO", " a - b\r "),
@@ -168,7 +200,8 @@ def test_a_folder_tree_is_ingested_file_by_file_into_a_searchable_store(spark, t
         ("planner/old.log", 1, "not UTF-8: �"),
     ]
     assert values_of(task_log_labels_table(spark, output), "dag_id") == [None, "d", "d"]
-    assert rows_of(search_lines(read_log_folder(spark, str(root)), "Timeout", [".txt"])) == [("notes.TXT", 2, "Timeout")]
+    found = search_lines(read_log_folder(spark, str(root)), "Timeout", [".txt"])
+    assert rows_of(found) == [("notes.TXT", 2, "Timeout")]
 
 
 def test_nested_events_get_defaults_and_keep_their_position(spark):
@@ -192,7 +225,11 @@ def test_messages_with_too_few_pieces_are_quarantined(spark, inputs, output):
 
 
 def test_label_patterns_match_whole_values_and_line_patterns_anywhere(spark):
-    entries = [log_entry(line="a timed out"), log_entry(line="b timed out", job="road_ingest_trial"), log_entry(line="TIMED OUT")]
+    entries = [
+        log_entry(line="a timed out"),
+        log_entry(line="b timed out", job="road_ingest_trial"),
+        log_entry(line="TIMED OUT"),
+    ]
     tests = LogFilter({"zone": ""}, {"job": "(road|traffic)_ingest", "absent": "(x)?"}, [""], ["timed? out"])
     assert values_of(select_logs(frame(spark, "log_entries", entries), tests), "line") == ["a timed out"]
 
@@ -211,7 +248,10 @@ def test_fields_of_one_component_come_newest_first(spark):
         log_entry(at(seconds=2), component="other"),
     ]
     table = fields_table(frame(spark, "log_entries", entries), "road_ingest", "consumer")
-    assert table.select("is_json", "stage", "level", "message").collect() == [(False, None, None, None), (True, "s", None, "")]
+    assert table.select("is_json", "stage", "level", "message").collect() == [
+        (False, None, None, None),
+        (True, "s", None, ""),
+    ]
 
 
 def test_stream_cardinality_is_close_to_the_exact_count(spark, data_dir):

@@ -81,12 +81,16 @@ def test_radius_search_equals_brute_force_at_poles_the_date_line_and_any_radius(
     expected = {}
     for run_id, (lat, lon, radius) in enumerate(runs):
         for way_id, ids in enumerate(lists):
-            distances = [flat_distance((lat, lon), nodes[a], nodes[b]) for a, b in zip(ids, ids[1:]) if {a, b} <= set(nodes)]
+            distances = [
+                flat_distance((lat, lon), nodes[a], nodes[b]) for a, b in zip(ids, ids[1:]) if {a, b} <= set(nodes)
+            ]
             if distances and min(distances) <= radius:
                 expected[run_id, way_id] = min(distances)
 
     found = ways_within_radius(
-        frame(spark, "run_id bigint, lat double, lon double, radius_m double", [(i, *run) for i, run in enumerate(runs)]),
+        frame(
+            spark, "run_id bigint, lat double, lon double, radius_m double", [(i, *run) for i, run in enumerate(runs)]
+        ),
         frame(spark, "map_ways", [way(i, ids) for i, ids in enumerate(lists)]),
         frame(spark, "map_nodes", [(i, *position) for i, position in nodes.items()]),
     )
@@ -106,7 +110,9 @@ def test_networks_converge_on_long_chains_and_hubs_split_over_many_tasks(spark):
 
 
 def test_networks_of_the_stored_map(spark, data_dir):
-    ways = duckdb_rows(data_dir, "SELECT way_id, nodes FROM map_ways WHERE map_contains(tags, 'highway') AND len(nodes) > 0")
+    ways = duckdb_rows(
+        data_dir, "SELECT way_id, nodes FROM map_ways WHERE map_contains(tags, 'highway') AND len(nodes) > 0"
+    )
     assert rows_of(road_network_components(spark, data_dir)) == networks_by_merging(rows_of(ways))
 
 
@@ -157,7 +163,9 @@ def test_a_detour_is_advised_only_in_the_weather_that_blocks_the_direct_way(spar
     traffic += [reading(i, current_speed=50, weather_id="wet", **ridge) for i in range(20, 220)]
     traffic += [reading(i, current_speed=50, weather_id="dry", **dip) for i in range(220, 240)]
     reports = [("wet", "heavy rain ", -2), ("dry", "Sunny", -1), ("now", present, 0), ("future", "Fog", 1)]
-    weather = frame(spark, "weather_data", [(key, 0.007, 0.001, text, 9.0, 9.0, at(days=day)) for key, text, day in reports])
+    weather = frame(
+        spark, "weather_data", [(key, 0.007, 0.001, text, 9.0, 9.0, at(days=day)) for key, text, day in reports]
+    )
     trip = {"start_lat": 0.0011, "start_lon": 0.0009, "end_lat": 0.0141, "end_lon": 0.001}
     roads = frame(spark, "roads", [{**road(1), **trip}, {**road(2), "end_lat": 5.0}])
 

@@ -33,7 +33,8 @@ def reshuffled(data_dir, inputs):
 
 def test_class_model_beats_a_constant_guess(spark, large_data_dir):
     scored = congestion_class_model(spark, large_data_dir)
-    covered = f"SELECT traffic_id, traffic_condition FROM traffic_data WHERE traffic_condition IS NOT NULL AND {IS_SCORED}"
+    covered = f"""
+        SELECT traffic_id, traffic_condition FROM traffic_data WHERE traffic_condition IS NOT NULL AND {IS_SCORED}"""
     assert rows_of(scored, "traffic_id", "actual") == rows_of(duckdb_rows(large_data_dir, covered))
     assert set(values_of(scored, "predicted")) == set(CONGESTION_CLASSES)
     quality = congestion_class.evaluate(scored).first()
@@ -42,8 +43,10 @@ def test_class_model_beats_a_constant_guess(spark, large_data_dir):
 
 def test_class_model_does_not_see_the_readings_it_scores(spark, data_dir, inputs):
     altered = f"""
-        SELECT * REPLACE (if({IS_SCORED} AND traffic_condition IS NOT NULL, 'Heavy', traffic_condition) AS traffic_condition,
-                          if({IS_SCORED}, 1, current_speed) AS current_speed, if({IS_SCORED}, true, road_closure) AS road_closure)
+        SELECT * REPLACE (
+            if({IS_SCORED} AND traffic_condition IS NOT NULL, 'Heavy', traffic_condition) AS traffic_condition,
+            if({IS_SCORED}, 1, current_speed) AS current_speed,
+            if({IS_SCORED}, true, road_closure) AS road_closure)
         FROM traffic_data"""
     land(inputs, "traffic_data", duckdb_rows(data_dir, altered))
     land(inputs, "weather_data", duckdb_rows(data_dir, "SELECT * FROM weather_data"))
@@ -54,7 +57,9 @@ def test_class_model_does_not_see_the_readings_it_scores(spark, data_dir, inputs
 def test_speed_model_halves_the_error_of_the_mean(spark, large_data_dir, output):
     scored = learn_speed(spark, large_data_dir, output, SCORE_FROM)
     known = "road_id + latitude + longitude + current_speed IS NOT NULL"
-    covered = duckdb_rows(large_data_dir, f"SELECT traffic_id, current_speed FROM traffic_data WHERE {known} AND {IS_SCORED}")
+    covered = duckdb_rows(
+        large_data_dir, f"SELECT traffic_id, current_speed FROM traffic_data WHERE {known} AND {IS_SCORED}"
+    )
     assert rows_of(scored, "traffic_id", "actual_speed") == rows_of(covered)
     assert all(0 <= speed < 1000 for speed in values_of(scored, "predicted_speed"))
     quality = speed_forecast.evaluate(scored).first()
@@ -63,7 +68,9 @@ def test_speed_model_halves_the_error_of_the_mean(spark, large_data_dir, output)
 
 def test_a_forecast_remembers_only_readings_of_its_spot_from_thirty_seconds_to_an_hour_before(spark):
     timeline = [(-50, 10), (-20.1, 20), (15, 30), (15, 40), (3700, 50)]
-    readings = [reading(i, at(hours=12, seconds=second), current_speed=speed) for i, (second, speed) in enumerate(timeline)]
+    readings = [
+        reading(i, at(hours=12, seconds=second), current_speed=speed) for i, (second, speed) in enumerate(timeline)
+    ]
     readings.append(reading(5, at(hours=12, seconds=60), latitude=1.0))
     inputs = speed_forecast.forecast_inputs(frame(spark, "traffic_data", readings), frame(spark, "weather_data", []))
     assert [share for _, share in rows_of(inputs, "traffic_id", "recent_share")] == [None, None, 0.4, 0.4, None, None]
@@ -75,7 +82,8 @@ def test_models_predict_with_no_or_uniform_history(spark, inputs, past_readings)
     land(inputs, "traffic_data", [*past, reading(98), reading(99, road_id=7, free_flow_speed=None)])
     land(inputs, "weather_data", [])
     assert [speed >= 0 for speed in values_of(speed_forecast_model(spark, inputs), "predicted_speed")] == [True, True]
-    assert [name in CONGESTION_CLASSES for name in values_of(congestion_class_model(spark, inputs), "predicted")] == [True, True]
+    predicted = values_of(congestion_class_model(spark, inputs), "predicted")
+    assert [name in CONGESTION_CLASSES for name in predicted] == [True, True]
 
 
 def test_clusters_explain_most_of_the_variance(spark, large_data_dir):
@@ -83,17 +91,22 @@ def test_clusters_explain_most_of_the_variance(spark, large_data_dir):
     profiles, clusters = table[:, 1:5], table[:, 5]
     assert set(clusters) == {0, 1, 2, 3}
     groups = [profiles[clusters == cluster] for cluster in range(4)]
-    assert sum(len(group) * group.var(axis=0).sum() for group in groups) < 0.3 * len(profiles) * profiles.var(axis=0).sum()
+    within_clusters = sum(len(group) * group.var(axis=0).sum() for group in groups)
+    assert within_clusters < 0.3 * len(profiles) * profiles.var(axis=0).sum()
     assert [group.mean() for group in groups] == sorted(group.mean() for group in groups)
 
 
 def test_fewer_profiles_than_clusters(spark):
-    readings = frame(spark, "traffic_data", [reading(1), reading(2, road_id=2), reading(3, road_id=3, current_speed=999)])
+    readings = frame(
+        spark, "traffic_data", [reading(1), reading(2, road_id=2), reading(3, road_id=3, current_speed=999)]
+    )
     assert rows_of(cluster_profiles(road_profiles(readings)), "night", "cluster_id") == [(0.6, 0), (0.6, 0), (1.0, 1)]
 
 
 @pytest.mark.parametrize("query", [congestion_class_model, speed_forecast_model, road_profile_clusters])
 def test_the_layout_of_the_input_does_not_change_a_model(spark, data_dir, reshuffled, query):
     expected = rows_of(query(spark, data_dir))
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         assert rows_of(query(spark, reshuffled)) == expected

@@ -31,7 +31,8 @@ def test_every_chosen_link_gets_its_first_title_and_newest_text(spark):
         article(link, "old"),
         response("ranking", f"See {link}\tor {link}. Not HTTP://X or http:// but\n{link}", subject="ring"),
     ]
-    assert rows_of(chosen_articles(frame(spark, "provider_responses", calls)), "link_no", "link", "title", "article_text") == [
+    articles = chosen_articles(frame(spark, "provider_responses", calls))
+    assert rows_of(articles, "link_no", "link", "title", "article_text") == [
         (1, link, "First", "new"),
         (2, f"{link}.", None, NO_CONTENT),
         (3, link, "First", "new"),

@@ -26,21 +26,31 @@ from waypulse.streaming.ingest import ingest_traffic, live_answers
 def connection(spark, monkeypatch):
     """An HTTP connection whose calls end in the task, at providers that time out for one radius."""
     monkeypatch.setitem(spark.sparkContext.environment, "PROVIDER_KEY", "made-up-key")
-    bodies = {"route": route_body([(0.0, 0.0), (0.001, 0.0), (0.006, 0.0)]), "flow": flow_body(), "weather": weather_body()}
+    bodies = {
+        "route": route_body([(0.0, 0.0), (0.001, 0.0), (0.006, 0.0)]),
+        "flow": flow_body(),
+        "weather": weather_body(),
+    }
 
     def get(url, timeout_s):
         if "around:13.0" in unquote(url):
             raise TimeoutError
-        return 200 if url.endswith("key=made-up-key") else 403, json.dumps({**bodies.get(url.split("/")[3], {}), "echo": url})
+        return 200 if url.endswith("key=made-up-key") else 403, json.dumps(
+            {**bodies.get(url.split("/")[3], {}), "echo": url}
+        )
 
     kinds = ["map", *bodies]
-    endpoints = {kind: Endpoint(f"https://provider.example/{kind}/{{request}}?key={{key}}", "PROVIDER_KEY") for kind in kinds}
+    endpoints = {
+        kind: Endpoint(f"https://provider.example/{kind}/{{request}}?key={{key}}", "PROVIDER_KEY") for kind in kinds
+    }
     return HttpConnection(endpoints, calls_per_second=20, connections=2, get=get)
 
 
 def calls_in_order(*outcomes, start=at()):
     """Calls one second apart, from ``(kind, status)`` pairs."""
-    return [response(kind, "{}", status, fetched_at=start.replace(second=i)) for i, (kind, status) in enumerate(outcomes)]
+    return [
+        response(kind, "{}", status, fetched_at=start.replace(second=i)) for i, (kind, status) in enumerate(outcomes)
+    ]
 
 
 def test_jitter_is_small_even_and_repeatable(spark, data_dir):
@@ -55,12 +65,16 @@ def test_jitter_is_small_even_and_repeatable(spark, data_dir):
         quarters = [int((offset + 0.0005) // 0.00025) for offset in axis]
         assert set(quarters) == {0, 1, 2, 3}
         assert all(0.2 < quarters.count(quarter) / len(axis) < 0.3 for quarter in range(4))
-    assert rows_of(flow_request_jitter(spark, data_dir)) == rows_of(points) != rows_of(flow_request_jitter(spark, data_dir, 1))
+    assert rows_of(flow_request_jitter(spark, data_dir)) == rows_of(points) != rows_of(
+        flow_request_jitter(spark, data_dir, 1)
+    )
 
 
 def test_a_rerun_asks_only_for_unfinished_requests(spark, output):
     recorded = [weather(1), weather(1, attempt=2), response("weather", "<html>", poll_id=2), weather(2, attempt=2)]
-    provider = replay(frame(spark, "provider_responses", [{**call, "url": "https://w.example/?key=k1"} for call in recorded]))
+    provider = replay(
+        frame(spark, "provider_responses", [{**call, "url": "https://w.example/?key=k1"} for call in recorded])
+    )
     requests = frame(spark, "kind string, poll_id bigint", [("weather", poll_id) for poll_id in (1, 2, 3)])
     limited = Fetcher(spark, output, provider, quota=4)
     limited.fetch(requests)
@@ -107,7 +121,8 @@ def test_the_traffic_stream_can_ask_live_providers(spark, inputs, output, connec
     land(inputs, "roads", [road(1)])
     land(inputs, "topic_messages", [poll(7, 1)])
     store = Store(spark, output, base=inputs)
-    ingest_traffic(stream_table(spark, inputs, "topic_messages"), store, live_answers(store, connection)).awaitTermination()
+    polls = stream_table(spark, inputs, "topic_messages")
+    ingest_traffic(polls, store, live_answers(store, connection)).awaitTermination()
     assert rows_of(store.traffic.read(), "latitude", "current_speed") == [(0.0, 40), (0.006, 40)]
     assert values_of(store.weather.read(), "weather_conditions") == ["Sunny", "Sunny"]
 
@@ -127,7 +142,9 @@ def test_addresses_lose_only_their_own_keys(spark):
 def test_leaks_are_masked_leftmost_and_longest_by_pattern_and_by_join(spark, max_pattern_characters):
     keys = frame(spark, "key string", [("abc",), ("abcde",), ("cdx",), ("a.c|\\E é🔑",)])
     lines = ["abcde abc", "abcdx", "ABC a-c", "x\na.c|\\E é🔑!", "abcabc"]
-    scrubbed = scrub_leaks(frame(spark, "log_entries", [log_entry(line=line) for line in lines]), keys, max_pattern_characters)
+    scrubbed = scrub_leaks(
+        frame(spark, "log_entries", [log_entry(line=line) for line in lines]), keys, max_pattern_characters
+    )
     assert [row[1:] for row in rows_of(scrubbed, "entry_id", "leaks", "masked_line")] == [
         (2, "**** ****"),
         (1, "****dx"),

@@ -1,8 +1,11 @@
 """Every named query against the same result stated in SQL."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_rows, duckdb_rows, land
+from tests.rough_data import write_rough_copy
+from tests.support import assert_same_rows, duckdb_rows, executed_plans, land, settings
 from waypulse.plans.registry import named_queries
 from waypulse.plans.sql import has_sql, load_sql
 from waypulse.sources.schemas import TABLES
@@ -19,6 +22,25 @@ SQL_OF_FIXED_COLUMNS = {
 }
 SQL_OF_QUERY = {name: name for name in QUERIES if has_sql(name)} | SQL_OF_FIXED_COLUMNS
 
+# Operators that would not scale unless bounded. Automatic broadcasts are off where these are looked for.
+NEED_A_REASON = {
+    "ArrowEvalPython",
+    "BatchEvalPython",
+    "BroadcastExchange",
+    "BroadcastNestedLoopJoin",
+    "CartesianProduct",
+    "FlatMapCoGroupsInArrow",
+    "FlatMapGroupsInPandas",
+    "MapInPandas",
+}
+OPERATORS_WITH_A_REASON = {
+    "api_daily_status": {"BroadcastExchange"},
+    "api_status_stream": {"BroadcastExchange"},
+    "road_network_components": {"MapInPandas"},
+    "road_routes_from_map": {"FlatMapCoGroupsInArrow"},
+    "weather_route_recommendation": {"FlatMapCoGroupsInArrow"},
+}
+
 ROWS_WITHOUT_INPUT = {
     "table_health_check": 2,
     "store_bootstrap_job": 3,
@@ -35,6 +57,13 @@ def empty_data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def rough_data_dir(data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("rough"))
+    write_rough_copy(data_dir, folder)
+    return folder
+
+
 @pytest.mark.parametrize("name", SQL_OF_QUERY)
 def test_query_equals_its_sql(spark, data_dir, name):
     expected = duckdb_rows(data_dir, load_sql(SQL_OF_QUERY[name]))
@@ -42,6 +71,18 @@ def test_query_equals_its_sql(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_holds_up_on_corrupted_and_skewed_rows(spark, rough_data_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        result = QUERIES[name](spark, rough_data_dir).toArrow()
+    assert result.num_rows > 0
+    operators = set(re.findall(r"^\(\d+\) (\w+)", "\n".join(plans), re.MULTILINE))
+    assert "Scan" in operators
+    assert operators & NEED_A_REASON == OPERATORS_WITH_A_REASON.get(name, set())
+    if name in SQL_OF_QUERY:
+        assert_same_rows(result, duckdb_rows(rough_data_dir, load_sql(SQL_OF_QUERY[name])))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, empty_data_dir, name):
     assert len(QUERIES[name](spark, empty_data_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -44,7 +44,11 @@ def test_coordinates_are_valid_invalid_or_missing(spark):
     runs = frame(spark, "discovery_runs", [(i, at(), lat, lon, None) for i, (lat, lon, _) in enumerate(cases)])
     checked = rows_of(discovery.validate_coordinates(runs), "run_id", "status", "lat", "lon", "radius_m")
     assert [row[1] for row in checked] == [status for _, _, status in cases]
-    assert [row[2:] for row in checked[1:4]] == [(15.0, 0.5, 500.0), (28.60507059568563, 5.0, 500.0), (None, None, 500.0)]
+    assert [row[2:] for row in checked[1:4]] == [
+        (15.0, 0.5, 500.0),
+        (28.60507059568563, 5.0, 500.0),
+        (None, None, 500.0),
+    ]
 
 
 def test_a_way_needs_a_name_and_both_ends(spark):
@@ -172,7 +176,9 @@ def test_each_polling_cycle_is_published_once_and_can_be_consumed(spark, inputs,
 
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    records = frame(spark, schema, [("é".encode(), "t", partition, offset, at()) for partition in (0, 1) for offset in (0, 1)])
+    records = frame(
+        spark, schema, [("é".encode(), "t", partition, offset, at()) for partition in (0, 1) for offset in (0, 1)]
+    )
     messages = from_kafka_records(records)
     assert messages.dtypes == frame(spark, "topic_messages", []).dtypes
     assert len(set(values_of(messages, "message_id"))) == 4

@@ -27,7 +27,9 @@ def kept_indexes(spark, routes):
 def test_a_poll_names_its_road_by_a_json_integer(spark):
     payloads = [' {"retry": true, "road_id":1}\n', {"road_id": 2}, {"road_id": "1"}, {"road_id": 1.0}, {"ROAD_ID": 1}]
     payloads += [{"road_id": 2**63}, [{"road_id": 1}], '{"road_id": 1} again', None]
-    messages = frame(spark, "topic_messages", [message(i, POLL_TOPIC, payload) for i, payload in enumerate(payloads)] * 2)
+    messages = frame(
+        spark, "topic_messages", [message(i, POLL_TOPIC, payload) for i, payload in enumerate(payloads)] * 2
+    )
     polls = lookup_roads(decode_polls(messages), frame(spark, "roads", [road(1)]))
     assert [row[1] for row in rows_of(polls, "poll_id", "status")] == ["ok", "unknown_road", *["unreadable"] * 7]
 
@@ -81,7 +83,18 @@ def test_thinning_equals_a_scan_and_is_idempotent(spark, routes):
 
 
 def test_congestion_classes_change_at_their_thresholds(spark):
-    speeds = [(100, 100), (99, 100), (50, 100), (49, 100), (30, 100), (29, 100), (0, 0), (None, 50), ("9", 50), (9.0, 50)]
+    speeds = [
+        (100, 100),
+        (99, 100),
+        (50, 100),
+        (49, 100),
+        (30, 100),
+        (29, 100),
+        (0, 0),
+        (None, 50),
+        ("9", 50),
+        (9.0, 50),
+    ]
     answers = frame(spark, "provider_responses", [flow(1, i, *pair) for i, pair in enumerate(speeds)])
     classes = [row[1] for row in rows_of(read_flow(first_flow_answers(answers)), "point_idx", "traffic_condition")]
     assert classes == ["Free Flow", "Moderate", "Moderate", "Heavy", "Heavy", "Severe", "Free Flow", None, None, None]
@@ -91,7 +104,9 @@ def test_the_earliest_flow_answer_counts_even_if_it_failed(spark):
     answers = [
         flow(1, fetched_at=at(seconds=1)),
         flow(1, status=None),
-        response("flow", flow_body(currentTravelTime="9", freeFlowTravelTime=8, roadClosure="true"), poll_id=2, point_idx=0),
+        response(
+            "flow", flow_body(currentTravelTime="9", freeFlowTravelTime=8, roadClosure="true"), poll_id=2, point_idx=0
+        ),
         response("flow", flow_body(None, roadClosure=True), poll_id=3, point_idx=0),
         flow(None),
     ]
@@ -118,7 +133,11 @@ def test_weather_comes_from_the_first_good_of_three_attempts(spark):
 def test_sampling_keeps_good_points_and_accounts_for_all_others(spark, inputs, output):
     land(inputs, "roads", [road(1), road(2)])
     land(inputs, "topic_messages", [poll(1, 1), poll(2, 1), poll(3, 2), poll(4, 9), message(5, POLL_TOPIC, "ping")] * 2)
-    land(inputs, "provider_responses", [route(1, (-0.0000505, 0.0001, 0.01)), flow(1), flow(1, 1), flow(1, 2, status=429)])
+    land(
+        inputs,
+        "provider_responses",
+        [route(1, (-0.0000505, 0.0001, 0.01)), flow(1), flow(1, 1), flow(1, 2, status=429)],
+    )
     for _ in range(2):
         samples = sample_traffic(spark, inputs, output).read()
     assert rows_of(samples, "poll_id", "latitude", "mapurl", "weather_conditions", "recorded_at") == [

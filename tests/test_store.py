@@ -23,9 +23,28 @@ from waypulse.sources.schemas import STORED_TABLES, TABLES
 from waypulse.sources.store import Quarantine, Store
 from waypulse.sources.tables import KeyedTable, Table
 from waypulse.streaming.runner import start_stream
-from waypulse.workspace import scratch_folder, shared_folder, unique_name
-
-AWKWARD_TEXTS = ['a,"b"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", " outer\t", "#hash", "é🚗", "null", '""', " "]
+from waypulse.workspace import (
+    materialize,
+    run_together,
+    scratch_folder,
+    shared_folder,
+    short_lived_intermediates,
+    unique_name,
+)
+
+AWKWARD_TEXTS = [
+    'a,"b"',
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "cr\r\nlf\r",
+    " outer\t",
+    "#hash",
+    "é🚗",
+    "null",
+    '""',
+    " ",
+]
 
 
 def data_files(folder):
@@ -37,7 +56,9 @@ def test_a_named_load_is_written_once_and_a_failed_one_leaves_nothing(spark, out
     table.append(spark.range(2), "first")
     table.append(spark.range(5), "first")
     with pytest.raises(PySparkException):
-        table.append(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        table.append(
+            spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+        )
     table.append_missing(spark.range(3), ["id"])
     table.append(spark.range(0))
     assert values_of(table.read(), "id") == [0, 1, 2]
@@ -87,8 +108,9 @@ def test_jobs_and_the_console_share_a_bootstrapped_store(spark, inputs, output):
     bootstrap_store(spark, output, inputs, schema)
     store = Store(spark, output)
     store.roads.append(frame(spark, "roads", [road(0, "New")]), number_by=["road_name"])
-    assert values_of(store.roads.read(), "road_id") == [70, 71]
-    assert values_of(run_sql(spark, "SELECT road_id FROM roads", schema), "road_id") == [70, 71]
+    [filled, (new_id, new_name)] = rows_of(store.roads.read(), "road_id", "road_name")
+    assert filled == (70, "Road 70") and new_name == "New" and new_id > 70
+    assert_same_rows(run_sql(spark, "SELECT * FROM roads", schema), store.roads.read())
 
 
 def test_scratch_space_is_shared_and_never_local_on_a_cluster(spark):
@@ -98,8 +120,18 @@ def test_scratch_space_is_shared_and_never_local_on_a_cluster(spark):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_micro_batch_leaves_no_intermediate_tables(spark):
+    with short_lived_intermediates(spark):
+        [rows] = run_together(spark, lambda: materialize(spark.range(3)))
+        assert rows.count() == 3
+    assert not any(folders.exists(spark, path) for path in rows.inputFiles())
+
+
 def test_csv_export_loses_nothing_but_the_difference_between_null_and_empty(spark, output):
-    rows = [reading(i, at(microseconds=i), road_name=name, latitude=0.1 + 0.2) for i, name in enumerate([*AWKWARD_TEXTS, "", None])]
+    rows = [
+        reading(i, at(microseconds=i), road_name=name, latitude=0.1 + 0.2)
+        for i, name in enumerate([*AWKWARD_TEXTS, "", None])
+    ]
     traffic = frame(spark, "traffic_data", rows)
     exports.export_csv(traffic, output)
     assert_same_rows(exports.read_csv(spark, output, TABLES["traffic_data"]), traffic.replace("", None))
@@ -114,10 +146,14 @@ def test_csv_export_loses_nothing_but_the_difference_between_null_and_empty(spar
 
 
 def test_json_export_keeps_null_fields(spark, output):
-    rows = [(str(i), 1e-7, None, text, None, None, at(microseconds=1)) for i, text in enumerate([*AWKWARD_TEXTS, "", None])]
+    rows = [
+        (str(i), 1e-7, None, text, None, None, at(microseconds=1)) for i, text in enumerate([*AWKWARD_TEXTS, "", None])
+    ]
     weather = frame(spark, "weather_data", rows)
     exports.export_json(weather, output)
-    assert_same_rows(exports.read_json(spark, output, TABLES["weather_data"]), weather.withColumn("field_count", F.lit(7)))
+    assert_same_rows(
+        exports.read_json(spark, output, TABLES["weather_data"]), weather.withColumn("field_count", F.lit(7))
+    )
     records = [json.loads(line) for path in data_files(output) for line in path.read_bytes().splitlines()]
     assert [list(record) for record in records] == [weather.columns] * len(rows)
 
@@ -156,7 +192,11 @@ def test_console_keeps_effects_and_reports_faults(spark, inputs, output):
     schema = unique_name("roads_traffic")
     bootstrap_store(spark, output, schema=schema)
     run_sql(spark, "\n insert INTO traffic_data (traffic_id) VALUES (:id) ", schema, {"id": 5})
-    for faulty in ["SELEC 1", "SELECT * FROM missing", "INSERT INTO traffic_data (traffic_id) SELECT 1 / id FROM range(3)"]:
+    for faulty in [
+        "SELEC 1",
+        "SELECT * FROM missing",
+        "INSERT INTO traffic_data (traffic_id) SELECT 1 / id FROM range(3)",
+    ]:
         with pytest.raises(SqlError):
             run_sql(spark, faulty, schema)
     land(inputs, "traffic_data", [reading(1)])
@@ -182,7 +222,11 @@ def test_an_attached_data_folder_cannot_be_changed(spark, inputs, output):
 def test_retiring_roads_orphans_nothing_even_when_stopped(spark, inputs, output, stop_at):
     land(inputs, "roads", [road(1), road(2)])
     land(inputs, "weather_data", [{"weather_id": "w", "recorded_at": at()}])
-    land(inputs, "traffic_data", [reading(i, road_id=road_id, weather_id="w") for i, road_id in enumerate([1, 2, 9, None])])
+    land(
+        inputs,
+        "traffic_data",
+        [reading(i, road_id=road_id, weather_id="w") for i, road_id in enumerate([1, 2, 9, None])],
+    )
     before = data_files(inputs)
     source, target = Store(spark, f"{output}/old", base=inputs), Store(spark, f"{output}/new")
     retired = frame(spark, "road_id bigint", [(1,), (9,)])
@@ -196,7 +240,9 @@ def test_retiring_roads_orphans_nothing_even_when_stopped(spark, inputs, output,
 
 
 def test_archive_takes_late_rows_and_heals_after_a_stop(spark, output, monkeypatch):
-    weather = frame(spark, "weather_data", [{"weather_id": "w", "recorded_at": at()}, {"weather_id": "2", "recorded_at": at()}])
+    weather = frame(
+        spark, "weather_data", [{"weather_id": "w", "recorded_at": at()}, {"weather_id": "2", "recorded_at": at()}]
+    )
     rows = [reading(1, at(), weather_id="w"), reading(2, at(days=1)), reading(3, at(days=1)), reading(4, at(days=2))]
     archive_readings(frame(spark, "traffic_data", rows[:2]), weather, output)
     untouched = data_files(f"{output}/day=2025-04-13")
@@ -220,7 +266,11 @@ def test_database_sync_skips_existing_keys_and_refuses_broken_rows(spark, inputs
     database = trial_database(spark)
     database.append("roads", frame(spark, "roads", [road(1, "Theirs"), road(5, "Taken")]))
     land(inputs, "roads", [road(1), road(2), road(3, "Taken"), road(4, "x" * 256)])
-    land(inputs, "weather_data", [("w", 1.0, 2.0, "Fog", None, 3.0, at(microseconds=1)), ("v", None, None, None, None, None, at())])
+    land(
+        inputs,
+        "weather_data",
+        [("w", 1.0, 2.0, "Fog", None, 3.0, at(microseconds=1)), ("v", None, None, None, None, None, at())],
+    )
     fine = [reading(1, weather_id="w", road_closure=True), reading(2, road_id=5, road_closure=False)]
     land(inputs, "traffic_data", [*fine, reading(3), reading(4, road_id=3), reading(5, road_id=2, weather_id="gone")])
     sync_database(database, inputs, output)
@@ -247,7 +297,10 @@ def test_the_database_comes_from_the_session_settings(spark):
     with pytest.raises(ValueError, match="spark.waypulse.jdbc.url"):
         configured_database(spark)
     # A made-up address and password.
-    described = {"spark.waypulse.jdbc.url": "jdbc:postgresql://db.example/roads", "spark.waypulse.jdbc.password": "made-up"}
+    described = {
+        "spark.waypulse.jdbc.url": "jdbc:postgresql://db.example/roads",
+        "spark.waypulse.jdbc.password": "made-up",
+    }
     with settings(spark, described):
         database = configured_database(spark)
     assert database.options == {"password": "made-up"} and "made-up" not in repr(database)

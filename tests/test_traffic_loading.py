@@ -23,7 +23,9 @@ def contested(spark, inputs):
     land(inputs, "traffic_data", [reading(900, at(minutes=1), current_speed=7)])
     land(inputs, "weather_data", [(key, 0.0, 0.0, f"Stored {key}", None, None, at(minutes=2)) for key in "ba"])
     sent = [(1, 0), (1, 0), (1, 1), (1, 2), (2, 0), (1, 3)]
-    land(inputs, "topic_messages", [poll(i, road_id, at(minutes=minute)) for i, (road_id, minute) in enumerate(sent, 1)])
+    land(
+        inputs, "topic_messages", [poll(i, road_id, at(minutes=minute)) for i, (road_id, minute) in enumerate(sent, 1)]
+    )
     flows = [flow(poll_id, speed=10 * poll_id) for poll_id in range(1, 7)]
     reports = [weather(1, "First"), weather(2, "Second"), weather(3), weather(4), weather(5, "x" * 51)]
     land(inputs, "provider_responses", [route(1), route(2), *flows, *reports])
@@ -49,14 +51,23 @@ def assert_contested_polls_are_loaded(store):
 
 
 def consume(spark, messages_dir, store, answers_dir):
-    ingest_traffic(stream_table(spark, messages_dir, "topic_messages"), store, recorded_answers(answers_dir)).awaitTermination()
+    polls = stream_table(spark, messages_dir, "topic_messages")
+    ingest_traffic(polls, store, recorded_answers(answers_dir)).awaitTermination()
 
 
 def test_backfilling_twice_equals_backfilling_once(spark, contested, output):
     store = Store(spark, output, base=contested)
     idle_road = (3, 0, 0, 0, 0, None)
-    assert rows_of(backfill_traffic(store, contested)) == [(1, 5, 3, 2, 4, at(minutes=3)), (2, 1, 1, 0, 1, at()), idle_road]
-    assert rows_of(backfill_traffic(store, contested)) == [(1, 5, 0, 5, 4, at(minutes=3)), (2, 1, 0, 1, 1, at()), idle_road]
+    assert rows_of(backfill_traffic(store, contested)) == [
+        (1, 5, 3, 2, 4, at(minutes=3)),
+        (2, 1, 1, 0, 1, at()),
+        idle_road,
+    ]
+    assert rows_of(backfill_traffic(store, contested)) == [
+        (1, 5, 0, 5, 4, at(minutes=3)),
+        (2, 1, 0, 1, 1, at()),
+        idle_road,
+    ]
     assert_contested_polls_are_loaded(store)
 
 

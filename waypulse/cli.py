@@ -6,25 +6,20 @@ import logging
 import re
 import sys
 from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from waypulse.commands import COMMANDS
+from waypulse.functions.time import parse_time
 from waypulse.jobs.catalog import SqlError
-from waypulse.plans.registry import named_queries
+from waypulse.plans.registry import named_queries, plain_parameters
 from waypulse.session import build_session
 from waypulse.sources.schemas import TABLES
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
-def parse_time(text: str) -> datetime:
-    """An ISO 8601 time; UTC unless it has an offset."""
-    moment = datetime.fromisoformat(text)
-    return moment.replace(tzinfo=moment.tzinfo or timezone.utc)
-
-
 def parse_bound(text: str) -> datetime | timedelta:
     """A time, or how long ago it was: ``90s``, ``15m``, ``6h`` or ``7d``."""
     ago = re.fullmatch(r"(\d+)([smhd])", text)
@@ -58,6 +53,7 @@ _OPTIONS = {
     "created_before": {"type": parse_time, "help": "retire the roads created before this time"},
     "road_ids": {"type": int, "nargs": "+", "help": "retire these roads"},
     "limit": {"type": int, "help": "at most this many rows, roads or messages"},
+    "parameters": {"type": parse_pair, "nargs": "+", "metavar": "NAME=VALUE", "help": "the query's own parameters"},
     "labels": {"type": parse_pair, "nargs": "+", "metavar": "NAME=VALUE"},
     "label_patterns": {"type": parse_pair, "nargs": "+", "metavar": "NAME=PATTERN"},
     "contains": {"nargs": "+", "help": "texts that the line must contain"},
@@ -94,7 +90,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     command = options.pop("command")
     if command is None:
         for name, query in sorted(named_queries().items()):
-            print(f"{name:32}{query.__doc__}")
+            print(f"{name:32}{query.__doc__}", *(f"[{parameter}]" for parameter in plain_parameters(query)))
         return 0
     logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
     logging.getLogger("waypulse").setLevel(logging.INFO)

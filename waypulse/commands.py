@@ -1,6 +1,5 @@
 """What the command line can do: thin wrappers that open the given locations and call a job or a stream."""
 
-import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
@@ -17,7 +16,7 @@ from waypulse.operators.messages import POLL_TOPIC, ROAD_TOPIC
 from waypulse.operators.series import Steps
 from waypulse.operators.task_logs import search_lines
 from waypulse.plans.defaults import DASHBOARD_RANGE
-from waypulse.plans.registry import named_queries
+from waypulse.plans.registry import named_queries, parse_parameters
 from waypulse.sources import exports, log_files, topics
 from waypulse.sources.database import configured_database
 from waypulse.sources.datasets import read_table, stream_table
@@ -44,13 +43,11 @@ def query(
     data: str,
     output: str | None = None,
     file_format: str = "parquet",
-    as_of: datetime | None = None,
+    parameters: Sequence[tuple[str, str]] = (),
 ) -> None:
     """Run a named query, and write its result or show the first rows."""
     run = named_queries()[name]
-    if as_of and "as_of" not in inspect.signature(run).parameters:
-        raise ValueError(f"{name} does not depend on the time")
-    _deliver(run(spark, data, as_of=as_of) if as_of else run(spark, data), output, file_format)
+    _deliver(run(spark, data, **parse_parameters(run, dict(parameters))), output, file_format)
 
 
 @command
@@ -310,9 +307,12 @@ def ingest_task_logs(
     spark: SparkSession, output: str, data: str | None = None, log_folder: str | None = None, every: str | None = None
 ) -> None:
     """Stream the scheduler's log files, from a table or a folder tree, into a log store."""
-    if not (data or log_folder):
+    if log_folder:
+        files = log_files.stream_log_folder(spark, log_folder)
+    elif data:
+        files = stream_table(spark, data, "task_log_files")
+    else:
         raise ValueError("give --data or --log-folder")
-    files = log_files.stream_log_folder(spark, log_folder) if log_folder else stream_table(spark, data, "task_log_files")
     log_streams.ingest_task_logs(files, output, every).awaitTermination()
 
 
@@ -337,7 +337,9 @@ def _deliver(rows: DataFrame, output: str | None, file_format: str = "parquet")
         rows.write.parquet(output)
 
 
-def _messages(spark: SparkSession, data: str | None, kafka: str | None, topic: str, from_latest: bool = False) -> DataFrame:
+def _messages(
+    spark: SparkSession, data: str | None, kafka: str | None, topic: str, from_latest: bool = False
+) -> DataFrame:
     if kafka:
         return topics.stream_kafka(spark, kafka, topic, "latest" if from_latest else "earliest")
     if not data:

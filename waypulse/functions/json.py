@@ -6,7 +6,7 @@ whole array to one bad element. These helpers rely on ``VARIANT``, which keeps e
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _END_MARK = "end_of_document_5f1c9e07"
 _STANDARD_JSON_ONLY = (
@@ -42,6 +42,7 @@ def with_record(rows: DataFrame, name: str, document: str, schema: str) -> DataF
     """Add the column ``name``: the variant ``document`` as a struct, or null unless it is a JSON object.
 
     A field is null unless its JSON type is the one that ``schema`` declares: ``"7"`` and ``7.0`` are no int.
+    Only the values of a map are converted from any type.
     """
     declared = StructType.fromDDL(schema)
     fields = rows.withColumn(name, once(f"try_cast({document} AS {_with_variant_leaves(declared)})"))
@@ -49,9 +50,9 @@ def with_record(rows: DataFrame, name: str, document: str, schema: str) -> DataF
 
 
 def with_numeric_record(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
-    """:func:`with_json` and :func:`with_record` in one, twice as fast, for a schema without strings.
+    """:func:`with_json` and :func:`with_record` in one, twice as fast, where only numbers and booleans need be strict.
 
-    ``from_json`` is strict about numbers and booleans, so only the texts it finds fault with are parsed again.
+    ``from_json`` is strict about those, so only the texts it finds fault with are parsed again.
     """
     framed = f"""concat('{{"documents":[', {text}, '],"{_END_MARK}":true}}')"""
     frame = f"documents array<struct<{schema}>>, {_END_MARK} boolean, misfit string"
@@ -83,18 +84,23 @@ def to_json_with_nulls(value: Column) -> Column:
 
 def _with_variant_leaves(declared: DataType) -> str:
     if isinstance(declared, StructType):
-        return f"struct<{', '.join(f'`{field.name}`: {_with_variant_leaves(field.dataType)}' for field in declared)}>"
+        fields = ", ".join(f"{field.name}: {_with_variant_leaves(field.dataType)}" for field in declared)
+        return f"struct<{fields}>"
     if isinstance(declared, ArrayType):
         return f"array<{_with_variant_leaves(declared.elementType)}>"
-    return "variant"
+    return declared.simpleString() if isinstance(declared, MapType) else "variant"
 
 
 def _checked(value: str, declared: DataType) -> str:
     """SQL that casts each variant leaf of ``value`` to its declared type, if it has that type."""
     if isinstance(declared, StructType):
-        fields = (f"'{field.name}', {_checked(f'{value}.`{field.name}`', field.dataType)}" for field in declared)
-        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+        checked = {field.name: _checked(f"{value}.{field.name}", field.dataType) for field in declared}
+        fields = ", ".join(f"{sql} AS {name}" for name, sql in checked.items())
+        return f"if({value} IS NULL, NULL, struct({fields}))"
     if isinstance(declared, ArrayType):
         return f"transform({value}, element -> {_checked('element', declared.elementType)})"
+    if isinstance(declared, MapType):
+        return value
     target = declared.simpleString()
-    return f"if(left(schema_of_variant({value}), 3) IN ({_ACCEPTED_TYPES[target]}), try_cast({value} AS {target}), NULL)"
+    has_type = f"left(schema_of_variant({value}), 3) IN ({_ACCEPTED_TYPES[target]})"
+    return f"if({has_type}, try_cast({value} AS {target}), NULL)"

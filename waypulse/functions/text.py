@@ -42,5 +42,6 @@ def split_lines(text: Column | str, other_line_ends: Sequence[str] = ("\r\n",))
     unified = text
     for line_end in other_line_ends:
         unified = F.replace(unified, F.lit(line_end), F.lit("\n"))
-    without_last_end = F.when(F.endswith(unified, F.lit("\n")), F.left(unified, F.length(unified) - 1)).otherwise(unified)
+    is_ended = F.endswith(unified, F.lit("\n"))
+    without_last_end = F.when(is_ended, F.left(unified, F.length(unified) - 1)).otherwise(unified)
     return F.when(F.octet_length(text) > 0, F.split(without_last_end, "\n"))

@@ -25,7 +25,9 @@ class SqlError(Exception):
     """A text given to the console could not be run."""
 
 
-def bootstrap_store(spark: SparkSession, location: str, data_dir: str | None = None, schema: str = STORE_SCHEMA) -> None:
+def bootstrap_store(
+    spark: SparkSession, location: str, data_dir: str | None = None, schema: str = STORE_SCHEMA
+) -> None:
     """Create the schema and its three tables at ``location`` where absent, filling new ones from ``data_dir``.
 
     A table enters the catalog only once its rows are in place, so a stop never leaves a half-filled
@@ -56,7 +58,8 @@ def attach_store(spark: SparkSession, location: str, data_dir: str, schema: str
         path = folders.qualified(spark, table_path(data_dir, name))
         if folders.exists(spark, path):
             columns = ", ".join(StructType.fromDDL(TABLES[name]).fieldNames())
-            spark.sql(f"CREATE VIEW IF NOT EXISTS {_quoted(schema, name)} AS SELECT {columns} FROM {_quoted('parquet', path)}")
+            files = _quoted("parquet", path)
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {_quoted(schema, name)} AS SELECT {columns} FROM {files}")
 
 
 def list_tables(spark: SparkSession, pattern: str = "*") -> list[tuple[str, str]]:
@@ -102,7 +105,9 @@ def _current_schema(spark: SparkSession, schema: str) -> Iterator[None]:
 
 
 def _create_schema(spark: SparkSession, schema: str, location: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :path", {"path": folders.qualified(spark, location)})
+    spark.sql(
+        f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :path", {"path": folders.qualified(spark, location)}
+    )
 
 
 def _column_definitions(table: str) -> str:

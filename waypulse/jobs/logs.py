@@ -22,7 +22,8 @@ def ship_logs(spark: SparkSession, data_dir: str, output: str) -> Table:
     """Add push payloads for the records not yet shipped to the ``log_payloads`` table of ``output``."""
     payloads = Table(spark, table_path(output, "log_payloads"), f"{TABLES['log_payloads']}, record_ids array<bigint>")
     shipped = payloads.read().select(F.explode("record_ids").alias("record_id"))
-    payloads.append(encode_push_payloads(read_table(spark, data_dir, "log_records").join(shipped, "record_id", "left_anti")))
+    unshipped = read_table(spark, data_dir, "log_records").join(shipped, "record_id", "left_anti")
+    payloads.append(encode_push_payloads(unshipped))
     return payloads
 
 

@@ -66,7 +66,9 @@ def load_roads(
     return items
 
 
-def publish_polls(spark: SparkSession, data_dir: str, output: str, sent_at: datetime, limit: int | None = None) -> Outbox:
+def publish_polls(
+    spark: SparkSession, data_dir: str, output: str, sent_at: datetime, limit: int | None = None
+) -> Outbox:
     """Publish the polling cycle of ``sent_at``: one poll per stored road, or for the first ``limit``."""
     outbox = Outbox(spark, output)
     outbox.publish(encode_polls(roads_to_poll(read_table(spark, data_dir, "roads"), limit), sent_at))

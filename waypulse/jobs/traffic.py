@@ -12,20 +12,20 @@ from waypulse.sources.datasets import read_tables, table_path
 from waypulse.sources.schemas import TRAFFIC_KEY, WEATHER_KEY, WEATHER_VALUES
 from waypulse.sources.store import Quarantine, Store
 from waypulse.sources.tables import Span, Table, time_span
-from waypulse.workspace import cached, materialize, run_together
+from waypulse.workspace import materialize, run_together
 
 
 def sample_traffic(spark: SparkSession, data_dir: str, output: str) -> Table:
     """Write the samples of all polls to ``traffic_samples``, and quarantine the polls and points that failed."""
     messages, roads, responses = read_tables(spark, data_dir, "topic_messages", "roads", "provider_responses")
-    with cached(sample_polls(decode_polls(messages), roads, responses)) as attempted:
-        samples = accepted_samples(attempted)
-        table = Table(spark, table_path(output, "traffic_samples"), samples.schema.toNullable().toDDL())
-        run_together(
-            spark,
-            lambda: table.append_missing(samples, POINT),
-            lambda: Quarantine(spark, output).add(refused_samples(attempted)),
-        )
+    attempted = materialize(sample_polls(decode_polls(messages), roads, responses))
+    samples = accepted_samples(attempted)
+    table = Table(spark, table_path(output, "traffic_samples"), samples.schema.toNullable().toDDL())
+    run_together(
+        spark,
+        lambda: table.append_missing(samples, POINT),
+        lambda: Quarantine(spark, output).add(refused_samples(attempted)),
+    )
     return table
 
 
@@ -59,21 +59,24 @@ def load_polls(store: Store, polls: DataFrame, responses: DataFrame, load: str |
         return skipped
 
     weather, skipped = run_together(store.spark, lambda: _insert_weather(store, samples, span, load), set_aside)
-    store.traffic.append(attach_weather_id(samples.join(skipped, POINT, "left_anti"), weather), load, number_by=TRAFFIC_KEY)
-
-    counted = samples.selectExpr("road_id", "1 AS sampled", "0 AS skipped").union(skipped.selectExpr("road_id", "0", "1"))
-    return counted.groupBy("road_id").agg(F.sum("sampled").alias("sampled"), F.sum("skipped").alias("skipped"))
+    new_traffic = attach_weather_id(samples.join(skipped, POINT, "left_anti"), weather)
+    store.traffic.append(new_traffic, load, number_by=TRAFFIC_KEY)
+    return _count_per_road(samples, "sampled").join(_count_per_road(skipped, "skipped"), "road_id", "left")
 
 
 def backfill_traffic(store: Store, data_dir: str) -> DataFrame:
     """Load all polls of a data folder in one batch, and report per stored road what became of their samples."""
     messages, responses = read_tables(store.spark, data_dir, "topic_messages", "provider_responses")
     this_load = load_polls(store, decode_polls(messages), responses)
-    stored = store.traffic.read().groupBy("road_id").agg(
-        F.count("*").alias("total_rows"), F.max("recorded_at").alias("latest_at")
-    )
-    report = store.roads.read().join(this_load, "road_id", "left").join(stored, "road_id", "left")
-    return report.selectExpr("road_id", "sampled", "sampled - skipped AS inserted", "skipped", "total_rows", "latest_at").fillna(0)
+    per_road = store.traffic.read().groupBy("road_id")
+    stored = per_road.agg(F.count("*").alias("total_rows"), F.max("recorded_at").alias("latest_at"))
+    report = store.roads.read().join(this_load, "road_id", "left").join(stored, "road_id", "left").fillna(0)
+    inserted = (F.col("sampled") - F.col("skipped")).alias("inserted")
+    return report.select("road_id", "sampled", inserted, "skipped", "total_rows", "latest_at")
+
+
+def _count_per_road(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("road_id").agg(F.count("*").alias(name))
 
 
 def _insert_weather(store: Store, samples: DataFrame, span: Span, load: str | None) -> DataFrame:

@@ -71,7 +71,8 @@ def archive_readings(traffic: DataFrame, weather: DataFrame, archive: str) -> No
     spark = traffic.sparkSession
     first, last = time_span(traffic, "recorded_at")
     archived = read_archive(spark, archive).where(F.col("day").between(first.date(), last.date()))
-    fresh = with_weather(traffic.join(archived, "traffic_id", "left_anti"), weather).withColumn("day", utc_day("recorded_at"))
+    missing = traffic.join(archived, "traffic_id", "left_anti")
+    fresh = with_weather(missing, weather).withColumn("day", utc_day("recorded_at"))
     load = f"load={uuid.uuid4().hex}"
     with folders.staging(spark, archive) as staged:
         fresh.hint("rebalance", "day").write.partitionBy("day").parquet(staged)

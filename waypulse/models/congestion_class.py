@@ -7,7 +7,7 @@ more than an MLlib model, held in one process, should carry.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.models.features import with_circumstances
@@ -16,6 +16,7 @@ from waypulse.sources import folders
 from waypulse.workspace import materialize, run_together
 
 _FACTORS = {"time": ["hour", "is_weekend"], "weather": ["weather"], "road": ["road_id", "period"]}
+_FACTOR_COLUMNS = [name for columns in _FACTORS.values() for name in columns]
 # A level is treated as if it also had this many readings that are spread like all readings.
 _SMOOTHING = 40
 
@@ -23,36 +24,35 @@ _SMOOTHING = 40
 def labelled_readings(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """The readings of a known class, as ``actual``, with only the columns that the model may use."""
     readings = with_circumstances(traffic.where(F.col("traffic_condition").isin(CONGESTION_CLASSES)), weather)
-    factors = [name for columns in _FACTORS.values() for name in columns]
-    return readings.select("traffic_id", "recorded_at", *factors, F.col("traffic_condition").alias("actual"))
+    return readings.select("traffic_id", "recorded_at", *_FACTOR_COLUMNS, F.col("traffic_condition").alias("actual"))
 
 
 def train(readings: DataFrame, path: str) -> None:
     """Save, for each level of each factor, how much likelier than usual it makes each class."""
-    per_class = F.array(*(F.count_if(F.col("actual") == name) for name in CONGESTION_CLASSES)).alias("counts")
-    factor = F.coalesce(*(F.when(F.grouping(columns[0]) == 0, name) for name, columns in _FACTORS.items()))
-    all_columns = [name for columns in _FACTORS.values() for name in columns]
-    counts = materialize(readings.groupingSets([*_FACTORS.values(), []], *all_columns).agg(per_class, factor.alias("factor")))
-
+    spark = readings.sparkSession
+    counts = materialize(_class_counts(readings))
     overall = counts.where(F.isnull("factor")).first()
-    totals = [count + 1 for count in overall.counts] if overall else [1] * len(CONGESTION_CLASSES)
-    evidence = F.array(*(F.log1p(F.col("counts")[i] / (_SMOOTHING * total / sum(totals))) for i, total in enumerate(totals)))
+    evidence = _evidence(overall.counts if overall else [0] * len(CONGESTION_CLASSES))
 
-    def save(folder: str, name: str) -> None:
+    def save_factor(folder: str, name: str) -> None:
         levels = counts.where(F.col("factor") == name).select(*_FACTORS[name], evidence.alias(f"{name}_evidence"))
         levels.write.parquet(f"{folder}/{name}")
 
-    spark = readings.sparkSession
-    folders.publish(spark, path, lambda folder: run_together(spark, *(partial(save, folder, name) for name in _FACTORS)))
+    def save(folder: str) -> None:
+        run_together(spark, *(partial(save_factor, folder, name) for name in _FACTORS))
+
+    folders.publish(spark, path, save)
 
 
 def score(readings: DataFrame, path: str) -> DataFrame:
     """``(traffic_id, actual, predicted)`` by the saved model. A level it has not seen gives no evidence."""
+
+    def class_score(index: int) -> Column:
+        return F.expr(" + ".join(f"coalesce({name}_evidence[{index}], 0)" for name in _FACTORS))
+
     for name, columns in _FACTORS.items():
         readings = readings.join(readings.sparkSession.read.parquet(f"{path}/{name}"), columns, "left")
-    scores = F.array(
-        *(F.expr(" + ".join(f"coalesce({name}_evidence[{i}], 0)" for name in _FACTORS)) for i in range(len(CONGESTION_CLASSES)))
-    )
+    scores = F.array(*map(class_score, range(len(CONGESTION_CLASSES))))
     predicted = F.element_at(F.lit(CONGESTION_CLASSES), F.array_position(scores, F.array_max(scores)).cast("int"))
     return readings.select("traffic_id", "actual", predicted.alias("predicted"))
 
@@ -60,8 +60,24 @@ def score(readings: DataFrame, path: str) -> DataFrame:
 def evaluate(scored: DataFrame) -> DataFrame:
     """The mean share of each class that was predicted right, beside what a constant guess would reach."""
     recall = F.avg((F.col("predicted") == F.col("actual")).cast("int")).alias("recall")
-    return scored.groupBy("actual").agg(recall, F.count("*").alias("rows")).agg(
+    per_class = scored.groupBy("actual").agg(recall, F.count("*").alias("rows"))
+    return per_class.agg(
         F.sum("rows").alias("scored_rows"),
         F.avg("recall").alias("balanced_accuracy"),
         F.try_divide(F.lit(1), F.count("*")).alias("baseline_accuracy"),
     )
+
+
+def _class_counts(readings: DataFrame) -> DataFrame:
+    """In one pass, the ``counts`` per class for every level of every ``factor``, and overall where that is null."""
+    counts = F.array(*(F.count_if(F.col("actual") == name) for name in CONGESTION_CLASSES))
+    factor = F.coalesce(*(F.when(F.grouping(columns[0]) == 0, name) for name, columns in _FACTORS.items()))
+    grouped = readings.groupingSets([*_FACTORS.values(), []], *_FACTOR_COLUMNS)
+    return grouped.agg(counts.alias("counts"), factor.alias("factor"))
+
+
+def _evidence(overall_counts: list[int]) -> Column:
+    """Per class, the log of its smoothed share at a level over its overall share, less a term common to all."""
+    total = sum(overall_counts) + len(overall_counts)
+    prior_counts = [_SMOOTHING * (count + 1) / total for count in overall_counts]
+    return F.array(*(F.log1p(F.col("counts")[index] / prior) for index, prior in enumerate(prior_counts)))

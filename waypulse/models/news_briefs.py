@@ -16,6 +16,7 @@ from waypulse.workspace import materialize, run_together
 
 _WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
+# A hit is treated as if it also had this many words that are drawn from all articles.
 _PRIOR_WORDS = 500
 
 
@@ -29,46 +30,63 @@ def news_briefs(hits: DataFrame, articles: DataFrame, sentences: int = 2) -> Dat
         lambda: materialize(hits.where(F.isnotnull("link"))),
         lambda: materialize(articles.where(F.col("article_text").rlike(_WORD))),
     )
-    terms = materialize(articles.select("link", F.explode(_words("article_text")).alias("word")).groupBy("link", "word").count())
-    corpus = terms.groupBy("word").agg(F.sum("count").alias("corpus_count"))
+    terms = materialize(_term_counts(articles))
     corpus_words = terms.agg(F.sum("count")).first()[0] or 0
-    background = (F.coalesce("corpus_count", F.lit(0)) + 1) / (corpus_words + 1)
+    corpus = terms.groupBy("word").agg(((F.sum("count") + 1) / (corpus_words + 1)).alias("background"))
 
-    best = materialize(_best_hits(hits, terms, corpus, background))
+    best = materialize(_best_hits(hits, terms, corpus, unseen_word=1 / (corpus_words + 1)))
     chosen = best.select("link").distinct()
-    chosen_terms = salted_join(terms.join(chosen, "link"), corpus, ["word"], ["link"])
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("link"))
-    weights = chosen_terms.select("link", "word", (share * F.log(share / background)).alias("weight"))
-    summaries = _summaries(articles.join(chosen, "link"), weights, sentences)
-    return salted_join(best, summaries, ["link"], ["call_id"], "left").select(
-        "call_id", "subject", "hit_no", "title", "link", "relevance", F.coalesce("summary", F.lit(NO_CONTENT)).alias("summary")
-    )
+    chosen_terms = salted_join(terms.join(chosen, "link"), corpus, ["word"], ["link"], keys_from=terms)
+    summaries = _summaries(articles.join(chosen, "link"), chosen_terms, sentences)
+    briefs = salted_join(best, summaries, ["link"], ["call_id"], "left").fillna({"summary": NO_CONTENT})
+    return briefs.select("call_id", "subject", "hit_no", "title", "link", "relevance", "summary")
 
 
-def _words(text: Column | str) -> Column:
+def _words(text: str) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), F.array())
 
 
-def _best_hits(hits: DataFrame, terms: DataFrame, corpus: DataFrame, background: Column) -> DataFrame:
-    lengths = terms.groupBy("link").agg(F.sum("count").alias("article_words"))
-    asked = salted_join(hits, lengths, ["link"], ["call_id"], "left").withColumns(
-        {"title_words": _words("title"), "word": F.explode_outer(_words("subject"))}
+def _term_counts(articles: DataFrame) -> DataFrame:
+    """``(link, word, count, article_words)``."""
+    counts = articles.select("link", F.explode(_words("article_text")).alias("word")).groupBy("link", "word").count()
+    return counts.withColumn("article_words", F.sum("count").over(Window.partitionBy("link")))
+
+
+def _best_hits(hits: DataFrame, terms: DataFrame, corpus: DataFrame, unseen_word: float) -> DataFrame:
+    """Each search's hit under whose title and article the search words are likeliest."""
+    lengths = terms.select("link", "article_words").distinct()
+    asked = materialize(
+        salted_join(hits, lengths, ["link"], ["call_id"], "left")
+        .withColumn("title_words", _words("title"))
+        .withColumn("word", F.explode_outer(_words("subject")))
     )
-    counted = salted_join(materialize(asked), corpus, ["word"], ["call_id"], "left").join(terms, ["link", "word"], "left")
-    in_hit = F.coalesce("count", F.lit(0)) + F.size(F.filter("title_words", lambda word: word == F.col("word")))
-    length = F.coalesce("article_words", F.lit(0)) + F.size("title_words")
-    likelihood = F.when(F.isnotnull("word"), F.log((in_hit + _PRIOR_WORDS * background) / (length + _PRIOR_WORDS)))
-    scored = counted.groupBy(*hits.columns, F.isnull("article_words").alias("is_unread")).agg(
-        F.coalesce(F.round(F.sum(likelihood), 9), F.lit(0.0)).alias("relevance")
+    counted = (
+        salted_join(asked, corpus, ["word"], ["call_id"], "left")
+        .join(terms.drop("article_words"), ["link", "word"], "left")
+        .fillna({"count": 0, "article_words": 0, "background": unseen_word})
     )
-    return first_per_key(scored, ["call_id"], ["is_unread", "-relevance", "hit_no"])
+    occurrences = F.col("count") + F.size(F.filter("title_words", lambda word: word == F.col("word")))
+    length = F.col("article_words") + F.size("title_words")
+    likelihood = F.log((occurrences + _PRIOR_WORDS * F.col("background")) / (length + _PRIOR_WORDS))
+    relevance = F.round(F.sum(F.when(F.isnotnull("word"), likelihood).otherwise(0.0)), 9).alias("relevance")
+    scored = counted.groupBy(*hits.columns, "article_words").agg(relevance)
+    return first_per_key(scored, ["call_id"], ["article_words = 0", "-relevance", "hit_no"])
 
 
-def _summaries(articles: DataFrame, weights: DataFrame, sentences: int) -> DataFrame:
+def _summaries(articles: DataFrame, terms: DataFrame, sentences: int) -> DataFrame:
+    """Each article's most telling sentences, in their own order."""
     split = articles.select("link", F.posexplode(F.split("article_text", _SENTENCE_END)).alias("position", "sentence"))
     words = split.select("link", "position", F.explode(F.array_distinct(_words("sentence"))).alias("word"))
-    scores = words.join(weights, ["link", "word"]).groupBy("link", "position").agg(F.round(F.sum("weight"), 9).alias("score"))
-    place = F.row_number().over(Window.partitionBy("link").orderBy(F.desc("score"), "position"))
-    chosen = split.join(scores.withColumn("place", place).where(F.col("place") <= sentences), ["link", "position"])
+    share = F.col("count") / F.col("article_words")
+    divergence = F.round(F.sum(share * F.log(share / F.col("background"))), 9)
+    best_first = Window.partitionBy("link").orderBy(F.desc("divergence"), "position")
+    telling = (
+        words.join(terms, ["link", "word"])
+        .groupBy("link", "position")
+        .agg(divergence.alias("divergence"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= sentences)
+    )
     in_order = F.sort_array(F.collect_list(F.struct("position", strip("sentence").alias("sentence"))))
-    return chosen.groupBy("link").agg(F.array_join(in_order["sentence"], " ").alias("summary"))
+    summary = F.array_join(in_order["sentence"], " ").alias("summary")
+    return split.join(telling, ["link", "position"]).groupBy("link").agg(summary)

@@ -21,7 +21,9 @@ def road_profiles(traffic: DataFrame) -> DataFrame:
     def mean(share: Column) -> Column:
         return F.try_divide(F.sum(share).cast("double"), F.count(share))
 
-    shares = traffic.select("road_id", day_period(utc_hour("recorded_at")).alias("period"), speed_share().alias("share"))
+    shares = traffic.select(
+        "road_id", day_period(utc_hour("recorded_at")).alias("period"), speed_share().alias("share")
+    )
     share = F.col("share")
     by_period = [F.coalesce(mean(F.when(F.col("period") == name, share)), mean(share)).alias(name) for name in PERIODS]
     return shares.where(F.isnotnull("road_id") & share.isNotNull()).groupBy("road_id").agg(*by_period)

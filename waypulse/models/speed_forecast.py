@@ -9,10 +9,9 @@ from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypulse.functions.time import micros
 from waypulse.models.features import with_circumstances
 from waypulse.operators.congestion import at_known_spots, speed_share
 from waypulse.operators.skew import salted_join
@@ -25,64 +24,35 @@ MEMORY = timedelta(hours=1)
 
 _SLOT = timedelta(seconds=10)
 _FACTORS = {"time": ["hour", "is_weekend"], "weather": ["weather"]}
-_TERMS = [*(f"{name}_term" for name in _FACTORS), "recent_term"]
+_TERMS = ["time_term", "weather_term", "recent_term"]
+# An effect is shrunk as if its level also had this many perfectly average readings.
 _SMOOTHING = 50
 
 
 def forecast_inputs(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """Readings with their circumstances, and the ``recent_share`` at their spot at least ``LEAD_TIME`` before.
 
-    ``freshness`` falls from 1 to 0 as that earlier reading ages. Readings are merged into short
-    slots and compared day by day, so no spot's history is sorted in one task.
+    ``freshness`` falls from 1 to 0 as that earlier reading reaches the age of ``MEMORY``.
     """
-    slots_per_day, memory = timedelta(days=1) // _SLOT, MEMORY // _SLOT
-    readings = at_known_spots(traffic).where(F.isnotnull("current_speed")).withColumns(
-        {"share": speed_share(), "slot": F.floor(F.unix_seconds("recorded_at") / (micros(_SLOT) // 1_000_000))}
-    )
-    # A slot just before midnight also serves the next day.
-    days = F.sequence(F.floor(F.col("slot") / slots_per_day), F.floor((F.col("slot") + memory) / slots_per_day))
-    slots = readings.groupBy(*SPOT, "slot").agg(F.avg("share").cast("double").alias("share")).withColumn("day", F.explode(days))
-    earlier = Window.partitionBy(*SPOT, "day").orderBy("slot").rangeBetween(Window.unboundedPreceding, -(LEAD_TIME // _SLOT) - 1)
-    age = F.col("slot") - F.max(F.when(F.isnotnull("share"), F.col("slot"))).over(earlier)
-    recent = (
-        slots.withColumns({"recent_share": F.last("share", True).over(earlier), "freshness": 1 - age / memory})
-        .where((F.col("day") == F.floor(F.col("slot") / slots_per_day)) & (F.col("freshness") > 0))
-        .drop("day", "share")
-    )
-    remembered = salted_join(readings, recent, [*SPOT, "slot"], ["traffic_id"], "left")
-    circumstances = [name for columns in _FACTORS.values() for name in columns]
+    slot = F.floor(F.unix_seconds("recorded_at") / _SLOT.total_seconds())
+    known = at_known_spots(traffic).where(F.isnotnull("current_speed"))
+    readings = known.withColumns({"share": speed_share(), "slot": slot})
+    remembered = salted_join(readings, _recent_shares(readings), [*SPOT, "slot"], ["traffic_id"], "left")
     return with_circumstances(remembered, weather).select(
-        "traffic_id", "recorded_at", "current_speed", "free_flow_speed", "share", "recent_share", "freshness", *circumstances
+        "traffic_id",
+        "recorded_at",
+        "current_speed",
+        "free_flow_speed",
+        "share",
+        "recent_share",
+        "freshness",
+        *(name for columns in _FACTORS.values() for name in columns),
     )
 
 
 def train(inputs: DataFrame, path: str) -> None:
     """Fit the model and save it as small tables: one of effects per factor, and one row of weights."""
-    spark = inputs.sparkSession
-    means = inputs.agg(
-        F.count("share").alias("rows"),
-        F.coalesce(F.avg("share").cast("double"), F.lit(1.0)).alias("mean_share"),
-        F.coalesce(F.avg("current_speed"), F.lit(0.0)).alias("mean_speed"),
-    ).first()
-    examples = inputs.where(F.isnotnull("share"))
-    effect = (F.sum("share").cast("double") - means.mean_share * F.count("*")) / (F.count("*") + _SMOOTHING)
-
-    def save_effects(folder: str, name: str) -> None:
-        examples.groupBy(*_FACTORS[name]).agg(effect.alias(f"{name}_effect")).write.parquet(f"{folder}/{name}")
-
-    def save(folder: str) -> None:
-        run_together(spark, *(partial(save_effects, folder, name) for name in _FACTORS))
-        intercept, weights = means.mean_share, [1.0] * len(_TERMS)
-        if means.rows > len(_TERMS):
-            vectors = VectorAssembler(inputCols=_TERMS, outputCol="features").transform(_with_terms(examples, folder, means))
-            fitted = LinearRegression(labelCol="share", solver="normal", regParam=1e-6).fit(vectors)
-            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-        # Rounding removes the last bits, which depend on the order in which tasks finished.
-        values = {**means.asDict(), "intercept": intercept, **dict(zip(_TERMS, weights))}
-        row = spark.range(1, numPartitions=1).select(*(F.lit(round(value, 6)).alias(name) for name, value in values.items()))
-        row.write.parquet(f"{folder}/weights")
-
-    folders.publish(spark, path, save)
+    folders.publish(inputs.sparkSession, path, partial(_fit_into, inputs))
 
 
 def score(inputs: DataFrame, path: str) -> DataFrame:
@@ -90,7 +60,7 @@ def score(inputs: DataFrame, path: str) -> DataFrame:
     model = inputs.sparkSession.read.parquet(f"{path}/weights").first()
     share = sum((model[term] * F.col(term) for term in _TERMS), F.lit(model.intercept))
     speed = F.when(F.col("free_flow_speed") > 0, share * F.col("free_flow_speed")).otherwise(model.mean_speed)
-    return _with_terms(inputs, path, model).select(
+    return _with_terms(inputs, path, model.mean_share).select(
         "traffic_id",
         F.col("current_speed").alias("actual_speed"),
         F.greatest(speed, F.lit(0.0)).alias("predicted_speed"),
@@ -107,9 +77,64 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
-def _with_terms(inputs: DataFrame, path: str, means: Row) -> DataFrame:
+def _recent_shares(readings: DataFrame) -> DataFrame:
+    """For each spot and short slot of time, the share in the last slot that a forecast there may use.
+
+    Slots are compared day by day, so no spot's history is sorted in one task. Those shortly before
+    midnight also appear in the next day, to be remembered there.
+    """
+    slots_per_day, memory, lead = (duration // _SLOT for duration in (timedelta(days=1), MEMORY, LEAD_TIME))
+    slot = F.col("slot")
+    own_day = F.floor(slot / slots_per_day)
+    slots = (
+        readings.groupBy(*SPOT, "slot")
+        .agg(F.avg("share").cast("double").alias("share"))
+        .withColumn("day", F.explode(F.sequence(own_day, F.floor((slot + memory) / slots_per_day))))
+    )
+    usable = Window.partitionBy(*SPOT, "day").orderBy("slot").rangeBetween(Window.unboundedPreceding, -lead - 1)
+    age = slot - F.max(F.when(F.isnotnull("share"), slot)).over(usable)
+    return (
+        slots.withColumns({"recent_share": F.last("share", True).over(usable), "freshness": 1 - age / memory})
+        .where((F.col("day") == own_day) & (F.col("freshness") > 0))
+        .drop("day", "share")
+    )
+
+
+def _fit_into(inputs: DataFrame, folder: str) -> None:
+    spark = inputs.sparkSession
+    examples = inputs.where(F.isnotnull("share"))
+    example_count, mean_share, mean_speed = inputs.agg(
+        F.count("share"),
+        F.coalesce(F.avg("share").cast("double"), F.lit(1.0)),
+        F.coalesce(F.avg("current_speed"), F.lit(0.0)),
+    ).first()
+
+    def save_effects(name: str) -> None:
+        effect = (F.sum("share").cast("double") - mean_share * F.count("*")) / (F.count("*") + _SMOOTHING)
+        examples.groupBy(*_FACTORS[name]).agg(effect.alias(f"{name}_effect")).write.parquet(f"{folder}/{name}")
+
+    run_together(spark, *(partial(save_effects, name) for name in _FACTORS))
+    if example_count > len(_TERMS):
+        weights = _regress(_with_terms(examples, folder, mean_share))
+    else:
+        weights = {"intercept": mean_share, **dict.fromkeys(_TERMS, 1.0)}
+    values = {"mean_share": mean_share, "mean_speed": mean_speed, **weights}
+    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+    row.write.parquet(f"{folder}/weights")
+
+
+def _regress(examples: DataFrame) -> dict[str, float]:
+    vectors = VectorAssembler(inputCols=_TERMS, outputCol="features").transform(examples)
+    fitted = LinearRegression(labelCol="share", solver="normal", regParam=1e-6).fit(vectors)
+    weights = {"intercept": fitted.intercept, **dict(zip(_TERMS, fitted.coefficients.toArray().tolist()))}
+    # Rounding removes the last bits, which depend on the order in which tasks finished.
+    return {name: round(weight, 6) for name, weight in weights.items()}
+
+
+def _with_terms(inputs: DataFrame, path: str, mean_share: float) -> DataFrame:
+    """Add the regression's terms, from the effects saved at ``path``."""
     freshness = F.coalesce("freshness", F.lit(0.0))
-    terms = {"recent_term": F.coalesce(freshness * (F.col("recent_share") - means.mean_share), F.lit(0.0))}
+    terms = {"recent_term": F.coalesce(freshness * (F.col("recent_share") - mean_share), F.lit(0.0))}
     for name, columns in _FACTORS.items():
         inputs = inputs.join(inputs.sparkSession.read.parquet(f"{path}/{name}"), columns, "left")
         terms[f"{name}_term"] = (1 - freshness) * F.coalesce(f"{name}_effect", F.lit(0.0))

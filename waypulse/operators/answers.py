@@ -12,7 +12,7 @@ CALL_ORDER = ["fetched_at", "call_id"]
 
 def successful_answers(responses: DataFrame, kind: str, *columns: str) -> DataFrame:
     """``call_id``, ``columns`` and ``body`` of each status-200 call of one kind, copies counted once."""
-    return _successes(responses, kind).select("call_id", *columns, "body").distinct()
+    return _successes(responses, kind).select("call_id", *columns, "body").dropDuplicates(["call_id"])
 
 
 def newest_answers(responses: DataFrame, kind: str, key: str) -> DataFrame:

@@ -89,11 +89,17 @@ def daily_status(responses: DataFrame) -> DataFrame:
 def outage_periods(responses: DataFrame, least_failures: int = FAILURES_UNTIL_DOWN) -> DataFrame:
     """The periods, across days, in which an api failed at least ``least_failures`` times in a row."""
     rate_limited = F.col("status").eqNullSafe(HTTP_RATE_LIMITED).cast("bigint").alias("rate_limited")
-    calls = api_calls(responses).where(F.col("outcome") != "ignored").select("api", *CALL_ORDER, "outcome", rate_limited)
-    events = calls.distinct().withColumn("failures", F.lit(1))
+    calls = api_calls(responses).where(F.col("outcome") != "ignored")
+    events = calls.select("api", *CALL_ORDER, "outcome", rate_limited).distinct().withColumn("failures", F.lit(1))
     runs = collapse_runs(events, ["api"], *CALL_ORDER, "outcome", {"failures": F.sum, "rate_limited": F.sum})
     return runs.where((F.col("outcome") == "failure") & (F.col("failures") >= least_failures)).selectExpr(
-        "api", "first_id AS first_call_id", "started_at", "ended_at", "failures", "rate_limited", "next_at AS recovered_at"
+        "api",
+        "first_id AS first_call_id",
+        "started_at",
+        "ended_at",
+        "failures",
+        "rate_limited",
+        "next_at AS recovered_at",
     )
 
 

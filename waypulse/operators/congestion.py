@@ -81,7 +81,9 @@ def congestion_by_weather(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """How the readings under each kind of weather divide among the congestion classes."""
     classified = with_weather_kind(with_weather(traffic.where(F.isnotnull("traffic_condition")), weather))
     cells = classified.groupBy("weather", "traffic_condition").agg(
-        F.count("*").alias("readings"), F.avg("current_speed").alias("mean_speed"), F.avg("humidity").alias("mean_humidity")
+        F.count("*").alias("readings"),
+        F.avg("current_speed").alias("mean_speed"),
+        F.avg("humidity").alias("mean_humidity"),
     )
     share = F.col("readings") / F.sum("readings").over(Window.partitionBy("weather"))
     return cells.select("weather", "traffic_condition", "readings", share.alias("share"), "mean_speed", "mean_humidity")
@@ -90,7 +92,8 @@ def congestion_by_weather(traffic: DataFrame, weather: DataFrame) -> DataFrame:
 def congestion_episodes(traffic: DataFrame, max_gap: timedelta = timedelta(minutes=20)) -> DataFrame:
     """The unbroken stretches of heavy or severe readings at each spot."""
     condition = F.col("traffic_condition")
-    events = at_known_spots(traffic).where(condition.isNotNull()).select(
+    classified = at_known_spots(traffic).where(condition.isNotNull())
+    events = classified.select(
         *SPOT,
         "recorded_at",
         "traffic_id",
@@ -101,7 +104,9 @@ def congestion_episodes(traffic: DataFrame, max_gap: timedelta = timedelta(minut
     )
     measures = {"readings": F.sum, "severe": F.sum, "min_speed": F.min}
     runs = collapse_runs(events, SPOT, "recorded_at", "traffic_id", "congested", measures, max_gap)
-    return runs.where("congested").selectExpr("first_id AS first_traffic_id", *SPOT, "started_at", "ended_at", *measures)
+    return runs.where("congested").selectExpr(
+        "first_id AS first_traffic_id", *SPOT, "started_at", "ended_at", *measures
+    )
 
 
 def at_known_spots(traffic: DataFrame) -> DataFrame:
@@ -131,11 +136,12 @@ def speed_anomalies(traffic: DataFrame, least_readings: int = 10, slow_share: fl
     readings = traffic.where(F.isnotnull("road_id") & F.isnotnull("current_speed")).select(
         "traffic_id", "road_id", "recorded_at", "current_speed", utc_hour("recorded_at").alias("hour")
     )
+    median = F.percentile("current_speed", 0.5, frequency=F.col("count"))
     usual = (
         readings.groupBy(*group, "current_speed")
         .count()
         .groupBy(*group)
-        .agg(F.percentile("current_speed", 0.5, F.col("count")).alias("usual_speed"), F.sum("count").alias("group_size"))
+        .agg(median.alias("usual_speed"), F.sum("count").alias("group_size"))
         .where(F.col("group_size") >= least_readings)
     )
     judged = salted_join(readings, usual, group, ["traffic_id"])

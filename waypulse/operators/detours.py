@@ -1,6 +1,7 @@
 """Recommending routes around the areas that are likely to be slow or blocked in the present weather."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,58 +23,6 @@ _PRIOR_READINGS = 5
 _LEAST_SPEED_SHARE = 0.05
 
 
-def predict_segment_costs(
-    segments: DataFrame, traffic: DataFrame, weather: DataFrame, as_of: datetime, risk_penalty: float = 2.0
-) -> DataFrame:
-    """Add each measured segment's present ``weather`` and its ``effort_m``: the free-flowing metres it is worth.
-
-    The effort grows as the speed that its area has shown in such weather falls, and with the share
-    of readings that were severe or closed. The present weather is a region's latest up to ``as_of``.
-    """
-    known = F.col("recorded_at") <= instant(as_of)
-    reports = with_weather_kind(weather.where(known)).where(F.col("weather") != "unknown").dropna(subset=["latitude", "longitude"])
-    region = _cell("latitude", "longitude", _REGION_DEGREES).alias("region")
-    present = last_per_key(reports.select(region, "weather", "recorded_at"), ["region"], ["recorded_at", "weather"])
-
-    history = materialize(
-        with_weather_kind(with_weather(traffic.where(known & speed_share().isNotNull()), weather))
-        .groupBy("weather", _cell("latitude", "longitude", _AREA_DEGREES).alias("area"))
-        .agg(F.count("*").alias("readings"), F.sum(speed_share()).alias("speed"), F.count_if(is_blocked()).alias("risk"))
-    )
-    usual = history.groupBy("weather").agg(
-        *((F.sum(name).cast("double") / F.sum("readings")).alias(f"usual_{name}") for name in ("speed", "risk"))
-    )
-
-    def expected(name: str, without_history: float) -> Column:
-        prior = _PRIOR_READINGS * F.coalesce(f"usual_{name}", F.lit(without_history))
-        return (F.coalesce(name, F.lit(0)) + prior) / (F.coalesce("readings", F.lit(0)) + _PRIOR_READINGS)
-
-    placed = segments.withColumns(
-        {"region": _cell("a_lat", "a_lon", _REGION_DEGREES), "area": _cell("a_lat", "a_lon", _AREA_DEGREES)}
-    )
-    outlook = materialize(present.drop("recorded_at").join(usual, "weather", "left"))
-    rated = placed.join(outlook, "region", "left").join(history, ["weather", "area"], "left")
-    slowdown = (1 + risk_penalty * expected("risk", 0.0)) / F.greatest(expected("speed", 1.0), F.lit(_LEAST_SPEED_SHARE))
-    return rated.select(*segments.columns, "weather", (F.col("length_m") * slowdown).alias("effort_m"))
-
-
-def snap_to_network(trips: DataFrame, segments: DataFrame, radius_m: float) -> DataFrame:
-    """Move each trip's ends to the nearest end of a segment within the radius; drop trips without one."""
-    places = trips.selectExpr("stack(2, start_lat, start_lon, end_lat, end_lon) AS (lat, lon)").distinct()
-    near = segments_near(places.withColumn("radius_m", F.lit(float(radius_m))), segments).selectExpr(
-        "lat", "lon", "stack(2, a_node, a_lat, a_lon, b_node, b_lat, b_lon) AS (node, node_lat, node_lon)"
-    )
-    distance = chord_m(F.col("place"), F.col("candidate"))
-    located = near.withColumns({"place": earth_point("lat", "lon"), "candidate": earth_point("node_lat", "node_lon")})
-    measured = located.select(*near.columns, distance.alias("distance"))
-    nearest = materialize(first_per_key(measured, ["lat", "lon"], ["distance", "node"]))
-    for end in ("start", "end"):
-        lat, lon = f"{end}_lat", f"{end}_lon"
-        nodes = nearest.selectExpr(f"lat AS {lat}", f"lon AS {lon}", f"node AS {end}_node", "node_lat", "node_lon")
-        trips = trips.join(nodes, [lat, lon]).drop(lat, lon).withColumnsRenamed({"node_lat": lat, "node_lon": lon})
-    return trips
-
-
 def recommend_routes(
     roads: DataFrame,
     segments: DataFrame,
@@ -91,53 +40,112 @@ def recommend_routes(
     spark = roads.sparkSession
     rated, trips = run_together(
         spark,
-        lambda: materialize(predict_segment_costs(measure_segments(segments), traffic, weather, as_of)),
+        lambda: materialize(with_effort(measure_segments(segments), traffic, weather, as_of)),
         lambda: materialize(snap_to_network(roads.drop("road_name", "created_at"), segments, snap_radius_m)),
     )
+    best_routes = partial(_best_routes, trips, rated, max_effort_m)
+    easiest, shortest = run_together(spark, lambda: best_routes("effort_m"), lambda: best_routes("length_m"))
+    baseline = shortest.selectExpr(*TRIP, "route_m AS shortest_m", "effort_m AS shortest_effort_m")
+    compared = trips.join(easiest, TRIP, "left").join(baseline, TRIP, "left")
 
-    def routes(cost: str, other: str) -> DataFrame:
-        return materialize(_with_total(materialize(cheapest_paths(trips, rated, max_effort_m, cost)), rated, other))
-
-    easiest, shortest = run_together(spark, lambda: routes("effort_m", "length_m"), lambda: routes("length_m", "effort_m"))
-    compared = trips.join(easiest.withColumnsRenamed({"cost": "effort_m", "total": "route_m"}), TRIP, "left").join(
-        shortest.selectExpr(*TRIP, "cost AS shortest_m", "total AS shortest_effort_m"), TRIP, "left"
-    )
     advice = (
         F.when(F.isnull("start_node"), "off_map")
         .when(F.isnull("effort_m"), "no_route")
         .when(F.round(F.col("shortest_effort_m") - F.col("effort_m"), 3) > 0, "detour")
         .otherwise("direct")
     )
-    return roads.select("road_id").join(compared, "road_id", "left").select(
-        "road_id",
-        advice.alias("advice"),
-        "weather",
-        "route_m",
-        "effort_m",
-        "shortest_m",
-        "shortest_effort_m",
-        F.array_join("path", ",").alias("route_nodes"),
+    figures = ["route_m", "effort_m", "shortest_m", "shortest_effort_m"]
+    all_roads = roads.select("road_id").join(compared, "road_id", "left")
+    return all_roads.select("road_id", advice.alias("advice"), "weather", *figures, "route_nodes")
+
+
+def with_effort(
+    segments: DataFrame, traffic: DataFrame, weather: DataFrame, as_of: datetime, risk_penalty: float = 2.0
+) -> DataFrame:
+    """Add each measured segment's present ``weather`` and its ``effort_m``: the free-flowing metres it is worth.
+
+    The effort grows as the speed that its area has shown in such weather falls, and with the share
+    of readings that were severe or closed. Nothing recorded after ``as_of`` is used.
+    """
+
+    def expected(name: str, without_history: float) -> Column:
+        prior = _PRIOR_READINGS * F.coalesce(f"usual_{name}", F.lit(without_history))
+        return (F.coalesce(name, F.lit(0)) + prior) / (F.coalesce("readings", F.lit(0)) + _PRIOR_READINGS)
+
+    is_known = F.col("recorded_at") <= instant(as_of)
+    history = materialize(_area_history(traffic.where(is_known), weather))
+    usual = history.groupBy("weather").agg(
+        (F.sum("speed").cast("double") / F.sum("readings")).alias("usual_speed"),
+        (F.sum("risk") / F.sum("readings")).alias("usual_risk"),
+    )
+    outlook = materialize(_present_weather(weather.where(is_known)).join(usual, "weather", "left"))
+
+    speed = F.greatest(expected("speed", 1.0), F.lit(_LEAST_SPEED_SHARE))
+    effort = F.col("length_m") * (1 + risk_penalty * expected("risk", 0.0)) / speed
+    return (
+        segments.withColumn("region", _cell("a_lat", "a_lon", _REGION_DEGREES))
+        .withColumn("area", _cell("a_lat", "a_lon", _AREA_DEGREES))
+        .join(outlook, "region", "left")
+        .join(history, ["weather", "area"], "left")
+        .select(*segments.columns, "weather", effort.alias("effort_m"))
     )
 
 
-def _with_total(paths: DataFrame, segments: DataFrame, measure: str) -> DataFrame:
-    """Add the ``total`` of another measure along each path, and the ``weather`` on its first segment."""
-    hop = ["low_node", "high_node"]
-    by_hop = segments.groupBy(F.least("a_node", "b_node").alias(hop[0]), F.greatest("a_node", "b_node").alias(hop[1])).agg(
-        F.min(measure).alias("amount"), F.min("weather").alias("weather")
+def snap_to_network(trips: DataFrame, segments: DataFrame, radius_m: float) -> DataFrame:
+    """Move each trip's ends to the nearest end of a segment within the radius; drop trips without one."""
+    places = trips.selectExpr("stack(2, start_lat, start_lon, end_lat, end_lon) AS (lat, lon)").distinct()
+    near = segments_near(places.withColumn("radius_m", F.lit(float(radius_m))), segments)
+    candidates = (
+        near.selectExpr("lat", "lon", "stack(2, a_node, a_lat, a_lon, b_node, b_lat, b_lon) AS (node, y, x)")
+        .withColumns({"place": earth_point("lat", "lon"), "candidate": earth_point("y", "x")})
+        .withColumn("distance", chord_m(F.col("place"), F.col("candidate")))
+        .drop("place", "candidate")
+    )
+    nearest = materialize(first_per_key(candidates, ["lat", "lon"], ["distance", "node"]))
+    for end in ("start", "end"):
+        lat, lon = f"{end}_lat", f"{end}_lon"
+        nodes = nearest.selectExpr(f"lat AS {lat}", f"lon AS {lon}", f"node AS {end}_node", "y", "x")
+        trips = trips.join(nodes, [lat, lon]).drop(lat, lon).withColumnsRenamed({"y": lat, "x": lon})
+    return trips
+
+
+def _present_weather(weather: DataFrame) -> DataFrame:
+    """Each region's latest known ``weather``."""
+    reports = with_weather_kind(weather).where(F.col("weather") != "unknown").dropna(subset=["latitude", "longitude"])
+    placed = reports.select(_cell("latitude", "longitude", _REGION_DEGREES).alias("region"), "weather", "recorded_at")
+    return last_per_key(placed, ["region"], ["recorded_at", "weather"]).drop("recorded_at")
+
+
+def _area_history(traffic: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per weather and area: the ``readings``, the sum of their ``speed`` shares, and as ``risk`` the blocked ones."""
+    readings = with_weather_kind(with_weather(traffic.where(speed_share().isNotNull()), weather))
+    return readings.groupBy("weather", _cell("latitude", "longitude", _AREA_DEGREES).alias("area")).agg(
+        F.count("*").alias("readings"), F.sum(speed_share()).alias("speed"), F.count_if(is_blocked()).alias("risk")
     )
-    hops = paths.selectExpr("*", "posexplode(path) AS (position, node)").selectExpr(
+
+
+def _best_routes(trips: DataFrame, segments: DataFrame, max_cost: float, cost: str) -> DataFrame:
+    """Each trip's route of least ``cost``: its nodes, ``route_m``, ``effort_m`` and the ``weather`` at its start."""
+    paths = materialize(cheapest_paths(trips, segments, max_cost, cost))
+    hops = paths.selectExpr(*TRIP, "path", "posexplode(path) AS (position, node)").selectExpr(
         *TRIP,
-        "if(position = 0, struct(cost, path), NULL) AS found",
-        "least(node, get(path, position + 1)) AS low_node",
-        "greatest(node, get(path, position + 1)) AS high_node",
+        "if(position = 0, array_join(path, ','), NULL) AS route_nodes",
+        "sort_array(array(node, get(path, position + 1))) AS hop",
+    )
+    by_hop = segments.groupBy(F.sort_array(F.array("a_node", "b_node")).alias("hop")).agg(
+        *(F.min(name).alias(name) for name in ("length_m", "effort_m", "weather"))
     )
-    totals = salted_join(hops, by_hop, hop, TRIP, "left").groupBy(*TRIP).agg(
-        F.max("found").alias("found"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total"),
-        F.max(F.when(F.isnotnull("found"), F.col("weather"))).alias("weather"),
+    totals = (
+        salted_join(hops, by_hop, ["hop"], TRIP, "left")
+        .groupBy(*TRIP)
+        .agg(
+            F.max("route_nodes").alias("route_nodes"),
+            F.sum("length_m").alias("route_m"),
+            F.sum("effort_m").alias("effort_m"),
+            F.max(F.when(F.isnotnull("route_nodes"), F.col("weather"))).alias("weather"),
+        )
     )
-    return totals.select(*TRIP, "found.*", "total", "weather")
+    return materialize(totals.fillna({"route_m": 0.0, "effort_m": 0.0}))
 
 
 def _cell(lat: str, lon: str, degrees: float) -> Column:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.functions.json import json_field, with_json
+from waypulse.functions.json import with_numeric_record
 from waypulse.functions.text import null_if_empty, parse_decimal, strip
 from waypulse.operators.answers import newest_answers, successful_answers
 from waypulse.operators.keyed import last_per_key
@@ -15,9 +15,10 @@ DEFAULT_LATITUDE = "28.60507059568563"
 DEFAULT_LONGITUDE = "77.44698311030206"
 DEFAULT_RADIUS_M = 500.0
 
-MAP_ELEMENTS = (
-    "array<struct<type: string, id: bigint, lat: double, lon: double, nodes: array<bigint>, tags: map<string, string>>>"
-)
+MAP_ANSWER = """
+    elements array<struct<
+        type: string, id: bigint, lat: double, lon: double, nodes: array<bigint>, tags: map<string, string>
+    >>"""
 
 
 def seed_defaults(runs: DataFrame) -> DataFrame:
@@ -55,19 +56,19 @@ def read_map_answers(runs: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("answer").isNull(), "unreadable_answer")
     )
     evidence = F.when(~valid, F.to_json(F.struct("latitude", "longitude"))).when(F.isnull("answer"), F.col("body"))
-    return with_json(answered, "answer", "if(status = 'valid', body, NULL)").select(
+    return with_numeric_record(answered, "answer", "if(status = 'valid', body, NULL)", MAP_ANSWER).select(
         "run_id",
         "requested_at",
         refusal.alias("refusal"),
         evidence.alias("evidence"),
-        json_field("answer", "$.elements", MAP_ELEMENTS).alias("elements"),
+        "answer.elements",
     )
 
 
 def split_map_elements(responses: DataFrame) -> DataFrame:
     """The nodes and ways of every map answer. Of several with one type and id, the last wins."""
-    answers = with_json(successful_answers(responses, "map", "run_id"), "answer", "body")
-    elements = _explode_elements(answers, ["call_id", "run_id"], json_field("answer", "$.elements", MAP_ELEMENTS))
+    answers = with_numeric_record(successful_answers(responses, "map", "run_id"), "answer", "body", MAP_ANSWER)
+    elements = _explode_elements(answers, ["call_id", "run_id"], "answer.elements")
     known = elements.where(F.col("type").isin("node", "way") & F.col("id").isNotNull())
     return last_per_key(known, ["call_id", "type", "id"], ["position"]).drop("position")
 
@@ -108,7 +109,8 @@ def merge_roads(ways: DataFrame, scope: Sequence[str]) -> DataFrame:
         F.min(F.struct("start_lat", "start_lon", "start_node")).alias("start"),
         F.max(F.struct("end_lat", "end_lon", F.bitwise_not("end_node").alias("end_node"))).alias("end"),
     )
-    return merged.select(*scope, "road_name", "ways", "start.*", "end.*").withColumn("end_node", F.bitwise_not("end_node"))
+    roads = merged.select(*scope, "road_name", "ways", "start.*", "end.*")
+    return roads.withColumn("end_node", F.bitwise_not("end_node"))
 
 
 def roads_from_answers(answers: DataFrame) -> DataFrame:
@@ -121,6 +123,6 @@ def roads_from_answers(answers: DataFrame) -> DataFrame:
     return merge_roads(way_endpoints(ways, located, ["run_id"]), run)
 
 
-def _explode_elements(answers: DataFrame, keep: Sequence[str], elements: Column | str) -> DataFrame:
+def _explode_elements(answers: DataFrame, keep: Sequence[str], elements: str) -> DataFrame:
     exploded = answers.select(*keep, F.posexplode(elements).alias("position", "element"))
     return exploded.select(*keep, "position", "element.*")

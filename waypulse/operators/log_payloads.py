@@ -62,7 +62,9 @@ def decode_pushes(payloads: DataFrame) -> DataFrame:
 def combine_deliveries(deliveries: DataFrame, max_age: timedelta = MAX_ENTRY_AGE) -> DataFrame:
     """One row per distinct entry: its ``deliveries``, its first arrival, and the ``status`` it had then."""
     entries = deliveries.groupBy(*ENTRY_IDENTITY).agg(
-        F.sum("deliveries").alias("deliveries"), F.min("received_at").alias("received_at"), F.min("labels").alias("labels")
+        F.sum("deliveries").alias("deliveries"),
+        F.min("received_at").alias("received_at"),
+        F.min("labels").alias("labels"),
     )
     too_old = is_too_old(F.col("ts_ns"), "received_at", max_age)
     return entries.withColumn("status", F.when(too_old, "too_old").otherwise("accepted"))
@@ -75,7 +77,12 @@ def viewer_entries(payloads: DataFrame) -> DataFrame:
         answers.select("payload_id", "job", F.posexplode(json_field("answer", "$.data.result", STREAMS)["values"]))
         .selectExpr("payload_id", "job", "pos + 1 AS stream_no", "posexplode(col) AS (position, pair)")
         .selectExpr(
-            "payload_id", "stream_no", "position + 1 AS entry_no", "job", "get(pair, 0) AS log_id", "get(pair, 1) AS raw_log"
+            "payload_id",
+            "stream_no",
+            "position + 1 AS entry_no",
+            "job",
+            "get(pair, 0) AS log_id",
+            "get(pair, 1) AS raw_log",
         )
     )
     return with_json(entries, "document", "raw_log").where(F.isnotnull("document"))

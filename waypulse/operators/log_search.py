@@ -102,7 +102,8 @@ def fields_table(entries: DataFrame, job: str | None = None, component: str | No
 def task_labels_table(entries: DataFrame, contains: str = "") -> DataFrame:
     """The scheduler's entries that contain a text, with workflow, task and level as columns."""
     shown = [null_if_empty(label(name)).alias(name) for name in ("dag_id", "task_id", "log_level")]
-    return select_logs(entries, LogFilter({"job": SCHEDULER_JOB}, contains=[contains])).select("entry_id", "ts", *shown, "line")
+    matching = select_logs(entries, LogFilter({"job": SCHEDULER_JOB}, contains=[contains]))
+    return matching.select("entry_id", "ts", *shown, "line")
 
 
 def stream_cardinality(entries: DataFrame) -> DataFrame:

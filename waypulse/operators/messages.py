@@ -71,13 +71,15 @@ def decode_road_messages(messages: DataFrame, topic: str = ROAD_TOPIC) -> DataFr
 
 def refused_roads(items: DataFrame) -> DataFrame:
     """The items of :func:`decode_road_messages` that belong in the quarantine."""
-    return as_rejects(items.where(F.col("status") != "ok"), "road_message", ["message_id", "item_no"], "status", "payload")
+    refused = items.where(F.col("status") != "ok")
+    return as_rejects(refused, "road_message", ["message_id", "item_no"], "status", "payload")
 
 
 def road_name_conflicts(items: DataFrame, roads: DataFrame) -> DataFrame:
     """The names that occur more than once among decoded items and stored roads, and in how many variants."""
     incoming = items.where(F.col("status") == "ok").select("road_name", *ROAD_COORDINATES, "message_id")
-    occurrences = incoming.unionByName(roads.select("road_name", *ROAD_COORDINATES, "road_id"), allowMissingColumns=True)
+    stored = roads.select("road_name", *ROAD_COORDINATES, "road_id")
+    occurrences = incoming.unionByName(stored, allowMissingColumns=True)
     variants = occurrences.groupBy("road_name", *ROAD_COORDINATES).agg(
         F.min("road_id").alias("road_id"),
         F.count("message_id").alias("incoming"),

@@ -13,7 +13,7 @@ from waypulse.operators.discovery import road_ways
 from waypulse.operators.skew import salted_join
 from waypulse.workspace import materialize
 
-# A task contracts this many Arrow batches at a time: two million edges at Spark's default batch size.
+# A task works on this many Arrow batches at a time: two million edges at Spark's default batch size.
 _BATCHES_PER_CHUNK = 200
 
 
@@ -22,8 +22,7 @@ def road_networks(ways: DataFrame) -> DataFrame:
     listed = road_ways(ways).select("way_id", F.array_compact("nodes").alias("nodes")).where(F.size("nodes") > 0)
     on_nodes = listed.select(F.explode("nodes").alias("vertex"), F.col("way_id").alias("root"))
     roots = connected_components(_overlaps(on_nodes)).withColumnRenamed("vertex", "way_id")
-    members = listed.join(roots, "way_id", "left").select("way_id", F.coalesce("root", "way_id").alias("root"))
-    members = materialize(members)
+    members = materialize(listed.join(roots, "way_id", "left").selectExpr("way_id", "coalesce(root, way_id) AS root"))
     networks = members.groupBy("root").agg(F.min("way_id").alias("network_id"), F.count("*").alias("network_ways"))
     return salted_join(members, networks, ["root"], ["way_id"]).drop("root")
 
@@ -31,7 +30,7 @@ def road_networks(ways: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, root)`` for the ends of the edges ``(a, b)``; connected vertices have the same root.
 
-    In each pass, every task contracts the edges it holds to their roots, and roots that share a
+    In each pass, every task collapses the edges it holds to their roots, and roots that share a
     vertex become the edges of the next, smaller graph. Roots are picked by a fresh hash each time,
     so the number of passes grows with the logarithm of a chain's length. Edges are split by range,
     which keeps neighbouring ids together and spreads a vertex with very many edges.
@@ -39,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     passes = []
     while not edges.isEmpty():
-        contract = partial(_contract_chunks, salt=len(passes))
-        memberships = materialize(edges.repartitionByRange("a", "b").mapInPandas(contract, "vertex bigint, root bigint"))
+        ranges, find_roots = edges.repartitionByRange("a", "b"), partial(_roots_by_chunk, salt=len(passes))
+        memberships = materialize(ranges.mapInPandas(find_roots, "vertex bigint, root bigint"))
         passes.append(memberships.groupBy("vertex").agg(F.min("root").alias("root")))
         edges = materialize(_overlaps(memberships))
 
@@ -58,12 +57,12 @@ def _overlaps(memberships: DataFrame) -> DataFrame:
     return tied.where("a < root").selectExpr("a", "root AS b").distinct()
 
 
-def _contract_chunks(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
+def _roots_by_chunk(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-        yield _contract(pd.concat(chunk).to_numpy(), salt)
+        yield _local_roots(pd.concat(chunk).to_numpy(), salt)
 
 
-def _contract(edges: np.ndarray, salt: int) -> pd.DataFrame:
+def _local_roots(edges: np.ndarray, salt: int) -> pd.DataFrame:
     """Each vertex of ``edges`` with the vertex of lowest hash in its component, by hooking and pointer jumping."""
     vertices = pd.unique(edges.ravel())
     vertices = vertices[np.argsort(pd.util.hash_array(vertices ^ salt))]

@@ -48,9 +48,9 @@ def chosen_articles(responses: DataFrame) -> DataFrame:
     links = extract_links(successful_answers(responses, "ranking", "subject"), "body")
     titles = first_per_key(search_hits(responses), ["subject", "link"], ["call_id", "hit_no"]).drop("call_id", "hit_no")
     titled = salted_join(links, titles, ["subject", "link"], ["call_id"], "left")
-    return salted_join(titled, article_texts(responses), ["link"], ["call_id"], "left", keys_from=links).select(
-        "call_id", "link_no", "subject", "link", "title", F.coalesce("article_text", F.lit(NO_CONTENT)).alias("article_text")
-    )
+    fetched = salted_join(titled, article_texts(responses), ["link"], ["call_id"], "left", keys_from=links)
+    text = F.coalesce("article_text", F.lit(NO_CONTENT)).alias("article_text")
+    return fetched.select("call_id", "link_no", "subject", "link", "title", text)
 
 
 def _searches(responses: DataFrame) -> DataFrame:

@@ -100,8 +100,10 @@ def stream_error_gauge(facts: DataFrame, steps: Steps, jobs: str = INGEST_JOBS)
     """Each label set's last error count, red in the upper part of the range that all counts span."""
     series = errors_by_stream(facts, steps, jobs)
     low, high = F.min("entries"), F.max("entries")
+    # Counted in hundredths, the threshold is a whole number and the comparison exact.
     red_from = series.agg(100 * low + GAUGE_RED_PERCENT * (high - low)).scalar()
-    return series_last(series, ["label_set"]).withColumn("band", threshold_band(100 * F.col("entries"), {"red": red_from}))
+    band = threshold_band(100 * F.col("entries"), {"red": red_from})
+    return series_last(series, ["label_set"]).withColumn("band", band)
 
 
 def level_distribution(facts: DataFrame, steps: Steps) -> DataFrame:
@@ -208,7 +210,8 @@ def _error_rates(facts: DataFrame, steps: Steps, grid: DataFrame) -> DataFrame:
 
     level = F.col("level")
     counted = facts.withColumns({"errors": entries_if(level.isin(ERROR_LEVELS)), "total": entries_if(level != "")})
-    series = series_or_default(count_over_time(counted, STAGE, steps, ["errors", "total"]), grid, {"errors": 0, "total": 0})
+    counts = count_over_time(counted, STAGE, steps, ["errors", "total"])
+    series = series_or_default(counts, grid, {"errors": 0, "total": 0})
     percentage = F.coalesce(F.try_divide(100.0 * F.col("errors"), "total"), F.lit(0.0))
     metrics = {ERROR_COUNT: F.col("errors"), TOTAL_COUNT: F.col("total"), ERROR_PERCENTAGE: percentage}
     return stack_metrics(series, STAGE, metrics, "log_type")

@@ -20,14 +20,14 @@ FLOW_VALUES = ["current_speed", "free_flow_speed", "current_travel_time", "free_
 WEATHER_ANSWER = "current struct<condition: struct<text: string>, temp_c: double, humidity: double>"
 
 # Congestion classes, best first, and the least share of the free-flow speed that each but the last needs.
-CONGESTION_CLASSES = ["Free Flow", "Moderate", "Heavy", "Severe"]
-_LEAST_SPEED_SHARES = [1.0, 0.5, 0.3]
+_LEAST_SPEED_SHARES = {"Free Flow": 1.0, "Moderate": 0.5, "Heavy": 0.3}
+CONGESTION_CLASSES = [*_LEAST_SPEED_SHARES, "Severe"]
 CONGESTED_CLASSES = ["Heavy", "Severe"]
 
 
 def congestion_class(speed: Column, free_flow_speed: Column) -> Column:
     """The class of a speed, given the road's free-flow speed; null if either is unknown."""
-    reached = [F.when(speed >= share * free_flow_speed, name) for name, share in zip(CONGESTION_CLASSES, _LEAST_SPEED_SHARES)]
+    reached = [F.when(speed >= share * free_flow_speed, name) for name, share in _LEAST_SPEED_SHARES.items()]
     return F.coalesce(*reached, F.when(speed < free_flow_speed, CONGESTION_CLASSES[-1]))
 
 

@@ -68,7 +68,8 @@ def refused_samples(attempted: DataFrame) -> DataFrame:
 def poll_outcomes(attempted: DataFrame) -> DataFrame:
     """Per poll: how many points were planned and sampled, and an ``outcome`` that explains the difference."""
     sampled = F.col("status") == "ok"
-    counted = attempted.groupBy("poll_id", "road_id", F.when(F.isnull("point_idx"), F.col("status")).alias("fault")).agg(
+    fault = F.when(F.isnull("point_idx"), F.col("status")).alias("fault")
+    counted = attempted.groupBy("poll_id", "road_id", fault).agg(
         F.count("point_idx").alias("planned"),
         F.count_if(sampled).alias("sampled"),
         F.bool_or(sampled & F.isnotnull("weather_conditions")).alias("has_weather"),

@@ -45,7 +45,8 @@ class Steps:
         """All steps, as an array of timestamps."""
         if not (self.start and self.end and self.first <= self.last):
             raise ValueError("a gap-free series needs a start and an end with at least one step between them")
-        return F.transform(F.sequence(*(F.lit(micros(value)) for value in (self.first, self.last, self.step))), _timestamp)
+        first, last, step = micros(self.first), micros(self.last), micros(self.step)
+        return F.expr(f"transform(sequence({first}L, {last}L, {step}L), value -> timestamp_micros(value))")
 
 
 def count_over_time(
@@ -114,7 +115,3 @@ def threshold_band(value: Column, thresholds: Mapping[str, Column | float], base
     """The colour of the highest threshold that ``value`` reaches; ``thresholds`` are in rising order."""
     reached = [F.when(value >= threshold, colour) for colour, threshold in reversed(thresholds.items())]
     return F.coalesce(*reached, F.lit(base))
-
-
-def _timestamp(epoch_micros: Column) -> Column:
-    return F.timestamp_micros(epoch_micros)

@@ -50,7 +50,7 @@ def segments_near(places: DataFrame, segments: DataFrame) -> DataFrame:
         "lon + least(reach / cos(radians(lat)), 180) AS east",
     )
     place_cells = materialize(_cells(place_boxes, "lon", "place_x"))
-    grids_in_use = place_cells.agg(F.collect_set("grid")).scalar()
+    grids_in_use = F.lit(place_cells.agg(F.collect_set("grid")).first()[0] or _GRIDS[:1])
     segment_cells = _cells(_segment_boxes(segments.withColumn("grid", F.explode(grids_in_use))), "a_lon", "segment_x")
 
     pairs = salted_join(place_cells, segment_cells, _CELL, PLACE, rows_per_salt=_PLACES_PER_SALT).selectExpr(
@@ -116,6 +116,7 @@ def _cells(boxes: DataFrame, lon: str, shifted_lon: str) -> DataFrame:
         boxes.withColumn("cell_row", F.explode(F.expr(cell_rows)))
         .withColumn("width", F.expr("greatest(1, floor(360 / grid * cos(radians((cell_row + 0.5D) * grid))))"))
         .withColumn("unwrapped", F.expr("explode(sequence(floor(west / 360 * width), floor(east / 360 * width)))"))
-        .selectExpr("*", "pmod(unwrapped, width) AS cell_column", f"{lon} - 360 * floor(unwrapped / width) AS {shifted_lon}")
+        .withColumn("cell_column", F.pmod("unwrapped", "width"))
+        .withColumn(shifted_lon, F.expr(f"{lon} - 360 * floor(unwrapped / width)"))
         .drop("south", "north", "west", "east", "width", "unwrapped")
     )

@@ -100,7 +100,8 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime =
         counted = F.col("entries")
         if name in _RATE_TOTALS:
             counted = F.when(F.col("log_type") == panels.TOTAL_COUNT, F.col(_RATE_TOTALS[name]).cast("bigint"))
-        return table.agg(F.lit(name), F.count("*"), F.coalesce(F.sum(counted), F.lit(0))).toDF("panel", "row_count", "total")
+        total = F.coalesce(F.sum(counted), F.lit(0))
+        return table.agg(F.lit(name).alias("panel"), F.count("*").alias("row_count"), total.alias("total"))
 
     stored = refresh_dashboards(spark, data_dir, scratch_folder(spark, "dashboards"), _shown(as_of))
     return reduce(DataFrame.union, (summarize(name, table) for name, table in stored.items()))

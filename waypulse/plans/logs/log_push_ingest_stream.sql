@@ -1,5 +1,7 @@
 WITH streams AS (
-    SELECT received_at, unnest(try_cast(body AS JSON) -> '$.streams[*]') AS element FROM log_payloads WHERE kind = 'push'
+    SELECT received_at, unnest(try_cast(body AS JSON) -> '$.streams[*]') AS element
+    FROM log_payloads
+    WHERE kind = 'push'
 ), pairs AS (
     SELECT received_at, unnest(element -> '$.values[*]') AS pair,
            list_sort(map_entries(try_cast(element -> '$.stream' AS MAP(VARCHAR, VARCHAR)))) AS labels

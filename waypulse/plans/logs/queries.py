@@ -57,7 +57,8 @@ def task_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scheduler's log files into a log store, and return its labelled, timed entries."""
     location = scratch_folder(spark, "task-logs")
     ingest_task_logs(stream_table(spark, data_dir, "task_log_files"), location).awaitTermination()
-    return task_entry_table(spark, location).read().withColumnRenamed("line", "message").select(*task_logs.ENTRY_COLUMNS)
+    entries = task_entry_table(spark, location).read()
+    return entries.withColumnRenamed("line", "message").select(*task_logs.ENTRY_COLUMNS)
 
 
 def log_search(
@@ -83,7 +84,9 @@ def log_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_values(read_table(spark, data_dir, "log_entries"))
 
 
-def log_fields_table(spark: SparkSession, data_dir: str, job: str | None = None, component: str | None = None) -> DataFrame:
+def log_fields_table(
+    spark: SparkSession, data_dir: str, job: str | None = None, component: str | None = None
+) -> DataFrame:
     """Expand the JSON lines of application logs into columns."""
     return fields_table(read_table(spark, data_dir, "log_entries"), job, component)
 

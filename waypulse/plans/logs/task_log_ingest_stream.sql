@@ -7,8 +7,9 @@ WITH files AS (
     FROM task_log_files
     WHERE suffix(file_path, '.log') AND content <> ''
 ), parsed AS (
-    SELECT *, regexp_extract(line, '(?s)^\[([-0-9T:+.]+)\] \{[^}]+\} ([A-Z]+) - (.*)', ['time', 'level', 'rest']) AS head
-    FROM (SELECT file_path, modified_at, path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
+    SELECT *, regexp_extract(line, '(?s)^\[([-0-9T:+.]+)\] \{[^}]+\} ([A-Z]+) - (.*)',
+                             ['time', 'level', 'rest']) AS head
+    FROM (SELECT * EXCLUDE (pieces, lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
 )
 SELECT file_path, line_no::INT AS line_no, nullif(path.dag, '') AS dag_id, nullif(path.run, '') AS run_id,
        nullif(path.task, '') AS task_id, try_cast(path.attempt AS INT) AS attempt,

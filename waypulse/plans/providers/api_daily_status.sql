@@ -10,6 +10,7 @@ WITH calls AS (
     FROM (SELECT unnest(generate_series(min(day), max(day) + 1, INTERVAL 1 DAY))::DATE AS day FROM calls)
 )
 SELECT day, api, count(call_id) AS calls, count(*) FILTER (outcome = 'success') AS successes,
-       count(*) FILTER (in_streak) AS failures, count(*) FILTER (in_streak AND kind = 'route' AND nth >= 5) > 0 AS is_down
+       count(*) FILTER (in_streak) AS failures,
+       count(*) FILTER (in_streak AND kind = 'route' AND nth >= 5) > 0 AS is_down
 FROM calendar LEFT JOIN numbered USING (day, api)
 GROUP BY day, api

@@ -20,8 +20,8 @@ def provider_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, roads, responses = read_tables(spark, data_dir, "discovery_runs", "roads", "provider_responses")
     maps = requests.map_requests(valid_runs(runs)).selectExpr("kind", "run_id AS key_id", "0 AS point_idx", "request")
     routes = requests.route_requests(roads).selectExpr("kind", "road_id", "0", "request")
-    points = requests.point_requests(sampling_points(roads, responses)).select("kind", "road_id", "point_idx", "request")
-    return maps.union(routes).union(points)
+    points = requests.point_requests(sampling_points(roads, responses))
+    return maps.union(routes).union(points.select("kind", "road_id", "point_idx", "request"))
 
 
 def flow_request_jitter(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -35,7 +35,8 @@ def provider_fetch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every poll's weather, with retries, from a connection that replays the recorded calls."""
     recorded = read_table(spark, data_dir, "provider_responses")
     fetcher = Fetcher(spark, scratch_folder(spark, "fetch"), replay(recorded.where(F.col("kind") == "weather")))
-    fetcher.fetch(recorded.where(F.isnotnull("poll_id")).select("poll_id").distinct().withColumn("kind", F.lit("weather")))
+    polls = recorded.where(F.isnotnull("poll_id")).select("poll_id").distinct()
+    fetcher.fetch(polls.withColumn("kind", F.lit("weather")))
     return fetcher.responses.read().select("poll_id", "attempt", "status", "body", "is_final")
 
 

@@ -1,13 +1,20 @@
-"""All named queries by name."""
+"""All named queries by name, and their parameters."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
 from importlib import import_module
+from types import UnionType
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from waypulse.functions.time import parse_time
+
 AREAS = ["roads", "sampling", "store", "providers", "news", "logs", "dashboards", "traffic"]
 
+_PARSERS = {str: str, int: int, float: float, datetime: parse_time}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every area's ``queries`` module."""
@@ -18,3 +25,19 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def plain_parameters(query: Callable[..., DataFrame]) -> dict[str, Callable[[str], object]]:
+    """Those of a query's own parameters that can be given as text, each with its parser."""
+    own = list(inspect.signature(query).parameters.values())[2:]
+    kinds = {parameter.name: parameter.annotation for parameter in own}
+    first_choices = {name: get_args(kind)[0] if isinstance(kind, UnionType) else kind for name, kind in kinds.items()}
+    return {name: _PARSERS[kind] for name, kind in first_choices.items() if kind in _PARSERS}
+
+
+def parse_parameters(query: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for a query, from their texts."""
+    parsers = plain_parameters(query)
+    if unknown := sorted(set(texts) - set(parsers)):
+        raise ValueError(f"{query.__name__} has no parameter {unknown[0]}; it takes {sorted(parsers)}")
+    return {name: parsers[name](text) for name, text in texts.items()}

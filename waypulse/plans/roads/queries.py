@@ -56,7 +56,8 @@ def road_discovery_from_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_routes_from_map(spark: SparkSession, data_dir: str, max_length_m: float = 5000.0) -> DataFrame:
     """Measure each discovered road's shortest route from start to end on the stored map."""
     runs, ways, nodes = _runs_and_map(spark, data_dir)
-    routed = with_route_length(spatial.roads_at_places(runs, ways, nodes), spatial.way_segments(ways, nodes), max_length_m)
+    roads = spatial.roads_at_places(runs, ways, nodes)
+    routed = with_route_length(roads, spatial.way_segments(ways, nodes), max_length_m)
     return spatial.for_each_run(runs, routed).select("run_id", "road_name", "route_m")
 
 
@@ -94,7 +95,8 @@ def road_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_onboarding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from typed coordinates to newly stored roads and their first poll messages in one run."""
     store = Store(spark, scratch_folder(spark, "onboarding"), base=data_dir)
-    finders = onboard_roads(store, data_dir).groupBy("road_name").agg(
+    found = onboard_roads(store, data_dir)
+    finders = found.groupBy("road_name").agg(
         F.min_by("run_id", F.struct("sent_at", "run_id")).alias("run_id"), F.count("*").alias("runs")
     )
     polls = Outbox(spark, store.location).read(messages.POLL_TOPIC).selectExpr("message_key AS road_id", "payload")

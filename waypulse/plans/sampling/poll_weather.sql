@@ -4,8 +4,8 @@ WITH calls AS (
     WHERE kind = 'weather' AND poll_id IS NOT NULL AND attempt BETWEEN 1 AND 3
 ), good AS (
     SELECT poll_id, attempt,
-           if(json_type(report, '$.current.condition.text') = 'VARCHAR', report ->> '$.current.condition.text', 'Unknown')
-               AS weather_conditions,
+           if(json_type(report, '$.current.condition.text') = 'VARCHAR',
+              report ->> '$.current.condition.text', 'Unknown') AS weather_conditions,
            if(json_type(report, '$.current.temp_c') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
               (report ->> '$.current.temp_c')::DOUBLE, 0) AS temperature,
            if(json_type(report, '$.current.humidity') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),

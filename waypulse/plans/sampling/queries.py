@@ -17,7 +17,9 @@ from waypulse.streaming.topic_tail import read_tail, tail_topics
 from waypulse.workspace import scratch_folder
 
 
-def poll_publish_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: int | None = None) -> DataFrame:
+def poll_publish_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: int | None = None
+) -> DataFrame:
     """Publish one poll per stored road, and read the messages back."""
     outbox = publish_polls(spark, data_dir, scratch_folder(spark, "polls"), as_of, limit)
     return outbox.read(POLL_TOPIC).selectExpr("message_key AS road_id", "topic", "payload", "sent_at")
@@ -86,7 +88,8 @@ def traffic_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the polls into the store, and return the added traffic rows with the weather they link to."""
     store = Store(spark, scratch_folder(spark, "traffic-ingest"), base=data_dir)
-    ingest_traffic(stream_table(spark, data_dir, "topic_messages"), store, recorded_answers(data_dir)).awaitTermination()
+    messages = stream_table(spark, data_dir, "topic_messages")
+    ingest_traffic(messages, store, recorded_answers(data_dir)).awaitTermination()
     return with_weather(store.traffic.added(), store.weather.read()).drop("load", "has_weather")
 
 

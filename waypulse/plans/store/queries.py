@@ -52,7 +52,8 @@ def store_bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(schema_name: str, table_name: str) -> DataFrame:
         table = spark.table(f"{schema_name}.{table_name}")
-        described = table.agg(F.lit(schema_name), F.lit(table_name), F.lit(",".join(sorted(table.columns))), F.count("*"))
+        column_names = ",".join(sorted(table.columns))
+        described = table.agg(F.lit(schema_name), F.lit(table_name), F.lit(column_names), F.count("*"))
         return described.toDF("schema_name", "table_name", "column_names", "row_count")
 
     return reduce(DataFrame.union, (describe(*listed) for listed in list_tables(spark, schema)))
@@ -127,7 +128,8 @@ def history_archive_job(
     traffic, weather = read_tables(spark, data_dir, "traffic_data", "weather_data")
     archive_readings(traffic.where(F.col("recorded_at") < instant(first_load_before)), weather, archive)
     archive_readings(traffic, weather, archive)
-    return read_archive(spark, archive).groupBy("day").agg(
+    archived = read_archive(spark, archive)
+    return archived.groupBy("day").agg(
         F.count("*").alias("readings"),
         F.count_if("has_weather").alias("with_weather"),
         F.count_distinct("road_id").alias("roads"),

@@ -38,17 +38,23 @@ class Database:
     def read(self, table: str) -> DataFrame:
         """A stored table with its declared types, read in parallel ranges."""
         column = _SPLIT_BY[table]
-        bounds = self._reader(query=f'SELECT min("{column}") AS low, max("{column}") AS high FROM {self.schema}.{table}')
+        bounds = self._reader(
+            query=f'SELECT min("{column}") AS low, max("{column}") AS high FROM {self.schema}.{table}'
+        )
         low, high = bounds.load().select(F.col("low").cast("string"), F.col("high").cast("string")).first()
         reader = self._reader(dbtable=f"{self.schema}.{table}", fetchsize=_ROWS_PER_TRIP)
         if low is not None:
-            reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
+            reader = reader.options(
+                partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
+            )
         return reader.load().to(StructType.fromDDL(TABLES[table]))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows in batches, one transaction per connection."""
         writer = rows.write.format("jdbc").mode("append").options(**self.options)
-        writer.save(url=self.url, dbtable=f"{self.schema}.{table}", batchsize=_ROWS_PER_TRIP, numPartitions=self.connections)
+        writer.save(
+            url=self.url, dbtable=f"{self.schema}.{table}", batchsize=_ROWS_PER_TRIP, numPartitions=self.connections
+        )
 
     def _reader(self, **options: str | int) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.options, **options)

@@ -40,4 +40,5 @@ def export_json(rows: DataFrame, path: str) -> None:
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`export_json` wrote, with each record's ``field_count`` to show that it is whole."""
     record = F.from_json("value", schema, {**_TIMES, "mode": "FAILFAST"})
-    return spark.read.text(path).select(F.inline(F.array(record)), F.size(F.json_object_keys("value")).alias("field_count"))
+    field_count = F.size(F.json_object_keys("value")).alias("field_count")
+    return spark.read.text(path).select(F.inline(F.array(record)), field_count)

@@ -77,10 +77,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 @contextmanager
 def staging(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new name in ``parent`` that Spark's readers pass over. What is left under it afterwards is removed."""
+    """A new path inside ``parent`` that readers of ``parent`` pass over. What is left there afterwards is removed."""
     path = f"{parent}/_staging-{uuid.uuid4().hex}"
     try:
-        yield path
+        yield f"{path}/content"
     finally:
         system, location = _locate(spark, path)
         system.delete(location, True)

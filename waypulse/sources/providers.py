@@ -36,7 +36,9 @@ def request_key() -> Column:
 
 def replay(responses: DataFrame) -> Connection:
     """A connection that answers each attempt with its first recorded response, or stays silent."""
-    keyed = responses.select(request_key().alias("request_key"), "attempt", "call_id", "url", "status", "body", "fetched_at")
+    keyed = responses.select(
+        request_key().alias("request_key"), "attempt", "call_id", "url", "status", "body", "fetched_at"
+    )
     recorded = first_per_key(keyed, ["request_key", "attempt"], ["call_id"]).drop("call_id")
     return lambda calls: calls.join(recorded, ["request_key", "attempt"], "left")
 
@@ -80,7 +82,12 @@ class HttpConnection:
         return calls.repartition(self.connections, "request_key").mapInArrow(self._call_all, schema)
 
     def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = {"url": pa.string(), "status": pa.int32(), "body": pa.string(), "fetched_at": pa.timestamp("us", "UTC")}
+        fields = {
+            "url": pa.string(),
+            "status": pa.int32(),
+            "body": pa.string(),
+            "fetched_at": pa.timestamp("us", "UTC"),
+        }
         for batch in batches:
             for offset in range(0, len(batch), _CALLS_PER_BATCH):
                 calls = batch.slice(offset, _CALLS_PER_BATCH)

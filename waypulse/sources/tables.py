@@ -162,12 +162,14 @@ class KeyedTable:
 
     def _live_loads(self, span: Span | None = None) -> list[str]:
         loads = self.changes.loads(span)
-        return loads if self.changes.time_column else loads[(len(loads) - 1) // self.snapshot_every * self.snapshot_every :]
+        last_snapshot = (len(loads) - 1) // self.snapshot_every * self.snapshot_every
+        return loads if self.changes.time_column else loads[last_snapshot:]
 
     def _current(self, span: Span | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         loads = self._live_loads(span)
         versions = narrow(self.changes.read_loads(loads, span))
-        return (last_per_key(versions, self.keys, ["load"]) if len(loads) > 1 else versions).select(*self.changes.columns)
+        current = last_per_key(versions, self.keys, ["load"]) if len(loads) > 1 else versions
+        return current.select(*self.changes.columns)
 
 
 @dataclass(frozen=True)

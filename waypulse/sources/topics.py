@@ -30,10 +30,11 @@ class Outbox:
 
     def publish(self, messages: DataFrame) -> None:
         """Publish ``(topic, message_key, sent_at, payload)`` rows, except those published before."""
-        messages = materialize(messages)
-        published = within(self._table.read(), "sent_at", time_span(messages, "sent_at") if self._table.loads() else None)
-        fresh = messages.join(published, ["topic", "message_key", "sent_at"], "left_anti")
-        numbered = assign_ids(fresh, "message_id", ["sent_at", "message_key"], self._table.highest_id())
+        if self._table.loads():
+            messages = materialize(messages)
+            published = within(self._table.read(), "sent_at", time_span(messages, "sent_at"))
+            messages = messages.join(published, ["topic", "message_key", "sent_at"], "left_anti")
+        numbered = assign_ids(messages, "message_id", ["sent_at", "message_key"], self._table.highest_id())
         partition = F.pmod("message_key", self._partitions).cast("int")
         self._table.append(numbered.withColumns({"topic_partition": partition, "topic_offset": F.col("message_id")}))
 

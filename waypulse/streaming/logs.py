@@ -30,7 +30,8 @@ from waypulse.workspace import materialize, run_together
 _DELIVERIES = """
     label_set string, ts_ns bigint, line string, deliveries bigint, received_at timestamp, ts timestamp,
     labels array<struct<key: string, value: string>>"""
-_TASK_ENTRY = "file_path string, line_no int, dag_id string, run_id string, task_id string, attempt int, log_level string"
+_TASK_ENTRY = """
+    file_path string, line_no int, dag_id string, run_id string, task_id string, attempt int, log_level string"""
 _METRICS = "job string, component string, stage string, step_ts timestamp, entries bigint, errors bigint"
 
 
@@ -48,7 +49,7 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
     """Keep adding pushed entries to :func:`pushed_entry_table`, a retried one once.
 
     Unreadable bodies, bad pairs and entries that were over a week old on arrival are quarantined.
-    A watermark could not stand in for that rule, since it judges an entry by the times of others.
+    A watermark could not stand in for that rule, since it measures an entry against the times of others.
     """
     spark = payloads.sparkSession
     accepted, deliveries = pushed_entry_table(spark, location), _delivery_table(spark, location)
@@ -62,7 +63,8 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
         admitted = unseen.where(F.col("status") == "accepted").withColumns(
             {"ingested_at": F.col("received_at"), "labels": F.map_from_entries("labels")}
         )
-        too_old = as_rejects(unseen.where(F.col("status") != "accepted"), "log_push", ["ts_ns", "label_set"], "status", "line")
+        expired = unseen.where(F.col("status") != "accepted")
+        too_old = as_rejects(expired, "log_push", ["ts_ns", "label_set"], "status", "line")
         faulty = as_rejects(pairs.where(F.isnotnull("fault")), "log_push", ENTRY_POSITION, "fault", "evidence")
         run_together(
             spark,

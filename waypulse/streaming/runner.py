@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from waypulse.workspace import short_lived_intermediates
+
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -24,7 +26,8 @@ def start_stream(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        handle(batch, f"{query_id}-{batch_id}")
+        with short_lived_intermediates(batch.sparkSession):
+            handle(batch, f"{query_id}-{batch_id}")
 
     writer = rows.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -28,7 +28,8 @@ def tail_topics(
         skipped.append(after.groupBy(*_PARTITION).agg(F.max("topic_offset").alias("last_skipped")), "start")
 
     def handle(batch: DataFrame, _: str) -> None:
-        wanted = batch.join(skipped.read(), _PARTITION, "left").where("last_skipped IS NULL OR topic_offset > last_skipped")
+        placed = batch.join(skipped.read(), _PARTITION, "left")
+        wanted = placed.where("last_skipped IS NULL OR topic_offset > last_skipped")
         saved = read_tail(spark, location).drop("recency")
         candidates = wanted.select(*saved.columns).union(saved).distinct()
         newest = top_per_key(candidates, ["topic"], [F.desc(name) for name in _NEWEST_BY], n, "recency")

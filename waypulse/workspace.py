@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_intermediates: ContextVar[str | None] = ContextVar("intermediates", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -25,13 +28,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; a temporary one only in local mode."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="waypulse-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="waypulse-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,24 +42,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def unique_name(prefix: str) -> str:
-    """A name for a catalog object that no other run uses."""
+    """A name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later steps survive a lost executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a table in the shared folder, so that later steps survive a lost executor.
+
+    Unlike a checkpoint, the table is compressed, can be read by column, and tells Catalyst its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{_intermediates.get() or scratch_folder(spark, 'step')}/{unique_name('rows')}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the actions of a block. What a lost one held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Keep what :func:`materialize` writes during the block only until its end, as an endless stream must."""
+    with folders.staging(spark, shared_folder(spark)) as folder:
+        token = _intermediates.set(folder)
+        try:
+            yield
+        finally:
+            _intermediates.reset(token)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -74,5 +82,5 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [result.result() for result in pending]
