@@ -1,6 +1,8 @@
 """Every named query against the same result stated in SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
@@ -49,40 +51,67 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def run_all(spark, data_dir, names):
+    """Each query's finished future. On small tables queries mostly wait, so several run at a time."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+def run_without_broadcasts(spark, data_dir, names):
+    """Like ``run_all``, planned as for large tables, and with the names of all physical operators used."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        results = run_all(spark, data_dir, names)
+    return results, set(re.findall(r"^\(\d+\) (\w+)", "\n".join(plans), re.MULTILINE))
+
+
 @pytest.fixture(scope="module")
-def empty_data_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def results(spark, data_dir):
+    return run_all(spark, data_dir, SQL_OF_QUERY)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
     for table in TABLES:
         land(folder, table, [])
-    return str(folder)
+    return run_all(spark, folder, QUERIES)
 
 
 @pytest.fixture(scope="module")
-def rough_data_dir(data_dir, tmp_path_factory):
+def rough(spark, data_dir, tmp_path_factory):
+    """A corrupted ``data_dir``, the ``results`` on it, and the ``operators`` of each special query and of the rest."""
     folder = str(tmp_path_factory.mktemp("rough"))
     write_rough_copy(data_dir, folder)
-    return folder
+    run = SimpleNamespace(data_dir=folder, results={}, operators={})
+    groups = {name: [name] for name in OPERATORS_WITH_A_REASON}
+    groups["all others"] = [name for name in QUERIES if name not in groups]
+    for group, names in groups.items():
+        finished, run.operators[group] = run_without_broadcasts(spark, folder, names)
+        run.results.update(finished)
+    return run
 
 
 @pytest.mark.parametrize("name", SQL_OF_QUERY)
-def test_query_equals_its_sql(spark, data_dir, name):
+def test_query_equals_its_sql(results, data_dir, name):
     expected = duckdb_rows(data_dir, load_sql(SQL_OF_QUERY[name]))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_holds_up_on_corrupted_and_skewed_rows(spark, rough_data_dir, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
-        result = QUERIES[name](spark, rough_data_dir).toArrow()
+def test_query_holds_up_on_corrupted_and_skewed_rows(rough, name):
+    result = rough.results[name].result()
     assert result.num_rows > 0
-    operators = set(re.findall(r"^\(\d+\) (\w+)", "\n".join(plans), re.MULTILINE))
-    assert "Scan" in operators
-    assert operators & NEED_A_REASON == OPERATORS_WITH_A_REASON.get(name, set())
     if name in SQL_OF_QUERY:
-        assert_same_rows(result, duckdb_rows(rough_data_dir, load_sql(SQL_OF_QUERY[name])))
+        assert_same_rows(result, duckdb_rows(rough.data_dir, load_sql(SQL_OF_QUERY[name])))
+
+
+def test_no_plan_uses_a_cross_join_a_broadcast_or_python_without_a_reason(rough):
+    assert "SortMergeJoin" in rough.operators["all others"]
+    used = {group: operators & NEED_A_REASON for group, operators in rough.operators.items()}
+    assert used == {"all others": set(), **OPERATORS_WITH_A_REASON}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_data_dir, name):
-    assert len(QUERIES[name](spark, empty_data_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_runs_on_empty_tables(empty_results, name):
+    assert empty_results[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
