@@ -16,6 +16,7 @@ from waypulse.plans.sql import load_sql
 from waypulse.sources.datasets import read_tables
 
 TOWNS = [(28.6, 77.4), (0.0, 0.0), (-16.8, 180.0), (70.0, 20.0), (89.99, 0.0)]
+TRIPS = "start_node bigint, start_lat double, start_lon double, end_node bigint, end_lat double, end_lon double"
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -123,8 +124,7 @@ def test_cheapest_paths_equal_brute_force_in_roomy_and_crowded_cubes(spark, max_
     lists = [[first + generator.randrange(29) for _ in range(4)] for first in range(0, 150, 30) for _ in range(20)]
     ways = frame(spark, "map_ways", [way(i, ids) for i, ids in enumerate(lists)])
     measured = measure_segments(way_segments(ways, frame(spark, "map_nodes", [(i, *at) for i, at in nodes.items()])))
-    schema = "start_node bigint, start_lat double, start_lon double, end_node bigint, end_lat double, end_lon double"
-    trips = frame(spark, schema, [(a, *nodes[a], b, *nodes[b]) for a in nodes for b in nodes])
+    trips = frame(spark, TRIPS, [(a, *nodes[a], b, *nodes[b]) for a in nodes for b in nodes])
 
     found = rows_of(cheapest_paths(trips, measured, 1800.0, max_segments_per_cube=max_segments_per_cube))
     steps = steps_of(measured)
@@ -136,6 +136,13 @@ def test_cheapest_paths_equal_brute_force_in_roomy_and_crowded_cubes(spark, max_
         assert sum(dict(steps[a])[b] for a, b in zip(path, path[1:])) == pytest.approx(cost)
 
 
+def test_a_trip_far_from_any_segment_has_a_path_only_to_itself(spark):
+    nodes = frame(spark, "map_nodes", [(1, 0.0, 0.0), (2, 0.001, 0.0)])
+    measured = measure_segments(way_segments(frame(spark, "map_ways", [way(1, [1, 2])]), nodes))
+    trips = frame(spark, TRIPS, [(8, 50.0, 0.0, 8, 50.0, 0.0), (8, 50.0, 0.0, 9, 50.001, 0.0)])
+    assert rows_of(cheapest_paths(trips, measured, 5000.0)) == [(8, 8, 0.0, [8])]
+
+
 def test_routes_of_the_discovered_roads(spark, data_dir):
     ends = f"""
         SELECT run_id, road_name, first(nodes[1] ORDER BY start_lat, start_lon, nodes[1]) AS start_node,

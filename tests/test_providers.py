@@ -3,6 +3,8 @@
 import json
 import time
 from datetime import date
+from io import BytesIO
+from urllib.error import HTTPError
 from urllib.parse import unquote
 
 import pytest
@@ -13,10 +15,10 @@ from tests.support import assert_same_rows, at, duckdb_rows, failing_append, fra
 from waypulse.jobs.fetching import Fetcher, fetch_all
 from waypulse.operators.api_usage import daily_status, outage_periods
 from waypulse.operators.redaction import MAX_PATTERN_CHARACTERS, redact_requests, scrub_leaks
-from waypulse.plans.providers.queries import flow_request_jitter
+from waypulse.plans.providers.queries import flow_request_jitter, provider_fetch_live
 from waypulse.plans.sql import load_sql
 from waypulse.sources.datasets import stream_table
-from waypulse.sources.providers import Endpoint, HttpConnection, replay
+from waypulse.sources.providers import Endpoint, HttpConnection, http_get, read_connection, replay
 from waypulse.sources.store import Store
 from waypulse.streaming.api_status import status_table, track_api_status
 from waypulse.streaming.ingest import ingest_traffic, live_answers
@@ -110,6 +112,37 @@ def test_live_fetch_survives_timeouts_and_lands_no_key(spark, inputs, output, co
     assert "made-up-key" not in str(rows_of(landed))
 
 
+def test_a_dry_run_asks_for_exactly_what_the_runs_and_polls_need(spark, small_data_dir, inputs):
+    # A replay gives a route's first answer and the SQL uses its newest, so each route keeps only one here.
+    one_per_route = "kind <> 'route' OR row_number() OVER (PARTITION BY kind, road_id ORDER BY call_id) = 1"
+    land(inputs, "provider_responses", duckdb_rows(small_data_dir, f"FROM provider_responses QUALIFY {one_per_route}"))
+    for table in ("discovery_runs", "roads", "topic_messages"):
+        land(inputs, table, duckdb_rows(small_data_dir, f"FROM {table}"))
+    needed = f"""
+        WITH polls AS (SELECT * FROM ({load_sql("poll_road_lookup")}) WHERE status = 'ok'),
+             points AS (SELECT * FROM polls JOIN ({load_sql("route_thinning")}) USING (road_id))
+        SELECT 'map/' || run_id AS request_key FROM ({load_sql("coordinate_validation")}) WHERE status = 'valid'
+        UNION SELECT 'route/' || road_id FROM polls
+        UNION SELECT 'weather/' || poll_id FROM points
+        UNION SELECT 'flow/' || poll_id || '/' || point_idx FROM points"""
+    assert_same_rows(provider_fetch_live(spark, inputs).where("is_final"), duckdb_rows(inputs, needed))
+
+
+def test_an_http_error_is_an_answer(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 429, "Too Many Requests", None, BytesIO(b"quota spent"))
+
+    monkeypatch.setattr("waypulse.sources.providers.urlopen", refuse)
+    assert http_get("https://provider.example/", 1.0) == (429, "quota spent")
+
+
+def test_a_connection_is_described_by_a_file(tmp_path):
+    described = {"connections": 9, "endpoints": {"weather": {"url": "https://w.example/{request}", "timeout_s": 10}}}
+    (tmp_path / "providers.json").write_text(json.dumps(described))
+    expected = HttpConnection({"weather": Endpoint("https://w.example/{request}", None, 10)}, connections=9)
+    assert read_connection(str(tmp_path / "providers.json")) == expected
+
+
 def test_a_connection_keeps_to_its_rate(spark, connection):
     calls = spark.range(30).selectExpr("'flow' AS kind", "string(id) AS request", "string(id) AS request_key")
     started = time.monotonic()

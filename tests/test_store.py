@@ -47,6 +47,12 @@ AWKWARD_TEXTS = [
 ]
 
 
+@pytest.fixture
+def database(spark):
+    with trial_database(spark) as opened:
+        yield opened
+
+
 def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
@@ -262,8 +268,7 @@ def test_archive_takes_late_rows_and_heals_after_a_stop(spark, output, monkeypat
     assert data_files(f"{output}/day=2025-04-13") == untouched
 
 
-def test_database_sync_skips_existing_keys_and_refuses_broken_rows(spark, inputs, output):
-    database = trial_database(spark)
+def test_database_sync_skips_existing_keys_and_refuses_broken_rows(spark, database, inputs, output):
     database.append("roads", frame(spark, "roads", [road(1, "Theirs"), road(5, "Taken")]))
     land(inputs, "roads", [road(1), road(2), road(3, "Taken"), road(4, "x" * 256)])
     land(

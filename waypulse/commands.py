@@ -1,9 +1,7 @@
 """What the command line can do: thin wrappers that open the given locations and call a job or a stream."""
 
-import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from waypulse.plans.registry import named_queries, parse_parameters
 from waypulse.sources import exports, log_files, topics
 from waypulse.sources.database import configured_database
 from waypulse.sources.datasets import read_table, stream_table
-from waypulse.sources.providers import Endpoint, HttpConnection
+from waypulse.sources.providers import read_connection
 from waypulse.sources.store import Store
 from waypulse.streaming import api_status, ingest, road_state, topic_tail
 from waypulse.streaming import logs as log_streams
@@ -95,7 +93,7 @@ def bootstrap(spark: SparkSession, store: str, data: str | None = None, schema:
 @command
 def fetch(spark: SparkSession, data: str, output: str, providers: str, quota: int | None = None) -> None:
     """Call the live providers for the discovery runs and polls, and land their answers."""
-    fetching.fetch_all(spark, data, fetching.Fetcher(spark, output, _connection(providers), quota))
+    fetching.fetch_all(spark, data, fetching.Fetcher(spark, output, read_connection(providers), quota))
 
 
 @command
@@ -249,7 +247,7 @@ def ingest_traffic(
 ) -> None:
     """Stream polls into the store, with the data folder's recorded answers or with live ones."""
     target = Store(spark, store, base)
-    answers = ingest.live_answers(target, _connection(providers)) if providers else ingest.recorded_answers(data)
+    answers = ingest.live_answers(target, read_connection(providers)) if providers else ingest.recorded_answers(data)
     # A live reading describes the present, so polls that were sent before the first start are of no use.
     polls = _messages(spark, data, kafka, POLL_TOPIC, from_latest=bool(providers))
     ingest.ingest_traffic(polls, target, answers, every).awaitTermination()
@@ -345,9 +343,3 @@ def _messages(
     if not data:
         raise ValueError("give --data or --kafka")
     return stream_table(spark, data, "topic_messages")
-
-
-def _connection(path: str) -> HttpConnection:
-    described = json.loads(Path(path).read_text(encoding="utf-8"))
-    endpoints = {kind: Endpoint(**endpoint) for kind, endpoint in described.pop("endpoints").items()}
-    return HttpConnection(endpoints, **described)

@@ -23,8 +23,8 @@ def null_if_empty(text: Column) -> Column:
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
-    """Whether the regular expression matches all of ``text``."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    """Whether the regular expression matches all of ``text``. A dot matches anything but a line feed."""
+    return text.rlike(rf"(?d)\A(?:{pattern})\z")
 
 
 def parse_decimal(text: Column) -> Column:

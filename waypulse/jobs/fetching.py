@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.functions.json import is_json_object, with_json
-from waypulse.operators.answers import HTTP_OK, answers_for_polls
+from waypulse.operators.answers import HTTP_OK, MAX_ATTEMPTS, answers_for_polls
 from waypulse.operators.discovery import valid_runs
 from waypulse.operators.keyed import assign_ids
 from waypulse.operators.messages import decode_polls
-from waypulse.operators.readings import MAX_WEATHER_ATTEMPTS
 from waypulse.operators.redaction import masked_url
 from waypulse.operators.requests import jittered_points, map_requests, point_requests, route_requests
 from waypulse.operators.routes import sampling_points
@@ -33,8 +32,8 @@ class Fetcher:
         self._connection = connection
         self._quota = quota
 
-    def fetch(self, requests: DataFrame, max_attempts: int = MAX_WEATHER_ATTEMPTS) -> None:
-        """Ask for the requests that are not finished: until a JSON object comes back, or ``max_attempts`` times.
+    def fetch(self, requests: DataFrame) -> None:
+        """Ask for the distinct requests that are not finished: until a JSON object comes back, or three times.
 
         Each attempt is written before the next begins, so no later step can repeat a call.
         """
@@ -43,31 +42,32 @@ class Fetcher:
         keyed = materialize(complete.select(*_REQUEST, request_key().alias("request_key")))
         # This range reaches the scan, which can then skip the files of most earlier requests.
         might_match = F.col("request_key").between(*keyed.agg(F.min("request_key"), F.max("request_key")).first())
-        for attempt in range(1, max_attempts + 1):
+        for attempt in range(1, MAX_ATTEMPTS + 1):
             past_this = self.responses.read().where(might_match & (F.col("is_final") | (F.col("attempt") >= attempt)))
-            due = self._within_quota(keyed.join(past_this, "request_key", "left_anti"))
-            calls = assign_ids(due, "call_id", ["request_key"], self.responses.highest_id())
-            answers = self._connection(calls.withColumn("attempt", F.lit(attempt)))
-            landed = with_json(answers, "answer", f"if(status = {HTTP_OK}, body, NULL)").withColumns(
-                {
-                    "is_final": is_json_object("answer") | F.lit(attempt == max_attempts),
-                    "url": F.coalesce(masked_url("url"), F.lit("")),
-                    "fetched_at": F.coalesce("fetched_at", F.current_timestamp()),
-                }
-            )
-            self.responses.append(landed)
+            self._call(self._within_quota(keyed.join(past_this, "request_key", "left_anti")), attempt)
 
     def fetch_for_polls(self, polls: DataFrame, roads: DataFrame) -> DataFrame:
         """Fetch the routes that polled roads still lack, then each poll's weather and flow; returns all responses."""
         polled = roads.join(polls.select("road_id").distinct(), "road_id", "left_semi")
         self.fetch(route_requests(polled))
         points = jittered_points(polls, sampling_points(polled, answers_for_polls(self.responses.read(), polls)))
-        requests = materialize(point_requests(points, ("query_lat", "query_lon")))
-        self.fetch(requests.where(F.col("kind") == "weather").drop("point_idx"))
-        # A speed is only good for the moment of its poll, so a failed flow call is not repeated.
-        self.fetch(requests.where(F.col("kind") == "flow"), max_attempts=1)
+        self.fetch(point_requests(points, ("query_lat", "query_lon")))
         return self.responses.read()
 
+    def _call(self, due: DataFrame, attempt: int) -> None:
+        calls = assign_ids(due, "call_id", ["request_key"], self.responses.highest_id())
+        answers = self._connection(calls.withColumn("attempt", F.lit(attempt)))
+        # A speed is only good for the moment of its poll, so a failed flow call is not repeated.
+        is_last_attempt = (F.col("kind") == "flow") | F.lit(attempt == MAX_ATTEMPTS)
+        landed = with_json(answers, "answer", f"if(status = {HTTP_OK}, body, NULL)").withColumns(
+            {
+                "is_final": is_json_object("answer") | is_last_attempt,
+                "url": F.coalesce(masked_url("url"), F.lit("")),
+                "fetched_at": F.coalesce("fetched_at", F.current_timestamp()),
+            }
+        )
+        self.responses.append(landed)
+
     def _within_quota(self, due: DataFrame) -> DataFrame:
         if self._quota is None:
             return due

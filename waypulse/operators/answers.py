@@ -1,5 +1,7 @@
 """Picking, from all recorded provider calls, the answers that a job should read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from waypulse.operators.keyed import last_per_key
 
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
+MAX_ATTEMPTS = 3
 CALL_ORDER = ["fetched_at", "call_id"]
 
 
@@ -21,6 +24,15 @@ def newest_answers(responses: DataFrame, kind: str, key: str) -> DataFrame:
     return last_per_key(answers, [key], CALL_ORDER).select(key, "call_id", "body")
 
 
+def join_answers(requests: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each request with its answer, if it has one.
+
+    Bodies compress so well that Spark would take millions of them for small enough to broadcast.
+    The hint keeps them partitioned, and with them the parsing that follows.
+    """
+    return requests.join(answers.hint("merge"), list(keys), "left")
+
+
 def answers_for_polls(responses: DataFrame, polls: DataFrame) -> DataFrame:
     """Narrow all responses down for a batch of polls: to its range of poll ids, at the scan, and to its roads."""
     first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waypulse.functions.json import with_numeric_record
 from waypulse.functions.text import null_if_empty, parse_decimal, strip
-from waypulse.operators.answers import newest_answers, successful_answers
+from waypulse.operators.answers import join_answers, newest_answers, successful_answers
 from waypulse.operators.keyed import last_per_key
 
 # Where, and how far, a run searches if it does not say.
@@ -48,7 +48,7 @@ def valid_runs(runs: DataFrame) -> DataFrame:
 
 def read_map_answers(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Every run with the ``elements`` of its newest map answer, or the ``refusal`` and its ``evidence``."""
-    answered = validate_coordinates(runs).join(newest_answers(responses, "map", "run_id"), "run_id", "left")
+    answered = join_answers(validate_coordinates(runs), newest_answers(responses, "map", "run_id"), ["run_id"])
     valid = F.col("status") == "valid"
     refusal = (
         F.when(~valid, F.concat("status", F.lit("_coordinates")))

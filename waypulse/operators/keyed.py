@@ -20,18 +20,21 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, "max_by")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows of each key by ``order``, numbered from 1 in the column ``rank``.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str, has_copies: bool = False
+) -> DataFrame:
+    """The first ``n`` distinct rows of each key by the total ``order``, numbered from 1 in the column ``rank``.
 
     Shards of a key are ranked apart first, so the final ranking sees a bounded number of rows.
     """
 
     def leaders(candidates: DataFrame, *groups: str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        position = F.dense_rank().over(Window.partitionBy(*groups).orderBy(*order))
         return candidates.withColumn(rank, position).where(F.col(rank) <= n)
 
     sharded = rows.withColumn("_shard", F.spark_partition_id() % _RANKING_SHARDS)
-    return leaders(leaders(sharded, *keys, "_shard").drop("_shard"), *keys)
+    finalists = leaders(sharded, *keys, "_shard").drop("_shard", rank)
+    return leaders(finalists.distinct() if has_copies else finalists, *keys)
 
 
 def assign_ids(rows: DataFrame, id_column: str, key: Sequence[str], above: int) -> DataFrame:

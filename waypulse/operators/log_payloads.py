@@ -10,6 +10,7 @@ from waypulse.functions.labels import label_text, sorted_labels
 from waypulse.functions.text import matches_whole, strip
 from waypulse.functions.time import epoch_nanos, micros
 from waypulse.operators.quality import as_rejects
+from waypulse.operators.skew import across_cores
 
 STREAMS = "array<struct<stream: map<string, string>, values: array<array<string>>>>"
 EVENT_NUMBERS = "user_id bigint, product_id bigint, amount double"
@@ -25,12 +26,17 @@ def is_too_old(ts_ns: Column, arrived_at: Column | str, max_age: timedelta = MAX
     return ts_ns < epoch_nanos(arrived_at) - micros(max_age) * 1000
 
 
+def late_entries(entries: DataFrame, max_age: timedelta = MAX_ENTRY_AGE) -> DataFrame:
+    """The log entries that were too old when they were ingested."""
+    return entries.where(is_too_old(F.col("ts_ns"), "ingested_at", max_age))
+
+
 def decode_pushes(payloads: DataFrame) -> DataFrame:
     """One row per pushed ``[time, line]`` pair, or per unreadable body.
 
     ``fault`` is null for an entry, and else unreadable_body or bad_pair, with the text as ``evidence``.
     """
-    bodies = with_json(payloads.where(F.col("kind") == "push"), "document", "body")
+    bodies = with_json(across_cores(payloads.where(F.col("kind") == "push")), "document", "body")
     streams = bodies.select(
         "payload_id",
         "received_at",
@@ -72,7 +78,7 @@ def combine_deliveries(deliveries: DataFrame, max_age: timedelta = MAX_ENTRY_AGE
 
 def viewer_entries(payloads: DataFrame) -> DataFrame:
     """The entries of query answers whose line is JSON: ``log_id``, ``raw_log`` and its parsed ``document``."""
-    answers = with_json(payloads.where(F.col("kind") == "query"), "answer", "body")
+    answers = with_json(across_cores(payloads.where(F.col("kind") == "query")), "answer", "body")
     entries = (
         answers.select("payload_id", "job", F.posexplode(json_field("answer", "$.data.result", STREAMS)["values"]))
         .selectExpr("payload_id", "job", "pos + 1 AS stream_no", "posexplode(col) AS (position, pair)")

@@ -7,6 +7,7 @@ from waypulse.functions.json import to_json_with_nulls
 from waypulse.functions.text import strip
 from waypulse.functions.time import epoch_nanos, utc_text
 from waypulse.operators.log_payloads import STREAMS
+from waypulse.operators.skew import across_cores
 
 # What a record is filed under if it does not say where it arose.
 ORIGIN_DEFAULTS = {
@@ -46,7 +47,7 @@ def encode_push_payloads(records: DataFrame, entries_per_payload: int = ENTRIES_
         "level", extract_message("text").alias("message"), utc_text("logged_at").alias("timestamp"), "stage"
     )
     value = F.array(epoch_nanos("logged_at").cast("string"), to_json_with_nulls(line))
-    entries = format_records(records).select(
+    entries = format_records(across_cores(records)).select(
         *STREAM_LABELS, F.spark_partition_id().alias("split"), "logged_at", "record_id", value.alias("value")
     )
     position = F.row_number().over(Window.partitionBy(*STREAM_LABELS, "split").orderBy("logged_at", "record_id"))

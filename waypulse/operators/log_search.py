@@ -12,7 +12,7 @@ from waypulse.functions.labels import ERROR_LEVELS, SCHEDULER_JOB, label, label_
 from waypulse.functions.text import matches_whole, null_if_empty
 from waypulse.functions.time import instant, resolve_time, utc_day
 from waypulse.operators.keyed import top_per_key
-from waypulse.operators.skew import frequent_values
+from waypulse.operators.skew import across_cores, frequent_values
 
 MAX_LOOKBACK = timedelta(days=30)
 APPLICATION_LINE = "stage string, level string, message string, timestamp string"
@@ -95,7 +95,7 @@ def fields_table(entries: DataFrame, job: str | None = None, component: str | No
     """Application entries with their JSON line as columns. A chosen job or component comes newest first."""
     chosen = {name: value for name, value in (("job", job), ("component", component)) if value is not None}
     rows = select_logs(entries, LogFilter(chosen)).select("entry_id", "ts", *label_columns("job", "component"), "line")
-    table = with_line_fields(rows.where("job != '' AND component != ''"))
+    table = with_line_fields(across_cores(rows.where("job != '' AND component != ''")))
     return table.orderBy(F.desc("ts"), F.desc("entry_id")) if chosen else table
 
 

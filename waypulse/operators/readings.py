@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.functions.json import is_json_object, with_json, with_numeric_record, with_record
-from waypulse.operators.answers import CALL_ORDER, HTTP_OK
+from waypulse.operators.answers import CALL_ORDER, HTTP_OK, MAX_ATTEMPTS
 from waypulse.operators.keyed import first_per_key
 
 POINT = ["poll_id", "point_idx"]
-MAX_WEATHER_ATTEMPTS = 3
 
 FLOW_ANSWER = """
     flowSegmentData struct<
@@ -70,7 +69,7 @@ def with_weather_report(calls: DataFrame) -> DataFrame:
 def poll_weather(responses: DataFrame) -> DataFrame:
     """Each poll's weather from its first good attempt, with defaults for absent fields; else nulls."""
     calls = responses.where(
-        (F.col("kind") == "weather") & F.isnotnull("poll_id") & F.col("attempt").between(1, MAX_WEATHER_ATTEMPTS)
+        (F.col("kind") == "weather") & F.isnotnull("poll_id") & F.col("attempt").between(1, MAX_ATTEMPTS)
     )
     reports = with_record(with_weather_report(calls), "report", "report", WEATHER_ANSWER)
     weather = F.struct(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.functions.geo import map_link
+from waypulse.operators.answers import join_answers
 from waypulse.operators.messages import poll_status
 from waypulse.operators.quality import as_rejects
 from waypulse.operators.readings import FLOW_VALUES, POINT, first_flow_answers, poll_weather, read_flow
@@ -46,7 +47,7 @@ def sample_polls(polls: DataFrame, roads: DataFrame, responses: DataFrame) -> Da
     stops = roads.select("road_id", "road_name").join(points, "road_id", "left")
     with_weather = polls.join(poll_weather(responses).drop("attempt"), "poll_id", "left")
     planned = salted_join(with_weather, stops, ["road_id"], ["poll_id"], "left", keys_from=polls)
-    return read_flow(planned.join(first_flow_answers(responses), POINT, "left")).withColumns(
+    return read_flow(join_answers(planned, first_flow_answers(responses), POINT)).withColumns(
         {
             "status": poll_status().when(F.isnull("point_idx"), "no_route").otherwise(F.col("status")),
             # A microsecond per point keeps (road_id, recorded_at) unique, and the same in a replay.

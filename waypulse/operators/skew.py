@@ -1,4 +1,4 @@
-"""Finding hot keys, and a join that splits them.
+"""Keeping work even: spreading small inputs, finding hot keys, and a join that splits them.
 
 Adaptive execution splits the hot partitions of a join between two plain tables by itself. It cannot
 when one side is an aggregate on the join key, and it does not notice a join that multiplies rows.
@@ -19,6 +19,20 @@ HOT_KEYS = 1000
 
 _SKETCH_SHARDS = 256
 _BYTES_PER_ROW = 200
+# Per core, the compressed bytes that are worth a task of parsing, and those at which a scan splits by itself.
+_WORTH_A_TASK_BYTES = 128 * 1024
+_WELL_SPLIT_BYTES = 16 * 1024 * 1024
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows out by their first column, an id, ahead of work that is heavy for its bytes, such as parsing.
+
+    Texts compress so well that minutes of work can lie in one Parquet row group, which one task
+    would read. An input large enough to occupy all cores anyway is not shuffled.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * _WELL_SPLIT_BYTES else rows
 
 
 def frequent_values(rows: DataFrame, value: Column, tolerance: float) -> DataFrame:
@@ -26,7 +40,8 @@ def frequent_values(rows: DataFrame, value: Column, tolerance: float) -> DataFra
 
     This is one pass that shuffles only fixed-size frequent-items sketches, however many values there are.
     """
-    tracked = math.ceil(3.5 / tolerance)
+    # A sketch of n items errs by up to 3.5 / n of its rows, and may leave out a value with twice that count.
+    tracked = math.ceil(7 / tolerance)
     sharded = rows.select(value.alias("value"), (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"))
     sketched = sharded.groupBy("shard").agg(F.expr(f"approx_top_k(value, {tracked}, {tracked}) AS frequent"))
     listed = sketched.selectExpr("inline(frequent) AS (value, estimate)")

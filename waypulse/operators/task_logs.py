@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from waypulse.functions.labels import ERROR_LEVELS, SCHEDULER_JOB
 from waypulse.functions.text import null_if_empty, split_lines, strip
+from waypulse.operators.skew import across_cores
 
 # The layout of the scheduler's log folder, of the start of a log line, and of the time in it.
 PATH_PATTERN = r"dag_id=([^/]+)/run_id=([^/]+)/task_id=([^/]+)/(?:map_index=-?[0-9]+/)?attempt=([0-9]+)\.log\z"
 HEADER_PATTERN = r"\A\[[0-9T:+.-]+\] \{[^}]+\} [A-Z]+ - "
-TIME_PATTERN = r"\A\[(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4})\]"
+TIME_PATTERN = r"\A\[((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4})\]"
 
 TASK = ["dag_id", "run_id", "task_id"]
 ENTRY_COLUMNS = ["file_path", "line_no", *TASK, "attempt", "ts", "log_level", "message"]
@@ -33,7 +34,7 @@ def parse_task_logs(files: DataFrame) -> DataFrame:
     A line without a header, such as part of a traceback, stays whole and has no level. A line
     without a valid time takes the file's ``modified_at``.
     """
-    labelled = with_task_labels(files.where(F.col("file_path").endswith(".log")))
+    labelled = with_task_labels(across_cores(files.where(F.col("file_path").endswith(".log"))))
     file_columns = ["file_path", *TASK, "attempt", "modified_at"]
     lines = labelled.select(*file_columns, F.posexplode(split_lines("content")).alias("position", "line"))
     time = null_if_empty(F.regexp_extract("header", TIME_PATTERN, 1))

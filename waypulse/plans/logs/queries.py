@@ -61,6 +61,12 @@ def task_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.withColumnRenamed("line", "message").select(*task_logs.ENTRY_COLUMNS)
 
 
+def reject_late_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored entries that were over a week old on arrival, which the live counts refuse."""
+    late = log_payloads.late_entries(read_table(spark, data_dir, "log_entries"))
+    return late.select("entry_id", "ts", "ingested_at", *label_columns("job"), "line")
+
+
 def log_search(
     spark: SparkSession,
     data_dir: str,

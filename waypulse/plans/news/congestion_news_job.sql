@@ -5,13 +5,8 @@ WITH rankings AS (
 ), titles AS (
     SELECT subject, link, title FROM {{news_search_hits}}
     QUALIFY row_number() OVER (PARTITION BY subject, link ORDER BY call_id, hit_no) = 1
-), articles AS (
-    SELECT subject AS link, try_cast(body AS JSON) ->> '$.objects[0].text' AS text
-    FROM provider_responses
-    WHERE kind = 'article' AND status = 200
-    QUALIFY row_number() OVER (PARTITION BY subject ORDER BY fetched_at DESC, call_id DESC) = 1
 )
-SELECT call_id, link_no, subject, link, title, coalesce(text, 'no content found') AS article_text
+SELECT call_id, link_no, subject, link, title, coalesce(article_text, 'no content found') AS article_text
 FROM (SELECT call_id, subject, unnest(links) AS link, generate_subscripts(links, 1)::INT AS link_no FROM rankings)
 LEFT JOIN titles USING (subject, link)
-LEFT JOIN articles USING (link)
+LEFT JOIN {{article_text_extract}} USING (link)

@@ -17,6 +17,12 @@ def news_search_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.search_digests(read_table(spark, data_dir, "provider_responses"))
 
 
+def article_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the newest text of every article that was fetched, whether or not a ranking chose it."""
+    articles = news.article_texts(read_table(spark, data_dir, "provider_responses"))
+    return articles.fillna({"article_text": news.NO_CONTENT})
+
+
 def congestion_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the links that the ranking model chose to their titles and article texts."""
     return news.chosen_articles(read_table(spark, data_dir, "provider_responses"))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.functions.labels import label_columns
-from waypulse.jobs.fetching import Fetcher
+from waypulse.jobs.fetching import Fetcher, fetch_all
 from waypulse.operators import api_usage, redaction, requests
 from waypulse.operators.discovery import valid_runs
 from waypulse.operators.messages import decode_polls
 from waypulse.operators.routes import sampling_points
 from waypulse.sources.datasets import read_table, read_tables, stream_table
-from waypulse.sources.providers import replay
+from waypulse.sources.providers import read_connection, replay
 from waypulse.streaming.api_status import status_table, track_api_status
 from waypulse.workspace import scratch_folder
 
@@ -40,6 +40,15 @@ def provider_fetch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetcher.responses.read().select("poll_id", "attempt", "status", "body", "is_final")
 
 
+def provider_fetch_live(
+    spark: SparkSession, data_dir: str, providers: str | None = None, quota: int | None = None
+) -> DataFrame:
+    """Make every call that the runs and polls need; without a ``providers`` file, as a dry run on recorded calls."""
+    connection = read_connection(providers) if providers else replay(read_table(spark, data_dir, "provider_responses"))
+    fetcher = Fetcher(spark, scratch_folder(spark, "fetch"), connection, quota)
+    return fetch_all(spark, data_dir, fetcher).select("request_key", "attempt", "request", "status", "body", "is_final")
+
+
 def request_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask the access keys in the recorded request addresses."""
     return redaction.redact_requests(read_table(spark, data_dir, "provider_responses"))

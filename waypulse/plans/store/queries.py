@@ -12,6 +12,7 @@ from waypulse.jobs.database_sync import sync_database
 from waypulse.jobs.upkeep import archive_readings, check_health, read_archive, rewrite_store
 from waypulse.operators.congestion import speed_over_time
 from waypulse.operators.quality import RULES, audit_table, find_orphans
+from waypulse.operators.skew import across_cores
 from waypulse.plans.defaults import AS_OF
 from waypulse.sources import exports
 from waypulse.sources.database import configured_database, is_configured, trial_database
@@ -70,8 +71,11 @@ def sql_console_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored tables into the configured database, or a trial one, and count what became of the rows."""
-    database = configured_database(spark) if is_configured(spark) else trial_database(spark)
-    return sync_database(database, data_dir, scratch_folder(spark, "database-sync"))
+    output = scratch_folder(spark, "database-sync")
+    if is_configured(spark):
+        return sync_database(configured_database(spark), data_dir, output)
+    with trial_database(spark) as database:
+        return sync_database(database, data_dir, output)
 
 
 def store_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +100,14 @@ def traffic_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFra
 def traffic_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the traffic table as CSV and read it back."""
     path = f"{scratch_folder(spark, 'export')}/traffic_data"
-    exports.export_csv(read_table(spark, data_dir, "traffic_data"), path)
+    exports.export_csv(across_cores(read_table(spark, data_dir, "traffic_data")), path)
     return exports.read_csv(spark, path, TABLES["traffic_data"])
 
 
 def weather_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the weather table as JSON records and read them back."""
     path = f"{scratch_folder(spark, 'export')}/weather_data"
-    exports.export_json(read_table(spark, data_dir, "weather_data"), path)
+    exports.export_json(across_cores(read_table(spark, data_dir, "weather_data")), path)
     return exports.read_json(spark, path, TABLES["weather_data"])
 
 

@@ -3,9 +3,11 @@
 Its time columns have no zone and hold UTC, so Spark's JVMs should run with ``user.timezone=UTC``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,8 +79,15 @@ def configured_database(spark: SparkSession) -> Database:
     return Database(spark, options.pop("url"), options.pop("schema", Database.schema), options)
 
 
-def trial_database(spark: SparkSession) -> Database:
-    """A new in-memory Derby database inside the session's JVM. No other process sees it, so it is for local mode."""
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[Database]:
+    """A new in-memory Derby database for the block. Only the session's JVM sees it, so it is for local mode."""
     if not runs_in_one_process(spark):
         raise ValueError(f"executors cannot reach an in-memory database; set {SETTINGS_PREFIX}url")
-    return Database(spark, f"jdbc:derby:memory:{unique_name('store')};create=true")
+    url = f"jdbc:derby:memory:{unique_name('store')}"
+    try:
+        yield Database(spark, f"{url};create=true")
+    finally:
+        # Derby confirms that it has freed a database by raising an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")

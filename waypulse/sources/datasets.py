@@ -13,11 +13,6 @@ from waypulse.sources.schemas import TABLES
 # By default, a stream skips a new file that is dated over a week before the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-# Tables whose rows compress so well, and take so long to parse, that their bytes understate their work.
-_DOCUMENT_TABLES = ["log_records", "log_payloads", "task_log_files"]
-_WORTH_SPREADING_BYTES = 1024 * 1024
-_SPLIT_BYTES = 128 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -39,7 +34,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return _spread_documents(read_parquet(spark, table_path(data_dir, name), TABLES[name]), data_dir, name)
+    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -54,23 +49,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_partitioned(spark, table_path(data_dir, name), declared):
-        rows = reader.parquet(table_path(data_dir, name)).select(*declared.names)
-    else:
-        # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-        rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)
-    return _spread_documents(rows, data_dir, name)
+        return reader.parquet(table_path(data_dir, name)).select(*declared.names)
+    # A file stream refuses the path of a single file, but takes a pattern that matches only it.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)
 
 
 def _is_partitioned(spark: SparkSession, path: str, declared: StructType) -> bool:
     return bool(folders.children(spark, path, tuple(f"{column}=" for column in declared.names)))
-
-
-def _spread_documents(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal a table of documents out to all cores if its scan would leave most idle; a larger one needs no shuffle."""
-    if name not in _DOCUMENT_TABLES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = folders.size_up_to(rows.sparkSession, table_path(data_dir, name), cores)
-    if size is None or not _WORTH_SPREADING_BYTES < size < cores * _SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, rows.columns[0])

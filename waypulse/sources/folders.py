@@ -48,17 +48,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         file.write(text.encode())
 
 
-def size_up_to(spark: SparkSession, path: str, max_files: int) -> int | None:
-    """The bytes at or below ``path``; None, without listing the rest, if it holds over ``max_files`` files."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return 0
-    files, sizes = system.listFiles(location, True), []
-    while files.hasNext() and len(sizes) <= max_files:
-        sizes.append(files.next().getLen())
-    return sum(sizes) if len(sizes) <= max_files else None
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute location with its scheme."""
     system, location = _locate(spark, path)

@@ -4,11 +4,13 @@ A connection takes a DataFrame of calls to make and returns it with ``url``, ``s
 ``fetched_at`` added. Status and body are null where nothing came back.
 """
 
+import json
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
+from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -17,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypulse.operators.answers import join_answers
 from waypulse.operators.keyed import first_per_key
 from waypulse.operators.redaction import MASK
+from waypulse.workspace import materialize
 
 Connection = Callable[[DataFrame], DataFrame]
 
@@ -39,8 +43,8 @@ def replay(responses: DataFrame) -> Connection:
     keyed = responses.select(
         request_key().alias("request_key"), "attempt", "call_id", "url", "status", "body", "fetched_at"
     )
-    recorded = first_per_key(keyed, ["request_key", "attempt"], ["call_id"]).drop("call_id")
-    return lambda calls: calls.join(recorded, ["request_key", "attempt"], "left")
+    recorded = materialize(first_per_key(keyed, ["request_key", "attempt"], ["call_id"]).drop("call_id"))
+    return lambda calls: join_answers(calls, recorded, ["request_key", "attempt"])
 
 
 def http_get(url: str, timeout_s: float) -> tuple[int, str]:
@@ -110,3 +114,10 @@ class HttpConnection:
         if key and body:
             body = body.replace(key, MASK)
         return endpoint.url.format(request=request, key=MASK), status, body, fetched_at
+
+
+def read_connection(path: str) -> HttpConnection:
+    """The connection that a local JSON file describes, with the fields of :class:`HttpConnection`."""
+    described = json.loads(Path(path).read_text(encoding="utf-8"))
+    endpoints = {kind: Endpoint(**endpoint) for kind, endpoint in described.pop("endpoints").items()}
+    return HttpConnection(endpoints, **described)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.functions.labels import ERROR_LEVELS, label, label_columns
-from waypulse.functions.time import epoch_nanos, from_epoch_nanos, micros
+from waypulse.functions.time import from_epoch_nanos, micros
 from waypulse.operators.log_payloads import (
     ENTRY_IDENTITY,
     ENTRY_POSITION,
@@ -106,7 +106,7 @@ def track_log_metrics(
     must not close everybody else's windows.
     """
     metrics = metrics_table(entries.sparkSession, location)
-    admitted = entries.where(~is_too_old(epoch_nanos("ts"), "ingested_at")).select(
+    admitted = entries.where(~is_too_old(F.col("ts_ns"), "ingested_at")).select(
         *label_columns(*STAGE),
         label("level").isin(ERROR_LEVELS).alias("is_error"),
         # Spark's windows include their start and ours their end.

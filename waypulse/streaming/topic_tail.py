@@ -24,6 +24,7 @@ def tail_topics(
     """
     spark = messages.sparkSession
     skipped = Table(spark, table_path(location, "tail_start"), "topic string, topic_partition int, last_skipped bigint")
+    newest_first = [F.desc(name) for name in _NEWEST_BY]
     if after is not None:
         skipped.append(after.groupBy(*_PARTITION).agg(F.max("topic_offset").alias("last_skipped")), "start")
 
@@ -31,8 +32,8 @@ def tail_topics(
         placed = batch.join(skipped.read(), _PARTITION, "left")
         wanted = placed.where("last_skipped IS NULL OR topic_offset > last_skipped")
         saved = read_tail(spark, location).drop("recency")
-        candidates = wanted.select(*saved.columns).union(saved).distinct()
-        newest = top_per_key(candidates, ["topic"], [F.desc(name) for name in _NEWEST_BY], n, "recency")
+        candidates = wanted.select(*saved.columns).union(saved)
+        newest = top_per_key(candidates, ["topic"], newest_first, n, "recency", has_copies=True)
         _views(spark, location).replace(newest.write.parquet)
 
     return start_stream(messages, handle, location, "tail", every)

@@ -1,5 +1,6 @@
 """Working space that every executor can reach, and helpers for jobs of several steps."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -69,7 +70,9 @@ def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of everything that ``rows`` is computed from."""
+    """Spark's estimate of the size of everything that ``rows`` is computed from. A stream has no bound."""
+    if rows.isStreaming:
+        return sys.maxsize
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
