@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from tests.builders import flow, log_entry, poll, reading, response, road, route, weather
-from tests.support import at, land, rows_of, values_of
+from tests.support import at, land, rows_of, settings, values_of
 from waypulse.cli import build_parser, main, parse_bound
 from waypulse.commands import COMMANDS
 from waypulse.operators.messages import decode_polls
 from waypulse.plans.registry import named_queries
+from waypulse.session import partitions_for, size_shuffles
 from waypulse.sources.datasets import read_table
 from waypulse.workspace import unique_name
 
@@ -35,6 +36,16 @@ def test_a_bound_is_a_time_or_a_duration():
     assert parse_bound("2025-04-13T12:00") == parse_bound("2025-04-13T17:30+05:30") == at()
 
 
+def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark, data_dir):
+    assert [partitions_for(size, 4000) for size in (0, 2**40, 100 * 2**40)] == [4000, 16_384, 100_000]
+    with settings(spark, {"spark.sql.shuffle.partitions": "777"}):
+        size_shuffles(spark, data_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "777"
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        size_shuffles(spark, data_dir)
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+
+
 def test_from_a_coordinate_to_exported_traffic(spark, run, inputs, output, capsys):
     elements = [
         {"type": "node", "id": 1, "lat": 0, "lon": 0},

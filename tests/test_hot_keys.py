@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, rows_of, settings, values_of
 from waypulse.operators.keyed import assign_ids, first_per_key, last_per_key, top_per_key
 from waypulse.operators.runs import collapse_runs
-from waypulse.operators.skew import salted_join
+from waypulse.operators.skew import across_cores, salted_join
 
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -39,6 +39,13 @@ def test_salted_join_spreads_hot_and_null_keys(spark, skewed):
         assert max(values_of(per_task, "rows")) < 9000 / 4
 
 
+def test_only_an_input_of_middling_size_is_dealt_out_to_the_cores(spark):
+    tiny, middling, huge = (spark.range(rows, numPartitions=1) for rows in (10, 10**6, 10**12))
+    assert across_cores(tiny) is tiny and across_cores(huge) is huge
+    tasks = across_cores(middling).select(F.spark_partition_id()).distinct().count()
+    assert tasks == min(spark.sparkContext.defaultParallelism, 61)
+
+
 def test_first_and_last_row_of_each_key(spark):
     rows = frame(spark, "key int, turn int, value string", [(1, 2, "b"), (1, 1, None), (None, 5, "c")])
     assert rows_of(first_per_key(rows, ["key"], ["turn"])) == [(None, 5, "c"), (1, 1, None)]

@@ -122,8 +122,9 @@ def test_pushes_are_stored_once_and_aged_by_their_first_arrival(spark, inputs, o
     week_old = nanos(at(hours=-168))
     pairs = [[week_old, "just in time"], [str(int(week_old) - 1), "too old"], ["-5", "x"], ["9" * 20, "x"], ["5"]]
     land(inputs, "log_payloads", [push(1, {"b": "2", "a": "1"}, *pairs), (2, "push", None, at(), '{"streams": [')])
-    with failing_append("log_deliveries"):
-        consume()
+    for table in ("log_deliveries", "log_entries"):
+        with failing_append(table):
+            consume()
     consume()
     retry = push(3, {"a": "1", "c": "", "b": "2"}, pairs[0], received_at=at(hours=1))
     land(inputs, "log_payloads", [retry, push(4, None, [str(2**63 - 1), "far ahead"])])

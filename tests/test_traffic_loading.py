@@ -81,6 +81,19 @@ def test_stream_resumes_after_a_stop_at_any_write(spark, contested, output, stop
     assert_contested_polls_are_loaded(store)
 
 
+def test_answers_that_land_during_a_stop_get_their_weather_too(spark, inputs, output):
+    land(inputs, "roads", [road(1)])
+    land(inputs, "topic_messages", [poll(1, 1), poll(2, 1, at(minutes=1))])
+    land(inputs, "provider_responses", [route(1), flow(1), weather(1, "Before")])
+    store = Store(spark, output, base=inputs)
+    with failing_append("traffic_data"):
+        consume(spark, inputs, store, inputs)
+    land(inputs, "provider_responses", [flow(2), weather(2, "During")])
+    consume(spark, inputs, store, inputs)
+    linked = with_weather(store.traffic.read(), store.weather.read())
+    assert values_of(linked, "weather_conditions") == ["Before", "During"]
+
+
 def test_stored_weather_wins_and_new_weather_gets_stable_uuids(spark, contested):
     resolved = rows_of(weather_insert_ignore(spark, contested), "recorded_at", "is_new", "weather_id")
     assert [row[:2] for row in resolved] == [(at(minutes=minute), minute != 2) for minute in range(4)]

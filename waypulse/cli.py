@@ -14,7 +14,7 @@ from waypulse.commands import COMMANDS
 from waypulse.functions.time import parse_time
 from waypulse.jobs.catalog import SqlError
 from waypulse.plans.registry import named_queries, plain_parameters
-from waypulse.session import build_session
+from waypulse.session import build_session, size_shuffles
 from waypulse.sources.schemas import TABLES
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -94,8 +94,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
     logging.getLogger("waypulse").setLevel(logging.INFO)
+    spark = spark or build_session()
+    # A stream that keeps running works on small batches, however large its folder.
+    size_shuffles(spark, None if "every" in options else options.get("data", options.get("store")))
     try:
-        return command(spark or build_session(), **options) or 0
+        return command(spark, **options) or 0
     except (SqlError, FileExistsError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2

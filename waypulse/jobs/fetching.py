@@ -45,6 +45,8 @@ class Fetcher:
         for attempt in range(1, MAX_ATTEMPTS + 1):
             past_this = self.responses.read().where(might_match & (F.col("is_final") | (F.col("attempt") >= attempt)))
             self._call(self._within_quota(keyed.join(past_this, "request_key", "left_anti")), attempt)
+            if self.responses.read().where(might_match & ~F.col("is_final") & (F.col("attempt") == attempt)).isEmpty():
+                break
 
     def fetch_for_polls(self, polls: DataFrame, roads: DataFrame) -> DataFrame:
         """Fetch the routes that polled roads still lack, then each poll's weather and flow; returns all responses."""

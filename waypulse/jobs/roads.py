@@ -60,7 +60,7 @@ def load_roads(
     items = materialize(decode_road_messages(messages))
     run_together(
         store.spark,
-        lambda: store.roads.append(new_roads(items, store.roads.read(), order), load, number_by=order),
+        lambda: store.roads.append(new_roads(items, store.roads.read(), order), number_by=order),
         lambda: store.quarantine.add(refused_roads(items), load),
     )
     return items

@@ -34,7 +34,7 @@ def load_weather(store: Store, samples: DataFrame) -> DataFrame:
     samples = materialize(samples.select(*POINT, *WEATHER_KEY, *WEATHER_VALUES))
     weather, _ = run_together(
         store.spark,
-        lambda: _insert_weather(store, samples, time_span(samples, "recorded_at"), None),
+        lambda: _insert_weather(store, samples, time_span(samples, "recorded_at")),
         lambda: store.quarantine.add(_refused_weather(samples)),
     )
     return weather
@@ -44,8 +44,9 @@ def load_polls(store: Store, polls: DataFrame, responses: DataFrame, load: str |
     """Sample ``polls`` and store their weather and traffic; returns each road's ``sampled`` and ``skipped`` rows.
 
     Traffic is written last, so none of its rows ever points to missing weather. Each write skips
-    the keys that its table holds, which lets a rerun finish whatever a stop left undone. The stored
-    tables are read only for the time that the samples span.
+    the keys that its table holds, which lets a rerun finish whatever a stop left undone, even if
+    roads or answers were added meanwhile. The stored tables are read only for the time that the
+    samples span. ``load`` names a micro-batch's rejects, so that a replay does not repeat them.
     """
     roads = store.roads.read()
     attempted = materialize(sample_polls(polls, roads, responses))
@@ -58,9 +59,9 @@ def load_polls(store: Store, polls: DataFrame, responses: DataFrame, load: str |
         store.quarantine.add(refused_samples(attempted).union(_refused_weather(samples)).union(conflicts), load)
         return skipped
 
-    weather, skipped = run_together(store.spark, lambda: _insert_weather(store, samples, span, load), set_aside)
+    weather, skipped = run_together(store.spark, lambda: _insert_weather(store, samples, span), set_aside)
     new_traffic = attach_weather_id(samples.join(skipped, POINT, "left_anti"), weather)
-    store.traffic.append(new_traffic, load, number_by=TRAFFIC_KEY)
+    store.traffic.append(new_traffic, number_by=TRAFFIC_KEY)
     return _count_per_road(samples, "sampled").join(_count_per_road(skipped, "skipped"), "road_id", "left")
 
 
@@ -79,9 +80,9 @@ def _count_per_road(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("road_id").agg(F.count("*").alias(name))
 
 
-def _insert_weather(store: Store, samples: DataFrame, span: Span, load: str | None) -> DataFrame:
+def _insert_weather(store: Store, samples: DataFrame, span: Span) -> DataFrame:
     weather = materialize(resolve_weather(samples, store.weather.read(span)))
-    store.weather.append(weather.where("is_new"), load)
+    store.weather.append(weather.where("is_new"))
     return weather
 
 

@@ -112,6 +112,13 @@ def level_distribution(facts: DataFrame, steps: Steps) -> DataFrame:
     return series_share(series_last(count_over_time(having_labels(facts, STAGE), by, steps), by), STAGE)
 
 
+def error_rate(facts: DataFrame, shown: Steps) -> DataFrame:
+    """Per stage: errors, lines with a level, and errors in percent, in one window as long as the whole range."""
+    staged = having_labels(facts, STAGE)
+    whole = replace(shown, start=shown.last, window=shown.last - shown.first)
+    return _error_counts(staged, whole, step_grid(staged.select(*STAGE), whole)).drop("step_ts")
+
+
 def error_rate_series(facts: DataFrame, steps: Steps) -> DataFrame:
     """Three gap-free series per stage: errors, lines with a level, and errors in percent."""
     staged = having_labels(facts, STAGE)
@@ -204,14 +211,19 @@ def _scheduler_errors(facts: DataFrame) -> DataFrame:
     return facts.where((F.col("job") == SCHEDULER_JOB) & (F.col("log_level") == "ERROR"))
 
 
-def _error_rates(facts: DataFrame, steps: Steps, grid: DataFrame) -> DataFrame:
+def _error_counts(facts: DataFrame, steps: Steps, grid: DataFrame) -> DataFrame:
+    """On every row of ``grid``: the ``errors``, the ``total`` of lines with a level, and their ratio in ``pct``."""
+
     def entries_if(condition: Column) -> Column:
         return F.when(condition, F.col("entries")).otherwise(0)
 
     level = F.col("level")
     counted = facts.withColumns({"errors": entries_if(level.isin(ERROR_LEVELS)), "total": entries_if(level != "")})
     counts = count_over_time(counted, STAGE, steps, ["errors", "total"])
-    series = series_or_default(counts, grid, {"errors": 0, "total": 0})
     percentage = F.coalesce(F.try_divide(100.0 * F.col("errors"), "total"), F.lit(0.0))
-    metrics = {ERROR_COUNT: F.col("errors"), TOTAL_COUNT: F.col("total"), ERROR_PERCENTAGE: percentage}
-    return stack_metrics(series, STAGE, metrics, "log_type")
+    return series_or_default(counts, grid, {"errors": 0, "total": 0}).withColumn("pct", percentage)
+
+
+def _error_rates(facts: DataFrame, steps: Steps, grid: DataFrame) -> DataFrame:
+    metrics = {ERROR_COUNT: F.col("errors"), TOTAL_COUNT: F.col("total"), ERROR_PERCENTAGE: F.col("pct")}
+    return stack_metrics(_error_counts(facts, steps, grid), STAGE, metrics, "log_type")

@@ -48,6 +48,11 @@ def level_distribution(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return panels.level_distribution(_facts(spark, data_dir), Steps(end=as_of))
 
 
+def error_rate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Give each stage's error count, total count and error percentage over the dashboard's whole range."""
+    return panels.error_rate(_facts(spark, data_dir), _shown(as_of))
+
+
 def error_rate_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Give error count, total count and error percentage per stage as three gap-free series."""
     return panels.error_rate_series(_facts(spark, data_dir), _shown(as_of))

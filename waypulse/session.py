@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from waypulse.sources import folders
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,8 +26,28 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed Parquet grows about fourfold in a shuffle, so this gives partitions of some 256 MB.
+_INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("waypulse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def partitions_for(input_bytes: int, cores: int) -> int:
+    """Enough shuffle partitions to occupy all cores and to keep each small enough for a task."""
+    return max(cores, min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS))
+
+
+def size_shuffles(spark: SparkSession, data_dir: str | None) -> None:
+    """Fit the number of shuffle partitions to a data folder, unless the user has chosen one.
+
+    Adaptive execution merges partitions that turn out too small, but would not split Spark's default 200.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        input_bytes = folders.total_bytes(spark, data_dir) if data_dir else 0
+        partitions = partitions_for(input_bytes, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -41,6 +41,12 @@ def children(spark: SparkSession, path: str, prefix: str | tuple[str, ...]) -> l
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything at or below ``path``; 0 if it is absent."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, which must not exist."""
     system, location = _locate(spark, path)

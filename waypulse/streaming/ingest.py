@@ -39,7 +39,10 @@ def ingest_traffic(messages: DataFrame, store: Store, answers: Answers, every: s
 
 
 def recorded_answers(data_dir: str) -> Answers:
-    """Answer each batch from the ``provider_responses`` that have landed in a data folder by then."""
+    """Answer each batch from the ``provider_responses`` that have landed in a data folder by then.
+
+    Points whose answers land later are quarantined; a backfill loads them.
+    """
     return lambda polls: read_table(polls.sparkSession, data_dir, "provider_responses")
 
 

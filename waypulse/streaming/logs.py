@@ -28,7 +28,7 @@ from waypulse.streaming.runner import start_stream
 from waypulse.workspace import materialize, run_together
 
 _DELIVERIES = """
-    label_set string, ts_ns bigint, line string, deliveries bigint, received_at timestamp, ts timestamp,
+    label_set string, ts_ns bigint, line string, deliveries bigint, received_at timestamp, status string, ts timestamp,
     labels array<struct<key: string, value: string>>"""
 _TASK_ENTRY = """
     file_path string, line_no int, dag_id string, run_id string, task_id string, attempt int, log_level string"""
@@ -57,8 +57,9 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
     def handle(batch: DataFrame, load: str) -> None:
         pairs = materialize(decode_pushes(batch))
         delivered = pairs.where(F.isnull("fault")).withColumn("deliveries", F.lit(1))
-        entries = combine_deliveries(delivered).withColumn("ts", from_epoch_nanos("ts_ns"))
-        stored = accepted.read(time_span(delivered, from_epoch_nanos("ts_ns")))
+        counted = combine_deliveries(delivered).withColumn("ts", from_epoch_nanos("ts_ns"))
+        entries = deliveries.read_loads(deliveries.append(counted, load))
+        stored = accepted.read(time_span(entries, "ts") if accepted.loads() else None)
         unseen = entries.join(stored, ENTRY_IDENTITY, "left_anti")
         admitted = unseen.where(F.col("status") == "accepted").withColumns(
             {"ingested_at": F.col("received_at"), "labels": F.map_from_entries("labels")}
@@ -69,7 +70,6 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
         run_together(
             spark,
             lambda: accepted.append(admitted, load, number_by=ENTRY_IDENTITY),
-            lambda: deliveries.append(entries, load),
             lambda: Quarantine(spark, location).add(faulty.union(too_old), load),
         )
 
