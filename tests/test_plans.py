@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import executed_plans, settings
 from waypulse.operators.congestion import with_weather
+from waypulse.operators.loading import cascade_delete
 from waypulse.plans.dashboards.queries import dag_error_gauge, volume_by_component
 from waypulse.plans.logs.queries import log_fields_table, log_search
 from waypulse.plans.roads.queries import road_name_conflicts
@@ -13,6 +14,11 @@ from waypulse.plans.sampling.queries import flow_classification, route_thinning
 from waypulse.plans.traffic.queries import road_congestion_hourly
 
 WHOLE_SCAN_DESCRIPTIONS = {"spark.sql.maxMetadataStringLength": "10000"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 
 @pytest.fixture
@@ -64,11 +70,14 @@ def test_adaptive_execution_can_split_a_hot_weather_link(spark):
     weather = spark.range(60_000).selectExpr(
         "string(id) AS weather_id", "'Fog' AS weather_conditions", "1D AS temperature", "1D AS humidity"
     )
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, as_if_large), executed_plans(spark) as plans:
+    with settings(spark, AS_IF_LARGE), executed_plans(spark) as plans:
         with_weather(traffic, weather).toArrow()
     assert "SortMergeJoin(skew=true)" in plans[-1]
+
+
+def test_adaptive_execution_can_split_a_hot_road_in_a_cascading_delete(spark):
+    traffic = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS road_id", "md5(string(id))")
+    roads = spark.range(60_000).toDF("road_id")
+    with settings(spark, AS_IF_LARGE), executed_plans(spark) as plans:
+        cascade_delete(roads, traffic, roads.where("road_id > 50000"))[1].toArrow()
+    assert "SortMergeJoin(skew=true)" in plans[-1]

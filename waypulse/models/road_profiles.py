@@ -1,7 +1,5 @@
 """Grouping roads by how their speed varies over the day."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -12,6 +10,7 @@ from waypulse.models.features import PERIODS, day_period
 from waypulse.operators.congestion import speed_share
 from waypulse.workspace import materialize
 
+_LEAST_PARTITIONS = 4
 _ROADS_PER_PARTITION = 50_000
 
 
@@ -37,7 +36,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 7) -> D
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=PERIODS, outputCol="features").transform(profiles)
     # The starting centres depend on how rows are laid out, so the layout is made to depend on the data alone.
-    laid_out = vectors.repartition(math.ceil(roads / _ROADS_PER_PARTITION), "road_id").sortWithinPartitions("road_id")
+    partitions = _LEAST_PARTITIONS + roads // _ROADS_PER_PARTITION
+    laid_out = vectors.repartition(partitions, "road_id").sortWithinPartitions("road_id")
     model = KMeans(k=min(clusters, distinct_profiles), seed=seed, maxIter=30, tol=1e-3).fit(laid_out)
     slowest_first = sorted(enumerate(model.clusterCenters()), key=lambda numbered: numbered[1].sum())
     cluster_id = F.array_position(F.lit([number for number, _ in slowest_first]), F.col("prediction")) - 1

@@ -46,7 +46,7 @@ def recommend_routes(
     best_routes = partial(_best_routes, trips, rated, max_effort_m)
     easiest, shortest = run_together(spark, lambda: best_routes("effort_m"), lambda: best_routes("length_m"))
     baseline = shortest.selectExpr(*TRIP, "route_m AS shortest_m", "effort_m AS shortest_effort_m")
-    compared = trips.join(easiest, TRIP, "left").join(baseline, TRIP, "left")
+    compared = salted_join(trips, baseline.join(easiest, TRIP, "left"), TRIP, ["road_id"], "left")
 
     advice = (
         F.when(F.isnull("start_node"), "off_map")

@@ -10,6 +10,7 @@ from waypulse.operators.quality import RULES, check_columns
 from waypulse.operators.readings import FLOW_VALUES, POINT
 from waypulse.operators.skew import salted_join
 from waypulse.sources.schemas import ROAD_COORDINATES, TRAFFIC_KEY, WEATHER_KEY, WEATHER_VALUES
+from waypulse.workspace import materialize
 
 _READING = ["latitude", "longitude", *FLOW_VALUES]
 
@@ -85,7 +86,8 @@ def attach_weather_id(samples: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def cascade_delete(roads: DataFrame, traffic: DataFrame, retired: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What is left of roads and traffic without the stored roads whose ``road_id`` is in ``retired``."""
-    removed = roads.join(retired, "road_id", "left_semi").select("road_id")
+    # As a plain table, and only so, it lets adaptive execution split the traffic of a hot road.
+    removed = materialize(roads.join(retired, "road_id", "left_semi").select("road_id"))
     return roads.join(removed, "road_id", "left_anti"), traffic.join(removed, "road_id", "left_anti")
 
 

@@ -18,7 +18,7 @@ ROWS_PER_SALT = 10_000
 HOT_KEYS = 1000
 
 _SKETCH_SHARDS = 256
-_BYTES_PER_ROW = 200
+_BYTES_PER_ROW = 50
 # Per core, the compressed bytes that are worth a task of parsing, and those at which a scan splits by itself.
 _WORTH_A_TASK_BYTES = 128 * 1024
 _WELL_SPLIT_BYTES = 16 * 1024 * 1024

@@ -125,7 +125,7 @@ class Table:
         if not self.time_column:
             rows.write.parquet(path)
             return []
-        # Ranges of time give each task an even share, however hot a day, and only few days to write.
+        # Ranges of time and id give each task an even share, however hot an instant, and few days to write.
         ranges = rows.repartitionByRange(self.time_column, self.columns[0])
         ranges.withColumn("utc_day", utc_day(self.time_column)).write.partitionBy("utc_day").parquet(path)
         return [name.partition("=")[2] for name in folders.children(self.spark, path, "utc_day=")]

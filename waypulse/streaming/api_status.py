@@ -16,7 +16,7 @@ from waypulse.sources.tables import KeyedTable, Span, Table, time_span
 from waypulse.streaming.runner import start_stream
 from waypulse.workspace import materialize
 
-_CALLS = "fetched_at timestamp, call_id bigint, day date, api string, kind string, outcome string"
+_CALLS = "call_id bigint, fetched_at timestamp, day date, api string, kind string, outcome string"
 _STATUS = """
     day date, api string, calls bigint, successes bigint, failures bigint, is_down boolean,
     last_success struct<fetched_at: timestamp, call_id: bigint>,

@@ -121,12 +121,7 @@ def track_log_metrics(
         .agg(F.count("*").alias("entries"), F.count_if("is_error").alias("errors"))
         .withColumn("step_ts", F.col("window.end"))
     )
-
-    def handle(changed: DataFrame, load: str) -> None:
-        # Spark saves a batch's state only if all its rows are read, also when the upsert is a replay.
-        metrics.upsert(materialize(changed), load)
-
-    return start_stream(counts, handle, location, "log_metrics", every, "update")
+    return start_stream(counts, metrics.upsert, location, "log_metrics", every, "update")
 
 
 def _delivery_table(spark: SparkSession, location: str) -> Table:

@@ -39,9 +39,8 @@ def track_spots(traffic: DataFrame, data_dir: str, location: str, every: str | N
     latest = at_known_spots(traffic).groupBy(*SPOT).agg(F.max(reading).alias("latest"), F.count("*").alias("readings"))
 
     def handle(changed: DataFrame, load: str) -> None:
-        # Spark saves a batch's state only if all its rows are read, also when the upsert is a replay.
         weather = read_table(traffic.sparkSession, data_dir, "weather_data")
-        spots.upsert(with_weather(materialize(changed), weather), load)
+        spots.upsert(with_weather(changed, weather), load)
 
     return start_stream(latest.select(*SPOT, "latest.*", "readings"), handle, location, "road_state", every, "update")
 

@@ -21,12 +21,17 @@ def start_stream(
     """Call ``handle(batch, load)`` for each micro-batch, with the checkpoint ``name`` under ``location``.
 
     ``load`` is the same when a batch is replayed and differs between checkpoints, so it can name
-    the batch's writes. ``every`` is an interval such as ``"1 minute"``.
+    the batch's writes. ``every`` is an interval such as ``"1 minute"``. A stream that aggregates
+    runs in the ``output_mode`` update, and its batches are the rows that changed.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         with short_lived_intermediates(batch.sparkSession):
+            if output_mode == "update":
+                # Spark saves a batch's state only if all its rows are read, which a replay would not do.
+                # Reading them back in the caller's session also brings back adaptive execution.
+                batch = materialize(batch, rows.sparkSession)
             handle(batch, f"{query_id}-{batch_id}")
 
     writer = rows.writeStream.foreachBatch(handle_batch).outputMode(output_mode)

@@ -47,12 +47,13 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, so that later steps survive a lost executor.
 
     Unlike a checkpoint, the table is compressed, can be read by column, and tells Catalyst its true size.
+    It is read back in the session ``spark``, by default that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{_intermediates.get() or scratch_folder(spark, 'step')}/{unique_name('rows')}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
