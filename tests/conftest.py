@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from waypulse.session import build_session
 
+# Tests run thousands of plans on few rows, so the JVM's optimizing compiler would cost more than it saves.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {SHORT_RUN_JVM}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -55,3 +58,10 @@ def inputs(tmp_path: Path) -> str:
 def output(tmp_path: Path) -> str:
     """A location for a job to write to."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def long_history(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every stored table as if it dwarfed the batches that are added to it."""
+    monkeypatch.setattr("waypulse.operators.history.LONG_HISTORY_BYTES", 0)
+    monkeypatch.setattr("waypulse.operators.history.LONG_HISTORY_RATIO", 0)

@@ -102,6 +102,14 @@ def test_tail_from_the_latest_skips_only_what_existed_at_the_first_start(run, in
     assert "102" in shown and "101" not in shown
 
 
+def test_a_backlog_can_be_worked_off_in_bounded_batches(run, inputs, output):
+    for traffic_id in (1, 2):
+        land(inputs, "traffic_data", [reading(traffic_id)])
+    land(inputs, "weather_data", [])
+    assert run(f"track-spots --data {inputs} --output {output} --batch-size 1") == 0
+    assert len(list(Path(output).glob("road_state.parquet/load=*"))) == 2
+
+
 def test_a_query_takes_its_own_parameters(spark, run, inputs, output, capsys):
     land(inputs, "log_entries", [log_entry(at(seconds=second)) for second in range(5)])
     assert run(f"query latest_logs --data {inputs} --output {output} --parameters n=2") == 0

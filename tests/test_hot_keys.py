@@ -46,6 +46,12 @@ def test_only_an_input_of_middling_size_is_dealt_out_to_the_cores(spark):
     assert tasks == min(spark.sparkContext.defaultParallelism, 61)
 
 
+def test_an_input_in_enough_files_is_not_dealt_out_again(spark, output):
+    spark.range(10**5, numPartitions=spark.sparkContext.defaultParallelism).write.parquet(output)
+    rows = spark.read.parquet(output)
+    assert across_cores(rows) is rows
+
+
 def test_first_and_last_row_of_each_key(spark):
     rows = frame(spark, "key int, turn int, value string", [(1, 2, "b"), (1, 1, None), (None, 5, "c")])
     assert rows_of(first_per_key(rows, ["key"], ["turn"])) == [(None, 5, "c"), (1, 1, None)]

@@ -2,7 +2,8 @@
 
 import json
 import time
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from io import BytesIO
 from urllib.error import HTTPError
 from urllib.parse import unquote
@@ -96,6 +97,18 @@ def test_a_rerun_asks_only_for_unfinished_requests(spark, output):
     assert len(set(values_of(landed, "call_id"))) == 6
 
 
+def test_a_route_that_failed_in_an_outage_is_asked_for_again_later(spark, output, connection, monkeypatch):
+    def route_statuses_after(provider):
+        polls, roads = frame(spark, "poll_id bigint, road_id bigint", [(7, 1)]), frame(spark, "roads", [road(1)])
+        landed = Fetcher(spark, output, provider).fetch_for_polls(polls, roads)
+        return values_of(landed.where(F.col("kind") == "route"), "status")
+
+    outage = replace(connection, get=lambda url, timeout_s: (503, ""))
+    assert route_statuses_after(outage) == route_statuses_after(connection) == [503] * 3
+    monkeypatch.setattr("waypulse.jobs.fetching.ROUTE_RETRY_AFTER", timedelta(0))
+    assert route_statuses_after(connection) == route_statuses_after(outage) == [200, 503, 503, 503]
+
+
 def test_live_fetch_survives_timeouts_and_lands_no_key(spark, inputs, output, connection):
     land(inputs, "discovery_runs", [(1, at()), (2, at(), None, None, 13.0), (3, at(), "north")])
     land(inputs, "roads", [road(1), road(2)])

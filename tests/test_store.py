@@ -10,7 +10,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import reading, road
-from tests.support import assert_same_rows, at, failing_append, frame, land, rows_of, settings, values_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    executed_plans,
+    failing_append,
+    frame,
+    land,
+    rows_of,
+    settings,
+    values_of,
+)
 from waypulse.jobs.catalog import SqlError, attach_store, bootstrap_store, list_tables, run_sql
 from waypulse.jobs.database_sync import sync_database
 from waypulse.jobs.upkeep import archive_readings, check_health, read_archive, rewrite_store
@@ -72,6 +82,17 @@ def test_a_named_load_is_written_once_and_a_failed_one_leaves_nothing(spark, out
     assert sorted(path.name for path in Path(output).iterdir()) == table.loads()
 
 
+def test_loads_by_day_are_numbered_in_one_shuffle_however_hot_an_instant(spark, output):
+    table = Table(spark, output, "id bigint, key bigint, at timestamp", "at")
+    rows = spark.range(9000).selectExpr("id AS key", "timestamp_seconds(if(id % 2 = 0, 0, id * 30)) AS at")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), executed_plans(spark) as plans:
+        first, second = (table.read_loads(table.append(rows, number_by=["key"])) for _ in range(2))
+    assert plans[-1].split("== Initial Plan ==")[0].count("Exchange") == 1
+    assert len(set(values_of(table.read(), "id"))) == 18_000
+    assert 0 < max(values_of(first, "id")) < min(values_of(second, "id"))
+    assert max(values_of(first.groupBy(F.input_file_name()).count(), "count")) < 9000 / 4
+
+
 def test_the_newest_row_of_a_key_is_current(spark, output):
     schema = "at timestamp, value int"
     table = KeyedTable(Table(spark, output, schema, "at"), ["at"])

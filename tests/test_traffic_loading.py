@@ -81,6 +81,12 @@ def test_stream_resumes_after_a_stop_at_any_write(spark, contested, output, stop
     assert_contested_polls_are_loaded(store)
 
 
+def test_conflicts_are_found_in_a_long_history_too(spark, contested, output, long_history):
+    store = Store(spark, output, base=contested)
+    consume(spark, contested, store, contested)
+    assert_contested_polls_are_loaded(store)
+
+
 def test_answers_that_land_during_a_stop_get_their_weather_too(spark, inputs, output):
     land(inputs, "roads", [road(1)])
     land(inputs, "topic_messages", [poll(1, 1), poll(2, 1, at(minutes=1))])

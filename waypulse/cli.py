@@ -63,6 +63,7 @@ _OPTIONS = {
     "quota": {"type": int, "help": "make at most this many calls"},
     "kafka": {"help": "Kafka bootstrap servers"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "batch_size": {"type": int, "help": "at most this many files, or Kafka records, in a batch"},
     "from_latest": {"action": "store_true", "help": "skip the messages that exist at the first start"},
 }
 

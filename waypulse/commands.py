@@ -230,9 +230,11 @@ def ingest_roads(
     kafka: str | None = None,
     base: str | None = None,
     every: str | None = None,
+    batch_size: int | None = None,
 ) -> None:
     """Stream road messages, from a data folder or Kafka, into the store."""
-    ingest.ingest_roads(_messages(spark, data, kafka, ROAD_TOPIC), Store(spark, store, base), every).awaitTermination()
+    messages = _messages(spark, data, kafka, ROAD_TOPIC, batch_size)
+    ingest.ingest_roads(messages, Store(spark, store, base), every).awaitTermination()
 
 
 @command
@@ -244,12 +246,13 @@ def ingest_traffic(
     providers: str | None = None,
     base: str | None = None,
     every: str | None = None,
+    batch_size: int | None = None,
 ) -> None:
     """Stream polls into the store, with the data folder's recorded answers or with live ones."""
     target = Store(spark, store, base)
     answers = ingest.live_answers(target, read_connection(providers)) if providers else ingest.recorded_answers(data)
     # A live reading describes the present, so polls that were sent before the first start are of no use.
-    polls = _messages(spark, data, kafka, POLL_TOPIC, from_latest=bool(providers))
+    polls = _messages(spark, data, kafka, POLL_TOPIC, batch_size, from_latest=bool(providers))
     ingest.ingest_traffic(polls, target, answers, every).awaitTermination()
 
 
@@ -268,56 +271,77 @@ def tail(
     limit: int = 10,
     from_latest: bool = False,
     every: str | None = None,
+    batch_size: int | None = None,
 ) -> None:
     """Keep a view of each topic's newest messages."""
-    messages = _messages(spark, data, kafka, f"{ROAD_TOPIC},{POLL_TOPIC}", from_latest)
+    messages = _messages(spark, data, kafka, f"{ROAD_TOPIC},{POLL_TOPIC}", batch_size, from_latest)
     existing = read_table(spark, data, "topic_messages") if from_latest and not kafka else None
     topic_tail.tail_topics(messages, output, limit, existing, every).awaitTermination()
     topic_tail.read_tail(spark, output).orderBy("topic", "recency").show(2 * limit)
 
 
 @command
-def track_apis(spark: SparkSession, data: str, output: str, every: str | None = None) -> None:
+def track_apis(
+    spark: SparkSession, data: str, output: str, every: str | None = None, batch_size: int | None = None
+) -> None:
     """Keep the providers' daily counters current."""
-    api_status.track_api_status(stream_table(spark, data, "provider_responses"), output, every).awaitTermination()
+    calls = stream_table(spark, data, "provider_responses", batch_size)
+    api_status.track_api_status(calls, output, every).awaitTermination()
 
 
 @command
-def track_spots(spark: SparkSession, data: str, output: str, every: str | None = None) -> None:
+def track_spots(
+    spark: SparkSession, data: str, output: str, every: str | None = None, batch_size: int | None = None
+) -> None:
     """Keep a table of the latest reading at every spot."""
-    road_state.track_spots(stream_table(spark, data, "traffic_data"), data, output, every).awaitTermination()
+    readings = stream_table(spark, data, "traffic_data", batch_size)
+    road_state.track_spots(readings, data, output, every).awaitTermination()
 
 
 @command
-def raise_alerts(spark: SparkSession, data: str, output: str, every: str | None = None) -> None:
+def raise_alerts(
+    spark: SparkSession, data: str, output: str, every: str | None = None, batch_size: int | None = None
+) -> None:
     """Keep a table of congestion alerts."""
-    road_state.raise_alerts(stream_table(spark, data, "traffic_data"), data, output, every).awaitTermination()
+    readings = stream_table(spark, data, "traffic_data", batch_size)
+    road_state.raise_alerts(readings, data, output, every).awaitTermination()
 
 
 @command
-def ingest_pushes(spark: SparkSession, data: str, output: str, every: str | None = None) -> None:
+def ingest_pushes(
+    spark: SparkSession, data: str, output: str, every: str | None = None, batch_size: int | None = None
+) -> None:
     """Stream pushed log entries into a log store."""
-    log_streams.ingest_pushes(stream_table(spark, data, "log_payloads"), output, every).awaitTermination()
+    payloads = stream_table(spark, data, "log_payloads", batch_size)
+    log_streams.ingest_pushes(payloads, output, every).awaitTermination()
 
 
 @command
 def ingest_task_logs(
-    spark: SparkSession, output: str, data: str | None = None, log_folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    output: str,
+    data: str | None = None,
+    log_folder: str | None = None,
+    every: str | None = None,
+    batch_size: int | None = None,
 ) -> None:
     """Stream the scheduler's log files, from a table or a folder tree, into a log store."""
     if log_folder:
-        files = log_files.stream_log_folder(spark, log_folder)
+        files = log_files.stream_log_folder(spark, log_folder, batch_size)
     elif data:
-        files = stream_table(spark, data, "task_log_files")
+        files = stream_table(spark, data, "task_log_files", batch_size)
     else:
         raise ValueError("give --data or --log-folder")
     log_streams.ingest_task_logs(files, output, every).awaitTermination()
 
 
 @command
-def track_log_metrics(spark: SparkSession, data: str, output: str, every: str | None = None) -> None:
+def track_log_metrics(
+    spark: SparkSession, data: str, output: str, every: str | None = None, batch_size: int | None = None
+) -> None:
     """Keep sliding line and error counts per stage current."""
-    log_streams.track_log_metrics(stream_table(spark, data, "log_entries"), output, every=every).awaitTermination()
+    entries = stream_table(spark, data, "log_entries", batch_size)
+    log_streams.track_log_metrics(entries, output, every=every).awaitTermination()
 
 
 def _now() -> datetime:
@@ -336,10 +360,15 @@ def _deliver(rows: DataFrame, output: str | None, file_format: str = "parquet")
 
 
 def _messages(
-    spark: SparkSession, data: str | None, kafka: str | None, topic: str, from_latest: bool = False
+    spark: SparkSession,
+    data: str | None,
+    kafka: str | None,
+    topic: str,
+    batch_size: int | None,
+    from_latest: bool = False,
 ) -> DataFrame:
     if kafka:
-        return topics.stream_kafka(spark, kafka, topic, "latest" if from_latest else "earliest")
+        return topics.stream_kafka(spark, kafka, topic, "latest" if from_latest else "earliest", batch_size)
     if not data:
         raise ValueError("give --data or --kafka")
-    return stream_table(spark, data, "topic_messages")
+    return stream_table(spark, data, "topic_messages", batch_size)

@@ -1,11 +1,14 @@
 """Asking the providers, and landing their answers as the ``provider_responses`` that all other jobs read."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.functions.json import is_json_object, with_json
 from waypulse.operators.answers import HTTP_OK, MAX_ATTEMPTS, answers_for_polls
 from waypulse.operators.discovery import valid_runs
+from waypulse.operators.history import narrow_history
 from waypulse.operators.keyed import assign_ids
 from waypulse.operators.messages import decode_polls
 from waypulse.operators.redaction import masked_url
@@ -17,7 +20,11 @@ from waypulse.sources.schemas import TABLES
 from waypulse.sources.tables import Table
 from waypulse.workspace import materialize
 
+# A route serves all later polls of its road, so one that failed, say in an outage, is asked for again.
+ROUTE_RETRY_AFTER = timedelta(minutes=15)
+
 _REQUEST = ["kind", "run_id", "road_id", "poll_id", "point_idx", "subject", "request"]
+_RESPONSES = f"{TABLES['provider_responses']}, request string, request_key string, is_good boolean, is_final boolean"
 
 
 class Fetcher:
@@ -27,48 +34,61 @@ class Fetcher:
     """
 
     def __init__(self, spark: SparkSession, location: str, connection: Connection, quota: int | None = None):
-        schema = f"{TABLES['provider_responses']}, request string, request_key string, is_final boolean"
-        self.responses = Table(spark, table_path(location, "provider_responses"), schema)
+        self.responses = Table(spark, table_path(location, "provider_responses"), _RESPONSES)
         self._connection = connection
         self._quota = quota
 
-    def fetch(self, requests: DataFrame) -> None:
+    def fetch(self, requests: DataFrame, retry_after: timedelta | None = None) -> None:
         """Ask for the distinct requests that are not finished: until a JSON object comes back, or three times.
 
-        Each attempt is written before the next begins, so no later step can repeat a call.
+        Each attempt is written before the next begins, so no later step can repeat a call. With
+        ``retry_after``, a request whose attempts all failed starts afresh once they are that old.
         """
-        all_columns = empty_table(requests.sparkSession, self.responses.schema).select(*_REQUEST)
-        complete = all_columns.unionByName(requests, allowMissingColumns=True)
-        keyed = materialize(complete.select(*_REQUEST, request_key().alias("request_key")))
-        # This range reaches the scan, which can then skip the files of most earlier requests.
-        might_match = F.col("request_key").between(*keyed.agg(F.min("request_key"), F.max("request_key")).first())
-        for attempt in range(1, MAX_ATTEMPTS + 1):
-            past_this = self.responses.read().where(might_match & (F.col("is_final") | (F.col("attempt") >= attempt)))
-            self._call(self._within_quota(keyed.join(past_this, "request_key", "left_anti")), attempt)
-            if self.responses.read().where(might_match & ~F.col("is_final") & (F.col("attempt") == attempt)).isEmpty():
-                break
+        due = self._call(self._unfinished(requests, retry_after))
+        while not due.isEmpty():
+            due = self._call(due)
 
     def fetch_for_polls(self, polls: DataFrame, roads: DataFrame) -> DataFrame:
         """Fetch the routes that polled roads still lack, then each poll's weather and flow; returns all responses."""
         polled = roads.join(polls.select("road_id").distinct(), "road_id", "left_semi")
-        self.fetch(route_requests(polled))
+        self.fetch(route_requests(polled), ROUTE_RETRY_AFTER)
         points = jittered_points(polls, sampling_points(polled, answers_for_polls(self.responses.read(), polls)))
         self.fetch(point_requests(points, ("query_lat", "query_lon")))
         return self.responses.read()
 
-    def _call(self, due: DataFrame, attempt: int) -> None:
-        calls = assign_ids(due, "call_id", ["request_key"], self.responses.highest_id())
-        answers = self._connection(calls.withColumn("attempt", F.lit(attempt)))
+    def _unfinished(self, requests: DataFrame, retry_after: timedelta | None) -> DataFrame:
+        """The requests that still need a call, with their ``request_key`` and the number of that ``attempt``."""
+        all_columns = empty_table(requests.sparkSession, _RESPONSES).select(*_REQUEST)
+        complete = all_columns.unionByName(requests, allowMissingColumns=True)
+        keyed = complete.select(*_REQUEST, request_key().alias("request_key"))
+        if not self.responses.loads():
+            return keyed.withColumn("attempt", F.lit(1))
+
+        keyed = materialize(keyed)
+        # This range reaches the scan, which can then skip the files of most earlier requests.
+        might_match = F.col("request_key").between(*keyed.agg(F.min("request_key"), F.max("request_key")).first())
+        earlier = narrow_history(self.responses.read().where(might_match), keyed, ["request_key"])
+        if retry_after is not None:
+            earlier = earlier.where(F.col("is_good") | (F.col("fetched_at") > F.current_timestamp() - retry_after))
+        progress = earlier.groupBy("request_key").agg(F.max("attempt").alias("made"), F.max("is_final").alias("done"))
+        unfinished = keyed.join(progress, "request_key", "left").where("done IS NOT TRUE")
+        return unfinished.selectExpr(*keyed.columns, "coalesce(made, 0) + 1 AS attempt")
+
+    def _call(self, due: DataFrame) -> DataFrame:
+        """Make and write one attempt per request, and return the requests that are due again."""
+        calls = assign_ids(self._within_quota(due), "call_id", ["request_key"], self.responses.highest_id())
+        answers = with_json(self._connection(calls), "answer", f"if(status = {HTTP_OK}, body, NULL)")
         # A speed is only good for the moment of its poll, so a failed flow call is not repeated.
-        is_last_attempt = (F.col("kind") == "flow") | F.lit(attempt == MAX_ATTEMPTS)
-        landed = with_json(answers, "answer", f"if(status = {HTTP_OK}, body, NULL)").withColumns(
+        is_last_attempt = (F.col("kind") == "flow") | (F.col("attempt") >= MAX_ATTEMPTS)
+        judged = answers.withColumn("is_good", is_json_object("answer")).withColumns(
             {
-                "is_final": is_json_object("answer") | is_last_attempt,
+                "is_final": F.col("is_good") | is_last_attempt,
                 "url": F.coalesce(masked_url("url"), F.lit("")),
                 "fetched_at": F.coalesce("fetched_at", F.current_timestamp()),
             }
         )
-        self.responses.append(landed)
+        landed = self.responses.read_loads(self.responses.append(judged))
+        return landed.where("NOT is_final").selectExpr(*_REQUEST, "request_key", "attempt + 1 AS attempt")
 
     def _within_quota(self, due: DataFrame) -> DataFrame:
         if self._quota is None:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypulse.operators.history import missing_from
 from waypulse.operators.log_payloads import refused_messages, split_messages, viewer_entries
 from waypulse.operators.log_records import encode_push_payloads, format_records
 from waypulse.operators.panels import dashboard_panels, log_facts, roll_up
@@ -22,7 +23,7 @@ def ship_logs(spark: SparkSession, data_dir: str, output: str) -> Table:
     """Add push payloads for the records not yet shipped to the ``log_payloads`` table of ``output``."""
     payloads = Table(spark, table_path(output, "log_payloads"), f"{TABLES['log_payloads']}, record_ids array<bigint>")
     shipped = payloads.read().select(F.explode("record_ids").alias("record_id"))
-    unshipped = read_table(spark, data_dir, "log_records").join(shipped, "record_id", "left_anti")
+    unshipped = missing_from(shipped, read_table(spark, data_dir, "log_records"), ["record_id"])
     payloads.append(encode_push_payloads(unshipped))
     return payloads
 

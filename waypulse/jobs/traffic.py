@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypulse.operators.history import Span, narrow_history, time_span
 from waypulse.operators.loading import attach_weather_id, overlong_weather, resolve_weather, skipped_samples
 from waypulse.operators.messages import decode_polls
 from waypulse.operators.quality import as_rejects
@@ -11,7 +12,7 @@ from waypulse.operators.sampling import accepted_samples, refused_samples, sampl
 from waypulse.sources.datasets import read_tables, table_path
 from waypulse.sources.schemas import TRAFFIC_KEY, WEATHER_KEY, WEATHER_VALUES
 from waypulse.sources.store import Quarantine, Store
-from waypulse.sources.tables import Span, Table, time_span
+from waypulse.sources.tables import Table
 from waypulse.workspace import materialize, run_together
 
 
@@ -54,7 +55,8 @@ def load_polls(store: Store, polls: DataFrame, responses: DataFrame, load: str |
     span = time_span(samples, "recorded_at")
 
     def set_aside() -> DataFrame:
-        skipped = materialize(skipped_samples(samples, roads, store.traffic.read(span)))
+        stored = narrow_history(store.traffic.read(span), samples, TRAFFIC_KEY)
+        skipped = materialize(skipped_samples(samples, roads, stored))
         conflicts = as_rejects(skipped.where(F.col("verdict") != "loaded"), "traffic", POINT, "verdict")
         store.quarantine.add(refused_samples(attempted).union(_refused_weather(samples)).union(conflicts), load)
         return skipped
@@ -81,7 +83,8 @@ def _count_per_road(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _insert_weather(store: Store, samples: DataFrame, span: Span) -> DataFrame:
-    weather = materialize(resolve_weather(samples, store.weather.read(span)))
+    stored = narrow_history(store.weather.read(span), samples, WEATHER_KEY)
+    weather = materialize(resolve_weather(samples, stored))
     store.weather.append(weather.where("is_new"))
     return weather
 

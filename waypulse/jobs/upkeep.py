@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from waypulse.functions.time import utc_day
 from waypulse.operators.congestion import with_weather
 from waypulse.operators.health import MAX_AGE, table_health
+from waypulse.operators.history import missing_from, parents_of, time_span
 from waypulse.operators.loading import cascade_delete
 from waypulse.sources import folders
 from waypulse.sources.datasets import empty_table, read_table
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.store import Store
-from waypulse.sources.tables import time_span
 from waypulse.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -71,8 +71,9 @@ def archive_readings(traffic: DataFrame, weather: DataFrame, archive: str) -> No
     spark = traffic.sparkSession
     first, last = time_span(traffic, "recorded_at")
     archived = read_archive(spark, archive).where(F.col("day").between(first.date(), last.date()))
-    missing = traffic.join(archived, "traffic_id", "left_anti")
-    fresh = with_weather(missing, weather).withColumn("day", utc_day("recorded_at"))
+    missing = missing_from(archived, traffic, ["traffic_id"])
+    linked = parents_of(traffic, weather, "weather_id", "recorded_at")
+    fresh = with_weather(missing, linked).withColumn("day", utc_day("recorded_at"))
     load = f"load={uuid.uuid4().hex}"
     with folders.staging(spark, archive) as staged:
         fresh.hint("rebalance", "day").write.partitionBy("day").parquet(staged)

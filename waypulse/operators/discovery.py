@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypulse.functions.json import with_numeric_record
@@ -70,7 +70,9 @@ def split_map_elements(responses: DataFrame) -> DataFrame:
     answers = with_numeric_record(successful_answers(responses, "map", "run_id"), "answer", "body", MAP_ANSWER)
     elements = _explode_elements(answers, ["call_id", "run_id"], "answer.elements")
     known = elements.where(F.col("type").isin("node", "way") & F.col("id").isNotNull())
-    return last_per_key(known, ["call_id", "type", "id"], ["position"]).drop("position")
+    # An answer's elements come from one row and are in one task already, so this needs no shuffle.
+    recency = F.row_number().over(Window.partitionBy("call_id", "type", "id").orderBy(F.desc("position")))
+    return known.withColumn("recency", recency).where(F.col("recency") == 1).drop("position", "recency")
 
 
 def road_ways(ways: DataFrame) -> DataFrame:

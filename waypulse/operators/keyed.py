@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from waypulse.workspace import shuffle_partitions
 
 _RANKING_SHARDS = 256
+# ``monotonically_increasing_id`` keeps a row's position in its partition in this many low bits.
+_POSITION_BITS = 33
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts first by the SQL expressions ``order``. Each task sends on one row per key."""
-    return _one_per_key(rows, keys, order, "min_by")
+    return _one_per_key(rows, keys, order, "min")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by the SQL expressions ``order``. Each task sends on one row per key."""
-    return _one_per_key(rows, keys, order, "max_by")
+    return _one_per_key(rows, keys, order, "max")
 
 
 def top_per_key(
@@ -49,7 +51,18 @@ def assign_ids(rows: DataFrame, id_column: str, key: Sequence[str], above: int)
     return dealt.withColumn(id_column, turn * lanes + F.col("_lane") + (above + 1)).drop("_lane")
 
 
+def assign_ids_in_place(rows: DataFrame, id_column: str, above: int) -> DataFrame:
+    """Like :func:`assign_ids` without its shuffle, for rows just shuffled and sorted by a unique key.
+
+    Their partitions serve as the lanes. A retried task reads the same rows, and sorts them alike.
+    """
+    turn = F.monotonically_increasing_id() % 2**_POSITION_BITS
+    return rows.withColumn(id_column, turn * shuffle_partitions(rows) + F.spark_partition_id() + (above + 1))
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
-    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    chosen = F.expr(f"{choose}(struct({values}), struct({', '.join(order)})) AS _row")
-    return rows.groupBy(*keys).agg(chosen).select(*keys, "_row.*")
+    """One struct holds both order and values, which takes much less copying than ``min_by``, but allows no map."""
+    values = [name for name in rows.columns if name not in keys]
+    fields = [*order, *(f"`{name}`" for name in values if name not in order)]
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{choose}(struct({', '.join(fields)})) AS _row"))
+    return chosen.selectExpr(*keys, *(f"_row.`{name}`" for name in values))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypulse.operators.history import missing_from
 from waypulse.operators.keyed import first_per_key
 from waypulse.operators.quality import RULES, check_columns
 from waypulse.operators.readings import FLOW_VALUES, POINT
@@ -19,7 +20,7 @@ def new_roads(items: DataFrame, stored: DataFrame, order: Sequence[str] = ("mess
     """The first usable occurrence, by ``order``, of each decoded road whose name is not stored."""
     usable = items.where(F.col("status") == "ok").withColumn("created_at", F.col("sent_at"))
     first = first_per_key(usable.select("road_name", *ROAD_COORDINATES, "created_at", *order), ["road_name"], order)
-    return first.join(stored, "road_name", "left_anti")
+    return missing_from(stored, first, ["road_name"])
 
 
 def resolve_weather(samples: DataFrame, stored: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def log_facts(entries: DataFrame) -> DataFrame:
         "ts",
         *label_columns(*STAGE, "level", "dag_id", "task_id", "log_level"),
         F.map_entries("labels").alias("label_pairs"),
-        line.rlike("(?i)error|critical").alias("mentions_error"),
+        (F.lower(line).contains("error") | F.lower(line).contains("critical")).alias("mentions_error"),
         (line.contains("ERROR") | line.contains("CRITICAL")).alias("shouts_error"),
         F.lit(1).alias("entries"),
     )

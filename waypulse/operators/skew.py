@@ -28,11 +28,13 @@ def across_cores(rows: DataFrame) -> DataFrame:
     """Deal rows out by their first column, an id, ahead of work that is heavy for its bytes, such as parsing.
 
     Texts compress so well that minutes of work can lie in one Parquet row group, which one task
-    would read. An input large enough to occupy all cores anyway is not shuffled.
+    would read. An input with enough bytes or files to occupy the cores anyway is not shuffled.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * _WELL_SPLIT_BYTES else rows
+    if tasks <= 1 or size >= cores * _WELL_SPLIT_BYTES or len(rows.inputFiles()) >= tasks:
+        return rows
+    return rows.repartition(tasks, rows.columns[0])
 
 
 def frequent_values(rows: DataFrame, value: Column, tolerance: float) -> DataFrame:

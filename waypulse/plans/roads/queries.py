@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from waypulse.jobs.roads import discover_roads, onboard_roads, validate_road_messages
 from waypulse.operators import discovery, messages, spatial
 from waypulse.operators.networks import road_networks
-from waypulse.operators.routing import with_route_length
+from waypulse.operators.routing import measure_segments, with_route_length
 from waypulse.sources.datasets import read_table, read_tables, stream_table
 from waypulse.sources.schemas import ROAD_COORDINATES
 from waypulse.sources.store import Store
 from waypulse.sources.topics import Outbox
 from waypulse.streaming.ingest import ingest_roads
-from waypulse.workspace import scratch_folder
+from waypulse.workspace import materialize, scratch_folder
 
 
 def coordinate_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +49,15 @@ def ways_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_discovery_from_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the named roads around each valid run from the stored map, without calling a provider."""
     runs, ways, nodes = _runs_and_map(spark, data_dir)
-    roads = spatial.for_each_run(runs, spatial.roads_at_places(runs, ways, nodes))
-    return roads.select("run_id", "road_name", "ways", *ROAD_COORDINATES)
+    roads = spatial.roads_at_places(runs, ways, nodes, spatial.way_segments(ways, nodes))
+    return spatial.for_each_run(runs, roads).select("run_id", "road_name", "ways", *ROAD_COORDINATES)
 
 
 def road_routes_from_map(spark: SparkSession, data_dir: str, max_length_m: float = 5000.0) -> DataFrame:
     """Measure each discovered road's shortest route from start to end on the stored map."""
     runs, ways, nodes = _runs_and_map(spark, data_dir)
-    roads = spatial.roads_at_places(runs, ways, nodes)
-    routed = with_route_length(roads, spatial.way_segments(ways, nodes), max_length_m)
+    segments = materialize(measure_segments(spatial.way_segments(ways, nodes)))
+    routed = with_route_length(spatial.roads_at_places(runs, ways, nodes, segments), segments, max_length_m)
     return spatial.for_each_run(runs, routed).select("run_id", "road_name", "route_m")
 
 

@@ -6,33 +6,18 @@ Each table expects one writer at a time, and a file system that renames a folder
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waypulse.functions.time import EPOCH, MICROSECOND, instant, utc_day
-from waypulse.operators.keyed import assign_ids, last_per_key
+from waypulse.functions.time import utc_day
+from waypulse.operators.history import Span, missing_from, time_span, within
+from waypulse.operators.keyed import assign_ids, assign_ids_in_place, last_per_key
 from waypulse.sources import folders
 from waypulse.sources.datasets import empty_table, read_parquet
 
-Span = tuple[datetime, datetime]
-
-
-def time_span(rows: DataFrame, column: Column | str) -> Span:
-    """The earliest and latest time in ``rows``, in UTC. Without any, a span that holds no time."""
-    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    if first is None:
-        first, last = 1, 0
-    return EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND
-
-
-def within(rows: DataFrame, column: str, span: Span | None) -> DataFrame:
-    """The rows whose time lies in ``span``, both ends included; all rows without a span."""
-    return rows.where(F.col(column).between(instant(span[0]), instant(span[1]))) if span else rows
-
 
 @dataclass(frozen=True)
 class Table:
@@ -100,10 +85,10 @@ class Table:
         loads = self.loads()
         if finished := [name for name in loads if name.split("~")[1] == load]:
             return finished
-        if number_by:
-            rows = assign_ids(rows, self.columns[0], number_by, self.highest_id())
         with folders.staging(self.spark, self.path) as staged:
-            days = self._write(rows.select(*self.columns), staged)
+            write = self._write_by_day if self.time_column else self._write_whole
+            write(rows, staged, number_by)
+            days = [name.partition("=")[2] for name in folders.children(self.spark, staged, "utc_day=")]
             if not days and read_parquet(self.spark, staged, self.schema).isEmpty():
                 return []
             folder = "~".join([f"load={len(loads):09d}", load or uuid.uuid4().hex, *days[:1], *days[-1:]])
@@ -112,7 +97,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose key the table lacks."""
-        self.append(rows.join(self.read(), list(keys), "left_anti"))
+        self.append(missing_from(self.read(), rows, keys))
 
     def highest_id(self) -> int:
         """The greatest id in the first column, at least 0. Ids rise from load to load, so only the last is read."""
@@ -120,15 +105,22 @@ class Table:
         rows = self.read_loads(newest) if newest else self.initial()
         return max(rows.agg(F.max(self.columns[0])).first()[0] or 0, 0)
 
-    def _write(self, rows: DataFrame, path: str) -> list[str]:
-        """Write one load's files, and return the days that it is split into."""
-        if not self.time_column:
-            rows.write.parquet(path)
-            return []
-        # Ranges of time and id give each task an even share, however hot an instant, and few days to write.
-        ranges = rows.repartitionByRange(self.time_column, self.columns[0])
-        ranges.withColumn("utc_day", utc_day(self.time_column)).write.partitionBy("utc_day").parquet(path)
-        return [name.partition("=")[2] for name in folders.children(self.spark, path, "utc_day=")]
+    def _write_whole(self, rows: DataFrame, path: str, number_by: Sequence[str]) -> None:
+        if number_by:
+            rows = assign_ids(rows, self.columns[0], number_by, self.highest_id())
+        rows.select(*self.columns).write.parquet(path)
+
+    def _write_by_day(self, rows: DataFrame, path: str, number_by: Sequence[str]) -> None:
+        """Ranges of time and key give each task an even share, however hot an instant, and few days to write.
+
+        The same shuffle and sort serve to number the rows, and let a reader skip most of a day's files.
+        """
+        order = list(dict.fromkeys([self.time_column, *(number_by or self.columns[:1])]))
+        ranges = rows.repartitionByRange(*order).withColumn("utc_day", utc_day(self.time_column))
+        ranges = ranges.sortWithinPartitions("utc_day", *order)
+        if number_by:
+            ranges = assign_ids_in_place(ranges, self.columns[0], self.highest_id())
+        ranges.select(*self.columns, "utc_day").write.partitionBy("utc_day").parquet(path)
 
 
 @dataclass(frozen=True)

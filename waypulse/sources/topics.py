@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waypulse.operators.history import missing_from, time_span, within
 from waypulse.operators.keyed import assign_ids
 from waypulse.sources.datasets import table_path
 from waypulse.sources.schemas import TABLES
-from waypulse.sources.tables import Table, time_span, within
+from waypulse.sources.tables import Table
 from waypulse.workspace import materialize
 
 # A Kafka record's id is its offset followed by its partition, which gets this many bits.
@@ -33,7 +34,7 @@ class Outbox:
         if self._table.loads():
             messages = materialize(messages)
             published = within(self._table.read(), "sent_at", time_span(messages, "sent_at"))
-            messages = messages.join(published, ["topic", "message_key", "sent_at"], "left_anti")
+            messages = missing_from(published, messages, ["topic", "message_key", "sent_at"])
         numbered = assign_ids(messages, "message_id", ["sent_at", "message_key"], self._table.highest_id())
         partition = F.pmod("message_key", self._partitions).cast("int")
         self._table.append(numbered.withColumns({"topic_partition": partition, "topic_offset": F.col("message_id")}))
@@ -60,9 +61,13 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select("topic", F.col("payload").cast("binary").alias("value"))
 
 
-def stream_kafka(spark: SparkSession, servers: str, topics: str, start: str = "earliest") -> DataFrame:
+def stream_kafka(
+    spark: SparkSession, servers: str, topics: str, start: str = "earliest", records_per_batch: int | None = None
+) -> DataFrame:
     """Follow Kafka topics (comma-separated). Needs Spark's Kafka connector on the class path."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": start}
+    if records_per_batch:
+        options["maxOffsetsPerTrigger"] = str(records_per_batch)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

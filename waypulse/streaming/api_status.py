@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.functions.time import MICROSECOND
 from waypulse.operators.api_usage import API_DAY, api_calls, call_totals, combine_totals, with_failure_streak
+from waypulse.operators.history import Span, missing_from, time_span
 from waypulse.sources.datasets import table_path
-from waypulse.sources.tables import KeyedTable, Span, Table, time_span
+from waypulse.sources.tables import KeyedTable, Table
 from waypulse.streaming.runner import start_stream
 from waypulse.workspace import materialize
 
@@ -37,7 +38,7 @@ def track_api_status(responses: DataFrame, location: str, every: str | None = No
     def handle(batch: DataFrame, load: str) -> None:
         calls = materialize(batch.distinct())
         span = time_span(calls, "fetched_at")
-        landed = ledger.append(calls.join(ledger.read(span), "call_id", "left_anti"), load)
+        landed = ledger.append(missing_from(ledger.read(span), calls, ["call_id"]), load)
         gained = materialize(combine_totals(call_totals(ledger.read_loads(landed))))
         totals = combine_totals(gained.union(status.lookup(gained).select(*gained.columns)))
         status.upsert(with_failure_streak(totals, ledger.read(_whole_days(span))), load)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.functions.labels import ERROR_LEVELS, label, label_columns
 from waypulse.functions.time import from_epoch_nanos, micros
+from waypulse.operators.history import missing_from, time_span
 from waypulse.operators.log_payloads import (
     ENTRY_IDENTITY,
     ENTRY_POSITION,
@@ -23,7 +24,7 @@ from waypulse.operators.task_logs import as_log_entries, parse_task_logs
 from waypulse.sources.datasets import table_path
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.store import Quarantine
-from waypulse.sources.tables import KeyedTable, Table, time_span
+from waypulse.sources.tables import KeyedTable, Table
 from waypulse.streaming.runner import start_stream
 from waypulse.workspace import materialize, run_together
 
@@ -60,7 +61,7 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
         counted = combine_deliveries(delivered).withColumn("ts", from_epoch_nanos("ts_ns"))
         entries = deliveries.read_loads(deliveries.append(counted, load))
         stored = accepted.read(time_span(entries, "ts") if accepted.loads() else None)
-        unseen = entries.join(stored, ENTRY_IDENTITY, "left_anti")
+        unseen = missing_from(stored, entries, ENTRY_IDENTITY)
         admitted = unseen.where(F.col("status") == "accepted").withColumns(
             {"ingested_at": F.col("received_at"), "labels": F.map_from_entries("labels")}
         )

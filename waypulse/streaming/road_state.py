@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.functions.time import floor_time
 from waypulse.operators.congestion import at_known_spots, is_blocked, with_weather
+from waypulse.operators.history import parents_of
 from waypulse.sources.datasets import read_table, table_path
 from waypulse.sources.schemas import SPOT
 from waypulse.sources.tables import KeyedTable, Table
@@ -40,7 +41,7 @@ def track_spots(traffic: DataFrame, data_dir: str, location: str, every: str | N
 
     def handle(changed: DataFrame, load: str) -> None:
         weather = read_table(traffic.sparkSession, data_dir, "weather_data")
-        spots.upsert(with_weather(changed, weather), load)
+        spots.upsert(with_weather(changed, parents_of(changed, weather, "weather_id", "recorded_at")), load)
 
     return start_stream(latest.select(*SPOT, "latest.*", "readings"), handle, location, "road_state", every, "update")
 
