@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 from waypulse.session import build_session
 
 # Tests run thousands of plans on few rows, so the JVM's optimizing compiler would cost more than it saves.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m"
+SHORT_RUN_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -XX:ReservedCodeCacheSize=512m"
+    " -XX:+IgnoreUnrecognizedVMOptions"
+)
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {SHORT_RUN_JVM}",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 from tests.builders import reading, road
 from tests.support import assert_same_rows, at, duckdb_rows, failing_append, frame, in_pieces, land, rows_of
-from waypulse.operators.congestion import congestion_episodes, hourly_congestion, speed_anomalies
+from waypulse.operators.congestion import closure_periods, congestion_episodes, hourly_congestion, speed_anomalies
 from waypulse.operators.health import road_freshness
 from waypulse.plans.sql import load_sql
 from waypulse.plans.traffic.queries import speed_percentiles_approx
@@ -29,6 +29,16 @@ def test_an_episode_ends_at_another_class_or_a_long_gap_but_not_at_a_null(spark)
     ]
 
 
+def test_a_closure_outlasts_pauses_and_nulls_until_the_spot_is_seen_open(spark):
+    flags = [True, None, True, False, True]
+    readings = [reading(day, at(days=day), road_closure=flag) for day, flag in enumerate(flags)]
+    periods = closure_periods(frame(spark, "traffic_data", [*readings, reading(9, road_id=None, road_closure=True)]))
+    assert rows_of(periods, "started_at", "ended_at", "readings", "reopened_at") == [
+        (at(), at(days=2), 2, at(days=3)),
+        (at(days=4), at(days=4), 1, None),
+    ]
+
+
 def test_hourly_figures_skip_what_is_unknown_and_survive_extreme_times(spark):
     extreme = {"current_travel_time": 2**31 - 1, "free_flow_travel_time": -1}
     readings = [reading(1, current_speed=None), reading(2, free_flow_speed=0, **extreme), reading(3, road_id=None)]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of, settings, values_of
-from waypulse.operators.keyed import assign_ids, first_per_key, last_per_key, top_per_key
+from waypulse.operators.keyed import assign_ids, assign_ids_in_place, first_per_key, last_per_key, top_per_key
 from waypulse.operators.runs import collapse_runs
 from waypulse.operators.skew import across_cores, salted_join
 
@@ -71,6 +71,18 @@ def test_ids_are_distinct_compact_and_independent_of_the_layout(spark):
     assert_same_rows(assign_ids(spark.range(20_000).repartition(3), "new_id", ["id"], above=500), numbered)
 
 
+def test_ids_stay_distinct_when_adaptive_execution_starts_from_more_partitions(spark):
+    many_partitions = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with settings(spark, many_partitions):
+        ranges = spark.range(1000).selectExpr("-id AS key").repartitionByRange("key").sortWithinPartitions("key")
+        numbered = rows_of(assign_ids_in_place(ranges, "id", 0).select("id", F.spark_partition_id()))
+    assert [len(set(values)) for values in zip(*numbered)] == [1000, 20]
+
+
 def runs_by_scanning(events, max_gap):
     runs = []
     for key, of_key in itertools.groupby(sorted(events), lambda event: event[0]):

@@ -77,8 +77,9 @@ def with_failure_streak(totals: DataFrame, calls: DataFrame) -> DataFrame:
 def daily_status(responses: DataFrame) -> DataFrame:
     """Calls, successes, failure streak and down flag of each api, for every day through the one after the last call."""
     calls = materialize(api_calls(responses).drop("status").distinct())
-    status = with_failure_streak(combine_totals(call_totals(calls)), calls)
-    days = calls.agg(F.sequence(F.min("day"), F.date_add(F.max("day"), 1)).alias("days"))
+    totals = materialize(combine_totals(call_totals(calls)))
+    status = with_failure_streak(totals, calls)
+    days = totals.agg(F.sequence(F.min("day"), F.date_add(F.max("day"), 1)).alias("days"))
     calendar = days.select(F.explode("days").alias("day")).withColumn(
         "api", F.explode(F.lit(sorted(set(API_OF_KIND.values()))))
     )

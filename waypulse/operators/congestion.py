@@ -109,6 +109,19 @@ def congestion_episodes(traffic: DataFrame, max_gap: timedelta = timedelta(minut
     )
 
 
+def closure_periods(traffic: DataFrame) -> DataFrame:
+    """The stretches in which each spot was reported closed, and when it was next seen open, if ever.
+
+    A closure outlasts any pause in polling. Readings without the flag neither extend nor end it.
+    """
+    flagged = at_known_spots(traffic).where(F.isnotnull("road_closure"))
+    events = flagged.select(*SPOT, "recorded_at", "traffic_id", "road_closure", F.lit(1).alias("readings"))
+    runs = collapse_runs(events, SPOT, "recorded_at", "traffic_id", "road_closure", {"readings": F.sum})
+    return runs.where("road_closure").selectExpr(
+        "first_id AS first_traffic_id", *SPOT, "started_at", "ended_at", "readings", "next_at AS reopened_at"
+    )
+
+
 def at_known_spots(traffic: DataFrame) -> DataFrame:
     """The readings that have a road and a position."""
     return traffic.where(" AND ".join(f"{name} IS NOT NULL" for name in SPOT))

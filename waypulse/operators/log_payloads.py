@@ -26,11 +26,6 @@ def is_too_old(ts_ns: Column, arrived_at: Column | str, max_age: timedelta = MAX
     return ts_ns < epoch_nanos(arrived_at) - micros(max_age) * 1000
 
 
-def late_entries(entries: DataFrame, max_age: timedelta = MAX_ENTRY_AGE) -> DataFrame:
-    """The log entries that were too old when they were ingested."""
-    return entries.where(is_too_old(F.col("ts_ns"), "ingested_at", max_age))
-
-
 def decode_pushes(payloads: DataFrame) -> DataFrame:
     """One row per pushed ``[time, line]`` pair, or per unreadable body.
 
@@ -65,6 +60,11 @@ def decode_pushes(payloads: DataFrame) -> DataFrame:
     )
 
 
+def late_entries(pairs: DataFrame, max_age: timedelta = MAX_ENTRY_AGE) -> DataFrame:
+    """The entries of :func:`decode_pushes` that were too old when they arrived."""
+    return pairs.where(F.isnull("fault") & is_too_old(F.col("ts_ns"), "received_at", max_age))
+
+
 def combine_deliveries(deliveries: DataFrame, max_age: timedelta = MAX_ENTRY_AGE) -> DataFrame:
     """One row per distinct entry: its ``deliveries``, its first arrival, and the ``status`` it had then."""
     entries = deliveries.groupBy(*ENTRY_IDENTITY).agg(

@@ -127,3 +127,16 @@ def lookup_roads(polls: DataFrame, roads: DataFrame) -> DataFrame:
     return polls.join(roads, "road_id", "left").select(
         "poll_id", "sent_at", poll_status().otherwise("ok").alias("status"), "road_id", "road_name", *ROAD_COORDINATES
     )
+
+
+def describe_partitions(messages: DataFrame) -> DataFrame:
+    """Per topic partition: its distinct ``messages``, their ``redeliveries``, and the offsets and time they reach."""
+    partition = ["topic", "topic_partition"]
+    delivered = messages.groupBy(*partition, "message_id", "topic_offset", "sent_at").count()
+    return delivered.groupBy(*partition).agg(
+        F.count("*").alias("messages"),
+        F.sum(F.col("count") - 1).alias("redeliveries"),
+        F.min("topic_offset").alias("first_offset"),
+        F.max("topic_offset").alias("last_offset"),
+        F.max("sent_at").alias("latest_at"),
+    )

@@ -1,18 +1,4 @@
-WITH streams AS (
-    SELECT received_at, unnest(try_cast(body AS JSON) -> '$.streams[*]') AS element
-    FROM log_payloads
-    WHERE kind = 'push'
-), pairs AS (
-    SELECT received_at, unnest(element -> '$.values[*]') AS pair,
-           list_sort(map_entries(try_cast(element -> '$.stream' AS MAP(VARCHAR, VARCHAR)))) AS labels
-    FROM streams
-), entries AS (
-    SELECT coalesce(array_to_string([l.key || '=' || l.value FOR l IN labels IF l.value <> ''], ','), '') AS label_set,
-           if(regexp_full_match(pair ->> '$[0]', '[0-9]+'), try_cast(pair ->> '$[0]' AS BIGINT), NULL) AS ts_ns,
-           pair ->> '$[1]' AS line, count(*) AS deliveries, min(received_at) AS received_at
-    FROM pairs
-    GROUP BY 1, 2, 3
-)
-SELECT *, if(epoch_ns(received_at - INTERVAL 168 HOURS) > ts_ns, 'too_old', 'accepted') AS status
-FROM entries
-WHERE ts_ns IS NOT NULL AND line IS NOT NULL
+SELECT label_set, ts_ns, line, count(*) AS deliveries, min(received_at) AS received_at,
+       if(epoch_ns(min(received_at) - INTERVAL 168 HOURS) > ts_ns, 'too_old', 'accepted') AS status
+FROM {{pushed_entries}}
+GROUP BY label_set, ts_ns, line

@@ -62,9 +62,9 @@ def task_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_late_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored entries that were over a week old on arrival, which the live counts refuse."""
-    late = log_payloads.late_entries(read_table(spark, data_dir, "log_entries"))
-    return late.select("entry_id", "ts", "ingested_at", *label_columns("job"), "line")
+    """List each push of an entry that was over a week old by then, to trace the senders that lag behind."""
+    pushed = log_payloads.decode_pushes(read_table(spark, data_dir, "log_payloads"))
+    return log_payloads.late_entries(pushed).select("payload_id", "received_at", *log_payloads.ENTRY_IDENTITY)
 
 
 def log_search(

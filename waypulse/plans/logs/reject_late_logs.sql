@@ -1 +1 @@
-SELECT entry_id, ts, ingested_at, job, line FROM {{labelled_entries}} WHERE ts < ingested_at - INTERVAL 168 HOURS
+SELECT * FROM {{pushed_entries}} WHERE ts_ns < epoch_ns(received_at - INTERVAL 168 HOURS)

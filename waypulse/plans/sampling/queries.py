@@ -8,7 +8,7 @@ from waypulse.jobs.roads import publish_polls
 from waypulse.jobs.traffic import backfill_traffic, load_weather, sample_traffic
 from waypulse.operators import readings, routes, sampling
 from waypulse.operators.congestion import with_weather
-from waypulse.operators.messages import POLL_TOPIC, decode_polls, lookup_roads
+from waypulse.operators.messages import POLL_TOPIC, decode_polls, describe_partitions, lookup_roads
 from waypulse.plans.defaults import AS_OF
 from waypulse.sources.datasets import read_table, read_tables, stream_table
 from waypulse.sources.store import Store
@@ -31,6 +31,11 @@ def poll_road_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_roads(decode_polls(messages), roads)
 
 
+def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each topic's partitions, to spot one that is idle, overloaded or often redelivers."""
+    return describe_partitions(read_table(spark, data_dir, "topic_messages"))
+
+
 def topic_tail_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Stream all topics from their earliest message, and return the newest ``n`` of each."""
     location = scratch_folder(spark, "tail")

@@ -30,6 +30,11 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.congestion_episodes(read_table(spark, data_dir, "traffic_data"))
 
 
+def road_closure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when each sampled spot was closed, and when it reopened."""
+    return congestion.closure_periods(read_table(spark, data_dir, "traffic_data"))
+
+
 def worst_roads_daily(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Rank the ``n`` roads with the longest mean delay on each day."""
     return congestion.worst_roads_daily(*read_tables(spark, data_dir, "traffic_data", "roads"), n)

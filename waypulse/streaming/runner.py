@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from waypulse.workspace import short_lived_intermediates
+from waypulse.workspace import materialize, short_lived_intermediates
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 

@@ -79,8 +79,10 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions into which the session shuffles, before adaptive execution merges small ones."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The most partitions into which the session shuffles, before adaptive execution merges small ones."""
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(conf.get("spark.sql.shuffle.partitions")), int(adaptive or 1))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
