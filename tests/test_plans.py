@@ -9,7 +9,7 @@ from waypulse.operators.congestion import with_weather
 from waypulse.operators.loading import cascade_delete
 from waypulse.plans.dashboards.queries import dag_error_gauge, volume_by_component
 from waypulse.plans.logs.queries import log_fields_table, log_search
-from waypulse.plans.roads.queries import road_name_conflicts
+from waypulse.plans.roads.queries import map_elements_split, road_name_conflicts
 from waypulse.plans.sampling.queries import flow_classification, route_thinning
 from waypulse.plans.traffic.queries import road_congestion_hourly
 
@@ -53,7 +53,14 @@ def test_unused_columns_are_not_read(plan_of, query, unused):
 
 
 @pytest.mark.parametrize(
-    "query, shuffles", [(log_search, 0), (log_fields_table, 0), (flow_classification, 1), (road_congestion_hourly, 1)]
+    "query, shuffles",
+    [
+        (log_search, 0),
+        (log_fields_table, 0),
+        (flow_classification, 1),
+        (map_elements_split, 1),
+        (road_congestion_hourly, 1),
+    ],
 )
 def test_no_needless_shuffle(plan_of, query, shuffles):
     assert plan_of(query).count("Exchange") == shuffles
