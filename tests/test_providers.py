@@ -222,6 +222,15 @@ def test_only_a_route_failure_from_the_fifth_on_marks_an_api_down(spark):
     ]
 
 
+def test_calls_are_ordered_by_time_before_id_however_extreme_the_ids(spark):
+    outcomes = [(0, 2**63 - 1, 503), (1, -(2**63), 503), (1, 1 - 2**63, 200), (1, 2 - 2**63, 503), (2, 3 - 2**63, 503)]
+    calls = [
+        response("route", "{}", status, call_id=call_id, fetched_at=at(microseconds=offset))
+        for offset, call_id, status in outcomes
+    ]
+    assert rows_of(daily_status(frame(spark, "provider_responses", calls)).where("calls > 0"), "failures") == [(2,)]
+
+
 def test_an_outage_spans_midnight_and_ignored_calls(spark):
     calls = calls_in_order(*[("flow", 429)] * 3, ("flow", 500))
     calls += calls_in_order(("route", None), ("route", 500), ("flow", 200), *[("route", 429)] * 4, start=at(days=1))

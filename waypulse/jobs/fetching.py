@@ -48,10 +48,16 @@ class Fetcher:
         while not due.isEmpty():
             due = self._call(due)
 
-    def fetch_for_polls(self, polls: DataFrame, roads: DataFrame) -> DataFrame:
-        """Fetch the routes that polled roads still lack, then each poll's weather and flow; returns all responses."""
+    def fetch_for_polls(self, polls: DataFrame, roads: DataFrame, others: DataFrame | None = None) -> DataFrame:
+        """Fetch the routes that polled roads still lack, then each poll's weather and flow; returns all responses.
+
+        The requests in ``others`` go out together with the routes.
+        """
         polled = roads.join(polls.select("road_id").distinct(), "road_id", "left_semi")
-        self.fetch(route_requests(polled), ROUTE_RETRY_AFTER)
+        requests = route_requests(polled)
+        if others is not None:
+            requests = requests.unionByName(others, allowMissingColumns=True)
+        self.fetch(requests, ROUTE_RETRY_AFTER)
         points = jittered_points(polls, sampling_points(polled, answers_for_polls(self.responses.read(), polls)))
         self.fetch(point_requests(points, ("query_lat", "query_lon")))
         return self.responses.read()
@@ -101,5 +107,4 @@ class Fetcher:
 def fetch_all(spark: SparkSession, data_dir: str, fetcher: Fetcher) -> DataFrame:
     """Fetch what the discovery runs and the polls of a data folder need, and return all responses."""
     runs, roads, messages = read_tables(spark, data_dir, "discovery_runs", "roads", "topic_messages")
-    fetcher.fetch(map_requests(valid_runs(runs)))
-    return fetcher.fetch_for_polls(materialize(decode_polls(messages)), roads)
+    return fetcher.fetch_for_polls(materialize(decode_polls(messages)), roads, map_requests(valid_runs(runs)))

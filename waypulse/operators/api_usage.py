@@ -105,4 +105,5 @@ def outage_periods(responses: DataFrame, least_failures: int = FAILURES_UNTIL_DO
 
 
 def _position() -> Column:
-    return F.struct(*CALL_ORDER)
+    """One number that orders calls by time, then id. The maximum of a struct would make Spark sort all calls."""
+    return F.expr(f"cast(unix_micros(fetched_at) AS decimal(18, 0)) * {10**20}BD + call_id")

@@ -20,8 +20,7 @@ from waypulse.workspace import materialize
 _CALLS = "call_id bigint, fetched_at timestamp, day date, api string, kind string, outcome string"
 _STATUS = """
     day date, api string, calls bigint, successes bigint, failures bigint, is_down boolean,
-    last_success struct<fetched_at: timestamp, call_id: bigint>,
-    last_route_failure struct<fetched_at: timestamp, call_id: bigint>"""
+    last_success decimal(38, 0), last_route_failure decimal(38, 0)"""
 
 
 def status_table(spark: SparkSession, location: str) -> KeyedTable:
