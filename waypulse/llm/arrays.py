@@ -55,10 +55,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like :func:`split_words`, with A-Z lower-cased and a 64-bit hash in place of each word."""
     words, offsets = split_words(pc.ascii_lower(texts))
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()], offsets
+    coded = words.dictionary_encode()
+    return hash_strings(coded.dictionary)[coded.indices.to_numpy()], offsets
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of the bytes of each string."""
+    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -54,11 +54,14 @@ def pack_documents(
     """
     if capacity < 1 or classes < 1 or max_slack < 0:
         raise ValueError("capacity and classes must be positive, and max_slack not negative")
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A Python worker keeps a broadcast value from task to task, and with it the words that its encoder has learnt.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer})
     schema = arrow_schema(SEQUENCES)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder, end = Encoder(definition.value), np.array([end_id], "<u4")
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, end = shared.value["encoder"], np.array([end_id], "<u4")
         for batch in text_slices(batches, _TEXT_BYTES_PER_CALL):
             ids, offsets = encoder.encode(batch["text"])
             for doc_id, first, last in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:]):

@@ -2,16 +2,18 @@
 
 import os
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from waypulse.llm.arrays import offsets_of, ranges, split_words
+from waypulse.llm.arrays import hash_strings, offsets_of, ranges, split_words
 
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 512
+_REMEMBERED_WORDS = 2_000_000
+_WORDS_PER_CALL = 128
 _WHITE_SPACE_PROBE = " It's  a\ttest,\r\n\nwith 12 3 spaces . "
 
 
@@ -32,34 +34,54 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = self._encode_texts([_WHITE_SPACE_PROBE])[0], self._encode_words(_WHITE_SPACE_PROBE.split())[0]
-        self._by_word = np.array_equal(whole, by_word)
-        self._words, self._ids, self._lengths = pa.array([], pa.string()), np.empty(0, "<u4"), np.empty(0, np.int64)
+        whole, by_word = self._encode_texts([_WHITE_SPACE_PROBE]), self._encode_texts(_WHITE_SPACE_PROBE.split())
+        self._by_word = np.array_equal(whole[0], by_word[0])
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the non-null ``texts`` end to end, and each text's offset among them."""
         if not self._by_word:
-            ids, lengths = self._encode_texts(texts.to_pylist())
-            return ids, offsets_of(lengths)
-        words, offsets = split_words(texts)
-        entries = self._learn(words.cast(pa.string()))
-        lengths = self._lengths[entries]
-        return self._ids[ranges(offsets_of(self._lengths)[entries], lengths)], offsets_of(lengths)[offsets]
+            return self._encode_texts(texts.to_pylist())
+        words, offsets = split_words(texts.cast(pa.string()))
+        coded = words.dictionary_encode()
+        entries = self._look_up(coded.dictionary)
+        starts, ends = (self._offsets[entries + end][coded.indices.to_numpy()] for end in (0, 1))
+        return self._ids[ranges(starts, ends - starts)], offsets_of(ends - starts)[offsets]
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode the new ones of ``words``, and return the entry of each. Words met first tend to be the frequent."""
-        known, lengths = self._words[:_REMEMBERED_WORDS], self._lengths[:_REMEMBERED_WORDS]
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
-        new = coded.dictionary[len(known) :].to_numpy(zero_copy_only=False).tolist()
-        learnt = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words = coded.dictionary
-        self._ids, self._lengths = map(np.concatenate, zip((self._ids[: lengths.sum()], lengths), *learnt))
-        return coded.indices.to_numpy()[len(known) :]
+    def _forget(self) -> None:
+        """Start with just an empty word under the highest hash, at which every search can end."""
+        self._words, self._offsets, self._ids = pa.array([""]), np.zeros(2, np.int64), np.empty(0, "<u4")
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, "<u4"), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The entry of each of the distinct ``words``, which are encoded if they are new."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes)
+        entries = self._entries[places]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._entries = np.insert(self._entries, places[new], entries[new])
+        self._remember(words.take(new))
+        return entries[np.argsort(order)]
 
-    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+    def _remember(self, words: pa.Array) -> None:
+        """Encode many words as one text, and tell their ids apart by where in it each token starts."""
+        listed, word_starts = words.to_numpy(zero_copy_only=False), offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        ids, token_starts = [], [word_starts[:0]]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text = " ".join(listed[first : first + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            token_starts.append(np.fromiter(map(itemgetter(0), encoding.offsets), np.int64) + word_starts[first])
+        ends = len(self._ids) + np.searchsorted(np.concatenate(token_starts), word_starts[1:])
+        self._words, self._offsets = pa.concat_arrays([self._words, words]), np.concatenate((self._offsets, ends))
+        self._ids = np.concatenate((self._ids, np.array(ids, "<u4")))
+
+    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return np.fromiter(chain.from_iterable(encoded), "<u4"), [len(ids) for ids in encoded]
+        return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets_of([len(ids) for ids in encoded])
