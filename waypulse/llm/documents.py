@@ -49,8 +49,12 @@ def drop_documents(docs: DataFrame, dropped: DataFrame | None = None) -> DataFra
         .where(F.col(turn) == 1)
         .drop(turn)
     )
-    kept = join_ids(identified, marked.select("doc_id"), "left_anti").union(once)
-    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    return join_ids(identified, marked.select("doc_id"), "left_anti").union(once).select(*columns_of(docs))
+
+
+def columns_of(rows: DataFrame) -> list[str]:
+    """The names of all columns, quoted, so that dots and backticks in them mean nothing."""
+    return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
 
 
 def _text() -> Column:

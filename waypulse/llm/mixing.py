@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waypulse.llm.documents import columns_of
 from waypulse.operators.skew import salted_join
 from waypulse.workspace import materialize, unique_name
 
@@ -61,7 +62,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     rules = thresholds.select(F.col("stratum").alias(stratum), F.struct("epochs", "threshold").alias(rule))
     ruled = _join_sources(docs.withColumns({stratum: _stratum(), draw: _draw(mixture)}), rules, stratum, draw)
     copies = _copies(F.col(rule)["epochs"], F.col(rule)["threshold"], F.col(draw))
-    return ruled.withColumn(turn, F.explode(F.array_repeat(F.lit(0), copies))).drop(stratum, draw, rule, turn)
+    return ruled.withColumn(turn, F.explode(F.array_repeat(F.lit(0), copies))).select(*columns_of(docs))
 
 
 def _stratum() -> Column:

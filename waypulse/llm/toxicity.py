@@ -1,8 +1,8 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-The model is a sparse logistic regression on the words and word stems that a text contains. Groups are often named in
-abuse, so a plain model learns their names as signs of it. Here each labelled text that names a group is paired with
-copies in which its sentences name another, and any change of the score between them is penalised.
+The model is a sparse logistic regression on the words and word stems that a text contains, or dwells on. Groups are
+often named in abuse, so a plain model learns their names as signs of it. Here each labelled text that names a group is
+paired with copies in which its sentences name another, and any change of the score between them is penalised.
 """
 
 import math
@@ -36,14 +36,17 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "elderly", "young"),
 )
 
-_STEM_LENGTHS = (5, 6, 7)
+_STEM_LENGTHS = (4, 5, 6, 7)
+# A text dwells on a word or stem that it repeats, at least once in this many words. Such a feature ends in the mark.
+_DWELLING_WORDS = 200
+_DWELLING_MARK = "+"
 # A feature must be this many standard deviations more frequent in toxic texts than chance would have it.
-_LEAST_EVIDENCE = 2.0
+_LEAST_EVIDENCE = 2.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's logit is ``bias`` plus the ``weights`` of the words, and stems such as ``idiot-``, that it contains."""
+    """A text's logit is ``bias`` plus the ``weights`` of its features, such as ``idiot``, ``idio-``, ``idio-+``."""
 
     weights: Mapping[str, float]
     bias: float
@@ -54,7 +57,7 @@ def train_toxicity(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 5.0,
-    sparsity: float = 0.5,
+    sparsity: float = 0.25,
     max_examples: int = 20_000,
     max_features: int = 1024,
 ) -> ToxicityModel:
@@ -123,17 +126,32 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 
+def _mentions(codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """``(mark, texts, codes)`` of the codes that each text contains, then of those it dwells on. -1 is no code."""
+    hits, width = np.flatnonzero(codes >= 0), int(codes.max(initial=0)) + 1
+    pairs, counts = np.unique((np.searchsorted(offsets, hits, "right") - 1) * width + codes[hits], return_counts=True)
+    text, code = np.divmod(pairs, width)
+    yield "", text, code
+    dwells = (counts > 1) & (counts * _DWELLING_WORDS >= np.diff(offsets)[text])
+    yield _DWELLING_MARK, text[dwells], code[dwells]
+
+
+def _marked(forms: pa.Array, mark: str) -> pa.Array:
+    return pc.binary_join_element_wise(forms.cast(pa.string()), mark, "")
+
+
 def _features_of(texts: pa.Array, features: pa.Array) -> pa.ListArray:
-    """For each text, the positions of the ``features`` that it contains."""
+    """For each text, the positions of the ``features`` that it has."""
     words, offsets = _words(texts)
-    coded, found = words.dictionary_encode(), []
-    codes, width = coded.indices.to_numpy(), max(len(features), 1)
+    coded, known, found = words.dictionary_encode(), pc.unique(pc.utf8_rtrim(features, _DWELLING_MARK)), []
     for form in _forms(coded.dictionary):
-        feature = pc.index_in(form, features).fill_null(-1).to_numpy()[codes]
-        hits = np.flatnonzero(feature >= 0)
-        found.append((np.searchsorted(offsets, hits, "right") - 1) * width + feature[hits])
-    text, feature = np.divmod(np.unique(np.concatenate(found)), width)
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), feature.astype(np.int32))
+        codes = pc.index_in(form, known).fill_null(-1).to_numpy()[coded.indices.to_numpy()]
+        for mark, text, code in _mentions(codes, offsets):
+            found.append((text, pc.index_in(_marked(known, mark), features).fill_null(-1).to_numpy()[code]))
+    text, feature = map(np.concatenate, zip(*found))
+    text, feature = text[feature >= 0], feature[feature >= 0]
+    by_text = feature[np.lexsort((feature, text))]
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), by_text)
 
 
 def _typical_features(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
@@ -144,11 +162,11 @@ def _typical_features(examples: DataFrame, toxic_share: float, limit: int) -> li
             words, offsets = _words(batch["text"])
             coded, toxic = words.dictionary_encode(), batch["toxic"].to_numpy(zero_copy_only=False)
             for form in map(pc.dictionary_encode, _forms(coded.dictionary)):
-                feature = form.indices.fill_null(-1).to_numpy().astype(np.int64)[coded.indices.to_numpy()]
-                pairs = pc.unique((feature * len(batch) + owners_of(offsets))[feature >= 0]).to_numpy()
-                feature, text = np.divmod(pairs, len(batch))
-                counts = [np.bincount(part, minlength=len(form.dictionary)) for part in (feature, feature[toxic[text]])]
-                yield pa.record_batch([form.dictionary, *counts], names=["feature", "texts", "toxic"])
+                codes = form.indices.fill_null(-1).to_numpy()[coded.indices.to_numpy()]
+                for mark, text, code in _mentions(codes, offsets):
+                    counts = [np.bincount(part, minlength=len(form.dictionary)) for part in (code, code[toxic[text]])]
+                    table = pa.record_batch([_marked(form.dictionary, mark), *counts], ["feature", "texts", "toxic"])
+                    yield table.filter(counts[0] > 0)
 
     counted = examples.mapInArrow(count, "feature string, texts long, toxic long").groupBy("feature")
     expected = F.sum("texts") * toxic_share
