@@ -6,17 +6,20 @@ Those joins go through :func:`salted_join`.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.workspace import input_bytes, shuffle_partitions
 
 ROWS_PER_SALT = 10_000
-# At most this many keys are salted. Any other holds no more than about a thousandth of the rows.
-HOT_KEYS = 1000
+# The busiest keys are salted, this many for each shuffle partition. Any other fills less than a quarter of a task.
+HOT_KEYS_PER_PARTITION = 4
 
+_LEAST_HOT_KEYS = 1000
+_SAMPLED_ROWS_PER_SALT = 32
 _SKETCH_SHARDS = 256
 _BYTES_PER_ROW = 50
 # Per core, the compressed bytes that are worth a task of parsing, and those at which a scan splits by itself.
@@ -72,18 +75,23 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    most_salts = 8 * shuffle_partitions(rows)
-    salts_of = {f"{key}L": min(math.ceil(count / rows_per_salt), most_salts) for key, count in hot}
-    table = ", ".join(f"{key}, {salts}" for key, salts in salts_of.items())
-    salts = f"if({key_hash} IN ({', '.join(salts_of)}), map({table})[{key_hash}], 1)"
+    # Rounded up to powers of two, the salts take a few lookups in sets, however many keys are hot.
+    keys_with, most_salts = defaultdict(list), 8 * shuffle_partitions(rows)
+    for key, needed in hot:
+        keys_with[min(2 ** math.ceil(math.log2(needed)), most_salts)].append(f"{key}L")
+    choices = (f"WHEN {key_hash} IN ({', '.join(listed)}) THEN {count}" for count, listed in keys_with.items())
+    salts = f"CASE {' '.join(choices)} ELSE 1 END"
     spread = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
     repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: Column, least_rows: int) -> list[Row]:
-    """The busiest keys with their counts. An input of about one salt's size, as in a micro-batch, is not searched."""
-    if input_bytes(rows) <= least_rows * _BYTES_PER_ROW:
+def _hot_keys(rows: DataFrame, key: Column, rows_per_salt: int) -> list[tuple[int, float]]:
+    """The busiest keys of a sample, with the salts they need. An input of about one salt's size is not searched."""
+    if input_bytes(rows) <= rows_per_salt * _BYTES_PER_ROW:
         return []
-    counted = frequent_values(rows, key, 1 / HOT_KEYS)
-    return counted.where(F.col("estimate") > least_rows).orderBy(F.desc("estimate")).take(HOT_KEYS)
+    sampled_per_salt = min(_SAMPLED_ROWS_PER_SALT, rows_per_salt)
+    counted = rows.sample(sampled_per_salt / rows_per_salt, seed=0).groupBy(key).count()
+    busiest = counted.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count"))
+    most_keys = max(HOT_KEYS_PER_PARTITION * shuffle_partitions(rows), _LEAST_HOT_KEYS)
+    return [(value, count / sampled_per_salt) for value, count in busiest.take(most_keys)]
