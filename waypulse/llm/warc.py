@@ -221,6 +221,6 @@ def _with_originals(captures: DataFrame) -> DataFrame:
     """Only the revisits are joined, with salts, since a great many may refer to one response."""
     is_revisit = F.col("record.record_type").eqNullSafe("revisit")
     revisits = captures.where(is_revisit).withColumn("refers_to", F.col("record.refers_to"))
-    originals = captures.select(F.col("capture_id").alias("refers_to"), F.struct("record", "metadata").alias("original"))
+    originals = captures.selectExpr("capture_id AS refers_to", "struct(record, metadata) AS original")
     resolved = salted_join(revisits, originals, ["refers_to"], ["capture_id"], "left").drop("refers_to")
     return captures.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
