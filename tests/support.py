@@ -3,7 +3,7 @@
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import takewhile
@@ -128,6 +128,32 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(reversed([execution.physicalPlanDescription() for execution in since]))
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs the action starts, in any thread."""
+
+    def next_job() -> int:
+        spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "marker")
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark.sparkContext.statusTracker().getJobIdsForGroup(group)[0]
+
+    before = next_job()
+    action()
+    return next_job() - before - 1
+
+
+def wipe_rows(folder: Path | str) -> None:
+    """Deliberately corrupt the rows, but not the statistics, of all Parquet files below a folder."""
+    for path in [path for path in Path(folder).rglob("*.parquet") if path.is_file()]:
+        described, content = pq.read_metadata(path).to_dict(), bytearray(path.read_bytes())
+        for chunk in (chunk for group in described["row_groups"] for chunk in group["columns"]):
+            start = chunk["data_page_offset"]
+            end = (chunk["dictionary_page_offset"] or start) + chunk["total_compressed_size"]
+            content[start:end] = bytes(end - start)
+        path.write_bytes(content)
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
 @contextmanager
 def failing_append(table: str, after_writing: bool = False) -> Iterator[None]:
     """Expect the block to be stopped at its write to ``table``: just before it, or just after."""

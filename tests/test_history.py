@@ -1,9 +1,15 @@
 """A small batch must meet a long history without shuffling it, and with the result of a plain join."""
 
 import re
+from pathlib import Path
 
-from tests.support import at, executed_plans, frame, rows_of, settings, values_of
-from waypulse.operators.history import missing_from, narrow_history, parents_of
+from tests.builders import flow, poll, response, road, route, weather
+from tests.support import at, executed_plans, frame, land, rows_of, settings, values_of, wipe_rows
+from waypulse.operators.history import missing_from, narrow_history, parents_of, time_spans
+from waypulse.sources.datasets import stream_table
+from waypulse.sources.store import Store
+from waypulse.streaming.api_status import status_table, track_api_status
+from waypulse.streaming.ingest import ingest_traffic, recorded_answers
 
 LINKED = "weather_id string, recorded_at timestamp"
 
@@ -41,3 +47,47 @@ def test_a_parent_is_found_however_far_in_time_from_its_child(spark, long_histor
     assert found_for("near", None) == ["near"]
     assert found_for("near", "far", "lost") == ["far", "near"]
     assert found_for() == []
+
+
+def test_a_late_row_adds_a_span_of_its_own(spark):
+    times = [at(hours=-30), at(seconds=-20), at(seconds=20), None]
+    rows = frame(spark, "at timestamp", [(moment,) for moment in times])
+    assert time_spans(rows, "at") == [(times[0], times[0]), (times[1], times[2])]
+
+
+def test_a_batch_with_a_late_poll_and_a_dangling_link_reads_no_row_of_the_history(spark, inputs, output, long_history):
+    def ingest(*minutes):
+        land(inputs, "topic_messages", [poll(1000 * minute, 1, at(minutes=minute)) for minute in minutes])
+        land(inputs, "provider_responses", [route(1)])
+        land(f"{inputs}/provider_responses.parquet/{minutes[0]}", "provider_responses", answers(minutes))
+        polls = stream_table(spark, inputs, "topic_messages")
+        ingest_traffic(polls, store, recorded_answers(inputs)).awaitTermination()
+
+    def answers(minutes):
+        return [answer(1000 * minute) for minute in minutes for answer in (flow, weather)]
+
+    land(inputs, "roads", [road(1)])
+    store = Store(spark, output, base=inputs)
+    ingest(*range(60, 300))
+    history = [*Path(output).glob("*_data.parquet/load=*"), f"{inputs}/provider_responses.parquet/60"]
+    ingest(300)
+    for folder in history:
+        wipe_rows(folder)
+    ingest(301, 1)
+
+    added = store.traffic.read_loads(store.traffic.loads()[-1:]).select("weather_id", "recorded_at")
+    links = added.union(frame(spark, LINKED, [("80000000-dangling", at(minutes=301))]))
+    found = parents_of(links, store.weather.read(), "weather_id", "recorded_at")
+    assert values_of(found, "recorded_at") == [at(minutes=1), at(minutes=301)]
+
+
+def test_a_batch_of_calls_rereads_none_from_before_the_last_success(spark, inputs, output):
+    def track(*outcomes):
+        calls = [response("route", "{}", status, fetched_at=at(hours=hour)) for hour, status in outcomes]
+        land(inputs, "provider_responses", calls)
+        track_api_status(stream_table(spark, inputs, "provider_responses"), output).awaitTermination()
+
+    track((0, 503), (1, 503))
+    wipe_rows(f"{output}/api_calls.parquet")
+    track((2, 200), (3, 503))
+    assert rows_of(status_table(spark, output).read(), "calls", "failures") == [(4, 1)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypulse.operators.history import Span, narrow_history, time_span
+from waypulse.operators.history import Span, narrow_history, time_spans
 from waypulse.operators.loading import attach_weather_id, overlong_weather, resolve_weather, skipped_samples
 from waypulse.operators.messages import decode_polls
 from waypulse.operators.quality import as_rejects
@@ -35,7 +35,7 @@ def load_weather(store: Store, samples: DataFrame) -> DataFrame:
     samples = materialize(samples.select(*POINT, *WEATHER_KEY, *WEATHER_VALUES))
     weather, _ = run_together(
         store.spark,
-        lambda: _insert_weather(store, samples, time_span(samples, "recorded_at")),
+        lambda: _insert_weather(store, samples, time_spans(samples, "recorded_at")),
         lambda: store.quarantine.add(_refused_weather(samples)),
     )
     return weather
@@ -46,22 +46,22 @@ def load_polls(store: Store, polls: DataFrame, responses: DataFrame, load: str |
 
     Traffic is written last, so none of its rows ever points to missing weather. Each write skips
     the keys that its table holds, which lets a rerun finish whatever a stop left undone, even if
-    roads or answers were added meanwhile. The stored tables are read only for the time that the
-    samples span. ``load`` names a micro-batch's rejects, so that a replay does not repeat them.
+    roads or answers were added meanwhile. The stored tables are read only around the times of
+    the samples. ``load`` names a micro-batch's rejects, so that a replay does not repeat them.
     """
-    roads = store.roads.read()
+    roads = narrow_history(store.roads.read(), polls, ["road_id"])
     attempted = materialize(sample_polls(polls, roads, responses))
     samples = accepted_samples(attempted)
-    span = time_span(samples, "recorded_at")
+    spans = time_spans(samples, "recorded_at")
 
     def set_aside() -> DataFrame:
-        stored = narrow_history(store.traffic.read(span), samples, TRAFFIC_KEY)
-        skipped = materialize(skipped_samples(samples, roads, stored))
+        stored = narrow_history(store.traffic.read(*spans), samples, TRAFFIC_KEY)
+        skipped = materialize(skipped_samples(samples, stored))
         conflicts = as_rejects(skipped.where(F.col("verdict") != "loaded"), "traffic", POINT, "verdict")
         store.quarantine.add(refused_samples(attempted).union(_refused_weather(samples)).union(conflicts), load)
         return skipped
 
-    weather, skipped = run_together(store.spark, lambda: _insert_weather(store, samples, span), set_aside)
+    weather, skipped = run_together(store.spark, lambda: _insert_weather(store, samples, spans), set_aside)
     new_traffic = attach_weather_id(samples.join(skipped, POINT, "left_anti"), weather)
     store.traffic.append(new_traffic, number_by=TRAFFIC_KEY)
     return _count_per_road(samples, "sampled").join(_count_per_road(skipped, "skipped"), "road_id", "left")
@@ -82,8 +82,8 @@ def _count_per_road(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("road_id").agg(F.count("*").alias(name))
 
 
-def _insert_weather(store: Store, samples: DataFrame, span: Span) -> DataFrame:
-    stored = narrow_history(store.weather.read(span), samples, WEATHER_KEY)
+def _insert_weather(store: Store, samples: DataFrame, spans: list[Span]) -> DataFrame:
+    stored = narrow_history(store.weather.read(*spans), samples, WEATHER_KEY)
     weather = materialize(resolve_weather(samples, stored))
     store.weather.append(weather.where("is_new"))
     return weather

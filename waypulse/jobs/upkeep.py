@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waypulse.functions.time import utc_day
 from waypulse.operators.congestion import with_weather
 from waypulse.operators.health import MAX_AGE, table_health
-from waypulse.operators.history import missing_from, parents_of, time_span
+from waypulse.operators.history import missing_from, parents_of, time_spans, within
 from waypulse.operators.loading import cascade_delete
 from waypulse.sources import folders
 from waypulse.sources.datasets import empty_table, read_table
@@ -69,9 +69,9 @@ def archive_readings(traffic: DataFrame, weather: DataFrame, archive: str) -> No
     finds the days that did appear and adds the others.
     """
     spark = traffic.sparkSession
-    first, last = time_span(traffic, "recorded_at")
-    archived = read_archive(spark, archive).where(F.col("day").between(first.date(), last.date()))
-    missing = missing_from(archived, traffic, ["traffic_id"])
+    spans = time_spans(traffic, "recorded_at")
+    archived = read_archive(spark, archive).where(F.col("day").between(spans[0][0].date(), spans[-1][1].date()))
+    missing = missing_from(within(archived, "recorded_at", *spans), traffic, ["traffic_id"])
     linked = parents_of(traffic, weather, "weather_id", "recorded_at")
     fresh = with_weather(missing, linked).withColumn("day", utc_day("recorded_at"))
     load = f"load={uuid.uuid4().hex}"

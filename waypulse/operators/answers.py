@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypulse.operators.history import in_ranges, narrow_history, value_ranges
 from waypulse.operators.keyed import last_per_key
 
 HTTP_OK = 200
@@ -12,6 +13,8 @@ HTTP_RATE_LIMITED = 429
 MAX_ATTEMPTS = 3
 CALL_ORDER = ["fetched_at", "call_id"]
 
+_POLLS_WORTH_SKIPPING = 100
+
 
 def successful_answers(responses: DataFrame, kind: str, *columns: str) -> DataFrame:
     """``call_id``, ``columns`` and ``body`` of each status-200 call of one kind, copies counted once."""
@@ -34,11 +37,10 @@ def join_answers(requests: DataFrame, answers: DataFrame, keys: Sequence[str]) -
 
 
 def answers_for_polls(responses: DataFrame, polls: DataFrame) -> DataFrame:
-    """Narrow all responses down for a batch of polls: to its range of poll ids, at the scan, and to its roads."""
-    first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
-    per_poll = responses.where(F.col("kind").isin("flow", "weather") & F.col("poll_id").between(first, last))
-    routes = responses.where(F.col("kind") == "route").join(polls.select("road_id").distinct(), "road_id", "left_semi")
-    return per_poll.unionByName(routes)
+    """Narrow all responses down for a batch of polls, at the scan: to its ranges of poll ids, and to its roads."""
+    of_batch = in_ranges("poll_id", value_ranges(polls, F.col("poll_id"), "sent_at", _POLLS_WORTH_SKIPPING))
+    per_poll = responses.where(F.col("kind").isin("flow", "weather") & of_batch)
+    return per_poll.unionByName(narrow_history(responses.where(F.col("kind") == "route"), polls, ["road_id"]))
 
 
 def _successes(responses: DataFrame, kind: str) -> DataFrame:

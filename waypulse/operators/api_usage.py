@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.functions.time import utc_day
+from waypulse.functions.time import EPOCH, MICROSECOND, utc_day
 from waypulse.operators.answers import CALL_ORDER, HTTP_OK, HTTP_RATE_LIMITED
+from waypulse.operators.history import Span, merge_ranges
 from waypulse.operators.readings import with_weather_report
 from waypulse.operators.runs import collapse_runs
 from waypulse.workspace import materialize
@@ -14,6 +15,9 @@ API_OF_KIND = {"route": "traffic", "flow": "traffic", "weather": "weather"}
 FAILURES_UNTIL_DOWN = 5
 API_DAY = ["day", "api"]
 
+_MICROS_PER_DAY = 86_400_000_000
+_POSITIONS_PER_MICROSECOND = 10**20
+
 
 def api_calls(responses: DataFrame) -> DataFrame:
     """The metered calls with their ``day``, ``api`` and ``outcome``: success, failure or ignored.
@@ -74,6 +78,14 @@ def with_failure_streak(totals: DataFrame, calls: DataFrame) -> DataFrame:
     return totals.join(streaks, API_DAY, "left").fillna({"failures": 0, "is_down": False})
 
 
+def streak_spans(totals: DataFrame) -> list[Span]:
+    """The times whose calls :func:`with_failure_streak` needs: each day of ``totals`` from its last success on."""
+    midnight = F.unix_date("day").cast("bigint") * _MICROS_PER_DAY
+    succeeded_at = F.expr(f"last_success div {_POSITIONS_PER_MICROSECOND}BD - 1")
+    bounds = totals.select(F.greatest(midnight, succeeded_at), midnight + (_MICROS_PER_DAY - 1))
+    return [(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND) for first, last in merge_ranges(bounds.collect())]
+
+
 def daily_status(responses: DataFrame) -> DataFrame:
     """Calls, successes, failure streak and down flag of each api, for every day through the one after the last call."""
     calls = materialize(api_calls(responses).drop("status").distinct())
@@ -106,4 +118,4 @@ def outage_periods(responses: DataFrame, least_failures: int = FAILURES_UNTIL_DO
 
 def _position() -> Column:
     """One number that orders calls by time, then id. The maximum of a struct would make Spark sort all calls."""
-    return F.expr(f"cast(unix_micros(fetched_at) AS decimal(18, 0)) * {10**20}BD + call_id")
+    return F.expr(f"cast(unix_micros(fetched_at) AS decimal(18, 0)) * {_POSITIONS_PER_MICROSECOND}BD + call_id")

@@ -5,45 +5,76 @@ to meet a minute of new ones. Instead, history is read only for the time that th
 filtered at the scan by the batch's keys.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.functions.time import EPOCH, MICROSECOND, instant
+from waypulse.functions.time import EPOCH, MICROSECOND, floor_time, micros
 from waypulse.workspace import input_bytes, materialize
 
 Span = tuple[datetime, datetime]
 
 # Keys are broadcast as 8-byte hashes, so this many take about 100 MB however long they are.
 MAX_BROADCAST_KEYS = 2_000_000
+# Up to this many keys go to the scan as a list, by which Parquet skips the row groups that hold none of them.
+MAX_LISTED_KEYS = 1000
 # Filtering pays for its two extra passes over the batch once history is this large, and this much larger.
 LONG_HISTORY_BYTES = 16 * 1024 * 1024
 LONG_HISTORY_RATIO = 10
 
+_MOST_RANGES = 16
+_HOUR = timedelta(hours=1)
+_LEAST_PAUSE = timedelta(minutes=10)
 
-def time_span(rows: DataFrame, column: Column | str) -> Span:
-    """The earliest and latest time in ``rows``, in UTC. Without any, a span that holds no time."""
-    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    if first is None:
-        first, last = 1, 0
-    return EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND
 
+def value_ranges(rows: DataFrame, value: Column, time_column: str, least_gap: int) -> list[tuple[int, int]]:
+    """A few ranges that hold every integer ``value`` of ``rows``, which rises with time. Without any, an empty one.
 
-def within(rows: DataFrame, column: str, span: Span | None) -> DataFrame:
-    """The rows whose time lies in ``span``, both ends included; all rows without a span."""
-    return rows.where(F.col(column).between(instant(span[0]), instant(span[1]))) if span else rows
+    A few late rows thus add short ranges of their own, instead of stretching one over all that lies between.
+    """
+    hourly = rows.where(value.isNotNull()).groupBy(floor_time(time_column, _HOUR)).agg(F.min(value), F.max(value))
+    return merge_ranges((row[1:] for row in hourly.collect()), least_gap)
+
+
+def merge_ranges(ranges: Iterable[tuple[int, int]], least_gap: int = 1) -> list[tuple[int, int]]:
+    """Close all but the widest gaps between ``ranges``, so that a filter by them stays short."""
+    starts, ends = zip(*sorted(ranges) or [(1, 0)])
+    reached = list(accumulate(ends, max))
+    gaps = sorted(((starts[i] - reached[i - 1], i) for i in range(1, len(starts))), reverse=True)
+    cuts = sorted(i for gap, i in gaps[: _MOST_RANGES - 1] if gap > least_gap)
+    return [(starts[first], reached[last - 1]) for first, last in zip([0, *cuts], [*cuts, len(starts)])]
+
+
+def time_spans(rows: DataFrame, column: str) -> list[Span]:
+    """:func:`value_ranges` for the times in ``column``, in UTC."""
+    ranges = value_ranges(rows, F.unix_micros(column), column, micros(_LEAST_PAUSE))
+    return [(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND) for first, last in ranges]
+
+
+def within(rows: DataFrame, column: str, *spans: Span) -> DataFrame:
+    """The rows whose time lies in one of the ``spans``, both ends included; all rows without any."""
+    bounds = [tuple(f"timestamp_micros({micros(moment)})" for moment in span) for span in spans]
+    return rows.where(in_ranges(column, bounds)) if spans else rows
+
+
+def in_ranges(column: str, ranges: Iterable[tuple]) -> Column:
+    """Whether ``column`` lies between one of the pairs of SQL literals, in a form that reaches a scan."""
+    return F.expr(" OR ".join(f"{column} >= {first} AND {column} <= {last}" for first, last in ranges))
 
 
 def narrow_history(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows of ``history`` that share their key with a row of ``batch``.
 
-    The batch is counted before its keys are broadcast. With too many, all of history is returned,
-    to be shuffled like any other table.
+    The batch is counted before its keys are listed or broadcast. With too many, all of history is
+    returned, to be shuffled like any other table.
     """
-    if not _is_long(history, batch) or batch.count() > MAX_BROADCAST_KEYS:
+    if not _is_long(history, batch) or (count := batch.count()) > MAX_BROADCAST_KEYS:
         return history
+    if count <= MAX_LISTED_KEYS and len(keys) == 1:
+        return history.where(F.col(keys[0]).isin(batch.select(*keys).toArrow()[0].drop_null().unique().to_pylist()))
     key_hash = F.xxhash64(*(F.col(name).cast(history.schema[name].dataType) for name in keys))
     return history.join(F.broadcast(batch.select(key_hash.alias("_key"))), key_hash == F.col("_key"), "left_semi")
 
@@ -57,13 +88,14 @@ def parents_of(batch: DataFrame, parents: DataFrame, key: str, time_column: str)
     """At least the rows of ``parents`` that ``batch`` points to by their unique ``key``.
 
     A parent is usually recorded along with its child. So a long history is searched in the batch's
-    own time first, and as a whole only if a parent is not found there.
+    own time first, and only the keys that are not found there are looked up in all of it.
     """
     if not _is_long(parents, batch):
         return parents
     links = batch.where(F.isnotnull(key))
-    nearby = materialize(narrow_history(within(parents, time_column, time_span(links, time_column)), links, [key]))
-    return nearby if links.join(nearby, key, "left_anti").isEmpty() else narrow_history(parents, links, [key])
+    nearby = materialize(narrow_history(within(parents, time_column, *time_spans(links, time_column)), links, [key]))
+    elsewhere = materialize(links.select(key).distinct().join(nearby, key, "left_anti"))
+    return nearby.unionByName(narrow_history(parents, elsewhere, [key]).join(elsewhere, key, "left_semi"))
 
 
 def _is_long(history: DataFrame, batch: DataFrame) -> bool:

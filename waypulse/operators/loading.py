@@ -47,11 +47,11 @@ def overlong_weather(samples: DataFrame) -> DataFrame:
     return check_columns(samples, RULES["weather_data"]).where(F.isnotnull("violation"))
 
 
-def skipped_samples(samples: DataFrame, roads: DataFrame, stored: DataFrame) -> DataFrame:
+def skipped_samples(samples: DataFrame, stored: DataFrame) -> DataFrame:
     """The key and reading of each sample that must not become a traffic row, with the ``verdict``.
 
-    That is a broken column rule, ``unknown_road``, ``duplicate_key`` where an earlier poll has the
-    same road and time, ``loaded`` where this very reading is stored, or ``key_exists`` where another is.
+    That is a broken column rule, ``duplicate_key`` where an earlier poll has the same road and time,
+    ``loaded`` where this very reading is stored, or ``key_exists`` where another is.
     """
     checked = check_columns(samples, RULES["traffic_data"]).select(*POINT, *TRAFFIC_KEY, *_READING, "violation")
     claims = checked.where(F.isnull("violation")).select(*TRAFFIC_KEY, "poll_id")
@@ -64,13 +64,11 @@ def skipped_samples(samples: DataFrame, roads: DataFrame, stored: DataFrame) ->
     )
     verdict = (
         F.when(F.isnotnull("violation"), F.col("violation"))
-        .when(F.isnotnull("road_id") & F.isnull("has_road"), "unknown_road")
         .when(F.col("poll_id") != F.col("first_poll"), "duplicate_key")
         .when(F.col("stored") == F.xxhash64(*_READING), "loaded")
         .when(F.isnotnull("stored"), "key_exists")
     )
-    linked = checked.join(roads.select("road_id", F.lit(True).alias("has_road")), "road_id", "left")
-    compared = salted_join(linked, contested, TRAFFIC_KEY, ["poll_id"], "left", keys_from=samples)
+    compared = salted_join(checked, contested, TRAFFIC_KEY, ["poll_id"], "left", keys_from=samples)
     return compared.select(*POINT, *TRAFFIC_KEY, *_READING, verdict.alias("verdict")).where(F.isnotnull("verdict"))
 
 

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``, and not a folder or nothing."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Create the folder if it is absent."""
     system, location = _locate(spark, path)
@@ -29,7 +35,7 @@ def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def children(spark: SparkSession, path: str, prefix: str | tuple[str, ...]) -> list[str]:
+def children(spark: SparkSession, path: str, prefix: str | tuple[str, ...] = "") -> list[str]:
     """The sorted names inside ``path`` that start with ``prefix``; none if it is absent."""
     system, location = _locate(spark, path)
     if not system.exists(location):
@@ -38,7 +44,7 @@ def children(spark: SparkSession, path: str, prefix: str | tuple[str, ...]) -> l
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
     names = (child.rpartition("/")[2] for child in joined.split("\n"))
-    return sorted(name for name in names if name.startswith(prefix))
+    return sorted(name for name in names if name and name.startswith(prefix))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

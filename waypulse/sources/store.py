@@ -34,14 +34,14 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, location: str, base: str | None = None):
-        def table(name: str, time_column: str | None = None) -> Table:
+        def table(name: str, time_column: str | None = None, lookup_column: str | None = None) -> Table:
             has_base = base and folders.exists(spark, table_path(base, name))
             base_path = table_path(base, name) if has_base else None
-            return Table(spark, table_path(location, name), TABLES[name], time_column, base_path)
+            return Table(spark, table_path(location, name), TABLES[name], time_column, base_path, lookup_column)
 
         self.spark = spark
         self.location = location
         self.roads = table("roads")
-        self.weather = table("weather_data", "recorded_at")
+        self.weather = table("weather_data", "recorded_at", "weather_id")
         self.traffic = table("traffic_data", "recorded_at")
         self.quarantine = Quarantine(spark, location)

@@ -3,17 +3,19 @@
 Each table expects one writer at a time, and a file system that renames a folder atomically.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waypulse.functions.time import utc_day
-from waypulse.operators.history import Span, missing_from, time_span, within
+from waypulse.operators.history import Span, in_ranges, missing_from, narrow_history, time_spans, within
 from waypulse.operators.keyed import assign_ids, assign_ids_in_place, last_per_key
 from waypulse.sources import folders
 from waypulse.sources.datasets import empty_table, read_parquet
@@ -25,7 +27,8 @@ class Table:
 
     With a ``time_column``, a load has a folder per UTC day and its name ends in ``~<first>~<last>``
     day, so that a job lists and reads only the days it works on. ``base`` is an existing Parquet
-    table whose rows count as this table's first; it is neither copied nor changed.
+    table whose rows count as this table's first; it is neither copied nor changed. The files keep
+    a Bloom filter of the ``lookup_column``, so that a search for a few of its values skips nearly all.
     """
 
     spark: SparkSession
@@ -33,6 +36,7 @@ class Table:
     schema: str
     time_column: str | None = None
     base: str | None = None
+    lookup_column: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
@@ -40,48 +44,57 @@ class Table:
         return StructType.fromDDL(self.schema).fieldNames()
 
     def create(self) -> None:
-        """Create the table if it is absent."""
+        """Create the table if it is absent, and refuse one that cannot take loads."""
+        if self._is_closed(folders.children(self.spark, self.path)):
+            raise ValueError(f"cannot add to {self.path}: it is a single file or partitioned by its own columns")
         folders.make(self.spark, self.path)
 
-    def loads(self, span: Span | None = None) -> list[str]:
-        """The folder names of the loads, oldest first; with ``span``, of those that have days in it."""
+    def loads(self, *spans: Span) -> list[str]:
+        """The folder names of the loads, oldest first; with ``spans``, of those that have days in one."""
+
+        def has_days(name: str, first: datetime, last: datetime) -> bool:
+            return name.split("~")[-2] <= last.date().isoformat() and first.date().isoformat() <= name.split("~")[-1]
+
         names = folders.children(self.spark, self.path, "load=")
-        if span is None:
-            return names
-        first, last = (moment.date().isoformat() for moment in span)
-        return [name for name in names if name.split("~")[-2] <= last and first <= name.split("~")[-1]]
+        return [name for name in names if not spans or any(has_days(name, *span) for span in spans)]
 
-    def read(self, span: Span | None = None) -> DataFrame:
-        """All rows, or those whose time lies in ``span``."""
-        return within(self.initial(), self.time_column, span).unionByName(self.added(span).drop("load"))
+    def read(self, *spans: Span) -> DataFrame:
+        """All rows, or those whose time lies in one of the ``spans``."""
+        return within(self.initial(), self.time_column, *spans).unionByName(self.added(*spans).drop("load"))
 
     def initial(self) -> DataFrame:
-        """The rows that came by no load: those of the base, and of files directly in the table's folder."""
-        own_files = f"{self.path}/part-*" if folders.children(self.spark, self.path, "part-") else None
-        rows = empty_table(self.spark, self.schema)
-        for path in filter(None, [self.base, own_files]):
-            rows = rows.union(read_parquet(self.spark, path, self.schema))
-        return rows
-
-    def added(self, span: Span | None = None) -> DataFrame:
+        """The rows that came by no load: those of the base, and of any other files in the table's folder."""
+        names = folders.children(self.spark, self.path)
+        rows = read_parquet(self.spark, self.base, self.schema) if self.base else empty_table(self.spark, self.schema)
+        if self._is_closed(names):
+            return rows.union(read_parquet(self.spark, self.path, self.schema))
+        # Spark takes a path as a pattern, so the signs that mean something in one are escaped.
+        others = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names if not name.startswith(("load=", "_", "."))]
+        if not others:
+            return rows
+        reader = self.spark.read.schema(self.schema)
+        return rows.union(reader.parquet(*(f"{self.path}/{name}" for name in others), recursiveFileLookup=True))
+
+    def added(self, *spans: Span) -> DataFrame:
         """The rows that loads added, with a column ``load`` that sorts in the order of loading."""
-        return self.read_loads(self.loads(span), span)
+        return self.read_loads(self.loads(*spans), *spans)
 
-    def read_loads(self, names: Sequence[str], span: Span | None = None) -> DataFrame:
+    def read_loads(self, names: Sequence[str], *spans: Span) -> DataFrame:
         """Like :meth:`added`, for some of the :meth:`loads`."""
         if not names:
             return empty_table(self.spark, f"{self.schema}, load string")
         reader = self.spark.read.schema(f"{self.schema}, load string, utc_day date").option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
-        if span:
-            rows = rows.where(F.col("utc_day").between(span[0].date(), span[1].date()))
-        return within(rows, self.time_column, span).drop("utc_day")
+        if spans:
+            rows = rows.where(in_ranges("utc_day", ([f"DATE '{moment.date()}'" for moment in span] for span in spans)))
+        return within(rows, self.time_column, *spans).drop("utc_day")
 
     def append(self, rows: DataFrame, load: str | None = None, number_by: Sequence[str] = ()) -> list[str]:
         """Add ``rows`` as one load, unless a ``load`` of this name exists; returns its folder, none if empty.
 
         With ``number_by``, a unique key of the rows, the table's first column is filled with new ids.
         """
+        self.create()
         loads = self.loads()
         if finished := [name for name in loads if name.split("~")[1] == load]:
             return finished
@@ -100,15 +113,33 @@ class Table:
         self.append(missing_from(self.read(), rows, keys))
 
     def highest_id(self) -> int:
-        """The greatest id in the first column, at least 0. Ids rise from load to load, so only the last is read."""
-        newest = self.loads()[-1:]
-        rows = self.read_loads(newest) if newest else self.initial()
-        return max(rows.agg(F.max(self.columns[0])).first()[0] or 0, 0)
+        """The greatest id in the first column, at least 0.
+
+        Ids rise from load to load, so only the last is read. Of the rows that came by no load, Parquet's
+        statistics let the scan skip all that cannot beat it.
+        """
+        id_column, highest, newest = F.col(self.columns[0]), 0, self.loads()[-1:]
+        for rows in [*(self.read_loads([name]) for name in newest), self.initial()]:
+            if higher := rows.where(id_column > highest).select(id_column).orderBy(id_column.desc()).first():
+                highest = higher[0]
+        return highest
+
+    def _is_closed(self, names: Sequence[str]) -> bool:
+        """Whether a table that lists these names has a layout beside which no load could be read."""
+        if any(name.partition("=")[0] in self.columns for name in names if "=" in name):
+            return True
+        return len(names) == 1 and folders.is_file(self.spark, self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.lookup_column:
+            return rows.write
+        writer = rows.write.option(f"parquet.bloom.filter.enabled#{self.lookup_column}", True)
+        return writer.option("parquet.bloom.filter.adaptive.enabled", True)
 
     def _write_whole(self, rows: DataFrame, path: str, number_by: Sequence[str]) -> None:
         if number_by:
             rows = assign_ids(rows, self.columns[0], number_by, self.highest_id())
-        rows.select(*self.columns).write.parquet(path)
+        self._writer(rows.select(*self.columns)).parquet(path)
 
     def _write_by_day(self, rows: DataFrame, path: str, number_by: Sequence[str]) -> None:
         """Ranges of time and key give each task an even share, however hot an instant, and few days to write.
@@ -120,7 +151,7 @@ class Table:
         ranges = ranges.sortWithinPartitions("utc_day", *order)
         if number_by:
             ranges = assign_ids_in_place(ranges, self.columns[0], self.highest_id())
-        ranges.select(*self.columns, "utc_day").write.partitionBy("utc_day").parquet(path)
+        self._writer(ranges.select(*self.columns, "utc_day")).partitionBy("utc_day").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -135,15 +166,16 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 50
 
-    def read(self, span: Span | None = None) -> DataFrame:
-        """The current row of every key, or of those whose time lies in ``span``."""
-        return self._current(span, lambda versions: versions)
+    def read(self, *spans: Span) -> DataFrame:
+        """The current row of every key, or of those whose time lies in one of the ``spans``."""
+        return self._current(spans, lambda versions: versions)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the distinct keys in ``wanted``. A table split by day is read on their days only."""
+        """The current rows that match ``wanted`` in the key columns it has. A table split by day is read in part."""
+        keys = [name for name in self.keys if name in wanted.columns]
         by_day = self.changes.time_column and self.changes.loads()
-        span = time_span(wanted, self.changes.time_column) if by_day else None
-        return self._current(span, lambda versions: versions.join(wanted, list(self.keys), "left_semi"))
+        spans = time_spans(wanted, self.changes.time_column) if by_day else ()
+        return self._current(spans, lambda rows: narrow_history(rows, wanted, keys).join(wanted, keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, load: str) -> DataFrame:
         """Make ``rows``, one per key, the current ones, unless ``load`` exists; returns what that load holds."""
@@ -152,14 +184,14 @@ class KeyedTable:
             rows = rows.unionByName(self.read().join(rows, list(self.keys), "left_anti"))
         return self.changes.read_loads(self.changes.append(rows, load))
 
-    def _live_loads(self, span: Span | None = None) -> list[str]:
-        loads = self.changes.loads(span)
+    def _live_loads(self, *spans: Span) -> list[str]:
+        loads = self.changes.loads(*spans)
         last_snapshot = (len(loads) - 1) // self.snapshot_every * self.snapshot_every
         return loads if self.changes.time_column else loads[last_snapshot:]
 
-    def _current(self, span: Span | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        loads = self._live_loads(span)
-        versions = narrow(self.changes.read_loads(loads, span))
+    def _current(self, spans: Sequence[Span], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        loads = self._live_loads(*spans)
+        versions = narrow(self.changes.read_loads(loads, *spans))
         current = last_per_key(versions, self.keys, ["load"]) if len(loads) > 1 else versions
         return current.select(*self.changes.columns)
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waypulse.operators.history import missing_from, time_span, within
+from waypulse.operators.history import missing_from, time_spans, within
 from waypulse.operators.keyed import assign_ids
+from waypulse.sources import folders
 from waypulse.sources.datasets import table_path
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.tables import Table
@@ -33,7 +34,7 @@ class Outbox:
         """Publish ``(topic, message_key, sent_at, payload)`` rows, except those published before."""
         if self._table.loads():
             messages = materialize(messages)
-            published = within(self._table.read(), "sent_at", time_span(messages, "sent_at"))
+            published = within(self._table.read(), "sent_at", *time_spans(messages, "sent_at"))
             messages = missing_from(published, messages, ["topic", "message_key", "sent_at"])
         numbered = assign_ids(messages, "message_id", ["sent_at", "message_key"], self._table.highest_id())
         partition = F.pmod("message_key", self._partitions).cast("int")
@@ -44,6 +45,16 @@ class Outbox:
         return self._table.read().where(F.col("topic") == topic)
 
 
+def after_first_start(messages: DataFrame, existing: DataFrame, path: str) -> DataFrame:
+    """The ``messages`` beyond the offsets that ``existing`` reached at the first call, which are kept at ``path``."""
+    spark, partition = messages.sparkSession, ["topic", "topic_partition"]
+    offsets = existing.groupBy(*partition).agg(F.max("topic_offset").alias("last_skipped"))
+    if not folders.exists(spark, path):
+        folders.publish(spark, path, offsets.write.parquet)
+    placed = messages.join(spark.read.schema(offsets.schema).parquet(path), partition, "left")
+    return placed.where("last_skipped IS NULL OR topic_offset > last_skipped").select(*messages.columns)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages. A redelivered record keeps its ``message_id``."""
     return records.select(

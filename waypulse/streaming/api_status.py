@@ -4,14 +4,18 @@ There are only two keys a day, so keyed state would push nearly all calls throug
 counters are merged from partial totals instead, which also makes the order of arrival irrelevant.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from waypulse.functions.time import MICROSECOND
-from waypulse.operators.api_usage import API_DAY, api_calls, call_totals, combine_totals, with_failure_streak
-from waypulse.operators.history import Span, missing_from, time_span
+from waypulse.operators.api_usage import (
+    API_DAY,
+    api_calls,
+    call_totals,
+    combine_totals,
+    streak_spans,
+    with_failure_streak,
+)
+from waypulse.operators.history import missing_from, time_spans
 from waypulse.sources.datasets import table_path
 from waypulse.sources.tables import KeyedTable, Table
 from waypulse.streaming.runner import start_stream
@@ -36,15 +40,11 @@ def track_api_status(responses: DataFrame, location: str, every: str | None = No
 
     def handle(batch: DataFrame, load: str) -> None:
         calls = materialize(batch.distinct())
-        span = time_span(calls, "fetched_at")
-        landed = ledger.append(missing_from(ledger.read(span), calls, ["call_id"]), load)
+        landed = ledger.append(missing_from(ledger.read(*time_spans(calls, "fetched_at")), calls, ["call_id"]), load)
+        if not landed:
+            return
         gained = materialize(combine_totals(call_totals(ledger.read_loads(landed))))
-        totals = combine_totals(gained.union(status.lookup(gained).select(*gained.columns)))
-        status.upsert(with_failure_streak(totals, ledger.read(_whole_days(span))), load)
+        totals = materialize(combine_totals(gained.union(status.lookup(gained).select(*gained.columns))))
+        status.upsert(with_failure_streak(totals, ledger.read(*streak_spans(totals))), load)
 
     return start_stream(api_calls(responses).drop("status"), handle, location, "api_status", every)
-
-
-def _whole_days(span: Span) -> Span:
-    first, last = (moment.replace(hour=0, minute=0, second=0, microsecond=0) for moment in span)
-    return first, last + timedelta(days=1) - MICROSECOND

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from waypulse.operators.keyed import top_per_key
 from waypulse.sources.datasets import empty_table, table_path
 from waypulse.sources.schemas import TABLES
-from waypulse.sources.tables import Snapshots, Table
+from waypulse.sources.tables import Snapshots
+from waypulse.sources.topics import after_first_start
 from waypulse.streaming.runner import start_stream
 
 _NEWEST_BY = ["sent_at", "topic_partition", "topic_offset", "message_id"]
-_PARTITION = ["topic", "topic_partition"]
 
 
 def tail_topics(
@@ -23,16 +23,13 @@ def tail_topics(
     exist now as ``after``: the offsets they reach at the first start are remembered and skipped.
     """
     spark = messages.sparkSession
-    skipped = Table(spark, table_path(location, "tail_start"), "topic string, topic_partition int, last_skipped bigint")
     newest_first = [F.desc(name) for name in _NEWEST_BY]
     if after is not None:
-        skipped.append(after.groupBy(*_PARTITION).agg(F.max("topic_offset").alias("last_skipped")), "start")
+        messages = after_first_start(messages, after, table_path(location, "tail_start"))
 
     def handle(batch: DataFrame, _: str) -> None:
-        placed = batch.join(skipped.read(), _PARTITION, "left")
-        wanted = placed.where("last_skipped IS NULL OR topic_offset > last_skipped")
         saved = read_tail(spark, location).drop("recency")
-        candidates = wanted.select(*saved.columns).union(saved)
+        candidates = batch.select(*saved.columns).union(saved)
         newest = top_per_key(candidates, ["topic"], newest_first, n, "recency", has_copies=True)
         _views(spark, location).replace(newest.write.parquet)
 
