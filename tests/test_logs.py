@@ -29,8 +29,9 @@ from waypulse.operators.task_logs import parse_task_logs, search_lines
 from waypulse.plans.logs.queries import frequent_errors_approx, log_stream_cardinality_approx, task_log_labels_table
 from waypulse.plans.sql import load_sql
 from waypulse.sources.datasets import stream_table
-from waypulse.sources.log_files import read_log_folder, read_text_logs, stream_log_folder
+from waypulse.sources.log_files import list_growing_logs, read_log_folder, read_text_logs, stream_log_folder
 from waypulse.sources.store import Quarantine
+from waypulse.streaming.log_tail import catch_up, follow_log_folder, followed_entry_table
 from waypulse.streaming.logs import (
     ingest_pushes,
     ingest_task_logs,
@@ -115,6 +116,42 @@ def test_text_logs_get_every_line_once_across_stops_and_reruns(spark, inputs, ou
     ]
 
 
+def test_names_of_any_length_and_alphabet_get_folders_of_their_own(spark, inputs, output):
+    jobs = ["路" * 300, "路" * 299 + "口", "plain", "Plain", "x" * 300]
+    land(inputs, "log_records", [record(i, str(i), job=job) for i, job in enumerate(jobs)])
+    text_logs = file_logs(spark, inputs, output)
+    assert [job for _, job in rows_of(read_text_logs(spark, text_logs), "line", "job")] == jobs
+    assert len(list(Path(text_logs).glob("*/job=*"))) == 5 and any(Path(text_logs).glob("*/job=plain"))
+
+
+def test_growing_files_are_followed_across_pauses_stops_and_truncation(spark, tmp_path, output):
+    path = tmp_path / "logs" / TASK_PATH
+    path.parent.mkdir(parents=True)
+    content = "[2025-04-13T12:00:00.000+0000] {t} INFO - a\r\né\n\nb\nunfinished".encode()
+
+    def follow(written):
+        path.write_bytes(written)
+        catch_up(list_growing_logs(spark, str(tmp_path / "logs")), output)
+
+    # The first two pauses lie inside a line end and inside a character.
+    follow(content[:44])
+    with failing_append("log_entries", after_writing=True):
+        follow(content[:46])
+    follow(content)
+    path.write_bytes(b"anew\n")
+    stream = follow_log_folder(spark, str(tmp_path / "logs"), output, "1 minute")
+    while not stream.lastProgress and not stream.awaitTermination(0.1):
+        pass
+    stream.stop()
+    assert rows_of(followed_entry_table(spark, output).read(), "line_no", "end_offset", "log_level", "line") == [
+        (1, 45, "INFO", "a"),
+        (2, 48, None, "é"),
+        (3, 49, None, ""),
+        (4, 51, None, "b"),
+        (5, 5, None, "anew"),
+    ]
+
+
 def test_pushes_are_stored_once_and_aged_by_their_first_arrival(spark, inputs, output):
     def consume():
         ingest_pushes(stream_table(spark, inputs, "log_payloads"), output).awaitTermination()

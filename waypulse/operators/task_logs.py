@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waypulse.functions.labels import ERROR_LEVELS, SCHEDULER_JOB
 from waypulse.functions.text import null_if_empty, split_lines, strip
 from waypulse.operators.skew import across_cores
+from waypulse.sources.schemas import TABLES
 
 # The layout of the scheduler's log folder, of the start of a log line, and of the time in it.
 PATH_PATTERN = r"dag_id=([^/]+)/run_id=([^/]+)/task_id=([^/]+)/(?:map_index=-?[0-9]+/)?attempt=([0-9]+)\.log\z"
@@ -18,6 +19,8 @@ TIME_PATTERN = r"\A\[((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4})\]"
 
 TASK = ["dag_id", "run_id", "task_id"]
 ENTRY_COLUMNS = ["file_path", "line_no", *TASK, "attempt", "ts", "log_level", "message"]
+TASK_ENTRY = f"""{TABLES["log_entries"]},
+    file_path string, line_no int, dag_id string, run_id string, task_id string, attempt int, log_level string"""
 
 
 def with_task_labels(files: DataFrame) -> DataFrame:
@@ -29,18 +32,21 @@ def with_task_labels(files: DataFrame) -> DataFrame:
 
 
 def parse_task_logs(files: DataFrame) -> DataFrame:
-    """One entry per line of each ``.log`` file.
+    """One entry per line of each ``.log`` file, as :func:`parse_lines` reads it."""
+    labelled = with_task_labels(across_cores(files.where(F.col("file_path").endswith(".log"))))
+    lines = labelled.select("*", F.posexplode(split_lines("content")).alias("line_no", "line")).drop("content")
+    return parse_lines(lines.withColumn("line_no", F.col("line_no") + 1))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by its ``ts``, ``log_level`` and ``message``.
 
     A line without a header, such as part of a traceback, stays whole and has no level. A line
     without a valid time takes the file's ``modified_at``.
     """
-    labelled = with_task_labels(across_cores(files.where(F.col("file_path").endswith(".log"))))
-    file_columns = ["file_path", *TASK, "attempt", "modified_at"]
-    lines = labelled.select(*file_columns, F.posexplode(split_lines("content")).alias("position", "line"))
     time = null_if_empty(F.regexp_extract("header", TIME_PATTERN, 1))
     return lines.withColumn("header", F.regexp_extract("line", HEADER_PATTERN, 0)).select(
-        *file_columns,
-        (F.col("position") + 1).alias("line_no"),
+        *(name for name in lines.columns if name != "line"),
         F.coalesce(time.try_cast("timestamp"), "modified_at").alias("ts"),
         F.expr("if(header = '', NULL, substring_index(substring_index(header, ' ', -3), ' ', 1)) AS log_level"),
         F.expr("substring(line, length(header) + 1) AS message"),

@@ -1,13 +1,16 @@
 """Log files on disk: reading the scheduler's folder tree, and writing an application's text logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypulse.operators.skew import salted_join
 from waypulse.sources import folders
 from waypulse.sources.datasets import ANY_FILE_AGE, empty_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ORIGIN = ["job", "component"]
+_NAMES = "_names/origins.parquet"
+_FOLDER_NAME_LETTERS = 64
 
 
 def read_log_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
@@ -24,26 +27,51 @@ def stream_log_folder(spark: SparkSession, root: str, files_per_batch: int | Non
     return _as_log_files(reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.log"), root)
 
 
+def list_growing_logs(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_path, modified_at, length, content)`` of the ``.log`` files below ``root`` as they are now, in bytes."""
+    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter="*.log")
+    return _below(files, root)
+
+
 def write_text_logs(records: DataFrame, path: str) -> None:
-    """Write the ``text`` of formatted records to a folder per job and component, in time order within a file."""
-    # Percent-encoding makes any name a safe folder name; rebalancing gives a busy component many writers.
-    filed = records.withColumns({name: F.url_encode(name) for name in _ORIGIN}).hint("rebalance", *_ORIGIN)
+    """Write the ``text`` of formatted records to a folder per job and component, in time order within a file.
+
+    A name that is long or unsafe for a folder is shortened and tagged with its hash. The table ``_names`` beside
+    the folders has the full names.
+    """
+    names = records.select(*_ORIGIN).distinct().select(*map(_folder_name, _ORIGIN), F.struct(*_ORIGIN).alias("full"))
+    # Rebalancing gives a busy component many writers.
+    filed = records.select(*map(_folder_name, _ORIGIN), "logged_at", "record_id", "text").hint("rebalance", *_ORIGIN)
     ordered = filed.sortWithinPartitions(*_ORIGIN, "logged_at", "record_id").select(*_ORIGIN, "text")
-    folders.publish(records.sparkSession, path, ordered.write.partitionBy(*_ORIGIN).text)
+
+    def write(staged: str) -> None:
+        ordered.write.partitionBy(*_ORIGIN).text(staged)
+        names.write.parquet(f"{staged}/{_NAMES}")
+
+    folders.publish(records.sparkSession, path, write)
 
 
 def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
-    """``(job, component, line)`` for every line that :func:`write_text_logs` wrote at or below ``path``."""
-    schema = "value string, job string, component string"
-    lines = spark.read.load(path, "text", schema) if folders.exists(spark, path) else empty_table(spark, schema)
-    origin = [F.coalesce(F.url_decode(name), F.lit("")).alias(name) for name in _ORIGIN]
-    return lines.select(*origin, F.col("value").alias("line"))
+    """``(job, component, line)`` for every line that :func:`write_text_logs` wrote to ``load=`` folders in ``path``."""
+    origin = "job string, component string"
+    if not folders.children(spark, path, "load="):
+        return empty_table(spark, f"{origin}, line string")
+    names = spark.read.schema(f"{origin}, full struct<{origin}>").parquet(f"{path}/load=*/{_NAMES}")
+    lines = spark.read.load(path, "text", f"value string, {origin}")
+    return salted_join(lines, names.distinct(), _ORIGIN, ["value"]).selectExpr("`full`.*", "value AS line")
 
 
-def _as_log_files(files: DataFrame, root: str) -> DataFrame:
+def _folder_name(column: str) -> Column:
+    readable = F.left(F.regexp_replace(column, "[^a-z0-9_-]", "_"), F.lit(_FOLDER_NAME_LETTERS))
+    tagged = F.concat(readable, F.lit("~"), F.left(F.sha2(column, 256), F.lit(32)))
+    return F.when((readable == F.col(column)) & (readable != ""), readable).otherwise(tagged).alias(column)
+
+
+def _below(files: DataFrame, root: str) -> DataFrame:
     prefix = folders.qualified(files.sparkSession, root).rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    file_path = F.substr("path", F.lit(len(prefix) + 1)).alias("file_path")
+    return files.select(file_path, F.col("modificationTime").alias("modified_at"), "length", "content")
+
+
+def _as_log_files(files: DataFrame, root: str) -> DataFrame:
+    return _below(files, root).drop("length").withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))

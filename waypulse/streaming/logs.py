@@ -1,26 +1,23 @@
 """The log store's two inlets, pushed entries and scheduler files, and live counts over it."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.functions.labels import ERROR_LEVELS, label, label_columns
-from waypulse.functions.time import from_epoch_nanos, micros
-from waypulse.operators.history import missing_from, time_span
+from waypulse.functions.time import from_epoch_nanos
+from waypulse.operators.history import missing_from, time_spans
 from waypulse.operators.log_payloads import (
     ENTRY_IDENTITY,
     ENTRY_POSITION,
-    MAX_ENTRY_AGE,
     combine_deliveries,
     decode_pushes,
     is_too_old,
 )
 from waypulse.operators.panels import STAGE, having_labels
 from waypulse.operators.quality import as_rejects
-from waypulse.operators.series import STEP, WINDOW
-from waypulse.operators.task_logs import as_log_entries, parse_task_logs
+from waypulse.operators.series import count_over_time
+from waypulse.operators.task_logs import TASK_ENTRY, as_log_entries, parse_task_logs
 from waypulse.sources.datasets import table_path
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.store import Quarantine
@@ -31,8 +28,6 @@ from waypulse.workspace import materialize, run_together
 _DELIVERIES = """
     label_set string, ts_ns bigint, line string, deliveries bigint, received_at timestamp, status string, ts timestamp,
     labels array<struct<key: string, value: string>>"""
-_TASK_ENTRY = """
-    file_path string, line_no int, dag_id string, run_id string, task_id string, attempt int, log_level string"""
 _METRICS = "job string, component string, stage string, step_ts timestamp, entries bigint, errors bigint"
 
 
@@ -60,7 +55,7 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
         delivered = pairs.where(F.isnull("fault")).withColumn("deliveries", F.lit(1))
         counted = combine_deliveries(delivered).withColumn("ts", from_epoch_nanos("ts_ns"))
         entries = deliveries.read_loads(deliveries.append(counted, load))
-        stored = accepted.read(time_span(entries, "ts") if accepted.loads() else None)
+        stored = accepted.read(*time_spans(entries, "ts") if accepted.loads() else ())
         unseen = missing_from(stored, entries, ENTRY_IDENTITY)
         admitted = unseen.where(F.col("status") == "accepted").withColumns(
             {"ingested_at": F.col("received_at"), "labels": F.map_from_entries("labels")}
@@ -79,7 +74,7 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
 
 def task_entry_table(spark: SparkSession, location: str) -> Table:
     """The scheduler's lines, as a ``log_entries`` table that also has the labels as columns."""
-    return Table(spark, table_path(location, "log_entries"), f"{TABLES['log_entries']}, {_TASK_ENTRY}", "ts")
+    return Table(spark, table_path(location, "log_entries"), TASK_ENTRY, "ts")
 
 
 def ingest_task_logs(files: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -87,7 +82,7 @@ def ingest_task_logs(files: DataFrame, location: str, every: str | None = None)
     entries = task_entry_table(files.sparkSession, location)
 
     def handle(batch: DataFrame, load: str) -> None:
-        entries.append(as_log_entries(parse_task_logs(batch)), load, number_by=["file_path", "line_no"])
+        entries.append(as_log_entries(materialize(parse_task_logs(batch))), load, number_by=["file_path", "line_no"])
 
     return start_stream(files, handle, location, "task_logs", every)
 
@@ -97,37 +92,24 @@ def metrics_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(Table(spark, table_path(location, "log_metrics"), _METRICS, "step_ts"), [*STAGE, "step_ts"])
 
 
-def track_log_metrics(
-    entries: DataFrame, location: str, disorder: timedelta = timedelta(days=1), every: str | None = None
-) -> StreamingQuery:
-    """Keep :func:`metrics_table` current. Entries must come in ``ingested_at`` order, give or take ``disorder``.
+def track_log_metrics(entries: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    """Keep :func:`metrics_table` current with every entry that was at most a week old on its arrival.
 
-    No admitted entry is more than a week old, so a window's state can be dropped after that time.
-    Entries dated after their own arrival are counted, but bypass the watermark: one wrong clock
-    must not close everybody else's windows.
+    A batch's counts are added to the stored ones of its own steps. So entries may come in any order,
+    which state that a watermark clears would not allow.
     """
-    metrics = metrics_table(entries.sparkSession, location)
-    admitted = entries.where(~is_too_old(F.col("ts_ns"), "ingested_at")).select(
-        *label_columns(*STAGE),
-        label("level").isin(ERROR_LEVELS).alias("is_error"),
-        # Spark's windows include their start and ours their end.
-        F.timestamp_micros(F.unix_micros("ts") - 1).alias("event_time"),
-        (F.col("ts") <= F.col("ingested_at")).alias("is_plausible"),
-    )
-    staged = having_labels(admitted, STAGE)
-    timed = staged.where("is_plausible").withWatermark("event_time", _interval(MAX_ENTRY_AGE + disorder))
-    counts = (
-        timed.union(staged.where("NOT is_plausible"))
-        .groupBy(*STAGE, F.window("event_time", _interval(WINDOW), _interval(STEP)))
-        .agg(F.count("*").alias("entries"), F.count_if("is_error").alias("errors"))
-        .withColumn("step_ts", F.col("window.end"))
-    )
-    return start_stream(counts, metrics.upsert, location, "log_metrics", every, "update")
+    metrics, counts = metrics_table(entries.sparkSession, location), ["entries", "errors"]
 
+    def handle(batch: DataFrame, load: str) -> None:
+        gained = materialize(count_over_time(batch, STAGE, counts=counts))
+        versions = gained.unionByName(metrics.lookup(gained)).groupBy(*metrics.keys)
+        metrics.upsert(versions.agg(*(F.sum(name).alias(name) for name in counts)), load)
 
-def _delivery_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, table_path(location, "log_deliveries"), _DELIVERIES)
+    is_error = label("level").isin(ERROR_LEVELS).cast("int").alias("errors")
+    admitted = entries.where(~is_too_old(F.col("ts_ns"), "ingested_at"))
+    counted = admitted.select("ts", *label_columns(*STAGE), F.lit(1).alias("entries"), is_error)
+    return start_stream(having_labels(counted, STAGE), handle, location, "log_metrics", every)
 
 
-def _interval(duration: timedelta) -> str:
-    return f"{micros(duration)} microseconds"
+def _delivery_table(spark: SparkSession, location: str) -> Table:
+    return Table(spark, table_path(location, "log_deliveries"), _DELIVERIES)
