@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import reading, road
+from tests.builders import message, reading, road, road_item
 from tests.support import (
     assert_same_rows,
     at,
@@ -23,6 +24,7 @@ from tests.support import (
 )
 from waypulse.jobs.catalog import SqlError, attach_store, bootstrap_store, list_tables, run_sql
 from waypulse.jobs.database_sync import sync_database
+from waypulse.jobs.roads import load_roads
 from waypulse.jobs.upkeep import archive_readings, check_health, read_archive, rewrite_store
 from waypulse.operators.quality import RULES, audit_table, check_columns, find_orphans
 from waypulse.plans.store.queries import store_bootstrap_job, store_database_sync
@@ -140,6 +142,31 @@ def test_jobs_and_the_console_share_a_bootstrapped_store(spark, inputs, output):
     assert_same_rows(run_sql(spark, "SELECT * FROM roads", schema), store.roads.read())
 
 
+def test_rows_that_came_by_no_load_count_under_any_file_name(spark, output):
+    schema, store = unique_name("roads_traffic"), Store(spark, output)
+    land(output, "roads", [road(20, "Stored")])
+    next(Path(output).glob("roads.parquet/*")).rename(f"{output}/roads.parquet/data_[0].parquet")
+    bootstrap_store(spark, output, schema=schema)
+
+    def load(*names):
+        load_roads(store, frame(spark, "topic_messages", [message(1, "road-topic", list(map(road_item, names)))]))
+
+    load("Stored", "First")
+    run_sql(spark, "INSERT INTO roads VALUES (5000, 'Typed', 0, 0, 0, 0, NULL)", schema)
+    load("Typed", "Second")
+    stored = rows_of(read_table(spark, output, "roads"), "road_id", "road_name")
+    assert [name for _, name in stored] == ["Stored", "First", "Typed", "Second"]
+    assert rows_of(store.roads.read(), "road_id", "road_name") == stored
+
+
+def test_a_table_partitioned_by_its_own_columns_is_read_but_takes_no_load(spark, output):
+    spark.range(4).selectExpr("id", "id % 2 AS side").write.partitionBy("side").parquet(output)
+    table = Table(spark, output, "id bigint, side bigint")
+    assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    with pytest.raises(ValueError, match="partitioned"):
+        table.append(table.read())
+
+
 def test_scratch_space_is_shared_and_never_local_on_a_cluster(spark):
     assert scratch_folder(spark, "test").startswith(shared_folder(spark))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -223,6 +250,12 @@ def test_console_keeps_effects_and_reports_faults(spark, inputs, output):
         "SELEC 1",
         "SELECT * FROM missing",
         "INSERT INTO traffic_data (traffic_id) SELECT 1 / id FROM range(3)",
+        "INSERT INTO traffic_data (traffic_id, recorded_at) VALUES (6, now()), (7, NULL)",
+        "INSERT OVERWRITE traffic_data (traffic_id) SELECT 1 / id FROM range(3)",
+        "WITH t AS (SELECT 1 / id FROM range(3)) /* */ insert overwrite TABLE traffic_data (traffic_id) TABLE t",
+        "BEGIN INSERT OVERWRITE traffic_data (traffic_id) SELECT 1 / id FROM range(3); END",
+        "EXECUTE IMMEDIATE 'INSERT OVERWRITE traffic_data (traffic_id) SELECT 1 / id FROM range(3)'",
+        "SELECT 1 / (traffic_id - 5) FROM traffic_data",
     ]:
         with pytest.raises(SqlError):
             run_sql(spark, faulty, schema)
@@ -236,6 +269,15 @@ def test_console_keeps_effects_and_reports_faults(spark, inputs, output):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_an_insert_without_its_time_is_stamped_once(spark, output):
+    schema, before = unique_name("roads_traffic"), datetime.now(timezone.utc)
+    bootstrap_store(spark, output, schema=schema)
+    run_sql(spark, "INSERT INTO weather_data (weather_id) SELECT string(id) FROM range(0, 50, 1, 5)", schema)
+    [stamp] = set(values_of(run_sql(spark, "SELECT * FROM weather_data", schema), "recorded_at"))
+    assert before <= stamp <= datetime.now(timezone.utc)
+    assert values_of(Store(spark, output).weather.read(), "recorded_at") == [stamp] * 50
+
+
 def test_an_attached_data_folder_cannot_be_changed(spark, inputs, output):
     schema = unique_name("roads_traffic")
     Store(spark, inputs).roads.append(frame(spark, "roads", [road(1)]))
@@ -289,31 +331,51 @@ def test_archive_takes_late_rows_and_heals_after_a_stop(spark, output, monkeypat
     assert data_files(f"{output}/day=2025-04-13") == untouched
 
 
-def test_database_sync_skips_existing_keys_and_refuses_broken_rows(spark, database, inputs, output):
+def test_database_sync_matches_by_key_translates_links_and_refuses_broken_rows(spark, database, inputs, output):
+    for table in STORED_TABLES:
+        database.create(table)
     database.append("roads", frame(spark, "roads", [road(1, "Theirs"), road(5, "Taken")]))
+    database.append("weather_data", frame(spark, "weather_data", [("theirs", 7.0, 7.0, None, None, None, at())]))
+    database.append("traffic_data", frame(spark, "traffic_data", [reading(1, current_speed=0)]))
     land(inputs, "roads", [road(1), road(2), road(3, "Taken"), road(4, "x" * 256)])
-    land(
-        inputs,
-        "weather_data",
-        [("w", 1.0, 2.0, "Fog", None, 3.0, at(microseconds=1)), ("v", None, None, None, None, None, at())],
-    )
-    fine = [reading(1, weather_id="w", road_closure=True), reading(2, road_id=5, road_closure=False)]
-    land(inputs, "traffic_data", [*fine, reading(3), reading(4, road_id=3), reading(5, road_id=2, weather_id="gone")])
+    reports = [("w", 1.0, 2.0, "Fog", None, 3.0, at(microseconds=1)), ("v", None, None, None, None, None, at())]
+    land(inputs, "weather_data", [*reports, ("ours", 7.0, 7.0, None, None, None, at())])
+    links = [(1, "w"), (3, "ours"), (1, None), (4, None), (2, "gone"), (None, "v"), (5, None)]
+    readings = [reading(i, current_speed=i, road_id=on, weather_id=under) for i, (on, under) in enumerate(links, 1)]
+    land(inputs, "traffic_data", readings)
     sync_database(database, inputs, output)
     assert "inserted" not in values_of(sync_database(database, inputs, output), "verdict")
 
-    assert values_of(database.read("roads"), "road_name") == ["Road 2", "Taken", "Theirs"]
-    assert_same_rows(database.read("weather_data"), read_table(spark, inputs, "weather_data"))
-    assert_same_rows(database.read("traffic_data"), frame(spark, "traffic_data", fine))
+    roads = database.read("roads").select("road_id", F.col("road_name").alias("name"))
+    assert rows_of(roads) == [(1, "Theirs"), (5, "Taken"), (6, "Road 1"), (7, "Road 2")]
+    assert rows_of(database.read("weather_data").where("weather_id != 'theirs'")) == reports[::-1]
+    filed = database.read("traffic_data").join(roads, "road_id", "left")
+    assert rows_of(filed, "current_speed", "name", "weather_id") == [
+        (0, "Theirs", None),
+        (1, "Road 1", "w"),
+        (2, "Taken", "theirs"),
+        (6, None, "v"),
+    ]
     assert rows_of(Quarantine(spark, output).read(), "source", "record_key", "reason") == [
-        ("roads", "3", "duplicate_key"),
         ("roads", "4", "road_name_too_long"),
         ("traffic_data", "3", "duplicate_key"),
         ("traffic_data", "4", "road_id_unknown"),
         ("traffic_data", "5", "weather_id_unknown"),
+        ("traffic_data", "7", "road_id_unknown"),
     ]
 
 
+def test_the_database_has_keys_and_is_asked_only_for_the_times_on_offer(spark, database, capsys):
+    for table in STORED_TABLES:
+        database.create(table)
+    same_id, same_name = [road(1, "a"), road(1, "b")], [road(1, "a"), road(2, "a")]
+    for table, rows in [("roads", same_id), ("roads", same_name), ("traffic_data", [reading(1)])]:
+        with pytest.raises(Exception, match="key"):
+            database.append(table, frame(spark, table, rows))
+    database.read("traffic_data", (at(), at(hours=1))).explain()
+    assert "*GreaterThanOrEqual(recorded_at" in capsys.readouterr().out
+
+
 def test_database_sync_accounts_for_every_row(spark, small_data_dir):
     totals = store_database_sync(spark, small_data_dir).groupBy("table_name").sum("row_count")
     assert dict(rows_of(totals)) == {name: read_table(spark, small_data_dir, name).count() for name in STORED_TABLES}

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from waypulse.sources import folders
 from waypulse.sources.datasets import read_table, table_path
 from waypulse.sources.exports import export_csv
 from waypulse.sources.schemas import STORED_TABLES, TABLES
-from waypulse.workspace import run_together
+from waypulse.workspace import checkpoint, run_together
 
 STORE_SCHEMA = "roads_traffic"
 SYSTEM_SCHEMAS = ["information_schema", "global_temp"]
 
+_REFUSED_STATEMENTS = ("CompoundBody", "UnresolvedExecuteImmediate", "OverwriteByExpression")
+
 
 class SqlError(Exception):
     """A text given to the console could not be run."""
@@ -82,18 +85,54 @@ def run_sql(
 ) -> DataFrame:
     """Run one SQL text in ``schema`` and return its rows, also writing them to ``csv_path`` if given.
 
-    A statement takes effect at once and for later texts. A faulty text raises :class:`SqlError`.
+    A statement takes effect at once and for later texts, and a query is computed at once. A faulty text raises
+    :class:`SqlError` and changes no table. So does an insert that leaves a required column of a stored table null.
+    ``INSERT OVERWRITE`` is refused, as are scripts that could hide one: Spark would empty its target before it
+    knows whether the new rows can be computed.
     """
     try:
         with _current_schema(spark, schema):
+            for table, rows in _planned_inserts(spark, text, args or {}):
+                _check_required(table, rows)
             result = spark.sql(text, args and dict(args))
-        if csv_path and result.columns:
-            export_csv(result, csv_path)
+        if result.columns:
+            result = checkpoint(result)
+            if csv_path:
+                export_csv(result, csv_path)
     except (PySparkException, Py4JJavaError) as error:
         raise SqlError(str(error).strip()) from error
     return result
 
 
+def _planned_inserts(spark: SparkSession, text: str, args: Mapping[str, object]) -> Iterator[tuple[str, DataFrame]]:
+    """Each table that ``text`` would add to, and the rows with their defaults, as Spark plans them. Nothing is run."""
+    state, jvm = spark._jsparkSession.sessionState(), spark._jvm.org.apache.spark.sql
+    parsed = state.sqlParser().parsePlan(text)
+    for node in _nodes(parsed):
+        if node.nodeName() in _REFUSED_STATEMENTS or node.nodeName().startswith("InsertInto") and node.overwrite():
+            raise SqlError("the console runs no overwrite or script, since one that fails could not be undone")
+    if args:
+        values = {name: spark._jsparkSession.expression(F.lit(value)._jc) for name, value in args.items()}
+        parsed = jvm.catalyst.analysis.NameParameterizedQuery.apply(parsed, spark._jvm.PythonUtils.toScalaMap(values))
+    for node in _nodes(state.analyzer().execute(parsed)):
+        if node.nodeName() == "InsertIntoHadoopFsRelationCommand" and node.catalogTable().isDefined():
+            rows = DataFrame(jvm.classic.Dataset.ofRows(spark._jsparkSession, node.query()), spark)
+            yield node.catalogTable().get().identifier().table(), rows
+
+
+def _nodes(plan: JavaObject) -> Iterator[JavaObject]:
+    yield plan
+    for position in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(position))
+
+
+def _check_required(table: str, rows: DataFrame) -> None:
+    if table in RULES and rows.columns == StructType.fromDDL(TABLES[table]).names:
+        missing = F.coalesce(*(F.when(F.isnull(name), name) for name in [rows.columns[0], *RULES[table].required]))
+        if refused := rows.select(missing.alias("name")).dropna().first():
+            raise SqlError(f"{table}.{refused.name} must not be null")
+
+
 @contextmanager
 def _current_schema(spark: SparkSession, schema: str) -> Iterator[None]:
     previous = spark.catalog.currentDatabase()
@@ -112,6 +151,7 @@ def _create_schema(spark: SparkSession, schema: str, location: str) -> None:
 
 def _column_definitions(table: str) -> str:
     defaults = {name: f" DEFAULT {value}" for name, value in RULES[table].defaults.items()}
+    defaults[RULES[table].stamped] = " DEFAULT current_timestamp()"
     fields = StructType.fromDDL(TABLES[table]).fields
     return ", ".join(f"{field.name} {field.dataType.simpleString()}{defaults.get(field.name, '')}" for field in fields)
 

@@ -15,8 +15,9 @@ MAX_CONDITION_LENGTH = 50
 
 @dataclass(frozen=True)
 class TableRules:
-    """What a table demands of its rows."""
+    """What a table demands of its rows. An insert that does not name the ``stamped`` column gets its own time."""
 
+    stamped: str
     unique: Sequence[str]
     required: Sequence[str]
     max_lengths: Mapping[str, int]
@@ -30,10 +31,16 @@ class TableRules:
 
 
 RULES = {
-    "roads": TableRules(["road_name"], ["road_name", *ROAD_COORDINATES], {"road_name": MAX_NAME_LENGTH}),
-    "weather_data": TableRules(WEATHER_KEY, ["recorded_at"], {"weather_conditions": MAX_CONDITION_LENGTH}),
+    "roads": TableRules("created_at", ["road_name"], ["road_name", *ROAD_COORDINATES], {"road_name": MAX_NAME_LENGTH}),
+    "weather_data": TableRules(
+        "recorded_at", WEATHER_KEY, ["recorded_at"], {"weather_conditions": MAX_CONDITION_LENGTH}
+    ),
     "traffic_data": TableRules(
-        TRAFFIC_KEY, ["recorded_at"], {"traffic_condition": MAX_CONDITION_LENGTH}, {"road_closure": False}
+        "recorded_at",
+        TRAFFIC_KEY,
+        ["recorded_at"],
+        {"traffic_condition": MAX_CONDITION_LENGTH},
+        {"road_closure": False},
     ),
 }
 

@@ -8,19 +8,22 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waypulse.sources.datasets import empty_table
+from waypulse.operators.history import Span, within
+from waypulse.operators.quality import RULES
 from waypulse.sources.schemas import TABLES
 from waypulse.workspace import runs_in_one_process, unique_name
 
 SETTINGS_PREFIX = "spark.waypulse.jdbc."
+PARENTS = {"traffic_data": {"road_id": "roads", "weather_id": "weather_data"}}
 
 # The column by whose ranges a table is read over several connections.
-_SPLIT_BY = {"roads": "road_id", "weather_data": "recorded_at", "traffic_data": "traffic_id"}
+_SPLIT_BY = {"roads": "road_id", "weather_data": "recorded_at", "traffic_data": "recorded_at"}
 _ROWS_PER_TRIP = 5000
+_SQL_TYPES = {"double": "DOUBLE PRECISION", "string": "VARCHAR(1024)"}
 
 
 @dataclass(frozen=True)
@@ -34,22 +37,28 @@ class Database:
     connections: int = 8
 
     def create(self, table: str) -> None:
-        """Create one of the stored tables if it is absent."""
-        self.append(table, empty_table(self.spark, TABLES[table]))
-
-    def read(self, table: str) -> DataFrame:
-        """A stored table with its declared types, read in parallel ranges."""
+        """Create one of the stored tables, with its keys, if it is absent."""
+        with suppress(PySparkException, Py4JJavaError):
+            self._reader(dbtable=f"{self.schema}.{table}").load()
+            return
+        # Spark's writer declares no keys, but its reader can run a statement first.
+        self._reader(dbtable="(VALUES (1)) AS one(x)", sessionInitStatement=self._definition(table)).load().collect()
+
+    def read(self, table: str, *spans: Span) -> DataFrame:
+        """A stored table with its declared types, read in parallel ranges; with ``spans``, only those times of it."""
         column = _SPLIT_BY[table]
-        bounds = self._reader(
-            query=f'SELECT min("{column}") AS low, max("{column}") AS high FROM {self.schema}.{table}'
-        )
-        low, high = bounds.load().select(F.col("low").cast("string"), F.col("high").cast("string")).first()
+        low, high = (f"{at:%F %T}" for at in (spans[0][0], spans[-1][1])) if spans else self._bounds(table, column)
         reader = self._reader(dbtable=f"{self.schema}.{table}", fetchsize=_ROWS_PER_TRIP)
         if low is not None:
             reader = reader.options(
                 partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
             )
-        return reader.load().to(StructType.fromDDL(TABLES[table]))
+        return within(reader.load(), column, *spans).to(StructType.fromDDL(TABLES[table]))
+
+    def highest_id(self, table: str) -> int | None:
+        """The greatest id of a table with numbered rows; None if it is empty."""
+        highest = self._bounds(table, StructType.fromDDL(TABLES[table]).names[0])[1]
+        return highest and int(highest)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows in batches, one transaction per connection."""
@@ -58,6 +67,28 @@ class Database:
             url=self.url, dbtable=f"{self.schema}.{table}", batchsize=_ROWS_PER_TRIP, numPartitions=self.connections
         )
 
+    def _bounds(self, table: str, column: str) -> tuple[str | None, str | None]:
+        query = f'SELECT min("{column}") AS low, max("{column}") AS high FROM {self.schema}.{table}'
+        return self._reader(query=query).load().selectExpr("string(low)", "string(high)").first()
+
+    def _definition(self, table: str) -> str:
+        fields, rules = StructType.fromDDL(TABLES[table]), RULES[table]
+        required = [fields.names[0], *rules.required]
+        # Spark can write a null text to Derby only as a CLOB, which cannot be part of a key.
+        is_derby = self.url.startswith("jdbc:derby:")
+        optional = {**_SQL_TYPES, "string": "CLOB" if is_derby else "TEXT"}
+        types = {name: fields[name].dataType.simpleString() for name in fields.names}
+        parts = [
+            f'"{name}" ' + (f"{_SQL_TYPES.get(kind, kind)} NOT NULL" if name in required else optional.get(kind, kind))
+            for name, kind in types.items()
+        ]
+        parts += [f'PRIMARY KEY ("{fields.names[0]}")', 'UNIQUE ("' + '", "'.join(rules.unique) + '")']
+        for link, parent in PARENTS.get(table, {}).items():
+            if not (is_derby and types[link] == "string"):
+                action = "CASCADE" if parent == "roads" else "NO ACTION"
+                parts.append(f'FOREIGN KEY ("{link}") REFERENCES {self.schema}.{parent} ON DELETE {action}')
+        return f"CREATE TABLE {self.schema}.{table} ({', '.join(parts)})"
+
     def _reader(self, **options: str | int) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.options, **options)
 
@@ -86,7 +117,8 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
         raise ValueError(f"executors cannot reach an in-memory database; set {SETTINGS_PREFIX}url")
     url = f"jdbc:derby:memory:{unique_name('store')}"
     try:
-        yield Database(spark, f"{url};create=true")
+        # Derby locks the neighbours of a new key, so that parallel inserts would deadlock.
+        yield Database(spark, f"{url};create=true", connections=1)
     finally:
         # Derby confirms that it has freed a database by raising an exception.
         with suppress(Py4JJavaError):

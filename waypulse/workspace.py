@@ -59,6 +59,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose order matters or whose columns Parquet may not take."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
     """Keep what :func:`materialize` writes during the block only until its end, as an endless stream must."""
