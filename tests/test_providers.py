@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import flow_body, log_entry, poll, response, road, route_body, weather, weather_body
 from tests.support import assert_same_rows, at, duckdb_rows, failing_append, frame, in_pieces, land, rows_of, values_of
+from waypulse.cli import main
 from waypulse.jobs.fetching import Fetcher, fetch_all
 from waypulse.operators.api_usage import daily_status, outage_periods
-from waypulse.operators.redaction import MAX_PATTERN_CHARACTERS, redact_requests, scrub_leaks
+from waypulse.operators.redaction import redact_requests, scrub_leaks
+from waypulse.operators.requests import route_requests
+from waypulse.operators.screening import with_likely_pieces
 from waypulse.plans.providers.queries import flow_request_jitter, provider_fetch_live
 from waypulse.plans.sql import load_sql
 from waypulse.sources.datasets import stream_table
@@ -23,6 +26,9 @@ from waypulse.sources.providers import Endpoint, HttpConnection, http_get, read_
 from waypulse.sources.store import Store
 from waypulse.streaming.api_status import status_table, track_api_status
 from waypulse.streaming.ingest import ingest_traffic, live_answers
+from waypulse.workspace import materialize
+
+POLLS = "poll_id bigint, road_id bigint, sent_at timestamp"
 
 
 @pytest.fixture
@@ -99,7 +105,7 @@ def test_a_rerun_asks_only_for_unfinished_requests(spark, output):
 
 def test_a_route_that_failed_in_an_outage_is_asked_for_again_later(spark, output, connection, monkeypatch):
     def route_statuses_after(provider):
-        polls, roads = frame(spark, "poll_id bigint, road_id bigint", [(7, 1)]), frame(spark, "roads", [road(1)])
+        polls, roads = frame(spark, POLLS, [(7, 1, at())]), frame(spark, "roads", [road(1)])
         landed = Fetcher(spark, output, provider).fetch_for_polls(polls, roads)
         return values_of(landed.where(F.col("kind") == "route"), "status")
 
@@ -109,6 +115,54 @@ def test_a_route_that_failed_in_an_outage_is_asked_for_again_later(spark, output
     assert route_statuses_after(connection) == route_statuses_after(outage) == [200, 503, 503, 503]
 
 
+def test_empty_and_old_routes_are_asked_for_again(spark, output, connection, monkeypatch):
+    def verdicts_after(provider):
+        fetcher, requests = Fetcher(spark, output, provider), route_requests(frame(spark, "roads", [road(1)]))
+        fetcher.fetch(requests, retry_after=timedelta(0))
+        return values_of(fetcher.responses.read(), "is_good")
+
+    assert verdicts_after(replace(connection, get=lambda url, timeout_s: (200, '{"routes": []}'))) == [False]
+    assert verdicts_after(connection) == verdicts_after(connection) == [False, True]
+    monkeypatch.setattr("waypulse.jobs.fetching.ROUTE_MAX_AGE", timedelta(0))
+    assert verdicts_after(connection) == [False, True, True]
+
+
+def test_a_quota_goes_to_whole_polls_oldest_first_and_never_to_flow_without_weather(spark, output):
+    def fetch(folder, quota, points, answered):
+        recorded = replay(frame(spark, "provider_responses", map(weather, answered)))
+        requests = [("flow", poll_id, point) for poll_id in (9, 10, 11) for point in range(points)]
+        requests += [("weather", poll_id, 0) for poll_id in (9, 10, 11)]
+        fetcher = Fetcher(spark, f"{output}/{folder}", recorded, quota)
+        fetcher.fetch(frame(spark, "kind string, poll_id bigint, point_idx int", requests))
+        return rows_of(fetcher.responses.read().groupBy("poll_id", "kind").count())
+
+    assert fetch("short of flow", 5, 3, [9, 10, 11]) == [(9, "flow", 3), (9, "weather", 1)]
+    assert fetch("short of weather", 2, 1, [10]) == [(9, "weather", 1), (10, "flow", 1), (10, "weather", 1)]
+
+
+def test_a_provider_that_has_had_too_many_requests_is_paused_and_the_others_go_on(spark, output, connection):
+    limited = replace(connection, connections=1, get=lambda url, timeout_s: (429 if "weather" in url else 200, "{}"))
+    calls = [(kind, poll_id, 0, "0,0") for kind in ("flow", "weather") for poll_id in range(5)]
+    requests = frame(spark, "kind string, poll_id bigint, point_idx int, request string", calls)
+    fetcher = Fetcher(spark, output, limited)
+    fetcher.fetch(requests)
+    assert rows_of(fetcher.responses.read().groupBy("kind").count()) == [("flow", 5), ("weather", 1)]
+    Fetcher(spark, output, connection).fetch(requests)
+    assert fetcher.responses.read().where("is_good").count() == 10
+
+
+def test_live_ingest_from_a_folder_skips_the_polls_sent_before_its_first_start(
+    spark, inputs, output, connection, monkeypatch
+):
+    monkeypatch.setattr("waypulse.commands.read_connection", lambda path: connection)
+    land(inputs, "roads", [road(1)])
+    command = f"ingest-traffic --data {inputs} --base {inputs} --store {output} --providers stand-in"
+    for poll_id in (7, 8):
+        land(inputs, "topic_messages", [poll(poll_id, 1, at(minutes=poll_id))])
+        assert main(command.split(), spark) == 0
+    assert {moment.minute for moment in values_of(Store(spark, output).traffic.read(), "recorded_at")} == {8}
+
+
 def test_live_fetch_survives_timeouts_and_lands_no_key(spark, inputs, output, connection):
     land(inputs, "discovery_runs", [(1, at()), (2, at(), None, None, 13.0), (3, at(), "north")])
     land(inputs, "roads", [road(1), road(2)])
@@ -184,13 +238,12 @@ def test_addresses_lose_only_their_own_keys(spark):
     assert [row[2:] for row in rows_of(redact_requests(calls))] == list(cases.values())
 
 
-@pytest.mark.parametrize("max_pattern_characters", [MAX_PATTERN_CHARACTERS, 0])
-def test_leaks_are_masked_leftmost_and_longest_by_pattern_and_by_join(spark, max_pattern_characters):
+@pytest.mark.parametrize("other_keys", [0, 100_000])
+def test_leaks_are_masked_leftmost_and_longest_among_any_number_of_keys(spark, other_keys):
     keys = frame(spark, "key string", [("abc",), ("abcde",), ("cdx",), ("a.c|\\E é🔑",)])
-    lines = ["abcde abc", "abcdx", "ABC a-c", "x\na.c|\\E é🔑!", "abcabc"]
-    scrubbed = scrub_leaks(
-        frame(spark, "log_entries", [log_entry(line=line) for line in lines]), keys, max_pattern_characters
-    )
+    keys = keys.union(spark.range(other_keys).selectExpr("'made-up-' || id"))
+    lines = ["abcde abc", "abcdx", "ABC a-c", "x\na.c|\\E é🔑!", "abcabc", "", "ab", "c"]
+    scrubbed = scrub_leaks(frame(spark, "log_entries", [log_entry(line=line) for line in lines]), keys)
     assert [row[1:] for row in rows_of(scrubbed, "entry_id", "leaks", "masked_line")] == [
         (2, "**** ****"),
         (1, "****dx"),
@@ -199,6 +252,12 @@ def test_leaks_are_masked_leftmost_and_longest_by_pattern_and_by_join(spark, max
     ]
 
 
+def test_hardly_any_piece_but_the_keys_passes_the_screening(spark):
+    keys = materialize(spark.range(100_000).selectExpr("binary('made-up-' || md5(string(id * 100))) AS piece"))
+    lines = spark.range(20_000).selectExpr("'call with made-up-' || md5(string(id)) || ' failed' AS line")
+    assert 200 <= with_likely_pieces(lines, "line", keys).select(F.explode("pieces")).count() <= 205
+
+
 def test_only_a_route_failure_from_the_fifth_on_marks_an_api_down(spark):
     success, route_failure, spent_quota = ("route", 200), ("route", 503), ("flow", 429)
     days = [

@@ -1,27 +1,30 @@
 """Asking the providers, and landing their answers as the ``provider_responses`` that all other jobs read."""
 
+import time
+from collections import Counter
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waypulse.functions.json import is_json_object, with_json
-from waypulse.operators.answers import HTTP_OK, MAX_ATTEMPTS, answers_for_polls
+from waypulse.functions.json import is_json_object, json_field, with_json
+from waypulse.operators.answers import HTTP_OK, HTTP_RATE_LIMITED, MAX_ATTEMPTS, answers_for_polls
 from waypulse.operators.discovery import valid_runs
 from waypulse.operators.history import narrow_history
-from waypulse.operators.keyed import assign_ids
+from waypulse.operators.keyed import assign_ids, top_per_key
 from waypulse.operators.messages import decode_polls
 from waypulse.operators.redaction import masked_url
 from waypulse.operators.requests import jittered_points, map_requests, point_requests, route_requests
 from waypulse.operators.routes import sampling_points
 from waypulse.sources.datasets import empty_table, read_tables, table_path
-from waypulse.sources.providers import Connection, request_key
+from waypulse.sources.providers import Connection, provider, request_key
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.tables import Table
 from waypulse.workspace import materialize
 
-# A route serves all later polls of its road, so one that failed, say in an outage, is asked for again.
+# A route serves all later polls of its road, so one that failed, came back empty or is old is asked for again.
 ROUTE_RETRY_AFTER = timedelta(minutes=15)
+ROUTE_MAX_AGE = timedelta(days=7)
 
 _REQUEST = ["kind", "run_id", "road_id", "poll_id", "point_idx", "subject", "request"]
 _RESPONSES = f"{TABLES['provider_responses']}, request string, request_key string, is_good boolean, is_final boolean"
@@ -30,23 +33,30 @@ _RESPONSES = f"{TABLES['provider_responses']}, request string, request_key strin
 class Fetcher:
     """Makes calls through ``connection`` and writes every attempt to the response table at ``location``.
 
-    With a ``quota``, it makes at most that many calls in all; the rest wait for a later run.
+    With a ``quota``, it makes at most that many calls to each provider, for whole polls and the oldest
+    first, and never asks for a poll's flow before its weather is settled. What is over the quota, or due to a
+    provider that has asked for a pause, waits for a later run.
     """
 
     def __init__(self, spark: SparkSession, location: str, connection: Connection, quota: int | None = None):
         self.responses = Table(spark, table_path(location, "provider_responses"), _RESPONSES)
         self._connection = connection
         self._quota = quota
+        self._spent, self._paused_until = Counter(), {}
 
     def fetch(self, requests: DataFrame, retry_after: timedelta | None = None) -> None:
         """Ask for the distinct requests that are not finished: until a JSON object comes back, or three times.
 
         Each attempt is written before the next begins, so no later step can repeat a call. With
-        ``retry_after``, a request whose attempts all failed starts afresh once they are that old.
+        ``retry_after``, a request starts afresh once its fruitless attempts are that old, or its answer has expired.
         """
-        due = self._call(self._unfinished(requests, retry_after))
-        while not due.isEmpty():
-            due = self._call(due)
+        due = self._unfinished(requests, retry_after)
+        if self._quota is not None:
+            due = materialize(self._within_quota(due))
+            self._finish(due.where("kind != 'flow'"))
+            unsettled = self._unfinished(due.where("kind = 'weather'").select(*_REQUEST), None)
+            due = due.where("kind = 'flow'").join(unsettled, "poll_id", "left_anti")
+        self._finish(due)
 
     def fetch_for_polls(self, polls: DataFrame, roads: DataFrame, others: DataFrame | None = None) -> DataFrame:
         """Fetch the routes that polled roads still lack, then each poll's weather and flow; returns all responses.
@@ -75,33 +85,60 @@ class Fetcher:
         might_match = F.col("request_key").between(*keyed.agg(F.min("request_key"), F.max("request_key")).first())
         earlier = narrow_history(self.responses.read().where(might_match), keyed, ["request_key"])
         if retry_after is not None:
-            earlier = earlier.where(F.col("is_good") | (F.col("fetched_at") > F.current_timestamp() - retry_after))
+            lifetime = F.when(F.col("is_good"), ROUTE_MAX_AGE).otherwise(retry_after)
+            earlier = earlier.where(F.col("fetched_at") > F.current_timestamp() - lifetime)
         progress = earlier.groupBy("request_key").agg(F.max("attempt").alias("made"), F.max("is_final").alias("done"))
         unfinished = keyed.join(progress, "request_key", "left").where("done IS NOT TRUE")
         return unfinished.selectExpr(*keyed.columns, "coalesce(made, 0) + 1 AS attempt")
 
+    def _finish(self, due: DataFrame) -> None:
+        due = self._call(due)
+        while not due.isEmpty():
+            due = self._call(due)
+
     def _call(self, due: DataFrame) -> DataFrame:
         """Make and write one attempt per request, and return the requests that are due again."""
-        calls = assign_ids(self._within_quota(due), "call_id", ["request_key"], self.responses.highest_id())
+        paused = [name for name, until in self._paused_until.items() if time.monotonic() < until]
+        allowed = self._within_quota(due.where(~provider().isin(paused)))
+        calls = assign_ids(allowed, "call_id", ["request_key"], self.responses.highest_id())
         answers = with_json(self._connection(calls), "answer", f"if(status = {HTTP_OK}, body, NULL)")
         # A speed is only good for the moment of its poll, so a failed flow call is not repeated.
         is_last_attempt = (F.col("kind") == "flow") | (F.col("attempt") >= MAX_ATTEMPTS)
-        judged = answers.withColumn("is_good", is_json_object("answer")).withColumns(
+        has_content = (F.col("kind") != "route") | json_field("answer", "$.routes[0].legs[0].points[0]").isNotNull()
+        judged = answers.withColumns(
             {
-                "is_final": F.col("is_good") | is_last_attempt,
+                "is_good": is_json_object("answer") & has_content,
+                "is_final": is_json_object("answer") | is_last_attempt,
                 "url": F.coalesce(masked_url("url"), F.lit("")),
                 "fetched_at": F.coalesce("fetched_at", F.current_timestamp()),
             }
         )
         landed = self.responses.read_loads(self.responses.append(judged))
+        if self._quota is not None or self._connection.pause_s:
+            self._take_stock(landed)
         return landed.where("NOT is_final").selectExpr(*_REQUEST, "request_key", "attempt + 1 AS attempt")
 
+    def _take_stock(self, landed: DataFrame) -> None:
+        per_provider = landed.groupBy(provider()).agg(F.count("*"), F.bool_or(F.col("status") == HTTP_RATE_LIMITED))
+        for name, calls, is_limited in per_provider.collect():
+            self._spent[name] += calls
+            if is_limited:
+                self._paused_until[name] = time.monotonic() + self._connection.pause_s
+
     def _within_quota(self, due: DataFrame) -> DataFrame:
+        """The calls before the first poll, run or road that a provider's quota cannot cover. Polls need both."""
         if self._quota is None:
             return due
-        allowed = materialize(due.orderBy("request_key").limit(self._quota))
-        self._quota -= allowed.count()
-        return allowed
+        due, turn = materialize(due), F.coalesce("poll_id", "run_id", "road_id", F.xxhash64("subject"))
+        costs = due.groupBy(provider().alias("provider"), turn.alias("turn")).count()
+        oldest = top_per_key(costs, ["provider"], ["turn"], self._quota + 1, "place")
+        spent = F.coalesce(*(F.when(F.col("provider") == name, calls) for name, calls in self._spent.items()), F.lit(0))
+        needed = spent + F.sum("count").over(Window.partitionBy("provider").orderBy("turn"))
+        beyond = oldest.withColumn("needed", needed).where(F.col("needed") > self._quota)
+        for name, stop in beyond.groupBy("provider").min("turn").collect():
+            is_bound = (provider() == name) | F.isnotnull("poll_id") & F.lit(name in ("traffic", "weather"))
+            due = due.where(~is_bound | (turn < stop))
+        return due
 
 
 def fetch_all(spark: SparkSession, data_dir: str, fetcher: Fetcher) -> DataFrame:

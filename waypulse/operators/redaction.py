@@ -1,17 +1,13 @@
 """Masking the providers' access keys, in request addresses and wherever they leaked into logs."""
 
-import re
-from itertools import groupby
-from os.path import commonprefix
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypulse.operators.screening import with_likely_pieces
+from waypulse.operators.skew import salted_join
 from waypulse.workspace import materialize
 
 MASK = "****"
-# Keys of up to this many characters in all are searched for with one pattern; more take a join.
-MAX_PATTERN_CHARACTERS = 20_000
 
 
 def query_parameters(url: Column | str) -> Column:
@@ -45,40 +41,20 @@ def known_keys(responses: DataFrame) -> DataFrame:
     return responses.select(F.explode(access_keys("url")).alias("key")).distinct()
 
 
-def scrub_leaks(entries: DataFrame, keys: DataFrame, max_pattern_characters: int = MAX_PATTERN_CHARACTERS) -> DataFrame:
-    """The log entries whose line holds one of ``keys``, with their ``leaks`` and a ``masked_line``.
+def scrub_leaks(entries: DataFrame, keys: DataFrame) -> DataFrame:
+    """The log entries whose line holds one of the distinct ``keys``, with their ``leaks`` and a ``masked_line``.
 
-    Keys are masked from left to right, the longest winning at one position. A short list of keys
-    becomes one pattern, and the logs are only scanned. A list of any other size is joined to them.
+    Keys are masked from left to right, the longest winning at one position. However many there are, lines are
+    screened where they lie by a filter of the keys, and only the pieces that pass it are joined to them.
     """
-    keys = materialize(keys)
-    sizes = keys.agg(F.sum(F.length("key")).alias("total"), F.collect_set(F.length("key")).alias("lengths")).first()
-    if (sizes.total or 0) <= max_pattern_characters:
-        pattern = F.lit(_longest_match_pattern(sorted(row.key for row in keys.collect())) or "(?!)")
-        leaking = entries.where(F.regexp_like("line", pattern))
-    else:
-        pattern = F.col("pattern")
-        leaking = entries.join(_patterns_by_join(entries, keys, sizes.lengths), "entry_id")
-    return leaking.select(
+    keys = materialize(keys.selectExpr("binary(key) AS piece"))
+    suspects = materialize(with_likely_pieces(entries, "line", keys))
+    found = salted_join(suspects.select("entry_id", F.explode("pieces").alias("piece")), keys, ["piece"], ["entry_id"])
+    quoted = F.regexp_replace(F.col("piece").cast("string"), r"(\p{Punct})", r"\\$1").alias("quoted")
+    longest_first = F.sort_array(F.collect_list(F.struct(F.length("piece"), quoted)), asc=False)
+    patterns = found.groupBy("entry_id").agg(F.array_join(longest_first["quoted"], "|").alias("pattern"))
+    return suspects.join(patterns, "entry_id").select(
         *entries.columns,
-        F.regexp_count("line", pattern).alias("leaks"),
-        F.regexp_replace("line", pattern, F.lit(MASK)).alias("masked_line"),
+        F.regexp_count("line", "pattern").alias("leaks"),
+        F.regexp_replace("line", F.col("pattern"), F.lit(MASK)).alias("masked_line"),
     )
-
-
-def _longest_match_pattern(keys: list[str]) -> str:
-    """A pattern for the longest of the sorted ``keys``. It branches like a trie, so more keys barely slow it."""
-    prefix = commonprefix(keys)
-    rests = [key[len(prefix) :] for key in keys]
-    branches = [_longest_match_pattern(list(group)) for first, group in groupby(rests, lambda rest: rest[:1]) if first]
-    return re.escape(prefix) + (f"(?:{'|'.join(branches)}){'?' if '' in rests else ''}" if branches else "")
-
-
-def _patterns_by_join(entries: DataFrame, keys: DataFrame, lengths: list[int]) -> DataFrame:
-    """Per leaking entry, a pattern of just its own keys, found by looking up every piece of a key's length."""
-    sized = entries.select("entry_id", "line", F.explode(F.lit(lengths)).alias("length"))
-    pieces = F.regexp_extract_all("line", F.format_string("(?s)(?=(.{%d}))", "length"))
-    found = sized.select("entry_id", F.explode(F.array_distinct(pieces)).alias("key")).join(keys, "key", "left_semi")
-    quoted = F.regexp_replace("key", r"(\p{Punct})", r"\\$1").alias("quoted")
-    longest_first = F.sort_array(F.collect_list(F.struct(F.length("key"), quoted)), asc=False)
-    return found.groupBy("entry_id").agg(F.array_join(longest_first["quoted"], "|").alias("pattern"))

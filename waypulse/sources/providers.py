@@ -1,16 +1,14 @@
-"""Connections to the map, route, flow, weather and news providers.
-
-A connection takes a DataFrame of calls to make and returns it with ``url``, ``status``, ``body`` and
-``fetched_at`` added. Status and body are null where nothing came back.
-"""
+"""Connections to the map, route, flow, weather and news providers."""
 
 import json
+import math
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
 from pathlib import Path
+from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -19,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.operators.answers import join_answers
+from waypulse.operators.answers import HTTP_RATE_LIMITED, join_answers
 from waypulse.operators.keyed import first_per_key
 from waypulse.operators.redaction import MASK
 from waypulse.workspace import materialize
 
-Connection = Callable[[DataFrame], DataFrame]
+# Routes and flow come from one provider and share its quota. Any other kind of call has a provider of its own.
+PROVIDER_OF_KIND = {"route": "traffic", "flow": "traffic"}
 
 # The columns that tell one request of a kind from another; the news kinds go by their subject.
 _IDENTIFIED_BY = {"map": ["run_id"], "route": ["road_id"], "flow": ["poll_id", "point_idx"], "weather": ["poll_id"]}
@@ -32,6 +31,20 @@ _ANSWER = "url string, status int, body string, fetched_at timestamp"
 _CALLS_PER_BATCH = 100
 
 
+class Connection(Protocol):
+    """Makes calls. A provider that answers "too many requests" is left alone for ``pause_s`` seconds."""
+
+    pause_s: float
+
+    def __call__(self, calls: DataFrame) -> DataFrame:
+        """The calls made, with ``url``, ``status``, ``body`` and ``fetched_at``; null where nothing came back."""
+
+
+def provider() -> Column:
+    """Who answers a request of this ``kind``."""
+    return F.coalesce(*(F.when(F.col("kind") == kind, name) for kind, name in PROVIDER_OF_KIND.items()), "kind")
+
+
 def request_key() -> Column:
     """A text that identifies a request, in a table of requests or of responses."""
     ids = [F.when(F.col("kind") == kind, F.concat_ws("/", *columns)) for kind, columns in _IDENTIFIED_BY.items()]
@@ -44,7 +57,16 @@ def replay(responses: DataFrame) -> Connection:
         request_key().alias("request_key"), "attempt", "call_id", "url", "status", "body", "fetched_at"
     )
     recorded = materialize(first_per_key(keyed, ["request_key", "attempt"], ["call_id"]).drop("call_id"))
-    return lambda calls: join_answers(calls, recorded, ["request_key", "attempt"])
+    return _Replay(recorded)
+
+
+@dataclass(frozen=True)
+class _Replay:
+    recorded: DataFrame
+    pause_s: float = 0.0
+
+    def __call__(self, calls: DataFrame) -> DataFrame:
+        return join_answers(calls, self.recorded, ["request_key", "attempt"])
 
 
 def http_get(url: str, timeout_s: float) -> tuple[int, str]:
@@ -73,12 +95,13 @@ class Endpoint:
 class HttpConnection:
     """Calls live providers from ``connections`` tasks, together at most ``calls_per_second`` times a second.
 
-    A task that Spark retries repeats its calls.
+    A task leaves out the calls to a provider that it has paused. One that Spark retries repeats its calls.
     """
 
     endpoints: Mapping[str, Endpoint]
     calls_per_second: float = 5.0
     connections: int = 4
+    pause_s: float = 60.0
     get: Callable[[str, float], tuple[int, str]] = http_get
 
     def __call__(self, calls: DataFrame) -> DataFrame:
@@ -92,13 +115,25 @@ class HttpConnection:
             "body": pa.string(),
             "fetched_at": pa.timestamp("us", "UTC"),
         }
+        paused_until = {}
+
+        def call(kind: str, request: str) -> tuple | None:
+            name = PROVIDER_OF_KIND.get(kind, kind)
+            if time.monotonic() < paused_until.get(name, -math.inf):
+                return None
+            answer = self._call(kind, request)
+            if answer[1] == HTTP_RATE_LIMITED:
+                paused_until[name] = time.monotonic() + self.pause_s
+            return answer
+
         for batch in batches:
             for offset in range(0, len(batch), _CALLS_PER_BATCH):
                 calls = batch.slice(offset, _CALLS_PER_BATCH)
-                answers = map(self._call, calls["kind"].to_pylist(), calls["request"].to_pylist())
-                for (name, arrow_type), values in zip(fields.items(), zip(*answers)):
-                    calls = calls.append_column(name, pa.array(values, arrow_type))
-                yield calls
+                answers = map(call, calls["kind"].to_pylist(), calls["request"].to_pylist())
+                answers = pa.array(list(answers), pa.struct(fields))
+                for name in fields:
+                    calls = calls.append_column(name, answers.field(name))
+                yield calls.filter(answers.is_valid())
 
     def _call(self, kind: str, request: str) -> tuple[str, int | None, str | None, int]:
         endpoint = self.endpoints[kind]
