@@ -28,6 +28,7 @@ REQUIRED = {
     "log_payloads": ["kind", "received_at"],
     "log_entries": ["ts", "ts_ns", "ingested_at", "labels", "line"],
     "task_log_files": ["modified_at"],
+    "trips": ["departs_at"],
 }
 # A third of each table's rows get the same values in these columns.
 HOT_COLUMNS = {
@@ -38,6 +39,7 @@ HOT_COLUMNS = {
     "provider_responses": ["fetched_at"],
     "log_payloads": ["body"],
     "log_entries": ["labels"],
+    "trips": ["origin_lat", "origin_lon"],
 }
 REDELIVERED = ["topic_messages", "provider_responses"]
 JSON_COLUMNS = ["payload", "body", "line"]

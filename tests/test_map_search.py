@@ -5,18 +5,21 @@ import random
 
 import pytest
 
-from tests.builders import reading, road, way
-from tests.support import at, duckdb_rows, frame, rows_of, settings
+from tests.builders import reading, way
+from tests.support import at, count_jobs, duckdb_rows, frame, rows_of, settings
 from waypulse.operators.detours import recommend_routes
 from waypulse.operators.networks import road_networks
-from waypulse.operators.routing import MAX_SEGMENTS_PER_CUBE, cheapest_paths, measure_segments
+from waypulse.operators.routing import Router, by_length, measure_segments
 from waypulse.operators.spatial import way_segments, ways_within_radius
 from waypulse.plans.roads.queries import road_network_components, road_routes_from_map
 from waypulse.plans.sql import load_sql
+from waypulse.plans.traffic.queries import trip_route_recommendation
 from waypulse.sources.datasets import read_tables
+from waypulse.workspace import materialize
 
 TOWNS = [(28.6, 77.4), (0.0, 0.0), (-16.8, 180.0), (70.0, 20.0), (89.99, 0.0)]
 TRIPS = "start_node bigint, start_lat double, start_lon double, end_node bigint, end_lat double, end_lon double"
+AXES = {"lat": "div", "lon": "%"}
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -117,8 +120,8 @@ def test_networks_of_the_stored_map(spark, data_dir):
     assert rows_of(road_network_components(spark, data_dir)) == networks_by_merging(rows_of(ways))
 
 
-@pytest.mark.parametrize("max_segments_per_cube", [MAX_SEGMENTS_PER_CUBE, 40, 0])
-def test_cheapest_paths_equal_brute_force_in_roomy_and_crowded_cubes(spark, max_segments_per_cube):
+@pytest.mark.parametrize("nodes_per_tile, limit", [(1000, 1800.0), (20, math.inf), (4, 1800.0)])
+def test_cheapest_paths_equal_brute_force_in_tiles_of_any_size(spark, nodes_per_tile, limit):
     generator = random.Random(3)
     nodes = dict(enumerate(near(generator, town, 0.012) for town in TOWNS for _ in range(30)))
     lists = [[first + generator.randrange(29) for _ in range(4)] for first in range(0, 150, 30) for _ in range(20)]
@@ -126,9 +129,9 @@ def test_cheapest_paths_equal_brute_force_in_roomy_and_crowded_cubes(spark, max_
     measured = measure_segments(way_segments(ways, frame(spark, "map_nodes", [(i, *at) for i, at in nodes.items()])))
     trips = frame(spark, TRIPS, [(a, *nodes[a], b, *nodes[b]) for a in nodes for b in nodes])
 
-    found = rows_of(cheapest_paths(trips, measured, 1800.0, max_segments_per_cube=max_segments_per_cube))
+    found = rows_of(Router(measured, nodes_per_tile).paths(by_length(trips), limit).drop("profile"))
     steps = steps_of(measured)
-    expected = {(a, b): cost for a in nodes for b, cost in relax_until_stable(steps, a, 1800.0).items()}
+    expected = {(a, b): cost for a in nodes for b, cost in relax_until_stable(steps, a, limit).items()}
     assert len(found) == len(expected)
     assert {(a, b): cost for a, b, cost, _ in found} == pytest.approx(expected)
     for start, end, cost, path in found:
@@ -140,7 +143,21 @@ def test_a_trip_far_from_any_segment_has_a_path_only_to_itself(spark):
     nodes = frame(spark, "map_nodes", [(1, 0.0, 0.0), (2, 0.001, 0.0)])
     measured = measure_segments(way_segments(frame(spark, "map_ways", [way(1, [1, 2])]), nodes))
     trips = frame(spark, TRIPS, [(8, 50.0, 0.0, 8, 50.0, 0.0), (8, 50.0, 0.0, 9, 50.001, 0.0)])
-    assert rows_of(cheapest_paths(trips, measured, 5000.0)) == [(8, 8, 0.0, [8])]
+    assert rows_of(Router(measured).paths(by_length(trips), 5000.0)) == [(8, 8, "", 0.0, [8])]
+
+
+def test_a_short_trip_takes_no_more_jobs_on_a_grid_of_half_a_million_segments(spark):
+    def jobs_on_grid(side):
+        steps = f"filter(array(id + 1, id + {side}), b -> b < {side**2} AND (b % {side} > 0 OR id % {side} = 0))"
+        places = [f"({end}_node {by} {side}) / 2000D AS {end}_{axis}" for end in "ab" for axis, by in AXES.items()]
+        grid = spark.range(side**2).selectExpr("id AS a_node", f"explode({steps}) AS b_node").selectExpr("*", *places)
+        router = Router(materialize(measure_segments(grid)))
+        trips = by_length(frame(spark, TRIPS, [(0, 0.0, 0.0, 2, 0.0, 0.001)]))
+        return count_jobs(spark, lambda: costs.extend(rows_of(router.costs(trips), "cost")))
+
+    costs = []
+    assert jobs_on_grid(502) <= jobs_on_grid(15)
+    assert [round(cost, 2) for (cost,) in costs] == [111.32] * 2
 
 
 def test_routes_of_the_discovered_roads(spark, data_dir):
@@ -160,21 +177,50 @@ def test_routes_of_the_discovered_roads(spark, data_dir):
     assert {(run_id, name): length for run_id, name, length in routed} == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("present, advice, path", [("Heavy rain", "detour", "1,2,3,4"), ("Sunny", "direct", "1,5,6,4")])
-def test_a_detour_is_advised_only_in_the_weather_that_blocks_the_direct_way(spark, present, advice, path):
+def test_recommended_routes_equal_brute_force(spark, data_dir):
+    paces = rows_of(duckdb_rows(data_dir, load_sql("way_weather_pace")), "way_id", "weather", "pace", "base_pace")
+    own, usual = {row[:2]: row[2] for row in paces}, {row[1]: row[3] for row in paces}
+    measured = measure_segments(way_segments(*read_tables(spark, data_dir, "map_ways", "map_nodes")))
+    lengths, segments = steps_of(measured), rows_of(measured, "way_id", "a_node", "b_node", "length_m")
+    advised = trip_route_recommendation(spark, data_dir).collect()
+    assert {trip.advice for trip in advised} == {"direct", "detour", "off_map", "no_route"}
+    for trip in (trip for trip in advised if trip.route_nodes):
+        route, efforts = [int(node) for node in trip.route_nodes.split(",")], {}
+        for way_id, a, b, length in segments:
+            effort = length / own.get((way_id, trip.weather), usual.get(trip.weather, 1))
+            efforts.setdefault(a, []).append((b, effort))
+            efforts.setdefault(b, []).append((a, effort))
+        assert trip.effort_m == pytest.approx(relax_until_stable(efforts, route[0], math.inf)[route[-1]])
+        assert trip.shortest_m == pytest.approx(relax_until_stable(lengths, route[0], math.inf)[route[-1]])
+        assert trip.route_m == pytest.approx(sum(dict(lengths[a])[b] for a, b in zip(route, route[1:])))
+
+
+def test_a_detour_is_advised_only_while_the_weather_that_blocks_the_direct_way_is_fresh(spark):
     positions = [(0.001, 0.001), (0.001, 0.008), (0.014, 0.008), (0.014, 0.001), (0.0055, 0.001), (0.0095, 0.001)]
+    positions += [(-1.0, 0.001), (3.0, 3.0), (3.001, 3.0)]
     nodes = frame(spark, "map_nodes", [(i, *position) for i, position in enumerate(positions, 1)])
-    segments = way_segments(frame(spark, "map_ways", [way(1, [1, 5, 6, 4]), way(2, [1, 2, 3, 4])]), nodes)
+    ways = [way(1, [1, 5, 6, 4]), way(2, [1, 2, 3, 4]), way(3, [1, 7]), way(4, [8, 9])]
     dip, ridge = {"latitude": 0.007, "longitude": 0.001}, {"latitude": 0.001, "longitude": 0.008}
     traffic = [reading(i, condition="Severe", current_speed=3, weather_id="wet", **dip) for i in range(20)]
     traffic += [reading(i, current_speed=50, weather_id="wet", **ridge) for i in range(20, 220)]
     traffic += [reading(i, current_speed=50, weather_id="dry", **dip) for i in range(220, 240)]
-    reports = [("wet", "heavy rain ", -2), ("dry", "Sunny", -1), ("now", present, 0), ("future", "Fog", 1)]
-    weather = frame(
-        spark, "weather_data", [(key, 0.007, 0.001, text, 9.0, 9.0, at(days=day)) for key, text, day in reports]
+    reports = [("wet", "heavy rain ", -2), ("dry", "Sunny", -1), ("now", "Heavy rain", 0), ("future", "Fog", 1)]
+    weather = [(key, 0.007, 0.001, text, 9.0, 9.0, at(days=day)) for key, text, day in reports]
+    goals = [(0.0141, 0.001, departure) for departure in (at(hours=3), at(hours=3, seconds=1), at(days=-1))]
+    goals += [(*place, at()) for place in [(-1.0, 0.0), (3.0, 3.0), (5.0, 0.0), (None, 200.0), (0.001, 0.001)]]
+    advised = recommend_routes(
+        frame(spark, "trips", [(i, 0.0011, 0.0009, *goal) for i, goal in enumerate(goals)]),
+        way_segments(frame(spark, "map_ways", ways), nodes),
+        frame(spark, "traffic_data", traffic),
+        frame(spark, "weather_data", weather),
     )
-    trip = {"start_lat": 0.0011, "start_lon": 0.0009, "end_lat": 0.0141, "end_lon": 0.001}
-    roads = frame(spark, "roads", [{**road(1), **trip}, {**road(2), "end_lat": 5.0}])
-
-    advised = recommend_routes(roads, segments, frame(spark, "traffic_data", traffic), weather, at())
-    assert rows_of(advised, "road_id", "advice", "route_nodes") == [(1, advice, path), (2, "off_map", None)]
+    assert rows_of(advised, "trip_id", "advice", "route_nodes", "weather", "weather_at") == [
+        (0, "detour", "1,2,3,4", "heavy rain", at()),
+        (1, "direct", "1,5,6,4", "unknown", None),
+        (2, "direct", "1,5,6,4", "sunny", at(days=-1)),
+        (3, "direct", "1,7", "heavy rain", at()),
+        (4, "no_route", None, "heavy rain", at()),
+        (5, "off_map", None, "heavy rain", at()),
+        (6, "off_map", None, "heavy rain", at()),
+        (7, "direct", "1", "heavy rain", at()),
+    ]

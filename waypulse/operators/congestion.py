@@ -127,6 +127,11 @@ def at_known_spots(traffic: DataFrame) -> DataFrame:
     return traffic.where(" AND ".join(f"{name} IS NOT NULL" for name in SPOT))
 
 
+def on_the_globe(rows: DataFrame) -> DataFrame:
+    """The rows whose ``latitude`` and ``longitude`` are in range."""
+    return rows.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+
+
 def worst_roads_daily(traffic: DataFrame, roads: DataFrame, n: int = 10) -> DataFrame:
     """Each UTC day's ``n`` stored roads with the longest mean delay."""
     delays = traffic.select("road_id", utc_day("recorded_at").alias("day"), F.expr(_DELAY).alias("delay"))

@@ -1,152 +1,153 @@
-"""Recommending routes around the areas that are likely to be slow or blocked in the present weather."""
+"""Recommending routes around the ways that are likely to be slow or closed in the weather of the moment."""
 
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypulse.functions.geo import chord_m, earth_point
-from waypulse.functions.time import instant
-from waypulse.operators.congestion import is_blocked, speed_share, with_weather, with_weather_kind
+from waypulse.functions.time import ceil_time, floor_time, instant, micros
+from waypulse.operators.congestion import on_the_globe, with_weather_kind
 from waypulse.operators.keyed import first_per_key, last_per_key
-from waypulse.operators.routing import TRIP, cheapest_paths, measure_segments
+from waypulse.operators.networks import connected_components
+from waypulse.operators.pace import base_paces, pace_at_places, way_paces
+from waypulse.operators.routing import ENDS, Router, by_length, measure_segments
 from waypulse.operators.skew import salted_join
 from waypulse.operators.spatial import segments_near
 from waypulse.workspace import materialize, run_together
 
-# The side, in degrees, of a region that shares its weather and of an area that shares its traffic.
+SNAP_RADIUS_M = 500.0
+MAX_WEATHER_AGE = timedelta(hours=3)
+
+# The side, in degrees, of a region that shares its weather.
 _REGION_DEGREES = 0.1
-_AREA_DEGREES = 0.005
-# An area's own record counts as much as the weather's overall one once it has this many readings.
-_PRIOR_READINGS = 5
-_LEAST_SPEED_SHARE = 0.05
+_SECOND = timedelta(seconds=1)
+_JOURNEY = [*ENDS, "weather", "usual_factor"]
+
+
+def trips_along(roads: DataFrame, departs_at: datetime) -> DataFrame:
+    """A trip from the start of each road to its end, under the road's id."""
+    trips = roads.select("road_id", "start_lat", "start_lon", "end_lat", "end_lon", instant(departs_at))
+    return trips.toDF("trip_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon", "departs_at")
 
 
 def recommend_routes(
-    roads: DataFrame,
+    trips: DataFrame,
     segments: DataFrame,
     traffic: DataFrame,
     weather: DataFrame,
-    as_of: datetime,
-    snap_radius_m: float = 500.0,
-    max_effort_m: float = 25_000.0,
+    snap_radius_m: float = SNAP_RADIUS_M,
+    max_weather_age: timedelta = MAX_WEATHER_AGE,
 ) -> DataFrame:
-    """For the trip from each road's start to its end: the route of least effort, beside the shortest one.
+    """For each trip: the route of least effort in the weather at its departure, beside the shortest one.
 
-    ``advice`` is ``detour`` where the two differ in effort and ``direct`` where they do not. It is
-    ``off_map`` if an end lies away from the network, and ``no_route`` if no route is within the limit.
+    A way's effort is its length over the pace that ``traffic`` has shown on it in such weather: the
+    free-flowing metres it is worth. ``advice`` is ``detour`` where the two routes differ in effort and
+    ``direct`` where they do not. It is ``off_map`` if an end lies further than ``snap_radius_m`` from
+    any road way, and ``no_route`` only if the ends lie in networks that do not connect.
     """
-    spark = roads.sparkSession
-    rated, trips = run_together(
-        spark,
-        lambda: materialize(with_effort(measure_segments(segments), traffic, weather, as_of)),
-        lambda: materialize(snap_to_network(roads.drop("road_name", "created_at"), segments, snap_radius_m)),
+    spark = trips.sparkSession
+    segments, places = run_together(
+        spark, lambda: materialize(measure_segments(segments)), lambda: pace_at_places(traffic, weather)
     )
-    best_routes = partial(_best_routes, trips, rated, max_effort_m)
-    easiest, shortest = run_together(spark, lambda: best_routes("effort_m"), lambda: best_routes("length_m"))
-    baseline = shortest.selectExpr(*TRIP, "route_m AS shortest_m", "effort_m AS shortest_effort_m")
-    compared = salted_join(trips, baseline.join(easiest, TRIP, "left"), TRIP, ["road_id"], "left")
-
+    departing = with_weather_at_departure(trips, weather, max_weather_age)
+    usual = base_paces(places).select("weather", _factor("base_pace").alias("usual_factor"))
+    departing = salted_join(departing, usual, ["weather"], ["trip_id"], "left").fillna({"usual_factor": 1.0})
+    rated, snapped = run_together(
+        spark, lambda: _with_factors(segments, places), lambda: snap_to_network(departing, segments, snap_radius_m)
+    )
+    # Without this test, a search for an unreachable end would go through the whole of its network.
+    connected = snapped.where("start_network = end_network")
+    compared = salted_join(snapped, _both_routes(connected, rated), _JOURNEY, ["trip_id"], "left")
     advice = (
-        F.when(F.isnull("start_node"), "off_map")
+        F.when(F.isnull("start_node") | F.isnull("end_node"), "off_map")
         .when(F.isnull("effort_m"), "no_route")
         .when(F.round(F.col("shortest_effort_m") - F.col("effort_m"), 3) > 0, "detour")
         .otherwise("direct")
     )
     figures = ["route_m", "effort_m", "shortest_m", "shortest_effort_m"]
-    all_roads = roads.select("road_id").join(compared, "road_id", "left")
-    return all_roads.select("road_id", advice.alias("advice"), "weather", *figures, "route_nodes")
+    return compared.select("trip_id", advice.alias("advice"), "weather", "weather_at", *figures, "route_nodes")
 
 
-def with_effort(
-    segments: DataFrame, traffic: DataFrame, weather: DataFrame, as_of: datetime, risk_penalty: float = 2.0
-) -> DataFrame:
-    """Add each measured segment's present ``weather`` and its ``effort_m``: the free-flowing metres it is worth.
+def with_weather_at_departure(trips: DataFrame, weather: DataFrame, max_age: timedelta) -> DataFrame:
+    """Add the last known ``weather`` in the region of each trip's origin, and when it was reported: ``weather_at``.
 
-    The effort grows as the speed that its area has shown in such weather falls, and with the share
-    of readings that were severe or closed. Nothing recorded after ``as_of`` is used.
+    Without a report in the ``max_age`` before the departure, to the second, they are ``unknown`` and null.
     """
-
-    def expected(name: str, without_history: float) -> Column:
-        prior = _PRIOR_READINGS * F.coalesce(f"usual_{name}", F.lit(without_history))
-        return (F.coalesce(name, F.lit(0)) + prior) / (F.coalesce("readings", F.lit(0)) + _PRIOR_READINGS)
-
-    is_known = F.col("recorded_at") <= instant(as_of)
-    history = materialize(_area_history(traffic.where(is_known), weather))
-    usual = history.groupBy("weather").agg(
-        (F.sum("speed").cast("double") / F.sum("readings")).alias("usual_speed"),
-        (F.sum("risk") / F.sum("readings")).alias("usual_risk"),
-    )
-    outlook = materialize(_present_weather(weather.where(is_known)).join(usual, "weather", "left"))
-
-    speed = F.greatest(expected("speed", 1.0), F.lit(_LEAST_SPEED_SHARE))
-    effort = F.col("length_m") * (1 + risk_penalty * expected("risk", 0.0)) / speed
-    return (
-        segments.withColumn("region", _cell("a_lat", "a_lon", _REGION_DEGREES))
-        .withColumn("area", _cell("a_lat", "a_lon", _AREA_DEGREES))
-        .join(outlook, "region", "left")
-        .join(history, ["weather", "area"], "left")
-        .select(*segments.columns, "weather", effort.alias("effort_m"))
-    )
+    known = with_weather_kind(on_the_globe(weather)).where(F.col("weather") != "unknown")
+    when_known = {"region": _region("latitude", "longitude"), "second": ceil_time("recorded_at", _SECOND)}
+    reports = known.withColumns(when_known).selectExpr("region", "second", "recorded_at AS weather_at", "weather")
+    reports = last_per_key(reports, ["region", "second"], ["weather_at", "weather"])
+    when_asked = {"region": _region("origin_lat", "origin_lon"), "second": floor_time("departs_at", _SECOND)}
+    asking = trips.withColumns(when_asked)
+    # A report serves its own period and the next, so a sorted group has a bounded number of seconds.
+    period = max(max_age, _SECOND)
+    served = F.array(floor_time("second", period), ceil_time(F.timestamp_micros(F.unix_micros("second") + 1), period))
+    moments = asking.select("region", "second").distinct().withColumn("period", floor_time("second", period))
+    timeline = reports.withColumn("period", F.explode(served)).unionByName(moments, allowMissingColumns=True)
+    so_far = Window.partitionBy("region", "period").orderBy("second")
+    latest = F.max(F.when(F.isnotnull("weather"), F.struct("weather_at", "weather"))).over(so_far)
+    answered = timeline.withColumn("latest", latest).where(F.isnull("weather")).select("region", "second", "latest.*")
+    fresh = answered.where(F.unix_micros("second") - F.unix_micros("weather_at") <= micros(max_age))
+    joined = salted_join(asking, fresh, ["region", "second"], ["trip_id"], "left")
+    return materialize(joined.drop("region", "second").fillna({"weather": "unknown"}))
 
 
 def snap_to_network(trips: DataFrame, segments: DataFrame, radius_m: float) -> DataFrame:
-    """Move each trip's ends to the nearest end of a segment within the radius; drop trips without one."""
-    places = trips.selectExpr("stack(2, start_lat, start_lon, end_lat, end_lon) AS (lat, lon)").distinct()
-    near = segments_near(places.withColumn("radius_m", F.lit(float(radius_m))), segments)
+    """Add the node nearest to each end of a trip, of the segments within the radius, and its network; else nulls."""
+    ends = trips.selectExpr("stack(2, origin_lat, origin_lon, dest_lat, dest_lon) AS (latitude, longitude)")
+    places = on_the_globe(ends).toDF("lat", "lon").distinct().withColumn("radius_m", F.lit(float(radius_m)))
     candidates = (
-        near.selectExpr("lat", "lon", "stack(2, a_node, a_lat, a_lon, b_node, b_lat, b_lon) AS (node, y, x)")
-        .withColumns({"place": earth_point("lat", "lon"), "candidate": earth_point("y", "x")})
-        .withColumn("distance", chord_m(F.col("place"), F.col("candidate")))
-        .drop("place", "candidate")
+        segments_near(places, segments)
+        .selectExpr("lat", "lon", "stack(2, a_node, a_lat, a_lon, a, b_node, b_lat, b_lon, b) AS (vertex, y, x, at)")
+        .withColumn("distance", chord_m(earth_point("lat", "lon"), F.col("at")))
     )
-    nearest = materialize(first_per_key(candidates, ["lat", "lon"], ["distance", "node"]))
-    for end in ("start", "end"):
-        lat, lon = f"{end}_lat", f"{end}_lon"
-        nodes = nearest.selectExpr(f"lat AS {lat}", f"lon AS {lon}", f"node AS {end}_node", "y", "x")
-        trips = trips.join(nodes, [lat, lon]).drop(lat, lon).withColumnsRenamed({"y": lat, "x": lon})
-    return trips
-
-
-def _present_weather(weather: DataFrame) -> DataFrame:
-    """Each region's latest known ``weather``."""
-    reports = with_weather_kind(weather).where(F.col("weather") != "unknown").dropna(subset=["latitude", "longitude"])
-    placed = reports.select(_cell("latitude", "longitude", _REGION_DEGREES).alias("region"), "weather", "recorded_at")
-    return last_per_key(placed, ["region"], ["recorded_at", "weather"]).drop("recorded_at")
-
-
-def _area_history(traffic: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per weather and area: the ``readings``, the sum of their ``speed`` shares, and as ``risk`` the blocked ones."""
-    readings = with_weather_kind(with_weather(traffic.where(speed_share().isNotNull()), weather))
-    return readings.groupBy("weather", _cell("latitude", "longitude", _AREA_DEGREES).alias("area")).agg(
-        F.count("*").alias("readings"), F.sum(speed_share()).alias("speed"), F.count_if(is_blocked()).alias("risk")
-    )
-
-
-def _best_routes(trips: DataFrame, segments: DataFrame, max_cost: float, cost: str) -> DataFrame:
-    """Each trip's route of least ``cost``: its nodes, ``route_m``, ``effort_m`` and the ``weather`` at its start."""
-    paths = materialize(cheapest_paths(trips, segments, max_cost, cost))
-    hops = paths.selectExpr(*TRIP, "path", "posexplode(path) AS (position, node)").selectExpr(
-        *TRIP,
-        "if(position = 0, array_join(path, ','), NULL) AS route_nodes",
+    networks = connected_components(segments.selectExpr("a_node AS a", "b_node AS b"))
+    nearest = materialize(first_per_key(candidates, ["lat", "lon"], ["distance", "vertex"]))
+    nearest = materialize(salted_join(nearest, networks, ["vertex"], ["lat", "lon"]))
+    for given, end in (("origin", "start"), ("dest", "end")):
+        place = [f"{given}_lat", f"{given}_lon"]
+        found = [f"{end}_{name}" for name in ("node", "lat", "lon", "network")]
+        nodes = nearest.select("lat", "lon", "vertex", "y", "x", "root").toDF(*place, *found)
+        trips = salted_join(trips, nodes, place, ["trip_id"], "left")
+    return materialize(trips)
+
+
+def _with_factors(segments: DataFrame, places: DataFrame) -> DataFrame:
+    factors = F.map_from_entries(F.collect_list(F.struct("weather", _factor("pace")))).alias("factors")
+    return materialize(segments.join(way_paces(places, segments).groupBy("way_id").agg(factors), "way_id", "left"))
+
+
+def _both_routes(trips: DataFrame, rated: DataFrame) -> DataFrame:
+    """Per pair of ends and weather: the nodes of the easiest route, and its totals and the shortest one's."""
+    asked = trips.withColumn("profile", F.col("weather")).unionByName(by_length(trips))
+    paths = materialize(Router(rated).paths(asked))
+    journeys = trips.select(*_JOURNEY).distinct().withColumn("profile", F.explode(F.array("weather", F.lit(""))))
+    hops = journeys.join(paths, [*ENDS, "profile"]).selectExpr("*", "posexplode(path) AS (position, node)").selectExpr(
+        *_JOURNEY,
+        "profile = '' AS is_shortest",
+        "if(position = 0 AND profile != '', array_join(path, ','), NULL) AS route_nodes",
         "sort_array(array(node, get(path, position + 1))) AS hop",
     )
-    by_hop = segments.groupBy(F.sort_array(F.array("a_node", "b_node")).alias("hop")).agg(
-        *(F.min(name).alias(name) for name in ("length_m", "effort_m", "weather"))
-    )
-    totals = (
-        salted_join(hops, by_hop, ["hop"], TRIP, "left")
-        .groupBy(*TRIP)
-        .agg(
-            F.max("route_nodes").alias("route_nodes"),
-            F.sum("length_m").alias("route_m"),
-            F.sum("effort_m").alias("effort_m"),
-            F.max(F.when(F.isnotnull("route_nodes"), F.col("weather"))).alias("weather"),
-        )
+    by_hop = rated.groupBy(F.sort_array(F.array("a_node", "b_node")).alias("hop")).agg(
+        F.min("length_m").alias("length_m"), F.collect_list(F.struct("factors")).alias("ways")
     )
-    return materialize(totals.fillna({"route_m": 0.0, "effort_m": 0.0}))
+    effort = "length_m * array_min(transform(ways, way -> coalesce(way.factors[weather], usual_factor)))"
+    totals = {
+        "route_m": "if(is_shortest, 0, length_m)",
+        "effort_m": f"if(is_shortest, 0, {effort})",
+        "shortest_m": "if(is_shortest, length_m, 0)",
+        "shortest_effort_m": f"if(is_shortest, {effort}, 0)",
+    }
+    sums = [F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in totals.items()]
+    measured = salted_join(hops, by_hop, ["hop"], ENDS, "left")
+    return measured.groupBy(*_JOURNEY).agg(*sums, F.max("route_nodes").alias("route_nodes"))
+
+
+def _factor(pace: str) -> Column:
+    """Rounded, so that the order in which tasks summed the paces cannot tip a choice between routes."""
+    return F.round(1 / F.col(pace), 6)
 
 
-def _cell(lat: str, lon: str, degrees: float) -> Column:
-    return F.xxhash64(F.floor(F.col(lat) / degrees), F.floor(F.col(lon) / degrees))
+def _region(lat: str, lon: str) -> Column:
+    return F.xxhash64(F.floor(F.col(lat) / _REGION_DEGREES), F.floor(F.col(lon) / _REGION_DEGREES))

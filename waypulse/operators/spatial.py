@@ -69,14 +69,14 @@ def segments_near(places: DataFrame, segments: DataFrame) -> DataFrame:
 
 def ways_within_radius(runs: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(run_id, way_id, distance_m)`` for the road ways that pass within each run's radius."""
-    near = _ways_near_places(runs, way_segments(ways, nodes))
+    near = ways_near_places(runs, way_segments(ways, nodes))
     return salted_join(runs, near, PLACE, ["run_id"]).select("run_id", "way_id", "distance_m")
 
 
 def roads_at_places(runs: DataFrame, ways: DataFrame, nodes: DataFrame, segments: DataFrame) -> DataFrame:
     """The named roads around each distinct place of ``runs``, merged from the ways with a segment in its radius."""
     named = way_endpoints(name_ways(ways).select("way_id", "road_name", "nodes"), nodes)
-    return merge_roads(_ways_near_places(runs, segments).join(named, "way_id"), PLACE)
+    return merge_roads(ways_near_places(runs, segments).join(named, "way_id"), PLACE)
 
 
 def for_each_run(runs: DataFrame, per_place: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ def for_each_run(runs: DataFrame, per_place: DataFrame) -> DataFrame:
     return salted_join(runs, per_place, PLACE, ["run_id"]).drop(*PLACE)
 
 
-def _ways_near_places(runs: DataFrame, segments: DataFrame) -> DataFrame:
-    """Search once per place, however many runs ask for it."""
+def ways_near_places(runs: DataFrame, segments: DataFrame) -> DataFrame:
+    """The ways within the radius of each distinct place, however many runs ask for it, and their ``distance_m``."""
     near = segments_near(runs.select(*PLACE).distinct(), segments.select("way_id", "a_lat", "a_lon", "b_lat", "b_lon"))
     return near.groupBy(*PLACE, "way_id").agg(F.min("distance_m").alias("distance_m"))
 

@@ -1,17 +1,23 @@
 """Queries over the stored traffic readings."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waypulse.functions.time import instant
 from waypulse.jobs.learning import learn_congestion_class, learn_speed
 from waypulse.models.road_profiles import cluster_profiles, road_profiles
 from waypulse.operators import congestion, health
-from waypulse.operators.detours import recommend_routes
+from waypulse.operators.detours import MAX_WEATHER_AGE, SNAP_RADIUS_M, recommend_routes, trips_along
+from waypulse.operators.pace import READING_RADIUS_M, pace_at_places, way_paces
 from waypulse.operators.spatial import way_segments
+from waypulse.operators.zones import risk_zones
 from waypulse.plans.defaults import AS_OF, SCORING_PERIOD
 from waypulse.sources.datasets import read_table, read_tables, stream_table
 from waypulse.streaming.road_state import raise_alerts, read_alerts, spot_table, track_spots
+from waypulse.streaming.weather_alerts import MAX_GAP, SEVERE_WEATHER, raise_weather_alerts, read_weather_alerts
 from waypulse.workspace import scratch_folder
 
 
@@ -85,8 +91,54 @@ def road_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_profiles(road_profiles(read_table(spark, data_dir, "traffic_data")))
 
 
-def weather_route_recommendation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def severe_weather_alert_stream(
+    spark: SparkSession, data_dir: str, texts: Sequence[str] = SEVERE_WEATHER, max_gap: timedelta = MAX_GAP
+) -> DataFrame:
+    """Stream weather and readings into one alert per road and spell of severe weather, and return the alerts."""
+    location = scratch_folder(spark, "weather-alerts")
+    weather, traffic = (stream_table(spark, data_dir, name) for name in ("weather_data", "traffic_data"))
+    raise_weather_alerts(weather, traffic, location, texts, max_gap).awaitTermination()
+    return read_weather_alerts(spark, location)
+
+
+def traffic_risk_zones(
+    spark: SparkSession, data_dir: str, radius_m: float = 500.0, least_incidents: int = 5
+) -> DataFrame:
+    """Find the zones in which closures and severe congestion cluster, and say how often each is hit."""
+    return risk_zones(read_table(spark, data_dir, "traffic_data"), radius_m, least_incidents)
+
+
+def way_weather_pace(spark: SparkSession, data_dir: str, radius_m: float = READING_RADIUS_M) -> DataFrame:
+    """Place the readings on the map, and give each road way's mean pace in each kind of weather."""
+    segments, traffic, weather = _map_and_readings(spark, data_dir)
+    return way_paces(pace_at_places(traffic, weather), segments, radius_m)
+
+
+def weather_route_recommendation(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    snap_radius_m: float = SNAP_RADIUS_M,
+    max_weather_age: timedelta = MAX_WEATHER_AGE,
+) -> DataFrame:
     """Recommend, between the ends of each road, a route that avoids what is slow or risky in the present weather."""
+    segments, traffic, weather = _map_and_readings(spark, data_dir)
+    trips, known = trips_along(read_table(spark, data_dir, "roads"), as_of), F.col("recorded_at") <= instant(as_of)
+    advised = recommend_routes(trips, segments, traffic.where(known), weather, snap_radius_m, max_weather_age)
+    return advised.withColumnRenamed("trip_id", "road_id")
+
+
+def trip_route_recommendation(
+    spark: SparkSession,
+    data_dir: str,
+    snap_radius_m: float = SNAP_RADIUS_M,
+    max_weather_age: timedelta = MAX_WEATHER_AGE,
+) -> DataFrame:
+    """Recommend a route for each requested trip, by the weather at its own departure and all stored readings."""
+    trips = read_table(spark, data_dir, "trips")
+    return recommend_routes(trips, *_map_and_readings(spark, data_dir), snap_radius_m, max_weather_age)
+
+
+def _map_and_readings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     segments = way_segments(*read_tables(spark, data_dir, "map_ways", "map_nodes"))
-    roads, traffic, weather = read_tables(spark, data_dir, "roads", "traffic_data", "weather_data")
-    return recommend_routes(roads, segments, traffic, weather, as_of)
+    return [segments, *read_tables(spark, data_dir, "traffic_data", "weather_data")]

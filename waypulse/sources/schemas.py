@@ -28,6 +28,9 @@ TABLES = {
         entry_id bigint, ts timestamp, ts_ns bigint, ingested_at timestamp, labels map<string, string>,
         line string""",
     "task_log_files": "file_path string, modified_at timestamp, content string",
+    "trips": """
+        trip_id bigint, origin_lat double, origin_lon double, dest_lat double, dest_lon double,
+        departs_at timestamp""",
 }
 
 # Parents first: a traffic row points to a road and to a weather row.
