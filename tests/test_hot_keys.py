@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -10,11 +11,17 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.builders import reading, road
 from tests.support import assert_same_rows, at, frame, rows_of, settings, values_of
+from waypulse.models import congestion_class, speed_forecast
 from waypulse.operators.keyed import assign_ids, assign_ids_in_place, first_per_key, last_per_key, top_per_key
+from waypulse.operators.messages import lookup_roads
+from waypulse.operators.networks import connected_components
 from waypulse.operators.runs import collapse_runs
 from waypulse.operators.skew import across_cores, salted_join
+from waypulse.workspace import materialize
 
+MODEL_INPUTS = {congestion_class: congestion_class.labelled_readings, speed_forecast: speed_forecast.forecast_inputs}
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -39,6 +46,43 @@ def test_salted_join_spreads_hot_and_null_keys(spark, skewed):
         assert max(values_of(per_task, "rows")) < 9000 / 4
 
 
+def test_keys_far_below_a_thousandth_of_the_rows_are_salted_where_tasks_are_many(spark, capsys):
+    rows = spark.range(30_000).selectExpr("id", "id % 3000 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000", "spark.sql.debug.maxToStringFields": "9999"}):
+        salted_join(rows, spark.range(3000).toDF("key"), ["key"], ["id"], rows_per_salt=5).explain()
+    plan = capsys.readouterr().out
+    assert all(str(key) in plan for key in values_of(spark.range(3000).selectExpr("xxhash64(id) AS key"), "key"))
+
+
+def largest_share(rows):
+    """The share of ``rows`` that the busiest task of their last stage has."""
+    tasks = Counter(values_of(rows.withColumn("task", F.spark_partition_id()), "task"))
+    return max(tasks.values()) / tasks.total()
+
+
+def test_the_polls_of_a_hot_road_and_the_unreadable_ones_are_spread(spark):
+    polls = spark.range(200_000).selectExpr("id AS poll_id", "now() AS sent_at", "nullif(id % 2, 0) AS road_id")
+    with settings(spark, SHUFFLED):
+        assert largest_share(lookup_roads(polls, frame(spark, "roads", [road(1)]))) < 1 / 3
+
+
+def test_the_vertices_of_the_largest_network_are_spread(spark):
+    with settings(spark, SHUFFLED):
+        assert largest_share(connected_components(spark.range(200_000).selectExpr("0L AS a", "id + 1 AS b"))) < 1 / 3
+
+
+def test_the_readings_of_one_hour_and_weather_are_spread_when_they_are_scored(spark, output):
+    moment = "timestamp_millis(id) AS recorded_at"
+    traffic = frame(spark, "traffic_data", [reading(0)]).drop("traffic_id", "recorded_at")
+    traffic = materialize(spark.range(150_000).selectExpr("id AS traffic_id", moment).crossJoin(traffic))
+    weather = frame(spark, "weather_data", [])
+    for model, prepare in MODEL_INPUTS.items():
+        readings, path = materialize(prepare(traffic, weather)), f"{output}/{model.__name__}"
+        model.train(readings.where("traffic_id < 3"), path)
+        with settings(spark, SHUFFLED):
+            assert largest_share(model.score(readings, path)) < 1 / 3
+
+
 def test_only_an_input_of_middling_size_is_dealt_out_to_the_cores(spark):
     tiny, middling, huge = (spark.range(rows, numPartitions=1) for rows in (10, 10**6, 10**12))
     assert across_cores(tiny) is tiny and across_cores(huge) is huge

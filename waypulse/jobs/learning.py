@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def learn_congestion_class(spark: SparkSession, data_dir: str, model_path: str, score_from: datetime) -> DataFrame:
     """Save a model of the congestion class, and its accuracy, at the new ``model_path``; return its predictions."""
     readings = congestion_class.labelled_readings(*read_tables(spark, data_dir, "traffic_data", "weather_data"))
-    return _train_and_score(congestion_class, readings, model_path, score_from)
+    return _train_and_score(congestion_class, materialize(readings), model_path, score_from)
 
 
 def learn_speed(spark: SparkSession, data_dir: str, model_path: str, score_from: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waypulse.models.features import with_circumstances
 from waypulse.operators.readings import CONGESTION_CLASSES
+from waypulse.operators.skew import salted_join
 from waypulse.sources import folders
 from waypulse.workspace import materialize, run_together
 
@@ -50,8 +51,10 @@ def score(readings: DataFrame, path: str) -> DataFrame:
     def class_score(index: int) -> Column:
         return F.expr(" + ".join(f"coalesce({name}_evidence[{index}], 0)" for name in _FACTORS))
 
+    unscored = readings
     for name, columns in _FACTORS.items():
-        readings = readings.join(readings.sparkSession.read.parquet(f"{path}/{name}"), columns, "left")
+        evidence = readings.sparkSession.read.parquet(f"{path}/{name}")
+        readings = salted_join(readings, evidence, columns, ["traffic_id"], "left", keys_from=unscored)
     scores = F.array(*map(class_score, range(len(CONGESTION_CLASSES))))
     predicted = F.element_at(F.lit(CONGESTION_CLASSES), F.array_position(scores, F.array_max(scores)).cast("int"))
     return readings.select("traffic_id", "actual", predicted.alias("predicted"))

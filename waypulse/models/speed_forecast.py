@@ -135,7 +135,9 @@ def _with_terms(inputs: DataFrame, path: str, mean_share: float) -> DataFrame:
     """Add the regression's terms, from the effects saved at ``path``."""
     freshness = F.coalesce("freshness", F.lit(0.0))
     terms = {"recent_term": F.coalesce(freshness * (F.col("recent_share") - mean_share), F.lit(0.0))}
+    joined = inputs
     for name, columns in _FACTORS.items():
-        inputs = inputs.join(inputs.sparkSession.read.parquet(f"{path}/{name}"), columns, "left")
+        effects = inputs.sparkSession.read.parquet(f"{path}/{name}")
+        joined = salted_join(joined, effects, columns, ["traffic_id"], "left", keys_from=inputs)
         terms[f"{name}_term"] = (1 - freshness) * F.coalesce(f"{name}_effect", F.lit(0.0))
-    return inputs.withColumns(terms)
+    return joined.withColumns(terms)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waypulse.functions.json import is_json_object, json_field, with_json, with_record
 from waypulse.functions.time import instant
 from waypulse.operators.quality import MAX_NAME_LENGTH, as_rejects
+from waypulse.operators.skew import salted_join
 from waypulse.sources.schemas import ROAD_COORDINATES
 
 ROAD_TOPIC = "road-topic"
@@ -124,7 +125,7 @@ def poll_status() -> Column:
 
 def lookup_roads(polls: DataFrame, roads: DataFrame) -> DataFrame:
     """Attach the stored road to each poll, with a ``status`` of ok, unreadable or unknown_road."""
-    return polls.join(roads, "road_id", "left").select(
+    return salted_join(polls, roads, ["road_id"], ["poll_id"], "left").select(
         "poll_id", "sent_at", poll_status().otherwise("ok").alias("status"), "road_id", "road_name", *ROAD_COORDINATES
     )
 

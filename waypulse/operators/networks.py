@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots = passes.pop() if passes else edges.toDF("vertex", "root")
     for earlier in reversed(passes):
-        resolved = earlier.join(materialize(roots.toDF("root", "later_root")), "root", "left")
+        resolved = salted_join(earlier, materialize(roots.toDF("root", "later_root")), ["root"], ["vertex"], "left")
         roots = resolved.select("vertex", F.coalesce("later_root", "root").alias("root"))
     return roots
 
