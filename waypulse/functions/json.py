@@ -32,7 +32,11 @@ def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
 
     Spark's parser stops after the first value, so the text is parsed inside an array whose second
     element must turn out to be an end mark.
+
+    An object that repeats a field keeps its last value. Spark's parser takes that choice only from the
+    session, so it is made here in the session of ``rows``, whoever built that.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     framed = once(f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""")
     document = f"if(try_variant_get({name}, '$[1]', 'string') = '{_END_MARK}', variant_get({name}, '$[0]'), NULL)"
     return rows.withColumn(name, framed).withColumn(name, F.expr(document))
