@@ -37,7 +37,8 @@ def test_no_link_is_lost_or_invented_near_the_threshold_in_buckets_of_many_tiles
     texts += [prose("chain", 400)[start : start + 100] for start in range(0, 300, 12)]
     texts += [prose("hot", 200) + [str(i % 70)] for i in range(140)]
     texts += [prose("just", 44), prose("just", 34), prose("not quite", 45), prose("not quite", 34), long, long[9000:]]
-    texts = [*map(" ".join, texts), None, None, "", " \t", "a b", "A\x0b\nB ", "a\x1cb", "É", "é", "x " * 50, "x " * 5]
+    texts = [*map(" ".join, texts), None, None, "", " \t", "a b", "A\x0b\nB ", "a\x1cb", "É", "é"]
+    texts += ["x " * 50, "x " * 5]
     rows = dict(zip(generator.sample(range(-500, 500), len(texts)), texts))
     docs = documents(spark, [*rows.items(), *list(rows.items())[::7], (None, "a b")]).repartition(5)
     assert rows_of(near_duplicates(docs)) == by_all_pairs(rows)
