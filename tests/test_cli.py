@@ -1,6 +1,8 @@
 """The command line, including a whole deployment chained through folders."""
 
 import json
+import re
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -77,10 +79,11 @@ def test_from_a_coordinate_to_exported_traffic(spark, run, inputs, output, capsy
 
 def test_sql_texts_run_in_order_and_a_faulty_one_is_an_error(run, output, capsys):
     console = f"sql --store {output} --schema {unique_name('console')}"
-    assert run(console, "INSERT INTO roads (road_id, road_name) VALUES (1, 'Ring')", "SELECT road_name FROM roads") == 0
+    assert run(console, "INSERT INTO roads VALUES (1, 'Ring', 0, 0, 0, 0, DEFAULT)", "SELECT * FROM roads") == 0
     assert "Ring" in capsys.readouterr().out
     assert run(console, "SELECT nothing FROM roads") == 2
     assert "nothing" in capsys.readouterr().err
+    assert run(console, "SELECT 1 / start_lat FROM roads") == 2
 
 
 def test_log_search_takes_a_relative_range(spark, run, inputs, output):
@@ -114,8 +117,29 @@ def test_a_query_takes_its_own_parameters(spark, run, inputs, output, capsys):
     land(inputs, "log_entries", [log_entry(at(seconds=second)) for second in range(5)])
     assert run(f"query latest_logs --data {inputs} --output {output} --parameters n=2") == 0
     assert values_of(spark.read.parquet(output), "recency") == [1, 2]
-    assert run(f"query latest_logs --data {inputs} --parameters job=x") == 2
-    assert "no parameter job" in capsys.readouterr().err
+    assert run(f"query latest_logs --data {inputs} --parameters colour=x") == 2
+    assert "no parameter colour" in capsys.readouterr().err
+
+
+def test_a_panel_takes_its_view_from_the_command_line(spark, run, inputs, output):
+    land(inputs, "log_entries", [log_entry(), log_entry(job="other"), log_entry(at(hours=-3))])
+    view = "job=road_.+ as_of=2025-04-13T12:07 period=1h step=30m window=10m"
+    assert run(f"query activity_by_stage --data {inputs} --output {output}/query --parameters {view}") == 0
+    options = "--" + view.replace(" ", " --").replace("as_of", "as-of")
+    assert run(f"panel --data {inputs} --output {output}/panel --by stage {options}") == 0
+    for name in ("query", "panel"):
+        assert rows_of(spark.read.parquet(f"{output}/{name}"), "step_ts", "entries") == [(at(minutes=7), 1)]
+
+
+def test_the_chain_of_the_readme_runs_on_tables_that_are_single_files(run, small_data_dir, output, capsys):
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    chain = readme.split("## The pipeline")[1].split("```bash\n")[1].split("```")[0]
+    shutil.copytree(small_data_dir, f"{output}/DATA", copy_function=shutil.copyfile)
+    for line in re.sub("[A-Z]{4,}", rf"{output}/\g<0>", chain).splitlines():
+        assert run(line.removeprefix("python -m waypulse")) == 0
+    assert any(Path(output).glob("STORE/traffic_data.parquet/load=*"))
+    assert run(f"publish-polls --data {output}/DATA --output {output}/DATA --as-of 2025-04-14") == 2
+    assert "single file" in capsys.readouterr().err
 
 
 def test_an_existing_output_is_never_replaced(run, inputs, capsys):
@@ -142,6 +166,7 @@ def test_an_existing_output_is_never_replaced(run, inputs, capsys):
         "track-apis --output {output}",
         "track-spots --output {output}",
         "raise-alerts --output {output}",
+        "raise-weather-alerts --output {output}",
         "ingest-pushes --output {output}",
         "ingest-task-logs --output {output}",
         "track-log-metrics --output {output}",

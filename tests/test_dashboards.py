@@ -11,7 +11,7 @@ from tests.builders import log_entry
 from tests.support import assert_same_rows, at, duckdb_rows, failing_append, frame, in_pieces, land, rows_of, values_of
 from waypulse.jobs.logs import refresh_dashboards
 from waypulse.operators import panels
-from waypulse.operators.series import Steps, count_over_time, threshold_band
+from waypulse.operators.series import Steps, count_over_time, running_counts, threshold_band
 from waypulse.plans.sql import load_sql
 from waypulse.sources.datasets import stream_table
 from waypulse.sources.tables import Snapshots
@@ -37,6 +37,8 @@ def test_windows_exclude_their_start_and_include_their_end(spark, step_minutes,
     expected = Counter(step for step in step_times for time in times if step - steps.window < time <= step)
     events = frame(spark, "ts timestamp, entries int", [(time, 1) for time in times])
     assert dict(rows_of(count_over_time(events, [], steps))) == expected
+    gap_free = running_counts(events.withColumn("series", F.lit("")), ["series"], steps, ["entries"])
+    assert rows_of(gap_free, "step_ts", "entries") == [(step, expected[step]) for step in step_times]
 
 
 def test_a_gap_free_series_needs_a_bounded_range():
@@ -108,6 +110,13 @@ def test_metrics_stream_in_several_batches_with_a_stop_equals_one(spark, data_di
     assert_same_rows(metrics_table(spark, output).read(), duckdb_rows(data_dir, load_sql("log_metrics_stream")))
 
 
+def test_metrics_do_not_depend_on_the_order_of_the_files(spark, data_dir, inputs, output):
+    for piece in in_pieces(data_dir, "log_entries", "hash(entry_id)", 4):
+        land(inputs, "log_entries", piece)
+    track_log_metrics(stream_table(spark, inputs, "log_entries", files_per_batch=1), output).awaitTermination()
+    assert_same_rows(metrics_table(spark, output).read(), duckdb_rows(data_dir, load_sql("log_metrics_stream")))
+
+
 def test_an_entry_from_a_wrong_clock_closes_no_window(spark, inputs, output):
     land(inputs, "log_entries", [log_entry(), log_entry(at(days=400), ingested_at=at()), log_entry(at(hours=168))])
     consume(spark, inputs, output)

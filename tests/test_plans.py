@@ -1,14 +1,18 @@
 """What Spark really executes: the shape of the plans, and what reaches the scans."""
 
 import re
+from datetime import timedelta
+from functools import partial
 
 import pytest
 
-from tests.support import executed_plans, settings
+from tests.support import NOON, executed_plans, settings
 from waypulse.operators.congestion import with_weather
 from waypulse.operators.loading import cascade_delete
-from waypulse.plans.dashboards.queries import dag_error_gauge, volume_by_component
-from waypulse.plans.logs.queries import log_fields_table, log_search
+from waypulse.operators.quality import find_orphans
+from waypulse.operators.views import View
+from waypulse.plans.dashboards.queries import dag_error_gauge, error_rate_series, errors_by_stage, volume_by_component
+from waypulse.plans.logs.queries import latest_logs, log_fields_table, log_search
 from waypulse.plans.roads.queries import map_elements_split, road_name_conflicts
 from waypulse.plans.sampling.queries import flow_classification, route_thinning
 from waypulse.plans.traffic.queries import road_congestion_hourly
@@ -88,3 +92,23 @@ def test_adaptive_execution_can_split_a_hot_road_in_a_cascading_delete(spark):
     with settings(spark, AS_IF_LARGE), executed_plans(spark) as plans:
         cascade_delete(roads, traffic, roads.where("road_id > 50000"))[1].toArrow()
     assert "SortMergeJoin(skew=true)" in plans[-1]
+
+
+def test_adaptive_execution_can_split_a_hot_road_in_the_search_for_orphans(spark):
+    traffic = spark.range(120_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS traffic_id", "if(id % 2 = 0, 0, id) AS road_id", "NULL AS weather_id", "id AS recorded_at"
+    )
+    with settings(spark, AS_IF_LARGE), executed_plans(spark) as plans:
+        find_orphans(traffic, spark.range(120_000).toDF("road_id"), spark.range(1).toDF("weather_id")).toArrow()
+    assert "SortMergeJoin(skew=true)" in plans[-1]
+
+
+@pytest.mark.parametrize("query", [errors_by_stage, volume_by_component, latest_logs])
+def test_a_chosen_range_reaches_the_scan(plan_of, query):
+    plan = plan_of(partial(query, view=View(job="road_ingest", as_of=NOON, period=timedelta(hours=1))))
+    [pushed] = re.findall("PushedFilters: (.*)", plan)
+    assert re.search(r"GreaterThan\w*\(ts,", pushed) and "LessThanOrEqual(ts," in pushed
+
+
+def test_the_error_rates_read_the_logs_once(plan_of):
+    assert plan_of(error_rate_series).count("FileScan") == 1

@@ -33,14 +33,18 @@ NEED_A_REASON = {
     "CartesianProduct",
     "FlatMapCoGroupsInArrow",
     "FlatMapGroupsInPandas",
+    "MapInArrow",
     "MapInPandas",
 }
 OPERATORS_WITH_A_REASON = {
     "api_daily_status": {"BroadcastExchange"},
     "api_status_stream": {"BroadcastExchange"},
     "road_network_components": {"MapInPandas"},
-    "road_routes_from_map": {"FlatMapCoGroupsInArrow"},
-    "weather_route_recommendation": {"FlatMapCoGroupsInArrow"},
+    "traffic_risk_zones": {"MapInPandas"},
+    "log_key_scrub": {"MapInArrow"},
+    "road_routes_from_map": {"FlatMapCoGroupsInArrow", "BroadcastExchange"},
+    "weather_route_recommendation": {"FlatMapCoGroupsInArrow", "BroadcastExchange", "MapInPandas"},
+    "trip_route_recommendation": {"FlatMapCoGroupsInArrow", "BroadcastExchange", "MapInPandas"},
 }
 
 ROWS_WITHOUT_INPUT = {

@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import re
 import sys
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -11,19 +10,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 
 from waypulse.commands import COMMANDS
-from waypulse.functions.time import parse_time
+from waypulse.functions.time import parse_duration, parse_time
 from waypulse.jobs.catalog import SqlError
 from waypulse.plans.registry import named_queries, plain_parameters
 from waypulse.session import build_session, size_shuffles
 from waypulse.sources.schemas import TABLES
 
-_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-
 
 def parse_bound(text: str) -> datetime | timedelta:
     """A time, or how long ago it was: ``90s``, ``15m``, ``6h`` or ``7d``."""
-    ago = re.fullmatch(r"(\d+)([smhd])", text)
-    return timedelta(**{_UNITS[ago[2]]: int(ago[1])}) if ago else parse_time(text)
+    return parse_duration(text) if text[-1:].islower() else parse_time(text)
 
 
 def parse_pair(text: str) -> tuple[str, str]:
@@ -59,8 +55,16 @@ _OPTIONS = {
     "contains": {"nargs": "+", "help": "texts that the line must contain"},
     "line_patterns": {"nargs": "+", "help": "patterns that must match somewhere in the line"},
     "endings": {"nargs": "+", "help": "search only files with these endings"},
+    "by": {"help": "the label whose values become the series"},
+    "job": {"help": "a pattern for the whole job label"},
+    "component": {"help": "a pattern for the whole component label"},
+    "stage": {"help": "a pattern for the whole stage label"},
+    "line": {"help": "a pattern that must match somewhere in the line"},
+    "period": {"type": parse_duration, "help": "how far back from the present to go, such as 6h"},
+    "step": {"type": parse_duration, "help": "the time between two points of a series"},
+    "window": {"type": parse_duration, "help": "the time that each point looks back on"},
     "providers": {"help": "a JSON file that describes the live providers"},
-    "quota": {"type": int, "help": "make at most this many calls"},
+    "quota": {"type": int, "help": "make at most this many calls to each provider"},
     "kafka": {"help": "Kafka bootstrap servers"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "batch_size": {"type": int, "help": "at most this many files, or Kafka records, in a batch"},
@@ -96,8 +100,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
     logging.getLogger("waypulse").setLevel(logging.INFO)
     spark = spark or build_session()
-    # A stream that keeps running works on small batches, however large its folder.
-    size_shuffles(spark, None if "every" in options else options.get("data", options.get("store")))
+    size_shuffles(spark, options.get("data") or options.get("log_folder") or options.get("store"))
     try:
         return command(spark, **options) or 0
     except (SqlError, FileExistsError, ValueError) as error:

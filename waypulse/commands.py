@@ -11,16 +11,17 @@ from waypulse.jobs import catalog, database_sync, fetching, learning, logs, road
 from waypulse.operators import congestion
 from waypulse.operators.log_search import LogFilter, logs_in_range, select_logs
 from waypulse.operators.messages import POLL_TOPIC, ROAD_TOPIC
-from waypulse.operators.series import Steps
+from waypulse.operators.series import STEP, WINDOW, Steps
 from waypulse.operators.task_logs import search_lines
+from waypulse.operators.views import View, count_by_label
 from waypulse.plans.defaults import DASHBOARD_RANGE
 from waypulse.plans.registry import named_queries, parse_parameters
 from waypulse.sources import exports, log_files, topics
 from waypulse.sources.database import configured_database
-from waypulse.sources.datasets import read_table, stream_table
+from waypulse.sources.datasets import read_table, stream_table, table_path
 from waypulse.sources.providers import read_connection
 from waypulse.sources.store import Store
-from waypulse.streaming import api_status, ingest, road_state, topic_tail
+from waypulse.streaming import api_status, ingest, log_tail, road_state, topic_tail, weather_alerts
 from waypulse.streaming import logs as log_streams
 
 Bound = datetime | timedelta
@@ -213,6 +214,26 @@ def search_files(
     _deliver(search_lines(log_files.read_log_folder(spark, log_folder), text, endings), output)
 
 
+@command
+def panel(
+    spark: SparkSession,
+    data: str,
+    by: str,
+    job: str | None = None,
+    component: str | None = None,
+    stage: str | None = None,
+    line: str | None = None,
+    as_of: datetime | None = None,
+    period: timedelta = DASHBOARD_RANGE,
+    step: timedelta = STEP,
+    window: timedelta = WINDOW,
+    output: str | None = None,
+) -> None:
+    """Count the chosen log entries over time, with a series for each value of a label."""
+    view = View(job, component, stage, line, as_of or _now(), period, step, window)
+    _deliver(count_by_label(read_table(spark, data, "log_entries"), view, by), output)
+
+
 @command
 def refresh_dashboards(
     spark: SparkSession, data: str, output: str, start: Bound = DASHBOARD_RANGE, end: Bound = timedelta(0)
@@ -253,6 +274,9 @@ def ingest_traffic(
     answers = ingest.live_answers(target, read_connection(providers)) if providers else ingest.recorded_answers(data)
     # A live reading describes the present, so polls that were sent before the first start are of no use.
     polls = _messages(spark, data, kafka, POLL_TOPIC, batch_size, from_latest=bool(providers))
+    if providers and not kafka:
+        existing = read_table(spark, data, "topic_messages")
+        polls = topics.after_first_start(polls, existing, table_path(store, "live_start"))
     ingest.ingest_traffic(polls, target, answers, every).awaitTermination()
 
 
@@ -307,6 +331,15 @@ def raise_alerts(
     road_state.raise_alerts(readings, data, output, every).awaitTermination()
 
 
+@command
+def raise_weather_alerts(
+    spark: SparkSession, data: str, output: str, every: str | None = None, batch_size: int | None = None
+) -> None:
+    """Keep a table with one alert per road and spell of severe weather."""
+    weather, readings = (stream_table(spark, data, name, batch_size) for name in ("weather_data", "traffic_data"))
+    weather_alerts.raise_weather_alerts(weather, readings, output, every=every).awaitTermination()
+
+
 @command
 def ingest_pushes(
     spark: SparkSession, data: str, output: str, every: str | None = None, batch_size: int | None = None
@@ -335,6 +368,15 @@ def ingest_task_logs(
     log_streams.ingest_task_logs(files, output, every).awaitTermination()
 
 
+@command
+def follow_task_logs(spark: SparkSession, log_folder: str, output: str, every: str | None = None) -> None:
+    """Add the lines that growing log files have gained to a log store, remembering the position in each."""
+    if every:
+        log_tail.follow_log_folder(spark, log_folder, output, every).awaitTermination()
+    else:
+        log_tail.catch_up(log_files.list_growing_logs(spark, log_folder), output)
+
+
 @command
 def track_log_metrics(
     spark: SparkSession, data: str, output: str, every: str | None = None, batch_size: int | None = None

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MICROSECOND = timedelta(microseconds=1)
 
+_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
 
 def micros(value: datetime | timedelta) -> int:
     """A duration, or an instant since the epoch, in microseconds. An instant without a zone is UTC."""
@@ -22,6 +24,13 @@ def parse_time(text: str) -> datetime:
     return moment.replace(tzinfo=moment.tzinfo or timezone.utc)
 
 
+def parse_duration(text: str) -> timedelta:
+    """A duration such as ``90s``, ``15m``, ``6h`` or ``7d``."""
+    if not (text[:-1].isdecimal() and text[-1] in _UNITS):
+        raise ValueError(f"{text!r} is no duration such as 90s, 15m, 6h or 7d")
+    return timedelta(**{_UNITS[text[-1]]: int(text[:-1])})
+
+
 def resolve_time(bound: datetime | timedelta, now: datetime) -> datetime:
     """An instant as it is; a duration as the instant that long before ``now``."""
     return now - bound if isinstance(bound, timedelta) else bound
@@ -63,7 +72,7 @@ def floor_time(ts: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(value - F.pmod(value, micros(step)))
 
 
-def ceil_time(ts: Column | str, step: timedelta) -> Column:
-    """The earliest multiple of ``step`` since the epoch that is not before ``ts``."""
+def ceil_time(ts: Column | str, step: timedelta, origin: datetime = EPOCH) -> Column:
+    """The earliest multiple of ``step`` from ``origin`` that is not before ``ts``."""
     value = F.unix_micros(ts)
-    return F.timestamp_micros(value + F.pmod(-value, micros(step)))
+    return F.timestamp_micros(value + F.pmod(micros(origin) - value, micros(step)))

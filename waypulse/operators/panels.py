@@ -17,10 +17,10 @@ from waypulse.functions.text import matches_whole
 from waypulse.functions.time import ceil_time, instant
 from waypulse.operators.keyed import top_per_key
 from waypulse.operators.series import (
-    STEP,
     Steps,
     count_over_time,
     percent_change,
+    running_counts,
     series_last,
     series_or_default,
     series_share,
@@ -46,6 +46,8 @@ GAUGE_RED_PERCENT = 60
 WORKFLOW_ERROR_BANDS = {"orange": 10, "red": 100}
 WORKFLOW_VOLUME_BANDS = {"red": 1000}
 
+_LEVEL_COUNTS = ["errors", "total"]
+
 
 def log_facts(entries: DataFrame) -> DataFrame:
     """What the panels need to know of each log entry, which counts as 1 in ``entries``.
@@ -64,10 +66,11 @@ def log_facts(entries: DataFrame) -> DataFrame:
     )
 
 
-def roll_up(facts: DataFrame, step: timedelta = STEP) -> DataFrame:
-    """Merge the equal facts of each step. Panels whose steps and windows are multiples of it do not change."""
+def roll_up(facts: DataFrame, steps: Steps = Steps()) -> DataFrame:
+    """Merge the equal facts of each slice. Panels whose steps and windows are multiples of it do not change."""
     dimensions = [name for name in facts.columns if name not in ("ts", "entries")]
-    return facts.groupBy(ceil_time("ts", step).alias("ts"), *dimensions).agg(F.sum("entries").alias("entries"))
+    slice_end = ceil_time("ts", steps.slice, steps.origin).alias("ts")
+    return facts.groupBy(slice_end, *dimensions).agg(F.sum("entries").alias("entries"))
 
 
 def having_labels(facts: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -90,15 +93,15 @@ def stage_activity_share(facts: DataFrame, steps: Steps) -> DataFrame:
     return series_share(series_last(activity_by_stage(facts, steps), STAGE), COMPONENT)
 
 
-def errors_by_stream(facts: DataFrame, steps: Steps = Steps(), jobs: str = INGEST_JOBS) -> DataFrame:
-    """Per full label set and step, the lines of matching jobs that hold ERROR or CRITICAL."""
-    errors = having_labels(facts.where("shouts_error"), ["component", "stage"]).where(matches_whole(F.col("job"), jobs))
+def errors_by_stream(facts: DataFrame, steps: Steps = Steps()) -> DataFrame:
+    """Per full label set and step, the lines that hold ERROR or CRITICAL."""
+    errors = having_labels(facts.where("shouts_error"), ["component", "stage"])
     return count_over_time(errors.withColumn("label_set", label_set("label_pairs")), ["label_set"], steps)
 
 
-def stream_error_gauge(facts: DataFrame, steps: Steps, jobs: str = INGEST_JOBS) -> DataFrame:
+def stream_error_gauge(facts: DataFrame, steps: Steps) -> DataFrame:
     """Each label set's last error count, red in the upper part of the range that all counts span."""
-    series = errors_by_stream(facts, steps, jobs)
+    series = errors_by_stream(facts, steps)
     low, high = F.min("entries"), F.max("entries")
     # Counted in hundredths, the threshold is a whole number and the comparison exact.
     red_from = series.agg(100 * low + GAUGE_RED_PERCENT * (high - low)).scalar()
@@ -114,23 +117,24 @@ def level_distribution(facts: DataFrame, steps: Steps) -> DataFrame:
 
 def error_rate(facts: DataFrame, shown: Steps) -> DataFrame:
     """Per stage: errors, lines with a level, and errors in percent, in one window as long as the whole range."""
-    staged = having_labels(facts, STAGE)
-    whole = replace(shown, start=shown.last, window=shown.last - shown.first)
-    return _error_counts(staged, whole, step_grid(staged.select(*STAGE), whole)).drop("step_ts")
+    whole = replace(shown, start=shown.last, window=shown.end - shown.start)
+    counts = running_counts(_by_level(having_labels(facts, STAGE)), STAGE, whole, _LEVEL_COUNTS)
+    return counts.drop("step_ts").withColumn("pct", _error_percentage())
 
 
 def error_rate_series(facts: DataFrame, steps: Steps) -> DataFrame:
     """Three gap-free series per stage: errors, lines with a level, and errors in percent."""
-    staged = having_labels(facts, STAGE)
-    return _error_rates(staged, steps, step_grid(staged.select(*STAGE), steps))
+    return _error_rates(running_counts(_by_level(having_labels(facts, STAGE)), STAGE, steps, _LEVEL_COUNTS))
 
 
 def error_rate_summary(facts: DataFrame, steps: Steps) -> DataFrame:
     """The first and last value of each error-rate series, their change, and the percentage's colour."""
     staged = having_labels(facts, STAGE)
     ends = F.explode(F.array(instant(steps.first), instant(steps.last)))
+    counts = count_over_time(_by_level(staged), STAGE, steps, _LEVEL_COUNTS)
+    grid = staged.select(*STAGE).distinct().withColumn("step_ts", ends)
     summary = (
-        _error_rates(staged, steps, staged.select(*STAGE).distinct().withColumn("step_ts", ends))
+        _error_rates(series_or_default(counts, grid, dict.fromkeys(_LEVEL_COUNTS, 0)))
         .groupBy(*STAGE, "log_type")
         .agg(F.min_by("value", "step_ts").alias("start_value"), F.max_by("value", "step_ts").alias("end_value"))
     )
@@ -138,9 +142,9 @@ def error_rate_summary(facts: DataFrame, steps: Steps) -> DataFrame:
     return summary.withColumns({"change_pct": percent_change(F.col("start_value"), F.col("end_value")), "band": band})
 
 
-def volume_by_component(facts: DataFrame, steps: Steps = Steps(), jobs: str = INGEST_JOBS) -> DataFrame:
-    """Per component and step, the lines of all matching jobs."""
-    return count_over_time(facts.where(matches_whole(F.col("job"), jobs)), ["component"], steps)
+def volume_by_component(facts: DataFrame, steps: Steps = Steps()) -> DataFrame:
+    """Per component and step, the lines of all jobs together."""
+    return count_over_time(facts, ["component"], steps)
 
 
 def volume_by_stage(facts: DataFrame, steps: Steps) -> DataFrame:
@@ -181,7 +185,7 @@ def top_log_streams(facts: DataFrame, steps: Steps = QUARTER_HOURS, n: int = 10,
     facts = having_labels(facts, ["job"])
     if by == "label_set":
         # Spelling out a label set is the costly part, so equal entries are merged before it.
-        merged = roll_up(facts.select("ts", "job", "label_pairs", "entries"), steps.slice)
+        merged = roll_up(facts.select("ts", "job", "label_pairs", "entries"), steps)
         facts = merged.withColumn("label_set", label_set("label_pairs"))
     series = count_over_time(facts, ["job", by], steps)
     ranked = top_per_key(series, ["job", "step_ts"], [F.desc("entries"), by], n, "place")
@@ -194,11 +198,11 @@ def dashboard_panels(shown: Steps) -> dict[str, Callable[[DataFrame], DataFrame]
     return {
         "errors_by_stage": errors_by_stage,
         "stage_activity_share": partial(stage_activity_share, steps=until_now),
-        "stream_error_gauge": partial(stream_error_gauge, steps=until_now),
+        "stream_error_gauge": lambda facts: stream_error_gauge(_of_ingest_jobs(facts), until_now),
         "level_distribution": partial(level_distribution, steps=until_now),
-        "error_rate_series": partial(error_rate_series, steps=shown),
+        "error_rate_series": partial(error_rate_series, steps=replace(shown, window=shown.end - shown.start)),
         "error_rate_summary": partial(error_rate_summary, steps=shown),
-        "volume_by_component": volume_by_component,
+        "volume_by_component": lambda facts: volume_by_component(_of_ingest_jobs(facts)),
         "volume_by_stage": partial(volume_by_stage, steps=shown),
         "dag_error_gauge": partial(dag_error_gauge, steps=shown),
         "dag_volume_by_level": dag_volume_by_level,
@@ -207,23 +211,24 @@ def dashboard_panels(shown: Steps) -> dict[str, Callable[[DataFrame], DataFrame]
     }
 
 
+def _of_ingest_jobs(facts: DataFrame) -> DataFrame:
+    return facts.where(matches_whole(F.col("job"), INGEST_JOBS))
+
+
 def _scheduler_errors(facts: DataFrame) -> DataFrame:
     return facts.where((F.col("job") == SCHEDULER_JOB) & (F.col("log_level") == "ERROR"))
 
 
-def _error_counts(facts: DataFrame, steps: Steps, grid: DataFrame) -> DataFrame:
-    """On every row of ``grid``: the ``errors``, the ``total`` of lines with a level, and their ratio in ``pct``."""
+def _by_level(facts: DataFrame) -> DataFrame:
+    """Add how many of the entries are ``errors``, and the ``total`` of those that have a level."""
+    tests = {"errors": F.col("level").isin(ERROR_LEVELS), "total": F.col("level") != ""}
+    return facts.withColumns({name: F.when(test, F.col("entries")).otherwise(0) for name, test in tests.items()})
 
-    def entries_if(condition: Column) -> Column:
-        return F.when(condition, F.col("entries")).otherwise(0)
 
-    level = F.col("level")
-    counted = facts.withColumns({"errors": entries_if(level.isin(ERROR_LEVELS)), "total": entries_if(level != "")})
-    counts = count_over_time(counted, STAGE, steps, ["errors", "total"])
-    percentage = F.coalesce(F.try_divide(100.0 * F.col("errors"), "total"), F.lit(0.0))
-    return series_or_default(counts, grid, {"errors": 0, "total": 0}).withColumn("pct", percentage)
+def _error_percentage() -> Column:
+    return F.coalesce(F.try_divide(100.0 * F.col("errors"), "total"), F.lit(0.0))
 
 
-def _error_rates(facts: DataFrame, steps: Steps, grid: DataFrame) -> DataFrame:
-    metrics = {ERROR_COUNT: F.col("errors"), TOTAL_COUNT: F.col("total"), ERROR_PERCENTAGE: F.col("pct")}
-    return stack_metrics(_error_counts(facts, steps, grid), STAGE, metrics, "log_type")
+def _error_rates(counts: DataFrame) -> DataFrame:
+    metrics = {ERROR_COUNT: F.col("errors"), TOTAL_COUNT: F.col("total"), ERROR_PERCENTAGE: _error_percentage()}
+    return stack_metrics(counts, STAGE, metrics, "log_type")

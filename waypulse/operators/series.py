@@ -16,7 +16,7 @@ WINDOW = timedelta(minutes=5)
 
 @dataclass(frozen=True)
 class Steps:
-    """The multiples of ``step`` from ``start`` through ``end``; a bound left out is open.
+    """The multiples of ``step`` away from ``origin``, from ``start`` through ``end``; a bound left out is open.
 
     Step ``t`` stands for the time after ``t - window``, up to and including ``t``.
     """
@@ -25,28 +25,40 @@ class Steps:
     end: datetime | None = None
     step: timedelta = STEP
     window: timedelta = WINDOW
+    origin: datetime = EPOCH
+
+    def __post_init__(self) -> None:
+        if min(self.step, self.window) <= timedelta(0):
+            raise ValueError("step and window must be positive")
 
     @property
     def first(self) -> datetime | None:
         """The first step."""
-        return self.start and EPOCH - (-micros(self.start) // micros(self.step)) * self.step
+        return self.start and self.start + (micros(self.origin) - micros(self.start)) % micros(self.step) * MICROSECOND
 
     @property
     def last(self) -> datetime | None:
         """The last step."""
-        return self.end and EPOCH + (micros(self.end) // micros(self.step)) * self.step
+        return self.end and self.end - (micros(self.end) - micros(self.origin)) % micros(self.step) * MICROSECOND
 
     @property
     def slice(self) -> timedelta:
         """The length of the longest slices of time that no window cuts."""
         return math.gcd(micros(self.step), micros(self.window)) * MICROSECOND
 
-    def array(self) -> Column:
-        """All steps, as an array of timestamps."""
+    def count(self) -> int:
+        """How many steps there are."""
         if not (self.start and self.end and self.first <= self.last):
             raise ValueError("a gap-free series needs a start and an end with at least one step between them")
-        first, last, step = micros(self.first), micros(self.last), micros(self.step)
-        return F.expr(f"transform(sequence({first}L, {last}L, {step}L), value -> timestamp_micros(value))")
+        return (self.last - self.first) // self.step + 1
+
+    def time_of(self, number: Column) -> Column:
+        """The time of a step, counted from 0."""
+        return F.timestamp_micros(number.cast("bigint") * micros(self.step) + micros(self.first))
+
+    def array(self) -> Column:
+        """All steps, as an array of timestamps."""
+        return F.transform(F.expr(f"sequence(0, {self.count() - 1})"), self.time_of)
 
 
 def count_over_time(
@@ -61,11 +73,11 @@ def count_over_time(
         events = events.where(F.col("ts") > instant(steps.first - steps.window))
     if steps.end:
         events = events.where(F.col("ts") <= instant(steps.last))
-    slices = events.groupBy(*by, ceil_time("ts", steps.slice).alias("step_ts")).agg(*totals)
+    slices = events.groupBy(*by, ceil_time("ts", steps.slice, steps.origin).alias("step_ts")).agg(*totals)
     if steps.step == steps.window:
         return slices
 
-    first = F.unix_micros(ceil_time("step_ts", steps.step))
+    first = F.unix_micros(ceil_time("step_ts", steps.step, steps.origin))
     last = F.unix_micros("step_ts") + micros(steps.window - steps.slice)
     if steps.start:
         first = F.greatest(first, F.lit(micros(steps.first)))
@@ -75,6 +87,28 @@ def count_over_time(
     return slices.withColumn("step", covering).groupBy(*by, F.timestamp_micros("step").alias("step_ts")).agg(*totals)
 
 
+def running_counts(events: DataFrame, by: Sequence[str], steps: Steps, counts: Sequence[str]) -> DataFrame:
+    """Like :func:`count_over_time`, at every step of a bounded range and for every series, also an idle one.
+
+    An event is added at the step where it enters the window and taken off where it leaves. So the events are
+    read once, and a window of any length costs the same.
+    """
+    total, step = steps.count(), micros(steps.step)
+
+    def step_at(delay: timedelta) -> str:
+        return f"least(greatest((unix_micros(ts) - {micros(steps.first - delay) - step + 1}) div {step}, 0), {total})"
+
+    sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
+    placed = events.selectExpr(*by, *counts, f"{step_at(timedelta(0))} AS enters", f"{step_at(steps.window)} AS leaves")
+    signs = "stack(3, 0L, 0, enters, 1, leaves, -1) AS (number, sign)"
+    changes = placed.groupBy(*by, "enters", "leaves").agg(*sums).selectExpr(*by, *counts, signs)
+    in_order = f"OVER (PARTITION BY {', '.join(by)} ORDER BY number)"
+    running = (f"sum(sign * {name}) {in_order} AS {name}" for name in counts)
+    levels = changes.selectExpr(*by, "number", f"lead(number, 1, {total}) {in_order} AS next_change", *running)
+    held = levels.where("number < next_change").selectExpr("*", "explode(sequence(number, next_change - 1)) AS step")
+    return held.select(*by, steps.time_of(F.col("step")).alias("step_ts"), *counts)
+
+
 def step_grid(labels: DataFrame, steps: Steps) -> DataFrame:
     """Every step of a bounded range, for each distinct row of ``labels``."""
     return labels.distinct().withColumn("step_ts", F.explode(steps.array()))

@@ -1,12 +1,16 @@
 WITH entries AS (
-    SELECT * FROM {{entries_at_minute_steps}} WHERE '' NOT IN (job, component, stage)
+    SELECT * FROM {{labelled_entries}} WHERE '' NOT IN (job, component, stage)
 ), grid AS (
     SELECT *, TIMESTAMPTZ '2025-04-13 18:00:00+00' + to_minutes(unnest(range(361))) AS step_ts
     FROM (SELECT DISTINCT job, component, stage FROM entries)
 ), counts AS (
-    SELECT job, component, stage, step_ts, count(*) FILTER (level IN ('ERROR', 'CRITICAL')) AS errors,
-           count(*) FILTER (level <> '') AS total
-    FROM grid LEFT JOIN entries USING (job, component, stage, step_ts)
+    SELECT job, component, stage, step_ts,
+           count(*) FILTER (is_inside AND level IN ('ERROR', 'CRITICAL')) AS errors,
+           count(*) FILTER (is_inside AND level <> '') AS total
+    FROM (
+        SELECT *, ts > step_ts - INTERVAL 6 HOURS AND ts <= step_ts AS is_inside
+        FROM grid JOIN entries USING (job, component, stage)
+    )
     GROUP BY ALL
 )
 SELECT job, component, stage,

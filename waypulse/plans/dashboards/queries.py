@@ -1,6 +1,8 @@
 """Each dashboard panel as a query, and the jobs that keep them all current."""
 
-from datetime import datetime
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,96 +11,129 @@ from pyspark.sql import functions as F
 from waypulse.jobs.logs import refresh_dashboards
 from waypulse.operators import panels
 from waypulse.operators.series import Steps
+from waypulse.operators.views import View, answer_requests
 from waypulse.plans.defaults import AS_OF, DASHBOARD_RANGE
 from waypulse.sources.datasets import read_table, stream_table
 from waypulse.streaming.logs import metrics_table, track_log_metrics
 from waypulse.workspace import scratch_folder
 
+# What the panels show unless they are given another view.
+ALL_TIME = View()
+UNTIL_NOW = View(as_of=AS_OF)
+DASHBOARD = View(as_of=AS_OF, period=DASHBOARD_RANGE)
+INGEST_JOBS = View(job=panels.INGEST_JOBS)
+INGEST_JOBS_UNTIL_NOW = View(job=panels.INGEST_JOBS, as_of=AS_OF)
+QUARTER_HOURS = View(step=panels.QUARTER_HOURS.step, window=None)
+
+PANEL_REQUESTS = {
+    "zoom": (
+        View("traffic_ingest", "consumer", as_of=AS_OF, period=timedelta(hours=1), step=timedelta(seconds=15)),
+        "stage",
+    ),
+    "week": (
+        View(".+_ingest", "provider_client", ".+_call", as_of=AS_OF, period=timedelta(7), step=timedelta(minutes=10)),
+        "level",
+    ),
+    "history": (
+        View(".+", as_of=AS_OF, period=timedelta(days=28), step=timedelta(hours=7), window=timedelta(hours=24)),
+        "component",
+    ),
+}
+
 # The column that is totalled for the two panels that have no ``entries``.
 _RATE_TOTALS = {"error_rate_series": "value", "error_rate_summary": "end_value"}
 
 
-def errors_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def errors_by_stage(spark: SparkSession, data_dir: str, view: View = ALL_TIME) -> DataFrame:
     """Count the lines that mention an error, per stage, in sliding five-minute windows."""
-    return panels.errors_by_stage(_facts(spark, data_dir))
+    return panels.errors_by_stage(_facts(spark, data_dir, view), view.steps)
 
 
-def activity_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_by_stage(spark: SparkSession, data_dir: str, view: View = ALL_TIME) -> DataFrame:
     """Count all lines per stage in sliding five-minute windows."""
-    return panels.activity_by_stage(_facts(spark, data_dir))
+    return panels.activity_by_stage(_facts(spark, data_dir, view), view.steps)
 
 
-def stage_activity_share(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stage_activity_share(spark: SparkSession, data_dir: str, view: View = UNTIL_NOW) -> DataFrame:
     """Show which stages of each component were most active lately."""
-    return panels.stage_activity_share(_facts(spark, data_dir), Steps(end=as_of))
+    return panels.stage_activity_share(_facts(spark, data_dir, view), view.steps)
 
 
-def errors_by_stream(spark: SparkSession, data_dir: str, jobs: str = panels.INGEST_JOBS) -> DataFrame:
+def errors_by_stream(spark: SparkSession, data_dir: str, view: View = INGEST_JOBS) -> DataFrame:
     """Count the error lines of each full label set in sliding five-minute windows."""
-    return panels.errors_by_stream(_facts(spark, data_dir), jobs=jobs)
+    return panels.errors_by_stream(_facts(spark, data_dir, view), view.steps)
 
 
-def stream_error_gauge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_error_gauge(spark: SparkSession, data_dir: str, view: View = INGEST_JOBS_UNTIL_NOW) -> DataFrame:
     """Show each label set's last count of error lines, coloured by its place in the overall range."""
-    return panels.stream_error_gauge(_facts(spark, data_dir), Steps(end=as_of))
+    return panels.stream_error_gauge(_facts(spark, data_dir, view), view.steps)
 
 
-def level_distribution(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def level_distribution(spark: SparkSession, data_dir: str, view: View = UNTIL_NOW) -> DataFrame:
     """Show how each stage's latest lines divide among levels."""
-    return panels.level_distribution(_facts(spark, data_dir), Steps(end=as_of))
+    return panels.level_distribution(_facts(spark, data_dir, view), view.steps)
 
 
-def error_rate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def error_rate(spark: SparkSession, data_dir: str, view: View = DASHBOARD) -> DataFrame:
     """Give each stage's error count, total count and error percentage over the dashboard's whole range."""
-    return panels.error_rate(_facts(spark, data_dir), _shown(as_of))
+    return panels.error_rate(_facts(spark, data_dir, view), view.steps)
 
 
-def error_rate_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Give error count, total count and error percentage per stage as three gap-free series."""
-    return panels.error_rate_series(_facts(spark, data_dir), _shown(as_of))
+def error_rate_series(spark: SparkSession, data_dir: str, view: View = DASHBOARD) -> DataFrame:
+    """Give errors, total and error percentage per stage as gap-free series, over windows as long as the range."""
+    return panels.error_rate_series(_facts(spark, data_dir, view), replace(view, window=view.period).steps)
 
 
-def error_rate_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def error_rate_summary(spark: SparkSession, data_dir: str, view: View = DASHBOARD) -> DataFrame:
     """Reduce each error-rate series to its last value, its change over the range and an alarm colour."""
-    return panels.error_rate_summary(_facts(spark, data_dir), _shown(as_of))
+    return panels.error_rate_summary(_facts(spark, data_dir, view), view.steps)
 
 
-def volume_by_component(spark: SparkSession, data_dir: str, jobs: str = panels.INGEST_JOBS) -> DataFrame:
+def volume_by_component(spark: SparkSession, data_dir: str, view: View = INGEST_JOBS) -> DataFrame:
     """Count the lines per component in sliding five-minute windows, across the jobs that match a pattern."""
-    return panels.volume_by_component(_facts(spark, data_dir), jobs=jobs)
+    return panels.volume_by_component(_facts(spark, data_dir, view), view.steps)
 
 
-def volume_by_stage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def volume_by_stage(spark: SparkSession, data_dir: str, view: View = DASHBOARD) -> DataFrame:
     """Count the lines per stage over the dashboard's range, with a zero baseline so that no panel is empty."""
-    return panels.volume_by_stage(_facts(spark, data_dir), _shown(as_of))
+    return panels.volume_by_stage(_facts(spark, data_dir, view), view.steps)
 
 
-def errors_by_dag(spark: SparkSession, data_dir: str) -> DataFrame:
+def errors_by_dag(spark: SparkSession, data_dir: str, view: View = ALL_TIME) -> DataFrame:
     """Count each workflow's error lines in sliding five-minute windows."""
-    return panels.errors_by_dag(_facts(spark, data_dir))
+    return panels.errors_by_dag(_facts(spark, data_dir, view), view.steps)
 
 
-def dag_error_gauge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dag_error_gauge(spark: SparkSession, data_dir: str, view: View = DASHBOARD) -> DataFrame:
     """Total each workflow's five-minute error counts over the dashboard's range, and colour the result."""
-    return panels.dag_error_gauge(_facts(spark, data_dir), _shown(as_of))
+    return panels.dag_error_gauge(_facts(spark, data_dir, view), view.steps)
 
 
-def dag_volume_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def dag_volume_by_level(spark: SparkSession, data_dir: str, view: View = QUARTER_HOURS) -> DataFrame:
     """Count the scheduler's lines per workflow, level and quarter hour, with each series' total and colour."""
-    return panels.dag_volume_by_level(_facts(spark, data_dir))
+    return panels.dag_volume_by_level(_facts(spark, data_dir, view), view.steps)
 
 
-def errors_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
+def errors_by_task(spark: SparkSession, data_dir: str, view: View = QUARTER_HOURS) -> DataFrame:
     """Count the scheduler's error lines per workflow, task and quarter hour."""
-    return panels.errors_by_task(_facts(spark, data_dir))
+    return panels.errors_by_task(_facts(spark, data_dir, view), view.steps)
 
 
-def top_log_streams(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def top_log_streams(spark: SparkSession, data_dir: str, n: int = 10, view: View = QUARTER_HOURS) -> DataFrame:
     """Rank the ``n`` busiest label sets of each job in every quarter hour."""
-    return panels.top_log_streams(_facts(spark, data_dir), n=n)
+    return panels.top_log_streams(_facts(spark, data_dir, view), view.steps, n)
+
+
+def panel_range_query(
+    spark: SparkSession, data_dir: str, requests: Mapping[str, tuple[View, str]] = PANEL_REQUESTS
+) -> DataFrame:
+    """Answer panel requests that each choose their own entries, grouping label, range, step and window."""
+    return answer_requests(read_table(spark, data_dir, "log_entries"), requests)
 
 
-def dashboard_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dashboard_refresh_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, period: timedelta = DASHBOARD_RANGE
+) -> DataFrame:
     """Store all panels in one refresh, and report the rows and the total of each stored table."""
 
     def summarize(name: str, table: DataFrame) -> DataFrame:
@@ -108,7 +143,7 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime =
         total = F.coalesce(F.sum(counted), F.lit(0))
         return table.agg(F.lit(name).alias("panel"), F.count("*").alias("row_count"), total.alias("total"))
 
-    stored = refresh_dashboards(spark, data_dir, scratch_folder(spark, "dashboards"), _shown(as_of))
+    stored = refresh_dashboards(spark, data_dir, scratch_folder(spark, "dashboards"), Steps(as_of - period, as_of))
     return reduce(DataFrame.union, (summarize(name, table) for name, table in stored.items()))
 
 
@@ -119,9 +154,5 @@ def log_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_table(spark, location).read()
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panels.log_facts(read_table(spark, data_dir, "log_entries"))
-
-
-def _shown(as_of: datetime) -> Steps:
-    return Steps(as_of - DASHBOARD_RANGE, as_of)
+def _facts(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
+    return panels.log_facts(view.select(read_table(spark, data_dir, "log_entries")))

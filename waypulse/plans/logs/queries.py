@@ -21,6 +21,7 @@ from waypulse.operators.log_search import (
     stream_cardinality,
     task_labels_table,
 )
+from waypulse.operators.views import View
 from waypulse.plans.defaults import AS_OF
 from waypulse.sources.datasets import read_table, stream_table
 from waypulse.sources.log_files import read_text_logs
@@ -80,9 +81,9 @@ def log_search(
     return found.select("entry_id", "ts", *label_columns("job", "stage"), "line")
 
 
-def latest_logs(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
-    """Fetch the ``n`` newest log entries of each job."""
-    return latest_per_job(read_table(spark, data_dir, "log_entries"), n)
+def latest_logs(spark: SparkSession, data_dir: str, n: int = 500, view: View = View()) -> DataFrame:
+    """Fetch the ``n`` newest log entries of each job, of those in the view."""
+    return latest_per_job(view.in_period(view.select(read_table(spark, data_dir, "log_entries"))), n)
 
 
 def log_label_values(spark: SparkSession, data_dir: str) -> DataFrame:

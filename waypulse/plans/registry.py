@@ -2,18 +2,19 @@
 
 import inspect
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from importlib import import_module
 from types import UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from waypulse.functions.time import parse_time
+from waypulse.functions.time import parse_duration, parse_time
 
 AREAS = ["roads", "sampling", "store", "providers", "news", "logs", "dashboards", "traffic"]
 
-_PARSERS = {str: str, int: int, float: float, datetime: parse_time}
+_PARSERS = {str: str, int: int, float: float, datetime: parse_time, timedelta: parse_duration}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -28,16 +29,21 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def plain_parameters(query: Callable[..., DataFrame]) -> dict[str, Callable[[str], object]]:
-    """Those of a query's own parameters that can be given as text, each with its parser."""
+    """Those of a query's own parameters, and of its view's, that can be given as text, each with its parser."""
     own = list(inspect.signature(query).parameters.values())[2:]
     kinds = {parameter.name: parameter.annotation for parameter in own}
+    if "view" in kinds:
+        kinds |= inspect.get_annotations(kinds["view"])
     first_choices = {name: get_args(kind)[0] if isinstance(kind, UnionType) else kind for name, kind in kinds.items()}
     return {name: _PARSERS[kind] for name, kind in first_choices.items() if kind in _PARSERS}
 
 
 def parse_parameters(query: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
     """Keyword arguments for a query, from their texts."""
-    parsers = plain_parameters(query)
+    parsers, own = plain_parameters(query), inspect.signature(query).parameters
     if unknown := sorted(set(texts) - set(parsers)):
         raise ValueError(f"{query.__name__} has no parameter {unknown[0]}; it takes {sorted(parsers)}")
-    return {name: parsers[name](text) for name, text in texts.items()}
+    values = {name: parsers[name](text) for name, text in texts.items()}
+    if of_view := {name: values.pop(name) for name in texts if name not in own}:
+        values["view"] = replace(own["view"].default, **of_view)
+    return values
