@@ -107,13 +107,12 @@ def run_sql(
 def _planned_inserts(spark: SparkSession, text: str, args: Mapping[str, object]) -> Iterator[tuple[str, DataFrame]]:
     """Each table that ``text`` would add to, and the rows with their defaults, as Spark plans them. Nothing is run."""
     state, jvm = spark._jsparkSession.sessionState(), spark._jvm.org.apache.spark.sql
-    parsed = state.sqlParser().parsePlan(text)
+    values = {name: spark._jsparkSession.expression(F.lit(value)._jc) for name, value in args.items()}
+    context = jvm.catalyst.parser.NamedParameterContext(spark._jvm.PythonUtils.toScalaMap(values))
+    parsed = state.sqlParser().parsePlanWithParameters(text, context)
     for node in _nodes(parsed):
         if node.nodeName() in _REFUSED_STATEMENTS or node.nodeName().startswith("InsertInto") and node.overwrite():
             raise SqlError("the console runs no overwrite or script, since one that fails could not be undone")
-    if args:
-        values = {name: spark._jsparkSession.expression(F.lit(value)._jc) for name, value in args.items()}
-        parsed = jvm.catalyst.analysis.NameParameterizedQuery.apply(parsed, spark._jvm.PythonUtils.toScalaMap(values))
     for node in _nodes(state.analyzer().execute(parsed)):
         if node.nodeName() == "InsertIntoHadoopFsRelationCommand" and node.catalogTable().isDefined():
             rows = DataFrame(jvm.classic.Dataset.ofRows(spark._jsparkSession, node.query()), spark)
