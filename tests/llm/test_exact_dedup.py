@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from tests.llm.corpus import MANY_TASKS, documents, sql_result
 from tests.support import assert_same_rows, rows_of, settings, values_of
 from waypulse.llm import exact_dedup
-from waypulse.llm.documents import texts_of
+from waypulse.llm.documents import join_ids, texts_of
 from waypulse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from waypulse.llm.golomb import decode_sorted, encode_sorted
 from waypulse.llm.queries import exact_duplicate_groups
+from waypulse.workspace import unique_name
 
 
 @hypothesis_settings(deadline=None, database=None, derandomize=True)
@@ -51,16 +52,26 @@ def test_neither_colliding_fingerprints_nor_the_plan_change_a_group(spark, monke
 
 
 def test_few_texts_besides_the_copies_are_fetched(spark, monkeypatch):
-    def fetch(docs, ids):
+    def fetch(docs, ids, how):
         fetched.extend(values_of(ids, "doc_id"))
-        return texts_of(docs, ids)
+        return join_ids(docs, ids, how)
 
     fetched = []
-    monkeypatch.setattr(exact_dedup, "texts_of", fetch)
+    monkeypatch.setattr(exact_dedup, "join_ids", fetch)
     exact_duplicates(spark.range(5000, numPartitions=5).selectExpr("id AS doc_id", "string(id % 4990) AS text"))
     assert {*range(10), *range(4990, 5000)} <= set(fetched) and len(fetched) < 60
 
 
+def test_a_corpus_bucketed_by_id_is_not_shuffled_however_many_texts_are_wanted(spark, monkeypatch, capsys):
+    monkeypatch.setattr("waypulse.llm.documents.MAX_BROADCAST_IDS", 0)
+    name = unique_name("bucketed")
+    spark.range(50).selectExpr("id AS doc_id", "'text' AS text").write.bucketBy(8, "doc_id").saveAsTable(name)
+    with settings(spark, MANY_TASKS):
+        texts_of(spark.table(name), spark.range(5).toDF("doc_id")).explain()
+    above_the_texts, with_the_ids = capsys.readouterr().out.split("FileScan")
+    assert "Exchange" not in above_the_texts and "Exchange" in with_the_ids
+
+
 def test_one_row_of_each_text_and_id_stays_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a"), (2, "A"), (3, "a"), (3, "a"), (4, "one"), (4, "other"), (None, "b")])
     kept = drop_exact_duplicates(docs, ignore_case=False)

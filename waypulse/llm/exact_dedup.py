@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypulse.llm.arrays import offsets_of, run_bounds, text_slices
-from waypulse.llm.documents import drop_documents, texts_of, versions
+from waypulse.llm.documents import drop_documents, join_ids, versions
 from waypulse.llm.golomb import decode_sorted, encode_sorted
+from waypulse.llm.groups import with_group_totals
+from waypulse.operators.keyed import last_per_key
 from waypulse.workspace import materialize, shuffle_partitions
 
 _ROWS_PER_SENDER = 250_000
 _ROWS_PER_OWNER = 2_000_000
+_COMPARED_BYTES_AT_ONCE = 16 * 1024 * 1024
+_SALTS_PER_TEXT = 1024
 
 
 def exact_duplicates(docs: DataFrame, ignore_case: bool = True, spare_bits: int = 8) -> DataFrame:
@@ -36,8 +40,10 @@ def exact_duplicates(docs: DataFrame, ignore_case: bool = True, spare_bits: int
     """
     senders = materialize(_hash_partitions(versions(docs), ignore_case))
     suspects = materialize(_find_suspects(senders, spare_bits))
-    groups = _compare_texts(texts_of(docs, suspects), ignore_case)
-    digests = senders.select(F.inline("rows")).groupBy("doc_id").agg(F.max_by("digest", "version").alias("digest"))
+    compared = _compare_texts(join_ids(versions(docs), suspects, "left_semi"), ignore_case)
+    digests = last_per_key(senders.select(F.inline("rows")), ["doc_id"], ["version"])
+    members = materialize(compared.join(digests, ["doc_id", "version"], "left_semi").distinct().drop("version"))
+    groups = with_group_totals(members, "group", keep_id=F.max("doc_id"), group_size=F.count("*"))
     keep_id = F.coalesce("keep_id", "doc_id")
     return digests.join(groups, "doc_id", "left").select(
         "doc_id",
@@ -121,22 +127,23 @@ def _answer(messages: pa.Table) -> pa.Table:
 
 
 def _compare_texts(suspects: DataFrame, ignore_case: bool) -> DataFrame:
-    """``(doc_id, keep_id, group_size)``. Equal texts of a batch are compared there, and send on one delegate."""
+    """``(doc_id, version, group)``, where rows of one group have the same bytes.
+
+    Equal texts of a batch are compared where they lie and send on one delegate. Delegates meet by text and a salt
+    first, so even the commonest text reaches its last comparison a bounded number of times.
+    """
 
     def delegate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 16 * 1024 * 1024):
+        for batch in text_slices(batches, _COMPARED_BYTES_AT_ONCE):
             members = defaultdict(list)
-            for text, doc_id in zip(_normal_texts(batch, ignore_case), batch["doc_id"].to_pylist()):
-                members[text].append(doc_id)
+            for text, row in zip(_normal_texts(batch, ignore_case), batch.select(["doc_id", "version"]).to_pylist()):
+                members[text].append(row)
             yield pa.record_batch({"text": list(members), "members": list(members.values())})
 
-    local = suspects.mapInArrow(delegate, "text binary, members array<long>")
-    local = materialize(local.withColumns({"delegate": F.array_max("members"), "copies": F.size("members")}))
-    same_text = Window.partitionBy("text")
-    groups = local.select(
-        "delegate",
-        F.max("delegate").over(same_text).alias("keep_id"),
-        F.sum("copies").over(same_text).alias("group_size"),
-    )
-    members = local.select("delegate", "members").join(groups, "delegate")
-    return members.select(F.explode("members").alias("doc_id"), "keep_id", "group_size")
+    local = suspects.mapInArrow(delegate, "text binary, members array<struct<doc_id: long, version: long>>")
+    local = materialize(local.withColumn("delegate", F.monotonically_increasing_id()))
+    salted = local.groupBy("text", F.pmod(F.xxhash64("delegate"), _SALTS_PER_TEXT))
+    gathered = salted.agg(F.collect_list("delegate").alias("delegates"))
+    grouped = gathered.withColumn("group", F.min(F.array_min("delegates")).over(Window.partitionBy("text")))
+    groups = grouped.select(F.explode("delegates").alias("delegate"), "group")
+    return local.drop("text").join(groups, "delegate").select(F.inline("members"), "group")
