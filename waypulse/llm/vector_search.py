@@ -1,18 +1,19 @@
 """Exact top-k search by inner product, over buckets of vectors of similar length (Teflioudi and Gemulla, 2016).
 
 Vectors are ranked by length and cut into blocks. The block of the longest gives each query a first threshold: the
-score to beat. A task then takes one block of queries through one block of vectors, bucket by bucket. There the
-threshold over the lengths of the query and the bucket is the least cosine that a result can have. Above 1, the bucket
-is skipped. Near 1, it confines the coordinates of a result's direction; otherwise only its length. Whatever remains
-is verified by its exact product.
+score to beat. The query then goes only to the blocks that are long enough to reach it, where a task takes a block of
+queries through the vectors bucket by bucket. The threshold over the lengths of the query and the bucket is the least
+cosine that a result can have. Above 1, the bucket is skipped. Near 1, it confines the coordinates of a result's
+direction; otherwise only its length. Whatever remains is verified by its exact product.
 """
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.llm.groups import with_rank
@@ -30,6 +31,7 @@ _PAIRS_AT_ONCE = 16_384
 _SLACK = 1e-6
 _NO_SCORE = np.iinfo(np.int64).min
 _FOUND = "query_id long, vec_id long, score long"
+_SQUARED_LENGTH = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
 
 
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -60,7 +62,6 @@ def top_inner_products(
         raise ValueError("k must be positive")
     queries, vectors = materialize(queries), _in_blocks(vectors, vectors_per_block)
     query_blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    blocks = max(math.ceil(vectors.count() / vectors_per_block), 1)
     queries = queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), query_blocks))
     offered = vectors.withColumn("query_block", F.expr(f"explode(sequence(0L, {query_blocks - 1}L))"))
 
@@ -72,8 +73,10 @@ def top_inner_products(
     first = materialize(search(at_first, offered.where("block = 0")))
     to_beat = F.when(F.count("*") == k, F.min("score")).alias("threshold")
     primed = queries.join(first.groupBy(F.col("query_id").alias("vec_id")).agg(to_beat), "vec_id", "left")
-    later = primed.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-    found = first.union(search(later.where("block > 0"), offered.where("block > 0")))
+    primed = materialize(primed.withColumn("last_block", _last_block_in_reach(vectors)))
+    in_reach = F.col("block").between(1, primed.agg(F.max("last_block")).first()[0] or 0)
+    later = primed.withColumn("block", F.expr("explode(sequence(0L, last_block))"))
+    found = first.union(search(later.where(in_reach), offered.where(in_reach)))
     best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -81,10 +84,25 @@ def top_inner_products(
 def _in_blocks(vectors: DataFrame, size: int) -> DataFrame:
     """Blocks of ``size`` vectors, by classes of length a few percent wide, longest first; within a class by a hash."""
     lanes = shuffle_partitions(vectors)
-    length_class = "floor(8 * log2(aggregate(vector, 1D, (total, x) -> total + double(x) * x)))"
-    lane = F.expr(f"pmod(xxhash64(vec_id), {lanes}) - {length_class} * {lanes}")
-    ranked = with_rank(materialize(vectors.withColumn("lane", lane)), [], F.col("lane"), ["vec_id"], "position")
-    return materialize(ranked.selectExpr("vec_id", "vector", f"position div {size} AS block"))
+    classed = materialize(vectors.withColumn("length_class", _length_class(F.expr(_SQUARED_LENGTH))))
+    lane = F.expr(f"pmod(xxhash64(vec_id), {lanes}) - length_class * {lanes}")
+    ranked = with_rank(classed, [], lane, ["vec_id"], "position")
+    return materialize(ranked.selectExpr("vec_id", "vector", "length_class", f"position div {size} AS block"))
+
+
+def _length_class(squared_length: Column) -> Column:
+    """One of about five hundred numbers that rise with the length."""
+    return F.floor(8 * F.log2(1 + squared_length))
+
+
+def _last_block_in_reach(vectors: DataFrame) -> Column:
+    """The last block with a vector that is long enough to give a query its ``threshold``."""
+    last_blocks = dict(vectors.groupBy("length_class").max("block").collect())
+    classes = range(max(last_blocks, default=0), -1, -1)
+    from_longest = accumulate((last_blocks.get(number, 0) for number in classes), max)
+    least_squared_length = F.expr(f"try_divide(pow(greatest(threshold, 0), 2), {_SQUARED_LENGTH})") * (1 - _SLACK)
+    least_class = _length_class(F.coalesce(least_squared_length, F.lit(0.0))).cast("int")
+    return F.coalesce(F.get(F.lit(list(from_longest)[::-1]), least_class), F.lit(0))
 
 
 def _search_block(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
