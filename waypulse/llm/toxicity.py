@@ -40,8 +40,10 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 # A text dwells on a word or stem that it repeats, at least once in this many words. Such a feature ends in the mark.
 _DWELLING_WORDS = 200
 _DWELLING_MARK = "+"
-# A feature must be this many standard deviations more frequent in toxic texts than chance would have it.
-_LEAST_EVIDENCE = 2.5
+# A feature must be this many standard deviations more frequent in toxic texts than chance would have it. Texts
+# contain far more words than they dwell on, so there chance has far more tries.
+_LEAST_EVIDENCE = 3.5
+_LEAST_EVIDENCE_OF_DWELLING = 1.5
 
 
 @dataclass(frozen=True)
@@ -170,9 +172,10 @@ def _typical_features(examples: DataFrame, toxic_share: float, limit: int) -> li
 
     counted = examples.mapInArrow(count, "feature string, texts long, toxic long").groupBy("feature")
     expected = F.sum("texts") * toxic_share
-    rated = counted.agg(((F.sum("toxic") - expected - 1) / F.sqrt(expected * (1 - toxic_share))).alias("evidence"))
-    best = rated.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(limit)
-    return [row.feature for row in best.collect()]
+    evidence = (F.sum("toxic") - expected - 1) / F.sqrt(expected * (1 - toxic_share))
+    least = F.when(F.col("feature").endswith(_DWELLING_MARK), _LEAST_EVIDENCE_OF_DWELLING).otherwise(_LEAST_EVIDENCE)
+    credible = counted.agg((evidence - least).alias("margin")).where("margin >= 0")
+    return [row.feature for row in credible.orderBy(F.desc("margin"), "feature").take(limit)]
 
 
 def _encode(examples: DataFrame, features: list[str], identity_terms: Sequence[Sequence[str]]) -> DataFrame:
