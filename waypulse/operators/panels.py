@@ -195,12 +195,13 @@ def top_log_streams(facts: DataFrame, steps: Steps = QUARTER_HOURS, n: int = 10,
 def dashboard_panels(shown: Steps) -> dict[str, Callable[[DataFrame], DataFrame]]:
     """All panels by name, as functions of the facts, for a dashboard that shows the given range."""
     until_now = replace(shown, start=None)
+    whole_range = max((shown.end - shown.start) // shown.step, 1) * shown.step
     return {
         "errors_by_stage": errors_by_stage,
         "stage_activity_share": partial(stage_activity_share, steps=until_now),
         "stream_error_gauge": lambda facts: stream_error_gauge(_of_ingest_jobs(facts), until_now),
         "level_distribution": partial(level_distribution, steps=until_now),
-        "error_rate_series": partial(error_rate_series, steps=replace(shown, window=shown.end - shown.start)),
+        "error_rate_series": partial(error_rate_series, steps=replace(shown, window=whole_range)),
         "error_rate_summary": partial(error_rate_summary, steps=shown),
         "volume_by_component": lambda facts: volume_by_component(_of_ingest_jobs(facts)),
         "volume_by_stage": partial(volume_by_stage, steps=shown),

@@ -29,11 +29,7 @@ def followed_entry_table(spark: SparkSession, location: str) -> Table:
 def follow_log_folder(spark: SparkSession, root: str, location: str, every: str) -> StreamingQuery:
     """Run :func:`catch_up` on the folder tree ``root`` at an interval such as ``"5 seconds"``."""
     clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-
-    def handle(tick: DataFrame, load: str) -> None:
-        catch_up(list_growing_logs(spark, root), location, load)
-
-    return start_stream(clock, handle, location, "log_tail", every)
+    return start_stream(clock, lambda *_: catch_up(list_growing_logs(spark, root), location), location, "logs", every)
 
 
 def catch_up(files: DataFrame, location: str, load: str | None = None) -> None:
