@@ -11,12 +11,18 @@ import xxhash
 SLICE_BYTES = 2 * 1024 * 1024
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``max_bytes`` of ``text``, plus one row. No text is cut."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SLICE_BYTES`` of ``text``, plus one row. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        for start, stop in pairwise(run_bounds(ends // max_bytes)):
-            yield batch.slice(start, stop - start)
+        starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+        for first, last in pairwise(run_bounds(starts // SLICE_BYTES)):
+            yield batch.slice(first, last - first)
+
+
+def release_memory() -> None:
+    """Give back what earlier tasks of this worker have freed, which both of its allocators would hold on to."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:

@@ -3,20 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waypulse.llm.arrays import SLICE_BYTES
 from waypulse.sources.datasets import table_path
 from waypulse.workspace import materialize, unique_name
 
 # Up to this many ids are broadcast; beyond it, the texts take one even shuffle by id.
 MAX_BROADCAST_IDS = 4_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder with all the columns it has, since a corpus brings its own metadata."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, send texts to Python in small batches, since each is copied off the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text`` of every row, a null text as an empty one."""
+    """Just ``doc_id`` and ``text`` of every row, a null text as an empty one, ready to be sent to Python."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), _text().alias("text"))
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.llm.arrays import ngram_hashes, offsets_of, run_bounds, scramble, text_slices, word_hashes
+from waypulse.llm.arrays import ngram_hashes, offsets_of, release_memory, run_bounds, scramble, text_slices, word_hashes
 from waypulse.llm.components import connected_components
 from waypulse.llm.documents import drop_documents, texts_of, versions
 from waypulse.llm.groups import with_group_totals
@@ -30,8 +30,8 @@ from waypulse.operators.skew import salted_join
 from waypulse.workspace import materialize
 
 # About the most documents, and shingles, on one side of a tile.
-TILE_DOCUMENTS = 1024
-TILE_SHINGLES = 500_000
+TILE_DOCUMENTS = 512
+TILE_SHINGLES = 250_000
 
 _SHINGLES_IN_CACHE = 32_768
 _BYTES_PER_MINIMUM = 2
@@ -129,6 +129,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in text_slices(batches):
             sets = minhash.shingle_sets(batch["text"])
             yield pa.record_batch(

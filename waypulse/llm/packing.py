@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.llm.arrays import text_slices
+from waypulse.llm.arrays import release_memory, text_slices
 from waypulse.llm.documents import id_and_text
 from waypulse.llm.rowwise import arrow_schema, batches_of
 from waypulse.llm.tokens import Encoder
@@ -28,7 +28,6 @@ SEQUENCES = (
 )
 
 _SEQUENCES_PER_TASK = 2**32
-_TEXT_BYTES_PER_CALL = 4 * 1024 * 1024
 
 
 class Piece(NamedTuple):
@@ -59,10 +58,11 @@ def pack_documents(
     schema = arrow_schema(SEQUENCES)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        release_memory()
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         encoder, end = shared.value["encoder"], np.array([end_id], "<u4")
-        for batch in text_slices(batches, _TEXT_BYTES_PER_CALL):
+        for batch in text_slices(batches):
             ids, offsets = encoder.encode(batch["text"])
             for doc_id, first, last in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:]):
                 document, start = np.concatenate((ids[first:last], end)), 0
