@@ -49,17 +49,17 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_documents(docs: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
     """``docs`` with all its columns, less the ids in ``dropped`` and rows without an id. Each other id stays once."""
     identified = docs.where(F.col("doc_id").isNotNull())
-    dropped = (docs.limit(0) if dropped is None else dropped).select("doc_id")
-    repeated = identified.groupBy("doc_id").count().where("count > 1").join(dropped, "doc_id", "left_anti")
-    marked = materialize(dropped.withColumn("stays", F.lit(False)).union(repeated.select("doc_id", F.lit(True))))
-    turn = unique_name("turn")
-    once = (
-        join_ids(identified, marked.where("stays").select("doc_id"), "left_semi")
-        .withColumn(turn, F.row_number().over(Window.partitionBy("doc_id").orderBy(_version().desc())))
-        .where(F.col(turn) == 1)
-        .drop(turn)
-    )
-    return join_ids(identified, marked.select("doc_id"), "left_anti").union(once).select(*columns_of(docs))
+    mentions = identified.selectExpr("doc_id", "true AS stays")
+    if dropped is not None:
+        mentions = mentions.union(dropped.selectExpr("doc_id", "false"))
+    counted = mentions.groupBy("doc_id").agg(F.bool_and("stays").alias("stays"), F.count("*").alias("mentions"))
+    marked = materialize(counted.where("mentions > 1"))
+    kept, repeated = join_ids(identified, marked.select("doc_id"), "left_anti"), marked.where("stays").select("doc_id")
+    if repeated.count():
+        turn, newest_first = unique_name("turn"), Window.partitionBy("doc_id").orderBy(_version().desc())
+        numbered = join_ids(identified, repeated, "left_semi").withColumn(turn, F.row_number().over(newest_first))
+        kept = kept.union(numbered.where(F.col(turn) == 1).drop(turn))
+    return kept.select(*columns_of(docs))
 
 
 def columns_of(rows: DataFrame) -> list[str]:

@@ -55,7 +55,7 @@ def exact_duplicates(docs: DataFrame, ignore_case: bool = True, spare_bits: int
 
 def drop_exact_duplicates(docs: DataFrame, ignore_case: bool = True) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, once each and with all their columns."""
-    return drop_documents(docs, materialize(exact_duplicates(docs, ignore_case).where("NOT kept").select("doc_id")))
+    return drop_documents(docs, exact_duplicates(docs, ignore_case).where("NOT kept"))
 
 
 def _normal_texts(batch: pa.RecordBatch, ignore_case: bool) -> list[bytes]:

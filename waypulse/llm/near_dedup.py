@@ -119,7 +119,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, once each and with all their columns."""
-    return drop_documents(docs, materialize(near_duplicates(docs, minhash).where("NOT kept").select("doc_id")))
+    return drop_documents(docs, near_duplicates(docs, minhash).where("NOT kept"))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
