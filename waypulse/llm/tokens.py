@@ -1,6 +1,7 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from itertools import chain
 from operator import itemgetter
 from pathlib import Path
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from waypulse.llm.arrays import hash_strings, offsets_of, ranges, split_words
 
 _REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 128
 _WHITE_SPACE_PROBE = " It's  a\ttest,\r\n\nwith 12 3 spaces . "
 
@@ -45,42 +47,45 @@ class Encoder:
         words, offsets = split_words(texts.cast(pa.string()))
         coded = words.dictionary_encode()
         entries = self._look_up(coded.dictionary)
-        starts, ends = (self._offsets[entries + end][coded.indices.to_numpy()] for end in (0, 1))
-        return self._ids[ranges(starts, ends - starts)], offsets_of(ends - starts)[offsets]
+        starts, ends = (np.asarray(self._id_offsets)[entries + end][coded.indices.to_numpy()] for end in (0, 1))
+        return np.asarray(self._ids, "<u4")[ranges(starts, ends - starts)], offsets_of(ends - starts)[offsets]
 
     def _forget(self) -> None:
-        """Start with just an empty word under the highest hash, at which every search can end."""
-        self._words, self._offsets, self._ids = pa.array([""]), np.zeros(2, np.int64), np.empty(0, "<u4")
-        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64)
+        """Words and their ids lie end to end in buffers that grow in place. Entry 0 is the empty word."""
+        self._letters, self._word_offsets = bytearray(), array("q", [0, 0])
+        self._ids, self._id_offsets = array("I"), array("q", [0, 0])
+        self._entry_by_hash = np.zeros(4 * _REMEMBERED_WORDS, np.int32)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The entry of each of the distinct ``words``, which are encoded if they are new."""
-        if len(self._words) > _REMEMBERED_WORDS:
+        """The entry of each of the distinct ``words``. One that is new, or whose place another took, is encoded."""
+        if len(self._id_offsets) > _REMEMBERED_WORDS or len(self._letters) > _REMEMBERED_BYTES:
             self._forget()
-        hashes = hash_strings(words)
-        order = np.argsort(hashes)
-        words, hashes = words.take(order), hashes[order]
-        places = np.searchsorted(self._hashes, hashes)
-        entries = self._entries[places]
-        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._hashes = np.insert(self._hashes, places[new], hashes[new])
-        self._entries = np.insert(self._entries, places[new], entries[new])
+        places = hash_strings(words) % np.uint64(len(self._entry_by_hash))
+        entries = self._entry_by_hash[places]
+        new = np.flatnonzero(pc.not_equal(self._words_at(entries), words))
+        self._entry_by_hash[places[new]] = entries[new] = len(self._id_offsets) - 1 + np.arange(len(new))
         self._remember(words.take(new))
-        return entries[np.argsort(order)]
+        return entries
+
+    def _words_at(self, entries: np.ndarray) -> pa.Array:
+        buffers = map(pa.py_buffer, (self._word_offsets, self._letters))
+        return pa.LargeStringArray.from_buffers(len(self._word_offsets) - 1, *buffers).take(entries)
 
     def _remember(self, words: pa.Array) -> None:
         """Encode many words as one text, and tell their ids apart by where in it each token starts."""
         listed, word_starts = words.to_numpy(zero_copy_only=False), offsets_of(pc.utf8_length(words).to_numpy() + 1)
-        ids, token_starts = [], [word_starts[:0]]
+        ids, token_starts = array("I"), [word_starts[:0]]
         for first in range(0, len(words), _WORDS_PER_CALL):
             text = " ".join(listed[first : first + _WORDS_PER_CALL])
             encoding = self._tokenizer.encode(text, add_special_tokens=False)
-            ids += encoding.ids
+            ids.fromlist(encoding.ids)
             token_starts.append(np.fromiter(map(itemgetter(0), encoding.offsets), np.int64) + word_starts[first])
-        ends = len(self._ids) + np.searchsorted(np.concatenate(token_starts), word_starts[1:])
-        self._words, self._offsets = pa.concat_arrays([self._words, words]), np.concatenate((self._offsets, ends))
-        self._ids = np.concatenate((self._ids, np.array(ids, "<u4")))
+        id_ends = len(self._ids) + np.searchsorted(np.concatenate(token_starts), word_starts[1:])
+        word_ends = len(self._letters) + offsets_of(pc.binary_length(words).to_numpy())[1:]
+        self._id_offsets.frombytes(id_ends.tobytes())
+        self._word_offsets.frombytes(word_ends.tobytes())
+        self._ids += ids
+        self._letters += "".join(listed).encode()
 
     def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
