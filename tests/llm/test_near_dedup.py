@@ -6,6 +6,7 @@ from itertools import combinations
 from tests.llm.corpus import MANY_TASKS, documents, prose, sql_result
 from tests.support import assert_same_rows, frame, rows_of, settings
 from waypulse.llm.components import connected_components
+from waypulse.llm.documents import store
 from waypulse.llm.near_dedup import near_duplicates
 from waypulse.llm.queries import near_duplicate_groups
 
@@ -44,6 +45,13 @@ def test_no_link_is_lost_or_invented_near_the_threshold_in_buckets_of_many_tiles
     assert rows_of(near_duplicates(docs)) == by_all_pairs(rows)
 
 
+def test_a_small_table_is_stored_in_few_files_however_many_partitions_made_it(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {**MANY_TASKS, "spark.sql.shuffle.partitions": str(4 * cores)}):
+        stored = store(spark.range(1000).selectExpr("id div 2 AS id").distinct())
+    assert len(stored.inputFiles()) <= cores and rows_of(stored) == [(number,) for number in range(500)]
+
+
 def test_stars_join_long_chains_and_hubs(spark):
     generator = random.Random(2)
     chain = generator.sample(range(1000), 40)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypulse.workspace import materialize, shuffle_partitions
+from waypulse.llm.documents import store
+from waypulse.workspace import shuffle_partitions
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,9 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     the shared folder, and their number grows at most with the square of the logarithm of a component's size.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour").distinct())
+    edges = store(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour").distinct())
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("neighbour", "root")
 
 

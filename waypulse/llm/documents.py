@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from waypulse.llm.arrays import SLICE_BYTES
 from waypulse.sources.datasets import table_path
-from waypulse.workspace import materialize, unique_name
+from waypulse.workspace import input_bytes, materialize, shuffle_partitions, unique_name
 
 # Up to this many ids are broadcast; beyond it, the texts take one even shuffle by id.
 MAX_BROADCAST_IDS = 4_000_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_INPUT_BYTES_PER_FILE = 32 * 1024 * 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +19,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for shuffled rows, in few files also where the session does not merge small partitions."""
+    spark = rows.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _INPUT_BYTES_PER_FILE)
+    is_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    return materialize(rows if is_merging or 4 * files > shuffle_partitions(rows) else rows.repartition(files))
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Unless the user has chosen a size, send texts to Python in small batches, since each is copied off the heap."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
@@ -53,7 +62,7 @@ def drop_documents(docs: DataFrame, dropped: DataFrame | None = None) -> DataFra
     if dropped is not None:
         mentions = mentions.union(dropped.selectExpr("doc_id", "false"))
     counted = mentions.groupBy("doc_id").agg(F.bool_and("stays").alias("stays"), F.count("*").alias("mentions"))
-    marked = materialize(counted.where("mentions > 1"))
+    marked = store(counted.where("mentions > 1"))
     kept, repeated = join_ids(identified, marked.select("doc_id"), "left_anti"), marked.where("stays").select("doc_id")
     if repeated.count():
         turn, newest_first = unique_name("turn"), Window.partitionBy("doc_id").orderBy(_version().desc())

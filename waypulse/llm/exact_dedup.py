@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypulse.llm.arrays import offsets_of, run_bounds, text_slices
-from waypulse.llm.documents import drop_documents, join_ids, versions
+from waypulse.llm.documents import drop_documents, join_ids, store, versions
 from waypulse.llm.golomb import decode_sorted, encode_sorted
 from waypulse.llm.groups import with_group_totals
 from waypulse.operators.keyed import last_per_key
@@ -38,10 +38,10 @@ def exact_duplicates(docs: DataFrame, ignore_case: bool = True, spare_bits: int
     that share an id are one document, with one of their texts. No rows give none. Other columns are ignored.
     """
     senders = materialize(_hash_partitions(versions(docs), ignore_case))
-    suspects = materialize(_find_suspects(senders, spare_bits))
+    suspects = store(_find_suspects(senders, spare_bits))
     compared = _compare_texts(join_ids(versions(docs), suspects, "left_semi"), ignore_case)
     digests = last_per_key(senders.select(F.inline("rows")), ["doc_id"], ["version"])
-    members = materialize(compared.join(digests, ["doc_id", "version"], "left_semi").distinct().drop("version"))
+    members = store(compared.join(digests, ["doc_id", "version"], "left_semi").distinct().drop("version"))
     groups = with_group_totals(members, "group", keep_id=F.max("doc_id"), group_size=F.count("*"))
     keep_id = F.coalesce("keep_id", "doc_id")
     return digests.join(groups, "doc_id", "left").select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from waypulse.llm.arrays import ngram_hashes, offsets_of, release_memory, run_bounds, scramble, text_slices, word_hashes
 from waypulse.llm.components import connected_components
-from waypulse.llm.documents import drop_documents, texts_of, versions
+from waypulse.llm.documents import drop_documents, store, texts_of, versions
 from waypulse.llm.groups import with_group_totals
 from waypulse.operators.keyed import last_per_key
 from waypulse.operators.skew import salted_join
@@ -103,12 +103,12 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     # Documents with equal sets go through the search as one, under the smallest of their ids.
     owners = documents.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     signatures = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.first("signature"))
-    sets = materialize(owners.join(signatures.toDF("digest", "n_shingles", "signature"), ["digest", "n_shingles"]))
-    buckets = materialize(_shared_buckets(sets, minhash))
+    sets = store(owners.join(signatures.toDF("digest", "n_shingles", "signature"), ["digest", "n_shingles"]))
+    buckets = store(_shared_buckets(sets, minhash))
 
     labels = sets.select("doc_id", "digest", "n_shingles", F.col("doc_id").alias("component"))
     for groups_of in (_leader_groups, _mixed_buckets):
-        tiles = _tiles(materialize(groups_of(buckets, labels))).join(sets.select("doc_id", "signature"), "doc_id")
+        tiles = _tiles(store(groups_of(buckets, labels))).join(sets.select("doc_id", "signature"), "doc_id")
         labels = _relabel(labels, connected_components(_find_links(tiles, docs, minhash)))
 
     labelled = salted_join(documents, labels.select("digest", "component"), ["digest"], ["doc_id"], "left")
@@ -166,11 +166,11 @@ def _leader_groups(buckets: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _mixed_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """One group per bucket of several components. The documents outside its largest component are the probes."""
-    members = materialize(buckets.drop("leader").join(labels.drop("digest"), "doc_id"))
+    members = store(buckets.drop("leader").join(labels.drop("digest"), "doc_id"))
     parts = members.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max_by("component", F.struct("count", "component"))
     mixed = parts.agg(largest.alias("largest"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    marked = salted_join(members, materialize(mixed), ["bucket"], ["doc_id"]).withColumnRenamed("bucket", "group")
+    marked = salted_join(members, store(mixed), ["bucket"], ["doc_id"]).withColumnRenamed("bucket", "group")
     return marked.withColumn("probe", F.col("component") != F.col("largest")).drop("largest")
 
 
@@ -191,7 +191,7 @@ def _tiles(groups: DataFrame) -> DataFrame:
 def _find_links(tiles: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Pairs of linked components. Texts are fetched only for the documents that pass the check of signatures."""
     schema = "group long, row long, column long, doc_id long, component long, partners array<long>"
-    likely = materialize(tiles.groupBy(*_TILE).applyInArrow(lambda tile: _check_signatures(tile, minhash), schema))
+    likely = store(tiles.groupBy(*_TILE).applyInArrow(lambda tile: _check_signatures(tile, minhash), schema))
     with_texts = salted_join(likely, texts_of(docs, likely.select("doc_id")), ["doc_id"], _TILE)
     return with_texts.groupBy(*_TILE).applyInArrow(lambda tile: _check_sets(tile, minhash), "one long, other long")
 
@@ -242,4 +242,4 @@ def _check_sets(tile: pa.Table, minhash: MinHash) -> pa.Table:
 
 def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
     joined = salted_join(labels, merged.withColumnRenamed("node", "component"), ["component"], ["doc_id"], "left")
-    return materialize(joined.withColumn("component", F.coalesce("root", "component")).drop("root"))
+    return store(joined.withColumn("component", F.coalesce("root", "component")).drop("root"))
