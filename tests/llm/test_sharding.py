@@ -1,5 +1,6 @@
 """Shards of even size and even mixture."""
 
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -44,6 +45,12 @@ def test_the_order_is_that_of_fractional_ranks_whatever_the_layout(spark):
     assert rows_of(assign_shards(docs, 7, seed=1), "shard", "slot", "source", "doc_id") != placed
 
 
+def test_texts_are_shuffled_once(spark, data_dir, capsys):
+    with settings(spark, MANY_TASKS):
+        assign_shards(read_corpus_table(spark, data_dir, "documents"), 7).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_odd_and_repeated_rows_are_written_in_slot_order(spark, output):
     rows = [(1, None), (2, ""), (3, "x" * 3_000_000), *[(4, "again", "s")] * 4, (None, "no id")]
     write_shards(assign_shards(documents(spark, rows), 3), output)

@@ -23,14 +23,14 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     identified = docs.where(F.col("doc_id").isNotNull())
-    # As a field of a struct, a null source equals another in joins.
-    identity = F.struct(F.col("doc_id").alias("id"), F.struct(F.col("source").cast("string")).alias("stratum"))
+    # Tagged, a null source is a text like any other.
+    stratum = F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit("")).alias("stratum")
     key, places = unique_name("key"), unique_name("places")
-    placed = _cut(_interleave(identified.select(identity.alias("key")).select("key.*"), seed), shards)
-    by_identity = placed.groupBy(F.struct("id", "stratum").alias(key))
+    placed = _cut(_interleave(identified.select(F.col("doc_id").alias("id"), stratum), seed), shards)
+    by_identity = placed.groupBy(F.concat("id", "stratum").alias(key))
     lookup = by_identity.agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias(places))
     place = F.element_at(places, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text"))))
-    joined = identified.withColumn(key, identity).join(lookup, key).withColumn(places, place)
+    joined = identified.withColumn(key, F.concat("doc_id", stratum)).join(lookup, key).withColumn(places, place)
     return joined.withColumns({"shard": F.col(places)["shard"], "slot": F.col(places)["slot"]}).drop(key, places)
 
 
