@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from waypulse.functions.geo import map_link
 from waypulse.operators.answers import join_answers
+from waypulse.operators.key_filter import screen_by_keys
 from waypulse.operators.messages import poll_status
 from waypulse.operators.quality import as_rejects
 from waypulse.operators.readings import FLOW_VALUES, POINT, first_flow_answers, poll_weather, read_flow
 from waypulse.operators.routes import read_routes, thin_routes
 from waypulse.operators.skew import salted_join
 from waypulse.sources.schemas import WEATHER_VALUES
+from waypulse.workspace import input_bytes, materialize
 
 COORDINATE_DECIMALS = 6
+# From this many bytes of polls on, dropping unplanned flow answers at their scan pays for storing the plan first.
+BACKLOG_BYTES = 16 * 1024 * 1024
 
 SAMPLE_COLUMNS = [
     *POINT,
@@ -35,7 +39,7 @@ def sample_polls(polls: DataFrame, roads: DataFrame, responses: DataFrame) -> Da
     unknown_road, no_route) or with the point (no_answer, failed_call, no_speed).
 
     A route is thinned once per road, weather is attached once per poll, and only the flow answers
-    of planned points are parsed.
+    of planned points are parsed. In a backlog, most of the others are not shuffled either.
     """
     points = thin_routes(read_routes(responses)).select(
         "road_id",
@@ -47,6 +51,9 @@ def sample_polls(polls: DataFrame, roads: DataFrame, responses: DataFrame) -> Da
     stops = roads.select("road_id", "road_name").join(points, "road_id", "left")
     with_weather = polls.join(poll_weather(responses).drop("attempt"), "poll_id", "left")
     planned = salted_join(with_weather, stops, ["road_id"], ["poll_id"], "left", keys_from=polls)
+    if input_bytes(polls) >= BACKLOG_BYTES:
+        planned = materialize(planned)
+        responses = screen_by_keys(responses, planned.select(*POINT)).likely
     return read_flow(join_answers(planned, first_flow_answers(responses), POINT)).withColumns(
         {
             "status": poll_status().when(F.isnull("point_idx"), "no_route").otherwise(F.col("status")),
