@@ -29,7 +29,9 @@ def gzip_members(data):
         data = member.unused_data
 
 
-def test_each_payload_is_stored_once_under_its_largest_page(spark, small_data_dir, inputs):
+@pytest.mark.parametrize("broadcast_ids", [10**6, 0])
+def test_each_payload_is_stored_once_under_its_largest_page(spark, small_data_dir, inputs, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("waypulse.llm.warc.MAX_BROADCAST_IDS", broadcast_ids)
     pages = rows_of(read_corpus_table(spark, small_data_dir, "pages"))
     pages += [(1000 + i, None, html) for i, html in enumerate([pages[0][2], None, "", *["hot"] * 300])]
     frame(spark, PAGES, [*pages, *pages[-2:], (None, "x", "y")]).repartition(3).write.parquet(f"{inputs}/pages.parquet")

@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waypulse.llm.arrays import SLICE_BYTES
+from waypulse.operators.key_filter import MAX_KEYS_PER_WORD, screen_by_keys
 from waypulse.sources.datasets import table_path
 from waypulse.workspace import input_bytes, materialize, shuffle_partitions, unique_name
 
-# Up to this many ids are broadcast; beyond it, the texts take one even shuffle by id.
+# Up to this many ids are broadcast as they are.
 MAX_BROADCAST_IDS = 4_000_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _INPUT_BYTES_PER_FILE = 32 * 1024 * 1024
+_OPPOSITE_JOIN = {"left_semi": "left_anti", "left_anti": "left_semi"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,8 +47,22 @@ def versions(docs: DataFrame) -> DataFrame:
 
 
 def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with ``ids``, a stored table of one id column, which is counted first."""
-    return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, ids.columns, how)
+    """A semi or anti join of ``rows``, which all have an id, with ``ids``, a stored table of one id column.
+
+    Few ids are broadcast. More are folded into a filter, and the ids that pass it by mistake are found on the id
+    column alone and taken out in turn. Only with too many ids for a filter do the rows take one even shuffle.
+    """
+    if (count := ids.count()) <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(ids), ids.columns, how)
+    if count > MAX_KEYS_PER_WORD * MAX_BROADCAST_IDS:
+        return rows.join(ids, ids.columns, how)
+    likely, others = screen_by_keys(rows, ids)
+    mistaken = store(likely.select(*ids.columns).subtract(ids))
+    if mistaken.count() <= MAX_BROADCAST_IDS:
+        checked = likely.join(F.broadcast(mistaken), ids.columns, _OPPOSITE_JOIN[how])
+    else:
+        checked = likely.join(ids, ids.columns, how)
+    return checked if how == "left_semi" else checked.unionByName(others)
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:

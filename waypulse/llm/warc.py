@@ -30,6 +30,7 @@ from waypulse.llm.warc_format import (
     sha1_base32,
     split_http,
 )
+from waypulse.operators.key_filter import screen_by_keys
 from waypulse.operators.skew import salted_join
 from waypulse.sources import folders
 from waypulse.workspace import materialize
@@ -61,10 +62,7 @@ def write_archives(
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
     rows = pages.where(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long"), "url", payload)
     rows = rows.withColumn("content", F.xxhash64("url", "payload"))
-    revisits = _revisits(rows, min_revisit_bytes)
-    # A row of this table is some four times the size of an id.
-    revisits = F.broadcast(revisits) if revisits.count() <= MAX_BROADCAST_IDS // 4 else revisits
-    marked = rows.join(revisits, ["page_id", "content"], "left")
+    marked = _mark_revisits(rows, _revisits(rows, min_revisit_bytes))
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = marked.select("page_id", "content", F.make_valid_utf8("url"), "payload", "original")
     lines = flat_map(captures, lambda *page: [(_gzip_members(_records(*page, date)),)], "value binary")
@@ -139,6 +137,16 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     return materialize(grouped.where("page_id != original.page_id").drop("digest").distinct())
 
 
+def _mark_revisits(rows: DataFrame, revisits: DataFrame) -> DataFrame:
+    """Add each page's ``original``. With too many revisits to broadcast, the pages that may be one are shuffled."""
+    page = ["page_id", "content"]
+    # A row of this table is some four times the size of an id.
+    if revisits.count() <= MAX_BROADCAST_IDS // 4:
+        return rows.join(F.broadcast(revisits), page, "left")
+    likely, others = screen_by_keys(rows, revisits.select("page_id"))
+    return likely.join(revisits, page, "left").unionByName(others, allowMissingColumns=True)
+
+
 def _record_id(record_type: str, page_id: int, content: int, date: str) -> str:
     """Derived from the page, so that a revisit can name its original and a retried task writes the same records."""
     digest = hashlib.sha1(f"{record_type} {page_id} {content} {date}".encode()).digest()
