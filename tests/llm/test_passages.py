@@ -71,13 +71,29 @@ def test_planted_passages_are_found_to_the_word_and_cut_out(spark):
         (10, 9, 0, 300, 0, 300, 0),
         (13, 1, 0, 70, 0, 70, 0),
         (13, 1, 110, 180, 110, 180, 0),
-        *((doc_id, 1, 3, 63, 320, 380, 0) for doc_id in range(100, 400)),
+        *((doc_id, 1, 3, 63, 320, 380, 0) for doc_id in range(100, 161)),
+        # These two also have the same word before the passage, and so share 61 words.
+        (161, 126, 2, 63, 2, 63, 0),
+        *((doc_id, 1, 3, 63, 320, 380, 0) for doc_id in range(162, 400)),
     ]
     cleaned = rows_of(remove_passages(docs, passages), "doc_id", "text")
     assert len(cleaned) == len(texts)
     assert [dict(cleaned)[doc_id] for doc_id in (1, 2, 5, 7, 11)] == [" ".join(source), "Été 🚗\n end", " ", "", None]
 
 
+def test_verbatim_copies_are_found_although_earlier_documents_hold_fragments(spark):
+    texts, expected = [], []
+    for case in range(100):
+        words = prose(case, (60, 55, 50)[case % 3])
+        texts += [words[:45]] if len(words) == 55 else [words[:40], words[20:]]
+        source = len(texts)
+        texts += [[f"before{copy}"] * 7 + words + [f"after{copy}"] * 9 for copy in range(source, source + 3)]
+        expected += [(source + copy, source, 7, 7 + len(words), 7, 7 + len(words), 0) for copy in (1, 2)]
+    found = rows_of(repeated_passages(documents(spark, enumerate(texts))), *PLACES)
+    assert len(found) == len(expected)
+    assert found == expected
+
+
 def test_passages_survive_an_edit_in_every_twenty_words(spark):
     generator = random.Random(3)
     originals = [prose(seed, 150) for seed in range(100)]

@@ -4,26 +4,30 @@
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus costs a million
    matches with its first document, and not one for every pair.
 3. The matches of two documents are chained where they lie in the same order in both.
-4. Only the words around each chain are fetched and aligned.
+4. A seed's first document may hold just a fragment of a passage. So every window of the shortest passage's length is
+   also joined to its own first occurrence, which finds all that is repeated word for word.
+5. Only the words around each chain are fetched and aligned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypulse.llm.arrays import ngram_hashes, owners_of, ranges, run_bounds, scramble, text_slices, word_hashes
+from waypulse.llm.arrays import ngram_hashes, ranges, run_bounds, text_slices, word_hashes
 from waypulse.llm.chaining import align_chain, collinear_chains
 from waypulse.llm.documents import drop_documents, id_and_text, join_ids
 from waypulse.llm.groups import with_group_totals
-from waypulse.llm.rowwise import flat_map
+from waypulse.llm.rowwise import arrow_schema, batches_of, flat_map
+from waypulse.llm.seeds import _number_repeats, bucket_count, shared_seeds
 from waypulse.workspace import materialize, unique_name
 
 _SPANS_PER_REQUEST = 4096
+_CHAINS = "doc_id long, source_doc_id long, xs array<long>, ys array<long>"
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     document repeats only within itself is no passage. No rows give none. Other columns are ignored.
     """
     texts = id_and_text(drop_documents(docs))
-    chains = materialize(_chains(_anchors(materialize(_seeds(texts, search))), search))
+    chains = _chains(_anchors(materialize(_seeds(texts, search))), search)
+    chains = chains.union(_verbatim_chains(texts, search, bucket_count(texts)))
+    chains = materialize(chains.withColumn("chain", F.monotonically_increasing_id()))
     excerpts = _excerpts(texts, chains, search)
     sides = [F.first(F.when(F.col("is_source") == side, F.col("excerpt")), True) for side in (False, True)]
     pairs = excerpts.groupBy("chain").agg(sides[0].alias("own"), sides[1].alias("source"))
@@ -110,17 +116,6 @@ def _seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return texts.mapInArrow(seed, "seed long, doc_id long, position long")
 
 
-def _number_repeats(seeds: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All seeds, and a second key for the n-th repeat in a text, which lets copies of repetitive texts line up."""
-    own = seeds + scramble(text.astype(np.uint64))
-    order = np.argsort(own, kind="stable")
-    bounds = run_bounds(own[order])
-    turn = np.arange(len(order)) - bounds[owners_of(bounds)]
-    again = order[turn > 0]
-    numbered = seeds[again] + turn[turn > 0].astype(np.uint64)
-    return np.concatenate((seeds, numbered)), np.concatenate((np.arange(len(seeds)), again))
-
-
 def _anchors(seeds: DataFrame) -> DataFrame:
     """Each document's matches with first occurrences, sorted by source. They are no more than its seeds."""
     matched = with_group_totals(seeds, "seed", first=F.min(F.struct("doc_id", "position")))
@@ -137,8 +132,38 @@ def _chains(anchors: DataFrame, search: PassageSearch) -> DataFrame:
                     yield doc_id, source, *zip(*found)
 
     enough = anchors.where(F.size("anchors") >= search.min_seeds)
-    chains = flat_map(enough, chain, "doc_id long, source_doc_id long, xs array<long>, ys array<long>")
-    return chains.withColumn("chain", F.monotonically_increasing_id())
+    return flat_map(enough, chain, _CHAINS)
+
+
+def _verbatim_chains(texts: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
+    """The first and last word of each run of ``min_words`` windows whose first occurrences follow each other too."""
+
+    def chain(*columns: np.ndarray) -> Iterator[tuple]:
+        doc_ids, sources, xs, ys = columns
+        anchors = np.column_stack(columns)[np.lexsort((xs, ys - xs, sources, doc_ids))]
+        for first, last in pairwise(run_bounds(np.cumsum(~_continues(*anchors.T)))):
+            (doc_id, source, x, y), reach = anchors[first].tolist(), last - first + search.min_words - 2
+            yield doc_id, source, [x, x + reach], [y, y + reach]
+
+    windows = shared_seeds(texts, search.min_words, buckets).where("doc_id != source")
+    return _map_documents(windows, buckets, chain, _CHAINS)
+
+
+def _map_documents(seeds: DataFrame, buckets: int, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``function`` makes of the columns of ``seeds``, given all those of several documents at once."""
+    result_schema = arrow_schema(schema)
+
+    def apply(part: pa.Table) -> pa.Table:
+        columns = (column.to_numpy() for column in part.drop_columns("bucket").columns)
+        return pa.Table.from_batches(batches_of(function(*columns), result_schema), result_schema)
+
+    dealt = seeds.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInArrow(apply, schema)
+
+
+def _continues(doc_ids: np.ndarray, sources: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Whether each anchor lies one word after the one before it, in the same two documents."""
+    return np.r_[False, (np.diff(doc_ids) == 0) & (np.diff(sources) == 0) & (np.diff(xs) == 1) & (np.diff(ys) == 1)]
 
 
 def _excerpts(texts: DataFrame, chains: DataFrame, search: PassageSearch) -> DataFrame:
