@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -103,6 +104,36 @@ def test_passages_survive_an_edit_in_every_twenty_words(spark):
     assert sum(end - start for _, _, start, end, *_ in found) > 0.95 * 150 * 100
 
 
+@pytest.mark.parametrize("spread", ["even", "random", "mixed"])
+def test_short_passages_survive_edits_of_up_to_a_fifth_of_their_words(spark, spread):
+    generator, originals, copies = random.Random(5), [], []
+    for case in range(600):
+        length, period = 51 + case % 50, (10, 7, 5)[case % 3]
+        copy = prose(case, length)
+        original, places = list(copy), range(period - 1, length - 1, period)
+        if spread != "even":
+            places = generator.sample(range(1, length - 1), length // period)
+        # The changed, missing and added words are made up for the test.
+        for place in sorted(places, reverse=True):
+            edits = [["changed"], [], ["added", copy[place]]] if spread == "mixed" else [["changed"]]
+            original[place : place + 1] = generator.choice(edits)
+        originals.append(prose(f"a{case}", 20) + original + prose(f"b{case}", 20))
+        copies.append(prose(f"c{case}", 30) + copy + prose(f"d{case}", 30))
+    texts = originals + copies
+    found = rows_of(repeated_passages(documents(spark, enumerate(texts))), *PLACES)
+    assert len({row[0] for row in found}) == 600
+    for doc_id, source, start, end, source_start, source_end, edits in found:
+        assert source == doc_id - 600 and end - start >= max(50, 5 * edits)
+        assert edit_distance(texts[doc_id][start:end], texts[source][source_start:source_end]) <= edits
+
+
+def test_one_seed_of_its_own_leads_to_the_source_of_an_edited_passage(spark):
+    words = prose("whole", 60)
+    edited = [word if place not in (10, 27, 32, 50) else "changed" for place, word in enumerate(words)]
+    docs = documents(spark, enumerate([words[:31], words[29:], words, edited]))
+    assert rows_of(repeated_passages(docs), *PLACES) == [(3, 2, 0, 60, 0, 60, 4)]
+
+
 def test_every_verbatim_repeat_in_the_corpus_is_covered_and_every_passage_is_real(spark, data_dir):
     texts = rows_of(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text")
     words, covered, first_seen = {doc_id: text.encode().lower().split() for doc_id, text in texts}, defaultdict(set), {}

@@ -1,7 +1,8 @@
 """Chaining the seeds that two texts share, and aligning the words along a chain."""
 
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
+from operator import sub
 from typing import NamedTuple
 
 # A word's position in a text and in its source.
@@ -9,6 +10,8 @@ Anchor = tuple[int, int]
 
 # An extension is given up this many edits after its best point.
 _EDITS_WITHOUT_GAIN = 3
+# Keeps a passage of exactly the asked identity from failing by a rounding error.
+_ROUNDING = 1e-6
 
 
 class Alignment(NamedTuple):
@@ -55,13 +58,21 @@ def collinear_chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[A
             yield chain[::-1]
 
 
+def allowed_edits(length: int, identity: float) -> int:
+    """The most edits that leave ``identity`` of ``length`` words."""
+    return int(length * (1 - identity) + _ROUNDING)
+
+
 def align_chain(
-    words: Sequence, source: Sequence, chain: Sequence[Anchor], identity: float, max_gap_edits: int
+    words: Sequence, source: Sequence, chain: Sequence[Anchor], min_words: int, identity: float, max_gap_edits: int
 ) -> Iterator[Alignment]:
-    """The stretches of a chain in which ``identity`` of the words need no edit, extended outwards as far as that pays.
+    """The stretches of a chain, of ``min_words`` or more, in which ``identity`` of the words need no edit.
 
+    Each is extended outwards as far as that pays or, if it then is too short, as far as ``identity`` allows.
     A chain that falls short, or has over ``max_gap_edits`` edits between two anchors, is split at its worst gap.
     """
+    if chain[-1][0] - chain[0][0] + 1 < min_words and not _shares_enough_words(words, source, min_words, identity):
+        return
     gaps = [edit_distance(words[x:next_x], source[y:next_y]) for (x, y), (next_x, next_y) in pairwise(chain)]
     edits_before, stretches = list(accumulate(gaps, initial=0)), [(0, len(chain) - 1)]
     while stretches:
@@ -70,21 +81,22 @@ def align_chain(
         if worst is None or gaps[worst] <= max_gap_edits:
             start, source_start, edits_left = _extend(words, source, chain[first], -1, identity)
             end, source_end, edits_right = _extend(words, source, chain[last], 1, identity)
-            edits = edits_left + edits_before[last] - edits_before[first] + edits_right
-            if worst is None or end - start - edits >= identity * (end - start):
-                yield Alignment(start, end, source_start, source_end, edits)
+            inner = edits_before[last] - edits_before[first]
+            found = Alignment(start, end, source_start, source_end, edits_left + inner + edits_right)
+            if end - start < min_words or found.edits > allowed_edits(end - start, identity):
+                found = _widest(words, source, chain[first], chain[last], inner, min_words, identity)
+            if found:
+                yield found
                 continue
-        stretches += [(first, worst), (worst + 1, last)]
+        if worst is not None and gaps[worst]:
+            stretches += [(first, worst), (worst + 1, last)]
 
 
 def edit_distance(words: Sequence, source: Sequence) -> int:
     """The fewest insertions, deletions and substitutions of words, by the bit-parallel method of Myers (1999)."""
     if words == source:
         return 0
-    places = {}
-    for place, word in enumerate(words):
-        places[word] = places.get(word, 0) | 1 << place
-    everywhere = (1 << len(words)) - 1
+    places, everywhere = _places(words), (1 << len(words)) - 1
     rises, falls = everywhere, 0
     for word in source:
         equal = places.get(word, 0)
@@ -118,3 +130,63 @@ def _extend(words: Sequence, source: Sequence, anchor: Anchor, step: int, identi
         front, edits = onward, edits + 1
     _, reach, diagonal, edits = best
     return x + step * reach, y + step * (reach + diagonal), edits
+
+
+def _shares_enough_words(words: Sequence, source: Sequence, min_words: int, identity: float) -> bool:
+    """Whether the source holds ``identity`` of some ``min_words`` or more consecutive words, and as many in order."""
+    known, gain, loss = set(source), 1 - identity, -identity
+    scores = list(accumulate([gain if word in known else loss for word in words], initial=0))
+    if max(map(sub, scores[min_words:], accumulate(scores, min)), default=-1) < -_ROUNDING:
+        return False
+    # The longest common subsequence, by the bit-parallel method of Crochemore and others (2001).
+    places, everywhere = _places(words), (1 << len(words)) - 1
+    unmatched = everywhere
+    for word in source:
+        matched = unmatched & places.get(word, 0)
+        unmatched = ((unmatched + matched) | (unmatched - matched)) & everywhere
+    return len(words) - unmatched.bit_count() >= min_words - allowed_edits(min_words, identity)
+
+
+def _places(words: Sequence) -> dict:
+    """For each word, a bit at each of its positions."""
+    places = {}
+    for place, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << place
+    return places
+
+
+def _widest(
+    words: Sequence, source: Sequence, first: Anchor, last: Anchor, inner_edits: int, min_words: int, identity: float
+) -> Alignment | None:
+    """The passage through two anchors that has most unedited words and ends in equal words, if there is any."""
+    budget = allowed_edits(min(len(words), last[0] - first[0] + 2 * min_words), identity) - inner_edits
+    lefts, rights = _reaches(words, source, first, -1, budget), _reaches(words, source, last, 1, budget)
+    passages = (
+        Alignment(start, end, source_start, source_end, left + inner_edits + right)
+        for (start, source_start, left), (end, source_end, right) in product(lefts, rights)
+        if end - start >= min_words and left + inner_edits + right <= allowed_edits(end - start, identity)
+    )
+    return max(passages, key=lambda found: (found.end - found.start - found.edits, -found.edits), default=None)
+
+
+def _reaches(words: Sequence, source: Sequence, anchor: Anchor, step: int, budget: int) -> Iterator[tuple]:
+    """Like :func:`_extend`, but the furthest end on an equal word for each number of edits up to ``budget``."""
+    x, y = anchor
+    room, source_room = (len(words) - x, len(source) - y) if step > 0 else (x, y)
+    at, source_at = x + min(step, 0), y + min(step, 0)
+    front, furthest = {0: 0}, -1
+    for edits in range(budget + 1):
+        onward, best = {}, (0, 0)
+        for diagonal, begin in front.items():
+            reach, limit = begin, min(room, source_room - diagonal)
+            while reach < limit and words[at + step * reach] == source[source_at + step * (reach + diagonal)]:
+                reach += 1
+            if reach > begin:
+                best = max(best, (reach, diagonal))
+            if reach <= limit:
+                for neighbour, further in ((diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach)):
+                    onward[neighbour] = max(onward.get(neighbour, 0), further)
+        if best[0] > furthest:
+            furthest = best[0]
+            yield x + step * furthest, y + step * sum(best), edits
+        front = onward

@@ -1,6 +1,6 @@
 """Passages that a document repeats from an earlier one, word for word or nearly, by seeding, chaining and aligning.
 
-1. Seeds are the hashes of a few consecutive words, thinned by winnowing, so that equal passages keep equal seeds.
+1. Seeds are the hashes of all runs of a few words, so few that no passage has enough edits to spoil them all.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus costs a million
    matches with its first document, and not one for every pair.
 3. The matches of two documents are chained where they lie in the same order in both.
@@ -10,23 +10,29 @@
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waypulse.llm.arrays import ngram_hashes, ranges, run_bounds, text_slices, word_hashes
-from waypulse.llm.chaining import align_chain, collinear_chains
+from waypulse.llm.arrays import run_bounds
+from waypulse.llm.chaining import Alignment, align_chain, allowed_edits, collinear_chains
 from waypulse.llm.documents import drop_documents, id_and_text, join_ids
-from waypulse.llm.groups import with_group_totals
 from waypulse.llm.rowwise import arrow_schema, batches_of, flat_map
-from waypulse.llm.seeds import _number_repeats, bucket_count, shared_seeds
-from waypulse.workspace import materialize, unique_name
+from waypulse.llm.seeds import bucket_count, shared_seeds
+from waypulse.sources import folders
+from waypulse.workspace import materialize, shared_folder, unique_name
 
 _SPANS_PER_REQUEST = 4096
+_WORDS_PER_BUNDLE = 1024
+# Inside a run of equal words, anchors this far apart describe the same alignment as all of them.
+_ANCHOR_SPACING = 8
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHAINS = "doc_id long, source_doc_id long, xs array<long>, ys array<long>"
 
 
@@ -34,22 +40,29 @@ _CHAINS = "doc_id long, source_doc_id long, xs array<long>, ys array<long>"
 class PassageSearch:
     """Find passages of ``min_words`` or more, of whose words ``identity`` or more need no edit.
 
-    Any ``seed_words + window - 1`` equal words in a row share a seed. A passage needs ``min_seeds`` seeds that first
-    occur in one and the same document, on average at most ``max_gap`` words apart. It ends at a stretch between two
-    seeds that needs over ``max_gap_edits`` edits, and at most ``max_gap`` words beyond its outermost seeds.
+    Every verbatim repeat is found. An edited one is aligned with each document in which any of its seeds first occurs.
+    It ends at a stretch between two seeds that needs over ``max_gap_edits`` edits, and at most ``max_gap`` words
+    beyond its outermost seeds.
     """
 
     min_words: int = 50
     identity: float = 0.8
-    seed_words: int = 6
-    window: int = 12
-    min_seeds: int = 2
     max_gap: int = 64
     max_gap_edits: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 < self.identity <= 1 or min(self.seed_words, self.window, self.min_seeds, self.max_gap) < 1:
-            raise ValueError("identity must lie in (0, 1], and the sizes of seeds, windows and gaps be positive")
+        if not 0 < self.identity <= 1 or min(self.min_words, self.max_gap) < 1:
+            raise ValueError("identity must lie in (0, 1], and the sizes of passages and gaps be positive")
+
+    @property
+    def seed_words(self) -> int:
+        """The length of the longest seeds that every passage shares with its source."""
+        return max(words for words in range(1, self.min_words + 1) if words == 1 or self.intact_seeds(words) > 0)
+
+    def intact_seeds(self, words: int) -> int:
+        """How many seeds of this length every passage shares with its source, as an edit spoils at most ``words``."""
+        lengths = range(self.min_words, 2 * self.min_words)
+        return min(length - words + 1 - words * allowed_edits(length, self.identity) for length in lengths)
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -64,13 +77,16 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     document repeats only within itself is no passage. No rows give none. Other columns are ignored.
     """
     texts = id_and_text(drop_documents(docs))
-    chains = _chains(_anchors(materialize(_seeds(texts, search))), search)
-    chains = chains.union(_verbatim_chains(texts, search, bucket_count(texts)))
-    chains = materialize(chains.withColumn("chain", F.monotonically_increasing_id()))
-    excerpts = _excerpts(texts, chains, search)
+    spark, buckets = docs.sparkSession, bucket_count(texts)
+    with _short_lived_shuffles(spark), folders.staging(spark, shared_folder(spark)) as folder:
+        shared_seeds(texts, search.seed_words, buckets).write.parquet(f"{folder}/seeds")
+        seeds = spark.read.parquet(f"{folder}/seeds")
+        verbatim = materialize(_verbatim_chains(_with_shared_spans(texts, seeds, search, buckets), search, buckets))
+        bundles = materialize(_bundles(_chains(seeds, search, buckets).union(verbatim)))
+    excerpts = _excerpts(texts, bundles, search)
     sides = [F.first(F.when(F.col("is_source") == side, F.col("excerpt")), True) for side in (False, True)]
-    pairs = excerpts.groupBy("chain").agg(sides[0].alias("own"), sides[1].alias("source"))
-    return _without_contained(_align(chains.join(pairs, "chain"), search))
+    pairs = excerpts.groupBy("bundle").agg(sides[0].alias("own"), sides[1].alias("source"))
+    return _without_contained(_align(bundles.join(pairs, "bundle"), search))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -90,49 +106,63 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return joined.withColumn("text", F.coalesce(remaining, "text")).drop(spans)
 
 
-def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
-    """The positions whose hash is the smallest of some ``window`` consecutive ones."""
-    chosen = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
-    chosen += np.arange(len(chosen))
-    return chosen[run_bounds(chosen)[:-1]]
-
-
-def _seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, offsets = word_hashes(batch["text"])
-            counts = np.maximum(np.diff(offsets) - search.seed_words + 1, 0)
-            # Zeros around each text win the windows that cross its ends, so that its neighbours don't matter.
-            starts = np.cumsum(counts + 1) - counts
-            hashes = np.zeros(counts.sum() + len(counts) + search.window, np.uint64)
-            hashes[ranges(starts, counts)] = ngram_hashes(words, search.seed_words)[ranges(offsets[:-1], counts)]
-            chosen = winnow(hashes, search.window)
-            chosen = chosen[hashes[chosen] > 0]
-            text = np.searchsorted(starts, chosen, "right") - 1
-            keys, which = _number_repeats(hashes[chosen], text)
-            columns = [keys.view(np.int64), batch["doc_id"].take(text[which]), (chosen - starts[text])[which]]
-            yield pa.record_batch(columns, names=["seed", "doc_id", "position"])
-
-    return texts.mapInArrow(seed, "seed long, doc_id long, position long")
-
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle of each step in the block once its result is stored."""
+    previous = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
 
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each document's matches with first occurrences, sorted by source. They are no more than its seeds."""
-    matched = with_group_totals(seeds, "seed", first=F.min(F.struct("doc_id", "position")))
-    anchor = "struct(first.doc_id AS source, position AS x, first.position AS y)"
-    repeats = matched.where("doc_id != first.doc_id")
-    return repeats.groupBy("doc_id").agg(F.expr(f"sort_array(collect_list({anchor})) AS anchors"))
 
+def _chains(seeds: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
+    """The chains of each document and source, even of one seed, unless too few seeds around them are old enough.
 
-def _chains(anchors: DataFrame, search: PassageSearch) -> DataFrame:
-    def chain(doc_id: int, matches: list[dict]) -> Iterator[tuple]:
-        for source, shared in groupby(matches, key=lambda match: match["source"]):
-            for found in collinear_chains([(match["x"], match["y"]) for match in shared], search.max_gap):
-                if len(found) >= search.min_seeds:
-                    yield doc_id, source, *zip(*found)
+    All seeds that a passage shares with its source first occur there or earlier, which rules out most chance matches.
+    """
+    needed, spacing = search.intact_seeds(search.seed_words), min(_ANCHOR_SPACING, (search.max_gap + 1) // 2)
 
-    enough = anchors.where(F.size("anchors") >= search.min_seeds)
-    return flat_map(enough, chain, _CHAINS)
+    def chain(*columns: np.ndarray) -> Iterator[tuple]:
+        order = np.lexsort(columns[::-1])
+        doc_ids, sources, xs, ys = (column[order] for column in columns)
+        continues = _continues(doc_ids, sources, xs, ys)
+        telling = ~(continues & np.r_[continues[1:], False]) | (xs % spacing == 0)
+        for start, end in pairwise(run_bounds(doc_ids).tolist()):
+            if end - start < needed:
+                continue
+            old_enough = np.zeros(xs[start:end].max() + 1, bool)
+            for first, last in pairwise((start + run_bounds(sources[start:end])).tolist()):
+                old_enough[xs[first:last]] = True
+                if has_support(old_enough, xs[first], xs[last - 1]):
+                    anchors = zip(*(axis[first:last][telling[first:last]].tolist() for axis in (xs, ys)))
+                    for found in collinear_chains(list(anchors), search.max_gap):
+                        if has_support(old_enough, found[0][0], found[-1][0]):
+                            yield doc_ids[first], sources[first], *zip(*found)
+
+    def has_support(old_enough: np.ndarray, first: int, last: int) -> bool:
+        return np.count_nonzero(old_enough[max(first - search.max_gap, 0) : last + search.max_gap + 1]) >= needed
+
+    return _map_documents(seeds.where("doc_id != source"), buckets, chain, _CHAINS)
+
+
+def _with_shared_spans(texts: DataFrame, seeds: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
+    """Texts with the ``spans`` of ``min_words`` windows whose seeds are all shared, since no others can recur."""
+    per_window = search.min_words - search.seed_words + 1
+
+    def spans(doc_ids: np.ndarray, xs: np.ndarray) -> Iterator[tuple]:
+        order = np.lexsort((xs, doc_ids))
+        doc_ids, xs = doc_ids[order], xs[order]
+        bounds = np.flatnonzero(np.r_[True, (np.diff(doc_ids) != 0) | (np.diff(xs) > 1), True])
+        windows = xs[bounds[1:] - 1] - xs[bounds[:-1]] + 2 - per_window
+        firsts = bounds[:-1][windows > 0]
+        return zip(doc_ids[firsts].tolist(), xs[firsts].tolist(), windows[windows > 0].tolist())
+
+    schema = "doc_id long, start long, windows long"
+    found = materialize(_map_documents(seeds.select("doc_id", "x"), buckets, spans, schema))
+    listed = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    return join_ids(texts, found.select("doc_id"), "left_semi").join(listed, "doc_id")
 
 
 def _verbatim_chains(texts: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
@@ -166,33 +196,53 @@ def _continues(doc_ids: np.ndarray, sources: np.ndarray, xs: np.ndarray, ys: np.
     return np.r_[False, (np.diff(doc_ids) == 0) & (np.diff(sources) == 0) & (np.diff(xs) == 1) & (np.diff(ys) == 1)]
 
 
-def _excerpts(texts: DataFrame, chains: DataFrame, search: PassageSearch) -> DataFrame:
-    """The words around both sides of each chain. A much-copied text is asked for in bounded lists of spans."""
+def _bundles(chains: DataFrame) -> DataFrame:
+    """Chains that start near each other in the same two documents, together, so that their words are fetched once."""
+    cells = [F.expr(f"{axis}[0] div {_WORDS_PER_BUNDLE}") for axis in ("xs", "ys")]
+    listed = chains.groupBy("doc_id", "source_doc_id", *cells).agg(F.expr("collect_list(struct(xs, ys)) AS chains"))
+    return listed.select("doc_id", "source_doc_id", "chains", F.monotonically_increasing_id().alias("bundle"))
+
+
+def _excerpts(texts: DataFrame, bundles: DataFrame, search: PassageSearch) -> DataFrame:
+    """The words around both sides of each bundle. A much-copied text is asked for in bounded lists of spans."""
+    reach = search.seed_words + search.max_gap
 
     def cut(spans: list[dict], text: bytes) -> Iterator[tuple]:
         data = np.frombuffer(text, np.uint8)
         starts, characters = _word_edges(text)[::2], np.cumsum(data & 0xC0 != 0x80)
         for span in spans:
-            first, last = max(span["first"] - search.max_gap, 0), span["last"] + search.seed_words + search.max_gap
+            first, last = max(span["first"] - search.max_gap, 0), span["last"] + reach
             excerpt = text[starts[first] : starts[last] if last < len(starts) else None]
-            yield span["chain"], span["is_source"], (first, characters[starts[first]] - 1, excerpt)
+            yield span["bundle"], span["is_source"], (first, characters[starts[first]] - 1, excerpt)
 
-    sides = chains.selectExpr(
-        "chain", "stack(2, false, doc_id, xs, true, source_doc_id, ys) AS (is_source, doc_id, positions)"
+    sides = bundles.selectExpr("*", "flatten(chains.xs) AS xs", "flatten(chains.ys) AS ys").selectExpr(
+        "bundle", "stack(2, false, doc_id, xs, true, source_doc_id, ys) AS (is_source, doc_id, positions)"
     )
-    span = F.expr("struct(chain, is_source, array_min(positions) AS first, array_max(positions) AS last)")
-    asked = sides.groupBy("doc_id", F.expr(f"chain div {_SPANS_PER_REQUEST}")).agg(F.collect_list(span).alias("spans"))
+    span = F.expr("struct(bundle, is_source, array_min(positions) AS first, array_max(positions) AS last)")
+    asked = sides.groupBy("doc_id", F.expr(f"bundle div {_SPANS_PER_REQUEST}")).agg(F.collect_list(span).alias("spans"))
     wanted = join_ids(texts, sides.select("doc_id"), "left_semi").join(asked, "doc_id")
-    schema = "chain long, is_source boolean, excerpt struct<word: long, char: long, content: binary>"
+    schema = "bundle long, is_source boolean, excerpt struct<word: long, char: long, content: binary>"
     return flat_map(wanted.select("spans", F.col("text").cast("binary")), cut, schema)
 
 
-def _align(chains: DataFrame, search: PassageSearch) -> DataFrame:
-    def align(doc_id: int, source_id: int, xs: list[int], ys: list[int], own: dict, source: dict) -> Iterator[tuple]:
-        chain = [(x - own["word"], y - source["word"]) for x, y in zip(xs, ys)]
+def _align(bundles: DataFrame, search: PassageSearch) -> DataFrame:
+    reach, rules = search.seed_words + search.max_gap, (search.min_words, search.identity, search.max_gap_edits)
+
+    def around(positions: list[int], words: list[bytes]) -> tuple[int, int]:
+        return max(positions[0] - search.max_gap, 0), min(positions[-1] + reach, len(words))
+
+    def align(doc_id: int, source_id: int, chains: list[dict], own: dict, source: dict) -> Iterator[tuple]:
         words, source_words = (side["content"].lower().split() for side in (own, source))
-        aligned = align_chain(words, source_words, chain, search.identity, search.max_gap_edits)
-        if passages := [found for found in aligned if found.end - found.start >= search.min_words]:
+        passages = []
+        for chain in sorted(chains, key=lambda chain: (chain["xs"][0] - chain["xs"][-1], chain["xs"], chain["ys"])):
+            xs, ys = [x - own["word"] for x in chain["xs"]], [y - source["word"] for y in chain["ys"]]
+            (low, high), (source_low, source_high) = around(xs, words), around(ys, source_words)
+            if any(found.start <= low and high <= found.end and found[:2] != (low, high) for found in passages):
+                continue
+            anchors, shift = [(x - low, y - source_low) for x, y in zip(xs, ys)], (low, low, source_low, source_low, 0)
+            aligned = align_chain(words[low:high], source_words[source_low:source_high], anchors, *rules)
+            passages += [Alignment(*map(add, found, shift)) for found in aligned]
+        if passages:
             edges = _word_edges(own["content"])
             chars = own["char"] + np.cumsum(np.r_[False, np.frombuffer(own["content"], np.uint8) & 0xC0 != 0x80])
             for start, end, source_start, source_end, edits in passages:
@@ -201,7 +251,7 @@ def _align(chains: DataFrame, search: PassageSearch) -> DataFrame:
 
     names = "doc_id source_doc_id start_word end_word start_char end_char source_start_word source_end_word edits"
     schema = ", ".join(f"{name} long" for name in names.split())
-    return flat_map(chains.select("doc_id", "source_doc_id", "xs", "ys", "own", "source"), align, schema)
+    return flat_map(bundles.select("doc_id", "source_doc_id", "chains", "own", "source"), align, schema)
 
 
 def _without_contained(passages: DataFrame) -> DataFrame:
