@@ -1,6 +1,6 @@
 """Totals and ranks within groups, any one of which may hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,3 +40,26 @@ def with_rank(rows: DataFrame, group: Sequence[str], bucket: Column, order: Sequ
     starts = bucketed.groupBy(*cell).count().select(*cell, earlier.alias("_earlier"))
     rank = F.col("_earlier") + F.row_number().over(Window.partitionBy(*cell).orderBy(*order)) - 1
     return bucketed.join(starts, cell).withColumn(name, rank).drop("_bucket", "_earlier")
+
+
+def with_running_totals(
+    rows: DataFrame, group: str, bucket: Column, order: str, combine: Callable[[Column], Column], /, **values: Column
+) -> DataFrame:
+    """Add the total of each of the ``values`` over the group's earlier rows by ``order``; 0 for its first row.
+
+    ``combine`` is ``F.sum`` or ``F.bit_xor``. As in :func:`with_rank`, a task sorts one ``bucket`` at a time, which
+    must rise with ``order``, and ``rows`` is read twice.
+    """
+
+    def merge(one: Column, other: Column) -> Column:
+        return one.bitwiseXOR(other) if combine is F.bit_xor else one + other
+
+    def earlier(value: Column, partition: Sequence[str], by: str) -> Column:
+        before = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(combine(value).over(before), F.lit(0))
+
+    cell, bucketed = [group, "_bucket"], rows.withColumn("_bucket", bucket)
+    parts = bucketed.groupBy(*cell).agg(*(combine(value).alias(name) for name, value in values.items()))
+    carried = parts.select(*cell, *(earlier(F.col(name), [group], "_bucket").alias(f"_{name}") for name in values))
+    totals = {name: merge(earlier(value, cell, order), F.col(f"_{name}")) for name, value in values.items()}
+    return bucketed.join(carried, cell).withColumns(totals).drop("_bucket", *(f"_{name}" for name in values))

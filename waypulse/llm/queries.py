@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from waypulse.llm.documents import read_corpus_table
 from waypulse.llm.exact_dedup import exact_duplicates
+from waypulse.llm.language_id import identify_languages, learn_languages
 from waypulse.llm.mixing import Mixture, mixing_plan
 from waypulse.llm.near_dedup import near_duplicates
 from waypulse.llm.packing import pack_documents, unpack_pieces
 from waypulse.llm.passages import repeated_passages
+from waypulse.llm.prefix_trie import prefix_trie, with_end_digests
 from waypulse.llm.sharding import assign_shards
 from waypulse.llm.tokens import read_tokenizer
 from waypulse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from waypulse.llm.url_filter import Rule, judge_urls
 from waypulse.llm.vector_search import quantize, top_inner_products
 from waypulse.llm.warc import assemble_captures, read_records, write_archives
-from waypulse.workspace import scratch_folder
+from waypulse.llm.whitening import fit_whitening, identity_error, to_fixed_point, whiten
+from waypulse.workspace import materialize, scratch_folder
 
 URL_RULES = (
     Rule("org/", "allow"),
@@ -117,3 +120,31 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by its text, as learnt from the four fifths of the documents that are not held out."""
+    docs, is_held_out = read_corpus_table(spark, data_dir, "documents"), F.expr("crc32(string(doc_id)) % 5 = 0")
+    identified = identify_languages(docs, learn_languages(docs.where(~is_held_out)))
+    return identified.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score")
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct start of a conversation, the words that sharing it saves, and a digest of those that end there."""
+    return with_end_digests(prefix_trie(read_corpus_table(spark, data_dir, "conversations"))).drop("node")
+
+
+def whitened_components(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Each embedding, in 1024ths, along the first principal components, and how white the result turns out to be."""
+    vectors = to_fixed_point(read_corpus_table(spark, data_dir, "embeddings"), scale=1024, zero_point=100_000)
+    model = fit_whitening(vectors, components)
+    whitened = materialize(whiten(vectors, model).select("vec_id", "deviation", "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), F.col("axis")).alias("explained"),
+        F.lit(identity_error(whitened, model)).alias("identity_error"),
+    )
