@@ -13,7 +13,7 @@ from waypulse.operators.health import MAX_AGE, table_health
 from waypulse.operators.history import missing_from, parents_of, time_spans, within
 from waypulse.operators.loading import cascade_delete
 from waypulse.sources import folders
-from waypulse.sources.datasets import empty_table, read_table
+from waypulse.sources.datasets import empty_table
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.store import Store
 from waypulse.workspace import materialize, run_together
@@ -27,8 +27,12 @@ _ARCHIVE = f"""
 
 
 def check_health(spark: SparkSession, data_dir: str, as_of: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
-    """Report on the freshness of roads and traffic, and log a warning for each stale table."""
-    tables = {name: (read_table(spark, data_dir, name), column) for name, column in _WATCHED_TIMES.items()}
+    """Report on the freshness of roads and traffic, and log a warning for each stale table.
+
+    Rows that the jobs have loaded into a store are not read, since every load notes its totals.
+    """
+    store = Store(spark, data_dir)
+    tables = {name: store.table(name).totals(column) for name, column in _WATCHED_TIMES.items()}
     report = materialize(table_health(tables, as_of, max_age))
     for table in report.where("is_stale").collect():
         log.warning("table %s is stale: no new row in the %s before %s", table.table_name, max_age, as_of)

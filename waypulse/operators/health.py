@@ -17,17 +17,11 @@ def is_stale(latest: Column, as_of: datetime, max_age: timedelta = MAX_AGE) -> C
     return latest.isNull() | (latest < instant(as_of - max_age))
 
 
-def table_health(
-    tables: Mapping[str, tuple[DataFrame, str]], as_of: datetime, max_age: timedelta = MAX_AGE
-) -> DataFrame:
-    """Row count, latest time and staleness of each table, given by name with its time column."""
-    totals = [
-        rows.agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.max(time_column).alias("latest_at")
-        )
-        for name, (rows, time_column) in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, totals).withColumn("is_stale", is_stale(F.col("latest_at"), as_of, max_age))
+def table_health(tables: Mapping[str, DataFrame], as_of: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
+    """Row count, latest time and staleness of each table, given by name as one row of those two totals."""
+    named = (totals.select(F.lit(name), "*") for name, totals in tables.items())
+    report = reduce(DataFrame.union, named).toDF("table_name", "row_count", "latest_at")
+    return report.withColumn("is_stale", is_stale(F.col("latest_at"), as_of, max_age))
 
 
 def road_freshness(roads: DataFrame, traffic: DataFrame, as_of: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:

@@ -39,12 +39,14 @@ def value_ranges(rows: DataFrame, value: Column, time_column: str, least_gap: in
     return merge_ranges((row[1:] for row in hourly.collect()), least_gap)
 
 
-def merge_ranges(ranges: Iterable[tuple[int, int]], least_gap: int = 1) -> list[tuple[int, int]]:
+def merge_ranges(
+    ranges: Iterable[tuple[int, int]], least_gap: int = 1, most: int = _MOST_RANGES
+) -> list[tuple[int, int]]:
     """Close all but the widest gaps between ``ranges``, so that a filter by them stays short."""
     starts, ends = zip(*sorted(ranges) or [(1, 0)])
     reached = list(accumulate(ends, max))
     gaps = sorted(((starts[i] - reached[i - 1], i) for i in range(1, len(starts))), reverse=True)
-    cuts = sorted(i for gap, i in gaps[: _MOST_RANGES - 1] if gap > least_gap)
+    cuts = sorted(i for gap, i in gaps[: most - 1] if gap > least_gap)
     return [(starts[first], reached[last - 1]) for first, last in zip([0, *cuts], [*cuts, len(starts)])]
 
 

@@ -4,21 +4,41 @@ A table may be partitioned by its own columns. That pays for ``provider_response
 most jobs read one kind at a time.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waypulse.sources import folders
-from waypulse.sources.schemas import TABLES
+from waypulse.sources.schemas import STORED_TABLES, TABLES
 
 # By default, a stream skips a new file that is dated over a week before the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# Where a store keeps the tables that were rewritten to change or delete rows, and the name of their first load.
+EDITIONS = "editions"
+CARRIED_OVER = "_carried"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
+def current_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Like :func:`table_path`, but in the newest edition of a store that has the table."""
+    versions = folders.children(spark, f"{data_dir}/{EDITIONS}", "version=") if name in STORED_TABLES else []
+    paths = (table_path(f"{data_dir}/{EDITIONS}/{version}", name) for version in reversed(versions))
+    return next((path for path in paths if folders.exists(spark, path)), table_path(data_dir, name))
+
+
+def literal_path(path: str) -> str:
+    """Spark takes a path as a pattern, so the signs that mean something in one are escaped."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows. Catalyst knows it is empty, and drops the joins and unions with it."""
     return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS nothing) WHERE false")
@@ -32,9 +52,19 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
+def read_files(spark: SparkSession, root: str, paths: Sequence[str], schema: str) -> DataFrame:
+    """Read only these files or folders of the table at ``root``, with the address of each row's ``file``."""
+    if not paths:
+        return empty_table(spark, f"{schema}, file string")
+    declared = StructType.fromDDL(schema)
+    options = {"basePath": root} if _is_partitioned(spark, root, declared) else {"recursiveFileLookup": True}
+    rows = spark.read.schema(declared).options(**options).parquet(*map(literal_path, paths))
+    return rows.select(*declared.names, F.col("_metadata.file_path").alias("file"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
+    return read_parquet(spark, current_table_path(spark, data_dir, name), TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,7 +73,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, oldest first."""
+    """Read a table as a stream of its files, oldest first. A row comes as it was first stored, and only then."""
     declared = StructType.fromDDL(TABLES[name])
     reader = spark.readStream.schema(declared).options(**ANY_FILE_AGE)
     if files_per_batch:
@@ -51,7 +81,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if _is_partitioned(spark, table_path(data_dir, name), declared):
         return reader.parquet(table_path(data_dir, name)).select(*declared.names)
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)
+    later_loads = f"{EDITIONS}/version=*/{name}.parquet/load=?????????~[!{CARRIED_OVER[0]}]*"
+    return reader.parquet(f"{data_dir}/{{{name}.parquet,{later_loads}}}", recursiveFileLookup=True)
 
 
 def _is_partitioned(spark: SparkSession, path: str, declared: StructType) -> bool:

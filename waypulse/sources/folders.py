@@ -60,6 +60,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         file.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file; None if it is absent."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute location with its scheme."""
     system, location = _locate(spark, path)

@@ -31,6 +31,13 @@ TABLES = {
     "trips": """
         trip_id bigint, origin_lat double, origin_lon double, dest_lat double, dest_lon double,
         departs_at timestamp""",
+    "database_roads": """
+        db_road_id bigint, road_name string, start_lat double, start_lon double, end_lat double, end_lon double,
+        created_at timestamp""",
+    "news_searches": """
+        search_id bigint, searched_at timestamp, place string, question string,
+        hits array<struct<title: string, link: string>>""",
+    "news_articles": "article_id bigint, link string, fetched_at timestamp, text string",
 }
 
 # Parents first: a traffic row points to a road and to a weather row.

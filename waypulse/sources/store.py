@@ -1,11 +1,21 @@
 """The store: roads, weather and traffic, and the quarantine for what could not be loaded."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waypulse.sources import folders
-from waypulse.sources.datasets import table_path
+from waypulse.sources.datasets import CARRIED_OVER, EDITIONS, current_table_path, table_path
 from waypulse.sources.schemas import QUARANTINE, TABLES
-from waypulse.sources.tables import Table
+from waypulse.sources.tables import Snapshots, Table
+from waypulse.workspace import run_together
+
+_LAYOUTS = {
+    "roads": {},
+    "weather_data": {"time_column": "recorded_at", "lookup_column": "weather_id"},
+    "traffic_data": {"time_column": "recorded_at"},
+}
 
 
 class Quarantine:
@@ -34,14 +44,45 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, location: str, base: str | None = None):
-        def table(name: str, time_column: str | None = None, lookup_column: str | None = None) -> Table:
-            has_base = base and folders.exists(spark, table_path(base, name))
-            base_path = table_path(base, name) if has_base else None
-            return Table(spark, table_path(location, name), TABLES[name], time_column, base_path, lookup_column)
-
         self.spark = spark
         self.location = location
-        self.roads = table("roads")
-        self.weather = table("weather_data", "recorded_at", "weather_id")
-        self.traffic = table("traffic_data", "recorded_at")
+        self.base = base
         self.quarantine = Quarantine(spark, location)
+        self._held: dict[str, Table] = {}
+
+    @property
+    def roads(self) -> Table:
+        return self.table("roads")
+
+    @property
+    def weather(self) -> Table:
+        return self.table("weather_data")
+
+    @property
+    def traffic(self) -> Table:
+        return self.table("traffic_data")
+
+    def table(self, name: str) -> Table:
+        """A table in its newest edition. One that was rewritten holds the rows of its base itself."""
+        if name in self._held:
+            return self._held[name]
+        path = current_table_path(self.spark, self.location, name)
+        base = self.base and path == table_path(self.location, name) and current_table_path(self.spark, self.base, name)
+        base = base if base and folders.exists(self.spark, base) else None
+        return Table(self.spark, path, TABLES[name], base=base, **_LAYOUTS[name])
+
+    def holding(self, *names: str) -> "Store":
+        """The store for the only writer of these tables; see :meth:`Table.held`."""
+        store = Store(self.spark, self.location, self.base)
+        store._held = {name: self.table(name).held() for name in names}
+        return store
+
+    def rewrite(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of some tables, all at once, by a new edition. The earlier ones stay as they are."""
+
+        def write(folder: str) -> None:
+            edition = Store(self.spark, folder)
+            loads = (partial(edition.table(name).append, rows, CARRIED_OVER) for name, rows in tables.items())
+            run_together(self.spark, *loads)
+
+        Snapshots(self.spark, f"{self.location}/{EDITIONS}").replace(write)

@@ -3,22 +3,26 @@
 Each table expects one writer at a time, and a file system that renames a folder atomically.
 """
 
-import re
+import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampType
 
-from waypulse.functions.time import utc_day
+from waypulse.functions.time import EPOCH, MICROSECOND, micros, utc_day
 from waypulse.operators.history import Span, in_ranges, missing_from, narrow_history, time_spans, within
 from waypulse.operators.keyed import assign_ids, assign_ids_in_place, last_per_key
 from waypulse.sources import folders
-from waypulse.sources.datasets import empty_table, read_parquet
+from waypulse.sources.datasets import empty_table, literal_path, read_parquet
+
+_ROW_COUNT = "row_count"
+_TOTALS_FILE = "_totals.json"
+_EARLIEST = "earliest_time"
 
 
 @dataclass(frozen=True)
@@ -26,9 +30,10 @@ class Table:
     """A table that grows by all-or-nothing loads, each a folder ``load=<number>~<name>``.
 
     With a ``time_column``, a load has a folder per UTC day and its name ends in ``~<first>~<last>``
-    day, so that a job lists and reads only the days it works on. ``base`` is an existing Parquet
+    second, so that a job lists and reads only the loads it works on. ``base`` is an existing Parquet
     table whose rows count as this table's first; it is neither copied nor changed. The files keep
     a Bloom filter of the ``lookup_column``, so that a search for a few of its values skips nearly all.
+    A day has a folder for each value of the column ``split_by``.
     """
 
     spark: SparkSession
@@ -37,6 +42,8 @@ class Table:
     time_column: str | None = None
     base: str | None = None
     lookup_column: str | None = None
+    split_by: str | None = None
+    _held_names: list[str] | None = field(default=None, compare=False, repr=False)
 
     @cached_property
     def columns(self) -> list[str]:
@@ -45,18 +52,23 @@ class Table:
 
     def create(self) -> None:
         """Create the table if it is absent, and refuse one that cannot take loads."""
-        if self._is_closed(folders.children(self.spark, self.path)):
+        if self._is_closed(self._names()):
             raise ValueError(f"cannot add to {self.path}: it is a single file or partitioned by its own columns")
         folders.make(self.spark, self.path)
 
+    def held(self) -> "Table":
+        """The table for its only writer, such as a stream, which lists it once and then knows what it has added."""
+        return replace(self, _held_names=folders.children(self.spark, self.path))
+
     def loads(self, *spans: Span) -> list[str]:
-        """The folder names of the loads, oldest first; with ``spans``, of those that have days in one."""
+        """The folder names of the loads, oldest first; with ``spans``, of those whose times reach into one."""
+        wanted = [(_second(first), _second(last)) for first, last in spans]
 
-        def has_days(name: str, first: datetime, last: datetime) -> bool:
-            return name.split("~")[-2] <= last.date().isoformat() and first.date().isoformat() <= name.split("~")[-1]
+        def is_wanted(name: str) -> bool:
+            *_, start, end = name.split("~")
+            return any(start <= last and first[: len(end)] <= end for first, last in wanted)
 
-        names = folders.children(self.spark, self.path, "load=")
-        return [name for name in names if not spans or any(has_days(name, *span) for span in spans)]
+        return [name for name in self._names() if name.startswith("load=") and (not spans or is_wanted(name))]
 
     def read(self, *spans: Span) -> DataFrame:
         """All rows, or those whose time lies in one of the ``spans``."""
@@ -64,12 +76,11 @@ class Table:
 
     def initial(self) -> DataFrame:
         """The rows that came by no load: those of the base, and of any other files in the table's folder."""
-        names = folders.children(self.spark, self.path)
+        names = self._names()
         rows = read_parquet(self.spark, self.base, self.schema) if self.base else empty_table(self.spark, self.schema)
         if self._is_closed(names):
             return rows.union(read_parquet(self.spark, self.path, self.schema))
-        # Spark takes a path as a pattern, so the signs that mean something in one are escaped.
-        others = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names if not name.startswith(("load=", "_", "."))]
+        others = [literal_path(name) for name in names if not name.startswith(("load=", "_", "."))]
         if not others:
             return rows
         reader = self.spark.read.schema(self.schema)
@@ -87,7 +98,7 @@ class Table:
         rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
         if spans:
             rows = rows.where(in_ranges("utc_day", ([f"DATE '{moment.date()}'" for moment in span] for span in spans)))
-        return within(rows, self.time_column, *spans).drop("utc_day")
+        return within(rows, self.time_column, *spans).select(*self.columns, "load")
 
     def append(self, rows: DataFrame, load: str | None = None, number_by: Sequence[str] = ()) -> list[str]:
         """Add ``rows`` as one load, unless a ``load`` of this name exists; returns its folder, none if empty.
@@ -99,30 +110,68 @@ class Table:
         if finished := [name for name in loads if name.split("~")[1] == load]:
             return finished
         with folders.staging(self.spark, self.path) as staged:
-            write = self._write_by_day if self.time_column else self._write_whole
-            write(rows, staged, number_by)
-            days = [name.partition("=")[2] for name in folders.children(self.spark, staged, "utc_day=")]
-            if not days and read_parquet(self.spark, staged, self.schema).isEmpty():
+            write, seen = self._write_by_day if self.time_column else self._write_whole, Observation()
+            write(rows, staged, number_by, seen)
+            has_days = folders.children(self.spark, staged, "utc_day=")
+            if not has_days and read_parquet(self.spark, staged, self.schema).isEmpty():
                 return []
-            folder = "~".join([f"load={len(loads):09d}", load or uuid.uuid4().hex, *days[:1], *days[-1:]])
+            observed = seen.get
+            times = [observed.pop(_EARLIEST), observed[self.time_column]] if self.time_column else []
+            seconds = [_second(EPOCH + (time or 0) * MICROSECOND) for time in times]
+            folder = "~".join([f"load={len(loads):09d}", load or uuid.uuid4().hex, *seconds])
+            totals = _combined(self._totals_of_loads(), observed)
+            folders.write_text(self.spark, f"{staged}/{_TOTALS_FILE}", json.dumps(totals))
             folders.move(self.spark, staged, f"{self.path}/{folder}")
+        if self._held_names is not None:
+            self._held_names.append(folder)
         return [folder]
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose key the table lacks."""
         self.append(missing_from(self.read(), rows, keys))
 
+    def totals(self, time_column: str) -> DataFrame:
+        """One row with the number of rows and the latest time in a column.
+
+        Loads are counted while they are written, and the last holds the totals of all. So only the rows that came by
+        no load are read.
+        """
+        loaded = self._totals_of_loads()
+        latest = F.greatest(F.max(time_column), F.timestamp_micros(F.lit(loaded[time_column]).cast("bigint")))
+        return self.initial().agg((F.count("*") + loaded[_ROW_COUNT]).alias(_ROW_COUNT), latest.alias(time_column))
+
     def highest_id(self) -> int:
         """The greatest id in the first column, at least 0.
 
-        Ids rise from load to load, so only the last is read. Of the rows that came by no load, Parquet's
-        statistics let the scan skip all that cannot beat it.
+        Of the rows that came by no load, Parquet's statistics let the scan skip all that cannot beat the loads' highest.
         """
-        id_column, highest, newest = F.col(self.columns[0]), 0, self.loads()[-1:]
-        for rows in [*(self.read_loads([name]) for name in newest), self.initial()]:
-            if higher := rows.where(id_column > highest).select(id_column).orderBy(id_column.desc()).first():
-                highest = higher[0]
-        return highest
+        id_column, highest = F.col(self.columns[0]), max(self._totals_of_loads()[self.columns[0]] or 0, 0)
+        higher = self.initial().where(id_column > highest).select(id_column).orderBy(id_column.desc()).first()
+        return higher[0] if higher else highest
+
+    def _names(self) -> list[str]:
+        return folders.children(self.spark, self.path) if self._held_names is None else self._held_names
+
+    def _measures(self) -> dict[str, Column]:
+        first, *_ = fields = StructType.fromDDL(self.schema).fields
+        ids = {first.name: F.max(first.name)} if isinstance(first.dataType, IntegralType) else {}
+        times = {one.name: F.unix_micros(F.max(one.name)) for one in fields if one.dataType == TimestampType()}
+        return {_ROW_COUNT: F.count("*"), **ids, **times}
+
+    def _totals_of_loads(self) -> dict[str, int | None]:
+        """As the last load has noted them. If it has not, the loads are read."""
+        loads, measures = self.loads(), self._measures()
+        if not loads:
+            return {**dict.fromkeys(measures), _ROW_COUNT: 0}
+        noted = json.loads(folders.read_text(self.spark, f"{self.path}/{loads[-1]}/{_TOTALS_FILE}") or "{}")
+        if noted.keys() >= measures.keys():
+            return {name: noted[name] for name in measures}
+        return self.read_loads(loads).agg(*(total.alias(name) for name, total in measures.items())).first().asDict()
+
+    def _observed(self, rows: DataFrame, seen: Observation) -> DataFrame:
+        """Measured in the stage that writes, a row counts once, however often earlier stages were run."""
+        earliest = {_EARLIEST: F.unix_micros(F.min(self.time_column))} if self.time_column else {}
+        return rows.observe(seen, *(total.alias(name) for name, total in {**self._measures(), **earliest}.items()))
 
     def _is_closed(self, names: Sequence[str]) -> bool:
         """Whether a table that lists these names has a layout beside which no load could be read."""
@@ -136,22 +185,23 @@ class Table:
         writer = rows.write.option(f"parquet.bloom.filter.enabled#{self.lookup_column}", True)
         return writer.option("parquet.bloom.filter.adaptive.enabled", True)
 
-    def _write_whole(self, rows: DataFrame, path: str, number_by: Sequence[str]) -> None:
+    def _write_whole(self, rows: DataFrame, path: str, number_by: Sequence[str], seen: Observation) -> None:
         if number_by:
             rows = assign_ids(rows, self.columns[0], number_by, self.highest_id())
-        self._writer(rows.select(*self.columns)).parquet(path)
+        self._writer(self._observed(rows.select(*self.columns), seen)).parquet(path)
 
-    def _write_by_day(self, rows: DataFrame, path: str, number_by: Sequence[str]) -> None:
+    def _write_by_day(self, rows: DataFrame, path: str, number_by: Sequence[str], seen: Observation) -> None:
         """Ranges of time and key give each task an even share, however hot an instant, and few days to write.
 
         The same shuffle and sort serve to number the rows, and let a reader skip most of a day's files.
         """
         order = list(dict.fromkeys([self.time_column, *(number_by or self.columns[:1])]))
         ranges = rows.repartitionByRange(*order).withColumn("utc_day", utc_day(self.time_column))
-        ranges = ranges.sortWithinPartitions("utc_day", *order)
+        split = ["utc_day", *filter(None, [self.split_by])]
+        ranges = ranges.sortWithinPartitions(*split, *order)
         if number_by:
             ranges = assign_ids_in_place(ranges, self.columns[0], self.highest_id())
-        self._writer(ranges.select(*self.columns, "utc_day")).partitionBy("utc_day").parquet(path)
+        self._writer(self._observed(ranges.select(*self.columns, "utc_day"), seen)).partitionBy(*split).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -166,6 +216,10 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 50
 
+    def held(self) -> "KeyedTable":
+        """The table for its only writer; see :meth:`Table.held`."""
+        return replace(self, changes=self.changes.held())
+
     def read(self, *spans: Span) -> DataFrame:
         """The current row of every key, or of those whose time lies in one of the ``spans``."""
         return self._current(spans, lambda versions: versions)
@@ -215,3 +269,13 @@ class Snapshots:
         target = f"{self.path}/version={number:09d}"
         folders.publish(self.spark, target, write)
         return target
+
+
+def _second(moment: datetime) -> str:
+    """The UTC second as a text that sorts by time and suits a folder's name."""
+    return (EPOCH + micros(moment) * MICROSECOND).isoformat()[:19].replace(":", "")
+
+
+def _combined(totals: dict[str, int | None], more: dict[str, int | None]) -> dict[str, int | None]:
+    greatest = {name: max({value, more[name]} - {None}, default=None) for name, value in totals.items()}
+    return {**greatest, _ROW_COUNT: totals[_ROW_COUNT] + more[_ROW_COUNT]}
