@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 ERROR_LEVELS = ["ERROR", "CRITICAL"]
 SCHEDULER_JOB = "airflow"
+# The labels that dashboards choose by, which the log store also keeps as columns.
+PROMOTED_LABELS = ["job", "component", "stage", "level", "log_level"]
 
 
 def label(name: str) -> Column:
@@ -12,6 +14,11 @@ def label(name: str) -> Column:
     return F.coalesce(F.col("labels")[name], F.lit(""))
 
 
+def promoted_column(name: str) -> str:
+    """The name of the column in which the log store keeps a promoted label."""
+    return f"label_{name}"
+
+
 def label_columns(*names: str) -> list[Column]:
     """One column per label, named after it."""
     return [label(name).alias(name) for name in names]

@@ -1,23 +1,30 @@
 """Shipping and filing application logs, and refreshing the dashboards."""
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypulse.functions.time import instant
 from waypulse.operators.history import missing_from
+from waypulse.operators.live_view import application_panels, stages_at_refreshes, times_in_view
 from waypulse.operators.log_payloads import refused_messages, split_messages, viewer_entries
 from waypulse.operators.log_records import encode_push_payloads, format_records
+from waypulse.operators.log_search import LogFilter
 from waypulse.operators.panels import dashboard_panels, log_facts, roll_up
-from waypulse.operators.series import Steps
+from waypulse.operators.series import STEP, WINDOW, Steps
 from waypulse.sources import folders
 from waypulse.sources.datasets import read_table, table_path
 from waypulse.sources.log_files import write_text_logs
+from waypulse.sources.log_store import LogTable
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.store import Quarantine
 from waypulse.sources.tables import Snapshots, Table
 from waypulse.workspace import materialize, run_together
 
+LIVE_RANGE = timedelta(minutes=5)
+
 
 def ship_logs(spark: SparkSession, data_dir: str, output: str) -> Table:
     """Add push payloads for the records not yet shipped to the ``log_payloads`` table of ``output``."""
@@ -71,3 +78,34 @@ def refresh_dashboards(spark: SparkSession, data_dir: str, output: str, shown: S
         lambda folder: run_together(spark, *(partial(write_panel, folder, name) for name in panels))
     )
     return {name: spark.read.schema(schemas[name]).parquet(table_path(version, name)) for name in panels}
+
+
+def refresh_live(
+    logs: LogTable,
+    as_of: datetime,
+    period: timedelta = LIVE_RANGE,
+    job: str | None = None,
+    component: str | None = None,
+    step: timedelta = STEP,
+) -> dict[str, DataFrame]:
+    """One refresh of an open dashboard, from the entries that had arrived by ``as_of``: its ``stages``, and its panels.
+
+    The store is read once, and only for the job and for the times that the ``period`` and its first window cover. So a
+    refresh costs the same however long the history is, and however much other jobs log.
+    """
+    chosen = {name: value for name, value in (("job", job), ("component", component)) if value is not None}
+    shown = Steps(as_of - period, as_of, step, WINDOW, as_of)
+    needed = times_in_view(Steps(as_of, as_of, window=period + max(period, WINDOW), origin=as_of))
+    entries = materialize(logs.search(LogFilter(chosen), needed).where(F.col("ingested_at") <= instant(as_of)))
+    panels = {name: panel(log_facts(entries)) for name, panel in application_panels(shown).items()}
+    return {"stages": stages_at_refreshes(entries, Steps(as_of, as_of, window=period, origin=as_of)), **panels}
+
+
+def publish_panels(panels: dict[str, DataFrame], output: str) -> str:
+    """Write panels as the tables of a new version of ``output``, which replaces the last at once; returns its folder."""
+    spark = next(iter(panels.values())).sparkSession
+
+    def write(folder: str) -> None:
+        run_together(spark, *(partial(rows.write.parquet, table_path(folder, name)) for name, rows in panels.items()))
+
+    return Snapshots(spark, output).replace(write)

@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.functions.json import json_string, with_json, with_record
-from waypulse.functions.labels import ERROR_LEVELS, SCHEDULER_JOB, label, label_columns, sorted_labels
+from waypulse.functions.labels import ERROR_LEVELS, SCHEDULER_JOB, label, label_columns, promoted_column, sorted_labels
 from waypulse.functions.text import matches_whole, null_if_empty
 from waypulse.functions.time import instant, resolve_time, utc_day
 from waypulse.operators.keyed import top_per_key
@@ -35,11 +35,15 @@ class LogFilter:
 
 
 def select_logs(entries: DataFrame, tests: LogFilter) -> DataFrame:
-    """The entries that pass all ``tests``."""
+    """The entries that pass all ``tests``. A label that has a column of its own is tested there, at the scan."""
+
+    def value_of(name: str) -> Column:
+        return F.col(promoted_column(name)) if promoted_column(name) in entries.columns else label(name)
+
     conditions = [
-        *(label(name) == value for name, value in tests.labels.items()),
+        *(value_of(name) == value for name, value in tests.labels.items()),
         *(F.col("line").contains(text) for text in tests.contains),
-        *(matches_whole(label(name), pattern) for name, pattern in tests.label_patterns.items()),
+        *(matches_whole(value_of(name), pattern) for name, pattern in tests.label_patterns.items()),
         *(F.col("line").rlike(pattern) for pattern in tests.line_patterns),
     ]
     for condition in conditions:

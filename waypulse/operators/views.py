@@ -39,11 +39,16 @@ class View:
         start = None if self.period is None else self.as_of - self.period
         return Steps(start, self.as_of, self.step, self.window or self.step, self.as_of or EPOCH)
 
-    def select(self, entries: DataFrame) -> DataFrame:
-        """The log entries that match the patterns."""
+    @property
+    def tests(self) -> LogFilter:
+        """What an entry must match to be shown."""
         patterns = {"job": self.job, "component": self.component, "stage": self.stage}
         chosen = {name: pattern for name, pattern in patterns.items() if pattern is not None}
-        return select_logs(entries, LogFilter(label_patterns=chosen, line_patterns=[self.line] if self.line else []))
+        return LogFilter(label_patterns=chosen, line_patterns=[self.line] if self.line else [])
+
+    def select(self, entries: DataFrame) -> DataFrame:
+        """The log entries that match the patterns."""
+        return select_logs(entries, self.tests)
 
     def in_period(self, entries: DataFrame) -> DataFrame:
         """The log entries from the start of the period through ``as_of``."""

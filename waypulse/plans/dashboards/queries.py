@@ -8,13 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypulse.jobs.logs import refresh_dashboards
+from waypulse.jobs.logs import LIVE_RANGE, refresh_dashboards
 from waypulse.operators import panels
+from waypulse.operators.live_view import stages_at_refreshes, times_in_view
 from waypulse.operators.series import Steps
 from waypulse.operators.views import View, answer_requests
 from waypulse.plans.defaults import AS_OF, DASHBOARD_RANGE
 from waypulse.sources.datasets import read_table, stream_table
-from waypulse.streaming.logs import metrics_table, track_log_metrics
+from waypulse.sources.log_store import log_table, read_logs
+from waypulse.streaming.logs import metrics_table, store_entries, track_log_metrics
 from waypulse.workspace import scratch_folder
 
 # What the panels show unless they are given another view.
@@ -147,6 +149,20 @@ def dashboard_refresh_job(
     return reduce(DataFrame.union, (summarize(name, table) for name, table in stored.items()))
 
 
+def dashboard_live_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = AS_OF - DASHBOARD_RANGE,
+    end: datetime = AS_OF,
+    every: timedelta = timedelta(seconds=5),
+    period: timedelta = LIVE_RANGE,
+) -> DataFrame:
+    """Put the entries in a log store, and give what an open dashboard showed of each stage at every refresh."""
+    location, refreshes = scratch_folder(spark, "log-store"), Steps(start, end, every, period, start)
+    store_entries(stream_table(spark, data_dir, "log_entries"), location).awaitTermination()
+    return stages_at_refreshes(log_table(spark, location).read(times_in_view(refreshes)), refreshes)
+
+
 def log_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log entries into sliding line and error counts per stage, and return them."""
     location = scratch_folder(spark, "log-metrics")
@@ -155,4 +171,4 @@ def log_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
-    return panels.log_facts(view.select(read_table(spark, data_dir, "log_entries")))
+    return panels.log_facts(read_logs(spark, data_dir, view.tests))

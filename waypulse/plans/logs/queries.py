@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypulse.functions.labels import label_columns
+from waypulse.functions.labels import SCHEDULER_JOB, label_columns
 from waypulse.jobs.logs import file_logs, ship_logs, split_job_messages
 from waypulse.operators import log_payloads, task_logs
 from waypulse.operators.log_records import shipped_entries
@@ -17,7 +17,6 @@ from waypulse.operators.log_search import (
     label_values,
     latest_per_job,
     logs_in_range,
-    select_logs,
     stream_cardinality,
     task_labels_table,
 )
@@ -25,6 +24,7 @@ from waypulse.operators.views import View
 from waypulse.plans.defaults import AS_OF
 from waypulse.sources.datasets import read_table, stream_table
 from waypulse.sources.log_files import read_text_logs
+from waypulse.sources.log_store import read_logs
 from waypulse.streaming.logs import ingest_pushes, ingest_task_logs, read_deliveries, task_entry_table
 from waypulse.workspace import scratch_folder
 
@@ -77,13 +77,13 @@ def log_search(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Search the log store by labels, line text and time range; by default, for slow provider calls."""
-    found = select_logs(logs_in_range(read_table(spark, data_dir, "log_entries"), as_of, start, end), tests)
+    found = logs_in_range(read_logs(spark, data_dir, tests), as_of, start, end)
     return found.select("entry_id", "ts", *label_columns("job", "stage"), "line")
 
 
 def latest_logs(spark: SparkSession, data_dir: str, n: int = 500, view: View = View()) -> DataFrame:
     """Fetch the ``n`` newest log entries of each job, of those in the view."""
-    return latest_per_job(view.in_period(view.select(read_table(spark, data_dir, "log_entries"))), n)
+    return latest_per_job(view.in_period(read_logs(spark, data_dir, view.tests)), n)
 
 
 def log_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def log_fields_table(
 
 def task_log_labels_table(spark: SparkSession, data_dir: str, contains: str = "") -> DataFrame:
     """Show the scheduler's log entries as a table of workflow, task and level."""
-    return task_labels_table(read_table(spark, data_dir, "log_entries"), contains)
+    return task_labels_table(read_logs(spark, data_dir, LogFilter({"job": SCHEDULER_JOB})), contains)
 
 
 def log_viewer_entries(spark: SparkSession, data_dir: str) -> DataFrame:
