@@ -1,8 +1,4 @@
-"""Following the scheduler's log files while they are still being written.
-
-Spark's file streams read a file once. Here each pass lists the folder, compares every file's size with the
-one it had, and takes the lines that have been completed since its remembered position.
-"""
+"""Following the scheduler's log files while they are still being written."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,71 +6,68 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.operators.task_logs import TASK_ENTRY, as_log_entries, parse_lines, with_task_labels
 from waypulse.sources.datasets import table_path
-from waypulse.sources.log_files import list_growing_logs
+from waypulse.sources.growing_logs import BYTES_PER_TASK, stream_growing_logs
+from waypulse.sources.log_store import LogTable, log_table
 from waypulse.sources.tables import KeyedTable, Table
 from waypulse.streaming.runner import start_stream
-from waypulse.workspace import materialize, unique_name
-
-_POSITIONS = "file_path string, end_offset bigint, line_no int, seen_bytes bigint"
-# In this character set every byte is one character, so text functions count and cut bytes.
-_BYTES = "ISO-8859-1"
-_MAX_BROADCAST_FILES = 200_000
+from waypulse.workspace import materialize
 
+_FILE = ["file_path", "is_rotated"]
+_PIECE = [*_FILE, "piece_start"]
 
-def followed_entry_table(spark: SparkSession, location: str) -> Table:
-    """The followed lines as a ``log_entries`` table, each with the ``end_offset`` of its line feed in its file."""
-    return Table(spark, table_path(location, "log_entries"), f"{TASK_ENTRY}, end_offset bigint", "ts")
 
+def followed_entry_table(spark: SparkSession, location: str) -> LogTable:
+    """The followed lines as a ``log_entries`` table.
 
-def follow_log_folder(spark: SparkSession, root: str, location: str, every: str) -> StreamingQuery:
-    """Run :func:`catch_up` on the folder tree ``root`` at an interval such as ``"5 seconds"``."""
-    clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-    return start_stream(clock, lambda *_: catch_up(list_growing_logs(spark, root), location), location, "logs", every)
+    ``header`` is what stood before ``line`` in the file, and ``end_offset`` the position after its line feed.
+    """
+    return log_table(spark, location, f"{TASK_ENTRY}, header string, end_offset bigint")
 
 
-def catch_up(files: DataFrame, location: str, load: str | None = None) -> None:
-    """Add the lines that were completed since the last pass to :func:`followed_entry_table`, as one ``load``.
+def follow_log_folder(
+    spark: SparkSession, root: str, location: str, every: str | None = None, bytes_per_task: int = BYTES_PER_TASK
+) -> StreamingQuery:
+    """Keep adding the lines that the ``.log`` files below ``root`` gain to :func:`followed_entry_table`, each once.
 
-    ``files`` is as :func:`list_growing_logs` gives it. A line waits until its line feed is written. A file that has
-    shrunk is read from its start again, and its line numbers go on.
+    A line waits until its line feed is written. A file that was replaced or emptied is read, and numbered, from its
+    start. If it was rotated to a name such as ``task.log.1``, what it had still gained is read from there.
     """
-    spark, load = files.sparkSession, load or unique_name("pass")
-    entries = followed_entry_table(spark, location)
-    positions = KeyedTable(Table(spark, table_path(location, "log_positions"), _POSITIONS), ["file_path"])
-    # After a stop between the two writes of a pass, its entries tell the positions.
-    for last in entries.loads()[-1:]:
-        reached = _reached(entries.read_loads([last])).withColumn("seen_bytes", F.col("end_offset"))
-        positions.upsert(reached, last.split("~")[1])
-
-    tails = materialize(_unread(files.where(F.col("file_path").endswith(".log")), positions.read()))
-    lines = materialize(_complete_lines(tails))
-    entries.append(as_log_entries(lines), load, number_by=["file_path", "line_no"])
-    reached = _reached(tails.unionByName(lines, allowMissingColumns=True))
-    positions.upsert(reached.join(tails.select("file_path", "seen_bytes"), "file_path"), load)
-
-
-def _unread(files: DataFrame, positions: DataFrame) -> DataFrame:
-    """The position of each file whose size has changed, and the ``tail`` after it. Older files are not opened."""
-    listed = files.drop("content").join(positions, "file_path", "left").fillna(0)
-    changed = materialize(listed.where("length != seen_bytes"))
-    count, since = changed.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-    known = changed.select("file_path", "end_offset", "line_no")
-    recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(since).cast("bigint")))
-    opened = recent.join(F.broadcast(known) if count <= _MAX_BROADCAST_FILES else known, "file_path")
-    resumed = opened.withColumn("end_offset", F.expr("if(length(content) < end_offset, 0, end_offset)"))
-    tail = F.decode(F.expr("substring(content, int(end_offset) + 1)"), _BYTES)
-    return resumed.withColumns({"seen_bytes": F.length("content").cast("bigint"), "tail": tail}).drop("content")
-
-
-def _complete_lines(tails: DataFrame) -> DataFrame:
-    pieces = F.split("tail", "\n")
-    complete = F.posexplode(F.slice(pieces, 1, F.size(pieces) - 1)).alias("position", "raw")
-    lines = with_task_labels(tails).select("*", complete).drop("tail", "seen_bytes", "length")
-    read_so_far = F.sum(F.length("raw") + 1).over(Window.partitionBy("file_path").orderBy("position"))
-    text = F.make_valid_utf8(F.encode(F.regexp_replace("raw", r"\r\z", ""), _BYTES).cast("string"))
-    placed = {"line_no": F.expr("line_no + position + 1"), "end_offset": F.col("end_offset") + read_so_far}
-    return parse_lines(lines.withColumns({**placed, "line": text}).drop("position", "raw"))
-
-
-def _reached(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_path").agg(*(F.max(name).alias(name) for name in ("end_offset", "line_no")))
+    entries = followed_entry_table(spark, location).held()
+    counts = Table(spark, table_path(location, "log_line_counts"), "file_path string, lines bigint")
+    line_counts = KeyedTable(counts.held(), ["file_path"])
+
+    def handle(batch: DataFrame, load: str) -> None:
+        read = materialize(batch, spark)
+        pieces = materialize(_with_earlier_lines(read, line_counts))
+        entries.append(as_log_entries(_parsed(read, pieces)), load, number_by=[*_FILE, "end_offset"])
+        reached = F.max(F.col("earlier") + F.col("gained")).alias("lines")
+        line_counts.upsert(pieces.where("NOT is_rotated").groupBy("file_path").agg(reached), load)
+
+    return start_stream(stream_growing_logs(spark, root, bytes_per_task), handle, location, "followed_logs", every)
+
+
+def catch_up(spark: SparkSession, root: str, location: str, bytes_per_task: int = BYTES_PER_TASK) -> None:
+    """Run :func:`follow_log_folder` until the lines that are complete now are stored."""
+    has_listed = False
+    while not has_listed:
+        query = follow_log_folder(spark, root, location, bytes_per_task=bytes_per_task)
+        query.awaitTermination()
+        # After a stop, a run only finishes the interrupted batch and does not ask for new offsets.
+        has_listed = not query.lastProgress or "latestOffset" in query.lastProgress.durationMs
+
+
+def _with_earlier_lines(read: DataFrame, line_counts: KeyedTable) -> DataFrame:
+    """Each piece with its file's labels, the lines that it ``gained``, and the ``earlier`` lines of that file."""
+    pieces = materialize(read.groupBy(*_PIECE, "known_as").agg(F.max("line_in_piece").alias("gained")))
+    known = line_counts.lookup(pieces.select(F.col("known_as").alias("file_path"))).toDF("known_as", "lines")
+    so_far = F.sum("gained").over(Window.partitionBy(*_FILE).orderBy("piece_start"))
+    earlier = F.coalesce("lines", F.lit(0)) + so_far - F.col("gained")
+    return with_task_labels(pieces.join(known, "known_as", "left").withColumn("earlier", earlier))
+
+
+def _parsed(read: DataFrame, pieces: DataFrame) -> DataFrame:
+    text = F.regexp_replace(F.make_valid_utf8(F.col("raw").cast("string")), r"\r?\n\z", "")
+    lines = read.where("line_in_piece > 0").drop("known_as").join(pieces, _PIECE)
+    placed = lines.withColumns({"line_no": F.expr("int(earlier + line_in_piece)"), "text": text}).drop("raw")
+    parsed = parse_lines(placed.withColumn("line", F.col("text")))
+    return materialize(parsed.withColumn("header", F.expr("left(text, length(text) - length(message))")).drop("text"))
