@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from waypulse.sources.periods import PeriodTable
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.tables import Table
 
@@ -143,8 +144,8 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
 
 
 def wipe_rows(folder: Path | str) -> None:
-    """Deliberately corrupt the rows, but not the statistics, of all Parquet files below a folder."""
-    for path in [path for path in Path(folder).rglob("*.parquet") if path.is_file()]:
+    """Deliberately corrupt the rows, but not the statistics, of a Parquet file or all below a folder."""
+    for path in [path for path in (Path(folder), *Path(folder).rglob("*.parquet")) if path.is_file()]:
         described, content = pq.read_metadata(path).to_dict(), bytearray(path.read_bytes())
         for chunk in (chunk for group in described["row_groups"] for chunk in group["columns"]):
             start = chunk["data_page_offset"]
@@ -157,16 +158,20 @@ def wipe_rows(folder: Path | str) -> None:
 @contextmanager
 def failing_append(table: str, after_writing: bool = False) -> Iterator[None]:
     """Expect the block to be stopped at its write to ``table``: just before it, or just after."""
-    append = Table.append
 
-    def stop(self: Table, *args: object, **options: object) -> str:
-        if not self.path.endswith(f"/{table}.parquet"):
-            return append(self, *args, **options)
-        if after_writing:
-            append(self, *args, **options)
-        raise OSError("stopped for the test")
+    def stopping(kind: type, method: str) -> object:
+        write = getattr(kind, method)
 
-    with mock.patch.object(Table, "append", stop), pytest.raises(Exception, match="stopped for the test"):
+        def stop(self: Table | PeriodTable, *args: object, **options: object) -> object:
+            if not self.path.endswith(f"/{table}.parquet"):
+                return write(self, *args, **options)
+            if after_writing:
+                write(self, *args, **options)
+            raise OSError("stopped for the test")
+
+        return mock.patch.object(kind, method, stop)
+
+    with stopping(Table, "append"), stopping(PeriodTable, "upsert"), pytest.raises(Exception, match="stopped for the"):
         yield
 
 

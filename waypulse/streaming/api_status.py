@@ -1,12 +1,17 @@
 """Each provider's daily counters, kept current as calls land.
 
-There are only two keys a day, so keyed state would push nearly all calls through one task. The
-counters are merged from partial totals instead, which also makes the order of arrival irrelevant.
+There are only two counters a day, so state by counter would push nearly all calls through one task. The state holds
+the recent calls instead, evenly spread, to count each once. The counters are merged from partial totals, which also
+makes the order of arrival irrelevant.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waypulse.operators.answers import CALL_ORDER
 from waypulse.operators.api_usage import (
     API_DAY,
     api_calls,
@@ -15,36 +20,56 @@ from waypulse.operators.api_usage import (
     streak_spans,
     with_failure_streak,
 )
-from waypulse.operators.history import missing_from, time_spans
 from waypulse.sources.datasets import table_path
-from waypulse.sources.tables import KeyedTable, Table
+from waypulse.sources.periods import PeriodTable
+from waypulse.streaming.open_keys import OpenKeys
 from waypulse.streaming.runner import start_stream
 from waypulse.workspace import materialize
 
-_CALLS = "call_id bigint, fetched_at timestamp, day date, api string, kind string, outcome string"
+_CALL_IDS = "fetched_at timestamp, call_id bigint"
+_CALLS = f"{_CALL_IDS}, day date, api string, kind string, outcome string"
 _STATUS = """
     day date, api string, calls bigint, successes bigint, failures bigint, is_down boolean,
-    last_success decimal(38, 0), last_route_failure decimal(38, 0)"""
+    last_success decimal(38, 0), last_route_failure decimal(38, 0), midnight timestamp"""
+_HOUR = timedelta(hours=1)
 
 
-def status_table(spark: SparkSession, location: str) -> KeyedTable:
+def status_table(spark: SparkSession, location: str) -> PeriodTable:
     """The counters per UTC day and api."""
-    return KeyedTable(Table(spark, table_path(location, "api_status"), _STATUS), API_DAY)
+    return PeriodTable(spark, table_path(location, "api_status"), _STATUS, API_DAY, "midnight")
+
 
+def track_api_status(
+    responses: DataFrame, location: str, every: str | None = None, shards: int = OpenKeys.shards
+) -> StreamingQuery:
+    """Keep :func:`status_table` current, counting each call once however late its copy comes.
 
-def track_api_status(responses: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep :func:`status_table` current. A narrow ledger of calls makes each count once, however late its copy."""
+    The calls of an hour leave the state for a ledger when that hour closes. Only a late call is looked up there, in its
+    own hour. Failures are kept apart, since a late success may end a streak anywhere.
+    """
     spark = responses.sparkSession
-    ledger = Table(spark, table_path(location, "api_calls"), _CALLS, "fetched_at")
+    ledger = PeriodTable(spark, table_path(location, "api_calls"), _CALL_IDS, CALL_ORDER, "fetched_at", _HOUR)
+    failures = PeriodTable(spark, table_path(location, "api_failures"), _CALLS, CALL_ORDER, "fetched_at")
     status = status_table(spark, location)
 
-    def handle(batch: DataFrame, load: str) -> None:
-        calls = materialize(batch.distinct())
-        landed = ledger.append(missing_from(ledger.read(*time_spans(calls, "fetched_at")), calls, ["call_id"]), load)
-        if not landed:
-            return
-        gained = materialize(combine_totals(call_totals(ledger.read_loads(landed))))
+    def count(calls: DataFrame, load: str) -> None:
+        midnight = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400)
+        gained = materialize(combine_totals(call_totals(calls)).withColumn("midnight", midnight))
         totals = materialize(combine_totals(gained.union(status.lookup(gained).select(*gained.columns))))
-        status.upsert(with_failure_streak(totals, ledger.read(*streak_spans(totals))), load)
+        failures.upsert(calls.where("outcome = 'failure'"), load)
+        counters = with_failure_streak(totals, failures.read(*streak_spans(totals)))
+        status.upsert(materialize(counters.withColumn("midnight", midnight)), load)
+
+    def handle(changes: DataFrame, load: str) -> None:
+        kinds = changes.agg(F.collect_set("change")).first()[0]
+        if "late" in kinds:
+            copies = ledger.lookup(changes.where("change = 'late'"))
+            changes = materialize(changes.join(copies, CALL_ORDER, "left_anti"))
+        if {"open", "late"} & set(kinds):
+            count(changes.where("change != 'closed'"), load)
+        # Written last, or a replay would take this batch's own late calls for copies.
+        ledger.upsert(changes.where("change != 'open'"), load)
 
-    return start_stream(api_calls(responses).drop("status"), handle, location, "api_status", every)
+    recent_calls = OpenKeys(failures.columns, "fetched_at", period=_HOUR, shards=shards)
+    changes = recent_calls.track(api_calls(responses), "fetched_at")
+    return start_stream(changes, handle, location, "api_counters", every, "update")

@@ -1,11 +1,11 @@
-"""The log store's two inlets, pushed entries and scheduler files, and live counts over it."""
+"""The log store's inlets, for ready entries, pushed ones and scheduler files, and live counts over it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.functions.labels import ERROR_LEVELS, label, label_columns
-from waypulse.functions.time import from_epoch_nanos
+from waypulse.functions.time import ceil_time, from_epoch_nanos, micros
 from waypulse.operators.history import missing_from, time_spans
 from waypulse.operators.log_payloads import (
     ENTRY_IDENTITY,
@@ -16,12 +16,15 @@ from waypulse.operators.log_payloads import (
 )
 from waypulse.operators.panels import STAGE, having_labels
 from waypulse.operators.quality import as_rejects
-from waypulse.operators.series import count_over_time
+from waypulse.operators.series import STEP, WINDOW
 from waypulse.operators.task_logs import TASK_ENTRY, as_log_entries, parse_task_logs
 from waypulse.sources.datasets import table_path
+from waypulse.sources.log_store import LogTable, log_table
+from waypulse.sources.periods import PeriodTable
 from waypulse.sources.schemas import TABLES
 from waypulse.sources.store import Quarantine
-from waypulse.sources.tables import KeyedTable, Table
+from waypulse.sources.tables import Table
+from waypulse.streaming.open_keys import OpenKeys
 from waypulse.streaming.runner import start_stream
 from waypulse.workspace import materialize, run_together
 
@@ -29,11 +32,18 @@ _DELIVERIES = """
     label_set string, ts_ns bigint, line string, deliveries bigint, received_at timestamp, status string, ts timestamp,
     labels array<struct<key: string, value: string>>"""
 _METRICS = "job string, component string, stage string, step_ts timestamp, entries bigint, errors bigint"
+# An hour has sixty counts per stage, however many entries there are.
+_METRIC_SHARDS = 4
 
 
-def pushed_entry_table(spark: SparkSession, location: str) -> Table:
+def store_entries(entries: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    """Keep adding entries that have their ids, however late, to the log store at ``location``."""
+    return start_stream(entries, log_table(entries.sparkSession, location).held().append, location, "entries", every)
+
+
+def pushed_entry_table(spark: SparkSession, location: str) -> LogTable:
     """The accepted pushed entries, as a ``log_entries`` table."""
-    return Table(spark, table_path(location, "log_entries"), f"{TABLES['log_entries']}, label_set string", "ts")
+    return log_table(spark, location, f"{TABLES['log_entries']}, label_set string")
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
@@ -48,7 +58,7 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
     A watermark could not stand in for that rule, since it measures an entry against the times of others.
     """
     spark = payloads.sparkSession
-    accepted, deliveries = pushed_entry_table(spark, location), _delivery_table(spark, location)
+    accepted, deliveries = pushed_entry_table(spark, location).held(), _delivery_table(spark, location).held()
 
     def handle(batch: DataFrame, load: str) -> None:
         pairs = materialize(decode_pushes(batch))
@@ -72,14 +82,14 @@ def ingest_pushes(payloads: DataFrame, location: str, every: str | None = None)
     return start_stream(payloads.where(F.col("kind") == "push"), handle, location, "log_pushes", every)
 
 
-def task_entry_table(spark: SparkSession, location: str) -> Table:
+def task_entry_table(spark: SparkSession, location: str) -> LogTable:
     """The scheduler's lines, as a ``log_entries`` table that also has the labels as columns."""
-    return Table(spark, table_path(location, "log_entries"), TASK_ENTRY, "ts")
+    return log_table(spark, location, TASK_ENTRY)
 
 
 def ingest_task_logs(files: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep adding the lines of finished log files to :func:`task_entry_table`; the checkpoint lists those read."""
-    entries = task_entry_table(files.sparkSession, location)
+    entries = task_entry_table(files.sparkSession, location).held()
 
     def handle(batch: DataFrame, load: str) -> None:
         entries.append(as_log_entries(materialize(parse_task_logs(batch))), load, number_by=["file_path", "line_no"])
@@ -87,28 +97,39 @@ def ingest_task_logs(files: DataFrame, location: str, every: str | None = None)
     return start_stream(files, handle, location, "task_logs", every)
 
 
-def metrics_table(spark: SparkSession, location: str) -> KeyedTable:
+def metrics_table(spark: SparkSession, location: str) -> PeriodTable:
     """The lines and errors of each stage in the five minutes up to each whole minute."""
-    return KeyedTable(Table(spark, table_path(location, "log_metrics"), _METRICS, "step_ts"), [*STAGE, "step_ts"])
+    return PeriodTable(spark, table_path(location, "log_metrics"), _METRICS, [*STAGE, "step_ts"], "step_ts")
 
 
-def track_log_metrics(entries: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def track_log_metrics(
+    entries: DataFrame, location: str, every: str | None = None, shards: int = _METRIC_SHARDS
+) -> StreamingQuery:
     """Keep :func:`metrics_table` current with every entry that was at most a week old on its arrival.
 
-    A batch's counts are added to the stored ones of its own steps. So entries may come in any order,
-    which state that a watermark clears would not allow.
+    The counts of recent steps are kept in state, and closed by the times of arrival, which no sender's clock can upset.
+    Counts for closed steps are added to the stored ones, so entries may come in any order.
     """
-    metrics, counts = metrics_table(entries.sparkSession, location), ["entries", "errors"]
-
-    def handle(batch: DataFrame, load: str) -> None:
-        gained = materialize(count_over_time(batch, STAGE, counts=counts))
-        versions = gained.unionByName(metrics.lookup(gained)).groupBy(*metrics.keys)
-        metrics.upsert(versions.agg(*(F.sum(name).alias(name) for name in counts)), load)
-
-    is_error = label("level").isin(ERROR_LEVELS).cast("int").alias("errors")
-    admitted = entries.where(~is_too_old(F.col("ts_ns"), "ingested_at"))
-    counted = admitted.select("ts", *label_columns(*STAGE), F.lit(1).alias("entries"), is_error)
-    return start_stream(having_labels(counted, STAGE), handle, location, "log_metrics", every)
+    metrics = metrics_table(entries.sparkSession, location)
+    counts = OpenKeys(metrics.keys, "step_ts", {"entries": "sum", "errors": "sum"}, shards=shards)
+
+    def handle(changes: DataFrame, load: str) -> None:
+        current, late = (changes.where(F.col("change") == kind).drop("change") for kind in ("open", "late"))
+        if not late.isEmpty():
+            current = current.unionByName(materialize(counts.combine(late.unionByName(metrics.lookup(late)))))
+        metrics.upsert(current, load)
+
+    ts = F.unix_micros("ts")
+    steps = F.sequence(F.unix_micros(ceil_time("ts", STEP)), ts + (micros(WINDOW) - 1), F.lit(micros(STEP)))
+    counted = entries.where(~is_too_old(F.col("ts_ns"), "ingested_at")).select(
+        *label_columns(*STAGE),
+        F.explode(F.transform(steps, F.timestamp_micros)).alias("step_ts"),
+        F.lit(1).cast("bigint").alias("entries"),
+        label("level").isin(ERROR_LEVELS).cast("bigint").alias("errors"),
+        "ingested_at",
+    )
+    changes = counts.track(having_labels(counted, STAGE), "ingested_at")
+    return start_stream(changes, handle, location, "log_counts", every, "update")
 
 
 def _delivery_table(spark: SparkSession, location: str) -> Table:

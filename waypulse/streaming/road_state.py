@@ -10,6 +10,7 @@ from waypulse.functions.time import floor_time
 from waypulse.operators.congestion import at_known_spots, is_blocked, with_weather
 from waypulse.operators.history import parents_of
 from waypulse.sources.datasets import read_table, table_path
+from waypulse.sources.periods import PeriodTable
 from waypulse.sources.schemas import SPOT
 from waypulse.sources.tables import KeyedTable, Table
 from waypulse.streaming.runner import start_stream
@@ -35,7 +36,7 @@ def track_spots(traffic: DataFrame, data_dir: str, location: str, every: str | N
 
     The state is one row per spot, so it grows with the road network and not with time.
     """
-    spots = spot_table(traffic.sparkSession, location)
+    spots = spot_table(traffic.sparkSession, location).held()
     reading = F.struct("recorded_at", "traffic_id", "current_speed", "traffic_condition", "road_closure", "weather_id")
     latest = at_known_spots(traffic).groupBy(*SPOT).agg(F.max(reading).alias("latest"), F.count("*").alias("readings"))
 
@@ -56,18 +57,18 @@ def raise_alerts(traffic: DataFrame, data_dir: str, location: str, every: str |
     """Raise an alert for each road of ``data_dir`` and quarter hour in which most readings are severe or closed.
 
     A reading may be any amount late and still raise or withdraw an alert. The counts therefore live
-    in a table, of which a batch reads only its own days, and not in state that would grow for ever.
+    in a table, of which a batch reads a few files for each of its own days, and not in state that would grow for ever.
     """
     spark = traffic.sparkSession
-    history = Table(spark, table_path(location, "road_windows"), f"{_WINDOW_COUNTS}, was_raised boolean", "window_ts")
-    windows, alerts = KeyedTable(history, _ROAD_WINDOW), _alert_table(spark, location)
+    schema, alerts = f"{_WINDOW_COUNTS}, was_raised boolean", _alert_table(spark, location).held()
+    windows = PeriodTable(spark, table_path(location, "road_windows"), schema, _ROAD_WINDOW, "window_ts")
     is_raised = (F.col("readings") >= READINGS_FOR_ALERT) & (2 * F.col("bad") > F.col("readings"))
 
     def handle(batch: DataFrame, load: str) -> None:
         gained = materialize(_combine_counts(batch.withColumn("was_raised", F.lit(False))))
         before = windows.lookup(gained).withColumn("was_raised", is_raised)
-        counts = windows.upsert(_combine_counts(gained.unionByName(before)), load)
-        changed = counts.withColumn("is_raised", is_raised).where("is_raised OR was_raised")
+        windows.upsert(materialize(_combine_counts(gained.unionByName(before))), load)
+        changed = windows.lookup(gained).withColumn("is_raised", is_raised).where("is_raised OR was_raised")
         alerts.upsert(changed.join(read_table(spark, data_dir, "roads"), "road_id"), load)
 
     readings = traffic.where(F.isnotnull("road_id")).select(

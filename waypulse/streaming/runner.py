@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.workspace import materialize, short_lived_intermediates
@@ -37,3 +37,9 @@ def start_stream(
     writer = rows.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{location}/_checkpoints/{name}").start()
+
+
+def repeat(spark: SparkSession, action: Callable[[], object], location: str, every: str) -> StreamingQuery:
+    """Run ``action`` at an interval such as ``"5 seconds"``, with a checkpoint under ``location``."""
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return start_stream(ticks, lambda batch, load: action(), location, "ticks", every)
