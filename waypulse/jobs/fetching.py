@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waypulse.functions.json import is_json_object, json_field, with_json
-from waypulse.operators.answers import HTTP_OK, HTTP_RATE_LIMITED, MAX_ATTEMPTS, answers_for_polls
+from waypulse.jobs.landed_answers import Answered, LandedAnswers
+from waypulse.operators.answers import HTTP_OK, HTTP_RATE_LIMITED, MAX_ATTEMPTS, POLL_KINDS
 from waypulse.operators.discovery import valid_runs
 from waypulse.operators.history import narrow_history
 from waypulse.operators.keyed import assign_ids, top_per_key
 from waypulse.operators.messages import decode_polls
 from waypulse.operators.redaction import masked_url
 from waypulse.operators.requests import jittered_points, map_requests, point_requests, route_requests
-from waypulse.operators.routes import sampling_points
 from waypulse.sources.datasets import empty_table, read_tables, table_path
 from waypulse.sources.providers import Connection, provider, request_key
 from waypulse.sources.schemas import TABLES
@@ -40,6 +40,7 @@ class Fetcher:
 
     def __init__(self, spark: SparkSession, location: str, connection: Connection, quota: int | None = None):
         self.responses = Table(spark, table_path(location, "provider_responses"), _RESPONSES)
+        self._landed = LandedAnswers(spark, location, location)
         self._connection = connection
         self._quota = quota
         self._spent, self._paused_until = Counter(), {}
@@ -58,8 +59,8 @@ class Fetcher:
             due = due.where("kind = 'flow'").join(unsettled, "poll_id", "left_anti")
         self._finish(due)
 
-    def fetch_for_polls(self, polls: DataFrame, roads: DataFrame, others: DataFrame | None = None) -> DataFrame:
-        """Fetch the routes that polled roads still lack, then each poll's weather and flow; returns all responses.
+    def fetch_for_polls(self, polls: DataFrame, roads: DataFrame, others: DataFrame | None = None) -> Answered:
+        """Fetch the routes that polled roads still lack, then each poll's weather and flow.
 
         The requests in ``others`` go out together with the routes.
         """
@@ -68,9 +69,10 @@ class Fetcher:
         if others is not None:
             requests = requests.unionByName(others, allowMissingColumns=True)
         self.fetch(requests, ROUTE_RETRY_AFTER)
-        points = jittered_points(polls, sampling_points(polled, answers_for_polls(self.responses.read(), polls)))
-        self.fetch(point_requests(points, ("query_lat", "query_lon")))
-        return self.responses.read()
+        self._landed.catch_up()
+        points = self._landed.points(polls).join(polled, "road_id", "left_semi")
+        self.fetch(point_requests(jittered_points(polls, points), ("query_lat", "query_lon")))
+        return self._landed.for_polls(polls)
 
     def _unfinished(self, requests: DataFrame, retry_after: timedelta | None) -> DataFrame:
         """The requests that still need a call, with their ``request_key`` and the number of that ``attempt``."""
@@ -81,9 +83,11 @@ class Fetcher:
             return keyed.withColumn("attempt", F.lit(1))
 
         keyed = materialize(keyed)
-        # This range reaches the scan, which can then skip the files of most earlier requests.
-        might_match = F.col("request_key").between(*keyed.agg(F.min("request_key"), F.max("request_key")).first())
-        earlier = narrow_history(self.responses.read().where(might_match), keyed, ["request_key"])
+        self._landed.catch_up()
+        reach = keyed.agg(F.min("poll_id"), F.max("poll_id"), F.count_if(~F.col("kind").isin(POLL_KINDS)))
+        first, last, others = reach.fillna(0).first()
+        earlier = self._landed.responses([(first, last)], others > 0, _RESPONSES)
+        earlier = narrow_history(earlier, keyed, ["request_key"])
         if retry_after is not None:
             lifetime = F.when(F.col("is_good"), ROUTE_MAX_AGE).otherwise(retry_after)
             earlier = earlier.where(F.col("fetched_at") > F.current_timestamp() - lifetime)
@@ -144,4 +148,5 @@ class Fetcher:
 def fetch_all(spark: SparkSession, data_dir: str, fetcher: Fetcher) -> DataFrame:
     """Fetch what the discovery runs and the polls of a data folder need, and return all responses."""
     runs, roads, messages = read_tables(spark, data_dir, "discovery_runs", "roads", "topic_messages")
-    return fetcher.fetch_for_polls(materialize(decode_polls(messages)), roads, map_requests(valid_runs(runs)))
+    fetcher.fetch_for_polls(materialize(decode_polls(messages)), roads, map_requests(valid_runs(runs)))
+    return fetcher.responses.read()

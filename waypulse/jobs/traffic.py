@@ -41,16 +41,19 @@ def load_weather(store: Store, samples: DataFrame) -> DataFrame:
     return weather
 
 
-def load_polls(store: Store, polls: DataFrame, responses: DataFrame, load: str | None = None) -> DataFrame:
+def load_polls(
+    store: Store, polls: DataFrame, responses: DataFrame, load: str | None = None, points: DataFrame | None = None
+) -> DataFrame:
     """Sample ``polls`` and store their weather and traffic; returns each road's ``sampled`` and ``skipped`` rows.
 
     Traffic is written last, so none of its rows ever points to missing weather. Each write skips
     the keys that its table holds, which lets a rerun finish whatever a stop left undone, even if
     roads or answers were added meanwhile. The stored tables are read only around the times of
     the samples. ``load`` names a micro-batch's rejects, so that a replay does not repeat them.
+    Sampling ``points`` that are known already spare the reading of routes.
     """
     roads = narrow_history(store.roads.read(), polls, ["road_id"])
-    attempted = materialize(sample_polls(polls, roads, responses))
+    attempted = materialize(sample_polls(polls, roads, responses, points))
     samples = accepted_samples(attempted)
     spans = time_spans(samples, "recorded_at")
 

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypulse.operators.history import in_ranges, narrow_history, value_ranges
+from waypulse.operators.history import value_ranges
 from waypulse.operators.keyed import last_per_key
 
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
 MAX_ATTEMPTS = 3
 CALL_ORDER = ["fetched_at", "call_id"]
+POLL_KINDS = ["flow", "weather"]
 
 _POLLS_WORTH_SKIPPING = 100
 
@@ -24,7 +25,7 @@ def successful_answers(responses: DataFrame, kind: str, *columns: str) -> DataFr
 def newest_answers(responses: DataFrame, kind: str, key: str) -> DataFrame:
     """Per non-null ``key``, the ``body`` of its newest status-200 call of one kind."""
     answers = _successes(responses, kind).where(F.col(key).isNotNull()).select(key, *CALL_ORDER, "body")
-    return last_per_key(answers, [key], CALL_ORDER).select(key, "call_id", "body")
+    return last_per_key(answers, [key], CALL_ORDER).select(key, *CALL_ORDER, "body")
 
 
 def join_answers(requests: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,11 +37,9 @@ def join_answers(requests: DataFrame, answers: DataFrame, keys: Sequence[str]) -
     return requests.join(answers.hint("merge"), list(keys), "left")
 
 
-def answers_for_polls(responses: DataFrame, polls: DataFrame) -> DataFrame:
-    """Narrow all responses down for a batch of polls, at the scan: to its ranges of poll ids, and to its roads."""
-    of_batch = in_ranges("poll_id", value_ranges(polls, F.col("poll_id"), "sent_at", _POLLS_WORTH_SKIPPING))
-    per_poll = responses.where(F.col("kind").isin("flow", "weather") & of_batch)
-    return per_poll.unionByName(narrow_history(responses.where(F.col("kind") == "route"), polls, ["road_id"]))
+def poll_ranges(polls: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that hold the ids of all ``polls``, by which a scan can skip the answers to others."""
+    return value_ranges(polls, F.col("poll_id"), "sent_at", _POLLS_WORTH_SKIPPING)
 
 
 def _successes(responses: DataFrame, kind: str) -> DataFrame:

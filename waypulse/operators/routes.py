@@ -23,14 +23,16 @@ def sampling_interval(length_m: Column) -> Column:
     return F.least(F.greatest(length_m / SAMPLES_PER_ROUTE, F.lit(MIN_INTERVAL_M)), F.lit(MAX_INTERVAL_M))
 
 
-def read_routes(responses: DataFrame) -> DataFrame:
+def read_routes(responses: DataFrame, *kept: str) -> DataFrame:
     """The first leg of each road's newest route answer: ``points``, ``length_m`` and ``interval_m``.
 
-    ``status`` is ok, no_points, or no_route, for which the three columns are null.
+    ``status`` is ok, no_points, or no_route, for which the three columns are null. The answer's ``fetched_at``
+    and ``call_id`` can be ``kept``.
     """
     answers = with_numeric_record(newest_answers(responses, "route", "road_id"), "answer", "body", ROUTE_ANSWER)
     legs = answers.selectExpr(
         "road_id",
+        *kept,
         """explode_outer(filter(
             array(get(get(answer.routes, 0).legs, 0)),
             leg -> exists(leg.points, p -> p.latitude IS NULL OR p.longitude IS NULL) IS NOT TRUE
@@ -38,6 +40,7 @@ def read_routes(responses: DataFrame) -> DataFrame:
     )
     routes = legs.selectExpr(
         "road_id",
+        *kept,
         "CASE WHEN leg IS NULL THEN 'no_route' WHEN size(leg.points) > 0 THEN 'ok' ELSE 'no_points' END AS status",
         "if(leg IS NULL, NULL, coalesce(leg.points, array())) AS points",
         "if(leg IS NULL, NULL, coalesce(try_cast(leg.summary.lengthInMeters AS bigint), 0)) AS length_m",
@@ -52,8 +55,8 @@ def extract_routes(roads: DataFrame, responses: DataFrame) -> DataFrame:
     return described.select("road_id", "status", "point_count", "length_m", "interval_m")
 
 
-def thin_routes(routes: DataFrame) -> DataFrame:
-    """Replace each route's ``points`` by one row per point worth sampling.
+def with_kept_points(routes: DataFrame) -> DataFrame:
+    """Keep of each route's ``points`` those worth sampling, each with its ``point_idx`` in the whole route.
 
     The first point is kept, and then each one that lies ``interval_m`` or more, as the crow flies,
     from the last one kept. Since every choice depends on the one before, this is a fold over the route.
@@ -67,14 +70,20 @@ def thin_routes(routes: DataFrame) -> DataFrame:
         far = chord_m(F.element_at(kept, -1)["at"], point["at"]) >= F.col("least_chord_m")
         return F.when(far, F.concat(kept, F.array(point))).otherwise(kept)
 
-    others = [name for name in routes.columns if name != "points"]
     located = routes.withColumns(
         {"points": F.transform("points", locate), "least_chord_m": chord_of_arc_m(F.col("interval_m"))}
     )
     kept = F.aggregate("points", F.slice("points", 1, 1), keep_if_far)
-    return located.select(*others, F.posexplode(kept).alias("position", "point")).selectExpr(
-        *others, "point.point_idx", "position + 1 AS sample_no", "point.degrees.*"
-    )
+    flat = "transform(points, p -> struct(p.point_idx, p.degrees.latitude, p.degrees.longitude))"
+    typed = F.expr(flat).cast("array<struct<point_idx: int, latitude: double, longitude: double>>")
+    return located.withColumn("points", kept).withColumn("points", typed).drop("least_chord_m")
+
+
+def thin_routes(routes: DataFrame) -> DataFrame:
+    """Replace each route's ``points`` by one row per point that :func:`with_kept_points` keeps."""
+    others = [name for name in routes.columns if name != "points"]
+    placed = with_kept_points(routes).select(*others, F.posexplode("points").alias("position", "point"))
+    return placed.selectExpr(*others, "point.point_idx", "position + 1 AS sample_no", "point.latitude", "point.longitude")
 
 
 def sampling_points(roads: DataFrame, responses: DataFrame) -> DataFrame:

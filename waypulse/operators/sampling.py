@@ -32,16 +32,18 @@ SAMPLE_COLUMNS = [
 ]
 
 
-def sample_polls(polls: DataFrame, roads: DataFrame, responses: DataFrame) -> DataFrame:
+def sample_polls(
+    polls: DataFrame, roads: DataFrame, responses: DataFrame, points: DataFrame | None = None
+) -> DataFrame:
     """One row per poll and planned point, or a single row for a poll that has no points.
 
     ``status`` is ok for a sample. Otherwise it says what went wrong with the poll (unreadable,
     unknown_road, no_route) or with the point (no_answer, failed_call, no_speed).
 
-    A route is thinned once per road, weather is attached once per poll, and only the flow answers
-    of planned points are parsed. In a backlog, most of the others are not shuffled either.
+    A route is thinned once per road, unless its ``points`` are given. Weather is attached once per poll, and only
+    the flow answers of planned points are parsed. In a backlog, most of the others are not shuffled either.
     """
-    points = thin_routes(read_routes(responses)).select(
+    points = (thin_routes(read_routes(responses)) if points is None else points).select(
         "road_id",
         "point_idx",
         map_link("latitude", "longitude").alias("mapurl"),

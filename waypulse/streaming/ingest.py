@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.jobs.fetching import Fetcher
+from waypulse.jobs.landed_answers import Answered, LandedAnswers
 from waypulse.jobs.roads import load_roads
 from waypulse.jobs.traffic import load_polls
-from waypulse.operators.answers import answers_for_polls
 from waypulse.operators.messages import POLL_TOPIC, ROAD_TOPIC, decode_polls
-from waypulse.sources.datasets import read_table
 from waypulse.sources.providers import Connection
 from waypulse.sources.store import Store
 from waypulse.streaming.runner import start_stream
 from waypulse.workspace import materialize
 
-# Given a batch of polls, returns provider responses that include those for these polls and their roads.
-Answers = Callable[[DataFrame], DataFrame]
+# Given the store, returns the function that answers each batch of polls.
+Answers = Callable[[Store], Callable[[DataFrame], Answered]]
 
 
 def ingest_roads(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -30,10 +29,12 @@ def ingest_roads(messages: DataFrame, store: Store, every: str | None = None) ->
 
 def ingest_traffic(messages: DataFrame, store: Store, answers: Answers, every: str | None = None) -> StreamingQuery:
     """Keep turning polls into weather and traffic rows. Each batch reads the roads anew, so it sees new ones."""
+    store, answer = store.holding("weather_data", "traffic_data"), answers(store)
 
     def handle(batch: DataFrame, load: str) -> None:
         polls = materialize(decode_polls(batch))
-        load_polls(store, polls, answers_for_polls(answers(polls), polls), load)
+        points, responses = answer(polls)
+        load_polls(store, polls, responses, load, points)
 
     return start_stream(messages.where(F.col("topic") == POLL_TOPIC), handle, store.location, "traffic", every)
 
@@ -41,12 +42,17 @@ def ingest_traffic(messages: DataFrame, store: Store, answers: Answers, every: s
 def recorded_answers(data_dir: str) -> Answers:
     """Answer each batch from the ``provider_responses`` that have landed in a data folder by then.
 
-    Points whose answers land later are quarantined; a backfill loads them.
+    A route is thinned once, when it lands, and a batch opens only the files that hold its polls. Points whose answers
+    land later are quarantined; a backfill loads them.
     """
-    return lambda polls: read_table(polls.sparkSession, data_dir, "provider_responses")
+    return lambda store: LandedAnswers(store.spark, data_dir, store.location).for_polls
 
 
-def live_answers(store: Store, connection: Connection) -> Answers:
+def live_answers(connection: Connection) -> Answers:
     """Answer each batch by calling the providers. Answers land in the store first, so a replay asks nothing twice."""
-    fetcher = Fetcher(store.spark, store.location, connection)
-    return lambda polls: fetcher.fetch_for_polls(polls, store.roads.read())
+
+    def answers(store: Store) -> Callable[[DataFrame], Answered]:
+        fetcher = Fetcher(store.spark, store.location, connection)
+        return lambda polls: fetcher.fetch_for_polls(polls, store.roads.read())
+
+    return answers
