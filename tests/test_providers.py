@@ -5,6 +5,7 @@ import time
 from dataclasses import replace
 from datetime import date, timedelta
 from io import BytesIO
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import unquote
 
@@ -23,6 +24,7 @@ from waypulse.plans.providers.queries import flow_request_jitter, provider_fetch
 from waypulse.plans.sql import load_sql
 from waypulse.sources.datasets import stream_table
 from waypulse.sources.providers import Endpoint, HttpConnection, http_get, read_connection, replay
+from waypulse.sources.rate_limits import Limit, TokenBucket
 from waypulse.sources.store import Store
 from waypulse.streaming.api_status import status_table, track_api_status
 from waypulse.streaming.ingest import ingest_traffic, live_answers
@@ -106,8 +108,9 @@ def test_a_rerun_asks_only_for_unfinished_requests(spark, output):
 def test_a_route_that_failed_in_an_outage_is_asked_for_again_later(spark, output, connection, monkeypatch):
     def route_statuses_after(provider):
         polls, roads = frame(spark, POLLS, [(7, 1, at())]), frame(spark, "roads", [road(1)])
-        landed = Fetcher(spark, output, provider).fetch_for_polls(polls, roads)
-        return values_of(landed.where(F.col("kind") == "route"), "status")
+        fetcher = Fetcher(spark, output, provider)
+        fetcher.fetch_for_polls(polls, roads)
+        return values_of(fetcher.responses.read().where(F.col("kind") == "route"), "status")
 
     outage = replace(connection, get=lambda url, timeout_s: (503, ""))
     assert route_statuses_after(outage) == route_statuses_after(connection) == [503] * 3
@@ -205,8 +208,10 @@ def test_an_http_error_is_an_answer(monkeypatch):
 
 def test_a_connection_is_described_by_a_file(tmp_path):
     described = {"connections": 9, "endpoints": {"weather": {"url": "https://w.example/{request}", "timeout_s": 10}}}
+    described["limits"] = {"weather": {"calls_per_second": 2, "burst": 18}}
     (tmp_path / "providers.json").write_text(json.dumps(described))
-    expected = HttpConnection({"weather": Endpoint("https://w.example/{request}", None, 10)}, connections=9)
+    endpoints = {"weather": Endpoint("https://w.example/{request}", None, 10)}
+    expected = HttpConnection(endpoints, connections=9, limits={"weather": Limit(2, 18)})
     assert read_connection(str(tmp_path / "providers.json")) == expected
 
 
@@ -217,12 +222,47 @@ def test_a_connection_keeps_to_its_rate(spark, connection):
     assert time.monotonic() - started >= 30 / connection.calls_per_second
 
 
+def test_slow_providers_are_each_called_at_their_own_rate_and_no_faster(spark, connection):
+    def get(url, timeout_s):
+        started = time.time()
+        time.sleep(0.5)
+        return 200, str(started)
+
+    rates = {"traffic": 60, "weather": 15}
+    slow = replace(connection, get=get, limits={name: Limit(rate) for name, rate in rates.items()})
+    kinds = "element_at(array('flow', 'flow', 'flow', 'route', 'weather'), int(id % 5) + 1) AS kind"
+    answers = rows_of(slow(spark.range(300).selectExpr(kinds, "'0,0' AS request", "id AS request_key")), "kind", "body")
+    assert len(answers) == 300
+    for name, rate in rates.items():
+        starts = sorted(float(body) for kind, body in answers if (kind == "weather") == (name == "weather"))
+        busiest = max(sum(first <= start < first + 2 for start in starts) for first in starts)
+        # A thread may wake a little after its token fell due.
+        assert 2 * rate * 0.95 <= busiest <= 2 * rate * 1.05 + 1
+
+
+def test_tasks_take_turns_at_the_tokens_and_save_no_more_than_the_burst(monkeypatch):
+    def starts(bucket, count):
+        return [bucket.take() or clock.now for _ in range(count)]
+
+    def sleep(seconds):
+        clock.now += seconds
+
+    clock = SimpleNamespace(now=0.0, sleep=sleep, time=lambda: clock.now)
+    monkeypatch.setattr("waypulse.sources.rate_limits.time", clock)
+    buckets = [TokenBucket(Limit(4, burst=4), task, 2) for task in range(2)]
+    assert starts(buckets[0], 3) == [0, 0.5, 1]
+    clock.now = 0.0
+    assert starts(buckets[1], 3) == [0.25, 0.75, 1.25]
+    clock.now = 100.0
+    assert starts(buckets[1], 4) == [100, 100, 100.25, 100.75]
+
+
 def test_the_traffic_stream_can_ask_live_providers(spark, inputs, output, connection):
     land(inputs, "roads", [road(1)])
     land(inputs, "topic_messages", [poll(7, 1)])
     store = Store(spark, output, base=inputs)
     polls = stream_table(spark, inputs, "topic_messages")
-    ingest_traffic(polls, store, live_answers(store, connection)).awaitTermination()
+    ingest_traffic(polls, store, live_answers(connection)).awaitTermination()
     assert rows_of(store.traffic.read(), "latitude", "current_speed") == [(0.0, 40), (0.006, 40)]
     assert values_of(store.weather.read(), "weather_conditions") == ["Sunny", "Sunny"]
 

@@ -5,21 +5,27 @@ import math
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
+from contextlib import ExitStack, closing
+from dataclasses import dataclass, field
+from functools import partial
 from http.client import HTTPException
+from itertools import islice
 from pathlib import Path
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.operators.answers import HTTP_RATE_LIMITED, join_answers
 from waypulse.operators.keyed import first_per_key
 from waypulse.operators.redaction import MASK
+from waypulse.sources.rate_limits import Limit, TokenBucket
 from waypulse.workspace import materialize
 
 # Routes and flow come from one provider and share its quota. Any other kind of call has a provider of its own.
@@ -28,9 +34,19 @@ PROVIDER_OF_KIND = {"route": "traffic", "flow": "traffic"}
 # The columns that tell one request of a kind from another; the news kinds go by their subject.
 _IDENTIFIED_BY = {"map": ["run_id"], "route": ["road_id"], "flow": ["poll_id", "point_idx"], "weather": ["poll_id"]}
 _ANSWER = "url string, status int, body string, fetched_at timestamp"
+_ANSWER_TYPE = pa.struct(
+    {"url": pa.string(), "status": pa.int32(), "body": pa.string(), "fetched_at": pa.timestamp("us", "UTC")}
+)
 _CALLS_PER_BATCH = 100
 
 
+class _Answer(NamedTuple):
+    url: str
+    status: int | None
+    body: str | None
+    fetched_at: int
+
+
 class Connection(Protocol):
     """Makes calls. A provider that answers "too many requests" is left alone for ``pause_s`` seconds."""
 
@@ -93,9 +109,10 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class HttpConnection:
-    """Calls live providers from ``connections`` tasks, together at most ``calls_per_second`` times a second.
+    """Calls live providers from ``connections`` tasks, each of which keeps many calls in flight.
 
-    A task leaves out the calls to a provider that it has paused. One that Spark retries repeats its calls.
+    Every provider has its own limit: the one under its name in ``limits``, or else ``calls_per_second``. A task leaves
+    out the calls to a provider that it has paused. One that Spark retries repeats its calls.
     """
 
     endpoints: Mapping[str, Endpoint]
@@ -103,56 +120,76 @@ class HttpConnection:
     connections: int = 4
     pause_s: float = 60.0
     get: Callable[[str, float], tuple[int, str]] = http_get
+    limits: Mapping[str, Limit] = field(default_factory=dict)
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         schema = f"{calls.schema.toNullable().toDDL()}, {_ANSWER}"
         return calls.repartition(self.connections, "request_key").mapInArrow(self._call_all, schema)
 
     def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = {
-            "url": pa.string(),
-            "status": pa.int32(),
-            "body": pa.string(),
-            "fetched_at": pa.timestamp("us", "UTC"),
-        }
-        paused_until = {}
-
-        def call(kind: str, request: str) -> tuple | None:
-            name = PROVIDER_OF_KIND.get(kind, kind)
-            if time.monotonic() < paused_until.get(name, -math.inf):
-                return None
-            answer = self._call(kind, request)
-            if answer[1] == HTTP_RATE_LIMITED:
-                paused_until[name] = time.monotonic() + self.pause_s
-            return answer
-
-        for batch in batches:
-            for offset in range(0, len(batch), _CALLS_PER_BATCH):
-                calls = batch.slice(offset, _CALLS_PER_BATCH)
-                answers = map(call, calls["kind"].to_pylist(), calls["request"].to_pylist())
-                answers = pa.array(list(answers), pa.struct(fields))
-                for name in fields:
-                    calls = calls.append_column(name, answers.field(name))
-                yield calls.filter(answers.is_valid())
-
-    def _call(self, kind: str, request: str) -> tuple[str, int | None, str | None, int]:
+        task, lines = TaskContext.get().partitionId(), {}
+        with ExitStack() as open_lines:
+            for name in {PROVIDER_OF_KIND.get(kind, kind) for kind in self.endpoints}:
+                limit = self.limits.get(name, Limit(self.calls_per_second))
+                lines[name] = open_lines.enter_context(closing(_Line(limit, task, self.connections, self.pause_s)))
+            for batch in batches:
+                asked = enumerate(zip(batch["kind"].to_pylist(), batch["request"].to_pylist()))
+                row_of = {
+                    lines[PROVIDER_OF_KIND.get(kind, kind)].submit(partial(self._call, kind, request)): row
+                    for row, (kind, request) in asked
+                }
+                finished = ((row_of.pop(call), call.result()) for call in as_completed(row_of))
+                while ready := list(islice(finished, _CALLS_PER_BATCH)):
+                    rows, results = zip(*ready)
+                    answers = pa.array(results, _ANSWER_TYPE)
+                    columns = [*batch.take(pa.array(rows)).columns, *answers.flatten()]
+                    yield pa.record_batch(columns, [*batch.schema.names, *_ANSWER_TYPE.names]).filter(answers.is_valid())
+
+    def _call(self, kind: str, request: str) -> _Answer:
         endpoint = self.endpoints[kind]
         key = quote(os.environ[endpoint.key_variable], safe="") if endpoint.key_variable else ""
         request = quote(request, safe=",:")
-        next_call = time.monotonic() + self.connections / self.calls_per_second
         try:
             status, body = self.get(endpoint.url.format(request=request, key=key), endpoint.timeout_s)
         except (OSError, HTTPException):
             status, body = None, None
-        fetched_at = time.time_ns() // 1000
-        time.sleep(max(0.0, next_call - time.monotonic()))
         if key and body:
             body = body.replace(key, MASK)
-        return endpoint.url.format(request=request, key=MASK), status, body, fetched_at
+        return _Answer(endpoint.url.format(request=request, key=MASK), status, body, time.time_ns() // 1000)
+
+
+class _Line:
+    """One task's calls to one provider, which wait for no other provider's."""
+
+    def __init__(self, limit: Limit, task: int, tasks: int, pause_s: float) -> None:
+        self._tokens = TokenBucket(limit, task, tasks)
+        self._threads = ThreadPoolExecutor(max(limit.in_flight // tasks, 1))
+        self._pause_s, self._paused_until = pause_s, -math.inf
+
+    def submit(self, call: Callable[[], _Answer]) -> Future:
+        """Make the call as soon as the limit allows. Its result is None if the provider is paused by then."""
+        return self._threads.submit(self._make, call)
+
+    def close(self) -> None:
+        """Give up the calls that have not begun."""
+        self._paused_until = math.inf
+        self._threads.shutdown(wait=False, cancel_futures=True)
+
+    def _make(self, call: Callable[[], _Answer]) -> _Answer | None:
+        if time.monotonic() < self._paused_until:
+            return None
+        self._tokens.take()
+        if time.monotonic() < self._paused_until:
+            return None
+        answer = call()
+        if answer.status == HTTP_RATE_LIMITED:
+            self._paused_until = time.monotonic() + self._pause_s
+        return answer
 
 
 def read_connection(path: str) -> HttpConnection:
     """The connection that a local JSON file describes, with the fields of :class:`HttpConnection`."""
     described = json.loads(Path(path).read_text(encoding="utf-8"))
     endpoints = {kind: Endpoint(**endpoint) for kind, endpoint in described.pop("endpoints").items()}
-    return HttpConnection(endpoints, **described)
+    limits = {name: Limit(**limit) for name, limit in described.pop("limits", {}).items()}
+    return HttpConnection(endpoints, limits=limits, **described)
