@@ -1,5 +1,7 @@
 """Searching a stored map: which road ways pass near which places."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ PLACE = ["lat", "lon", "radius_m"]
 _GRIDS = [0.01, 0.15, 2.5, 45.0]
 _CELLS_PER_RADIUS = 5
 _CELL = ["grid", "cell_row", "cell_column"]
-_ROUNDING_MARGIN = 1e-9
-_PLACES_PER_SALT = 200
+ROUNDING_MARGIN = 1e-9
+PLACES_PER_SALT = 200
 
 
 def way_segments(ways: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -36,14 +38,12 @@ def segments_near(places: DataFrame, segments: DataFrame) -> DataFrame:
     Distance is measured in a flat plane around the place. Places and segments meet by an equi-join
     on the grid cells they cover, so a pair appears once per shared cell; its least distance counts.
     """
-    reach = F.least(F.col("radius_m") / METRES_PER_DEGREE, F.lit(360.0)) + _ROUNDING_MARGIN
+    reach = F.least(F.col("radius_m") / METRES_PER_DEGREE, F.lit(360.0)) + ROUNDING_MARGIN
     grid = F.coalesce(*(F.when(reach <= _CELLS_PER_RADIUS * size, size) for size in _GRIDS), F.lit(_GRIDS[-1]))
     searching = places.where(F.col("radius_m").between(0, float("inf"))).withColumns({"reach": reach, "grid": grid})
     place_boxes = searching.selectExpr(
         *places.columns,
         "grid",
-        # In floating point the cosine at a pole is not quite 0.
-        "if(abs(lat) < 90, cos(radians(lat)), 0) AS east_scale",
         "lat - reach AS south",
         "lat + reach AS north",
         "lon - least(reach / cos(radians(lat)), 180) AS west",
@@ -53,9 +53,18 @@ def segments_near(places: DataFrame, segments: DataFrame) -> DataFrame:
     grids_in_use = F.lit(place_cells.agg(F.collect_set("grid")).first()[0] or _GRIDS[:1])
     segment_cells = _cells(_segment_boxes(segments.withColumn("grid", F.explode(grids_in_use))), "a_lon", "segment_x")
 
-    pairs = salted_join(place_cells, segment_cells, _CELL, PLACE, rows_per_salt=_PLACES_PER_SALT).selectExpr(
+    pairs = salted_join(place_cells, segment_cells, _CELL, PLACE, rows_per_salt=PLACES_PER_SALT)
+    apart = pairs.withColumn("degrees_east", F.col("segment_x") - F.col("place_x"))
+    return within_radius(apart, [*places.columns, *segments.columns])
+
+
+def within_radius(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` and ``distance_m`` of the pairs whose segment, which starts ``degrees_east``, is in the radius."""
+    pairs = pairs.selectExpr(
         "*",
-        "(segment_x - place_x) * east_scale AS x",
+        # In floating point the cosine at a pole is not quite 0.
+        "if(abs(lat) < 90, cos(radians(lat)), 0) AS east_scale",
+        "degrees_east * east_scale AS x",
         "a_lat - lat AS y",
         "d_lon * east_scale AS dx",
         "least(1, greatest(0, try_divide(-(x * dx + y * d_lat), dx * dx + d_lat * d_lat))) AS along",
@@ -63,7 +72,7 @@ def segments_near(places: DataFrame, segments: DataFrame) -> DataFrame:
         "y + along * d_lat AS nearest_y",
         f"sqrt(nearest_x * nearest_x + nearest_y * nearest_y) * {METRES_PER_DEGREE}D AS distance_m",
     )
-    measured = pairs.select(*places.columns, *segments.columns, once("distance_m").alias("distance_m"))
+    measured = pairs.select(*columns, once("distance_m").alias("distance_m"))
     return measured.where(F.col("distance_m") <= F.col("radius_m"))
 
 

@@ -8,6 +8,7 @@ from waypulse.operators import discovery, messages, spatial
 from waypulse.operators.networks import road_networks
 from waypulse.operators.routing import measure_segments, with_route_length
 from waypulse.sources.datasets import read_table, read_tables, stream_table
+from waypulse.sources.map_index import MapIndex
 from waypulse.sources.schemas import ROAD_COORDINATES
 from waypulse.sources.store import Store
 from waypulse.sources.topics import Outbox
@@ -46,6 +47,13 @@ def ways_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.ways_within_radius(*_runs_and_map(spark, data_dir))
 
 
+def ways_from_map_index(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """Find the road ways within each valid run's radius in a stored index of the map, built first unless one is named."""
+    runs, ways, nodes = _runs_and_map(spark, data_dir)
+    index = index or MapIndex(spark, f"{scratch_folder(spark, 'map')}/index").build(ways, nodes).path
+    return MapIndex(spark, index).ways_within_radius(runs)
+
+
 def road_discovery_from_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the named roads around each valid run from the stored map, without calling a provider."""
     runs, ways, nodes = _runs_and_map(spark, data_dir)
