@@ -11,6 +11,8 @@ from waypulse.sources.schemas import ROAD_COORDINATES, TRAFFIC_KEY, WEATHER_KEY
 
 MAX_NAME_LENGTH = 255
 MAX_CONDITION_LENGTH = 50
+# The table to which each linking column refers.
+PARENTS = {"traffic_data": {"road_id": "roads", "weather_id": "weather_data"}}
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,11 @@ class TableRules:
     max_lengths: Mapping[str, int]
     defaults: Mapping[str, object] = field(default_factory=dict)
 
+    def default_sql(self, column: str) -> str | None:
+        """What a statement stores in a column for which it has no value; None for null."""
+        given = {name: str(value) for name, value in self.defaults.items()}
+        return {**given, self.stamped: "current_timestamp()"}.get(column)
+
     def violations(self) -> list[Column]:
         """One column per column rule: its name where a row breaks it, else null."""
         missing = [F.when(F.col(name).isNull(), f"{name}_missing") for name in self.required]
@@ -61,13 +68,17 @@ def find_orphans(traffic: DataFrame, roads: DataFrame, weather: DataFrame) -> Da
     """One row per traffic row and non-null foreign key that has no parent row."""
 
     def without_parent(column: str, parent: DataFrame) -> DataFrame:
-        orphans = traffic.where(F.col(column).isNotNull()).join(parent, column, "left_anti")
-        missing_value = F.col(column).cast("string").alias("missing_value")
-        return orphans.select("traffic_id", F.lit(column).alias("column_name"), missing_value, "recorded_at")
+        return as_orphans(traffic.where(F.col(column).isNotNull()).join(parent, column, "left_anti"), column)
 
     return without_parent("road_id", roads).unionByName(without_parent("weather_id", weather))
 
 
+def as_orphans(traffic: DataFrame, column: str) -> DataFrame:
+    """Traffic rows whose ``column`` refers to no row, as :func:`find_orphans` reports them."""
+    missing_value = F.col(column).cast("string").alias("missing_value")
+    return traffic.select("traffic_id", F.lit(column).alias("column_name"), missing_value, "recorded_at")
+
+
 def audit_table(rows: DataFrame, rules: TableRules) -> DataFrame:
     """``(rule, violations)`` for each column rule and the unique key, where surplus rows are counted."""
     names = [f"{name}_missing" for name in rules.required] + [f"{name}_too_long" for name in rules.max_lengths]
