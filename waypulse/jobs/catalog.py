@@ -4,25 +4,25 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waypulse.jobs.changes import RefusedChange
+from waypulse.jobs.statements import STORE_PROPERTY, TABLE_PROPERTY, planned_change, stored_table
 from waypulse.operators.quality import RULES
 from waypulse.sources import folders
-from waypulse.sources.datasets import read_table, table_path
+from waypulse.sources.datasets import current_table_path, read_table, table_path
 from waypulse.sources.exports import export_csv
 from waypulse.sources.schemas import STORED_TABLES, TABLES
-from waypulse.workspace import checkpoint, run_together
+from waypulse.sources.store import Store
+from waypulse.workspace import checkpoint, run_together, short_lived_intermediates
 
 STORE_SCHEMA = "roads_traffic"
 SYSTEM_SCHEMAS = ["information_schema", "global_temp"]
 
-_REFUSED_STATEMENTS = ("CompoundBody", "UnresolvedExecuteImmediate", "OverwriteByExpression")
-
 
 class SqlError(Exception):
     """A text given to the console could not be run."""
@@ -40,14 +40,17 @@ def bootstrap_store(
     def create(name: str) -> None:
         if spark.catalog.tableExists(_quoted(schema, name)):
             return
-        path = table_path(location, name)
-        if data_dir and folders.exists(spark, table_path(data_dir, name)) and not folders.exists(spark, path):
-            folders.publish(spark, path, read_table(spark, data_dir, name).write.parquet)
-        folders.make(spark, path)
+        table = Store(spark, folders.qualified(spark, location)).table(name)
+        is_rewritten = table.path != table_path(folders.qualified(spark, location), name)
+        is_new = not is_rewritten and all(child.startswith("_") for child in folders.children(spark, table.path))
+        if is_new and data_dir and folders.exists(spark, table_path(data_dir, name)):
+            table.append(read_table(spark, data_dir, name), "bootstrap")
+        folders.make(spark, table.path)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_quoted(schema, name)} ({_column_definitions(name)})"
-            " USING parquet OPTIONS (recursiveFileLookup true) LOCATION :path",
-            {"path": folders.qualified(spark, path)},
+            " USING parquet OPTIONS (recursiveFileLookup true) LOCATION :path"
+            f" TBLPROPERTIES ('{STORE_PROPERTY}' = :store, '{TABLE_PROPERTY}' = '{name}')",
+            {"path": table.path, "store": folders.qualified(spark, location)},
         )
 
     _create_schema(spark, schema, location)
@@ -58,7 +61,7 @@ def attach_store(spark: SparkSession, location: str, data_dir: str, schema: str
     """Show a data folder's stored tables in a schema as read-only views. New tables go to ``location``."""
     _create_schema(spark, schema, location)
     for name in STORED_TABLES:
-        path = folders.qualified(spark, table_path(data_dir, name))
+        path = folders.qualified(spark, current_table_path(spark, data_dir, name))
         if folders.exists(spark, path):
             columns = ", ".join(StructType.fromDDL(TABLES[name]).fieldNames())
             files = _quoted("parquet", path)
@@ -86,50 +89,38 @@ def run_sql(
     """Run one SQL text in ``schema`` and return its rows, also writing them to ``csv_path`` if given.
 
     A statement takes effect at once and for later texts, and a query is computed at once. A faulty text raises
-    :class:`SqlError` and changes no table. So does an insert that leaves a required column of a stored table null.
-    ``INSERT OVERWRITE`` is refused, as are scripts that could hide one: Spark would empty its target before it
-    knows whether the new rows can be computed.
+    :class:`SqlError` and changes no table. So does an ``INSERT``, ``UPDATE`` or ``DELETE`` that would break a rule of
+    a stored table; :mod:`waypulse.jobs.changes` carries those out. ``INSERT OVERWRITE`` is refused, as are scripts
+    that could hide one: Spark would empty its target before it knows whether the new rows can be computed.
     """
     try:
         with _current_schema(spark, schema):
-            for table, rows in _planned_inserts(spark, text, args or {}):
-                _check_required(table, rows)
+            _refresh_stored_tables(spark, schema)
+            if change := planned_change(spark, text, args or {}):
+                with short_lived_intermediates(spark):
+                    change.make(change.store, change.table, change.rows)
+                _refresh_stored_tables(spark, change.schema)
+                return spark.range(0).select()
             result = spark.sql(text, args and dict(args))
         if result.columns:
             result = checkpoint(result)
             if csv_path:
                 export_csv(result, csv_path)
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, RefusedChange) as error:
         raise SqlError(str(error).strip()) from error
     return result
 
 
-def _planned_inserts(spark: SparkSession, text: str, args: Mapping[str, object]) -> Iterator[tuple[str, DataFrame]]:
-    """Each table that ``text`` would add to, and the rows with their defaults, as Spark plans them. Nothing is run."""
-    state, jvm = spark._jsparkSession.sessionState(), spark._jvm.org.apache.spark.sql
-    values = {name: spark._jsparkSession.expression(F.lit(value)._jc) for name, value in args.items()}
-    context = jvm.catalyst.parser.NamedParameterContext(spark._jvm.PythonUtils.toScalaMap(values))
-    parsed = state.sqlParser().parsePlanWithParameters(text, context)
-    for node in _nodes(parsed):
-        if node.nodeName() in _REFUSED_STATEMENTS or node.nodeName().startswith("InsertInto") and node.overwrite():
-            raise SqlError("the console runs no overwrite or script, since one that fails could not be undone")
-    for node in _nodes(state.analyzer().execute(parsed)):
-        if node.nodeName() == "InsertIntoHadoopFsRelationCommand" and node.catalogTable().isDefined():
-            rows = DataFrame(jvm.classic.Dataset.ofRows(spark._jsparkSession, node.query()), spark)
-            yield node.catalogTable().get().identifier().table(), rows
-
-
-def _nodes(plan: JavaObject) -> Iterator[JavaObject]:
-    yield plan
-    for position in range(plan.children().size()):
-        yield from _nodes(plan.children().apply(position))
-
-
-def _check_required(table: str, rows: DataFrame) -> None:
-    if table in RULES and rows.columns == StructType.fromDDL(TABLES[table]).names:
-        missing = F.coalesce(*(F.when(F.isnull(name), name) for name in [rows.columns[0], *RULES[table].required]))
-        if refused := rows.select(missing.alias("name")).dropna().first():
-            raise SqlError(f"{table}.{refused.name} must not be null")
+def _refresh_stored_tables(spark: SparkSession, schema: str) -> None:
+    """Show the loads and editions that the store has gained, whoever wrote them and wherever they stopped."""
+    catalog = spark._jsparkSession.sharedState().externalCatalog()
+    for name in STORED_TABLES:
+        described = catalog.tableExists(schema.lower(), name) and catalog.getTable(schema.lower(), name)
+        if described and (found := stored_table(spark, described)):
+            path = found.store.table(found.table).path
+            if path != spark._jvm.org.apache.hadoop.fs.Path(described.location()).toString():
+                spark.sql(f"ALTER TABLE {_quoted(schema, name)} SET LOCATION :path", {"path": path})
+            spark.catalog.refreshTable(_quoted(schema, name))
 
 
 @contextmanager
@@ -149,10 +140,10 @@ def _create_schema(spark: SparkSession, schema: str, location: str) -> None:
 
 
 def _column_definitions(table: str) -> str:
-    defaults = {name: f" DEFAULT {value}" for name, value in RULES[table].defaults.items()}
-    defaults[RULES[table].stamped] = " DEFAULT current_timestamp()"
-    fields = StructType.fromDDL(TABLES[table]).fields
-    return ", ".join(f"{field.name} {field.dataType.simpleString()}{defaults.get(field.name, '')}" for field in fields)
+    def definition(name: str, kind: str) -> str:
+        return f"{name} {kind} DEFAULT {default}" if (default := RULES[table].default_sql(name)) else f"{name} {kind}"
+
+    return ", ".join(definition(one.name, one.dataType.simpleString()) for one in StructType.fromDDL(TABLES[table]))
 
 
 def _quoted(*parts: str) -> str:
