@@ -29,6 +29,9 @@ REQUIRED = {
     "log_entries": ["ts", "ts_ns", "ingested_at", "labels", "line"],
     "task_log_files": ["modified_at"],
     "trips": ["departs_at"],
+    "database_roads": ["road_name", "start_lat", "start_lon", "end_lat", "end_lon"],
+    "news_searches": ["searched_at"],
+    "news_articles": ["link", "fetched_at"],
 }
 # A third of each table's rows get the same values in these columns.
 HOT_COLUMNS = {
@@ -40,6 +43,9 @@ HOT_COLUMNS = {
     "log_payloads": ["body"],
     "log_entries": ["labels"],
     "trips": ["origin_lat", "origin_lon"],
+    "database_roads": ["road_name"],
+    "news_searches": ["place", "question", "hits"],
+    "news_articles": ["link"],
 }
 REDELIVERED = ["topic_messages", "provider_responses"]
 JSON_COLUMNS = ["payload", "body", "line"]

@@ -354,13 +354,15 @@ def test_database_sync_matches_by_key_translates_links_and_refuses_broken_rows(s
         (0, "Theirs", None),
         (1, "Road 1", "w"),
         (2, "Taken", "theirs"),
+        (5, "Road 2", None),
         (6, None, "v"),
     ]
+    ids = dict(rows_of(filed, "current_speed", "traffic_id"))
+    assert [ids[speed] for speed in (0, 2, 5, 6)] == [1, 2, 5, 6] and ids[1] > 6
     assert rows_of(Quarantine(spark, output).read(), "source", "record_key", "reason") == [
         ("roads", "4", "road_name_too_long"),
         ("traffic_data", "3", "duplicate_key"),
         ("traffic_data", "4", "road_id_unknown"),
-        ("traffic_data", "5", "weather_id_unknown"),
         ("traffic_data", "7", "road_id_unknown"),
     ]
 
@@ -376,11 +378,21 @@ def test_the_database_has_keys_and_is_asked_only_for_the_times_on_offer(spark, d
     assert "*GreaterThanOrEqual(recorded_at" in capsys.readouterr().out
 
 
-def test_database_sync_accounts_for_every_row(spark, small_data_dir):
-    totals = store_database_sync(spark, small_data_dir).groupBy("table_name").sum("row_count")
+def test_database_sync_accounts_for_every_row(spark, database, small_data_dir, output):
+    totals = sync_database(database, small_data_dir, output).groupBy("table_name").sum("row_count")
     assert dict(rows_of(totals)) == {name: read_table(spark, small_data_dir, name).count() for name in STORED_TABLES}
 
 
+def test_the_databases_own_roads_keep_their_ids_and_names_compare_exactly(spark, inputs):
+    land(inputs, "database_roads", [tuple(road(*named).values()) for named in [(2, "Shared"), (40, "Theirs")]])
+    land(inputs, "roads", [road(1, "Shared"), road(2, "Theirs "), road(3, "theirs")])
+    land(inputs, "weather_data", [])
+    land(inputs, "traffic_data", [reading(7), reading(8, road_id=2)])
+    ids = dict(rows_of(store_database_sync(spark, inputs), "row_key", "db_road_id"))
+    assert (ids["Shared"], ids["7"], ids["Theirs"]) == (2, 2, 40)
+    assert 40 < ids["Theirs "] == ids["8"] != ids["theirs"] > 40
+
+
 def test_the_database_comes_from_the_session_settings(spark):
     with pytest.raises(ValueError, match="spark.waypulse.jdbc.url"):
         configured_database(spark)

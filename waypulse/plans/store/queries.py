@@ -1,5 +1,7 @@
 """Queries about the store as a whole."""
 
+import logging
+from contextlib import nullcontext
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -7,19 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.functions.time import instant
-from waypulse.jobs.catalog import STORE_SCHEMA, attach_store, bootstrap_store, list_tables, run_sql
-from waypulse.jobs.database_sync import sync_database
+from waypulse.jobs.catalog import STORE_SCHEMA, SqlError, attach_store, bootstrap_store, list_tables, run_sql
+from waypulse.jobs.changes import RefusedChange
+from waypulse.jobs.database_sync import sync_database, sync_tables
 from waypulse.jobs.upkeep import archive_readings, check_health, read_archive, rewrite_store
 from waypulse.operators.congestion import speed_over_time
 from waypulse.operators.quality import RULES, audit_table, find_orphans
 from waypulse.operators.skew import across_cores
 from waypulse.plans.defaults import AS_OF
 from waypulse.sources import exports
+from waypulse.sources.buckets import BucketedLinks
 from waypulse.sources.database import configured_database, is_configured, trial_database
 from waypulse.sources.datasets import read_table, read_tables
 from waypulse.sources.schemas import STORED_TABLES, TABLES
 from waypulse.sources.store import Store
-from waypulse.workspace import scratch_folder, unique_name
+from waypulse.workspace import materialize, scratch_folder, shuffle_partitions, unique_name
+
+log = logging.getLogger(__name__)
 
 RETIRE_BEFORE = datetime(2025, 1, 15, tzinfo=timezone.utc)
 FIRST_ARCHIVE_LOAD_BEFORE = datetime(2025, 3, 24, 12, tzinfo=timezone.utc)
@@ -39,6 +45,22 @@ CLOSURE_REPORT = """
     SELECT road_id, road_name, closed_readings, closed_days, first_at, last_at
     FROM closed JOIN roads USING (road_id)"""
 
+# The second and third would break a key and a reference, for which the console refuses them.
+CORRECTIONS = [
+    "UPDATE traffic_data SET current_speed = NULL, traffic_condition = NULL WHERE current_speed > 200",
+    "UPDATE roads SET road_name = 'same'",
+    "DELETE FROM weather_data WHERE weather_conditions IS NULL",
+    "DELETE FROM roads WHERE created_at IS NULL",
+    "DELETE FROM traffic_data WHERE recorded_at < TIMESTAMP '2025-03-15 00:00:00Z'",
+    """DELETE FROM weather_data AS weather
+       WHERE recorded_at < TIMESTAMP '2025-03-15 00:00:00Z'
+         AND NOT EXISTS (SELECT * FROM traffic_data WHERE weather_id = weather.weather_id)""",
+]
+ROWS_LEFT = """
+    SELECT 'roads' AS table_name, string(road_id) AS row_id, road_name AS label, int(NULL) AS current_speed FROM roads
+    UNION ALL SELECT 'weather_data', weather_id, weather_conditions, NULL FROM weather_data
+    UNION ALL SELECT 'traffic_data', string(traffic_id), traffic_condition, current_speed FROM traffic_data"""
+
 
 def table_health_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Report row count, latest time and staleness of the roads and traffic tables."""
@@ -69,13 +91,37 @@ def sql_console_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(spark, CLOSURE_REPORT, schema, csv_path=f"{location}/report")
 
 
+def console_update_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run corrections and deletions through the SQL console on a copy of the store, and list the rows that are left."""
+    schema = unique_name(STORE_SCHEMA)
+    bootstrap_store(spark, scratch_folder(spark, "corrections"), data_dir, schema)
+    for statement in CORRECTIONS:
+        try:
+            run_sql(spark, statement, schema)
+        except SqlError as error:
+            if not isinstance(error.__cause__, RefusedChange):
+                raise
+            log.warning("refused %s: %s", statement, error)
+    return run_sql(spark, ROWS_LEFT, schema)
+
+
 def store_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored tables into the configured database, or a trial one, and count what became of the rows."""
+    """Load the stored tables into the configured database, or a trial one with roads of its own, and read it back."""
     output = scratch_folder(spark, "database-sync")
-    if is_configured(spark):
-        return sync_database(configured_database(spark), data_dir, output)
-    with trial_database(spark) as database:
-        return sync_database(database, data_dir, output)
+    with nullcontext(configured_database(spark)) if is_configured(spark) else trial_database(spark) as database:
+        own_roads = read_table(spark, data_dir, "database_roads").withColumnRenamed("db_road_id", "road_id")
+        sync_tables(database, {"roads": own_roads}, f"{output}/before")
+        sync_database(database, data_dir, output)
+        roads, weather, traffic = map(database.read, STORED_TABLES)
+        filed = traffic.drop("road_name").join(roads.select("road_id", "road_name"), "road_id", "left")
+        placed = ["weather_id", "latitude", "longitude", "recorded_at"]
+        held = [
+            roads.selectExpr("'roads'", "road_name", "road_id", "road_name", "NULL", "start_lat", "start_lon", "created_at"),
+            weather.selectExpr("'weather_data'", "weather_id", "NULL", "NULL", *placed),
+            filed.selectExpr("'traffic_data'", "string(traffic_id)", "road_id", "road_name", *placed),
+        ]
+        names = ["table_name", "row_key", "db_road_id", "road_name", *placed[:-1], "stamped_at"]
+        return materialize(reduce(DataFrame.union, (rows.toDF(*names) for rows in held)))
 
 
 def store_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +138,13 @@ def traffic_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_orphans(*read_tables(spark, data_dir, "traffic_data", "roads", "weather_data"))
 
 
+def bucketed_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy traffic and weather into buckets by their link, and find the orphaned traffic rows there without a shuffle."""
+    location = scratch_folder(spark, "buckets")
+    store = Store(spark, f"{location}/store", base=data_dir)
+    return BucketedLinks(store, location, shuffle_partitions(store.traffic.read())).catch_up().find_orphans()
+
+
 def traffic_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Show the first ``n`` traffic rows and their order in a chart of speed over time."""
     return speed_over_time(read_table(spark, data_dir, "traffic_data"), n)

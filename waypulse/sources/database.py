@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from waypulse.operators.history import Span, within
-from waypulse.operators.quality import RULES
+from waypulse.operators.quality import PARENTS, RULES
 from waypulse.sources.schemas import TABLES
 from waypulse.workspace import runs_in_one_process, unique_name
 
 SETTINGS_PREFIX = "spark.waypulse.jdbc."
-PARENTS = {"traffic_data": {"road_id": "roads", "weather_id": "weather_data"}}
 
 # The column by whose ranges a table is read over several connections.
 _SPLIT_BY = {"roads": "road_id", "weather_data": "recorded_at", "traffic_data": "recorded_at"}
@@ -82,7 +81,12 @@ class Database:
             f'"{name}" ' + (f"{_SQL_TYPES.get(kind, kind)} NOT NULL" if name in required else optional.get(kind, kind))
             for name, kind in types.items()
         ]
-        parts += [f'PRIMARY KEY ("{fields.names[0]}")', 'UNIQUE ("' + '", "'.join(rules.unique) + '")']
+        unique = list(rules.unique)
+        if is_derby and table == "roads":
+            # Derby ignores the spaces at the end of a text when it compares, so their number joins the key.
+            parts.append('"name_length" INT GENERATED ALWAYS AS (length("road_name"))')
+            unique.append("name_length")
+        parts += [f'PRIMARY KEY ("{fields.names[0]}")', 'UNIQUE ("' + '", "'.join(unique) + '")']
         for link, parent in PARENTS.get(table, {}).items():
             if not (is_derby and types[link] == "string"):
                 action = "CASCADE" if parent == "roads" else "NO ACTION"
