@@ -1,9 +1,18 @@
 """Searches, chosen links and summaries. All headlines and articles are made up."""
 
+import re
+import unicodedata
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from tests.builders import response
-from tests.support import at, frame, land, rows_of, values_of
+from tests.support import at, duckdb_rows, frame, land, rows_of, values_of
+from waypulse.models.news_desk import HOLDUP_WORDS, WordModel, brief_searches
 from waypulse.operators.news import NO_CONTENT, chosen_articles, search_digests, search_hits
-from waypulse.plans.news.queries import news_ranking_and_summary
+from waypulse.plans.news.queries import news_ranking_and_summary, recorded_news_briefs
+
+HOLDUPS = [word.upper() for word in HOLDUP_WORDS]
 
 
 def search(subject, *hits):
@@ -51,8 +60,55 @@ def test_the_brief_picks_the_article_about_the_subject_and_its_telling_sentences
         article("c", "Short"),
     ]
     land(inputs, "provider_responses", calls)
-    assert rows_of(news_ranking_and_summary(spark, inputs), "subject", "link", "summary") == [
+    assert rows_of(recorded_news_briefs(spark, inputs), "subject", "link", "summary") == [
         (None, "c", "Short"),
         ("Hill Lane", "y", NO_CONTENT),
         ("Ring Road closed", "b", " ".join(telling)),
     ]
+
+
+def words(text):
+    return re.findall(r"[^\W_]+", unicodedata.normalize("NFC", text or "").upper())
+
+
+def is_on_topic(text, place):
+    return bool(words(place)) and set(words(place)) <= set(words(text)) and not set(words(text)).isdisjoint(HOLDUPS)
+
+
+def test_every_search_gets_a_title_on_its_topic_if_it_has_one_and_a_summary_from_its_article(spark, data_dir):
+    searches = {row["search_id"]: row for row in duckdb_rows(data_dir, "FROM news_searches").to_pylist()}
+    newest = duckdb_rows(data_dir, "FROM news_articles ORDER BY fetched_at, article_id").to_pylist()
+    articles = {row["link"]: (row["article_id"], row["text"]) for row in newest}
+    briefs = rows_of(news_ranking_and_summary(spark, data_dir))
+    assert [brief[0] for brief in briefs] == sorted(searches)
+    for search_id, place, title, link, article_id, summary in briefs:
+        suitable = [hit for hit in searches[search_id]["hits"] or [] if hit["link"] and is_on_topic(hit["title"], place)]
+        if not suitable:
+            assert title is link is article_id is summary is None
+            continue
+        newest_id, text = articles.get(link, (None, None))
+        assert {"title": title, "link": link} in suitable and article_id == newest_id
+        if not words(text):
+            assert summary == NO_CONTENT
+            continue
+        assert 1 <= len(words(summary)) <= 40 and not Counter(words(summary)) - Counter(words(text))
+        assert is_on_topic(summary, place) or not any(is_on_topic(line, place) for line in text.split("\n"))
+
+
+def test_the_question_picks_the_title_and_the_model_can_be_exchanged(spark):
+    class ShortestTitle(WordModel):
+        def rank(self, hits):
+            return hits.withColumn("relevance", -F.length("title"))
+
+    titles = ["Jam on Weiße Road", "WHY DELAYS HIT WEISSE ROAD", "Weiße Road jamboree", "Jam"]
+    hits = [{"title": title, "link": title[:3]} for title in titles] + [None, {"title": "Why delays: Weiße Road"}]
+    asked = [(1, at(), "weiße road", "why delays", hits), (2, at(), "weiße road", None, hits[::-1]), (3, at(), "!", "", hits)]
+    texts = {"WHY": "By Ann\nQueues grow.\nWeiße Road has a jam.\nQueues grow.", "Jam": "a, " * 5 + "Weiße Road jam, ab."}
+    searches = frame(spark, "news_searches", asked)
+    articles = frame(spark, "news_articles", [(i, link, at(), text) for i, (link, text) in enumerate(texts.items())])
+    assert rows_of(brief_searches(searches, articles, WordModel(summary_words=8)), "search_id", "title", "summary") == [
+        (1, titles[1], "Queues grow. Weiße Road has a jam."),
+        (2, titles[0], "a, a, a, a, a, Weiße Road jam…"),
+        (3, None, None),
+    ]
+    assert values_of(brief_searches(searches, articles, ShortestTitle()), "title") == ["Jam"] * 3

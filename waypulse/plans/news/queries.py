@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waypulse.models.news_briefs import news_briefs
+from waypulse.models.news_desk import NewsModel, WordModel, brief_searches
 from waypulse.operators import news
-from waypulse.sources.datasets import read_table
+from waypulse.sources.datasets import read_table, read_tables
 
 
 def news_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,12 @@ def congestion_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.chosen_articles(read_table(spark, data_dir, "provider_responses"))
 
 
-def news_ranking_and_summary(spark: SparkSession, data_dir: str, sentences: int = 2) -> DataFrame:
-    """Choose each search's most relevant hit with a language model of the articles, and summarize it."""
+def recorded_news_briefs(spark: SparkSession, data_dir: str, sentences: int = 2) -> DataFrame:
+    """Choose each recorded search's most relevant hit with a language model of the articles, and summarize it."""
     responses = read_table(spark, data_dir, "provider_responses")
     return news_briefs(news.search_hits(responses), news.article_texts(responses), sentences)
+
+
+def news_ranking_and_summary(spark: SparkSession, data_dir: str, model: NewsModel = WordModel()) -> DataFrame:
+    """Have a model choose the hit that suits each search for a congested place, if any, and summarize its article."""
+    return brief_searches(*read_tables(spark, data_dir, "news_searches", "news_articles"), model)
