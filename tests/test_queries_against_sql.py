@@ -21,6 +21,7 @@ SQL_OF_FIXED_COLUMNS = {
     "weather_insert_ignore": "resolved_weather",
     "traffic_ingest_stream": "ingested_traffic",
     "road_profile_clusters": "road_speed_profiles",
+    "store_database_sync": "synced_rows",
 }
 SQL_OF_QUERY = {name: name for name in QUERIES if has_sql(name)} | SQL_OF_FIXED_COLUMNS
 
@@ -38,7 +39,9 @@ NEED_A_REASON = {
 }
 OPERATORS_WITH_A_REASON = {
     "api_daily_status": {"BroadcastExchange"},
-    "api_status_stream": {"BroadcastExchange"},
+    "api_status_stream": {"BroadcastExchange", "MapInArrow"},
+    "log_metrics_stream": {"MapInArrow"},
+    "bucketed_orphan_audit": {"BroadcastExchange"},
     "road_network_components": {"MapInPandas"},
     "traffic_risk_zones": {"MapInPandas"},
     "log_key_scrub": {"MapInArrow"},

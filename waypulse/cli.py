@@ -40,6 +40,8 @@ _OPTIONS = {
     "store": {"help": "the location of the store"},
     "base": {"help": "a data folder whose tables the store starts out with"},
     "log_folder": {"help": "a folder tree of log files, instead of the table task_log_files"},
+    "index": {"help": "the folder that index-map has written"},
+    "buckets": {"type": int, "help": "into how many buckets to divide each table"},
     "file_format": {"choices": ["parquet", "csv", "json"]},
     "schema": {"help": "the schema in Spark's catalog"},
     "as_of": {"type": parse_time, "help": "the time to treat as the present"},

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from waypulse.functions.time import instant, resolve_time
 from waypulse.jobs import catalog, database_sync, fetching, learning, logs, roads, traffic, upkeep
 from waypulse.operators import congestion
-from waypulse.operators.log_search import LogFilter, logs_in_range, select_logs
+from waypulse.operators.discovery import valid_runs
+from waypulse.operators.log_search import LogFilter, logs_in_range
 from waypulse.operators.messages import POLL_TOPIC, ROAD_TOPIC
 from waypulse.operators.series import STEP, WINDOW, Steps
 from waypulse.operators.task_logs import search_lines
@@ -17,12 +18,16 @@ from waypulse.operators.views import View, count_by_label
 from waypulse.plans.defaults import DASHBOARD_RANGE
 from waypulse.plans.registry import named_queries, parse_parameters
 from waypulse.sources import exports, log_files, topics
+from waypulse.sources.buckets import BucketedLinks
 from waypulse.sources.database import configured_database
 from waypulse.sources.datasets import read_table, stream_table, table_path
+from waypulse.sources.log_store import log_table, read_logs
+from waypulse.sources.map_index import MapIndex
 from waypulse.sources.providers import read_connection
 from waypulse.sources.store import Store
 from waypulse.streaming import api_status, ingest, log_tail, road_state, topic_tail, weather_alerts
 from waypulse.streaming import logs as log_streams
+from waypulse.streaming.runner import repeat
 
 Bound = datetime | timedelta
 
@@ -103,6 +108,18 @@ def discover(spark: SparkSession, data: str, output: str) -> None:
     roads.discover_roads(spark, data, output)
 
 
+@command
+def index_map(spark: SparkSession, data: str, output: str) -> None:
+    """Store the map's road segments under their cell keys, for searches that read only their surroundings."""
+    MapIndex(spark, output).build(read_table(spark, data, "map_ways"), read_table(spark, data, "map_nodes"))
+
+
+@command
+def search_map(spark: SparkSession, data: str, index: str, output: str | None = None) -> None:
+    """Find the road ways within the radius of each requested coordinate, in an index of the map."""
+    _deliver(MapIndex(spark, index).ways_within_radius(valid_runs(read_table(spark, data, "discovery_runs"))), output)
+
+
 @command
 def onboard(spark: SparkSession, data: str, store: str, base: str | None = None) -> None:
     """Discover roads, store the new ones and publish their first polls."""
@@ -135,6 +152,18 @@ def health(spark: SparkSession, data: str, as_of: datetime | None = None) -> int
     return 0 if report.where("is_stale").isEmpty() else 1
 
 
+@command
+def audit_links(
+    spark: SparkSession,
+    store: str,
+    base: str | None = None,
+    buckets: int = BucketedLinks.buckets,
+    output: str | None = None,
+) -> None:
+    """Bring the store's bucketed copy up to date, and list the traffic rows whose road or weather does not exist."""
+    _deliver(BucketedLinks(Store(spark, store, base), f"{store}/buckets", buckets).catch_up().find_orphans(), output)
+
+
 @command
 def rewrite(
     spark: SparkSession,
@@ -202,8 +231,8 @@ def search_logs(
     output: str | None = None,
 ) -> None:
     """Search the last 30 days of the log store."""
-    entries = logs_in_range(read_table(spark, data, "log_entries"), as_of or _now(), start, end)
-    _deliver(select_logs(entries, LogFilter(dict(labels), dict(label_patterns), contains, line_patterns)), output)
+    found = read_logs(spark, data, LogFilter(dict(labels), dict(label_patterns), contains, line_patterns))
+    _deliver(logs_in_range(found, as_of or _now(), start, end), output)
 
 
 @command
@@ -231,7 +260,7 @@ def panel(
 ) -> None:
     """Count the chosen log entries over time, with a series for each value of a label."""
     view = View(job, component, stage, line, as_of or _now(), period, step, window)
-    _deliver(count_by_label(read_table(spark, data, "log_entries"), view, by), output)
+    _deliver(count_by_label(read_logs(spark, data, view.tests), view, by), output)
 
 
 @command
@@ -243,6 +272,37 @@ def refresh_dashboards(
     logs.refresh_dashboards(spark, data, output, Steps(resolve_time(start, now), resolve_time(end, now)))
 
 
+@command
+def refresh_live(
+    spark: SparkSession,
+    data: str,
+    output: str,
+    labels: Sequence[tuple[str, str]] = (),
+    period: timedelta = logs.LIVE_RANGE,
+    as_of: datetime | None = None,
+    every: str | None = None,
+) -> None:
+    """Publish the last minutes of the application's dashboard, for a job and component if given, once or again and again."""
+    if unknown := set(dict(labels)) - {"job", "component"}:
+        raise ValueError(f"a live dashboard is chosen by job and component, not by {min(unknown)}")
+
+    def refresh() -> None:
+        logs.publish_panels(logs.refresh_live(log_table(spark, data), as_of or _now(), period, **dict(labels)), output)
+
+    if every:
+        repeat(spark, refresh, output, every).awaitTermination()
+    else:
+        refresh()
+
+
+@command
+def store_logs(
+    spark: SparkSession, data: str, output: str, every: str | None = None, batch_size: int | None = None
+) -> None:
+    """Stream ready log entries into a log store, where searches and panels skip other jobs' files."""
+    log_streams.store_entries(stream_table(spark, data, "log_entries", batch_size), output, every).awaitTermination()
+
+
 @command
 def ingest_roads(
     spark: SparkSession,
@@ -271,7 +331,7 @@ def ingest_traffic(
 ) -> None:
     """Stream polls into the store, with the data folder's recorded answers or with live ones."""
     target = Store(spark, store, base)
-    answers = ingest.live_answers(target, read_connection(providers)) if providers else ingest.recorded_answers(data)
+    answers = ingest.live_answers(read_connection(providers)) if providers else ingest.recorded_answers(data)
     # A live reading describes the present, so polls that were sent before the first start are of no use.
     polls = _messages(spark, data, kafka, POLL_TOPIC, batch_size, from_latest=bool(providers))
     if providers and not kafka:
@@ -370,11 +430,11 @@ def ingest_task_logs(
 
 @command
 def follow_task_logs(spark: SparkSession, log_folder: str, output: str, every: str | None = None) -> None:
-    """Add the lines that growing log files have gained to a log store, remembering the position in each."""
+    """Add the lines that log files have gained to a log store, also across rotations, reading only new bytes."""
     if every:
         log_tail.follow_log_folder(spark, log_folder, output, every).awaitTermination()
     else:
-        log_tail.catch_up(log_files.list_growing_logs(spark, log_folder), output)
+        log_tail.catch_up(spark, log_folder, output)
 
 
 @command
