@@ -2,18 +2,22 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose
-from tests.support import rows_of
+from tests.support import rows_of, values_of
+from waypulse.llm import blocks
+from waypulse.llm.blocks import Exchange
 from waypulse.llm.chaining import collinear_chains, edit_distance
-from waypulse.llm.documents import read_corpus_table
+from waypulse.llm.documents import id_and_text, read_corpus_table
 from waypulse.llm.passages import remove_passages, repeated_passages
 from waypulse.llm.queries import copied_passages
+from waypulse.llm.seeds import Seeding
 from waypulse.workspace import materialize
 
 EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -134,6 +138,68 @@ def test_one_seed_of_its_own_leads_to_the_source_of_an_edited_passage(spark):
     assert rows_of(repeated_passages(docs), *PLACES) == [(3, 2, 0, 60, 0, 60, 4)]
 
 
+def test_an_edited_copy_is_found_although_other_documents_hold_all_its_seeds(spark):
+    texts, expected = [], []
+    for case in range(232):
+        fragments, edit = [(1, ["changed"]), (4, ["changed"]), (2, []), (2, ["two", "more"])][case // 58]
+        words, place = prose(case, 60), 1 + case % 58
+        for whole in (words, words[:place] + edit + words[place + 1 :]):
+            for part in [words[:40], words[20:]] * fragments + [whole]:
+                texts.append(prose(f"a{len(texts)}", len(texts) % 30) + part + prose(f"b{len(texts)}", 9))
+        expected.append((len(texts) - 1, len(texts) - 2 - 2 * fragments))
+    found = rows_of(repeated_passages(documents(spark, enumerate(texts))), "doc_id", "source_doc_id")
+    assert sorted(set(expected) - set(found)) == []
+
+
+def has_passage(words: np.ndarray, earlier: np.ndarray) -> bool:
+    """Whether any 50 of the words are within 10 edits of anything in one of the earlier texts, by full tables."""
+    columns = np.arange(earlier.shape[1] + 1, dtype=np.int16)
+    table = np.zeros((len(words) - 49, len(earlier), len(columns)), np.int16)
+    for row in range(50):
+        differs = words[row : row + len(table), None, None] != earlier
+        table[..., 1:] = np.minimum(table[..., 1:] + 1, table[..., :-1] + differs)
+        table[..., 0] = row + 1
+        table = np.minimum.accumulate(table - columns, axis=2) + columns
+    return table.min(initial=50) <= 10
+
+
+@pytest.mark.parametrize("vocabulary", [6, 9, 5000])
+def test_recall_against_full_alignment_where_runs_of_four_words_recur(spark, record_property, vocabulary):
+    generator = np.random.default_rng(vocabulary)
+    texts = generator.integers(vocabulary, size=(130, 80))
+    # With a large vocabulary, it is common phrases that make runs recur.
+    phrases = generator.integers(vocabulary, size=(12, 5))
+    for text, start in product(texts, range(0, 80, 16)) if vocabulary > 9 else ():
+        text[start + generator.integers(11) :][:5] = generator.choice(phrases)
+    for copy in range(50, 120):
+        passage = texts[generator.integers(copy), 5 : 5 + generator.integers(52, 66)].tolist()
+        for _ in range(generator.integers(3, 11)):
+            at, word = generator.integers(len(passage)), generator.integers(vocabulary)
+            passage[at : at + 1] = [[word], [], [word, passage[at]]][generator.integers(3)]
+        texts[copy, 2 : 2 + len(passage)] = passage
+    expected = {doc_id for doc_id in range(len(texts)) if has_passage(texts[doc_id], texts[:doc_id])}
+    docs = documents(spark, enumerate([f"w{word}" for word in text] for text in texts))
+    found = set(values_of(repeated_passages(docs), "doc_id"))
+    record_property("recall", f"{len(found & expected)} of {len(expected)}")
+    assert len(expected) >= 60 and len(found & expected) >= 0.9 * len(expected) and len(found - expected) <= 1
+
+
+def test_what_every_document_holds_is_spread_over_all_buckets_and_still_found(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_OUT", 3)
+    line, passage, pair = prose("line", 6), prose("passage", 50), prose("pair", 44)
+    texts = [line + (passage if doc_id % 3 == 0 else prose(doc_id, 4)) for doc_id in range(6000)]
+    texts[4000] = texts[5000] = line + pair
+    docs = documents(spark, enumerate(texts)).repartition(5)
+    found = rows_of(repeated_passages(docs), "doc_id", "start_word", "end_word", "edits")
+    assert found == sorted([*((doc_id, 0, 56, 0) for doc_id in range(3, 6000, 3)), (5000, 0, 50, 0)])
+
+    monkeypatch.undo()
+    short = id_and_text(documents(spark, enumerate(prose("phrase", 14) + prose(own, 9) for own in range(20_000))))
+    sent = Seeding.of_corpus(short, 4, 50).send(short.repartition(40), Exchange(100, 4, is_hash=True))
+    sizes = values_of(sent.groupBy("part").sum("records"), "sum(records)")
+    assert sizes[-1] < 3 * sizes[50] < 20_000
+
+
 def test_every_verbatim_repeat_in_the_corpus_is_covered_and_every_passage_is_real(spark, data_dir):
     texts = rows_of(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text")
     words, covered, first_seen = {doc_id: text.encode().lower().split() for doc_id, text in texts}, defaultdict(set), {}

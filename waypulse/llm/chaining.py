@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise, product
-from operator import sub
 from typing import NamedTuple
 
+import numpy as np
+
 # A word's position in a text and in its source.
 Anchor = tuple[int, int]
 
@@ -134,9 +135,7 @@ def _extend(words: Sequence, source: Sequence, anchor: Anchor, step: int, identi
 
 def _shares_enough_words(words: Sequence, source: Sequence, min_words: int, identity: float) -> bool:
     """Whether the source holds ``identity`` of some ``min_words`` or more consecutive words, and as many in order."""
-    known, gain, loss = set(source), 1 - identity, -identity
-    scores = list(accumulate([gain if word in known else loss for word in words], initial=0))
-    if max(map(sub, scores[min_words:], accumulate(scores, min)), default=-1) < -_ROUNDING:
+    if _longest_known_stretch(words, source, identity) < min_words:
         return False
     # The longest common subsequence, by the bit-parallel method of Crochemore and others (2001).
     places, everywhere = _places(words), (1 << len(words)) - 1
@@ -147,6 +146,16 @@ def _shares_enough_words(words: Sequence, source: Sequence, min_words: int, iden
     return len(words) - unmatched.bit_count() >= min_words - allowed_edits(min_words, identity)
 
 
+def _longest_known_stretch(words: Sequence, source: Sequence, identity: float) -> int:
+    """The most consecutive words of which the source holds the first, the last and ``identity`` of all."""
+    known = set(source)
+    places = np.flatnonzero([word in known for word in words])
+    surplus = np.arange(len(places)) - identity * places
+    # The first place at which the surplus was low enough is one at which it was lower than ever before.
+    starts = np.searchsorted(-np.minimum.accumulate(surplus), -(surplus + 1 - identity + _ROUNDING))
+    return int((places - places[starts]).max(initial=-1)) + 1
+
+
 def _places(words: Sequence) -> dict:
     """For each word, a bit at each of its positions."""
     places = {}
@@ -159,7 +168,10 @@ def _widest(
     words: Sequence, source: Sequence, first: Anchor, last: Anchor, inner_edits: int, min_words: int, identity: float
 ) -> Alignment | None:
     """The passage through two anchors that has most unedited words and ends in equal words, if there is any."""
-    budget = allowed_edits(min(len(words), last[0] - first[0] + 2 * min_words), identity) - inner_edits
+    longest = min(_longest_known_stretch(words, source, identity), last[0] - first[0] + 2 * min_words)
+    if longest < min_words:
+        return None
+    budget = allowed_edits(longest, identity) - inner_edits
     lefts, rights = _reaches(words, source, first, -1, budget), _reaches(words, source, last, 1, budget)
     passages = (
         Alignment(start, end, source_start, source_end, left + inner_edits + right)

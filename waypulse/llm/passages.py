@@ -1,18 +1,12 @@
 """Passages that a document repeats from an earlier one, word for word or nearly, by seeding, chaining and aligning.
 
-1. Seeds are the hashes of all runs of a few words, so few that no passage has enough edits to spoil them all.
-2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus costs a million
-   matches with its first document, and not one for every pair.
-3. The matches of two documents are chained where they lie in the same order in both.
-4. A seed's first document may hold just a fragment of a passage. So every window of the shortest passage's length is
-   also joined to its own first occurrence, which finds all that is repeated word for word.
-5. Only the words around each chain are fetched and aligned.
+1. Every word starts a seed, which is joined to an earlier place that has it too (:mod:`waypulse.llm.seeds`).
+2. The matches of two documents are chained where they lie in the same order in both (:mod:`waypulse.llm.candidates`).
+3. The source's words around each chain, as hashes, are brought to the document and aligned there.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -20,49 +14,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waypulse.llm.arrays import run_bounds
-from waypulse.llm.chaining import Alignment, align_chain, allowed_edits, collinear_chains
-from waypulse.llm.documents import drop_documents, id_and_text, join_ids
-from waypulse.llm.rowwise import arrow_schema, batches_of, flat_map
-from waypulse.llm.seeds import bucket_count, shared_seeds
-from waypulse.sources import folders
-from waypulse.workspace import materialize, shared_folder, unique_name
-
-_SPANS_PER_REQUEST = 4096
-_WORDS_PER_BUNDLE = 1024
-# Inside a run of equal words, anchors this far apart describe the same alignment as all of them.
-_ANCHOR_SPACING = 8
+from waypulse.llm.arrays import offsets_of, ranges, release_memory, text_slices, word_hashes
+from waypulse.llm.candidates import PassageSearch, candidate_chains
+from waypulse.llm.chaining import Alignment, align_chain
+from waypulse.llm.documents import drop_documents, id_and_text, join_ids, store
+from waypulse.llm.rowwise import arrow_schema, batches_of
+from waypulse.operators.skew import salted_join
+from waypulse.workspace import unique_name
+
+# Excerpts begin and end at multiples of this, so that the copies of a passage mostly ask for the same one.
+_EXCERPT_STEP = 16
+# The chains or excerpts of a longer text come in several rows.
+_WORDS_PER_ROW = 65_536
+_CHAINS_PER_SALT = 500
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CHAINS = "doc_id long, source_doc_id long, xs array<long>, ys array<long>"
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """Find passages of ``min_words`` or more, of whose words ``identity`` or more need no edit.
-
-    Every verbatim repeat is found. An edited one is aligned with each document in which any of its seeds first occurs.
-    It ends at a stretch between two seeds that needs over ``max_gap_edits`` edits, and at most ``max_gap`` words
-    beyond its outermost seeds.
-    """
-
-    min_words: int = 50
-    identity: float = 0.8
-    max_gap: int = 64
-    max_gap_edits: int = 16
-
-    def __post_init__(self) -> None:
-        if not 0 < self.identity <= 1 or min(self.min_words, self.max_gap) < 1:
-            raise ValueError("identity must lie in (0, 1], and the sizes of passages and gaps be positive")
-
-    @property
-    def seed_words(self) -> int:
-        """The length of the longest seeds that every passage shares with its source."""
-        return max(words for words in range(1, self.min_words + 1) if words == 1 or self.intact_seeds(words) > 0)
-
-    def intact_seeds(self, words: int) -> int:
-        """How many seeds of this length every passage shares with its source, as an edit spoils at most ``words``."""
-        lengths = range(self.min_words, 2 * self.min_words)
-        return min(length - words + 1 - words * allowed_edits(length, self.identity) for length in lengths)
+_EXCERPT = ["source_doc_id", "first_word", "last_word"]
+_PASSAGES = """
+    doc_id long, source_doc_id long, start_word long, end_word long, start_char long, end_char long,
+    source_start_word long, source_end_word long, edits long"""
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -70,27 +39,27 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
     ``start_word`` and ``end_word`` place it among the document's words, from 0 and without the end, as do
     ``start_char`` and ``end_char`` among its characters, and ``source_start_word`` and ``source_end_word`` in the
-    source. ``edits`` turn the one into the other. Passages from different sources may overlap.
+    source. ``edits`` turn the one into the other. Passages from different sources may overlap. Where sources tie, the
+    smallest id is given, but a passage that thousands of documents hold may be traced to another early one.
 
     Words lie between ASCII white space, with A-Z lower-cased, and texts of any length are searched whole. Null texts
     and rows without an id take no part. Rows that share an id are one document, with one of their texts. What a
     document repeats only within itself is no passage. No rows give none. Other columns are ignored.
     """
     texts = id_and_text(drop_documents(docs))
-    spark, buckets = docs.sparkSession, bucket_count(texts)
-    with _short_lived_shuffles(spark), folders.staging(spark, shared_folder(spark)) as folder:
-        shared_seeds(texts, search.seed_words, buckets).write.parquet(f"{folder}/seeds")
-        seeds = spark.read.parquet(f"{folder}/seeds")
-        verbatim = materialize(_verbatim_chains(_with_shared_spans(texts, seeds, search, buckets), search, buckets))
-        bundles = materialize(_bundles(_chains(seeds, search, buckets).union(verbatim)))
-    excerpts = _excerpts(texts, bundles, search)
-    sides = [F.first(F.when(F.col("is_source") == side, F.col("excerpt")), True) for side in (False, True)]
-    pairs = excerpts.groupBy("bundle").agg(sides[0].alias("own"), sides[1].alias("source"))
-    return _without_contained(_align(bundles.join(pairs, "bundle"), search))
+    with _short_lived_shuffles(docs.sparkSession):
+        chains = candidate_chains(texts, search)
+    involved = store(chains.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct())
+    texts = join_ids(texts, involved, "left_semi")
+    return _without_contained(_align(_with_excerpts(chains, texts, search), texts, search))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Each document once, with all its columns, and with the :func:`repeated_passages` cut out of its ``text``."""
+    """Each document once, with all its columns, and with the :func:`repeated_passages` cut out of its ``text``.
+
+    Passages may overlap or repeat. Null and empty texts stay as they are, and one that is all passage becomes empty.
+    Rows without an id go, and no rows give none.
+    """
     spans, in_order = unique_name("spans"), F.sort_array(F.collect_set(F.struct("start_char", "end_char")))
     listed = passages.groupBy("doc_id").agg(in_order.alias(spans))
     remaining = F.aggregate(
@@ -117,141 +86,78 @@ def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
 
 
-def _chains(seeds: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
-    """The chains of each document and source, even of one seed, unless too few seeds around them are old enough.
-
-    All seeds that a passage shares with its source first occur there or earlier, which rules out most chance matches.
-    """
-    needed, spacing = search.intact_seeds(search.seed_words), min(_ANCHOR_SPACING, (search.max_gap + 1) // 2)
-
-    def chain(*columns: np.ndarray) -> Iterator[tuple]:
-        order = np.lexsort(columns[::-1])
-        doc_ids, sources, xs, ys = (column[order] for column in columns)
-        continues = _continues(doc_ids, sources, xs, ys)
-        telling = ~(continues & np.r_[continues[1:], False]) | (xs % spacing == 0)
-        for start, end in pairwise(run_bounds(doc_ids).tolist()):
-            if end - start < needed:
-                continue
-            old_enough = np.zeros(xs[start:end].max() + 1, bool)
-            for first, last in pairwise((start + run_bounds(sources[start:end])).tolist()):
-                old_enough[xs[first:last]] = True
-                if has_support(old_enough, xs[first], xs[last - 1]):
-                    anchors = zip(*(axis[first:last][telling[first:last]].tolist() for axis in (xs, ys)))
-                    for found in collinear_chains(list(anchors), search.max_gap):
-                        if has_support(old_enough, found[0][0], found[-1][0]):
-                            yield doc_ids[first], sources[first], *zip(*found)
-
-    def has_support(old_enough: np.ndarray, first: int, last: int) -> bool:
-        return np.count_nonzero(old_enough[max(first - search.max_gap, 0) : last + search.max_gap + 1]) >= needed
-
-    return _map_documents(seeds.where("doc_id != source"), buckets, chain, _CHAINS)
-
-
-def _with_shared_spans(texts: DataFrame, seeds: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
-    """Texts with the ``spans`` of ``min_words`` windows whose seeds are all shared, since no others can recur."""
-    per_window = search.min_words - search.seed_words + 1
-
-    def spans(doc_ids: np.ndarray, xs: np.ndarray) -> Iterator[tuple]:
-        order = np.lexsort((xs, doc_ids))
-        doc_ids, xs = doc_ids[order], xs[order]
-        bounds = np.flatnonzero(np.r_[True, (np.diff(doc_ids) != 0) | (np.diff(xs) > 1), True])
-        windows = xs[bounds[1:] - 1] - xs[bounds[:-1]] + 2 - per_window
-        firsts = bounds[:-1][windows > 0]
-        return zip(doc_ids[firsts].tolist(), xs[firsts].tolist(), windows[windows > 0].tolist())
-
-    schema = "doc_id long, start long, windows long"
-    found = materialize(_map_documents(seeds.select("doc_id", "x"), buckets, spans, schema))
-    listed = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    return join_ids(texts, found.select("doc_id"), "left_semi").join(listed, "doc_id")
-
-
-def _verbatim_chains(texts: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
-    """The first and last word of each run of ``min_words`` windows whose first occurrences follow each other too."""
-
-    def chain(*columns: np.ndarray) -> Iterator[tuple]:
-        doc_ids, sources, xs, ys = columns
-        anchors = np.column_stack(columns)[np.lexsort((xs, ys - xs, sources, doc_ids))]
-        for first, last in pairwise(run_bounds(np.cumsum(~_continues(*anchors.T)))):
-            (doc_id, source, x, y), reach = anchors[first].tolist(), last - first + search.min_words - 2
-            yield doc_id, source, [x, x + reach], [y, y + reach]
-
-    windows = shared_seeds(texts, search.min_words, buckets).where("doc_id != source")
-    return _map_documents(windows, buckets, chain, _CHAINS)
-
-
-def _map_documents(seeds: DataFrame, buckets: int, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that ``function`` makes of the columns of ``seeds``, given all those of several documents at once."""
-    result_schema = arrow_schema(schema)
-
-    def apply(part: pa.Table) -> pa.Table:
-        columns = (column.to_numpy() for column in part.drop_columns("bucket").columns)
-        return pa.Table.from_batches(batches_of(function(*columns), result_schema), result_schema)
-
-    dealt = seeds.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
-    return dealt.groupBy("bucket").applyInArrow(apply, schema)
-
-
-def _continues(doc_ids: np.ndarray, sources: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
-    """Whether each anchor lies one word after the one before it, in the same two documents."""
-    return np.r_[False, (np.diff(doc_ids) == 0) & (np.diff(sources) == 0) & (np.diff(xs) == 1) & (np.diff(ys) == 1)]
-
-
-def _bundles(chains: DataFrame) -> DataFrame:
-    """Chains that start near each other in the same two documents, together, so that their words are fetched once."""
-    cells = [F.expr(f"{axis}[0] div {_WORDS_PER_BUNDLE}") for axis in ("xs", "ys")]
-    listed = chains.groupBy("doc_id", "source_doc_id", *cells).agg(F.expr("collect_list(struct(xs, ys)) AS chains"))
-    return listed.select("doc_id", "source_doc_id", "chains", F.monotonically_increasing_id().alias("bundle"))
-
-
-def _excerpts(texts: DataFrame, bundles: DataFrame, search: PassageSearch) -> DataFrame:
-    """The words around both sides of each bundle. A much-copied text is asked for in bounded lists of spans."""
-    reach = search.seed_words + search.max_gap
-
-    def cut(spans: list[dict], text: bytes) -> Iterator[tuple]:
-        data = np.frombuffer(text, np.uint8)
-        starts, characters = _word_edges(text)[::2], np.cumsum(data & 0xC0 != 0x80)
-        for span in spans:
-            first, last = max(span["first"] - search.max_gap, 0), span["last"] + reach
-            excerpt = text[starts[first] : starts[last] if last < len(starts) else None]
-            yield span["bundle"], span["is_source"], (first, characters[starts[first]] - 1, excerpt)
-
-    sides = bundles.selectExpr("*", "flatten(chains.xs) AS xs", "flatten(chains.ys) AS ys").selectExpr(
-        "bundle", "stack(2, false, doc_id, xs, true, source_doc_id, ys) AS (is_source, doc_id, positions)"
+def _with_excerpts(chains: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the ``codes`` of the source's words from ``first_word`` on. An excerpt that many chains need is cut once."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        for batch in text_slices(batches):
+            codes, offsets = _word_codes(batch["text"])
+            text = batch["listed"].value_parent_indices().to_numpy()
+            firsts, lasts = (column.to_numpy() for column in batch["listed"].flatten().flatten())
+            lengths = (np.minimum(lasts, np.diff(offsets)[text]) - firsts).clip(min=0)
+            edges = offsets_of(lengths * codes.itemsize).astype(np.int32)
+            content = codes[ranges(offsets[text] + firsts, lengths)]
+            excerpts = pa.Array.from_buffers(pa.binary(), len(text), [None, pa.py_buffer(edges), pa.py_buffer(content)])
+            yield pa.record_batch([batch["doc_id"].take(text), firsts, lasts, excerpts], [*_EXCERPT, "codes"])
+
+    asking = chains.selectExpr(
+        "*",
+        f"greatest(ys[0] - {search.max_gap}, 0) div {_EXCERPT_STEP} * {_EXCERPT_STEP} AS first_word",
+        f"ceil((element_at(ys, -1) + {search.reach}) / {_EXCERPT_STEP}) * {_EXCERPT_STEP} AS last_word",
     )
-    span = F.expr("struct(bundle, is_source, array_min(positions) AS first, array_max(positions) AS last)")
-    asked = sides.groupBy("doc_id", F.expr(f"bundle div {_SPANS_PER_REQUEST}")).agg(F.collect_list(span).alias("spans"))
-    wanted = join_ids(texts, sides.select("doc_id"), "left_semi").join(asked, "doc_id")
-    schema = "bundle long, is_source boolean, excerpt struct<word: long, char: long, content: binary>"
-    return flat_map(wanted.select("spans", F.col("text").cast("binary")), cut, schema)
-
-
-def _align(bundles: DataFrame, search: PassageSearch) -> DataFrame:
-    reach, rules = search.seed_words + search.max_gap, (search.min_words, search.identity, search.max_gap_edits)
-
-    def around(positions: list[int], words: list[bytes]) -> tuple[int, int]:
-        return max(positions[0] - search.max_gap, 0), min(positions[-1] + reach, len(words))
-
-    def align(doc_id: int, source_id: int, chains: list[dict], own: dict, source: dict) -> Iterator[tuple]:
-        words, source_words = (side["content"].lower().split() for side in (own, source))
-        passages = []
-        for chain in sorted(chains, key=lambda chain: (chain["xs"][0] - chain["xs"][-1], chain["xs"], chain["ys"])):
-            xs, ys = [x - own["word"] for x in chain["xs"]], [y - source["word"] for y in chain["ys"]]
-            (low, high), (source_low, source_high) = around(xs, words), around(ys, source_words)
-            if any(found.start <= low and high <= found.end and found[:2] != (low, high) for found in passages):
-                continue
-            anchors, shift = [(x - low, y - source_low) for x, y in zip(xs, ys)], (low, low, source_low, source_low, 0)
-            aligned = align_chain(words[low:high], source_words[source_low:source_high], anchors, *rules)
-            passages += [Alignment(*map(add, found, shift)) for found in aligned]
-        if passages:
-            edges = _word_edges(own["content"])
-            chars = own["char"] + np.cumsum(np.r_[False, np.frombuffer(own["content"], np.uint8) & 0xC0 != 0x80])
-            for start, end, source_start, source_end, edits in passages:
-                place = own["word"] + start, own["word"] + end, chars[edges[2 * start]], chars[edges[2 * end - 1]]
-                yield doc_id, source_id, *place, source["word"] + source_start, source["word"] + source_end, edits
-
-    names = "doc_id source_doc_id start_word end_word start_char end_char source_start_word source_end_word edits"
-    schema = ", ".join(f"{name} long" for name in names.split())
-    return flat_map(bundles.select("doc_id", "source_doc_id", "chains", "own", "source"), align, schema)
+    asked = asking.select(*_EXCERPT).distinct().withColumnRenamed("source_doc_id", "doc_id")
+    schema = ", ".join([*(f"{name} long" for name in _EXCERPT), "codes binary"])
+    excerpts = _beside_texts(asked, "first_word", texts).mapInArrow(cut, schema)
+    return salted_join(asking, excerpts.hint("merge"), _EXCERPT, ["doc_id"], rows_per_salt=_CHAINS_PER_SALT)
+
+
+def _align(chains: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    schema = arrow_schema(_PASSAGES)
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        release_memory()
+        for batch in text_slices(batches):
+            codes, offsets = _word_codes(batch["text"])
+            for row, (doc_id, listed) in enumerate(zip(batch["doc_id"].to_pylist(), batch["listed"].to_pylist())):
+                if found := _aligned(codes[offsets[row] : offsets[row + 1]], listed, search):
+                    text = np.frombuffer(batch["text"][row].as_buffer(), np.uint8)
+                    edges, continuations = _word_edges(text), np.flatnonzero(text & 0xC0 == 0x80)
+                for source, (start, end, *rest) in found:
+                    ends = edges[[2 * start, 2 * end - 1]]
+                    yield doc_id, source, start, end, *(ends - np.searchsorted(continuations, ends)), *rest
+
+    return _beside_texts(chains, "xs[0]", texts).mapInArrow(lambda rows: batches_of(passages(rows), schema), _PASSAGES)
+
+
+def _aligned(codes: np.ndarray, chains: list[dict], search: PassageSearch) -> list[tuple[int, Alignment]]:
+    """The passages of one text, each with its source. Long chains go first, so that those inside them are spared."""
+    passages, rules = [], (search.min_words, search.identity, search.max_gap_edits)
+    covered = np.zeros(len(codes), bool)
+    for chain in sorted(chains, key=lambda one: (one["xs"][0] - one["xs"][-1], *one.values())):
+        xs, ys, excerpt = chain["xs"], chain["ys"], np.frombuffer(chain["codes"], codes.dtype)
+        low, high, source_low = max(xs[0] - search.max_gap, 0), xs[-1] + search.reach, max(ys[0] - search.max_gap, 0)
+        if covered[low:high].all():
+            continue
+        source = excerpt[source_low - chain["first_word"] : ys[-1] + search.reach - chain["first_word"]].tolist()
+        anchors, shift = [(x - low, y - source_low) for x, y in zip(xs, ys)], (low, low, source_low, source_low, 0)
+        if anchors[-1][1] < len(source):
+            for found in align_chain(codes[low:high].tolist(), source, anchors, *rules):
+                passages.append((chain["source_doc_id"], Alignment(*map(add, found, shift))))
+                covered[low + found.start : low + found.end] = True
+    return passages
+
+
+def _beside_texts(rows: DataFrame, position: str, texts: DataFrame) -> DataFrame:
+    """``(doc_id, listed, text)``: the other columns of a document's ``rows`` as a list, after a single shuffle."""
+    parts = rows.repartition("doc_id").groupBy("doc_id", F.expr(f"{position} div {_WORDS_PER_ROW}"))
+    listed = parts.agg(F.collect_list(F.struct(*rows.drop("doc_id").columns)).alias("listed"))
+    return listed.select("doc_id", "listed").join(texts.hint("merge"), "doc_id")
+
+
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, offsets = word_hashes(texts)
+    return hashes.astype("<u4"), offsets
 
 
 def _without_contained(passages: DataFrame) -> DataFrame:
@@ -262,7 +168,6 @@ def _without_contained(passages: DataFrame) -> DataFrame:
     return marked.where("end_word > reached").drop("reached")
 
 
-def _word_edges(text: bytes) -> np.ndarray:
-    """The byte offsets at which words start and end, in turn."""
-    data = np.frombuffer(text, np.uint8)
-    return np.flatnonzero(np.diff((data != 32) & ((data < 9) | (data > 13)), prepend=False, append=False))
+def _word_edges(text: np.ndarray) -> np.ndarray:
+    """The offsets among the bytes of a text at which words start and end, in turn."""
+    return np.flatnonzero(np.diff((text != 32) & ((text < 9) | (text > 13)), prepend=False, append=False))

@@ -1,102 +1,203 @@
-"""Matching every run of a few words with its first occurrence in a corpus.
+"""Seeds, one for every word of a corpus, and for each an earlier place that has the same.
 
-There is a seed for every word, so seeds travel in compressed blocks, one for each range of hashes, and not as rows.
+A seed starts with a few words, and takes in further ones for as long as those could meet by chance in a corpus of this
+size (Kielbasa and others, 2011). So documents that share a seed nearly always share its origin, however small their
+vocabulary and however many they are. The further words leave gaps, in which an edit spoils nothing.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from waypulse.llm.arrays import (
-    ngram_hashes,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_bounds,
-    scramble,
-    text_slices,
-    word_hashes,
-)
-from waypulse.workspace import input_bytes, shuffle_partitions
-
-_INPUT_BYTES_PER_BUCKET = 1024 * 1024
-_MAX_BUCKETS = 2**30
-
-
-def bucket_count(texts: DataFrame) -> int:
-    """Into how many parts to deal the seeds of these texts, so that a task can sort one part in memory."""
-    return max(shuffle_partitions(texts), min(input_bytes(texts) // _INPUT_BYTES_PER_BUCKET, _MAX_BUCKETS))
-
-
-def shared_seeds(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Every run of ``length`` words that documents share: at ``x`` in ``doc_id``, first at ``y`` in ``source``.
-
-    The first document is its own source. If ``texts`` has ``spans``, only seeds that start in one of them take part.
+from pyspark.sql import functions as F
+
+from waypulse.llm.arrays import ngram_hashes, owners_of, release_memory, run_bounds, scramble, text_slices, word_hashes
+from waypulse.llm.blocks import BLOCKS, Exchange
+from waypulse.workspace import shuffle_partitions
+
+SEEDS_PER_BUCKET = 2**19
+# A seed is crowded from a quarter of a bucket on, but not below this many occurrences.
+LEAST_CROWD = 1000
+# At most this many crowded seeds are broadcast, at 24 bytes each. Any other is under a millionth of all.
+MAX_CROWDED_SEEDS = 2_000_000
+
+# Words are counted in this many classes of their hashes, so a rare word passes for somewhat commoner than it is.
+_WORD_CLASSES = 2**14
+# A seed has a partner by chance at most once in 2 to the power of this: by its words, and by its shortened hash.
+_CHANCE_BITS = 10
+_COLLISION_BITS = 13
+_WINDOW_BITS = 24
+_SAMPLED_OF_CROWD = 32
+_ODD_FACTOR = 0x9E3779B97F4A7C15
+_KEY, _WINDOW, _DOC_ID, _POSITION = range(4)
+
+
+@dataclass(frozen=True, eq=False)
+class Seeding:
+    """Seeds of ``least_words`` or more, within windows of ``window_words``, for a corpus with these ``word_counts``."""
+
+    least_words: int
+    window_words: int
+    word_counts: np.ndarray
+    buckets: int
+
+    @classmethod
+    def of_corpus(cls, texts: DataFrame, least_words: int, window_words: int) -> "Seeding":
+        """Count all words of ``texts``."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(_WORD_CLASSES, np.int64)
+            for batch in text_slices(batches):
+                counts += np.bincount(_word_classes(word_hashes(batch["text"])[0]), minlength=_WORD_CLASSES)
+            yield pa.record_batch({"class": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+        counted = texts.mapInArrow(count, "class long, count long").groupBy("class").sum("count").toArrow()
+        counts = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), _WORD_CLASSES)
+        buckets = max(shuffle_partitions(texts), int(counts.sum()) // SEEDS_PER_BUCKET)
+        return cls(least_words, window_words, counts, buckets)
+
+    @property
+    def anchors(self) -> Exchange:
+        """The exchange of ``(doc_id, source, x, y - x, is_verbatim)``: word ``x`` is word ``y`` of the source."""
+        return Exchange(self.buckets, 5)
+
+    @property
+    def short_share(self) -> float:
+        """The share of seeds that need no more than the least words, were words drawn independently."""
+        total = max(self.word_counts.sum(), 1)
+        bits = np.log2(total / np.maximum(self.word_counts, 1)).round().astype(int)
+        chances = reduce(np.convolve, [np.bincount(bits, self.word_counts / total)] * self.least_words)
+        return float(chances[math.ceil(math.log2(total) + _CHANCE_BITS) :].sum())
+
+    def match(self, texts: DataFrame) -> DataFrame:
+        """Blocks with an anchor for each seed that an earlier document has too.
+
+        It leads to the first document with the seed's whole window or, if there is none, to the first with the seed. A
+        passage in a million documents thus costs a million matches, and not one for every pair.
+        """
+        seeds = Exchange(self.buckets, 4, is_hash=True)
+        return seeds.receive(self.send(texts, seeds), lambda bucket: self.anchors.send(_anchors(bucket)), BLOCKS)
+
+    def send(self, texts: DataFrame, exchange: Exchange) -> DataFrame:
+        """All seeds as blocks, spread evenly over the buckets even if every document has the same."""
+        crowds = texts.sparkSession.sparkContext.broadcast(self._crowds(texts))
+
+        def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_memory()
+            for batch in text_slices(batches):
+                yield from exchange.send(_dispersed(self._seeds(batch), crowds.value)).to_batches()
+
+        return texts.mapInArrow(seed, BLOCKS)
+
+    def _seeds(self, batch: pa.RecordBatch) -> np.ndarray:
+        """A row per seed: its key, the hash of the window that starts there or 0, its document and its position."""
+        words, offsets = word_hashes(batch["text"])
+        text, total = owners_of(offsets), max(self.word_counts.sum(), 1)
+        room = offsets[1:][text] - np.arange(len(words))
+        surprise = np.log2(total / np.maximum(self.word_counts, 1)).astype(np.float32)[_word_classes(words)]
+        keys = ngram_hashes(words, self.least_words)
+        lacking = math.log2(total) + _CHANCE_BITS - sum(surprise[at : at + len(keys)] for at in range(self.least_words))
+        fits = room[: len(keys)] >= self.least_words
+        growing, period = np.flatnonzero(fits & (lacking > 0)), self.least_words + 1
+        for place in (place for place in range(period, self.window_words) if (place + 1) % period):
+            fits[growing] = room[growing] > place
+            growing = growing[fits[growing]]
+            keys[growing] = scramble(keys[growing] + words[growing + place])
+            lacking[growing] -= surprise[growing + place]
+            growing = growing[lacking[growing] > 0]
+
+        at = np.flatnonzero(fits)
+        unused_bits = np.uint64(max(64 - round(math.log2(total)) - _COLLISION_BITS, 0))
+        windows = _window_hashes(words, self.window_words) >> np.uint64(64 - _WINDOW_BITS)
+        windows = np.where(room >= self.window_words, np.maximum(windows, 1), 0)
+        hashes = (column[at].view(np.int64) for column in (keys >> unused_bits << unused_bits, windows))
+        return np.column_stack((*hashes, batch["doc_id"].to_numpy()[text[at]], at - offsets[text[at]]))
+
+    def _crowds(self, texts: DataFrame) -> np.ndarray:
+        """The crowded keys, also those by window, in order and each with its first place in a sample."""
+
+        def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for seeds in map(self._seeds, text_slices(batches)):
+                both = np.concatenate((seeds, _by_window(seeds)))
+                yield pa.record_batch({"key": both[:, _KEY], "doc_id": both[:, _DOC_ID], "x": both[:, _POSITION]})
+
+        crowd = max(int(self.word_counts.sum()) // self.buckets // 4, LEAST_CROWD)
+        sample = texts.where(F.pmod(F.xxhash64("doc_id"), max(crowd // _SAMPLED_OF_CROWD, 1)) == 0)
+        seeds = sample.mapInArrow(seed, "key long, doc_id long, x long")
+        counted = seeds.groupBy("key").agg(F.count("*").alias("count"), F.min(F.struct("doc_id", "x")).alias("first"))
+        largest = counted.where(F.col("count") >= _SAMPLED_OF_CROWD).orderBy(F.desc("count"), "key")
+        crowds = largest.limit(MAX_CROWDED_SEEDS).select("key", "first.*").toArrow().sort_by("key")
+        return np.column_stack([column.to_numpy() for column in crowds.columns])
+
+
+def _word_classes(words: np.ndarray) -> np.ndarray:
+    return words.view(np.int64) & (_WORD_CLASSES - 1)
+
+
+def _window_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of the ``length`` words from each word on, as a difference of running sums."""
+    powers, inverses = (np.cumprod(np.full(len(words), pow(_ODD_FACTOR, sign, 2**64), np.uint64)) for sign in (1, -1))
+    sums = np.pad(np.cumsum(words * powers), (1, length - 1))
+    return scramble((sums[length:] - sums[:-length]) * inverses)
+
+
+def _by_window(seeds: np.ndarray) -> np.ndarray:
+    """The seeds that have a window, under a key for the two together."""
+    keyed = seeds[seeds[:, _WINDOW] != 0]
+    hashes = keyed.view(np.uint64)
+    hashes[:, _KEY] = scramble(scramble(hashes[:, _KEY]) + hashes[:, _WINDOW])
+    keyed[:, _WINDOW] = 0
+    return keyed
+
+
+def _dispersed(seeds: np.ndarray, crowds: np.ndarray) -> np.ndarray:
+    """Keep crowded seeds from meeting in one bucket.
+
+    Their windows go separate ways. Each crowd has one known member, and all later ones need only that for a partner:
+    they take a copy of it along, under a key of their own sender. Just the few earlier members still meet.
     """
 
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, offsets = word_hashes(batch["text"])
-            text, positions = _seed_places(batch, np.maximum(np.diff(offsets) - length + 1, 0))
-            if len(text):
-                keys, which = _number_repeats(ngram_hashes(words, length)[offsets[text] + positions], text)
-                yield _pack(keys, batch["doc_id"].to_numpy()[text[which]], positions[which], buckets)
-
-    def match(blocks: pa.Table) -> pa.Table:
-        seeds = _unpack(blocks)
-        keys, doc_ids, positions = seeds.take(np.argsort(seeds[:, 0]), axis=0).T
-        bounds = run_bounds(keys)
-        starts, group = bounds[:-1], owners_of(bounds)
-        source = np.minimum.reduceat(doc_ids, starts)[group]
-        first = np.minimum.reduceat(np.where(doc_ids == source, positions, positions.max()), starts)[group]
-        shared = np.flatnonzero(np.maximum.reduceat(doc_ids, starts)[group] > source)
-        shared = shared[np.argsort(doc_ids[shared])]
-        columns = [column[shared] for column in (doc_ids, source, positions, first)]
-        return pa.table(columns, names=["doc_id", "source", "x", "y"])
-
-    packed = texts.mapInArrow(seed, "bucket long, seeds long, block binary")
-    return packed.groupBy("bucket").applyInArrow(match, "doc_id long, source long, x long, y long")
-
-
-def _seed_places(batch: pa.RecordBatch, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each seed, and its position among that row's words."""
-    rows, starts = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-    if "spans" in batch.schema.names:
-        rows = batch["spans"].value_parent_indices().to_numpy()
-        starts, counts = (column.to_numpy() for column in batch["spans"].flatten().flatten())
-    return np.repeat(rows, counts), ranges(starts, counts)
-
-
-def _number_repeats(seeds: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All seeds, and a second key for the n-th repeat in a text, which lets copies of repetitive texts line up."""
-    own = seeds + scramble(text.astype(np.uint64))
-    order = np.argsort(own, kind="stable")
-    bounds = run_bounds(own[order])
-    turn = np.arange(len(order)) - bounds[owners_of(bounds)]
-    again = order[turn > 0]
-    numbered = scramble(seeds[again] + turn[turn > 0].astype(np.uint64))
-    return np.concatenate((seeds, numbered)), np.concatenate((np.arange(len(seeds)), again))
-
-
-def _pack(keys: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One block for each bucket. Bytes of equal significance lie together, since most of them hardly vary."""
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bounds, codec = run_bounds(bucket[order]), pa.Codec("zstd")
-    data = np.column_stack((keys.view(np.int64), doc_ids, positions)).take(order, axis=0).view(np.uint8)
-    blocks = [codec.compress(data[first:last].T.tobytes(), asbytes=True) for first, last in pairwise(bounds)]
-    columns = [bucket[order[bounds[:-1]]].astype(np.int64), np.diff(bounds), pa.array(blocks, pa.binary())]
-    return pa.record_batch(columns, names=["bucket", "seeds", "block"])
-
-
-def _unpack(blocks: pa.Table) -> np.ndarray:
-    """A row of key, document and position for each seed."""
-    offsets, codec = offsets_of(blocks["seeds"].to_numpy()), pa.Codec("zstd")
-    seeds = np.empty((offsets[-1], 3), np.int64)
-    for (first, last), block in zip(pairwise(offsets), blocks["block"]):
-        data = seeds[first:last].view(np.uint8).T
-        data[:] = np.frombuffer(codec.decompress(block.as_buffer(), data.size), np.uint8).reshape(data.shape)
-    return seeds
+    def crowd_of(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        crowd = crowds[np.searchsorted(crowds[:, 0], some[:, _KEY]).clip(max=len(crowds) - 1)]
+        return crowd, crowd[:, 0] == some[:, _KEY]
+
+    if not len(crowds) or not (is_crowded := crowd_of(seeds)[1]).any():
+        return seeds
+    crowded = np.concatenate((seeds[is_crowded], _by_window(seeds[is_crowded])))
+    crowded[:, _WINDOW] = 0
+    crowd, is_member = crowd_of(crowded)
+    is_later = is_member & (crowded[:, _DOC_ID] > crowd[:, 1])
+    sender = scramble(seeds[:1, _DOC_ID].view(np.uint64))
+    crowded[is_later, _KEY] = scramble(crowded[is_later, _KEY].view(np.uint64) + sender).view(np.int64)
+    keys, example = np.unique(crowded[is_later, _KEY], return_index=True)
+    partners = np.column_stack((keys, np.zeros_like(keys), crowd[is_later][example, 1:]))
+    return np.concatenate((seeds[~is_crowded], crowded, partners))
+
+
+def _anchors(seeds: np.ndarray) -> np.ndarray:
+    order = np.argsort(seeds[:, _KEY])
+    sizes = np.diff(run_bounds(seeds[order, _KEY]))
+    keys, windows, doc_ids, positions = seeds[order[np.repeat(sizes > 1, sizes)]].T
+    by_seed = np.lexsort((positions, doc_ids, keys))
+    group = owners_of(run_bounds(keys))
+    by_window = by_seed[np.argsort((group << _WINDOW_BITS) + windows[by_seed], kind="stable")]
+
+    def partners(order: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """A text's repeats go round those in the first document, so that repetitive texts line up."""
+        is_first = np.r_[True, np.diff(classes[order]) != 0][: len(order)]
+        texts = run_bounds(np.cumsum(is_first | np.r_[True, np.diff(doc_ids[order]) != 0][: len(order)]))
+        own = owners_of(texts)
+        first, found = own[is_first][np.cumsum(is_first) - 1], np.empty_like(order)
+        found[order] = order[texts[first] + (np.arange(len(order)) - texts[own]) % np.diff(texts)[first]]
+        return found
+
+    verbatim = partners(by_window, (group << _WINDOW_BITS) + windows)
+    is_verbatim = (windows != 0) & (doc_ids[verbatim] < doc_ids)
+    partner = np.where(is_verbatim, verbatim, partners(by_seed, group))
+    matched = np.flatnonzero(doc_ids[partner] < doc_ids)
+    matched = matched[np.argsort(doc_ids[matched])]
+    return np.column_stack((doc_ids, doc_ids[partner], positions, positions[partner] - positions, is_verbatim))[matched]
