@@ -25,7 +25,6 @@ AWKWARD = st.lists(
 
 def plain_encoder(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -59,6 +58,27 @@ def test_a_bin_holds_as_many_pieces_as_its_class_says():
     assert [[len(piece.ids) for piece in pieces] for pieces in bins] == [[7], [5, 6], [4, 4, 4], [1, 3, 3, 3], [5, 3]]
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 60), max_size=80))
+def test_full_bins_are_each_class_cut_into_equal_counts(lengths):
+    pieces = (Piece(number, 0, 0, np.zeros(length)) for number, length in enumerate(lengths))
+    bins = [[piece.doc_id for piece in content] for content in harmonic_bins(pieces, capacity=60, classes=6)]
+    assert sorted(sum(bins, [])) == list(range(len(lengths)))
+    assert all(sum(lengths[number] for number in content) <= 60 for content in bins)
+    for count in range(1, 6):
+        members = [number for number, length in enumerate(lengths) if 60 / (count + 1) < length <= 60 / count]
+        assert all(members[at : at + count] in bins for at in range(0, len(members) - count + 1, count))
+
+
+def test_the_string_of_a_special_token_becomes_that_token_unless_it_is_escaped(spark):
+    def packed(**options):
+        [(tokens,)] = rows_of(pack_documents(docs, read_tokenizer(TOKENIZER_FILE), 1, **options), "tokens")
+        return np.frombuffer(tokens, "<u4").tolist()
+
+    docs = documents(spark, [(1, "one <|endoftext|> two")])
+    assert packed() == [637, 49407, 1237, 1] and 49407 not in packed(escape_special=True)
+
+
 def test_a_piece_is_cut_only_if_it_would_leave_too_much_of_its_share_empty():
     assert list(piece_lengths(4096 + 1500, 2048, 16, 48)) == [2048, 2048, 1024, 476]
     assert list(piece_lengths(4096 + 1500, 2048, 16, 2048)) == [2048, 2048, 1500]

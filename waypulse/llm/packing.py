@@ -40,13 +40,20 @@ class Piece(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, classes: int = 16, max_slack: int = 48
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int = 2048,
+    classes: int = 16,
+    max_slack: int = 48,
+    escape_special: bool = False,
 ) -> DataFrame:
     """One row per sequence: its ``tokens`` as little-endian unsigned 32-bit ids, unpadded, and its ``pieces``.
 
     ``tokenizer`` is the content of a tokenizer file; every document ends in ``end_id``. A piece that would leave over
     ``max_slack`` tokens of its share of a bin empty is cut; with ``max_slack=capacity``, only documents longer than
     a sequence are. Sequence ids are unique but not consecutive, and a retried task gives the same sequences.
+    The string of a special token in a text becomes that token, unless ``escape_special`` has it spelt out.
 
     A null text is an empty one, which is just ``end_id``. Every row is packed, also one with a null id, and a
     repeated row as often as it occurs, as upsampling needs. No rows give none. Other columns are ignored.
@@ -60,7 +67,7 @@ def pack_documents(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         release_memory()
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(shared.value["definition"], escape_special)
         encoder, end = shared.value["encoder"], np.array([end_id], "<u4")
         for batch in text_slices(batches):
             ids, offsets = encoder.encode(batch["text"])

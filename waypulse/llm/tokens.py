@@ -25,15 +25,15 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes whole texts without adding special tokens; their strings in a text are ordinary text.
+    """Encodes whole texts without adding special tokens. With ``escape_special``, their strings are ordinary text.
 
     A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands. With such a
     one, each distinct word is encoded only once, which is many times faster.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, escape_special: bool = False) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = escape_special
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, by_word = self._encode_texts([_WHITE_SPACE_PROBE]), self._encode_texts(_WHITE_SPACE_PROBE.split())
