@@ -1,12 +1,13 @@
 """Top-k search by inner product, against all products."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import sql_result
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, executed_plans, frame, rows_of
 from waypulse.llm.queries import nearest_vectors
 from waypulse.llm.vector_search import quantize, top_inner_products
 
@@ -26,7 +27,8 @@ def test_nearest_vectors_equal_their_sql(spark, data_dir):
 
 
 @pytest.mark.parametrize("shape", ["lengths far apart", "tight clusters and copies", "beyond doubles"])
-def test_pruning_loses_no_result(spark, shape):
+def test_pruning_loses_no_result(spark, monkeypatch, shape):
+    monkeypatch.setattr("waypulse.llm.vector_search.MAX_QUERY_BATCH_BYTES", 12_000)
     generator = np.random.default_rng(1)
     noise = generator.normal(size=(3000, 8))
     vectors = {
@@ -41,7 +43,7 @@ def test_pruning_loses_no_result(spark, shape):
 
 
 def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e300]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf]]
     rows = [(1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (3, []), (None, [1.0]), *enumerate(unusable, 4)]
     vectors = quantize(frame(spark, EMBEDDINGS, rows), 4)
     assert rows_of(vectors) == [(1, [4, -1]), (2, [2]), (3, [])]
@@ -53,3 +55,24 @@ def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
     ]
     assert top_inner_products(vectors, vectors.limit(0), 5).count() == 0
     assert top_inner_products(vectors.limit(0), vectors, 5).count() == 0
+
+
+def test_finite_vectors_of_any_size_take_part_and_scores_stop_at_the_ends_of_a_long(spark):
+    rows = enumerate([[1.0, 0.0], [1e7, 0.0], [0.5, 0.5], [0.0, 1e300], [2.0**40, -(2.0**40)], [2.0**40, 2.0**40]])
+    vectors = quantize(frame(spark, EMBEDDINGS, rows), 256)
+    exact, expected = {vec_id: np.array(vector, object) for vec_id, vector in rows_of(vectors)}, []
+    for query in exact:
+        scores = {other: np.clip(exact[query] @ exact[other], 1 - 2**63, 2**63 - 1, dtype=object) for other in exact}
+        ranked = sorted((-score, other) for other, score in scores.items() if other != query)
+        expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(ranked, 1)]
+    assert rows_of(top_inner_products(vectors, vectors, 5, vectors_per_block=2)) == expected
+    assert {(0, 3, 1, 655_360_000_000), (3, 5, 4, 1 - 2**63), (4, 4, 5, 0)} < set(expected)
+
+
+def test_more_queries_do_not_move_the_vectors_again(spark, monkeypatch):
+    monkeypatch.setattr("waypulse.llm.vector_search.MAX_QUERY_BATCH_BYTES", 500)
+    table = frame(spark, "vec_id bigint, vector array<bigint>", [(number, [3, 4]) for number in range(30)])
+    with executed_plans(spark) as plans:
+        assert top_inner_products(table, table, 1, vectors_per_block=5).count() == 30
+    searches = [plan for plan in plans if "MapInArrow" in plan]
+    assert len(searches) == 3 and not any(re.search(r"Exchange\nInput .*vector#", plan) for plan in searches)

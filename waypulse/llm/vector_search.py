@@ -1,14 +1,15 @@
 """Exact top-k search by inner product, over buckets of vectors of similar length (Teflioudi and Gemulla, 2016).
 
-Vectors are ranked by length and cut into blocks. The block of the longest gives each query a first threshold: the
-score to beat. The query then goes only to the blocks that are long enough to reach it, where a task takes a block of
-queries through the vectors bucket by bucket. The threshold over the lengths of the query and the bucket is the least
-cosine that a result can have. Above 1, the bucket is skipped. Near 1, it confines the coordinates of a result's
-direction; otherwise only its length. Whatever remains is verified by its exact product.
+Vectors are ranked by length and stored once, in blocks. The block of the longest gives each query a first threshold:
+the score to beat. The queries are then broadcast, a bounded batch at a time, over the blocks that are long enough to
+reach it, and a task takes them through its vectors bucket by bucket. The threshold over the lengths of the query and
+the bucket is the least cosine that a result can have. Above 1, the bucket is skipped. Near 1, it confines the
+coordinates of a result's direction; otherwise only its length. Whatever remains is verified by its exact product.
 """
 
 import math
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 
 from waypulse.llm.groups import with_rank
 from waypulse.operators.keyed import last_per_key, top_per_key
-from waypulse.workspace import materialize, shuffle_partitions
+from waypulse.workspace import materialize, scratch_folder, shuffle_partitions
 
-# Products of vectors below this squared length fit 64-bit integers.
-MAX_SQUARED_LENGTH = 2.0**62
+MAX_QUERY_BATCH_BYTES = 64 * 1024 * 1024
 
+_LARGEST_SCORE = 2**63 - 1
 _BUCKET_SIZE = 512
 _COSINE_FOR_COORDINATES = 0.9
 _FOCUS_COORDINATES = 6
@@ -37,16 +38,12 @@ _SQUARED_LENGTH = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
     """``(vec_id, vector)`` with ``floor(scale * x)`` for each component of ``embedding``.
 
-    Left out are rows without an id or an embedding, with a null or non-finite component, or so long that products
-    would overflow. Of rows that share an id, the greatest vector counts. Other columns are ignored.
+    Left out are rows without an id or an embedding, or with a null or non-finite component. A component beyond the
+    range of a long is held at its end. Of rows that share an id, the greatest vector counts. Other columns are ignored.
     """
-    scaled = embeddings.select(
-        F.col("vec_id").cast("long"), F.transform("embedding", lambda x: x.cast("double") * scale).alias("scaled")
-    )
-    # The sum is null, infinite or NaN, which sorts above every number, if any component is.
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
-    usable = scaled.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-    vectors = usable.selectExpr("vec_id", "transform(scaled, x -> floor(x)) AS vector")
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")
+    vectors = embeddings.where(F.col("vec_id").isNotNull() & is_finite).select(F.col("vec_id").cast("long"), vector)
     return last_per_key(vectors, ["vec_id"], ["vector"])
 
 
@@ -56,29 +53,48 @@ def top_inner_products(
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest products, with ties to the smaller id.
 
     Both tables are as :func:`quantize` gives them. A query never finds the vector of its own id, and gets all others
-    if there are fewer than ``k``. A shorter vector counts as padded with zeros. No queries or vectors give no rows.
+    if there are fewer than ``k``. A shorter vector counts as padded with zeros. A score that a long cannot hold counts
+    as plus or minus ``2 ** 63 - 1``. No queries or vectors give no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries, vectors = materialize(queries), _in_blocks(vectors, vectors_per_block)
-    query_blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    queries = queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), query_blocks))
-    offered = vectors.withColumn("query_block", F.expr(f"explode(sequence(0L, {query_blocks - 1}L))"))
+    count, width = queries.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    query_blocks = max(math.ceil(count / queries_per_block), 1)
+    asking = queries.withColumns({"part": F.pmod(F.xxhash64("vec_id"), query_blocks), "threshold": F.lit(_NO_SCORE)})
+    longest = vectors.where("block = 0").withColumn("part", F.expr(f"explode(sequence(0L, {query_blocks - 1}L))"))
+    tiles = asking.groupBy("part").cogroup(longest.groupBy("part"))
+    first = materialize(tiles.applyInArrow(lambda some, block: _search(some, [block], k, queries_per_block), _FOUND))
 
-    def search(asking: DataFrame, candidates: DataFrame) -> DataFrame:
-        tiles = asking.groupBy("query_block", "block").cogroup(candidates.groupBy("query_block", "block"))
-        return tiles.applyInArrow(lambda left, right: _search_block(left, right, k), _FOUND)
-
-    at_first = queries.withColumns({"block": F.lit(0).cast("long"), "threshold": F.lit(None).cast("long")})
-    first = materialize(search(at_first, offered.where("block = 0")))
     to_beat = F.when(F.count("*") == k, F.min("score")).alias("threshold")
     primed = queries.join(first.groupBy(F.col("query_id").alias("vec_id")).agg(to_beat), "vec_id", "left")
-    primed = materialize(primed.withColumn("last_block", _last_block_in_reach(vectors)))
-    in_reach = F.col("block").between(1, primed.agg(F.max("last_block")).first()[0] or 0)
-    later = primed.withColumn("block", F.expr("explode(sequence(0L, last_block))"))
-    found = first.union(search(later.where(in_reach), offered.where(in_reach)))
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    primed = materialize(primed.withColumn("last_block", _last_block_in_reach(vectors)).where("last_block > 0"))
+    lanes, per_batch = shuffle_partitions(primed), max(MAX_QUERY_BATCH_BYTES // (8 * (width + 2 * k + 2)), 1)
+    lane = F.expr(f"last_block * {lanes} + pmod(xxhash64(vec_id), {lanes})")
+    by_reach = with_rank(primed, [], lane, ["vec_id"], "turn")
+    batches = materialize(by_reach.withColumn("batch", F.expr(f"turn div {per_batch}")))
+
+    folder = scratch_folder(queries.sparkSession, "search")
+    for batch, last_block in batches.groupBy("batch").max("last_block").collect():
+        in_reach = vectors.where(F.col("block").between(1, last_block))
+        _search_in_place(batches.where(F.col("batch") == batch), in_reach, k, queries_per_block, f"{folder}/{batch}")
+    later = queries.sparkSession.read.schema(_FOUND).parquet(folder, recursiveFileLookup=True)
+    return _best(first.union(later), k).select("query_id", "rank", "vec_id", "score")
+
+
+def _search_in_place(queries: DataFrame, vectors: DataFrame, k: int, queries_per_block: int, path: str) -> None:
+    """Write the best finds of one batch of queries among ``vectors``, which are not moved."""
+    shared = queries.sparkSession.sparkContext.broadcast(queries.select("vec_id", "vector", "threshold").toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _search(shared.value, map(pa.table, batches), k, queries_per_block).to_batches()
+
+    _best(vectors.select("vec_id", "vector").mapInArrow(search, _FOUND), k).write.parquet(path)
+    shared.destroy()
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def _in_blocks(vectors: DataFrame, size: int) -> DataFrame:
@@ -87,7 +103,8 @@ def _in_blocks(vectors: DataFrame, size: int) -> DataFrame:
     classed = materialize(vectors.withColumn("length_class", _length_class(F.expr(_SQUARED_LENGTH))))
     lane = F.expr(f"pmod(xxhash64(vec_id), {lanes}) - length_class * {lanes}")
     ranked = with_rank(classed, [], lane, ["vec_id"], "position")
-    return materialize(ranked.selectExpr("vec_id", "vector", "length_class", f"position div {size} AS block"))
+    blocks = ranked.selectExpr("vec_id", "vector", "length_class", f"position div {size} AS block")
+    return materialize(blocks.sortWithinPartitions("block"))
 
 
 def _length_class(squared_length: Column) -> Column:
@@ -105,27 +122,32 @@ def _last_block_in_reach(vectors: DataFrame) -> Column:
     return F.coalesce(F.get(F.lit(list(from_longest)[::-1]), least_class), F.lit(0))
 
 
-def _search_block(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (asking, offered))
-    queries, vectors = _matrix(asking["vector"], width), _matrix(offered["vector"], width)
-    query_ids, vector_ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
+def _search(asking: pa.Table, blocks: Iterable[pa.Table], k: int, queries_at_once: int) -> pa.Table:
+    """Each query's best ``k`` in all the ``blocks``, of those that reach its threshold."""
+    width = pc.max(pc.list_value_length(asking["vector"])).as_py() or 1
+    queries, query_ids = _matrix(asking["vector"], width), asking["vec_id"].to_numpy()
     known = asking["threshold"].fill_null(_NO_SCORE).to_numpy()
     scores, ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
-    by_length = np.lexsort((vector_ids, -np.linalg.norm(vectors, axis=1)))
-    for start in range(0, len(vectors), _BUCKET_SIZE):
-        bucket = by_length[start : start + _BUCKET_SIZE]
-        query, member, score = _reaching(queries, np.maximum(known, scores[:, -1]), vectors[bucket], k + 1)
-        found = vector_ids[bucket[member]]
-        better = (found != query_ids[query]) & ((score > scores[query, -1]) | (found < ids[query, -1]))
-        scores, ids = _merge(scores, ids, query[better], score[better], found[better])
+    for block in blocks:
+        # Components beyond the longest query add nothing to any product.
+        vectors, vector_ids = _matrix(block["vector"], width), block["vec_id"].to_numpy()
+        by_length = np.lexsort((vector_ids, -np.linalg.norm(vectors, axis=1)))
+        for first, start in product(range(0, len(queries), queries_at_once), range(0, len(vectors), _BUCKET_SIZE)):
+            some, bucket = slice(first, first + queries_at_once), by_length[start : start + _BUCKET_SIZE]
+            least, last = scores[some, -1], ids[some, -1]
+            query, member, score = _reaching(queries[some], np.maximum(known[some], least), vectors[bucket], k + 1)
+            found = vector_ids[bucket[member]]
+            better = (found != query_ids[some][query]) & ((score > least[query]) | (found < last[query]))
+            scores[some], ids[some] = _merge(scores[some], ids[some], query[better], score[better], found[better])
     filled = scores != _NO_SCORE
     return pa.table({"query_id": query_ids[np.nonzero(filled)[0]], "vec_id": ids[filled], "score": scores[filled]})
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), max(width, lengths.max(initial=0))), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix[:, :width]
 
 
 def _reaching(queries: np.ndarray, thresholds: np.ndarray, bucket: np.ndarray, wanted: int) -> list[np.ndarray]:
@@ -138,12 +160,14 @@ def _reaching(queries: np.ndarray, thresholds: np.ndarray, bucket: np.ndarray, w
 
     directions = queries[narrow] / query_lengths[narrow, None]
     query, member = _within_angle(directions, cosines[narrow], bucket / np.maximum(lengths, 1)[:, None])
-    by_coordinates = narrow[query], member, _paired_products(queries[narrow], bucket, query, member)
+    # Doubles multiply fastest, and are exact below 2 ** 53. Python's integers are slow, but never overflow.
+    largest = query_lengths.max(initial=0) * lengths[0]
+    exact_type = np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+    paired = _paired_products(queries[narrow].astype(exact_type), bucket.astype(exact_type), query, member)
+    by_coordinates = narrow[query], member, _as_scores(paired)
 
     long_enough = bucket[lengths >= least_length[wide].min(initial=np.inf)]
-    # Doubles multiply much faster than integers, and are exact below 2 ** 53.
-    exact_type = np.float64 if query_lengths.max(initial=0) * lengths[0] < 2**52 else np.int64
-    products = (queries[wide].astype(exact_type) @ long_enough.T.astype(exact_type)).astype(np.int64)
+    products = _as_scores(queries[wide].astype(exact_type) @ long_enough.T.astype(exact_type))
     floors = thresholds[wide]
     if len(long_enough) > wanted and (unset := floors == _NO_SCORE).any():
         floors[unset] = np.partition(products[unset], -wanted, axis=1)[:, -wanted]
@@ -152,6 +176,10 @@ def _reaching(queries: np.ndarray, thresholds: np.ndarray, bucket: np.ndarray, w
     return [column[found[2] >= thresholds[found[0]]] for column in found]
 
 
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    return (products.clip(-_LARGEST_SCORE, _LARGEST_SCORE) if products.dtype == object else products).astype(np.int64)
+
+
 def _within_angle(queries: np.ndarray, cosines: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
     """The pairs of unit vectors that may have the query's cosine, as judged by its largest coordinates.
 
