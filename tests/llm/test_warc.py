@@ -5,13 +5,14 @@ import gzip
 import hashlib
 import zlib
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
 from tests.support import NOON, frame, rows_of
 from waypulse.llm.documents import read_corpus_table
 from waypulse.llm.queries import archived_pages
-from waypulse.llm.warc import assemble_captures, read_records, write_archives
+from waypulse.llm.warc import assemble_captures, damaged_archives, read_records, write_archives
 from waypulse.llm.warc_format import format_record, parse_records
 
 PAGES = "page_id bigint, url string, html string, payload int, original int"
@@ -73,6 +74,21 @@ def test_reading_goes_on_after_a_broken_record(chunk_bytes):
     assert [(dict(fields)["warc-record-id"], block) for fields, block in records] == [("<good>", b"abc")] * 3
 
 
+def test_a_cut_off_archive_yields_its_whole_records_and_is_reported(spark, tmp_path):
+    members = [gzip.compress(record("resource", f"<{number}>", bytes(range(256)) * 9)) for number in range(3)]
+    whole, two = b"".join(members), len(members[0]) + len(members[1])
+    cuts = {"in the first": 20, "in a header": two + 4, "in a record": two + 200, "in the trailer": len(whole) - 3}
+    for name, size in {"whole": len(whole), **cuts}.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(whole[:size])
+    (tmp_path / "plain.warc").write_bytes(gzip.decompress(whole))
+    (tmp_path / "plain and cut.warc").write_bytes(gzip.decompress(whole)[:-50])
+    records = read_records(spark, str(tmp_path))
+    reported = rows_of(damaged_archives(records, str(tmp_path)))
+    damaged = {unquote(Path(file).name).split(".")[0]: whole_records for file, whole_records in reported}
+    assert damaged == {"in the first": 0, "in a header": 2, "in a record": 2, "in the trailer": 3, "plain and cut": 2}
+    assert rows_of(assemble_captures(records), "capture_id") == [("<0>",), ("<1>",), ("<2>",)]
+
+
 def test_captures_are_joined_across_files_whichever_record_names_the_other(spark, tmp_path):
     first = [
         record("warcinfo", "<info>"),

@@ -7,9 +7,9 @@ in other files. They name each other in ``WARC-Concurrent-To``, and are joined t
 import gzip
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -43,6 +43,7 @@ RECORDS = (
 
 _CAPTURE_TYPES = ("response", "revisit", "resource")
 _COMPANION_TYPES = ("request", "metadata")
+_DAMAGE = "damage"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -77,27 +78,38 @@ def write_archives(
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the ``.warc.gz`` and ``.warc`` files at or below ``path``. Broken records are skipped.
+    """One row per record of the ``.warc.gz`` and ``.warc`` files at or below ``path``.
 
     ``payload`` is the block without any HTTP head, or null if ``payloads`` is off. ``payload_bytes`` and
     ``payload_digest`` are measured from it either way, and ``fields`` are those of a block of WARC fields. Compressed
     files are streamed, whatever their size; a plain one is read whole and must be under 2 GB.
+
+    Broken records are skipped, and a compressed file is read as far as it can be. Such a file gets one more row, whose
+    ``record_type`` is ``damage``; see :func:`damaged_archives`.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
     # Spark hands a compressed file to one task, in order. Every header line has this byte, so the pieces stay small.
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     compressed = reader.text(path, lineSep="\r", pathGlobFilter="*.warc.gz")
     compressed = compressed.selectExpr("_metadata.file_path AS file", "concat(binary(value), X'0D') AS chunk")
-    plain = reader.format("binaryFile").load(path, pathGlobFilter="*.warc").select("path", "content")
+    plain = _files(spark, path, "*.warc").select("_metadata.file_path", "content")
     schema = arrow_schema(RECORDS)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = groupby(_chunks(batches), key=lambda chunk: chunk[0])
-        records = ((file, record) for file, chunks in files for record in parse_records(data for _, data in chunks))
+        records = ((file, record) for file, chunks in files for record in _records_of(file, chunks))
         return batches_of((_describe(file, record, payloads) for file, record in records), schema)
 
     return compressed.union(plain).mapInArrow(parse, RECORDS)
 
 
+def damaged_archives(records: DataFrame, path: str) -> DataFrame:
+    """``(file, whole_records)`` for the archives at ``path`` of which :func:`read_records` could not read all."""
+    is_damage = F.col("record_type").eqNullSafe(_DAMAGE)
+    read = records.groupBy("file").agg(F.count_if(~is_damage).alias("whole_records"), F.bool_or(is_damage).alias("bad"))
+    listed = _files(records.sparkSession, path, "*.{warc,warc.gz}").select(F.col("_metadata.file_path").alias("file"))
+    return listed.join(read, "file", "left").where("bad IS NOT FALSE").drop("bad").fillna(0)
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per response, revisit or resource: ``capture_id``, that ``record``, its ``requests`` and ``metadata``.
 
@@ -188,6 +200,23 @@ def _gzip_members(records: list[bytes]) -> bytes:
     return (members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]
 
 
+def _files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
+def _records_of(file: str, chunks: Iterable[tuple[str, bytes]]) -> Iterator[Record]:
+    """The whole records of a file, and one of damage if it has anything else.
+
+    A compressed file comes in pieces that end in a carriage return. So the last piece of a whole one has a return too
+    many, and one that breaks off after a record lacks that record's last line feed.
+    """
+    is_compressed, skipped = file.endswith(".gz"), set()
+    content = chain((data for _, data in chunks), [b"\n" * is_compressed])
+    yield from parse_records(content, lambda data: skipped.add(data.isspace()))
+    if False in skipped or is_compressed and not skipped:
+        yield Record([("warc-type", _DAMAGE)], b"")
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for start, stop in pairwise(run_bounds(batch["file"].dictionary_encode().indices.to_numpy())):

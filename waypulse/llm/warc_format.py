@@ -3,7 +3,7 @@
 import base64
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -48,11 +48,11 @@ def split_http(block: bytes) -> tuple[int | None, str, bytes]:
     return int(status[1]) if (status := _STATUS.match(text)) else None, text, body
 
 
-def parse_records(chunks: Iterable[bytes]) -> Iterator[Record]:
+def parse_records(chunks: Iterable[bytes], on_skip: Callable[[bytes], object] = len) -> Iterator[Record]:
     """The records of one archive, whose bytes come in chunks of any size.
 
     A record without a length, or which does not end where its length says, is skipped, and reading goes on at the
-    next version line.
+    next version line. ``on_skip`` is given all bytes that belong to no whole record.
     """
     chunks, pending = iter(chunks), bytearray()
 
@@ -61,21 +61,36 @@ def parse_records(chunks: Iterable[bytes]) -> Iterator[Record]:
         pending.extend(chunk or b"")
         return chunk is not None
 
-    while True:
-        while not (version := _VERSION_LINE.search(pending)):
-            del pending[:-_VERSION_LINE_BYTES]
-            if not read_more():
-                return
-        del pending[: version.end()]
-        while (head_end := pending.find(_BLANK_LINE)) < 0:
+    def skip(count: int) -> None:
+        if skipped := pending[:count]:
+            on_skip(bytes(skipped))
+            del pending[:count]
+
+    def take_record(head_start: int) -> Record | None:
+        while (head_end := pending.find(_BLANK_LINE, head_start)) < 0:
             if not read_more():
-                return
-        fields, start = parse_fields(pending[:head_end]), head_end + len(_BLANK_LINE)
+                return None
+        fields, start = parse_fields(pending[head_start:head_end]), head_end + len(_BLANK_LINE)
         if not re.fullmatch("[0-9]{1,18}", length := dict(fields).get("content-length", "")):
-            continue
+            return None
         end = start + int(length)
         while len(pending) < end + len(_BLANK_LINE) and read_more():
             pass
-        if pending.startswith(_BLANK_LINE, end):
-            yield Record(fields, bytes(pending[start:end]))
-            del pending[: end + len(_BLANK_LINE)]
+        if not pending.startswith(_BLANK_LINE, end):
+            return None
+        record = Record(fields, bytes(pending[start:end]))
+        del pending[: end + len(_BLANK_LINE)]
+        return record
+
+    while True:
+        while not (version := _VERSION_LINE.search(pending)):
+            skip(-_VERSION_LINE_BYTES)
+            if not read_more():
+                skip(len(pending))
+                return
+        start, end = version.span()
+        skip(start)
+        if record := take_record(end - start):
+            yield record
+        else:
+            skip(end - start)
