@@ -2,11 +2,13 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows_of, values_of
 from waypulse.llm.documents import read_corpus_table
+from waypulse.llm.logistic import SparseRows, fit_paired_logistic
 from waypulse.llm.queries import held_out, toxicity_model, toxicity_scores
 from waypulse.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 
@@ -43,6 +45,21 @@ def test_pairing_clears_neutral_mentions_of_a_group_that_was_only_seen_in_abuse(
     assert math.isclose(paired[0], paired[1], abs_tol=0.01) and paired[0] < 0.1 and paired[2] > 0.8
 
 
+def test_the_solver_arrives_where_plain_gradient_descent_does():
+    generator, pairing, sparsity = np.random.default_rng(0), 2.0, 0.5
+    examples = (generator.random((200, 8)) < 0.3).astype(float)
+    labels = generator.random(200) < 1 / (1 + np.exp(2 - examples @ [4, 3, 2, 1, 0, 0, -1, -2]))
+    variants = examples[:30, [0, 4, 2, 3, 1, 5, 6, 7]]
+    weights, bias, changes = np.zeros(8), 0.0, variants - examples[:30]
+    for _ in range(20_000):
+        errors = 1 / (1 + np.exp(-examples @ weights - bias)) - labels
+        slopes = examples.T @ errors + pairing * changes.T @ changes @ weights + sparsity + 0.05 * weights
+        weights, bias = np.maximum(weights - 0.005 * slopes, 0), bias - 0.005 * errors.sum()
+    matrix = SparseRows(*np.nonzero(np.vstack((examples, variants))), 230, 8)
+    fitted = fit_paired_logistic(matrix, np.r_[labels, labels[:30]], np.r_[:200, :30], pairing, sparsity)
+    assert np.allclose(np.r_[fitted], np.r_[weights, bias], atol=0.01) and 0 in weights
+
+
 def test_every_row_is_scored_by_its_whole_text(spark):
     model = ToxicityModel({"idiot-": 6.0, "ugh+": 6.0}, -3.0)
     texts = [None, "", "?!", [*prose(1, 400_000), "Idiotic"], "ugh, ugh", ["ugh", *prose(2, 500), "ugh"], "ugh"]
@@ -54,6 +71,7 @@ def test_every_row_is_scored_by_its_whole_text(spark):
     ]
     kept = drop_toxic(docs, model, 0.3)
     assert kept.schema == docs.schema and values_of(kept, "doc_id") == [0, 1, 2, 5, 6, 6]
+    assert score_toxicity(documents(spark, []), model).count() == 0
 
 
 def test_without_examples_or_evidence_nothing_is_rejected(spark):

@@ -6,7 +6,7 @@ paired with copies in which its sentences name another, and any change of the sc
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,13 +36,14 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "elderly", "young"),
 )
 
+# These settings gave the least log loss in a cross-validation within training labels.
 _STEM_LENGTHS = (4, 5, 6, 7)
 # A text dwells on a word or stem that it repeats, at least once in this many words. Such a feature ends in the mark.
-_DWELLING_WORDS = 200
+_DWELLING_WORDS = 100
 _DWELLING_MARK = "+"
 # A feature must be this many standard deviations more frequent in toxic texts than chance would have it. Texts
 # contain far more words than they dwell on, so there chance has far more tries.
-_LEAST_EVIDENCE = 3.5
+_LEAST_EVIDENCE = 4.5
 _LEAST_EVIDENCE_OF_DWELLING = 1.5
 
 
@@ -93,7 +94,10 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score)`` for every row, also repeated ones and those without an id. Other columns are ignored."""
+    """``(doc_id, score)`` for every row, also repeated ones and those without an id, by :func:`toxicity_score`.
+
+    Texts of any length count whole. No rows give none. Other columns are ignored.
+    """
     return id_and_text(docs).select("doc_id", toxicity_score(model).alias("score"))
 
 
@@ -156,21 +160,22 @@ def _features_of(texts: pa.Array, features: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), by_text)
 
 
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the texts that have each feature, and of the toxic ones among them."""
+    for batch in text_slices(batches):
+        words, offsets = _words(batch["text"])
+        coded, toxic = words.dictionary_encode(), batch["toxic"].to_numpy(zero_copy_only=False)
+        for form in map(pc.dictionary_encode, _forms(coded.dictionary)):
+            codes = form.indices.fill_null(-1).to_numpy()[coded.indices.to_numpy()]
+            for mark, text, code in _mentions(codes, offsets):
+                counts = [np.bincount(part, minlength=len(form.dictionary)) for part in (code, code[toxic[text]])]
+                table = pa.record_batch([_marked(form.dictionary, mark), *counts], ["feature", "texts", "toxic"])
+                yield table.filter(counts[0] > 0)
+
+
 def _typical_features(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
     """The features whose texts are most surely more often toxic than all examples are."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, offsets = _words(batch["text"])
-            coded, toxic = words.dictionary_encode(), batch["toxic"].to_numpy(zero_copy_only=False)
-            for form in map(pc.dictionary_encode, _forms(coded.dictionary)):
-                codes = form.indices.fill_null(-1).to_numpy()[coded.indices.to_numpy()]
-                for mark, text, code in _mentions(codes, offsets):
-                    counts = [np.bincount(part, minlength=len(form.dictionary)) for part in (code, code[toxic[text]])]
-                    table = pa.record_batch([_marked(form.dictionary, mark), *counts], ["feature", "texts", "toxic"])
-                    yield table.filter(counts[0] > 0)
-
-    counted = examples.mapInArrow(count, "feature string, texts long, toxic long").groupBy("feature")
+    counted = examples.mapInArrow(_count_features, "feature string, texts long, toxic long").groupBy("feature")
     expected = F.sum("texts") * toxic_share
     evidence = (F.sum("toxic") - expected - 1) / F.sqrt(expected * (1 - toxic_share))
     least = F.when(F.col("feature").endswith(_DWELLING_MARK), _LEAST_EVIDENCE_OF_DWELLING).otherwise(_LEAST_EVIDENCE)
