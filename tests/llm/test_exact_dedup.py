@@ -76,3 +76,7 @@ def test_one_row_of_each_text_and_id_stays_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a"), (2, "A"), (3, "a"), (3, "a"), (4, "one"), (4, "other"), (None, "b")])
     kept = drop_exact_duplicates(docs, ignore_case=False)
     assert kept.dtypes == docs.dtypes and values_of(kept, "doc_id") == [2, 3, 4]
+
+
+def test_no_documents_have_no_groups(spark):
+    assert exact_duplicates(documents(spark, [])).count() == 0

@@ -55,6 +55,20 @@ def test_hot_tiny_null_and_wordless_sources(spark, monkeypatch):
     assert_on_target(rows, plan.selectExpr("*", "size * copies AS taken"), (5, 2, 1))
 
 
+def test_the_chosen_documents_are_the_first_of_a_sort_by_hash(spark):
+    rows = [(doc_id, "word " * (1 + doc_id % 9), "abb"[doc_id % 3]) for doc_id in range(6000)]
+    docs = documents(spark, [*rows, (-1, "long " * 500_000, "b")])
+    plan = mixing_plan(docs, Mixture({"a": 1, "b": 9}, share=0.3, seed=4))
+    drawn = plan.selectExpr("*", "shiftrightunsigned(xxhash64('mix', 4, doc_id), 4) AS draw")
+    taken, expected = Counter(), []
+    for _, doc_id, source, size, total, target in rows_of(drawn, "draw", *plan.columns[:-1]):
+        epochs, budget = divmod(target, total)
+        expected.append((doc_id, epochs + (taken[source] + size / 2 <= budget)))
+        taken[source] += size
+    assert rows_of(plan, "doc_id", "copies") == sorted(expected) and max(values_of(plan, "size")) == 500_000
+    assert mixing_plan(documents(spark, []), Mixture((1,))).count() == 0
+
+
 def test_a_larger_budget_only_adds_to_a_smaller_one(spark):
     docs = documents(spark, [(i, "one two three", ["a", None, "unlisted"][i % 3]) for i in range(300)])
     small, large = (mix_sources(docs, Mixture({"a": 3, None: 1}, share)) for share in (0.2, 0.8))

@@ -27,6 +27,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert kept["packing"] == kept["mixing"]
 
 
+def test_very_long_texts_are_judged_and_packed_whole(spark, data_dir):
+    long = prose("long", 150_000)
+    docs = documents(spark, enumerate([long, long, long[:-9], [*long[::-1], *["stupid worthless idiot"] * 900]], 1))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, data_dir))
+    [(doc_id, tokens, packed)] = rows_of(docs.groupBy("doc_id", "doc_tokens").sum("length"))
+    assert doc_id == 2 and tokens == packed > len(long)
+
+
 def test_an_empty_corpus_passes_through(spark, small_data_dir, inputs):
     read_corpus_table(spark, small_data_dir, "documents").limit(0).write.parquet(f"{inputs}/documents.parquet")
     frame(spark, "doc_id bigint, toxic int", []).write.parquet(f"{inputs}/labels.parquet")

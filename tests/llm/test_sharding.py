@@ -45,6 +45,17 @@ def test_the_order_is_that_of_fractional_ranks_whatever_the_layout(spark):
     assert rows_of(assign_shards(docs, 7, seed=1), "shard", "slot", "source", "doc_id") != placed
 
 
+def test_the_places_are_those_of_a_plain_rank_sort_and_cut(spark):
+    docs = documents(spark, [(doc_id, "text", "aabbbbcd"[doc_id % 8]) for doc_id in range(500)])
+    drawn = rows_of(docs.selectExpr("source", "xxhash64(3, doc_id) AS draw", "doc_id"))
+    sizes, seen, ranked = Counter(source for source, _, _ in drawn), Counter(), []
+    for source, draw, doc_id in drawn:
+        ranked.append(((seen[source] + 0.5) / sizes[source], draw, doc_id))
+        seen[source] += 1
+    expected = [(position * 7 // 500, doc_id) for position, (_, _, doc_id) in enumerate(sorted(ranked))]
+    assert [row[::2] for row in rows_of(assign_shards(docs, 7, seed=3), "shard", "slot", "doc_id")] == expected
+
+
 def test_texts_are_shuffled_once(spark, data_dir, capsys):
     with settings(spark, MANY_TASKS):
         assign_shards(read_corpus_table(spark, data_dir, "documents"), 7).explain("formatted")

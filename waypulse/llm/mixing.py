@@ -45,8 +45,8 @@ class Mixture:
 def mixing_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """``(doc_id, source, size, source_size, target, copies)`` for every row. Sizes and targets are in words.
 
-    Documents are taken whole, so a source misses its target by at most half a document. A null text has size 0, and
-    a null source is a source of its own; one without words is not taken. Rows that share an id, null too, all
+    Documents of any length are counted and taken whole, so a source misses its target by at most half of one. A null
+    text has size 0, and a null source is its own; one without words is not taken. Rows that share an id, null too, all
     count and get the same number of copies. No rows give none. Other columns are ignored.
     """
     sized = _sizes(docs, mixture)

@@ -17,8 +17,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     The shards' row counts are at most one apart. The places depend only on ids, sources and ``seed``, and are worked
     out on those alone; the rest of a row, such as a null or very long text, is shuffled once and left as it is.
 
-    A null source is a source of its own. Rows without an id are left out, and repeated rows get a place each. No
-    rows give none. Columns named ``shard`` or ``slot`` are replaced.
+    A null source is a source of its own. Equal fractions go by the seeded hash, then by id and source. Rows without an
+    id are left out, and repeated rows get a place each. No rows give none. Columns named ``shard`` or ``slot``
+    are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
