@@ -82,6 +82,9 @@ def test_odd_rows_teach_nothing_and_get_a_defined_answer(spark):
     assert languages == ("und",) * 4 + ("en", "en", "de", "ja", "ru", "de")
     assert scores[:4] == (0.0,) * 4 and scores[4] == scores[5] and scores[-1] == 1.0
     assert identified.columns == [*docs.columns, "lang_pred"]
+    # A byte that is deliberately no UTF-8.
+    broken = frame(spark, LABELLED, LESSONS).withColumn("text", F.expr("text || string(X'FF')"))
+    assert identify_languages(broken, learn_languages(broken)).where("lang = lang_pred").count() == len(LESSONS)
 
 
 def test_empty_tables_and_too_many_languages(spark, monkeypatch):

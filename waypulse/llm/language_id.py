@@ -73,7 +73,7 @@ def learn_languages(docs: DataFrame, space: Hyperspace = Hyperspace()) -> Langua
 
     spark = docs.sparkSession
     limit_arrow_batches(spark)
-    labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
+    labelled = docs.selectExpr("string(lang) AS lang", "make_valid_utf8(string(text)) AS text").dropna()
     counts = labelled.mapInArrow(count, "lang string, gram long, count long").groupBy("lang", "gram")
     totals = counts.agg(F.sum("count").alias("count")).coalesce(spark.sparkContext.defaultParallelism)
     parts = totals.mapInArrow(bundle, "lang string, vector array<long>")
@@ -108,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.concat_arrays([local.identify(part) for part in parts])
 
     found = unique_name("language")
-    identified = docs.withColumn(found, identify(F.col("text").cast("string")))
+    identified = docs.withColumn(found, identify(F.make_valid_utf8(F.col("text").cast("string"))))
     return identified.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found)
 
 
