@@ -17,27 +17,43 @@ from waypulse.workspace import materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the data folder's labels rejects. Null and empty texts stay, and so do repeated rows."""
+    """Drop what a model of the data folder's labels rejects. Null and empty texts stay, and so do repeated rows.
+
+    A text of any length is scored whole. No rows give none, and other columns pass through whatever their names.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id, once, of texts that differ at most in the case of A-Z. Null is empty; null ids go."""
+    """Keep the largest id, once, of texts that differ at most in the case of A-Z. Null is empty; null ids go.
+
+    Texts of any length are compared whole. No rows give none, and other columns pass through whatever their names.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id, once, of each group of near duplicates. Texts without words stay; null ids go."""
+    """Keep the smallest id, once, of each group of near duplicates. Texts without words stay; null ids go.
+
+    Texts of any length are compared whole. No rows give none, and other columns pass through whatever their names.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the mixture takes it, from none to three times. Null is a source like any other."""
+    """Give each row as often as the mixture takes it, from none to three times. Null is a source like any other.
+
+    A text of any length is taken whole, a null or empty one weighs nothing, and repeated rows are taken alike. No rows
+    give none, and other columns pass through whatever their names.
+    """
     return mix_sources(docs, MIXTURE)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats too: one row per piece, with its ``tokens`` and its place. A null text is empty."""
+    """Pack every row, repeats too: one row per piece, with its ``tokens`` and its place. A null text is empty.
+
+    A long text becomes as many pieces as it needs. No rows give none. Other columns are left behind.
+    """
     return unpack_pieces(pack_documents(docs, read_tokenizer(TOKENIZER_FILE), END_OF_DOCUMENT, SEQUENCE_TOKENS))
 
 
