@@ -21,8 +21,9 @@ _LAYOUTS = {
 class Quarantine:
     """The refused records of the jobs that write to ``location``, each with its reason."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._table = Table(spark, table_path(location, "quarantine"), QUARANTINE)
+    def __init__(self, spark: SparkSession, location: str, held: bool = False):
+        table = Table(spark, table_path(location, "quarantine"), QUARANTINE)
+        self._table = table.held() if held else table
 
     def add(self, rejects: DataFrame, load: str | None = None) -> None:
         """Keep ``rejects`` once: by the name of their load, or else by comparing with earlier ones."""
@@ -72,8 +73,9 @@ class Store:
         return Table(self.spark, path, TABLES[name], base=base, **_LAYOUTS[name])
 
     def holding(self, *names: str) -> "Store":
-        """The store for the only writer of these tables; see :meth:`Table.held`."""
+        """The store for the only writer of these tables, whose rejects are named loads; see :meth:`Table.held`."""
         store = Store(self.spark, self.location, self.base)
+        store.quarantine = Quarantine(self.spark, self.location, held=True)
         store._held = {name: self.table(name).held() for name in names}
         return store
 

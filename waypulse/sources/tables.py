@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from waypulse.functions.time import EPOCH, MICROSECOND, micros, utc_day
-from waypulse.operators.history import Span, in_ranges, missing_from, narrow_history, time_spans, within
+from waypulse.operators.history import Span, in_ranges, missing_from, narrow_history, within
 from waypulse.operators.keyed import assign_ids, assign_ids_in_place, last_per_key
 from waypulse.sources import folders
 from waypulse.sources.datasets import empty_table, literal_path, read_parquet
@@ -143,7 +143,7 @@ class Table:
     def highest_id(self) -> int:
         """The greatest id in the first column, at least 0.
 
-        Of the rows that came by no load, Parquet's statistics let the scan skip all that cannot beat the loads' highest.
+        Of the rows that came by no load, Parquet's statistics let the scan skip all that cannot beat the loads'.
         """
         id_column, highest = F.col(self.columns[0]), max(self._totals_of_loads()[self.columns[0]] or 0, 0)
         higher = self.initial().where(id_column > highest).select(id_column).orderBy(id_column.desc()).first()
@@ -208,46 +208,44 @@ class Table:
 class KeyedTable:
     """A table with one current row per key. An upsert writes only the changed rows; the newest wins.
 
-    To keep reading cheap, a table that is not split by day is written out whole at every
-    ``snapshot_every``-th load, after which the earlier loads are no longer read.
+    To keep reading cheap, the table is written out whole at every ``snapshot_every``-th load, after which the earlier
+    loads are no longer read. A row whose column ``alive`` is false removes its key, and is not carried over.
     """
 
     changes: Table
     keys: Sequence[str]
     snapshot_every: int = 50
+    alive: str | None = None
 
     def held(self) -> "KeyedTable":
         """The table for its only writer; see :meth:`Table.held`."""
         return replace(self, changes=self.changes.held())
 
-    def read(self, *spans: Span) -> DataFrame:
-        """The current row of every key, or of those whose time lies in one of the ``spans``."""
-        return self._current(spans, lambda versions: versions)
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._current(lambda versions: versions)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted`` in the key columns it has. A table split by day is read in part."""
+        """The current rows that match ``wanted`` in the key columns it has."""
         keys = [name for name in self.keys if name in wanted.columns]
-        by_day = self.changes.time_column and self.changes.loads()
-        spans = time_spans(wanted, self.changes.time_column) if by_day else ()
-        return self._current(spans, lambda rows: narrow_history(rows, wanted, keys).join(wanted, keys, "left_semi"))
+        return self._current(lambda rows: narrow_history(rows, wanted, keys).join(wanted, keys, "left_semi"))
 
-    def upsert(self, rows: DataFrame, load: str) -> DataFrame:
-        """Make ``rows``, one per key, the current ones, unless ``load`` exists; returns what that load holds."""
+    def upsert(self, rows: DataFrame, load: str) -> None:
+        """Make ``rows``, one per key, the current ones, unless ``load`` exists."""
         rows = rows.select(*self.changes.columns)
-        if not self.changes.time_column and len(self._live_loads()) == self.snapshot_every:
+        if len(self._live_loads()) == self.snapshot_every:
             rows = rows.unionByName(self.read().join(rows, list(self.keys), "left_anti"))
-        return self.changes.read_loads(self.changes.append(rows, load))
+        self.changes.append(rows, load)
 
-    def _live_loads(self, *spans: Span) -> list[str]:
-        loads = self.changes.loads(*spans)
-        last_snapshot = (len(loads) - 1) // self.snapshot_every * self.snapshot_every
-        return loads if self.changes.time_column else loads[last_snapshot:]
+    def _live_loads(self) -> list[str]:
+        loads = self.changes.loads()
+        return loads[(len(loads) - 1) // self.snapshot_every * self.snapshot_every :]
 
-    def _current(self, spans: Sequence[Span], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        loads = self._live_loads(*spans)
-        versions = narrow(self.changes.read_loads(loads, *spans))
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        loads = self._live_loads()
+        versions = narrow(self.changes.read_loads(loads))
         current = last_per_key(versions, self.keys, ["load"]) if len(loads) > 1 else versions
-        return current.select(*self.changes.columns)
+        return current.where(self.alive or "true").select(*self.changes.columns)
 
 
 @dataclass(frozen=True)

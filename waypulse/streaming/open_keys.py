@@ -27,8 +27,8 @@ _GROUP = ["closes_ms", "shard"]
 class OpenKeys:
     """Totals by ``keys``, among them the ``time_column``; ``totals`` names for each other column sum, min or max.
 
-    The keys of a ``period`` close together, ``grace`` after its end. They are spread over ``shards`` rows of state, each
-    of which one task updates. None of these may change while a checkpoint is in use.
+    The keys of a ``period`` close together, ``grace`` after its end. They are spread over ``shards`` rows of state,
+    each of which one task updates. None of these may change while a checkpoint is in use.
     """
 
     keys: Sequence[str]
@@ -48,7 +48,7 @@ class OpenKeys:
         schema = to_arrow_schema(values)
         closes = F.unix_millis(floor_time(self.time_column, self.period)) + micros(self.period + self.grace) // 1000
         shard = F.pmod(F.xxhash64(*self.keys), self.shards)
-        grouped = rows.select(*values.names, closes.alias("closes_ms"), shard.alias("shard"), F.col(clock).alias("clock"))
+        grouped = rows.select(*values.names, closes, shard, clock).toDF(*values.names, *_GROUP, "clock")
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (self._pack(batch, schema) for batch in batches)

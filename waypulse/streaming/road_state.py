@@ -49,8 +49,7 @@ def track_spots(traffic: DataFrame, data_dir: str, location: str, every: str | N
 
 def read_alerts(spark: SparkSession, location: str) -> DataFrame:
     """The alerts that stand, at most one per road and window."""
-    standing = _alert_table(spark, location).read().where("is_raised")
-    return standing.select(*_ROAD_WINDOW, "road_name", "readings", "bad", "min_speed")
+    return _alert_table(spark, location).read().select(*_ROAD_WINDOW, "road_name", "readings", "bad", "min_speed")
 
 
 def raise_alerts(traffic: DataFrame, data_dir: str, location: str, every: str | None = None) -> StreamingQuery:
@@ -83,7 +82,7 @@ def raise_alerts(traffic: DataFrame, data_dir: str, location: str, every: str |
 
 def _alert_table(spark: SparkSession, location: str) -> KeyedTable:
     schema = f"{_WINDOW_COUNTS}, road_name string, is_raised boolean"
-    return KeyedTable(Table(spark, table_path(location, "congestion_alerts"), schema), _ROAD_WINDOW)
+    return KeyedTable(Table(spark, table_path(location, "congestion_alerts"), schema), _ROAD_WINDOW, alive="is_raised")
 
 
 def _combine_counts(counts: DataFrame) -> DataFrame:

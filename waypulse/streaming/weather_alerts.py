@@ -1,7 +1,8 @@
 """One alert per road and spell of severe weather, from the streams of weather rows and of readings.
 
 Either row of a linked pair may come first, by any margin, so no watermark could ever clear the state of a
-join of streams. Both sides are kept in narrow tables instead, in which a batch looks up only its own ids.
+join of streams. Both sides are kept in narrow tables instead. A reading looks for its weather among that of its own
+time, and then among the severe weather of all times. Failing that, it waits until its weather comes.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.functions.time import MICROSECOND, floor_time, micros
-from waypulse.operators.history import narrow_history, parents_of
+from waypulse.operators.history import narrow_history, time_spans
 from waypulse.operators.skew import salted_join
 from waypulse.sources.datasets import table_path
 from waypulse.sources.tables import KeyedTable, Table
@@ -33,7 +34,7 @@ _READING = "traffic_id bigint, weather_id string, recorded_at timestamp, road_id
 
 def read_weather_alerts(spark: SparkSession, location: str) -> DataFrame:
     """Each spell's road, first and last reading time, number of readings and lowest speed."""
-    return _spell_table(spark, location).read().where("stands").drop("stands")
+    return _spell_table(spark, location).read().drop("stands")
 
 
 def raise_weather_alerts(
@@ -49,29 +50,40 @@ def raise_weather_alerts(
     A late reading extends the spells near it, or merges them; the alerts that it replaces are withdrawn.
     """
     spark = traffic.sparkSession
-    seen = Table(spark, table_path(location, "seen_weather"), _WEATHER, "recorded_at", lookup_column="weather_id")
-    waiting = Table(spark, table_path(location, "waiting_readings"), _READING, lookup_column="weather_id")
-    spells = _spell_table(spark, location)
+
+    def table(name: str, schema: str, time_column: str | None = None) -> Table:
+        return Table(spark, table_path(location, name), schema, time_column, lookup_column="weather_id").held()
+
+    seen, spells = table("seen_weather", _WEATHER, "recorded_at"), _spell_table(spark, location).held()
+    ever_severe = KeyedTable(table("severe_weather", "weather_id string"), ["weather_id"])
+    unanswered = table("waiting_readings", f"{_READING}, waits boolean")
+    waiting = KeyedTable(unanswered, ["weather_id", "traffic_id"], alive="waits")
 
     def handle(batch: DataFrame, load: str) -> None:
-        batch = materialize(batch)
+        batch = materialize(batch, spark)
         reports, readings = (batch.where(f"is_severe IS {test}") for test in ("NOT NULL", "NULL"))
         severe = reports.where("is_severe").select("weather_id")
         seen.append(reports, load)
-        known = parents_of(readings, seen.read(), "weather_id", "recorded_at").drop("recorded_at")
+        ever_severe.upsert(severe, load)
+        nearby = seen.read(*time_spans(readings, "recorded_at")).drop("recorded_at")
+        known = narrow_history(nearby, readings, ["weather_id"])
         paired = materialize(salted_join(readings.drop("is_severe"), known, ["weather_id"], ["traffic_id"], "left"))
-        waiting.append(paired.where(F.isnull("is_severe")), load)
-        overdue = narrow_history(waiting.read(), severe, ["weather_id"]).join(severe, "weather_id", "left_semi")
-        exposed = overdue.unionByName(paired.where("is_severe").drop("is_severe"))
+        near, others = (paired.where(test).drop("is_severe") for test in ("is_severe", "is_severe IS NULL"))
+        afar = others.join(materialize(ever_severe.lookup(others.select("weather_id").distinct())), "weather_id")
+        overdue = materialize(waiting.lookup(reports.select("weather_id")).drop("waits"))
+        exposed = near.unionByName(afar).unionByName(overdue.join(severe, "weather_id", "left_semi"))
         gained = materialize(_short_spells(exposed, max_gap))
-        before = materialize(spells.lookup(gained.select("road_id")).where("stands").drop("stands"))
+        before = materialize(spells.lookup(gained.select("road_id")).drop("stands"))
         after = _merge_spells(gained.unionByName(before), max_gap)
         withdrawn = before.join(after, _SPELL_KEY, "left_anti").withColumn("stands", F.lit(False))
         spells.upsert(after.subtract(before).withColumn("stands", F.lit(True)).unionByName(withdrawn), load)
+        # Written last, or a replay would no longer find the readings that this batch has paired.
+        unpaired = others.join(afar, "traffic_id", "left_anti").withColumn("waits", F.lit(True))
+        waiting.upsert(unpaired.unionByName(overdue.withColumn("waits", F.lit(False))), load)
 
     conditions = _ascii_lower(F.coalesce("weather_conditions", F.lit("")))
     is_severe = reduce(or_, (conditions.contains(_ascii_lower(F.lit(text))) for text in texts), F.lit(False))
-    linked = traffic.where("road_id IS NOT NULL AND weather_id IS NOT NULL").select(*waiting.columns)
+    linked = traffic.where("road_id IS NOT NULL AND weather_id IS NOT NULL").select(*waiting.changes.columns[:-1])
     rated = weather.withColumn("is_severe", is_severe).select(*seen.columns)
     return start_stream(linked.unionByName(rated, allowMissingColumns=True), handle, location, "weather_alerts", every)
 
@@ -81,7 +93,8 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _spell_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(Table(spark, table_path(location, "weather_alerts"), f"{_SPELL}, stands boolean"), _SPELL_KEY)
+    changes = Table(spark, table_path(location, "weather_alerts"), f"{_SPELL}, stands boolean")
+    return KeyedTable(changes, _SPELL_KEY, alive="stands")
 
 
 def _short_spells(readings: DataFrame, max_gap: timedelta) -> DataFrame:
