@@ -29,11 +29,12 @@ from waypulse.jobs.upkeep import archive_readings, check_health, read_archive, r
 from waypulse.operators.quality import RULES, audit_table, check_columns, find_orphans
 from waypulse.plans.store.queries import store_bootstrap_job, store_database_sync
 from waypulse.sources import exports, folders
-from waypulse.sources.database import configured_database, trial_database
+from waypulse.sources.database import configured_database
 from waypulse.sources.datasets import read_table, stream_table
 from waypulse.sources.schemas import STORED_TABLES, TABLES
 from waypulse.sources.store import Quarantine, Store
 from waypulse.sources.tables import KeyedTable, Table
+from waypulse.sources.trial_database import trial_database
 from waypulse.streaming.runner import start_stream
 from waypulse.workspace import (
     materialize,
@@ -97,7 +98,7 @@ def test_loads_by_day_are_numbered_in_one_shuffle_however_hot_an_instant(spark,
 
 def test_the_newest_row_of_a_key_is_current(spark, output):
     schema = "at timestamp, value int"
-    table = KeyedTable(Table(spark, output, schema, "at"), ["at"])
+    table = KeyedTable(Table(spark, output, schema), ["at"])
     table.upsert(frame(spark, schema, [(at(), 1), (at(days=1), 1)]), "z")
     table.upsert(frame(spark, schema, [(at(), None)]), "a")
     assert rows_of(table.read()) == [(at(), None), (at(days=1), 1)]
@@ -113,6 +114,15 @@ def test_a_keyed_table_is_read_from_its_last_snapshot(spark, output):
     assert all("batch-4" in path for path in table.read().inputFiles())
 
 
+def test_a_removed_key_is_gone_at_once_and_leaves_no_row_in_the_next_snapshot(spark, output):
+    schema = "key int, stays boolean"
+    table = KeyedTable(Table(spark, output, schema), ["key"], snapshot_every=2, alive="stays")
+    for turn, (rows, left) in enumerate([([(1, True), (2, True)], [1, 2]), ([(1, False)], [2]), ([(2, False)], [])]):
+        table.upsert(frame(spark, schema, rows), f"batch-{turn}")
+        assert values_of(table.read(), "key") == left
+    assert 1 not in values_of(table.changes.read_loads(table.changes.loads()[-1:]), "key")
+
+
 def test_a_span_lists_only_the_loads_that_have_its_days(spark, output):
     table = Table(spark, output, "at timestamp", "at")
     for load, days in {"early": [0, 1], "wide": [-9, 9], "late": [2, 3]}.items():
@@ -393,6 +403,23 @@ def test_the_databases_own_roads_keep_their_ids_and_names_compare_exactly(spark,
     assert 40 < ids["Theirs "] == ids["8"] != ids["theirs"] > 40
 
 
+def test_a_trial_database_that_no_task_can_reach_loses_nothing_on_its_way_through_files(spark, monkeypatch):
+    monkeypatch.setattr("waypulse.sources.trial_database.runs_in_one_process", lambda session: False)
+    names = list(enumerate([*AWKWARD_TEXTS, ""]))
+    readings = [
+        reading(i, at(microseconds=i), name, road_id=i, latitude=0.1 + 0.2, longitude=-1e-9, road_closure=i % 2 == 0)
+        for i, name in names
+    ]
+    tables = {"roads": [road(*named) for named in names], "weather_data": [], "traffic_data": [*readings, reading(99)]}
+    with trial_database(spark) as database:
+        for name, rows in tables.items():
+            for _ in range(2):
+                database.create(name)
+            database.append(name, frame(spark, name, rows).repartition(3))
+            assert rows_of(database.read(name)) == rows_of(frame(spark, name, rows))
+        assert database.highest_id("traffic_data") == 99
+
+
 def test_the_database_comes_from_the_session_settings(spark):
     with pytest.raises(ValueError, match="spark.waypulse.jdbc.url"):
         configured_database(spark)

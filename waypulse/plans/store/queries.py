@@ -19,10 +19,11 @@ from waypulse.operators.skew import across_cores
 from waypulse.plans.defaults import AS_OF
 from waypulse.sources import exports
 from waypulse.sources.buckets import BucketedLinks
-from waypulse.sources.database import configured_database, is_configured, trial_database
+from waypulse.sources.database import configured_database, is_configured
 from waypulse.sources.datasets import read_table, read_tables
 from waypulse.sources.schemas import STORED_TABLES, TABLES
 from waypulse.sources.store import Store
+from waypulse.sources.trial_database import trial_database
 from waypulse.workspace import materialize, scratch_folder, shuffle_partitions, unique_name
 
 log = logging.getLogger(__name__)
@@ -115,8 +116,9 @@ def store_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         roads, weather, traffic = map(database.read, STORED_TABLES)
         filed = traffic.drop("road_name").join(roads.select("road_id", "road_name"), "road_id", "left")
         placed = ["weather_id", "latitude", "longitude", "recorded_at"]
+        started = ["start_lat", "start_lon", "created_at"]
         held = [
-            roads.selectExpr("'roads'", "road_name", "road_id", "road_name", "NULL", "start_lat", "start_lon", "created_at"),
+            roads.selectExpr("'roads'", "road_name", "road_id", "road_name", "NULL", *started),
             weather.selectExpr("'weather_data'", "weather_id", "NULL", "NULL", *placed),
             filed.selectExpr("'traffic_data'", "string(traffic_id)", "road_id", "road_name", *placed),
         ]
@@ -139,7 +141,7 @@ def traffic_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucketed_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy traffic and weather into buckets by their link, and find the orphaned traffic rows there without a shuffle."""
+    """Copy traffic and weather into buckets by their link, and find orphaned traffic there without a shuffle."""
     location = scratch_folder(spark, "buckets")
     store = Store(spark, f"{location}/store", base=data_dir)
     return BucketedLinks(store, location, shuffle_partitions(store.traffic.read())).catch_up().find_orphans()
