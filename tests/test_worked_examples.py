@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.builders import log_entry, message, reading, response, road, route
+from tests.builders import log_entry, message, reading, response, road, route, way
 from tests.support import at, land, rows_of
 from waypulse.functions.time import micros
 from waypulse.operators.views import View
@@ -265,6 +265,27 @@ def test_route_points_are_measured_on_the_ellipsoid(result):
     ]
 
 
+def test_a_ways_pace_is_the_mean_of_the_readings_within_a_hundred_metres(result):
+    # Two ways run north, 111 m apart. A reading lies on the first, between both, on the second, or far from either.
+    nodes = [(1, 0.0, 0.0), (2, 0.01, 0.0), (3, 0.0, 0.001), (4, 0.01, 0.001)]
+    skies = [("a", None, None, " Rain", None, None, at()), ("b", None, None, "RAIN", None, None, at())]
+    readings = [
+        reading(1, current_speed=80, weather_id="a"),
+        reading(2, current_speed=25, longitude=0.0005, weather_id="b"),
+        reading(3, current_speed=40, longitude=0.001, weather_id="a", road_closure=True),
+        reading(4, current_speed=0, longitude=1.0, weather_id="a"),
+        reading(5, current_speed=10),
+        reading(6, free_flow_speed=0, weather_id="a"),
+    ]
+    ways = [way(1, [1, 2]), way(2, [3, 4]), (3, [1, 2], {"waterway": "canal"})]
+    paces = result("way_weather_pace", traffic_data=readings, weather_data=skies, map_ways=ways, map_nodes=nodes)
+    assert [(*row[:4], round(row[4], 9), round(row[5], 9)) for row in paces] == [
+        (1, "rain", 2, 0, 0.75, 0.4),
+        (1, "unknown", 1, 0, 0.2, 0.2),
+        (2, "rain", 2, 1, 0.275, 0.4),
+    ]
+
+
 def test_a_repeated_json_field_keeps_its_last_value_in_a_session_with_default_settings(spark, result):
     def in_default_session(name, **tables):
         session = spark.newSession()
