@@ -12,7 +12,7 @@ from waypulse.session import build_session
 # Tests run thousands of plans on few rows, so the JVM's optimizing compiler would cost more than it saves.
 SHORT_RUN_JVM = (
     "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -XX:ReservedCodeCacheSize=512m"
-    " -XX:+IgnoreUnrecognizedVMOptions"
+    " -XX:+IgnoreUnrecognizedVMOptions -Djdk.lang.Process.launchMechanism=vfork"
 )
 
 
@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {SHORT_RUN_JVM}",
             "spark.buffer.pageSize": "2m",
+            # Hadoop starts a process for each local file that it creates, so tests do without checksum files.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

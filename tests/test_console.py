@@ -73,7 +73,8 @@ def test_omitted_ids_are_assigned_for_good_and_nulls_break_no_key(spark, console
     console(f"INSERT INTO weather_data (latitude, recorded_at) SELECT 1, {NOON} FROM range(2)")
     assigned = set(values_of(console("TABLE weather_data"), "weather_id")) - {"used", "idle"}
     assert len(set(map(uuid.UUID, assigned))) == 2
-    insert = f"INSERT INTO traffic_data (road_id, weather_id, recorded_at) SELECT :road, :weather, {NOON} FROM range(:n)"
+    insert = f"""INSERT INTO traffic_data (road_id, weather_id, recorded_at)
+        SELECT :road, :weather, {NOON} FROM range(:n)"""
     console(insert, road=ids["New 7"], weather=min(assigned), n=1)
     console(insert, road=None, weather=None, n=2)
     assert len(set(values_of(Store(spark, output).traffic.read(), "traffic_id"))) == 6
@@ -84,11 +85,13 @@ def test_updates_take_any_condition_and_leave_old_faults_alone(spark, console, o
     console("UPDATE traffic_data AS t SET t.current_speed = t.current_speed + :more, road_closure = DEFAULT", more=5)
     console(
         """WITH foggy AS (SELECT * FROM weather_data WHERE weather_conditions = 'Fog')
-        UPDATE traffic_data SET recorded_at = recorded_at + INTERVAL 48 HOURS, latitude = (SELECT max(latitude) FROM foggy)
+        UPDATE traffic_data
+        SET recorded_at = recorded_at + INTERVAL 48 HOURS, latitude = (SELECT max(latitude) FROM foggy)
         WHERE weather_id IN (SELECT weather_id FROM foggy)"""
     )
     assert rows_of(console("TABLE roads"), "road_id", "road_name") == [(1, "Twin"), (2, "Road 1"), (3, "Road 2")]
-    readings = rows_of(read_table(spark, output, "traffic_data"), "road_id", "current_speed", "road_closure", "latitude")
+    traffic = read_table(spark, output, "traffic_data")
+    readings = rows_of(traffic, "road_id", "current_speed", "road_closure", "latitude")
     assert readings == [(1, 35, False, 1.0), (2, 35, False, 0.0), (9, 35, False, 0.0)]
     assert values_of(Store(spark, output).traffic.read((at(days=2), at(days=3))), "traffic_id") == [1]
     before = set(Path(output).rglob("*"))

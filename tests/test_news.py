@@ -82,7 +82,8 @@ def test_every_search_gets_a_title_on_its_topic_if_it_has_one_and_a_summary_from
     briefs = rows_of(news_ranking_and_summary(spark, data_dir))
     assert [brief[0] for brief in briefs] == sorted(searches)
     for search_id, place, title, link, article_id, summary in briefs:
-        suitable = [hit for hit in searches[search_id]["hits"] or [] if hit["link"] and is_on_topic(hit["title"], place)]
+        hits = searches[search_id]["hits"] or []
+        suitable = [hit for hit in hits if hit["link"] and is_on_topic(hit["title"], place)]
         if not suitable:
             assert title is link is article_id is summary is None
             continue
@@ -102,8 +103,10 @@ def test_the_question_picks_the_title_and_the_model_can_be_exchanged(spark):
 
     titles = ["Jam on Weiße Road", "WHY DELAYS HIT WEISSE ROAD", "Weiße Road jamboree", "Jam"]
     hits = [{"title": title, "link": title[:3]} for title in titles] + [None, {"title": "Why delays: Weiße Road"}]
-    asked = [(1, at(), "weiße road", "why delays", hits), (2, at(), "weiße road", None, hits[::-1]), (3, at(), "!", "", hits)]
-    texts = {"WHY": "By Ann\nQueues grow.\nWeiße Road has a jam.\nQueues grow.", "Jam": "a, " * 5 + "Weiße Road jam, ab."}
+    asked = [(1, at(), "weiße road", "why delays", hits), (2, at(), "weiße road", None, hits[::-1])]
+    asked += [(3, at(), "!", "", hits)]
+    texts = {"WHY": "By Ann\nQueues grow.\nWeiße Road has a jam.\nQueues grow."}
+    texts["Jam"] = "a, " * 5 + "Weiße Road jam, ab."
     searches = frame(spark, "news_searches", asked)
     articles = frame(spark, "news_articles", [(i, link, at(), text) for i, (link, text) in enumerate(texts.items())])
     assert rows_of(brief_searches(searches, articles, WordModel(summary_words=8)), "search_id", "title", "summary") == [

@@ -1,7 +1,6 @@
 """A micro-batch costs the same however many came before it, and no row is too late."""
 
 import random
-import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -49,7 +48,7 @@ def test_open_counts_need_no_table_and_closed_ones_leave_the_state(spark, inputs
         with executed_plans(spark) as plans:
             query = track_log_metrics(stream_table(spark, inputs, "log_entries"), output, shards=1)
             query.awaitTermination()
-        reads_table = any(re.search(r"ReadSchema: struct<job.*errors:bigint>", plan) and "chain#" in plan for plan in plans)
+        reads_table = any("chain#" in plan for plan in plans)
         return query.lastProgress.stateOperators[0].numRowsTotal, reads_table
 
     assert track(*(log_entry(at(hours=-hours)) for hours in range(30))) == (2, False)
@@ -65,7 +64,8 @@ def test_copies_count_once_in_the_state_and_after_it_and_a_late_success_cuts_a_s
         land(inputs, "provider_responses", random.Random(0).sample(calls, len(calls)))
     query = track_api_status(stream_table(spark, inputs, "provider_responses", files_per_batch=1), output)
     query.awaitTermination()
-    assert rows_of(status_table(spark, output).read(), "calls", "successes", "failures", "is_down") == [(10, 1, 5, True)]
+    status = status_table(spark, output).read()
+    assert rows_of(status, "calls", "successes", "failures", "is_down") == [(10, 1, 5, True)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
@@ -76,7 +76,8 @@ def test_a_batch_without_a_new_route_parses_none_and_touches_no_old_file(spark,
         land(f"{inputs}/provider_responses.parquet/load={poll_id}", "provider_responses", answers)
         listed.clear()
         with executed_plans(spark) as plans:
-            ingest_traffic(stream_table(spark, inputs, "topic_messages"), store, recorded_answers(inputs)).awaitTermination()
+            polls = stream_table(spark, inputs, "topic_messages")
+            ingest_traffic(polls, store, recorded_answers(inputs)).awaitTermination()
         return any("lengthInMeters" in plan for plan in plans)
 
     land(inputs, "roads", [road(1)])
@@ -99,5 +100,6 @@ def test_the_health_of_a_loaded_store_is_known_without_its_rows(spark, output):
         store.traffic.append(frame(spark, "traffic_data", [{"recorded_at": at(hours=hour)} for hour in hours]))
         store.roads.append(frame(spark, "roads", [road(hour, created_at=at(hours=hour - 1)) for hour in hours]))
     wipe_rows(output)
-    assert rows_of(check_health(spark, output, at())) == [("roads", 5, at(hours=-1), True), ("traffic_data", 4, at(), False)]
+    report = check_health(spark, output, at())
+    assert rows_of(report) == [("roads", 5, at(hours=-1), True), ("traffic_data", 4, at(), False)]
     assert store.roads.highest_id() == 9

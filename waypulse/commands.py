@@ -282,7 +282,7 @@ def refresh_live(
     as_of: datetime | None = None,
     every: str | None = None,
 ) -> None:
-    """Publish the last minutes of the application's dashboard, for a job and component if given, once or again and again."""
+    """Publish the last minutes of the application's dashboard, for a job and component if they are given."""
     if unknown := set(dict(labels)) - {"job", "component"}:
         raise ValueError(f"a live dashboard is chosen by job and component, not by {min(unknown)}")
 

@@ -78,7 +78,7 @@ def delete_rows(store: Store, name: str, rows: DataFrame) -> None:
 def _check(
     store: Store, name: str, rows: DataFrame, others: DataFrame, is_new: Callable[[Sequence[str]], Column]
 ) -> None:
-    """Refuse ``rows`` unless they can stand beside the ``others``. A rule applies where its columns' value ``is_new``."""
+    """Refuse ``rows`` unless they can stand beside the ``others``. A rule applies where its value ``is_new``."""
     rules, id_column = RULES[name], store.table(name).columns[0]
 
     def brought(*columns: str) -> DataFrame:

@@ -102,7 +102,7 @@ def refresh_live(
 
 
 def publish_panels(panels: dict[str, DataFrame], output: str) -> str:
-    """Write panels as the tables of a new version of ``output``, which replaces the last at once; returns its folder."""
+    """Write panels as the tables of a new version of ``output``, all at once, and return its folder."""
     spark = next(iter(panels.values())).sparkSession
 
     def write(folder: str) -> None:

@@ -27,7 +27,7 @@ class NewsModel(Protocol):
     """What ranks and summarizes. A model that runs in Python or elsewhere can do its work in ``mapInArrow``."""
 
     def rank(self, hits: DataFrame) -> DataFrame:
-        """Add to ``(topic, question, title)`` a ``relevance``, the higher the better; null if the title does not suit."""
+        """Add to ``(topic, question, title)`` a ``relevance``, higher for better; null if a title does not suit."""
 
     def summarize(self, articles: DataFrame) -> DataFrame:
         """Add to ``(topic, link, text)`` a ``summary`` of what the text, which has words, says of the topic."""
@@ -46,7 +46,7 @@ class WordModel:
     def rank(self, hits: DataFrame) -> DataFrame:
         """Of the titles on topic, the best shares most of its words with the question, by their cosine."""
         title, question = (F.array_distinct(_words(name)) for name in ("title", "question"))
-        cosine = F.size(F.array_intersect(title, question)) / F.sqrt(F.greatest(F.size(title) * F.size(question), F.lit(1)))
+        cosine = F.size(F.array_intersect(title, question)) / F.sqrt(F.size(title) * F.size(question) + 1)
         return hits.withColumn("relevance", F.when(self._closeness(title) == 2, cosine))
 
     def summarize(self, articles: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ class WordModel:
             closeness, length = self._closeness(_words(sentence)), F.size(_words(sentence))
             order = F.struct(-closeness, F.when(closeness == 0, -length).otherwise(position))
             chosen = F.struct(position.alias("position"), sentence.alias("sentence"))
-            return F.struct(order.alias("order"), closeness.alias("closeness"), length.alias("words"), chosen.alias("it"))
+            described = closeness.alias("closeness"), length.alias("words"), chosen.alias("placed")
+            return F.struct(order.alias("order"), *described)
 
         def take(taken: Column, one: Column) -> Column:
             words = F.aggregate(taken["words"], one["words"], lambda total, more: total + more)
@@ -70,7 +71,7 @@ class WordModel:
         lines = F.array_distinct(F.transform(F.split("text", r"\r?\n"), lambda line: F.trim(line)))
         rated = F.sort_array(F.filter(F.transform(lines, rate), lambda one: one["words"] > 0))
         taken = F.aggregate("rated", F.slice("rated", 1, 0), take)
-        whole = F.array_join(F.sort_array(taken["it"])["sentence"], " ")
+        whole = F.array_join(F.sort_array(taken["placed"])["sentence"], " ")
         too_long = rf"(?s)\A((?:[^{_WORD_LETTERS}]*+[{_WORD_LETTERS}]++){{{self.summary_words}}}).*?[{_WORD_LETTERS}].*"
         return articles.withColumn("rated", rated).withColumn("summary", F.regexp_replace(whole, too_long, "$1…"))
 
@@ -87,7 +88,8 @@ def brief_searches(searches: DataFrame, articles: DataFrame, model: NewsModel =
     Without a hit that suits, all are null. Ties go to the title and link that sort first, so the order and the repeats
     of hits do not matter. A search without a question asks for its place.
     """
-    asked = searches.selectExpr("*", "coalesce(place, '') AS topic").withColumn("question", F.coalesce("question", "topic"))
+    topic = F.coalesce("place", F.lit(""))
+    asked = searches.withColumns({"topic": topic, "question": F.coalesce("question", topic)})
     hits = materialize(asked.select("search_id", "topic", "question", F.inline("hits")).dropna())
     suitable = model.rank(hits.select(*_ASKED).distinct()).select(*_ASKED, "relevance").dropna(subset="relevance")
     ranked = salted_join(hits, suitable, _ASKED, ["search_id"]).drop("question")

@@ -1,7 +1,7 @@
 """Hierarchical cell keys, under which each map segment is stored once, and the cells that a circle must search.
 
-Level 0 is one cell of 360 degrees, and each further level halves a cell both ways. A key is a 1 followed by two bits per
-level, so the cells inside a cell form one range of keys at each level. A segment belongs to the finest level whose
+Level 0 is one cell of 360 degrees, and each further level halves a cell both ways. A key is a 1 followed by two bits
+per level, so the cells inside a cell form one range of keys at each level. A segment belongs to the finest level whose
 cells are no smaller than it is, and there to the cell of its south-western corner. It thus reaches at most one cell
 further north and east.
 """
@@ -94,5 +94,6 @@ def _with_key(cells: DataFrame) -> DataFrame:
     """Interleave the bits of ``row`` and ``column``, which wraps around the globe."""
     cells = cells.withColumn("column", F.expr("pmod(column, shiftleft(1, level))"))
     for shift, mask in _SPREADING.items():
-        cells = cells.withColumns({name: F.expr(f"(`{name}` | `{name}` << {shift}) & {mask}") for name in ("row", "column")})
+        spread = {name: F.expr(f"(`{name}` | `{name}` << {shift}) & {mask}") for name in ("row", "column")}
+        cells = cells.withColumns(spread)
     return cells.withColumn("cell_key", F.expr("shiftleft(1L, 2 * level) | `row` << 1 | column")).drop("row", "column")

@@ -83,7 +83,7 @@ def thin_routes(routes: DataFrame) -> DataFrame:
     """Replace each route's ``points`` by one row per point that :func:`with_kept_points` keeps."""
     others = [name for name in routes.columns if name != "points"]
     placed = with_kept_points(routes).select(*others, F.posexplode("points").alias("position", "point"))
-    return placed.selectExpr(*others, "point.point_idx", "position + 1 AS sample_no", "point.latitude", "point.longitude")
+    return placed.selectExpr(*others, "point.*", "position + 1 AS sample_no")
 
 
 def sampling_points(roads: DataFrame, responses: DataFrame) -> DataFrame:

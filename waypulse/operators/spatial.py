@@ -59,7 +59,7 @@ def segments_near(places: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def within_radius(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``columns`` and ``distance_m`` of the pairs whose segment, which starts ``degrees_east``, is in the radius."""
+    """The ``columns`` and ``distance_m`` of the pairs whose segment, starting ``degrees_east``, is in the radius."""
     pairs = pairs.selectExpr(
         "*",
         # In floating point the cosine at a pole is not quite 0.

@@ -48,7 +48,7 @@ def ways_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ways_from_map_index(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
-    """Find the road ways within each valid run's radius in a stored index of the map, built first unless one is named."""
+    """Find the road ways within each valid run's radius in an index of the map, built first unless one is named."""
     runs, ways, nodes = _runs_and_map(spark, data_dir)
     index = index or MapIndex(spark, f"{scratch_folder(spark, 'map')}/index").build(ways, nodes).path
     return MapIndex(spark, index).ways_within_radius(runs)

@@ -36,7 +36,8 @@ class BucketedLinks:
 
     def catch_up(self) -> "BucketedLinks":
         """Add the loads that the copy lacks. So a row is shuffled once, however often it is joined."""
-        run_together(self.store.spark, *(partial(self._add, table) for table in (self.store.weather, self.store.traffic)))
+        tables = self.store.weather, self.store.traffic
+        run_together(self.store.spark, *(partial(self._add, table) for table in tables))
         return self
 
     def find_orphans(self) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from itertools import chain
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -90,7 +91,7 @@ class LogTree:
         files = [file for file in self._files("", recursive=True) if file.path.endswith(LOG_ENDING)]
         statuses = [(file.path, file.size, file.mtime_ns, self._inode(file.path)) for file in files]
         with ThreadPoolExecutor(_PLANNING_THREADS) as pool:
-            found = pool.map(lambda file, status: self._marks_by_status.get(status) or self._mark(file), files, statuses)
+            found = pool.map(lambda file, seen: self._marks_by_status.get(seen) or self._mark(file), files, statuses)
             self._marks_by_status = {status: mark for status, mark in zip(statuses, found) if mark}
         return {status[0].removeprefix(self.prefix): mark for status, mark in self._marks_by_status.items()}
 
@@ -172,11 +173,12 @@ class LogTree:
     def _rotated(self, name: str) -> list[fs.FileInfo]:
         """The files whose names go on from this one, such as ``task.log.1``, and which are not followed."""
         siblings = self._files(name.rpartition("/")[0], recursive=False)
-        return [one for one in siblings if one.path.startswith(self.prefix + name) and not one.path.endswith(LOG_ENDING)]
+        named = (sibling for sibling in siblings if sibling.path.startswith(self.prefix + name))
+        return [sibling for sibling in named if not sibling.path.endswith(LOG_ENDING)]
 
     def _files(self, folder: str, recursive: bool) -> list[fs.FileInfo]:
         selector = fs.FileSelector((self.prefix + folder).rstrip("/"), allow_not_found=True, recursive=recursive)
-        return sorted((file for file in self.system.get_file_info(selector) if file.is_file), key=lambda file: file.path)
+        return sorted(filter(attrgetter("is_file"), self.system.get_file_info(selector)), key=attrgetter("path"))
 
     def _inode(self, path: str) -> int | None:
         with suppress(FileNotFoundError):
@@ -243,7 +245,8 @@ class _Reader(DataSourceStreamReader):
         names, count = [field.split()[0] for field in _LINES.split(",")], 0
         for end_offsets, raw in chain([(np.array([piece.start]), pa.nulls(1, pa.binary()))], self._tree.lines(piece)):
             numbers = np.arange(count, count := count + len(raw), dtype=np.int32)
-            yield pa.record_batch([*(pa.repeat(value, len(raw)) for value in described), numbers, end_offsets, raw], names)
+            repeated = (pa.repeat(value, len(raw)) for value in described)
+            yield pa.record_batch([*repeated, numbers, end_offsets, raw], names)
 
 
 def _fingerprint(file: pa.NativeFile, position: int) -> str | None:

@@ -1,8 +1,8 @@
 """The log store: entries laid out so that a search by labels skips the files that cannot match.
 
-A lookup in the ``labels`` map never reaches Parquet. So the labels that dashboards choose by are also stored as columns,
-and each day of a load has a folder per bucket of jobs. A load lists which of those labels lie in which bucket, and
-Spark prunes the buckets by that list while it runs a search.
+A lookup in the ``labels`` map never reaches Parquet. So the labels that dashboards choose by are also stored as
+columns, and each day of a load has a folder per bucket of jobs. A load lists which of those labels lie in which bucket,
+and Spark prunes the buckets by that list while it runs a search.
 """
 
 from collections.abc import Sequence

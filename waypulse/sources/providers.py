@@ -143,7 +143,8 @@ class HttpConnection:
                     rows, results = zip(*ready)
                     answers = pa.array(results, _ANSWER_TYPE)
                     columns = [*batch.take(pa.array(rows)).columns, *answers.flatten()]
-                    yield pa.record_batch(columns, [*batch.schema.names, *_ANSWER_TYPE.names]).filter(answers.is_valid())
+                    answered = pa.record_batch(columns, [*batch.schema.names, *_ANSWER_TYPE.names])
+                    yield answered.filter(answers.is_valid())
 
     def _call(self, kind: str, request: str) -> _Answer:
         endpoint = self.endpoints[kind]
