@@ -342,7 +342,8 @@ def test_an_outage_spans_midnight_and_ignored_calls(spark):
 
 def test_status_stream_is_indifferent_to_order_copies_and_stops(spark, data_dir, inputs, output):
     def consume():
-        track_api_status(stream_table(spark, inputs, "provider_responses"), output).awaitTermination()
+        calls = stream_table(spark, inputs, "provider_responses")
+        track_api_status(calls, output, period=timedelta(hours=12), shards=3).awaitTermination()
 
     first, second, third = in_pieces(data_dir, "provider_responses", "hash(call_id)")
     land(inputs, "provider_responses", first)

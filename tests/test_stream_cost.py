@@ -51,9 +51,9 @@ def test_open_counts_need_no_table_and_closed_ones_leave_the_state(spark, inputs
         reads_table = any("chain#" in plan for plan in plans)
         return query.lastProgress.stateOperators[0].numRowsTotal, reads_table
 
-    assert track(*(log_entry(at(hours=-hours)) for hours in range(30))) == (2, False)
-    assert track(log_entry(at(minutes=1), level="ERROR"), log_entry(at(hours=5, minutes=30))) == (1, False)
-    assert track(log_entry(at(minutes=2), ingested_at=at(hours=5))) == (1, True)
+    assert track(*(log_entry(at(days=-days)) for days in range(4)), log_entry(at(hours=12))) == (2, False)
+    assert track(log_entry(at(minutes=1), level="ERROR"), log_entry(at(hours=13))) == (1, False)
+    assert track(log_entry(at(minutes=2), ingested_at=at(hours=13))) == (1, True)
     assert_same_rows(metrics_table(spark, output).read(), duckdb_rows(inputs, load_sql("log_metrics_stream")))
 
 

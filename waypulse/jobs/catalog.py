@@ -1,5 +1,6 @@
 """The store in Spark's catalog, and a console for running SQL against it."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -23,6 +24,9 @@ from waypulse.workspace import checkpoint, run_together, short_lived_intermediat
 STORE_SCHEMA = "roads_traffic"
 SYSTEM_SCHEMAS = ["information_schema", "global_temp"]
 
+# A session has one current schema for all its threads.
+_CURRENT_SCHEMA_LOCK = threading.Lock()
+
 
 class SqlError(Exception):
     """A text given to the console could not be run."""
@@ -96,12 +100,12 @@ def run_sql(
     try:
         with _current_schema(spark, schema):
             _refresh_stored_tables(spark, schema)
-            if change := planned_change(spark, text, args or {}):
-                with short_lived_intermediates(spark):
-                    change.make(change.store, change.table, change.rows)
-                _refresh_stored_tables(spark, change.schema)
-                return spark.range(0).select()
-            result = spark.sql(text, args and dict(args))
+            change = planned_change(spark, text, args or {})
+            result = spark.range(0).select() if change else spark.sql(text, args and dict(args))
+        if change:
+            with short_lived_intermediates(spark):
+                change.make(change.store, change.table, change.rows)
+            _refresh_stored_tables(spark, change.schema)
         if result.columns:
             result = checkpoint(result)
             if csv_path:
@@ -125,12 +129,13 @@ def _refresh_stored_tables(spark: SparkSession, schema: str) -> None:
 
 @contextmanager
 def _current_schema(spark: SparkSession, schema: str) -> Iterator[None]:
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(schema)
-    try:
-        yield
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+    with _CURRENT_SCHEMA_LOCK:
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(schema)
+        try:
+            yield
+        finally:
+            spark.catalog.setCurrentDatabase(previous)
 
 
 def _create_schema(spark: SparkSession, schema: str, location: str) -> None:

@@ -1,5 +1,7 @@
 """Queries about calls to the providers."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +73,8 @@ def api_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_usage.outage_periods(read_table(spark, data_dir, "provider_responses"))
 
 
-def api_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_status_stream(spark: SparkSession, data_dir: str, period: timedelta = timedelta(hours=6)) -> DataFrame:
     """Stream the calls into each provider's daily counters, and return them."""
     location = scratch_folder(spark, "api-status")
-    track_api_status(stream_table(spark, data_dir, "provider_responses"), location).awaitTermination()
+    track_api_status(stream_table(spark, data_dir, "provider_responses"), location, period=period).awaitTermination()
     return status_table(spark, location).read().select("day", "api", "successes", "failures", "is_down")

@@ -100,7 +100,7 @@ class BucketedLinks:
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """A name for an external table that is needed only in the block. Its files stay."""
-        name = unique_name("bucketed")
+        name = unique_name("default.bucketed")
         try:
             yield name
         finally:

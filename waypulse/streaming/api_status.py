@@ -31,7 +31,6 @@ _CALLS = f"{_CALL_IDS}, day date, api string, kind string, outcome string"
 _STATUS = """
     day date, api string, calls bigint, successes bigint, failures bigint, is_down boolean,
     last_success decimal(38, 0), last_route_failure decimal(38, 0), midnight timestamp"""
-_HOUR = timedelta(hours=1)
 
 
 def status_table(spark: SparkSession, location: str) -> PeriodTable:
@@ -40,15 +39,20 @@ def status_table(spark: SparkSession, location: str) -> PeriodTable:
 
 
 def track_api_status(
-    responses: DataFrame, location: str, every: str | None = None, shards: int = OpenKeys.shards
+    responses: DataFrame,
+    location: str,
+    every: str | None = None,
+    period: timedelta = OpenKeys.period,
+    shards: int = OpenKeys.shards,
 ) -> StreamingQuery:
     """Keep :func:`status_table` current, counting each call once however late its copy comes.
 
-    The calls of an hour leave the state for a ledger when that hour closes. Only a late call is looked up there, in its
-    own hour. Failures are kept apart, since a late success may end a streak anywhere.
+    The calls of a ``period`` leave the state for a ledger when it closes. Only a late call is looked up there, in its
+    own period. Failures are kept apart, since a late success may end a streak anywhere. Choose ``period`` and
+    ``shards`` once for a location, so that a shard of a period has no more than some hundred thousand calls.
     """
     spark = responses.sparkSession
-    ledger = PeriodTable(spark, table_path(location, "api_calls"), _CALL_IDS, CALL_ORDER, "fetched_at", _HOUR)
+    ledger = PeriodTable(spark, table_path(location, "api_calls"), _CALL_IDS, CALL_ORDER, "fetched_at", period)
     failures = PeriodTable(spark, table_path(location, "api_failures"), _CALLS, CALL_ORDER, "fetched_at")
     status = status_table(spark, location)
 
@@ -70,6 +74,6 @@ def track_api_status(
         # Written last, or a replay would take this batch's own late calls for copies.
         ledger.upsert(changes.where("change != 'open'"), load)
 
-    recent_calls = OpenKeys(failures.columns, "fetched_at", period=_HOUR, shards=shards)
+    recent_calls = OpenKeys(failures.columns, "fetched_at", period=period, shards=shards)
     changes = recent_calls.track(api_calls(responses), "fetched_at")
     return start_stream(changes, handle, location, "api_counters", every, "update")

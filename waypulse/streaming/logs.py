@@ -32,7 +32,7 @@ _DELIVERIES = """
     label_set string, ts_ns bigint, line string, deliveries bigint, received_at timestamp, status string, ts timestamp,
     labels array<struct<key: string, value: string>>"""
 _METRICS = "job string, component string, stage string, step_ts timestamp, entries bigint, errors bigint"
-# An hour has sixty counts per stage, however many entries there are.
+# A day has 1,440 counts per stage, however many entries there are, so a few rows of state hold them all.
 _METRIC_SHARDS = 4
 
 
@@ -107,11 +107,11 @@ def track_log_metrics(
 ) -> StreamingQuery:
     """Keep :func:`metrics_table` current with every entry that was at most a week old on its arrival.
 
-    The counts of recent steps are kept in state, and closed by the times of arrival, which no sender's clock can upset.
+    The counts of the day are kept in state, and closed by the times of arrival, which no sender's clock can upset.
     Counts for closed steps are added to the stored ones, so entries may come in any order.
     """
     metrics = metrics_table(entries.sparkSession, location)
-    counts = OpenKeys(metrics.keys, "step_ts", {"entries": "sum", "errors": "sum"}, shards=shards)
+    counts = OpenKeys(metrics.keys, "step_ts", {"entries": "sum", "errors": "sum"}, metrics.period, shards=shards)
 
     def handle(changes: DataFrame, load: str) -> None:
         current, late = (changes.where(F.col("change") == kind).drop("change") for kind in ("open", "late"))

@@ -85,7 +85,8 @@ class OpenKeys:
             start += group["count_all"]
         fields = [*map(batch.field, _GROUP), pa.field("totals", pa.binary()), batch.field("clock")]
         nullable = pa.schema([one.with_nullable(True) for one in fields])
-        return pa.RecordBatch.from_pylist([*packed, {"clock": pc.max(batch["clock"]).value}], nullable)
+        newest = pc.max(batch["clock"])
+        return pa.RecordBatch.from_pylist(packed + [{"clock": newest.value}] * newest.is_valid, nullable)
 
     def _update(self, closes_ms: int, arrived: list[pa.Table], state: GroupState, schema: pa.Schema) -> list[tuple]:
         is_over = closes_ms <= state.getCurrentWatermarkMs()
