@@ -3,11 +3,15 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tests.llm.corpus import MANY_TASKS, documents, prose, sql_result
 from tests.support import assert_same_rows, frame, rows_of, settings
+from waypulse.llm import near_dedup
 from waypulse.llm.components import connected_components
 from waypulse.llm.documents import store
 from waypulse.llm.near_dedup import near_duplicates
+from waypulse.llm.prefixes import prefix_groups
 from waypulse.llm.queries import near_duplicate_groups
 
 
@@ -31,7 +35,9 @@ def test_groups_equal_their_sql(spark, data_dir):
     assert_same_rows(near_duplicate_groups(spark, data_dir), sql_result(data_dir, "near_duplicate_groups"))
 
 
-def test_no_link_is_lost_or_invented_near_the_threshold_in_buckets_of_many_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("crowded_probes", [8, 1000])
+def test_no_link_is_lost_or_invented_near_the_threshold_in_buckets_of_many_tiles(spark, monkeypatch, crowded_probes):
+    monkeypatch.setattr("waypulse.llm.near_dedup.CROWDED_PROBES", crowded_probes)
     monkeypatch.setattr("waypulse.llm.near_dedup.TILE_DOCUMENTS", 16)
     generator, common, long = random.Random(1), prose("common", 64), prose("long", 60_000)
     texts = [common + prose(i, generator.randint(9, 30)) for i in range(150)]
@@ -45,6 +51,39 @@ def test_no_link_is_lost_or_invented_near_the_threshold_in_buckets_of_many_tiles
     assert rows_of(near_duplicates(docs)) == by_all_pairs(rows)
 
 
+@pytest.mark.parametrize("percent", [50, 75])
+def test_every_similar_pair_meets_in_a_group_of_its_rarest_elements(spark, percent):
+    generator = random.Random(percent)
+    sets = [set(generator.sample(range(11), generator.randint(1, 11))) | {100 + number // 2} for number in range(300)]
+    rows = [(number, len(own), element) for number, own in enumerate(sets) for element in own]
+    groups = prefix_groups(frame(spark, "doc_id bigint, size bigint, element bigint", rows), percent)
+    pairs = groups.where("probe").join(groups.toDF("group", "other", "also"), "group")
+    met = {frozenset(pair) for pair in rows_of(pairs, "doc_id", "other")}
+    similar = {
+        frozenset((a, b))
+        for a, b in combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    }
+    assert len(similar) > 100 and similar <= met
+
+
+def test_the_pages_of_one_template_take_a_few_tile_rows_each(spark, monkeypatch):
+    def counted(groups, tiles=near_dedup._tiles):
+        tile_rows.append((tiled := tiles(groups)).count())
+        return tiled
+
+    monkeypatch.setattr(near_dedup, "_tiles", counted)
+    template, pages, tile_rows = prose("template", 150), 3000, []
+    texts = [template + prose(page, 45) for page in range(pages)] + [template + prose(7, 45)[:20] + prose("x", 20)]
+    dropped = near_duplicates(documents(spark, enumerate(texts))).where("NOT kept")
+    assert rows_of(dropped, "doc_id", "component_id") == [(pages, 7)]
+    assert sum(tile_rows) < 3 * pages
+
+
+def test_no_documents_have_no_groups(spark):
+    assert near_duplicates(documents(spark, [])).count() == 0
+
+
 def test_a_small_table_is_stored_in_few_files_however_many_partitions_made_it(spark):
     cores = spark.sparkContext.defaultParallelism
     with settings(spark, {**MANY_TASKS, "spark.sql.shuffle.partitions": str(4 * cores)}):

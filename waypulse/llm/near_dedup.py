@@ -6,6 +6,7 @@ has pairs, so buckets are searched in two passes:
 1. Each document is compared with one leader, the smallest id of the most of its buckets. That joins most of a group
    of near copies, however large, with work in proportion to its size.
 2. In buckets that still hold several components, the documents outside the largest are compared with the rest.
+   Where they are many, as with the pages of one template, they are first parted by their rarest shingles.
 
 Both run in tiles of bounded size, which emit only links that join components. No candidate is passed over.
 """
@@ -14,6 +15,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +27,7 @@ from waypulse.llm.arrays import ngram_hashes, offsets_of, release_memory, run_bo
 from waypulse.llm.components import connected_components
 from waypulse.llm.documents import drop_documents, store, texts_of, versions
 from waypulse.llm.groups import with_group_totals
+from waypulse.llm.prefixes import prefix_groups
 from waypulse.operators.keyed import last_per_key
 from waypulse.operators.skew import salted_join
 from waypulse.workspace import materialize
@@ -32,6 +35,8 @@ from waypulse.workspace import materialize
 # About the most documents, and shingles, on one side of a tile.
 TILE_DOCUMENTS = 512
 TILE_SHINGLES = 250_000
+# From this many probes on, comparing them with all of a bucket costs more than reading its documents' shingles.
+CROWDED_PROBES = 256
 
 _SHINGLES_IN_CACHE = 32_768
 _BYTES_PER_MINIMUM = 2
@@ -107,7 +112,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     buckets = store(_shared_buckets(sets, minhash))
 
     labels = sets.select("doc_id", "digest", "n_shingles", F.col("doc_id").alias("component"))
-    for groups_of in (_leader_groups, _mixed_buckets):
+    for groups_of in (_leader_groups, partial(_remaining_groups, docs=docs, minhash=minhash)):
         tiles = _tiles(store(groups_of(buckets, labels))).join(sets.select("doc_id", "signature"), "doc_id")
         labels = _relabel(labels, connected_components(_find_links(tiles, docs, minhash)))
 
@@ -164,14 +169,47 @@ def _leader_groups(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(labels.drop("digest"), "doc_id").withColumns(roles)
 
 
-def _mixed_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """One group per bucket of several components. The documents outside its largest component are the probes."""
+def _mixed_buckets(buckets: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One group per bucket of several components, and their sizes. Those outside its largest are the probes."""
     members = store(buckets.drop("leader").join(labels.drop("digest"), "doc_id"))
-    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = F.max_by("component", F.struct("count", "component"))
-    mixed = parts.agg(largest.alias("largest"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    marked = salted_join(members, store(mixed), ["bucket"], ["doc_id"]).withColumnRenamed("bucket", "group")
-    return marked.withColumn("probe", F.col("component") != F.col("largest")).drop("largest")
+    sizes = members.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.sum("count").alias("members"),
+        (F.sum("count") - F.max("count")).alias("probes"),
+    )
+    mixed = store(sizes.where("probes > 0"))
+    marked = salted_join(members, mixed.drop("members"), ["bucket"], ["doc_id"]).withColumnRenamed("bucket", "group")
+    return marked.withColumn("probe", F.col("component") != F.col("largest")).drop("largest"), mixed
+
+
+def _remaining_groups(buckets: DataFrame, labels: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """The :func:`_mixed_buckets`. Groups of rare shingles replace the crowded ones, if that leaves fewer pairs."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = minhash.shingle_sets(batch["text"])
+            sizes = np.array([len(one) for one in sets])
+            columns = [np.repeat(batch["doc_id"].to_numpy(), sizes), np.repeat(sizes, sizes)]
+            yield pa.record_batch([*columns, np.concatenate(sets).view(np.int64)], ["doc_id", "size", "element"])
+
+    groups, sizes = _mixed_buckets(buckets, labels)
+    crowded = sizes.where(F.col("probes") >= CROWDED_PROBES)
+    if not (pairs := _pairs(crowded)):
+        return groups.drop("probes")
+    groups = store(groups)
+    texts = texts_of(docs, store(groups.where(F.col("probes") >= CROWDED_PROBES).select("doc_id").distinct()))
+    elements = materialize(store(texts).mapInArrow(shingles, "doc_id long, size long, element long"))
+    parted = store(prefix_groups(elements, minhash.percent))
+    if _pairs(parted.groupBy("group").agg(F.count_if("probe").alias("probes"), F.count("*").alias("members"))) >= pairs:
+        return groups.drop("probes")
+    # Negative, these groups are no buckets; and as of the first band, they leave no pair to an earlier one.
+    renamed = parted.withColumns({"group": F.col("group").bitwiseOR(-(2**63)), "band": F.lit(0)})
+    sparse = groups.where(F.col("probes") < CROWDED_PROBES).drop("probes")
+    return sparse.unionByName(renamed.join(labels.drop("digest"), "doc_id"))
+
+
+def _pairs(sizes: DataFrame) -> float:
+    return sizes.agg(F.sum(F.col("probes").cast("double") * F.col("members"))).first()[0] or 0.0
 
 
 def _tiles(groups: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ WITH RECURSIVE texts AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 4, 1) + 1)]) AS shingle
+           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM texts
     WHERE len(words) > 0
 ), sizes AS (
