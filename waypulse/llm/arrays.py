@@ -10,6 +10,9 @@ import xxhash
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_LONG_WORD_BYTES = 64
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``SLICE_BYTES`` of ``text``, plus one row. No text is cut."""
@@ -58,11 +61,32 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 
+def word_edges(text: np.ndarray) -> np.ndarray:
+    """The offsets among the bytes of a text at which words start and end, in turn."""
+    return np.flatnonzero(np.diff((text != 32) & (text - np.uint8(9) > 4), prepend=False, append=False))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`split_words`, with A-Z lower-cased and a 64-bit hash in place of each word."""
-    words, offsets = split_words(pc.ascii_lower(texts))
-    coded = words.dictionary_encode()
-    return hash_strings(coded.dictionary)[coded.indices.to_numpy()], offsets
+    """Like :func:`split_words`, with A-Z lower-cased and a 64-bit hash in place of each word.
+
+    All words are hashed together, eight bytes at a time. Only the few very long ones are taken one by one.
+    """
+    pieces = pc.ascii_lower(texts.fill_null("")).cast(pa.binary()).to_pylist()
+    joined = b" ".join([*pieces, b" " * 8])
+    edges = word_edges(np.frombuffer(joined, np.uint8))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    def chunks(words: np.ndarray | slice, done: int) -> np.ndarray:
+        return eights[starts[words] + done] << (64 - 8 * np.minimum(lengths[words] - done, 8)).view(np.uint64)
+
+    hashes = scramble(chunks(slice(None), 0) + lengths.view(np.uint64) * _ODD_FACTOR)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        hashes[longer] = scramble(hashes[longer] + chunks(longer, done))
+        longer = longer[lengths[longer] > done + 8]
+    hashes[longer] = [xxhash.xxh3_64_intdigest(joined[starts[word] : starts[word] + lengths[word]]) for word in longer]
+    return hashes, np.searchsorted(starts, offsets_of([len(piece) + 1 for piece in pieces]))
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
@@ -76,13 +100,16 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     count = max(len(hashes) - n + 1, 0)
     combined = hashes[:count].copy()
     for shift in range(1, n):
-        combined *= np.uint64(0x9E3779B97F4A7C15)
+        combined *= _ODD_FACTOR
         combined += hashes[shift : shift + count]
     return scramble(combined)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map in which every output bit depends on every input bit."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values

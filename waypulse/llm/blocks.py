@@ -51,7 +51,7 @@ class Exchange:
         part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.min_scalar_type(parts))
         order = np.argsort(part, kind="stable")
         bounds, codec, data = run_bounds(part[order]), pa.Codec("zstd"), records.take(order, axis=0).view(np.uint8)
-        blocks = [codec.compress(data[first:last].T.tobytes(), asbytes=True) for first, last in pairwise(bounds)]
+        blocks = [codec.compress(data[first:last].T.copy(), asbytes=True) for first, last in pairwise(bounds)]
         columns = [part[order[bounds[:-1]]].astype(np.int64), np.diff(bounds), pa.array(blocks, pa.binary())]
         return pa.table(columns, names=["part", "records", "block"])
 

@@ -5,8 +5,7 @@ from one fragment's document to another at the same place. Each is also anchored
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,7 +19,7 @@ from waypulse.llm.chaining import Anchor, allowed_edits, collinear_chains
 from waypulse.llm.documents import store
 from waypulse.llm.groups import with_group_totals
 from waypulse.llm.rowwise import arrow_schema, batches_of
-from waypulse.llm.seeds import Seeding
+from waypulse.llm.seeds import REPEAT, WINDOW, Seeding
 
 # Inside a run of equal words, anchors this far apart are chained as all of them would be.
 _ANCHOR_SPACING = 8
@@ -43,17 +42,16 @@ class PassageSearch:
     identity: float = 0.8
     max_gap: int = 64
     max_gap_edits: int = 16
+    # The length of the longest seeds that every passage shares with its source.
+    seed_words: int = field(init=False)
 
     def __post_init__(self) -> None:
         if not 0 < self.identity <= 1 or min(self.min_words, self.max_gap) < 1:
             raise ValueError("identity must lie in (0, 1], and the sizes of passages and gaps be positive")
+        lengths = (words for words in range(1, self.min_words + 1) if self.intact_seeds(words) > 0)
+        object.__setattr__(self, "seed_words", max(lengths, default=1))
 
-    @cached_property
-    def seed_words(self) -> int:
-        """The length of the longest seeds that every passage shares with its source."""
-        return max(words for words in range(1, self.min_words + 1) if words == 1 or self.intact_seeds(words) > 0)
-
-    @cached_property
+    @property
     def reach(self) -> int:
         """How many words from its last anchor on a passage may take in: at least that anchor's whole window."""
         return max(self.seed_words + self.max_gap, self.min_words)
@@ -71,7 +69,7 @@ class _Anchors(NamedTuple):
     sources: np.ndarray
     xs: np.ndarray
     diagonals: np.ndarray
-    is_verbatim: np.ndarray
+    kinds: np.ndarray
     places: np.ndarray
 
     def take(self, which: np.ndarray) -> "_Anchors":
@@ -109,7 +107,7 @@ def _finds(records: np.ndarray, search: PassageSearch, needed: int) -> Iterator[
     is_backed, followed = _backed(anchors, needed, search.min_words - search.seed_words, stride)
     if not len(followed):
         return
-    junctions = _junctions(anchors.take(is_backed), search)
+    junctions = _junctions(anchors.take(is_backed & (anchors.kinds != REPEAT)), search)
     for doc_id, chains in _chains_by_document(anchors.take(followed), search):
         covered = bytearray(max(chain.end for chain in chains))
         # Of equal chains, as in a text of one repeated word, those at round places go first and cover the others.
@@ -145,9 +143,9 @@ def _backed(anchors: _Anchors, needed: int, width: int, stride: int) -> tuple[np
 
 
 def _chains_by_document(anchors: _Anchors, search: PassageSearch) -> Iterator[tuple[int, list[_Chain]]]:
-    doc_ids, sources, xs, diagonals, is_verbatim, _ = anchors
+    doc_ids, sources, xs, diagonals, kinds, _ = anchors
     goes_on = (np.diff(doc_ids) == 0) & (np.diff(sources) == 0) & (np.diff(diagonals) == 0) & (np.diff(xs) <= 1)
-    ends = xs + np.where(is_verbatim, search.min_words, search.seed_words)
+    ends = xs + np.where(kinds == WINDOW, search.min_words, search.seed_words)
     points = np.column_stack((xs, xs + diagonals, np.cumsum(np.r_[True, ~goes_on]), ends))
     spacing = min(_ANCHOR_SPACING, (search.max_gap + 1) // 2)
     telling = ~(np.r_[False, goes_on] & np.r_[goes_on, False]) | (xs % spacing == 0)

@@ -184,21 +184,19 @@ def _widest(
 def _reaches(words: Sequence, source: Sequence, anchor: Anchor, step: int, budget: int) -> Iterator[tuple]:
     """Like :func:`_extend`, but the furthest end on an equal word for each number of edits up to ``budget``."""
     x, y = anchor
-    room, source_room = (len(words) - x, len(source) - y) if step > 0 else (x, y)
-    at, source_at = x + min(step, 0), y + min(step, 0)
-    front, furthest = {0: 0}, -1
+    ahead, source_ahead = (words[x:], source[y:]) if step > 0 else (words[:x][::-1], source[:y][::-1])
+    # Padded with two things that equal nothing, the texts need no test of their ends.
+    ahead, source_ahead = [*ahead, *[None] * (budget + 1)], [*source_ahead, *[...] * (budget + 1)]
+    front, furthest = [0], -1
     for edits in range(budget + 1):
-        onward, best = {}, (0, 0)
-        for diagonal, begin in front.items():
-            reach, limit = begin, min(room, source_room - diagonal)
-            while reach < limit and words[at + step * reach] == source[source_at + step * (reach + diagonal)]:
-                reach += 1
-            if reach > begin:
-                best = max(best, (reach, diagonal))
-            if reach <= limit:
-                for neighbour, further in ((diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach)):
-                    onward[neighbour] = max(onward.get(neighbour, 0), further)
+        best = (0, 0)
+        for diagonal, reach in enumerate(front, -edits):
+            if ahead[reach] == source_ahead[reach + diagonal]:
+                while ahead[reach] == source_ahead[reach + diagonal]:
+                    reach += 1
+                front[diagonal + edits], best = reach, max(best, (reach, diagonal))
         if best[0] > furthest:
             furthest = best[0]
             yield x + step * furthest, y + step * sum(best), edits
-        front = onward
+        further = [reach + 1 for reach in front]
+        front = list(map(max, [*further, 0, 0], [0, *further, 0], [0, 0, *front]))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waypulse.llm.arrays import offsets_of, ranges, release_memory, text_slices, word_hashes
+from waypulse.llm.arrays import offsets_of, ranges, release_memory, text_slices, word_edges, word_hashes
 from waypulse.llm.candidates import PassageSearch, candidate_chains
 from waypulse.llm.chaining import Alignment, align_chain
 from waypulse.llm.documents import drop_documents, id_and_text, join_ids, store
@@ -122,7 +122,7 @@ def _align(chains: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFr
             for row, (doc_id, listed) in enumerate(zip(batch["doc_id"].to_pylist(), batch["listed"].to_pylist())):
                 if found := _aligned(codes[offsets[row] : offsets[row + 1]], listed, search):
                     text = np.frombuffer(batch["text"][row].as_buffer(), np.uint8)
-                    edges, continuations = _word_edges(text), np.flatnonzero(text & 0xC0 == 0x80)
+                    edges, continuations = word_edges(text), np.flatnonzero(text & 0xC0 == 0x80)
                 for source, (start, end, *rest) in found:
                     ends = edges[[2 * start, 2 * end - 1]]
                     yield doc_id, source, start, end, *(ends - np.searchsorted(continuations, ends)), *rest
@@ -166,8 +166,3 @@ def _without_contained(passages: DataFrame) -> DataFrame:
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     marked = passages.withColumn("reached", F.coalesce(F.max("end_word").over(before), F.lit(0)))
     return marked.where("end_word > reached").drop("reached")
-
-
-def _word_edges(text: np.ndarray) -> np.ndarray:
-    """The offsets among the bytes of a text at which words start and end, in turn."""
-    return np.flatnonzero(np.diff((text != 32) & ((text < 9) | (text > 13)), prepend=False, append=False))

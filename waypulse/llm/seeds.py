@@ -19,6 +19,8 @@ from waypulse.llm.arrays import ngram_hashes, owners_of, release_memory, run_bou
 from waypulse.llm.blocks import BLOCKS, Exchange
 from waypulse.workspace import shuffle_partitions
 
+# What an anchor matches: a seed, a whole window, or a seed that its own document has had before.
+SEED, WINDOW, REPEAT = range(3)
 SEEDS_PER_BUCKET = 2**19
 # A seed is crowded from a quarter of a bucket on, but not below this many occurrences.
 LEAST_CROWD = 1000
@@ -33,7 +35,7 @@ _COLLISION_BITS = 13
 _WINDOW_BITS = 24
 _SAMPLED_OF_CROWD = 32
 _ODD_FACTOR = 0x9E3779B97F4A7C15
-_KEY, _WINDOW, _DOC_ID, _POSITION = range(4)
+_KEY, _TAG, _DOC_ID, _POSITION = range(4)
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,7 +64,7 @@ class Seeding:
 
     @property
     def anchors(self) -> Exchange:
-        """The exchange of ``(doc_id, source, x, y - x, is_verbatim)``: word ``x`` is word ``y`` of the source."""
+        """The exchange of ``(doc_id, source, x, y - x, kind)``: word ``x`` is word ``y`` of the source."""
         return Exchange(self.buckets, 5)
 
     @property
@@ -131,7 +133,7 @@ class Seeding:
         counted = seeds.groupBy("key").agg(F.count("*").alias("count"), F.min(F.struct("doc_id", "x")).alias("first"))
         largest = counted.where(F.col("count") >= _SAMPLED_OF_CROWD).orderBy(F.desc("count"), "key")
         crowds = largest.limit(MAX_CROWDED_SEEDS).select("key", "first.*").toArrow().sort_by("key")
-        return np.column_stack([column.to_numpy() for column in crowds.columns])
+        return np.array([column.to_numpy() for column in crowds.columns]).T
 
 
 def _word_classes(words: np.ndarray) -> np.ndarray:
@@ -147,10 +149,10 @@ def _window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 def _by_window(seeds: np.ndarray) -> np.ndarray:
     """The seeds that have a window, under a key for the two together."""
-    keyed = seeds[seeds[:, _WINDOW] != 0]
+    keyed = seeds[seeds[:, _TAG] != 0]
     hashes = keyed.view(np.uint64)
-    hashes[:, _KEY] = scramble(scramble(hashes[:, _KEY]) + hashes[:, _WINDOW])
-    keyed[:, _WINDOW] = 0
+    hashes[:, _KEY] = scramble(scramble(hashes[:, _KEY]) + hashes[:, _TAG])
+    keyed[:, _TAG] = 0
     return keyed
 
 
@@ -162,28 +164,28 @@ def _dispersed(seeds: np.ndarray, crowds: np.ndarray) -> np.ndarray:
     """
 
     def crowd_of(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        crowd = crowds[np.searchsorted(crowds[:, 0], some[:, _KEY]).clip(max=len(crowds) - 1)]
-        return crowd, crowd[:, 0] == some[:, _KEY]
+        crowd = np.searchsorted(crowds[:, 0], some[:, _KEY]).clip(max=len(crowds) - 1)
+        return crowd, crowds[:, 0].take(crowd) == some[:, _KEY]
 
     if not len(crowds) or not (is_crowded := crowd_of(seeds)[1]).any():
         return seeds
     crowded = np.concatenate((seeds[is_crowded], _by_window(seeds[is_crowded])))
-    crowded[:, _WINDOW] = 0
+    crowded[:, _TAG] = 0
     crowd, is_member = crowd_of(crowded)
-    is_later = is_member & (crowded[:, _DOC_ID] > crowd[:, 1])
+    is_later = is_member & (crowded[:, _DOC_ID] > crowds[crowd, 1])
     sender = scramble(seeds[:1, _DOC_ID].view(np.uint64))
     crowded[is_later, _KEY] = scramble(crowded[is_later, _KEY].view(np.uint64) + sender).view(np.int64)
     keys, example = np.unique(crowded[is_later, _KEY], return_index=True)
-    partners = np.column_stack((keys, np.zeros_like(keys), crowd[is_later][example, 1:]))
+    partners = np.column_stack((keys, np.zeros_like(keys), crowds[crowd[is_later][example], 1:]))
     return np.concatenate((seeds[~is_crowded], crowded, partners))
 
 
 def _anchors(seeds: np.ndarray) -> np.ndarray:
     order = np.argsort(seeds[:, _KEY])
-    sizes = np.diff(run_bounds(seeds[order, _KEY]))
-    keys, windows, doc_ids, positions = seeds[order[np.repeat(sizes > 1, sizes)]].T
-    by_seed = np.lexsort((positions, doc_ids, keys))
-    group = owners_of(run_bounds(keys))
+    is_twin = np.diff(seeds[:, _KEY].take(order)) == 0
+    keys, windows, doc_ids, positions = seeds.take(order[np.r_[is_twin, False] | np.r_[False, is_twin]], 0).T.copy()
+    group, place = owners_of(run_bounds(keys)), np.unique(doc_ids, return_inverse=True)[1] << 32 | positions
+    by_seed = np.argsort(group << 32 | np.argsort(np.argsort(place)))
     by_window = by_seed[np.argsort((group << _WINDOW_BITS) + windows[by_seed], kind="stable")]
 
     def partners(order: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -198,6 +200,9 @@ def _anchors(seeds: np.ndarray) -> np.ndarray:
     verbatim = partners(by_window, (group << _WINDOW_BITS) + windows)
     is_verbatim = (windows != 0) & (doc_ids[verbatim] < doc_ids)
     partner = np.where(is_verbatim, verbatim, partners(by_seed, group))
+    kinds = np.full(len(keys), SEED)
+    kinds[by_seed[1:][(np.diff(group) == 0) & (np.diff(doc_ids[by_seed]) == 0)]] = REPEAT
+    kinds[is_verbatim] = WINDOW
     matched = np.flatnonzero(doc_ids[partner] < doc_ids)
     matched = matched[np.argsort(doc_ids[matched])]
-    return np.column_stack((doc_ids, doc_ids[partner], positions, positions[partner] - positions, is_verbatim))[matched]
+    return np.column_stack((doc_ids, doc_ids[partner], positions, positions[partner] - positions, kinds))[matched]
