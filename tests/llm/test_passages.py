@@ -214,5 +214,21 @@ def test_every_verbatim_repeat_in_the_corpus_is_covered_and_every_passage_is_rea
                 assert covered[doc_id].issuperset(range(start, start + 50))
 
 
+def test_texts_that_repeat_one_line_again_and_again_are_covered_to_their_last_window(spark):
+    generator, texts = random.Random(7), []
+    for case in range(150):
+        line = prose(case, generator.randint(1, 25))
+        for copy in range(3):
+            runs = [line * generator.randint(2, 12) + prose((case, copy, run), 3) for run in range(3)]
+            texts.append(sum(runs, []))
+    covered, first_seen = defaultdict(set), {}
+    for doc_id, _, start, end, *_ in rows_of(repeated_passages(documents(spark, enumerate(texts))), *PLACES):
+        covered[doc_id].update(range(start, end))
+    for doc_id, own in enumerate(texts):
+        for start in range(len(own) - 49):
+            if first_seen.setdefault(tuple(own[start : start + 50]), doc_id) != doc_id:
+                assert covered[doc_id].issuperset(range(start, start + 50))
+
+
 def test_no_documents_have_no_passages(spark):
     assert repeated_passages(documents(spark, [])).count() == 0

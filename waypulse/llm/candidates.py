@@ -145,10 +145,11 @@ def _backed(anchors: _Anchors, needed: int, width: int, stride: int) -> tuple[np
 def _chains_by_document(anchors: _Anchors, search: PassageSearch) -> Iterator[tuple[int, list[_Chain]]]:
     doc_ids, sources, xs, diagonals, kinds, _ = anchors
     goes_on = (np.diff(doc_ids) == 0) & (np.diff(sources) == 0) & (np.diff(diagonals) == 0) & (np.diff(xs) <= 1)
-    ends = xs + np.where(kinds == WINDOW, search.min_words, search.seed_words)
-    points = np.column_stack((xs, xs + diagonals, np.cumsum(np.r_[True, ~goes_on]), ends))
+    ends, runs = xs + np.where(kinds == WINDOW, search.min_words, search.seed_words), np.cumsum(np.r_[0, ~goes_on])
+    furthest = np.maximum.accumulate(ends + runs * ends.max()) - runs * ends.max()
+    points = np.column_stack((xs, xs + diagonals, runs, furthest))
     spacing = min(_ANCHOR_SPACING, (search.max_gap + 1) // 2)
-    telling = ~(np.r_[False, goes_on] & np.r_[goes_on, False]) | (xs % spacing == 0)
+    telling = ~(np.r_[False, goes_on] & np.r_[goes_on, False]) | (xs % spacing == 0) | (np.diff(kinds, prepend=0) != 0)
     doc_ids, sources, points = doc_ids[telling], sources[telling], points[telling]
     for start, end in pairwise(run_bounds(doc_ids).tolist()):
         pairs = pairwise((start + run_bounds(sources[start:end])).tolist())
@@ -157,7 +158,10 @@ def _chains_by_document(anchors: _Anchors, search: PassageSearch) -> Iterator[tu
 
 
 def _chains(source: int, points: np.ndarray, search: PassageSearch) -> Iterator[_Chain]:
-    """Chain rows of ``(x, y, run, end)``. A chain is surely a passage if every word of its gaps could need an edit."""
+    """Chain rows of ``(x, y, run, end)``. A chain is surely a passage if every word of its gaps could need an edit.
+
+    In repetitive text, a run may end beyond the chain that turns away from it. It then is a chain of its own as well.
+    """
     is_one_run = points[0, 2] == points[-1, 2]
     known = {(x, y): rest for x, y, *rest in (points[[0, -1]] if is_one_run else points).tolist()}
     for chain in [list(known)] if is_one_run else collinear_chains(list(known), search.max_gap):
@@ -168,6 +172,9 @@ def _chains(source: int, points: np.ndarray, search: PassageSearch) -> Iterator[
         is_whole = end - start >= search.min_words and max(edits, default=0) <= search.max_gap_edits
         is_sure = is_whole and sum(edits) <= allowed_edits(end - start, search.identity)
         yield _Chain(source, sorted({chain[0], chain[-1], *(one for gap in gaps for one in gap)}), start, end, is_sure)
+        for last, _ in gaps:
+            if known[last][1] > end:
+                yield _Chain(source, [last], last[0], known[last][1], False)
 
 
 def _junctions(anchors: _Anchors, search: PassageSearch) -> np.ndarray:
