@@ -11,9 +11,10 @@ from waypulse.operators.congestion import on_the_globe, with_weather_kind
 from waypulse.operators.keyed import first_per_key, last_per_key
 from waypulse.operators.networks import connected_components
 from waypulse.operators.pace import base_paces, pace_at_places, way_paces
-from waypulse.operators.routing import ENDS, Router, by_length, measure_segments
+from waypulse.operators.routing import Router, measure_segments
 from waypulse.operators.skew import salted_join
 from waypulse.operators.spatial import segments_near
+from waypulse.operators.tiling import ENDS
 from waypulse.workspace import materialize, run_together
 
 SNAP_RADIUS_M = 500.0
@@ -22,7 +23,7 @@ MAX_WEATHER_AGE = timedelta(hours=3)
 # The side, in degrees, of a region that shares its weather.
 _REGION_DEGREES = 0.1
 _SECOND = timedelta(seconds=1)
-_JOURNEY = [*ENDS, "weather", "usual_factor"]
+_JOURNEY = [*ENDS, "weather"]
 
 
 def trips_along(roads: DataFrame, departs_at: datetime) -> DataFrame:
@@ -120,28 +121,9 @@ def _with_factors(segments: DataFrame, places: DataFrame) -> DataFrame:
 
 def _both_routes(trips: DataFrame, rated: DataFrame) -> DataFrame:
     """Per pair of ends and weather: the nodes of the easiest route, and its totals and the shortest one's."""
-    asked = trips.withColumn("profile", F.col("weather")).unionByName(by_length(trips))
-    paths = materialize(Router(rated).paths(asked))
-    journeys = trips.select(*_JOURNEY).distinct().withColumn("profile", F.explode(F.array("weather", F.lit(""))))
-    hops = journeys.join(paths, [*ENDS, "profile"]).selectExpr("*", "posexplode(path) AS (position, node)").selectExpr(
-        *_JOURNEY,
-        "profile = '' AS is_shortest",
-        "if(position = 0 AND profile != '', array_join(path, ','), NULL) AS route_nodes",
-        "sort_array(array(node, get(path, position + 1))) AS hop",
-    )
-    by_hop = rated.groupBy(F.sort_array(F.array("a_node", "b_node")).alias("hop")).agg(
-        F.min("length_m").alias("length_m"), F.collect_list(F.struct("factors")).alias("ways")
-    )
-    effort = "length_m * array_min(transform(ways, way -> coalesce(way.factors[weather], usual_factor)))"
-    totals = {
-        "route_m": "if(is_shortest, 0, length_m)",
-        "effort_m": f"if(is_shortest, 0, {effort})",
-        "shortest_m": "if(is_shortest, length_m, 0)",
-        "shortest_effort_m": f"if(is_shortest, {effort}, 0)",
-    }
-    sums = [F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in totals.items()]
-    measured = salted_join(hops, by_hop, ["hop"], ENDS, "left")
-    return measured.groupBy(*_JOURNEY).agg(*sums, F.max("route_nodes").alias("route_nodes"))
+    routes = Router(rated).beside_shortest(trips.withColumnRenamed("weather", "profile"))
+    listed = routes.withColumn("route_nodes", F.expr("array_join(path, ',')")).drop("path")
+    return listed.withColumnRenamed("profile", "weather")
 
 
 def _factor(pace: str) -> Column:
