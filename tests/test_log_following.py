@@ -142,3 +142,13 @@ def test_growing_files_are_followed_across_pauses_stops_renames_and_truncation(s
         (3, 5, 62, None, "unfinished"),
     ]
     assert rows_of(entries, "header")[-1] == (content[:42].decode(),) and len(set(rows_of(entries, "entry_id"))) == 6
+
+
+def test_the_files_of_a_wide_tree_are_all_followed_and_none_is_named_in_the_checkpoint(spark, tmp_path, output):
+    names = [f"dag_id={number % 2}/run_id={number}/attempt=1.log" for number in range(1500)]
+    for name in names:
+        (tmp_path / "logs" / name).parent.mkdir(parents=True)
+        (tmp_path / "logs" / name).write_text(f"{name}\n")
+    catch_up(spark, str(tmp_path / "logs"), output)
+    assert rows_of(followed_entry_table(spark, output).read(), "file_path", "line") == sorted(zip(names, names))
+    assert sum(path.stat().st_size for path in Path(output, "_checkpoints").rglob("*") if path.is_file()) < 10_000

@@ -1,13 +1,13 @@
-"""A streaming source of the lines that log files gain while they are written, rotated and emptied.
+"""The lines that log files gain while they are written, rotated and emptied.
 
-Spark's own file streams read a file once. Here an offset holds a :class:`Mark` for each file: how far its complete
-lines reach, and which file that was. Planning looks only at the ends of the files that have changed. Tasks seek to the
-new bytes, of which a large stretch is split among several.
+Spark's own file streams read a file once. Here each file has a :class:`Mark`: how far its complete lines reach, and
+which file that was. Planning looks only at the ends of the files that have changed. Tasks seek to the new bytes, of
+which a large stretch is split among several.
 """
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from itertools import chain
@@ -25,13 +25,13 @@ from waypulse.sources import folders
 LOG_ENDING = ".log"
 BYTES_PER_TASK = 32 * 1024 * 1024
 
-_LINES = """
+LINES = """
     file_path string, known_as string, is_rotated boolean, piece_start bigint, modified_at timestamp,
     line_in_piece int, end_offset bigint, raw binary"""
 _FINGERPRINT_BYTES = 1024
 _READ_BYTES = 4 * 1024 * 1024
 # Opening a file costs a task about as much as reading this many bytes.
-_OPENING_BYTES = 128 * 1024
+OPENING_BYTES = 128 * 1024
 _PLANNING_THREADS = 16
 _LINE_FEED = ord("\n")
 
@@ -68,6 +68,9 @@ def stream_growing_logs(spark: SparkSession, root: str, bytes_per_task: int = BY
 
     The other columns are those of its :class:`Piece`, its number there from 1, and the ``end_offset`` after it.
     ``root`` must be open to Arrow on all executors: a shared mount, HDFS or an object store.
+
+    An offset holds the marks of all files, so this suits a folder of a few thousand. For any number of files,
+    :mod:`waypulse.sources.log_changes` does the same in tasks, with the marks in a table.
     """
     spark.dataSource.register(GrowingLogs)
     reader = spark.readStream.format(GrowingLogs.name())
@@ -86,6 +89,29 @@ class LogTree:
         self.prefix = folder.rstrip("/") + "/"
         self._marks_by_status = {}
 
+    def entries(self, folder: str) -> Iterator[tuple[str, str | None]]:
+        """The folders in ``folder``, with None, and its log files, each with a status that changes when it does."""
+        if self.system.type_name != "local":
+            selector = fs.FileSelector((self.prefix + folder).rstrip("/"), allow_not_found=True)
+            for entry in self.system.get_file_info(selector):
+                if not entry.is_file or entry.path.endswith(LOG_ENDING):
+                    status = f"{entry.size} {entry.mtime_ns}" if entry.is_file else None
+                    yield entry.path.removeprefix(self.prefix), status
+            return
+        with suppress(FileNotFoundError), os.scandir(self.prefix + folder) as listing:
+            for entry in listing:
+                with suppress(FileNotFoundError):
+                    if entry.is_dir():
+                        yield entry.path.removeprefix(self.prefix), None
+                    elif entry.name.endswith(LOG_ENDING) and entry.is_file():
+                        seen = entry.stat()
+                        yield entry.path.removeprefix(self.prefix), f"{seen.st_size} {seen.st_mtime_ns} {seen.st_ino}"
+
+    def mark(self, name: str) -> Mark | None:
+        """The mark of one file; None if it is gone or has no complete line."""
+        listed = self.system.get_file_info(self.prefix + name)
+        return self._mark(listed) if listed.is_file else None
+
     def marks(self) -> dict[str, Mark]:
         """The mark of every file that has a complete line. One that looks as it did the last time is not opened."""
         files = [file for file in self._files("", recursive=True) if file.path.endswith(LOG_ENDING)]
@@ -97,25 +123,40 @@ class LogTree:
 
     def pieces(self, before: dict[str, Mark], after: dict[str, Mark]) -> list[Piece]:
         """What the files have gained between two sets of marks."""
-        name_of_inode = {mark.inode: name for name, mark in before.items() if mark.inode is not None}
+        by_inode = {mark.inode: (name, mark) for name, mark in before.items() if mark.inode is not None}
 
         def gains(name: str) -> list[Piece]:
-            old, new = before.get(name), after.get(name)
-            is_in_place = bool(old and new and old.inode == new.inode)
-            if is_in_place and old.fingerprint == new.fingerprint:
-                return []
-            known_as = name if is_in_place or not new else name_of_inode.get(new.inode, name)
-            goes_on = bool(new and known_as in before and self._bears(name, new, before[known_as]))
-            rest = self._rest_of_rotated(name, old) if old and not (is_in_place and goes_on) else []
-            # A new file may well begin as the one did that it replaces.
-            if not goes_on or rest and known_as == name:
-                known_as = None
-            start = before[known_as].position if known_as else 0
-            return rest + ([Piece(name, known_as, False, new, start, new.position)] if new else [])
+            new = after.get(name)
+            return self.gains(name, before.get(name), new, by_inode.get(new.inode) if new else None)
 
         with ThreadPoolExecutor(_PLANNING_THREADS) as pool:
             return list(chain.from_iterable(pool.map(gains, sorted(before.keys() | after.keys()))))
 
+    def gains(self, name: str, old: Mark | None, new: Mark | None, holder: tuple[str, Mark] | None) -> list[Piece]:
+        """What a path has gained between two marks. ``holder`` is the earlier name and mark of the new one's inode."""
+        is_in_place = bool(old and new and old.inode == new.inode)
+        if is_in_place and old.fingerprint == new.fingerprint:
+            return []
+        known_as, earlier = holder if holder and not is_in_place else (name, old)
+        goes_on = bool(new and earlier and self._bears(name, new, earlier))
+        rest = self._rest_of_rotated(name, old) if old and not (is_in_place and goes_on) else []
+        # A new file may well begin as the one did that it replaces.
+        if not goes_on or rest and known_as == name:
+            known_as = None
+        start = earlier.position if known_as else 0
+        return rest + ([Piece(name, known_as, False, new, start, new.position)] if new else [])
+
+    def read(self, pieces: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
+        """The :data:`LINES` of the pieces, a few megabytes at a time."""
+        waiting, size = [], 0
+        for batch in chain.from_iterable(map(self._batches, pieces)):
+            waiting.append(batch)
+            if (size := size + batch.get_total_buffer_size()) >= _READ_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
+
     def lines(self, piece: Piece) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """The end offsets and bytes of a piece's lines, a few megabytes at a time; none if its file is gone."""
         for file in self._open_by_mark(piece.file_path, piece.mark):
@@ -134,6 +175,21 @@ class LogTree:
                     yield at + edges[1:].astype(np.int64), pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
                     at, waiting, skipped = at + int(edges[-1]), waiting[edges[-1] :], 0
 
+    def _batches(self, piece: Piece) -> Iterator[pa.RecordBatch]:
+        """A piece begins with a line number 0 without bytes, which tells of a renamed file that has gained nothing."""
+        described = [
+            pa.scalar(piece.file_path, pa.string()),
+            pa.scalar(piece.known_as, pa.string()),
+            pa.scalar(piece.is_rotated, pa.bool_()),
+            pa.scalar(piece.start, pa.int64()),
+            pa.scalar(piece.mark.modified_us, pa.timestamp("us", "UTC")),
+        ]
+        names, count = [field.split()[0] for field in LINES.split(",")], 0
+        for end_offsets, raw in chain([(np.array([piece.start]), pa.nulls(1, pa.binary()))], self.lines(piece)):
+            numbers = np.arange(count, count := count + len(raw), dtype=np.int32)
+            repeated = (pa.repeat(value, len(raw)) for value in described)
+            yield pa.record_batch([*repeated, numbers, end_offsets, raw], names)
+
     def _mark(self, listed: fs.FileInfo) -> Mark | None:
         with suppress(FileNotFoundError), self.system.open_input_file(listed.path) as file:
             end, stride = file.size(), _FINGERPRINT_BYTES
@@ -194,7 +250,7 @@ class GrowingLogs(DataSource):
         return "growing_logs"
 
     def schema(self) -> str:
-        return _LINES
+        return LINES
 
     def streamReader(self, schema: object) -> DataSourceStreamReader:
         return _Reader(LogTree(self.options["root"]), int(self.options["bytes_per_task"]))
@@ -219,34 +275,11 @@ class _Reader(DataSourceStreamReader):
                     tasks.append([])
                     load = 0
                 tasks[-1].append(piece._replace(start=first, end=min(first + self._bytes_per_task, piece.end)))
-                load += tasks[-1][-1].end - first + _OPENING_BYTES
+                load += tasks[-1][-1].end - first + OPENING_BYTES
         return [InputPartition([(*piece[:3], tuple(piece.mark), *piece[4:]) for piece in task]) for task in tasks]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for *names, mark, start, end in partition.value:
-            for batch in self._batches(Piece(*names, Mark(*mark), start, end)):
-                waiting.append(batch)
-                if (size := size + batch.nbytes) >= _READ_BYTES:
-                    yield pa.concat_batches(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield pa.concat_batches(waiting)
-
-    def _batches(self, piece: Piece) -> Iterator[pa.RecordBatch]:
-        """A piece begins with a line number 0 without bytes, which tells of a renamed file that has gained nothing."""
-        described = [
-            pa.scalar(piece.file_path),
-            pa.scalar(piece.known_as, pa.string()),
-            pa.scalar(piece.is_rotated),
-            pa.scalar(piece.start),
-            pa.scalar(piece.mark.modified_us, pa.timestamp("us", "UTC")),
-        ]
-        names, count = [field.split()[0] for field in _LINES.split(",")], 0
-        for end_offsets, raw in chain([(np.array([piece.start]), pa.nulls(1, pa.binary()))], self._tree.lines(piece)):
-            numbers = np.arange(count, count := count + len(raw), dtype=np.int32)
-            repeated = (pa.repeat(value, len(raw)) for value in described)
-            yield pa.record_batch([*repeated, numbers, end_offsets, raw], names)
+        return self._tree.read(Piece(*names, Mark(*mark), start, end) for *names, mark, start, end in partition.value)
 
 
 def _fingerprint(file: pa.NativeFile, position: int) -> str | None:

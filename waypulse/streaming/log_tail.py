@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waypulse.operators.task_logs import TASK_ENTRY, as_log_entries, parse_lines, with_task_labels
+from waypulse.sources import folders
 from waypulse.sources.datasets import table_path
-from waypulse.sources.growing_logs import BYTES_PER_TASK, stream_growing_logs
+from waypulse.sources.growing_logs import BYTES_PER_TASK
+from waypulse.sources.log_changes import CHANGED_FILE, MARKED_FILE, changed_logs, gained_lines
 from waypulse.sources.log_store import LogTable, log_table
 from waypulse.sources.tables import KeyedTable, Table
-from waypulse.streaming.runner import start_stream
+from waypulse.streaming.runner import start_stream, ticks
 from waypulse.workspace import materialize
 
 _FILE = ["file_path", "is_rotated"]
@@ -31,19 +33,35 @@ def follow_log_folder(
 
     A line waits until its line feed is written. A file that was replaced or emptied is read, and numbered, from its
     start. If it was rotated to a name such as ``task.log.1``, what it had still gained is read from there.
-    """
-    entries = followed_entry_table(spark, location).held()
-    counts = Table(spark, table_path(location, "log_line_counts"), "file_path string, lines bigint")
-    line_counts = KeyedTable(counts.held(), ["file_path"])
 
-    def handle(batch: DataFrame, load: str) -> None:
-        read = materialize(batch, spark)
-        pieces = materialize(_with_earlier_lines(read, line_counts))
+    Each file's position and line count lie in a table at ``location``. A pass stores what it is about to read before
+    it does, so that one which is stopped reads the same again.
+    """
+    if folders.exists(spark, f"{location}/_checkpoints/followed_logs"):
+        raise ValueError(f"{location} keeps its positions in an earlier layout; going on would store each line again")
+    root, entries = folders.qualified(spark, root), followed_entry_table(spark, location).held()
+    passes = Table(spark, table_path(location, "log_passes"), CHANGED_FILE).held()
+    marks = Table(spark, table_path(location, "log_positions"), f"{MARKED_FILE}, lines bigint, is_listed boolean")
+    positions, has_listed = KeyedTable(marks.held(), ["file_path"], alive="is_listed"), False
+
+    def handle(tick: DataFrame, load: str) -> None:
+        nonlocal has_listed
+        if not (planned := [name for name in passes.loads() if name.endswith(f"~{load}")]):
+            planned, has_listed = passes.append(changed_logs(positions.read(), root, has_listed), load), True
+        if not planned:
+            return
+        changed = passes.read_loads(planned)
+        read = materialize(gained_lines(changed, root, bytes_per_task))
+        pieces = materialize(_with_earlier_lines(read, positions))
         entries.append(as_log_entries(_parsed(read, pieces)), load, number_by=[*_FILE, "end_offset"])
         reached = F.max(F.col("earlier") + F.col("gained")).alias("lines")
-        line_counts.upsert(pieces.where("NOT is_rotated").groupBy("file_path").agg(reached), load)
+        counted = pieces.where("NOT is_rotated").groupBy("file_path").agg(reached)
+        before = positions.read().selectExpr("file_path", "lines AS lines_before")
+        files = changed.join(counted.hint("merge"), "file_path", "left").join(before.hint("merge"), "file_path", "left")
+        now = {"lines": F.coalesce("lines", "lines_before"), "is_listed": F.isnotnull("status")}
+        positions.upsert(files.withColumns(now), load)
 
-    return start_stream(stream_growing_logs(spark, root, bytes_per_task), handle, location, "followed_logs", every)
+    return start_stream(ticks(spark), handle, location, "log_passes", every)
 
 
 def catch_up(spark: SparkSession, root: str, location: str, bytes_per_task: int = BYTES_PER_TASK) -> None:
@@ -56,18 +74,20 @@ def catch_up(spark: SparkSession, root: str, location: str, bytes_per_task: int
         has_listed = not query.lastProgress or "latestOffset" in query.lastProgress.durationMs
 
 
-def _with_earlier_lines(read: DataFrame, line_counts: KeyedTable) -> DataFrame:
+def _with_earlier_lines(read: DataFrame, positions: KeyedTable) -> DataFrame:
     """Each piece with its file's labels, the lines that it ``gained``, and the ``earlier`` lines of that file."""
-    pieces = materialize(read.groupBy(*_PIECE, "known_as").agg(F.max("line_in_piece").alias("gained")))
-    known = line_counts.lookup(pieces.select(F.col("known_as").alias("file_path"))).toDF("known_as", "lines")
+    pieces = read.groupBy(*_PIECE, "known_as").agg(F.max("line_in_piece").alias("gained"))
+    known = positions.read().selectExpr("file_path AS counted_as", "lines").hint("merge")
+    # New files are looked up under their own names, since under a null one they would all meet in one task.
+    counted = pieces.withColumn("counted_as", F.coalesce("known_as", "file_path")).join(known, "counted_as", "left")
     so_far = F.sum("gained").over(Window.partitionBy(*_FILE).orderBy("piece_start"))
-    earlier = F.coalesce("lines", F.lit(0)) + so_far - F.col("gained")
-    return with_task_labels(pieces.join(known, "known_as", "left").withColumn("earlier", earlier))
+    earlier = F.expr("if(known_as IS NULL, 0, coalesce(lines, 0))") + so_far - F.col("gained")
+    return with_task_labels(counted.select(*_PIECE, "gained", earlier.alias("earlier")))
 
 
 def _parsed(read: DataFrame, pieces: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.make_valid_utf8(F.col("raw").cast("string")), r"\r?\n\z", "")
-    lines = read.where("line_in_piece > 0").drop("known_as").join(pieces, _PIECE)
+    lines = read.where("line_in_piece > 0").drop("known_as").join(pieces.hint("merge"), _PIECE)
     placed = lines.withColumns({"line_no": F.expr("int(earlier + line_in_piece)"), "text": text}).drop("raw")
     parsed = parse_lines(placed.withColumn("line", F.col("text")))
     return materialize(parsed.withColumn("header", F.expr("left(text, length(text) - length(message))")).drop("text"))

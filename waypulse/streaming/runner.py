@@ -39,7 +39,11 @@ def start_stream(
     return writer.option("checkpointLocation", f"{location}/_checkpoints/{name}").start()
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row in each micro-batch, for work that finds its own input."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+
+
 def repeat(spark: SparkSession, action: Callable[[], object], location: str, every: str) -> StreamingQuery:
     """Run ``action`` at an interval such as ``"5 seconds"``, with a checkpoint under ``location``."""
-    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-    return start_stream(ticks, lambda batch, load: action(), location, "ticks", every)
+    return start_stream(ticks(spark), lambda batch, load: action(), location, "ticks", every)
