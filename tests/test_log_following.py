@@ -152,3 +152,20 @@ def test_the_files_of_a_wide_tree_are_all_followed_and_none_is_named_in_the_chec
     catch_up(spark, str(tmp_path / "logs"), output)
     assert rows_of(followed_entry_table(spark, output).read(), "file_path", "line") == sorted(zip(names, names))
     assert sum(path.stat().st_size for path in Path(output, "_checkpoints").rglob("*") if path.is_file()) < 10_000
+
+
+def test_a_file_goes_on_from_its_stored_position_and_a_quiet_pass_stores_nothing(spark, tmp_path, output):
+    path = tmp_path / "logs" / "a.log"
+    path.parent.mkdir()
+    for content in (b"one\ntw", b"", b"o\n"):
+        append(path, content)
+        catch_up(spark, str(path.parent), output)
+    positions = spark.read.parquet(f"{output}/log_positions.parquet").select("file_path", "mark.position", "lines")
+    assert rows_of(positions) == [("a.log", 4, 1), ("a.log", 8, 2)]
+    assert rows_of(followed_entry_table(spark, output).read(), "line_no", "line") == [(1, "one"), (2, "two")]
+
+
+def test_a_location_whose_positions_lie_in_its_checkpoint_is_refused(spark, tmp_path, output):
+    Path(output, "_checkpoints", "followed_logs").mkdir(parents=True)
+    with pytest.raises(ValueError, match="earlier layout"):
+        catch_up(spark, str(tmp_path / "logs"), output)

@@ -30,6 +30,8 @@ LINES = """
     line_in_piece int, end_offset bigint, raw binary"""
 _FINGERPRINT_BYTES = 1024
 _READ_BYTES = 4 * 1024 * 1024
+# What a stretch of lines takes in memory beside its text.
+_BYTES_PER_STRETCH = 1024
 # Opening a file costs a task about as much as reading this many bytes.
 OPENING_BYTES = 128 * 1024
 _PLANNING_THREADS = 16
@@ -147,15 +149,21 @@ class LogTree:
         return rest + ([Piece(name, known_as, False, new, start, new.position)] if new else [])
 
     def read(self, pieces: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
-        """The :data:`LINES` of the pieces, a few megabytes at a time."""
-        waiting, size = [], 0
-        for batch in chain.from_iterable(map(self._batches, pieces)):
-            waiting.append(batch)
-            if (size := size + batch.get_total_buffer_size()) >= _READ_BYTES:
-                yield pa.concat_batches(waiting)
-                waiting, size = [], 0
+        """The :data:`LINES` of the pieces, a few megabytes at a time.
+
+        A piece begins with a line number 0 without bytes, which tells of a renamed file that has gained nothing.
+        """
+        waiting, size, no_bytes = [], 0, pa.nulls(1, pa.binary())
+        for piece in pieces:
+            count = 0
+            for end_offsets, raw in chain([(np.array([piece.start]), no_bytes)], self.lines(piece)):
+                waiting.append((piece, np.arange(count, count := count + len(raw), dtype=np.int32), end_offsets, raw))
+                size += raw.get_total_buffer_size() + len(raw) * 2 * len(piece.file_path) + _BYTES_PER_STRETCH
+                if size >= _READ_BYTES:
+                    yield _as_batch(waiting)
+                    waiting, size = [], 0
         if waiting:
-            yield pa.concat_batches(waiting)
+            yield _as_batch(waiting)
 
     def lines(self, piece: Piece) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """The end offsets and bytes of a piece's lines, a few megabytes at a time; none if its file is gone."""
@@ -175,21 +183,6 @@ class LogTree:
                     yield at + edges[1:].astype(np.int64), pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
                     at, waiting, skipped = at + int(edges[-1]), waiting[edges[-1] :], 0
 
-    def _batches(self, piece: Piece) -> Iterator[pa.RecordBatch]:
-        """A piece begins with a line number 0 without bytes, which tells of a renamed file that has gained nothing."""
-        described = [
-            pa.scalar(piece.file_path, pa.string()),
-            pa.scalar(piece.known_as, pa.string()),
-            pa.scalar(piece.is_rotated, pa.bool_()),
-            pa.scalar(piece.start, pa.int64()),
-            pa.scalar(piece.mark.modified_us, pa.timestamp("us", "UTC")),
-        ]
-        names, count = [field.split()[0] for field in LINES.split(",")], 0
-        for end_offsets, raw in chain([(np.array([piece.start]), pa.nulls(1, pa.binary()))], self.lines(piece)):
-            numbers = np.arange(count, count := count + len(raw), dtype=np.int32)
-            repeated = (pa.repeat(value, len(raw)) for value in described)
-            yield pa.record_batch([*repeated, numbers, end_offsets, raw], names)
-
     def _mark(self, listed: fs.FileInfo) -> Mark | None:
         with suppress(FileNotFoundError), self.system.open_input_file(listed.path) as file:
             end, stride = file.size(), _FINGERPRINT_BYTES
@@ -282,6 +275,23 @@ class _Reader(DataSourceStreamReader):
         return self._tree.read(Piece(*names, Mark(*mark), start, end) for *names, mark, start, end in partition.value)
 
 
+def _as_batch(stretches: list[tuple[Piece, np.ndarray, np.ndarray, pa.Array]]) -> pa.RecordBatch:
+    """One batch for many stretches of lines, since building one costs more than reading a small file."""
+    pieces, numbers, end_offsets, raw = zip(*stretches)
+    file_path, known_as, is_rotated, marks, start, _ = zip(*pieces)
+    described = [
+        pa.array(file_path, pa.string()),
+        pa.array(known_as, pa.string()),
+        pa.array(is_rotated, pa.bool_()),
+        pa.array(start, pa.int64()),
+        pa.array([mark.modified_us for mark in marks], pa.timestamp("us", "UTC")),
+    ]
+    stretch = np.repeat(np.arange(len(raw)), list(map(len, raw)))
+    own = [np.concatenate(numbers), np.concatenate(end_offsets), pa.concat_arrays(raw)]
+    names = [field.split()[0] for field in LINES.split(",")]
+    return pa.record_batch([*(values.take(stretch) for values in described), *own], names)
+
+
 def _fingerprint(file: pa.NativeFile, position: int) -> str | None:
     if file.size() < position:
         return None
