@@ -98,11 +98,13 @@ def snap_to_network(trips: DataFrame, segments: DataFrame, radius_m: float) -> D
     """Add the node nearest to each end of a trip, of the segments within the radius, and its network; else nulls."""
     ends = trips.selectExpr("stack(2, origin_lat, origin_lon, dest_lat, dest_lon) AS (latitude, longitude)")
     places = on_the_globe(ends).toDF("lat", "lon").distinct().withColumn("radius_m", F.lit(float(radius_m)))
-    candidates = (
-        segments_near(places, segments)
-        .selectExpr("lat", "lon", "stack(2, a_node, a_lat, a_lon, a, b_node, b_lat, b_lon, b) AS (vertex, y, x, at)")
-        .withColumn("distance", chord_m(earth_point("lat", "lon"), F.col("at")))
-    )
+
+    def as_candidate(end: str) -> Column:
+        named = (F.col(f"{end}_{own}").alias(name) for own, name in (("node", "vertex"), ("lat", "y"), ("lon", "x")))
+        return F.struct(chord_m(F.col("at"), F.col(end)).alias("distance"), *named)
+
+    near = segments_near(places.withColumn("at", earth_point("lat", "lon")), segments)
+    candidates = near.select("lat", "lon", F.inline(F.array(F.least(as_candidate("a"), as_candidate("b")))))
     networks = connected_components(segments.selectExpr("a_node AS a", "b_node AS b"))
     nearest = materialize(first_per_key(candidates, ["lat", "lon"], ["distance", "vertex"]))
     nearest = materialize(salted_join(nearest, networks, ["vertex"], ["lat", "lon"]))
@@ -116,7 +118,8 @@ def snap_to_network(trips: DataFrame, segments: DataFrame, radius_m: float) -> D
 
 def _with_factors(segments: DataFrame, places: DataFrame) -> DataFrame:
     factors = F.map_from_entries(F.collect_list(F.struct("weather", _factor("pace")))).alias("factors")
-    return materialize(segments.join(way_paces(places, segments).groupBy("way_id").agg(factors), "way_id", "left"))
+    of_ways = way_paces(places, segments).groupBy("way_id").agg(factors)
+    return materialize(segments.drop("a", "b").join(of_ways, "way_id", "left"))
 
 
 def _both_routes(trips: DataFrame, rated: DataFrame) -> DataFrame:
