@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import reading, road
-from tests.support import at, failing_append, frame, land, rows_of, values_of
+from tests.support import at, executed_plans, failing_append, frame, land, rows_of, values_of
 from waypulse.jobs.catalog import SqlError, bootstrap_store, run_sql
 from waypulse.jobs.changes import delete_rows
 from waypulse.jobs.upkeep import check_health
@@ -129,3 +129,12 @@ def test_a_stream_over_the_store_gets_each_row_once_across_a_rewrite(spark, inpu
     store.roads.append(frame(spark, "roads", [road(4)]))
     copy_new_rows()
     assert values_of(store.roads.read(), "road_id") == [1, 3, 4] and values_of(copy.read(), "road_id") == [2, 3, 4]
+
+
+def test_an_insert_is_stored_once_before_it_is_refused_and_numbered_without_gaps_when_it_is_not(spark, console):
+    insert = "INSERT INTO traffic_data (road_id, recorded_at) SELECT {}, timestamp_seconds(id) FROM range(0, 900, 1, 9)"
+    with executed_plans(spark) as plans, pytest.raises(SqlError, match="road_id would refer to no row"):
+        console(insert.format(9))
+    assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) == 1
+    console(insert.format(1) + " WHERE id NOT BETWEEN 150 AND 449")
+    assert values_of(console("SELECT traffic_id FROM traffic_data"), "traffic_id") == list(range(1, 604))

@@ -7,18 +7,22 @@ row writes its table anew.
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.operators.history import missing_from, narrow_history, time_spans, within
-from waypulse.operators.keyed import assign_ids
-from waypulse.operators.quality import PARENTS, RULES, find_duplicate_keys
+from waypulse.operators.keyed import POSITION_BITS
+from waypulse.operators.quality import PARENTS, RULES
 from waypulse.sources.store import Store
+from waypulse.sources.tables import Table
 from waypulse.workspace import materialize, run_together
 
 # In the rows of an update, the struct that holds each row as it was.
 BEFORE = "_before"
+# In the rows of an insert, what tells them apart until they have their ids.
+_STAND_IN = "_stand_in"
 
 
 class RefusedChange(ValueError):
@@ -26,20 +30,19 @@ class RefusedChange(ValueError):
 
 
 def insert_rows(store: Store, name: str, rows: DataFrame) -> None:
-    """Add ``rows`` to a table. One without an id gets a number above all others or, if it is weather, a UUID."""
+    """Add ``rows`` to a table. One without an id gets a number above all others or, if it is weather, a UUID.
+
+    Ids are given once the rows are accepted, so a refused insert shuffles no more than its keys.
+    """
     table = store.table(name)
     id_column, rows = table.columns[0], rows.select(*table.columns)
+    stand_in = F.expr("uuid()") if name == "weather_data" else F.monotonically_increasing_id()
+    rows = materialize(rows.withColumn(_STAND_IN, stand_in))
+    _check(store, name, rows, table.read(), lambda key: F.isnotnull(id_column) if id_column in key else F.lit(True))
     if name == "weather_data":
-        rows = materialize(rows.withColumn(id_column, F.coalesce(id_column, F.expr("uuid()"))))
+        table.append(rows.withColumn(id_column, F.coalesce(id_column, _STAND_IN)))
     else:
-        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        highest, lacking = rows.agg(F.max(id_column), F.count_if(F.isnull(id_column))).first()
-        if lacking:
-            above = max(table.highest_id(), highest or 0)
-            numbered = assign_ids(rows.where(F.isnull(id_column)), id_column, ["_row"], above)
-            rows = materialize(rows.where(F.isnotnull(id_column)).unionByName(numbered))
-    _check(store, name, rows, table.read(), lambda columns: F.lit(True))
-    table.append(rows)
+        table.append(_numbered(rows, table))
 
 
 def update_rows(store: Store, name: str, rows: DataFrame) -> None:
@@ -75,6 +78,20 @@ def delete_rows(store: Store, name: str, rows: DataFrame) -> None:
     store.rewrite(remaining)
 
 
+def _numbered(rows: DataFrame, table: Table) -> DataFrame:
+    """Fill in the missing ids without a shuffle: the rows that one task stored take consecutive numbers."""
+    id_column, task = table.columns[0], F.shiftright(_STAND_IN, POSITION_BITS).cast("int")
+    found = rows.groupBy(task).agg(F.count("*"), F.count(id_column), F.max(id_column)).collect()
+    if all(size == given for _, size, given, _ in found):
+        return rows
+    sizes, above = {row[0]: row[1] for row in found}, max(table.highest_id(), *(row[3] or 0 for row in found))
+    if above + sum(sizes.values()) >= 2**63:
+        raise RefusedChange(f"{id_column} has too few numbers left above {above}")
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=above + 1)
+    new_id = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[task] + F.col(_STAND_IN) % 2**POSITION_BITS
+    return rows.withColumn(id_column, F.coalesce(id_column, new_id))
+
+
 def _check(
     store: Store, name: str, rows: DataFrame, others: DataFrame, is_new: Callable[[Sequence[str]], Column]
 ) -> None:
@@ -95,11 +112,13 @@ def _check(
             _refuse_any(missing_from(others, long, [column]), f"{name}.{column} takes at most {limit} characters")
 
     def unique(key: Sequence[str]) -> None:
-        if (keys := brought(*key)).isEmpty():
+        is_complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
+        if (keys := brought(*key).where(is_complete)).isEmpty():
             return
         nearby = within(others, "recorded_at", *time_spans(keys, "recorded_at")) if "recorded_at" in key else others
-        taken = narrow_history(nearby, keys, key).select(*key).distinct()
-        repeated = find_duplicate_keys(keys.union(taken), key).drop("occurrences")
+        taken = narrow_history(nearby, keys, key).where(is_complete).selectExpr(*key, "false AS is_brought")
+        claims = taken.union(keys.withColumn("is_brought", F.lit(True))).groupBy(*key)
+        repeated = claims.agg(F.expr("count(*) > 1 AND any(is_brought) AS repeats")).where("repeats").select(*key)
         _refuse_any(repeated, f"the key ({', '.join(key)}) of {name} would not be unique")
 
     def refers(column: str, parent: str) -> None:
@@ -112,8 +131,9 @@ def _check(
         required,
         *(partial(short, *rule) for rule in rules.max_lengths.items()),
         *(partial(unique, key) for key in ([id_column], rules.unique)),
-        *(partial(refers, *link) for link in PARENTS.get(name, {}).items()),
     )
+    if name in PARENTS:
+        run_together(store.spark, *(partial(refers, *link) for link in PARENTS[name].items()))
 
 
 def _refuse_any(offenders: DataFrame, rule: str) -> None:
