@@ -15,7 +15,7 @@ from waypulse.llm import blocks
 from waypulse.llm.blocks import Exchange
 from waypulse.llm.chaining import collinear_chains, edit_distance
 from waypulse.llm.documents import id_and_text, read_corpus_table
-from waypulse.llm.passages import remove_passages, repeated_passages
+from waypulse.llm.passages import passages_by_document, remove_passages, repeated_passages
 from waypulse.llm.queries import copied_passages
 from waypulse.llm.seeds import Seeding
 from waypulse.workspace import materialize
@@ -230,5 +230,14 @@ def test_texts_that_repeat_one_line_again_and_again_are_covered_to_their_last_wi
                 assert covered[doc_id].issuperset(range(start, start + 50))
 
 
+def test_a_document_has_one_row_with_all_its_passages_however_many_sources_overlap_in_it(spark):
+    words = prose("whole", 200)
+    docs = documents(spark, [*((number, words[20 * number : 20 * number + 60]) for number in range(4)), (9, words)])
+    [row] = passages_by_document(repeated_passages(docs)).collect()
+    assert row[:5] == (9, 0, 4, 4, 120)
+    found = [(passage.source_doc_id, passage.start_word, passage.end_word) for passage in row.passages]
+    assert found == [(number, 20 * number, 20 * number + 60) for number in range(4)]
+
+
 def test_no_documents_have_no_passages(spark):
     assert repeated_passages(documents(spark, [])).count() == 0

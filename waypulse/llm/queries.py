@@ -11,7 +11,7 @@ from waypulse.llm.language_id import identify_languages, learn_languages
 from waypulse.llm.mixing import Mixture, mixing_plan
 from waypulse.llm.near_dedup import near_duplicates
 from waypulse.llm.packing import pack_documents, unpack_pieces
-from waypulse.llm.passages import repeated_passages
+from waypulse.llm.passages import passages_by_document, repeated_passages
 from waypulse.llm.prefix_trie import prefix_trie, with_end_digests
 from waypulse.llm.sharding import assign_shards
 from waypulse.llm.tokens import read_tokenizer
@@ -84,6 +84,11 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages(read_corpus_table(spark, data_dir, "documents"))
 
 
+def copying_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that has :func:`copied_passages`, with its sources and copied words, and the passages as JSON."""
+    return passages_by_document(copied_passages(spark, data_dir)).withColumn("passages", F.to_json("passages"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, read the archives back, and report each capture's payload and the page that stores it."""
     path = f"{scratch_folder(spark, 'warc')}/archives"
